@@ -1,6 +1,7 @@
 WITH least_zones AS (
-    SELECT DISTINCT ON (showroom) * FROM canonical_zones
-    ORDER BY showroom, finance_zone NULLS LAST, market_type NULLS LAST
+    SELECT * FROM canonical_zones
+    QUALIFY row_number() OVER (PARTITION BY showroom
+                               ORDER BY finance_zone NULLS LAST, market_type NULLS LAST) = 1
 )
 SELECT reg_period, finance_zone, market_type,
        count(*) FILTER (finance_type = 'LEASING ') AS lease_units,

@@ -91,8 +91,8 @@ def import_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return stack(own, known)
 
 
-def import_raw_files(spark: SparkSession, raw_dir: str, input_dir: str) -> DataFrame:
-    """Write the nine input tables into a new ``input_dir``, and return their sizes.
+def import_raw_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
+    """Write the nine input tables into a new ``output_dir``, and return their sizes.
 
     All files are checked before the first table is written. An existing table is an error.
     """
@@ -108,7 +108,7 @@ def import_raw_files(spark: SparkSession, raw_dir: str, input_dir: str) -> DataF
     tables = dict(zip(imports, run_together(spark, imports.values())))
 
     def write(name: str) -> DataFrame:
-        path = f"{input_dir}/{name}.parquet"
+        path = f"{output_dir}/{name}.parquet"
         tables[name].write.parquet(path)
         written = spark.read.schema(SCHEMAS[name]).parquet(path)
         return written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.dates import month_start
@@ -44,14 +44,19 @@ def append_month(offers: DataFrame, store: Store, month: date) -> None:
         release.append(LEDGER, new.select(*_COLUMNS), _year())
 
 
-def close_months(
-    inputs: Inputs, store: Store, settings: Settings = DEFAULTS, through: date = date.max
+def close_ledger_months(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    through: date = date.max,
 ) -> DataFrame:
     """Append, in order, every month up to ``through`` that is not closed yet; return the ledger.
 
     A new ledger starts as the lien history. Each month is one release, so a stopped run resumes
     after the last month that it completed.
     """
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     inputs.require("lien_history", "registrations", "creditors", "lessors")
     if LEDGER not in store:
         history = with_vehicle_period(inputs.lien_history).withColumns(upper_cased("entity"))
@@ -62,7 +67,7 @@ def close_months(
     file_month = F.col("file_month")
     is_open = ~file_month.cast("string").isin(store.notes["closed_months"]) & (file_month <= through)
     # The registrations are scanned once, however many months there are to close.
-    pending = Store(store.spark)
+    pending = Store(spark)
     with pending.release() as release:
         offers = release.replace("offers", monthly_offers(inputs, settings).where(is_open), file_month)
     for month in sorted(months_in(offers, file_month)):

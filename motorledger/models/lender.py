@@ -30,8 +30,8 @@ def impute_missing_lender(
 ) -> DataFrame:
     """Predict for every current lien one of the largest lenders, or ``OTHER``, with a confidence.
 
-    The model is stored with ``lender_scores``: its accuracy on the held-out monthly rows, beside
-    that of always guessing the brand's most frequent lender.
+    The rows and the model are stored with ``lender_scores``: the accuracy on the held-out monthly
+    rows, beside that of always guessing the brand's most frequent lender.
     """
     inputs = Inputs(spark, input_dir)
     liens = current_registrations(inputs, settings).where(is_yes("lien_1"))
@@ -45,17 +45,17 @@ def impute_missing_lender(
     label = F.when(F.col("label").isin(largest), F.col("label")).when(F.isnotnull("label"), OTHER)
     counts = counts.withColumn("class_no", F.array_position(F.lit(classes), label) - 1)
     train, test = (counts.where(F.col("split_name") == name) for name in (TRAIN, TEST))
-    with Store(spark, output_dir).release() as release:
+    with Store(spark, output_dir).release(lender_classes=classes) as release:
         model = CategoryModel(train, FEATURES, len(classes), release.replace_files("lender_model"))
         release.replace("lender_scores", _scores(model, train, test))
-        release.notes["lender_classes"] = classes
-    return model.with_chances(liens).select(
-        "src_row",
-        "split_name",
-        label.alias("label"),
-        F.get(F.lit(classes), _likeliest()).alias("predicted_lender"),
-        F.array_max("chances").alias("confidence"),
-    )
+        predictions = model.with_chances(liens).select(
+            "src_row",
+            "split_name",
+            label.alias("label"),
+            F.get(F.lit(classes), _likeliest()).alias("predicted_lender"),
+            F.array_max("chances").alias("confidence"),
+        )
+        return release.replace("imputed_lenders", predictions)
 
 
 def _likeliest() -> Column:

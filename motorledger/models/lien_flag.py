@@ -37,8 +37,8 @@ def predict_missing_lien_flag(
 ) -> DataFrame:
     """Give every current registration its ``probability`` of a lien.
 
-    The model is stored with ``lien_flag_scores``: its log loss on the held-out monthly rows, beside
-    that of simply giving each brand its past rate.
+    The rows and the model are stored with ``lien_flag_scores``: the log loss on the held-out
+    monthly rows, beside that of simply giving each brand its past rate.
     """
     label = F.when(F.col("lien_1") == YES, 1).when(F.col("lien_1") == NO, 0)
     rows = current_registrations(Inputs(spark, input_dir), settings)
@@ -48,8 +48,9 @@ def predict_missing_lien_flag(
     with Store(spark, output_dir).release() as release:
         model = CategoryModel(train, FEATURES, 2, release.replace_files("lien_flag_model"))
         release.replace("lien_flag_scores", _scores(model, train, test))
-    scored = model.with_chances(rows)
-    return scored.select("src_row", "split_name", "label", _lien_chance().alias("probability"))
+        scored = model.with_chances(rows).withColumn("probability", _lien_chance())
+        chances = scored.select("src_row", "split_name", "label", "probability")
+        return release.replace("lien_flag_chances", chances)
 
 
 def _lien_chance() -> Column:

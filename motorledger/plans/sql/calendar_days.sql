@@ -1,3 +1,4 @@
 -- The row that counts for each date.
-SELECT DISTINCT ON (cal_date) cal_date, is_working_day, day_note
-FROM dated_calendar WHERE cal_date IS NOT NULL ORDER BY cal_date, src_row
+SELECT cal_date, is_working_day, day_note
+FROM dated_calendar WHERE cal_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cal_date ORDER BY src_row) = 1

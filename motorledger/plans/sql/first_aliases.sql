@@ -1,2 +1,3 @@
 -- The rule that counts for each spelling.
-SELECT DISTINCT ON (alias_kind, spelling) * FROM name_aliases ORDER BY alias_kind, spelling, src_row
+SELECT * FROM name_aliases
+QUALIFY row_number() OVER (PARTITION BY alias_kind, spelling ORDER BY src_row) = 1

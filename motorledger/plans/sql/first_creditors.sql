@@ -1,2 +1,3 @@
 -- The name that counts for each creditor id.
-SELECT DISTINCT ON (tax_id) tax_id, entity FROM creditors ORDER BY tax_id, src_row
+SELECT tax_id, entity FROM creditors
+QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY src_row) = 1

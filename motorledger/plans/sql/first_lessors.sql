@@ -1,2 +1,3 @@
 -- The name that counts for each lessor id.
-SELECT DISTINCT ON (tax_id) tax_id, entity FROM lessors ORDER BY tax_id, src_row
+SELECT tax_id, entity FROM lessors
+QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY src_row) = 1

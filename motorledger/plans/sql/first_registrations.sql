@@ -1,3 +1,4 @@
 -- The first current registration of each vehicle.
-SELECT DISTINCT ON (vehicle_key) * FROM current_registrations
-WHERE vehicle_key IS NOT NULL ORDER BY vehicle_key, src_row
+SELECT * FROM current_registrations
+WHERE vehicle_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY vehicle_key ORDER BY src_row) = 1

@@ -1,2 +1,3 @@
 -- The row that counts for each site.
-SELECT DISTINCT ON (site_id) * FROM sites WHERE site_id IS NOT NULL ORDER BY site_id, src_row
+SELECT * FROM sites WHERE site_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY src_row) = 1

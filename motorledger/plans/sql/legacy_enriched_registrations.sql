@@ -1,4 +1,7 @@
-WITH sold AS (SELECT DISTINCT ON (vehicle_id) * FROM keyed_sales ORDER BY vehicle_id, src_row)
+WITH sold AS (
+    SELECT * FROM keyed_sales
+    QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY src_row) = 1
+)
 SELECT e.* REPLACE (
            regexp_replace(r.vehicle_id, '[\s\x0B\x85\pZ]', '', 'g') AS vehicle_key,
            r.aliased_brand AS brand, r.creditor_name AS creditor_name, r.daily_lender AS lender,

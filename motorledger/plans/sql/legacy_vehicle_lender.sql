@@ -1,3 +1,4 @@
-SELECT DISTINCT ON (vehicle_id) vehicle_id, src_row, creditor_name, lien_1, model_family,
+SELECT vehicle_id, src_row, creditor_name, lien_1, model_family,
        report_date, period_lender AS lender
-FROM legacy_registrations ORDER BY vehicle_id, file_date NULLS LAST, src_row
+FROM legacy_registrations
+QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY file_date NULLS LAST, src_row) = 1

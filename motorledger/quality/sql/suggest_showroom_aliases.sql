@@ -9,6 +9,6 @@ spellings AS (
                        regexp_replace(strip_accents(name), '[^A-Z0-9]', '', 'g'))::INT AS distance
     FROM spellings JOIN names ON spelling <> name
 )
-SELECT DISTINCT ON (s.spelling) s.spelling, units, suggestion, distance
+SELECT s.spelling, units, suggestion, distance
 FROM spellings s LEFT JOIN distances d ON d.spelling = s.spelling AND distance <= 8
-ORDER BY s.spelling, distance, suggestion
+QUALIFY row_number() OVER (PARTITION BY s.spelling ORDER BY distance, suggestion) = 1

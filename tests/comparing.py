@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -38,7 +39,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls last."""
-    rows = (table.select(*columns) if columns else table).collect()
+    return in_order((table.select(*columns) if columns else table).collect())
+
+
+def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
