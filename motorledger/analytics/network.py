@@ -12,13 +12,9 @@ from motorledger.operators.grouping import count_by, first_per_key
 from motorledger.operators.joins import lookup
 from motorledger.operators.nearby import sums_within
 from motorledger.operators.scratch import materialize
-from motorledger.plans.dealers import canonical_zones, first_sales, unique_sites
+from motorledger.plans.dealers import canonical_zones, first_sales, sold_vehicles, unique_sites
 from motorledger.plans.lenders import with_creditor_name
-from motorledger.plans.registrations import (
-    current_registrations,
-    first_per_vehicle,
-    market_registrations,
-)
+from motorledger.plans.registrations import current_registrations, market_registrations
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sources.inputs import Inputs
 
@@ -34,7 +30,7 @@ def top_lenders_per_dealer(
     sales = first_sales(inputs.dealer_sales, "dealer", "sale_period").dropna()
     rows = current_registrations(inputs, settings)
     rows = rows.withColumn("creditor_id", F.when(is_financed(), F.col("creditor_id")))
-    vehicles = sales.join(first_per_vehicle(rows, "creditor_id"), "vehicle_key")
+    vehicles = sold_vehicles(rows, sales, "creditor_id")
     named = with_creditor_name(vehicles, inputs.creditors.withColumns(upper_cased("entity")))
     counts = count_by(
         named.where(F.isnotnull("creditor_name")),

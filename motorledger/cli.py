@@ -65,6 +65,7 @@ COMMANDS: tuple[Command, ...] = (
     registrations.repeated_vehicles,
     registrations.distinct_registrations,
     registrations.profile_registration_files,
+    deliveries.delivery_log,
     deliveries.redelivery_changes,
     deliveries.report_revisions,
     deliveries.approx_reporting_delay,

@@ -22,7 +22,10 @@ def strip_whitespace(text: Column | str) -> Column:
 
 def compact_key(text: Column | str) -> Column:
     """An identifier without its white space, or null if nothing else is in it."""
-    return F.nullif(strip_whitespace(text), F.lit(""))
+    text = F.col(text) if isinstance(text, str) else text
+    # Nearly all ids are printable ASCII, and recognising that is cheaper than rebuilding them.
+    cleaned = F.nullif(strip_whitespace(text), F.lit(""))
+    return F.when(text.rlike(r"\A[!-~]+\z"), text).otherwise(cleaned)
 
 
 def is_blank(text: Column) -> Column:

@@ -49,7 +49,6 @@ def export_daily_workbooks(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     enriched = daily.enriched_registrations(inputs, settings)
-    inputs.require(*inputs.opened, "work_calendar")
     needed = {"src_row", "vehicle_key", *daily.BRAND_KEYS, *daily.SITE_KEYS}
     shared = materialize(enriched.select(*[name for name in enriched.columns if name in needed]))
     month = F.trunc("reg_date", "month")
@@ -89,7 +88,6 @@ def export_dealer_workbooks(
         A manifest per dealer and sheet, counted from the workbooks themselves.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    inputs.require("dealer_sales")
     named = inputs.dealer_sales.withColumns(upper_cased("dealer", "showroom"))
     counted = count_by(named, "dealer", *SHOWROOM_COUNT_KEYS)
     detail = Sheet("detail", inputs.dealer_sales, F.upper("dealer"), ["src_row"])
@@ -118,7 +116,7 @@ def export_enriched_workbooks(
     inputs = Inputs(spark, input_dir)
     rows = daily.enriched_registrations(inputs, settings)
     sheet = Sheet("data", rows, F.trunc("reg_date", "month"), ["src_row"], titles.DAILY)
-    return _deliver_monthly(inputs, Store(spark, output_dir), {"enriched_workbooks": [sheet]})
+    return _deliver_monthly(Store(spark, output_dir), {"enriched_workbooks": [sheet]})
 
 
 def export_period_workbooks(
@@ -155,7 +153,7 @@ def export_period_workbooks(
             Sheet("by dealer", dealers, reported, period.DEALER_KEYS, titles.PERIOD),
         ],
     }
-    return _deliver_monthly(inputs, Store(spark, output_dir), deliveries)
+    return _deliver_monthly(Store(spark, output_dir), deliveries)
 
 
 def export_ledger_workbooks(
@@ -176,7 +174,7 @@ def export_ledger_workbooks(
             Sheet("Prendas", detail, F.col("report_date"), ["src_row"], titles.LEDGER)
         ],
     }
-    return _deliver_monthly(inputs, Store(spark, output_dir), deliveries)
+    return _deliver_monthly(Store(spark, output_dir), deliveries)
 
 
 def publish_sorted_report(
@@ -191,7 +189,6 @@ def publish_sorted_report(
         The rows as read back, numbered across the files.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    inputs.require("registrations", "name_aliases")
     rows = alias_brands(current_registrations(inputs, settings), inputs.name_aliases)
     counts = count_by(rows.withColumns(upper_cased("department")), *LOCAL_COUNT_KEYS)
     with store.release() as release:
@@ -200,11 +197,8 @@ def publish_sorted_report(
     return read_ordered_csv(spark, folder, counts.schema)
 
 
-def _deliver_monthly(
-    inputs: Inputs, store: Store, deliveries: Mapping[str, Sequence[Sheet]]
-) -> DataFrame:
+def _deliver_monthly(store: Store, deliveries: Mapping[str, Sequence[Sheet]]) -> DataFrame:
     """Release several sets of monthly workbooks together, and stack their manifests."""
-    inputs.require(*inputs.opened)
     with store.release() as release:
         writes = [partial(write_workbooks, release, *delivery) for delivery in deliveries.items()]
         manifests = run_together(store.spark, writes)

@@ -14,9 +14,12 @@ The raw folder has one subfolder per kind of file::
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.dates import numeric_file_date
@@ -24,7 +27,7 @@ from motorledger.operators.joins import lookup
 from motorledger.operators.ordering import number_rows
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
-from motorledger.schemas import NAME_ALIASES, SCHEMAS, WORK_CALENDAR
+from motorledger.schemas import NAME_ALIASES, OPEN_ENDED, SCHEMAS, WORK_CALENDAR
 from motorledger.session import run_together
 from motorledger.sinks.flat_files import read_ordered_csv
 from motorledger.sinks.folder import Folder
@@ -32,7 +35,7 @@ from motorledger.sources import layouts
 from motorledger.sources.calendars import calendar_lines
 from motorledger.sources.files import read_files
 from motorledger.sources.inputs import InputError
-from motorledger.sources.layouts import BAD_HEADER, OK, SheetLayout, with_status
+from motorledger.sources.layouts import BAD_HEADER, OK, SheetLayout, unique_headers, with_status
 from motorledger.sources.xlsx import decode_sheets
 
 WORKBOOK_FOLDERS = (
@@ -53,6 +56,7 @@ BRAND_ALIASES = {
 }
 # Names that begin with a tilde are the lock files of open workbooks.
 WORKBOOK_NAMES = "[!~]*.xlsx"
+MAX_OTHER_COLUMNS = 1000
 _ROWS_PER_FILE = 10**10
 
 
@@ -69,8 +73,11 @@ def import_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
     rejected = blocks.where(F.col("status") != OK).select("file_name", "status", "missing_headers")
     if bad := rejected.head():
         raise InputError(f"{bad.file_name}: {' '.join([bad.status, *(bad.missing_headers or [])])}")
-    rows = layout.typed_rows(_with_file_no(blocks), "file_no")
-    return _with_src_row(rows, "sheet_row").select(*SCHEMAS[layout.table].names)
+    if layout.table in OPEN_ENDED:
+        blocks, layout = _map_other_columns(blocks, layout)
+    rows = layout.typed_rows(_with_file_no(blocks), "file_no", "file_name")
+    rows = _with_src_row(rows, "sheet_row").withColumnRenamed("file_name", "src_file")
+    return rows.select(*dict.fromkeys([*SCHEMAS[layout.table].names, *layout.types]))
 
 
 def import_calendars(files: DataFrame) -> DataFrame:
@@ -116,6 +123,27 @@ def import_raw_files(spark: SparkSession, raw_dir: str, output_dir: str) -> Data
     return stack(*run_together(spark, [partial(write, name) for name in tables]))
 
 
+def _map_other_columns(blocks: DataFrame, layout: SheetLayout) -> tuple[DataFrame, SheetLayout]:
+    """Extend a layout by the columns that it does not know, as text under a plain, unique name."""
+
+    def if_unmapped(name: Column, index: Column) -> Column:
+        return F.when(layout.mapped_name(index + 1).isNull(), name)
+
+    blocks = blocks.withColumn("others", F.transform(unique_headers(F.col("header")), if_unmapped))
+    titles = blocks.select(F.explode("others")).dropna().distinct().take(MAX_OTHER_COLUMNS + 1)
+    if len(titles) > MAX_OTHER_COLUMNS:
+        raise InputError(f"{layout.table} has more than {MAX_OTHER_COLUMNS} unknown columns")
+    by_header = dict(layout.by_header)
+    for (title,) in sorted(titles):
+        letters = unicodedata.normalize("NFKD", title).encode("ascii", "ignore").decode()
+        name = "_".join(["other", *re.findall("[a-z0-9]+", letters.lower())])
+        while name in by_header.values():
+            name += "_"
+        by_header[title] = name
+    header = F.zip_with("others", "header", lambda unique, text: F.coalesce(unique, text))
+    return blocks.withColumn("header", header), replace(layout, by_header=by_header)
+
+
 def _with_file_no(rows: DataFrame) -> DataFrame:
     numbers = number_rows(rows.select("file_name").distinct(), ["file_name"], "file_no")
     return lookup(rows, materialize(numbers), "file_name")

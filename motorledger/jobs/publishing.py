@@ -59,10 +59,8 @@ class Report:
     ) -> DataFrame:
         """Publish this table alone, and return it as read back."""
         inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-        rows = self.plan(inputs, settings)
-        inputs.require(*inputs.opened)
         with store.release() as release:
-            self.write(release, rows)
+            self.write(release, self.plan(inputs, settings))
         return store.read(self.name)
 
 

@@ -64,7 +64,6 @@ def merge_lender_amendments(
         The merged dictionary, with the number of restated registrations of each id.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    inputs.require("creditors", "lookup_files", "registrations")
     usable = (F.col("dictionary") == "creditors") & F.col("is_first") & F.isnotnull("entity")
     amendments = ingest_lender_workbooks(spark, input_dir).where(usable)
     before = store.read(DICTIONARY) if DICTIONARY in store else initial_dictionary(inputs.creditors)

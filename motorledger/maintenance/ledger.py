@@ -16,7 +16,7 @@ from motorledger.functions.text import upper_cased
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import lookup
 from motorledger.plans.ledger import with_holder_name, with_route
-from motorledger.plans.registrations import current_registrations, with_vehicle_period
+from motorledger.plans.registrations import monthly_registrations, with_vehicle_period
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store, months_in
 from motorledger.sources.inputs import Inputs
@@ -28,7 +28,7 @@ _COLUMNS = (*_LIEN, "brand", "entity", "file_month")
 
 def monthly_offers(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The liens and leases of identifiable vehicles in the current monthly files."""
-    rows = current_registrations(inputs, settings).dropna(subset=["file_month", "vehicle_key"])
+    rows = monthly_registrations(inputs, settings).where(F.isnotnull("vehicle_key"))
     held = with_route(rows).where(F.col("route").isin("lien", "lease"))
     named = with_holder_name(held, inputs).withColumn("tax_id", F.col("tax_id").cast("long"))
     return named.select("src_row", *_COLUMNS)

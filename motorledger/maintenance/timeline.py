@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.flags import is_yes
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
-from motorledger.plans.registrations import current_registrations, with_vehicle_period
+from motorledger.plans.registrations import monthly_registrations, with_vehicle_period
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
@@ -66,8 +66,8 @@ def lien_holder_timeline(
     if TIMELINE not in store:
         with store.release() as release:
             release.replace(TIMELINE, spells(with_vehicle_period(inputs.lien_history)))
-    rows = current_registrations(inputs, settings).withColumnRenamed("creditor_id", "tax_id")
-    events = materialize(rows.where(F.isnotnull("file_month") & is_yes("lien_2")).select(*_EVENT))
+    rows = monthly_registrations(inputs, settings).withColumnRenamed("creditor_id", "tax_id")
+    events = materialize(rows.where(is_yes("lien_2")).select(*_EVENT))
     with store.release() as release:
         release.replace(TIMELINE, merge_events(store.read(TIMELINE), events))
     return store.read(TIMELINE).drop("seen_in")

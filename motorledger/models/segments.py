@@ -11,8 +11,8 @@ from motorledger.functions.flags import is_lease, is_yes
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.plans.aliases import alias_showrooms
-from motorledger.plans.dealers import first_sales
-from motorledger.plans.registrations import current_registrations, first_per_vehicle
+from motorledger.plans.dealers import first_sales, sold_vehicles
+from motorledger.plans.registrations import current_registrations
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
@@ -23,9 +23,10 @@ _SEEDS = range(1, 21)
 
 def showroom_profiles(inputs: Inputs, settings: Settings, min_vehicles: int) -> DataFrame:
     """Each showroom's shares of vehicles leased, under lien, and with the leading creditor."""
-    sales = alias_showrooms(first_sales(inputs.dealer_sales, "showroom"), inputs.name_aliases)
+    sales = first_sales(inputs.dealer_sales, "showroom")
     rows = current_registrations(inputs, settings)
-    vehicles = sales.join(first_per_vehicle(rows, "leasing", "lien_1", "creditor_id"), "vehicle_key")
+    vehicles = sold_vehicles(rows, sales, "leasing", "lien_1", "creditor_id")
+    vehicles = alias_showrooms(vehicles, inputs.name_aliases)
     counts = materialize(
         vehicles.groupBy("showroom", "creditor_id").agg(
             F.count("*").alias("units"),

@@ -2,19 +2,27 @@
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each step
 every node merges into its neighbour with the least hash. The graph shrinks by a constant factor in
-expectation, so long chains take logarithmically many steps and the total work is linear.
+expectation, so long chains take logarithmically many steps and the total work is linear. Before
+each step, every task also flattens what is connected within its own share of the edges, which saves
+the many short steps at the end.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 
+# With Spark's default of 10,000 rows per Arrow batch, a task holds two million edges at a time.
+_BATCHES_AT_ONCE = 200
+
 
 def shared_token_edges(members: DataFrame) -> DataFrame:
     """Link the nodes that share a token, given rows of ``node`` and ``token``.
@@ -32,20 +40,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of an edge with its ``component``: the least node that it can reach.
 
     Args:
-        edges: Undirected edges between the non-null integers ``node`` and ``other``.
+        edges: Undirected edges between the non-null longs ``node`` and ``other``.
     """
     merges = []
-    edges = _both_directions(edges)
     for step in count():
+        edges = materialize(_local_stars(edges.distinct(), step))
+        if merges and edges.isEmpty():
+            break
         merge = materialize(_merge_targets(edges, step))
         merges.append(merge)
         ends = lookup(lookup(edges, merge, "node"), merge.toDF("other", "other_target"), "other")
         ends = ends.select(F.col("target").alias("node"), F.col("other_target").alias("other"))
-        edges = _both_directions(ends.where(F.col("node") != F.col("other")))
-        if edges.isEmpty():
-            break
+        edges = ends.where(F.col("node") != F.col("other"))
 
-    # Composing from the last step back keeps the growing side of every join the larger one.
+    # Composing from the last step back touches each step's nodes once, not all nodes at each step.
     roots = merges.pop()
     for depth, merge in enumerate(reversed(merges), start=1):
         followed = lookup(merge, roots.toDF("target", "root"), "target")
@@ -62,14 +70,37 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     return lookup(rows, components, node).withColumn(name, F.coalesce(name, node))
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    mirrored = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
-    return materialize(edges.select(mirrored).distinct())
+def _rank(node: str, step: int) -> Column:
+    return F.xxhash64(node, F.lit(step))
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's ``target``: whichever of itself and its neighbours has this step's least hash."""
-    own, theirs = F.xxhash64("node", F.lit(step)), F.xxhash64("other", F.lit(step))
-    nearest = edges.groupBy("node").agg(F.min_by("other", theirs).alias("other"))
+    """Each node's ``target``: whichever of itself and its neighbours ranks lowest in this step."""
+    both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
+    own, theirs = _rank("node", step), _rank("other", step)
+    nearest = edges.select(both_ways).groupBy("node").agg(F.min_by("other", theirs).alias("other"))
     target = F.when(own < theirs, F.col("node")).otherwise(F.col("other"))
     return nearest.select("node", target.alias("target"))
+
+
+def _local_stars(edges: DataFrame, step: int) -> DataFrame:
+    """Replace each connected piece of a task's edges by a star around its lowest-ranked node."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
+            ids, seen_at, ends = np.unique(
+                np.concatenate(columns[:2]), return_index=True, return_inverse=True
+            )
+            by_rank = np.argsort(np.concatenate(columns[2:])[seen_at])
+            ids, ends = ids[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+            centre = np.arange(len(ids))
+            while ((tops := centre[ends])[0] != tops[1]).any():
+                np.minimum.at(centre, tops.max(axis=0), tops.min(axis=0))
+                while (centre[centre] != centre).any():
+                    centre = centre[centre]
+            rays = ids != ids[centre]
+            yield pa.record_batch({"node": ids[rays], "other": ids[centre][rays]})
+
+    ranked = edges.select("node", "other", _rank("node", step), _rank("other", step))
+    return ranked.mapInArrow(flatten, "node long, other long")

@@ -9,7 +9,7 @@ from motorledger.functions.dates import month_start
 from motorledger.functions.text import compact_key, strip_whitespace, upper_cased, zero_pad
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import lookup
-from motorledger.plans.aliases import alias_showrooms, canonicalize
+from motorledger.plans.aliases import canonicalize
 from motorledger.plans.registrations import first_per_vehicle
 from motorledger.settings import Settings
 from motorledger.sources.inputs import Inputs
@@ -26,6 +26,15 @@ def first_sales(sales: DataFrame, *columns: str) -> DataFrame:
     return first_per_vehicle(with_sale_keys(sales), *columns)
 
 
+def sold_vehicles(registrations: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
+    """Add to rows of ``first_sales`` the given columns of each vehicle's first registration.
+
+    Unregistered vehicles drop out. The join comes first, as most registrations have no sale.
+    """
+    sold = lookup(registrations, sales, "vehicle_key", "inner")
+    return first_per_vehicle(sold, *sales.drop("vehicle_key").columns, *columns)
+
+
 def recent_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     """The sales from the cutoff's month to the end of its year.
 
@@ -38,12 +47,15 @@ def recent_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     return sales.where((year == cutoff.year) & (month >= cutoff.month))
 
 
-def vehicle_showrooms(sales: DataFrame, aliases: DataFrame, legacy: bool = False) -> DataFrame:
-    """The canonical ``showroom`` and the ``site_id`` that first sold each ``vehicle_key``.
+def with_showroom(
+    registrations: DataFrame, sales: DataFrame, aliases: DataFrame, legacy: bool = False
+) -> DataFrame:
+    """Add the canonical ``showroom`` and the ``site_id`` that first sold each ``vehicle_key``.
 
-    The legacy rules deduplicate before removing white space, so they list a vehicle once for each
-    spelling of its id.
+    The legacy rules deduplicate the sales before removing white space, so they repeat a
+    registration for each spelling of its id.
     """
+    sales = sales.withColumns(upper_cased("showroom"))
     if legacy:
         spellings = sales.select("src_row", "vehicle_id", "showroom", "site_id")
         firsts = first_per_key(spellings, "vehicle_id").select(
@@ -51,7 +63,9 @@ def vehicle_showrooms(sales: DataFrame, aliases: DataFrame, legacy: bool = False
         )
     else:
         firsts = first_sales(sales, "showroom", "site_id")
-    return alias_showrooms(firsts, aliases)
+    # Aliasing comes last: after a join of their own, Spark could no longer tell the sales' size.
+    sold = lookup(registrations, firsts, "vehicle_key", nulls_match=legacy, salt_nulls_by="src_row")
+    return canonicalize(sold, "showroom", aliases, "showroom")
 
 
 def unique_sites(sites: DataFrame) -> DataFrame:

@@ -104,10 +104,14 @@ def checked_sales(
         vehicles: The stored rows of ``vehicle_lender``, if the caller has them.
     """
     sales = recent_dealer_sales(inputs, settings)
+    # Few vehicles were sold recently, so the registry is cut down to them before anything else.
+    sold = sales.select("vehicle_id").distinct()
+    registry = vehicles or reported_registrations(inputs, settings)
+    registry = lookup(registry, sold, "vehicle_id", "left_semi", nulls_match=settings.legacy)
     if vehicles is None:
-        rows = _preferred_registrations(reported_registrations(inputs, settings))
-        vehicles = with_creditor_name(rows, inputs.creditors, settings.legacy)
-    registry = vehicles.withColumnRenamed("src_row", "registration_row").select(
+        preferred = _preferred_registrations(registry)
+        registry = with_creditor_name(preferred, inputs.creditors, settings.legacy)
+    registry = registry.withColumnRenamed("src_row", "registration_row").select(
         "vehicle_id", "registration_row", "creditor_name", "lien_1", "report_date"
     )
     unnamed, lender = F.col("creditor_name").isNull(), F.upper("creditor_name")

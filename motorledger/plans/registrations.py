@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorledger.functions.dates import day_in_month, month_start, numeric_file_date
@@ -28,6 +28,11 @@ def with_file_dates(rows: DataFrame) -> DataFrame:
     return dated.withColumn("file_month", F.trunc("file_date", "month"))
 
 
+def may_be_monthly() -> Column:
+    """A test that all monthly files pass, and that lets Parquet skip the yearly ones unread."""
+    return F.col("src_file").between("0", "4")
+
+
 def with_vehicle_period(rows: DataFrame) -> DataFrame:
     """Add ``vehicle_key`` (the id without white space) and ``reg_period`` (the month's start)."""
     period = month_start(F.col("reg_year"), F.col("reg_month"))
@@ -45,10 +50,15 @@ def delivered_files(registrations: DataFrame) -> DataFrame:
     return with_file_dates(registrations.select("src_file").distinct())
 
 
-def latest_monthly_files(files: DataFrame) -> DataFrame:
-    """The greatest ``src_file`` of each ``file_month``, as ``latest_file``."""
-    monthly = files.where(F.col("file_month").isNotNull())
-    return monthly.groupBy("file_month").agg(F.max("src_file").alias("latest_file"))
+def latest_monthly_files(rows: DataFrame) -> DataFrame:
+    """The greatest ``src_file`` of each month, with its file dates.
+
+    This is a top-1 window because Catalyst would merge a second aggregate with the ``distinct``
+    below it, and then parse the name of every row instead of every file.
+    """
+    place = F.row_number().over(Window.partitionBy("file_month").orderBy(F.desc("src_file")))
+    ranked = delivered_files(rows).withColumn("place", place)
+    return ranked.where((F.col("place") == 1) & F.isnotnull("file_date")).drop("place")
 
 
 def drop_replaced(rows: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
@@ -58,17 +68,13 @@ def drop_replaced(rows: DataFrame, periods: Collection[date] | None = None) -> D
         rows: Anything with a ``src_file`` column.
         periods: If given, only these months' monthly files are kept.
     """
-    latest = latest_monthly_files(delivered_files(rows))
-    if periods is not None:
-        latest = latest.where(F.col("file_month").isin(*periods))
-    file_date = numeric_file_date("src_file")
-    latest = latest.select(F.col("latest_file").alias("src_file"), "file_month")
-    latest = latest.withColumn("file_date", file_date)
+    latest = latest_monthly_files(rows)
+    wanted = F.isnotnull("file_month") if periods is None else F.col("file_month").isin(*periods)
     # One row per calendar month is safe to broadcast however large the table grows. The rows that
     # it matches take their dates from it, which spares them the parsing of their file name.
     return (
         rows.join(F.broadcast(latest), "src_file", "left")
-        .where(F.col("file_month").isNotNull() | file_date.isNull())
+        .where(wanted | numeric_file_date("src_file").isNull())
         .select(*rows.columns, "file_date", "file_month")
     )
 
@@ -78,6 +84,12 @@ def current_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
     return with_vehicle_date(drop_replaced(inputs.registrations, settings.periods))
 
 
+def monthly_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The current registrations of the monthly files."""
+    rows = current_registrations(inputs, settings)
+    return rows.where(may_be_monthly() & F.isnotnull("file_month"))
+
+
 def in_market(settings: Settings) -> Column:
     """Whether a registration belongs to the reported market."""
     return F.col("market_class").isin(*settings.market_classes)

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_financed
-from motorledger.operators.grouping import first_per_key
+from motorledger.operators.grouping import count_by, first_per_key
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.series import all_dates
 from motorledger.plans.registrations import (
     delivered_files,
     in_market,
+    may_be_monthly,
     with_file_dates,
     with_vehicle_date,
     with_vehicle_period,
@@ -22,13 +23,31 @@ from motorledger.settings import DEFAULTS, Settings
 from motorledger.sources.inputs import Inputs
 
 
+def delivery_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List every registration file with its date and size, and the file that stands in its place.
+
+    ``replaced_by`` is null for the files that the reports use. Extracts run month to date, so a
+    file with fewer rows than one it replaces was probably cut off: ``rows_lost`` shows by how many.
+    """
+    files = count_by(Inputs(spark, input_dir).registrations, "src_file", name="row_count")
+    files = with_file_dates(materialize(files))
+    latest = files.groupBy("file_month").agg(
+        F.max("src_file").alias("latest"), F.max_by("row_count", "src_file").alias("latest_rows")
+    )
+    return lookup(files, latest, "file_month").select(
+        *files.columns,
+        F.nullif("latest", "src_file").alias("replaced_by"),
+        F.greatest(F.col("row_count") - F.col("latest_rows"), F.lit(0)).alias("rows_lost"),
+    )
+
+
 def redelivery_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which vehicles each monthly file added, withdrew or corrected against the one before.
 
     A row takes part in up to two comparisons, once as old and once as new. One aggregation both
     picks each file's first row of a vehicle and brings the two sides together.
     """
-    registrations = Inputs(spark, input_dir).registrations
+    registrations = Inputs(spark, input_dir).registrations.where(may_be_monthly())
     compared = sorted(set(data_columns(registrations.schema)) - {"vehicle_id"})
     previous = F.lag("src_file").over(Window.partitionBy("file_month").orderBy("src_file"))
     comparisons = (
@@ -128,7 +147,7 @@ def approx_reporting_delay(spark: SparkSession, input_dir: str) -> DataFrame:
     This shows whether 30 days of lookback are enough. The quantiles come from mergeable summaries
     with a rank error of 1/10,000; the other measures are exact.
     """
-    registrations = Inputs(spark, input_dir).registrations
+    registrations = Inputs(spark, input_dir).registrations.where(may_be_monthly())
     monthly = lookup(registrations, materialize(_monthly_files(registrations)), "src_file", "inner")
     key = ["vehicle_key", "reg_date"]
     rows = with_vehicle_date(monthly).select(*key, "file_date", "src_row", "department")

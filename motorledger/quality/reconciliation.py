@@ -14,7 +14,6 @@ from motorledger.plans.aliases import alias_brands
 from motorledger.plans.dealers import first_sales, recent_sales
 from motorledger.plans.registrations import (
     current_registrations,
-    first_per_vehicle,
     market_registrations,
     with_vehicle_period,
 )
@@ -33,10 +32,14 @@ def reconcile_sales_registrations(
     inputs = Inputs(spark, input_dir)
     sales = first_sales(inputs.dealer_sales, "src_row", "dealer", "sale_period")
     rows = alias_brands(current_registrations(inputs, settings), inputs.name_aliases)
-    rows = rows.withColumn("own_brand", F.col("brand") == settings.network_brand)
-    registered = first_per_vehicle(rows, "src_row", "own_brand", "reg_period")
+    # Values of fixed width keep this a hash aggregate, and the join reuses its partitioning.
+    registered = rows.groupBy("vehicle_key").agg(
+        F.min("src_row").alias("registration_row"),
+        F.min_by(F.col("brand") == settings.network_brand, "src_row").alias("own_brand"),
+        F.min_by("reg_period", "src_row").alias("reg_period"),
+    )
     paired = sales.withColumnRenamed("src_row", "sale_row").join(
-        registered.withColumnRenamed("src_row", "registration_row"), "vehicle_key", "full"
+        registered.where(F.isnotnull("vehicle_key")), "vehicle_key", "full"
     )
     status = (
         F.when(F.isnull("registration_row"), "sale_only")

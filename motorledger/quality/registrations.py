@@ -20,8 +20,8 @@ from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 
 
-def rejection_reasons() -> Column:
-    """Every reason to reject a current registration, sorted; empty for a clean row."""
+def rejection_reasons() -> list[Column]:
+    """Each reason to reject a current registration, in sorted order; null unless it applies."""
     checks = {
         "bad_date": F.isnull("reg_date"),
         "bad_flag": F.greatest(*[~F.col(flag).isin(YES, NO) for flag in FLAGS]),
@@ -30,7 +30,7 @@ def rejection_reasons() -> Column:
         "lien_without_creditor": is_yes("lien_1") & F.isnull("creditor_id"),
         "no_vehicle_id": F.isnull("vehicle_key"),
     }
-    return F.array_compact(F.array(*[F.when(checks[reason], reason) for reason in sorted(checks)]))
+    return [F.when(checks[reason], reason) for reason in sorted(checks)]
 
 
 def quarantine_registrations(
@@ -44,18 +44,17 @@ def quarantine_registrations(
     Neither table is released unless their stored rows add up to the input.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    inputs.require("registrations")
     current = current_registrations(inputs, settings)
-    judged = current.withColumn("reasons", rejection_reasons()).drop(*DERIVED_COLUMNS)
-    is_clean = F.size("reasons") == 0
+    reasons = rejection_reasons()
+    is_clean, listed = F.coalesce(*reasons).isNull(), F.array_compact(F.array(*reasons))
     tables = {
-        "clean_registrations": judged.where(is_clean).drop("reasons"),
-        "quarantined_registrations": judged.where(~is_clean),
+        "clean_registrations": current.where(is_clean),
+        "quarantined_registrations": current.where(~is_clean).withColumn("reasons", listed),
     }
     with store.release() as release:
 
         def write(name: str) -> int:
-            return release.replace(name, tables[name]).count()
+            return release.replace(name, tables[name].drop(*DERIVED_COLUMNS)).count()
 
         expected, *stored = run_together(spark, [current.count, *[partial(write, n) for n in tables]])
         if sum(stored) != expected:

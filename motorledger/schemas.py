@@ -118,6 +118,8 @@ SCHEMAS = {
     "inbox_workbooks": INBOX_WORKBOOKS,
     "lookup_files": LOOKUP_FILES,
 }
+# These tables may have further columns, which the reports that show them in full carry along.
+OPEN_ENDED = ("registrations", "dealer_sales", "sites", "work_calendar")
 
 
 def data_columns(schema: StructType) -> list[str]:

@@ -15,8 +15,12 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more plans than the default cache of 100 holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sketch aggregates sort their input once a task has seen this many groups; the default is 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8

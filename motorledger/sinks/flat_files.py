@@ -18,7 +18,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -29,7 +28,8 @@ def write_ordered_csv(
 ) -> None:
     """Write rows in report order into an empty folder. Each task sorts and writes one key range."""
     ordered = rows.orderBy(*report_order(*order))
-    ordered.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder, mode="append")
+    writer = ordered.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
+    writer.csv(folder, mode="append")
 
 
 def read_ordered_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

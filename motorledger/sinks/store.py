@@ -120,8 +120,8 @@ class Store(_Tables):
 class Release(_Tables):
     """The next state of a store. Different tables may be written from different threads.
 
-    ``split_by`` is a date by whose month the table is split. Each method that takes ``rows``
-    returns a scan of them as written.
+    ``split_by`` is a date by whose month the table is split. That takes no shuffle, so a large month
+    is written by many tasks. Each method that takes ``rows`` returns a scan of them as written.
     """
 
     def replace(self, name: str, rows: DataFrame, split_by: SplitBy = None) -> DataFrame:
@@ -155,9 +155,7 @@ class Release(_Tables):
             parts = [version]
         else:
             month = F.coalesce(F.substring(split_by, 1, 7), F.lit(_NO_MONTH))
-            # Rebalancing gives a small month one file and spreads a large one over many tasks.
-            balanced = rows.withColumn("month", month).hint("rebalance", "month")
-            balanced.write.partitionBy("month").parquet(path)
+            rows.withColumn("month", month).write.partitionBy("month").parquet(path)
             parts = [f"{version}/{n}" for n in self.folder.names(version) if n.startswith("month=")]
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept + parts}
         return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)

@@ -64,7 +64,7 @@ def month_stem(month: Column) -> Column:
 
 def name_stem(name: Column) -> Column:
     """Name workbooks after free text: a safe, readable part, and a digest that keeps them apart."""
-    stem = F.concat(F.substring(fold_name(name), 1, 40), F.lit("-"), F.md5(name))
+    stem = F.concat(F.substring(fold_name(F.upper(name)), 1, 40), F.lit("-"), F.md5(name))
     return F.coalesce(F.ltrim(stem, F.lit("-")), F.lit("unnamed"))
 
 

@@ -6,8 +6,9 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from motorledger.schemas import SCHEMAS
+from motorledger.schemas import OPEN_ENDED, SCHEMAS
 from motorledger.session import run_together
 
 
@@ -18,8 +19,10 @@ class InputError(ValueError):
 class Inputs:
     """The tables of one folder as attributes: ``inputs.sites`` scans ``<folder>/sites.parquet``.
 
-    Each table is opened once, with its declared schema, so all outputs of a run see the same files.
-    A DataFrame passed by keyword stands in for the table of that name.
+    Each table is opened once, so all outputs of a run see the same files. It is read with its
+    declared schema, which would turn an absent column into nulls and so into plausible but wrong
+    reports; opening such a table raises ``InputError`` instead. A DataFrame passed by keyword
+    stands in for the table of that name.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
@@ -27,8 +30,7 @@ class Inputs:
             raise InputError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._given = tables
-        self._opened = dict(tables)
+        self._opened = {name: rows.to(_schema(name, rows.schema)) for name, rows in tables.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -37,32 +39,23 @@ class Inputs:
             self._opened.setdefault(name, self._open(name))
         return self._opened[name]
 
-    @property
-    def opened(self) -> list[str]:
-        """The names of the tables that plans have asked for so far."""
-        return list(self._opened)
-
     def require(self, *names: str) -> None:
-        """Raise ``InputError`` unless the tables exist and have all their declared columns.
-
-        A declared schema reads an absent column as nulls, which would give plausible but wrong
-        reports. Jobs therefore call this before they write anything.
-        """
-        problems = run_together(self.spark, [partial(self._problem, name) for name in names])
-        if any(problems):
-            raise InputError("; ".join(filter(None, problems)))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """Open tables side by side, so that a job finds a bad one before it writes anything."""
+        run_together(self.spark, [partial(getattr, self, name) for name in names])
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-
-    def _problem(self, name: str) -> str | None:
+        path = f"{self.folder}/{name}.parquet"
         try:
-            table = self._given.get(name) or self.spark.read.parquet(self._path(name))
+            stored = self.spark.read.parquet(path).schema
         except AnalysisException as error:
-            return f"{name} cannot be read ({error.getCondition()})"
-        present = set(table.columns)
-        missing = [column for column in SCHEMAS[name].names if column not in present]
-        return f"{name} lacks {', '.join(missing)}" if missing else None
+            raise InputError(f"{name} cannot be read ({error.getCondition()})") from error
+        return self.spark.read.schema(_schema(name, stored)).parquet(path)
+
+
+def _schema(name: str, stored: StructType) -> StructType:
+    """The declared columns of a table, followed by any others that it may carry along."""
+    declared = SCHEMAS[name]
+    if missing := [column for column in declared.names if column not in stored.names]:
+        raise InputError(f"{name} lacks {', '.join(missing)}")
+    others = [field for field in stored if field.name not in declared.names]
+    return StructType([*declared, *others]) if name in OPEN_ENDED else declared

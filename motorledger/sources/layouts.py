@@ -35,9 +35,10 @@ class SheetLayout:
 
     @property
     def types(self) -> dict[str, DataType]:
-        """The table's delivered columns with their types, in order."""
+        """The delivered columns with their types, in order. Undeclared ones follow as text."""
         schema = SCHEMAS[self.table]
-        return {name: schema[name].dataType for name in data_columns(schema)}
+        declared = {name: schema[name].dataType for name in data_columns(schema)}
+        return declared | {name: TEXT for name in self.by_header.values() if name not in declared}
 
     def missing_headers(self) -> Column:
         """The needed headers that are absent or out of place, sorted."""

@@ -19,6 +19,10 @@ TOTALS = "office_totals"
 _VEHICLES = "office_vehicles"
 _OFFICE = ["feed", "folder"]
 _COUNTS = ("accepted_files", "rejected_files", "landed_rows", "vehicles")
+_NO_TOTALS = (
+    "feed string, folder string, accepted_files long, rejected_files long, landed_rows long, "
+    "vehicles long, last_modified timestamp"
+)
 
 
 def watch_inbox(
@@ -36,6 +40,11 @@ def watch_inbox(
     return start_updates(inbox.watch(files_per_batch), store, apply_batch, interval)
 
 
+def office_totals(store: Store) -> DataFrame:
+    """Per feed and folder, the files, rows and distinct vehicles received, as of the last batch."""
+    return store.read(TOTALS) if TOTALS in store else store.spark.createDataFrame([], _NO_TOTALS)
+
+
 def _add_to_totals(landed: dict[str, DataFrame], release: Release) -> None:
     """Count the new files, and the vehicles that their office had not sent before."""
     key = compact_key("vehicle_id").alias("vehicle_key")

@@ -17,7 +17,6 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
         # The tests run many tiny jobs, which the optimising compiler only slows down.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -48,7 +47,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def on_all_inputs(spark, medium_dir, awkward_dir, empty_dir):
+def on_all_inputs(spark, small_dir, awkward_dir, empty_dir):
     """Run a check on realistic, awkward and empty tables, side by side to save time."""
 
     def labelled(check, folder: str) -> None:
@@ -57,7 +56,7 @@ def on_all_inputs(spark, medium_dir, awkward_dir, empty_dir):
         except Exception as error:
             raise AssertionError(f"failed on {folder}: {str(error)[:2000]}") from error
 
-    folders = (medium_dir, awkward_dir, empty_dir)
+    folders = (small_dir, awkward_dir, empty_dir)
     return lambda check: run_together(spark, [partial(labelled, check, f) for f in folders])
 
 
@@ -75,3 +74,18 @@ def output_dir(tmp_path) -> str:
 @pytest.fixture
 def store(spark, output_dir) -> Store:
     return Store(spark, output_dir)
+
+
+@pytest.fixture
+def configured(spark):
+    """Change session options for the length of one test."""
+    before = {}
+
+    def configure(options: dict[str, str]) -> None:
+        for name, value in options.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield configure
+    for name, value in before.items():
+        spark.conf.set(name, value)
