@@ -41,7 +41,8 @@ def successive_holders(history: DataFrame, holder: str) -> DataFrame:
 def lender_switch_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which lenders keep or lose a vehicle when it is financed again, and after how long."""
     history = Inputs(spark, input_dir).lien_history.withColumns(upper_cased("entity"))
-    moves = successive_holders(history, "entity").dropna().toDF("from_entity", "to_entity", "months")
+    moves = successive_holders(history, "entity").dropna()
+    moves = moves.withColumnsRenamed({"previous": "from_entity", "holder": "to_entity"})
     matrix = materialize(
         moves.groupBy("from_entity", "to_entity").agg(
             F.count("*").alias("moves"), F.avg("months").alias("mean_months")

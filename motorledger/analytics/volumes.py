@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.series import all_dates, array_median, fill_series, months_before
@@ -26,7 +26,7 @@ def brand_growth(spark: SparkSession, input_dir: str, settings: Settings = DEFAU
     series = ["brand", "fuel"]
     rows = alias_brands(market_registrations(inputs, settings), inputs.name_aliases)
     counts = materialize(count_by(rows, "reg_period", *series)).where(F.isnotnull("reg_period"))
-    totals = counts.groupBy("reg_period").agg(F.sum("units").alias("market"))
+    totals = sum_units(counts, "reg_period").withColumnRenamed("units", "market")
     filled = fill_series(counts, series, "reg_period", all_dates(counts, "reg_period"))
     this_year = Window.partitionBy(*series, F.year("reg_period")).orderBy("reg_period")
     before = F.col("units_year_before")
@@ -74,7 +74,8 @@ def working_day_pace(
     covered = F.filter("counts", lambda day: day["reg_date"] <= F.col("covers_until"))
     so_far = F.aggregate(covered, F.lit(0).cast("long"), lambda total, day: total + day["units"])
     to_date = F.col("month_to_date")
-    day_before = F.lag(to_date, 1, 0).over(Window.partitionBy("brand", "month").orderBy("work_date"))
+    brand_month = Window.partitionBy("brand", "month").orderBy("work_date")
+    day_before = F.lag(to_date, 1, 0).over(brand_month)
     month_before = months_before("month_to_date", 1, "month", ["brand", "working_day_no"])
     return (
         lookup(months, days, "month", "inner")

@@ -91,7 +91,7 @@ def export_dealer_workbooks(
     named = inputs.dealer_sales.withColumns(upper_cased("dealer", "showroom"))
     counted = count_by(named, "dealer", *SHOWROOM_COUNT_KEYS)
     detail = Sheet("detail", inputs.dealer_sales, F.upper("dealer"), ["src_row"])
-    counts = Sheet("counts", counted, F.col("dealer"), SHOWROOM_COUNT_KEYS)
+    counts = Sheet("counts", counted, F.col("dealer"), SHOWROOM_COUNT_KEYS, hidden=["dealer"])
     with store.release() as release:
         write_workbooks(release, "dealer_workbooks", [detail, counts], name_stem, max_rows)
 
@@ -165,7 +165,8 @@ def export_ledger_workbooks(
     """Deliver the ledger and its full detail as monthly workbooks, and return the list of files."""
     inputs = Inputs(spark, input_dir)
     entered = month_start(F.col("reg_year"), F.col("reg_month"))
-    liens, detail = ledger.lien_ledger(inputs, settings), ledger.consolidated_liens(inputs, settings)
+    liens = ledger.lien_ledger(inputs, settings)
+    detail = ledger.consolidated_liens(inputs, settings)
     deliveries = {
         "ledger_workbooks": [
             Sheet("Prendas", liens, entered, ledger.LEDGER_COLUMNS, titles.LEDGER)

@@ -63,8 +63,8 @@ _ROWS_PER_FILE = 10**10
 def import_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
     """One input table from workbooks, given as ``file_name`` and ``content``.
 
-    Unlike the inbox, which sets bad files aside, this raises ``InputError`` for a file that does not
-    fit the layout: a report must not go out with a month or a dictionary missing.
+    Unlike the inbox, which sets bad files aside, this raises ``InputError`` for a file that does
+    not fit the layout: a report must not go out with a month or a dictionary missing.
     """
     sheet = F.lit(layout.sheet)
     if layout is layouts.REGISTRATIONS:

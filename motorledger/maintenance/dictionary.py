@@ -14,7 +14,7 @@ from motorledger.sinks.store import Store
 from motorledger.sources.dictionaries import ingest_lender_workbooks
 from motorledger.sources.inputs import Inputs
 
-DICTIONARY = "creditor_names"
+DICTIONARY, RESTATED = "creditor_names", "restated_registrations"
 
 
 def initial_dictionary(creditors: DataFrame) -> DataFrame:
@@ -72,6 +72,6 @@ def merge_lender_amendments(
         merged = release.replace(DICTIONARY, amend(before, amendments))
         renamed = merged.where(F.col("outcome") != "kept").select("tax_id", "old_name", "new_name")
         rows = rows.select("src_row", "src_file", "vehicle_id", "reg_date", "tax_id")
-        restated = release.replace("restated_registrations", lookup(rows, renamed, "tax_id", "inner"))
+        restated = release.replace(RESTATED, lookup(rows, renamed, "tax_id", "inner"))
     units = count_by(restated, "tax_id", name="restated_units")
     return merged.join(units, "tax_id", "left").fillna({"restated_units": 0})

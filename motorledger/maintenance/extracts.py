@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
-from motorledger.plans.registrations import drop_replaced
+from motorledger.plans.registrations import standing_files, with_file_dates
 from motorledger.sinks.store import Release, Store, months_in
 
 EXTRACTS = "registrations"
@@ -39,8 +39,8 @@ def swap_months(delivery: DataFrame, release: Release) -> Swap | None:
     """
     offered = delivery.select("src_file").distinct()
     known = stack(release.read_like(_FILES, offered), offered, rank_column="is_new")
-    known = materialize(known.groupBy("src_file").agg((F.min("is_new") == 1).alias("is_new")))
-    standing = drop_replaced(known)
+    known = known.groupBy("src_file").agg((F.min("is_new") == 1).alias("is_new"))
+    standing = materialize(standing_files(with_file_dates(known)))
     winners = standing.where("is_new").select("src_file", "file_month")
     months = months_in(winners, "file_month")
     if not months:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.dates import month_start
 from motorledger.functions.text import upper_cased
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.joins import lookup
+from motorledger.operators.joins import not_yet_in
 from motorledger.plans.ledger import with_holder_name, with_route
 from motorledger.plans.registrations import monthly_registrations, with_vehicle_period
 from motorledger.settings import DEFAULTS, Settings
@@ -37,8 +37,8 @@ def monthly_offers(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
 def append_month(offers: DataFrame, store: Store, month: date) -> None:
     """Add the offers of one month that the ledger lacks, and note the month as closed."""
     offers = offers.where(F.col("file_month") == month)
-    held = store.read(LEDGER, months_in(offers, _year())).select(*_LIEN).distinct()
-    new = lookup(first_per_key(offers, *_LIEN), held, _LIEN, "left_anti", nulls_match=True)
+    held = store.read(LEDGER, months_in(offers, _year()))
+    new = first_per_key(not_yet_in(offers, held, _LIEN), *_LIEN)
     closed = sorted({*store.notes["closed_months"], month.isoformat()})
     with store.release(closed_months=closed) as release:
         release.append(LEDGER, new.select(*_COLUMNS), _year())
@@ -65,12 +65,13 @@ def close_ledger_months(
             release.replace(LEDGER, history.select(*_COLUMNS), _year())
 
     file_month = F.col("file_month")
-    is_open = ~file_month.cast("string").isin(store.notes["closed_months"]) & (file_month <= through)
+    is_closed = file_month.cast("string").isin(store.notes["closed_months"])
+    offers = monthly_offers(inputs, settings).where(~is_closed & (file_month <= through))
     # The registrations are scanned once, however many months there are to close.
     pending = Store(spark)
     with pending.release() as release:
-        offers = release.replace("offers", monthly_offers(inputs, settings).where(is_open), file_month)
-    for month in sorted(months_in(offers, file_month)):
+        release.replace("offers", offers, file_month)
+    for month in pending.months("offers"):
         append_month(pending.read("offers", [month]), store, month)
     return store.read(LEDGER)
 

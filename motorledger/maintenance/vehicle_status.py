@@ -22,7 +22,7 @@ from motorledger.plans.registrations import with_vehicle_date
 from motorledger.session import run_together
 from motorledger.sinks.store import Store
 
-STATUS = "vehicle_status"
+STATUS, BATCHES = "vehicle_status", "batches"
 ACTIONS = ("inserted", "updated", "deleted")
 _FACTS = ("vehicle_key", "src_row", "reg_date", "creditor_id")
 
@@ -34,6 +34,7 @@ def merge_vehicle_status(
 
     Only vehicles in the delivered or the displaced files are decided again. Each gets its greatest
     current ``src_row``, and ``changed_in`` becomes ``batch_no`` if that is another row than before.
+    A stale or repeated delivery writes nothing.
 
     Returns:
         The stored table.
@@ -42,32 +43,29 @@ def merge_vehicle_status(
     facts = facts.select(*_FACTS, "is_financed", "src_file")
     with store.release() as release:
         swap = swap_months(facts, release)
-        affected = stack(*swap) if swap else facts.where(F.lit(False))
-        affected = affected.select("vehicle_key").distinct()
-
-        candidates = lookup(release.read_like(EXTRACTS, facts), affected, "vehicle_key", "left_semi")
-        latest = first_per_key(
-            candidates.select(*_FACTS, "is_financed"), "vehicle_key", order=[F.bitwise_not("src_row")]
-        )
-        wanted = with_creditor_name(latest, creditors).select(
+        if swap is None and STATUS in release:
+            return release.read(STATUS)
+        affected = (stack(*swap) if swap else facts).select("vehicle_key").distinct()
+        rows = lookup(release.read_like(EXTRACTS, facts), affected, "vehicle_key", "left_semi")
+        latest_first = [F.bitwise_not("src_row")]
+        rows = first_per_key(rows.select(*_FACTS, "is_financed"), "vehicle_key", order=latest_first)
+        wanted = with_creditor_name(rows, creditors).select(
             *_FACTS, "creditor_name", "is_financed", F.lit(batch_no).alias("changed_in")
         )
         status = release.read_like(STATUS, wanted)
         changes = materialize(_changes(wanted, status.join(affected, "vehicle_key", "left_semi")))
 
+        upserts = changes.where(F.col("action") != "deleted").drop("action")
+        merged = stack(status.join(changes, "vehicle_key", "left_anti"), upserts)
         counts = [F.count_if(F.col("action") == action).alias(action) for action in ACTIONS]
         tally = changes.agg(F.lit(batch_no).alias("batch_no"), *counts)
-        writes = [partial(release.append, "batches", tally)]
-        if swap or STATUS not in release:
-            upserts = changes.where(F.col("action") != "deleted").drop("action")
-            merged = stack(status.join(changes, "vehicle_key", "left_anti"), upserts)
-            writes.append(partial(release.replace, STATUS, merged))
+        writes = [partial(release.replace, STATUS, merged), partial(release.append, BATCHES, tally)]
         run_together(store.spark, writes)
     return store.read(STATUS)
 
 
 def _changes(wanted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The wanted rows that differ from the stored ones, and the keys to delete, with an ``action``."""
+    """The wanted rows that are not stored yet and the keys to delete, each with its ``action``."""
     stored = stored.select("vehicle_key", F.col("src_row").alias("stored_row"))
     action = (
         F.when(F.isnull("stored_row"), "inserted")

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.plans.aliases import alias_brands
@@ -75,13 +75,13 @@ def day_pattern(
 ) -> DataFrame:
     """Per day of the past year and the horizon: the market's ``typical`` volume, and a ``weight``.
 
-    Working days are one kind. Days off differ by whether they are a Saturday, a Sunday or a holiday.
+    Working days are one kind. Saturdays, Sundays and holidays are three kinds of days off.
     Each kind is further split by the week of the month, because dealers rush to close it. The
     weight is 0 before the first registration and after ``last_known``.
     """
     dates = F.sequence(F.lit(last_known - timedelta(days=HISTORY_DAYS - 1)), last_day)
     days = history.sparkSession.range(1).select(F.explode(dates).alias("reg_date"))
-    market = history.groupBy("reg_date").agg(F.sum("units").alias("units"))
+    market = sum_units(history, "reg_date")
     days = lookup(with_calendar(days, calendar), market, "reg_date")
 
     weekday, age = F.weekday("reg_date"), F.datediff(F.lit(last_known), "reg_date")

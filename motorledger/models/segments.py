@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_lease, is_yes
+from motorledger.operators.grouping import sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.plans.aliases import alias_showrooms
@@ -34,7 +35,7 @@ def showroom_profiles(inputs: Inputs, settings: Settings, min_vehicles: int) ->
             F.count_if(is_yes("lien_1")).alias("liens"),
         )
     )
-    creditors = counts.groupBy("creditor_id").agg(F.sum("units").alias("units")).dropna()
+    creditors = sum_units(counts, "creditor_id").dropna()
     leader = creditors.agg(F.min_by("creditor_id", F.struct(-F.col("units"), "creditor_id")))
     leading = F.when(F.col("creditor_id") == leader.scalar(), F.col("units")).otherwise(0)
     parts = dict(zip(SHARES, ("leases", "liens", "leading")))

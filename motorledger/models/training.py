@@ -14,12 +14,12 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 # Hashing fixes the model's size however many spellings occur, and accepts unseen ones.
 HASHED_FEATURES = 2**13
-# The ridge penalty, as the weight of that many rows: it matters for rare values and fades with data.
+# The ridge penalty, as the weight of that many rows: it steadies rare values and fades with data.
 PRIOR_ROWS = 10.0
 
 
 def split_name() -> Column:
-    """The closed yearly files train, and the later monthly files test, wherever ``label`` is set."""
+    """Where ``label`` is set, the closed yearly files train and the later monthly files test."""
     return F.when(F.isnull("label"), UNLABELLED).when(F.isnull("file_month"), TRAIN).otherwise(TEST)
 
 
@@ -52,7 +52,7 @@ class CategoryModel:
                 weightCol="units",
                 regParam=PRIOR_ROWS / units,
                 standardization=False,
-                maxIter=40,
+                maxIter=20,
                 tol=1e-5,
             )
             examples = self._hasher.transform(cells.agg(F.sum("units").alias("units")))

@@ -51,5 +51,16 @@ def lookup(
     return rows.join(table, conditions, how).drop(*table_keys)
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a much larger table lacks, nulls being equal.
+
+    A plain anti join would shuffle the whole stored table. Cutting it down to the offered keys
+    first needs only a scan of it, as long as those keys are few enough to broadcast.
+    """
+    offered = rows.select(*keys).distinct()
+    held = lookup(stored.select(*keys), offered, keys, "left_semi", nulls_match=True).distinct()
+    return lookup(rows, held, keys, "left_anti", nulls_match=True)
+
+
 def _salt(keys: Sequence[str], null_salt: Column) -> Column:
     return F.when(reduce(operator.or_, map(F.isnull, keys)), null_salt).otherwise(0)

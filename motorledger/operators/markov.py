@@ -38,7 +38,8 @@ def stationary_shares(
     onward = steps.groupBy("node").agg(F.sum("chance").alias("onward"))
 
     start = nodes.join(onward, "node", "left").fillna({"onward": 0.0})
-    state, restarts, change = _settle(start.withColumns({"flow": F.col("entry"), "was": F.lit(0.0)}))
+    start = start.withColumns({"flow": F.col("entry"), "was": F.lit(0.0)})
+    state, restarts, change = _settle(start)
     while change > tolerance:
         passed = lookup(steps, state.select("node", "flow"), "node").select(
             F.col("other").alias("node"), (F.col("flow") * F.col("chance")).alias("flow")

@@ -50,15 +50,16 @@ def delivered_files(registrations: DataFrame) -> DataFrame:
     return with_file_dates(registrations.select("src_file").distinct())
 
 
-def latest_monthly_files(rows: DataFrame) -> DataFrame:
-    """The greatest ``src_file`` of each month, with its file dates.
+def standing_files(files: DataFrame) -> DataFrame:
+    """Of one row per file, with its file dates, keep the yearly ones and each month's greatest.
 
-    This is a top-1 window because Catalyst would merge a second aggregate with the ``distinct``
-    below it, and then parse the name of every row instead of every file.
+    This is a top-1 window over a computed key. Catalyst would move an aggregate, or a later filter
+    on the month, below the listing of the files, and then parse the name in every single row.
     """
-    place = F.row_number().over(Window.partitionBy("file_month").orderBy(F.desc("src_file")))
-    ranked = delivered_files(rows).withColumn("place", place)
-    return ranked.where((F.col("place") == 1) & F.isnotnull("file_date")).drop("place")
+    yearly_name = F.when(F.isnull("file_date"), F.col("src_file"))
+    rivals = Window.partitionBy(F.struct("file_month", yearly_name))
+    place = F.row_number().over(rivals.orderBy(F.desc("src_file")))
+    return files.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def drop_replaced(rows: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def drop_replaced(rows: DataFrame, periods: Collection[date] | None = None) -> D
         rows: Anything with a ``src_file`` column.
         periods: If given, only these months' monthly files are kept.
     """
-    latest = latest_monthly_files(rows)
+    latest = standing_files(delivered_files(rows)).where(F.isnotnull("file_date"))
     wanted = F.isnotnull("file_month") if periods is None else F.col("file_month").isin(*periods)
     # One row per calendar month is safe to broadcast however large the table grows. The rows that
     # it matches take their dates from it, which spares them the parsing of their file name.

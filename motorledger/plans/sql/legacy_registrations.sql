@@ -1,6 +1,7 @@
 -- The current rows under the legacy rules: null ids match, and one brand becomes a placeholder.
 SELECT r.* REPLACE (
-           CASE WHEN brand IN ('CAN-AM', 'CAN AM') THEN 'fizz' ELSE aliased_brand END AS aliased_brand,
+           CASE WHEN brand IN ('CAN-AM', 'CAN AM') THEN 'fizz'
+                ELSE aliased_brand END AS aliased_brand,
            c.entity AS creditor_name, l.entity AS lessor_name),
        coalesce(file_date, reg_period) AS report_date,
        CASE WHEN leasing = 'SI' THEN 'LEASING ' || coalesce(c.entity, 'NA')

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_lease, is_yes
 from motorledger.functions.text import fold_name
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.stacking import stack
 from motorledger.plans.aliases import alias_brands, alias_showrooms
@@ -79,7 +79,7 @@ def lookup_coverage(
 def dictionary_conflicts(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the tax ids that a dictionary names in several ways, and the rows that depend on each."""
+    """List the tax ids that a dictionary names in several ways, with the rows at stake."""
     inputs = Inputs(spark, input_dir)
     key = ["dictionary", "tax_id"]
     entries = stack(
@@ -87,9 +87,10 @@ def dictionary_conflicts(
         inputs.lessors.withColumn("dictionary", F.lit("lessors")),
     )
     used = F.min_by("entity", "src_row")
+    shadowed = F.array_except(F.collect_set("entity"), F.array(used))
     named = entries.groupBy(*key).agg(
         used.alias("used_name"),
-        F.sort_array(F.array_except(F.collect_set("entity"), F.array(used))).alias("shadowed_names"),
+        F.sort_array(shadowed).alias("shadowed_names"),
         F.count("*").alias("row_count"),
         (used.isNotNull() & F.bool_or(F.isnull("entity"))).alias("shadows_null"),
     )
@@ -147,8 +148,7 @@ def suggest_showroom_aliases(
     names = inputs.sites.select(F.upper("site_name").alias("suggestion")).dropna().distinct()
     sold = alias_showrooms(count_by(inputs.dealer_sales, "showroom").dropna(), inputs.name_aliases)
     spellings = (
-        sold.groupBy(F.col("showroom").alias("spelling"))
-        .agg(F.sum("units").alias("units"))
+        sum_units(sold, F.col("showroom").alias("spelling"))
         .join(names, F.col("spelling") == F.col("suggestion"), "left_anti")
         .withColumn("folded", fold_name("spelling"))
         .withColumn("length", F.length("folded"))

@@ -56,7 +56,8 @@ def quarantine_registrations(
         def write(name: str) -> int:
             return release.replace(name, tables[name].drop(*DERIVED_COLUMNS)).count()
 
-        expected, *stored = run_together(spark, [current.count, *[partial(write, n) for n in tables]])
+        writes = [partial(write, name) for name in tables]
+        expected, *stored = run_together(spark, [current.count, *writes])
         if sum(stored) != expected:
             raise RuntimeError(f"stored {sum(stored)} of {expected} registrations")
         release.notes.update(zip(tables, stored))

@@ -10,7 +10,8 @@ WITH pairs AS (
     SELECT * FROM (SELECT pairs.*, vehicle_key, src_row AS old_row
                    FROM pairs JOIN firsts ON src_file = old_file)
     FULL JOIN (SELECT pairs.*, vehicle_key, src_row AS new_row
-               FROM pairs JOIN firsts ON src_file = new_file) USING (old_file, new_file, vehicle_key)
+               FROM pairs JOIN firsts ON src_file = new_file)
+    USING (old_file, new_file, vehicle_key)
 ), cells AS (
     SELECT *
     FROM (SELECT src_row, COLUMNS(* EXCLUDE (src_row, src_file, vehicle_id))::VARCHAR

@@ -62,15 +62,20 @@ class _Tables:
         return self.spark.range(0).select(*nulls)
 
     def read_like(self, name: str, rows: DataFrame, months: Months | None = None) -> DataFrame:
-        """As ``read``, but a table that does not exist yet is empty, with the columns of ``rows``."""
+        """As ``read``, but a table not made yet is empty, with the columns of ``rows``."""
         return self.read(name, months) if name in self else rows.where(F.lit(False))
 
+    def months(self, name: str) -> list[date]:
+        """The months that a split table has rows for, in order and without its undated rows."""
+        labels = {_month_of(part) for part in self._parts(name)} - {_NO_MONTH}
+        return [date.fromisoformat(f"{label}-01") for label in sorted(labels)]
+
     def _parts(self, name: str, months: Months | None = None) -> list[str]:
         parts = self._tables[name]["parts"] if name in self else []
         if months is None:
             return parts
         wanted = {month.isoformat()[:7] if month else _NO_MONTH for month in months}
-        return [part for part in parts if part.rpartition("/month=")[2] in wanted]
+        return [part for part in parts if _month_of(part) in wanted]
 
 
 class Store(_Tables):
@@ -85,7 +90,7 @@ class Store(_Tables):
         super().__init__(spark, Folder(spark, folder or scratch_folder(spark, "output")), {}, {})
         self.number = 0
         if records := [name for name in self.folder.names(_RECORDS) if name.endswith(".json")]:
-            self._show(self.folder.read_text(f"{_RECORDS}/{records[-1]}"))
+            self._show(**json.loads(self.folder.read_text(f"{_RECORDS}/{records[-1]}")))
 
     def child(self, name: str) -> Store:
         """An independent store in a subfolder."""
@@ -107,21 +112,19 @@ class Store(_Tables):
         release = Release(self.spark, self.folder, dict(self._tables), self.notes | notes)
         yield release
         if (release._tables, release.notes) != (self._tables, self.notes):
-            number = self.number + 1
-            record = json.dumps({"number": number, "notes": release.notes, "tables": release._tables})
-            self.folder.create_text(f"{_RECORDS}/{number:08d}.json", record)
-            self._show(record)
+            record = {"number": self.number + 1, "notes": release.notes, "tables": release._tables}
+            self.folder.create_text(f"{_RECORDS}/{record['number']:08d}.json", json.dumps(record))
+            self._show(**record)
 
-    def _show(self, record: str) -> None:
-        fields = json.loads(record)
-        self.number, self.notes, self._tables = fields["number"], fields["notes"], fields["tables"]
+    def _show(self, number: int, notes: dict, tables: dict) -> None:
+        self.number, self.notes, self._tables = number, notes, tables
 
 
 class Release(_Tables):
     """The next state of a store. Different tables may be written from different threads.
 
-    ``split_by`` is a date by whose month the table is split. That takes no shuffle, so a large month
-    is written by many tasks. Each method that takes ``rows`` returns a scan of them as written.
+    ``split_by`` is a date by whose month the table is split. That takes no shuffle, so many tasks
+    write a large month. Each method that takes ``rows`` returns a scan of them as written.
     """
 
     def replace(self, name: str, rows: DataFrame, split_by: SplitBy = None) -> DataFrame:
@@ -170,3 +173,7 @@ def among_months(dates: Column | str, months: Months) -> Column:
     """Whether a date falls in one of ``months``, where None stands for the undated rows."""
     month = F.trunc(dates, "month")
     return F.when(month.isNull(), None in months).otherwise(month.isin(list(filter(None, months))))
+
+
+def _month_of(part: str) -> str:
+    return part.rpartition("/month=")[2]

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from motorledger.functions.text import fold_name, zero_pad
 from motorledger.operators.joins import lookup
@@ -33,10 +34,11 @@ class Sheet:
 
     Attributes:
         name: The tab's name.
-        rows: The rows for all groups. Every column is written.
+        rows: The rows for all groups.
         group: What assigns a row to a workbook; null is a group too.
         order: The columns that the rows are sorted by, nulls last.
         titles: Headers for the columns that should not be shown under their own name.
+        hidden: Columns that are only there for the grouping or the order.
     """
 
     name: str
@@ -44,15 +46,21 @@ class Sheet:
     group: Column
     order: Sequence[str]
     titles: Mapping[str, str] = field(default_factory=dict)
+    hidden: Sequence[str] = ()
+
+    @property
+    def fields(self) -> list[StructField]:
+        """The columns that are written."""
+        return [column for column in self.rows.schema if column.name not in self.hidden]
 
     @property
     def header(self) -> list[str]:
         """The texts of the first row."""
-        return [self.titles.get(name, name) for name in self.rows.columns]
+        return [self.titles.get(column.name, column.name) for column in self.fields]
 
     def value(self, column: str) -> Column:
         """A typed column of the rows that ``read_workbooks`` gives; null on the other tabs."""
-        text = F.get("cells", self.rows.columns.index(column))
+        text = F.get("cells", self.fields.index(self.rows.schema[column]))
         typed = cell_value(text, self.rows.schema[column].dataType)
         return F.when(F.col("sheet_name") == self.name, typed).alias(column)
 
@@ -125,5 +133,5 @@ def _rendered(
         F.col("_group").cast("string").alias("group"),
         F.lit(sheet_no).alias("sheet_no"),
         F.col("_number").alias("row_no"),
-        row_xml(sheet.rows.schema.fields, F.col("_row")).alias("xml"),
+        row_xml(sheet.fields, F.col("_row")).alias("xml"),
     )

@@ -72,7 +72,8 @@ def decode_sheets(files: DataFrame, sheet: Column, verbatim: bool = False) -> Da
     passed = F.struct(*[name for name in files.columns if name != "content"]).alias("file")
     work = files.select(passed, sheet.cast("string").alias("sheet"), "content")
     schema = StructType([work.schema["file"], *from_arrow_schema(_BLOCK)])
-    return work.mapInArrow(partial(_decode, verbatim=verbatim), schema).select("file.*", *_BLOCK.names)
+    blocks = work.mapInArrow(partial(_decode, verbatim=verbatim), schema)
+    return blocks.select("file.*", *_BLOCK.names)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], verbatim: bool) -> Iterator[pa.RecordBatch]:
@@ -103,8 +104,8 @@ def _read_sheet(content: bytes, wanted: str | None, verbatim: bool) -> tuple[dic
 
         strings = []
         if part := dict(links.values()).get("sharedStrings"):
-            strings = [_rich_text(item) for item in _elements(archive.open(part), "si")]
-        rows = _rows(_elements(archive.open(tabs[name]), "row"), strings, verbatim)
+            strings = [_rich_text(item) for item in _children(archive.open(part), "{*}sst")]
+        rows = _rows(_children(archive.open(tabs[name]), "*/{*}sheetData"), strings, verbatim)
         header_row, header = next(rows, (None, []))
         blocks, data_rows = [], 0
         while block := list(islice(rows, ROWS_PER_BLOCK)):
@@ -127,13 +128,19 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str,
     }
 
 
-def _elements(stream: io.IOBase, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, emptying each once it has been used."""
-    suffix = "}" + name
-    for _, element in ElementTree.iterparse(stream):
-        if element.tag.endswith(suffix):
-            yield element
-            element.clear()
+def _children(stream: io.IOBase, path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element, dropping each from memory once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    parent = None
+    while piece := stream.read(2**14):
+        parser.feed(piece)
+        if (parent := document.find(path)) is not None:
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from [] if parent is None else parent
 
 
 def _rows(

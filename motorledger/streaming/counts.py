@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motorledger.functions.flags import is_financed
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.plans.aliases import alias_brands
@@ -54,8 +54,7 @@ def refresh_lender_counts(
         stored = release.read_like(FILE_COUNTS, arrived, months_in(arrived, "file_month"))
         standing = drop_replaced(stack(stored, arrived, rank_column="is_new").drop("file_month"))
         changed = months_in(standing.where(F.col("is_new") == 1), "file_month")
-        merged = standing.where(among_months("file_month", changed)).groupBy("file_month", *keys)
-        counts = merged.agg(F.sum("units").alias("units"))
+        counts = sum_units(standing.where(among_months("file_month", changed)), "file_month", *keys)
         release.replace_months(FILE_COUNTS, counts, "file_month", changed)
 
     return start_updates(registrations, store, apply_batch, interval)
@@ -63,8 +62,7 @@ def refresh_lender_counts(
 
 def lender_counts(store: Store) -> DataFrame:
     """The market's vehicles per file month, brand and lender, as of the last batch."""
-    counts = store.read(FILE_COUNTS).where("in_market")
-    return counts.groupBy("file_month", *_LENDER_KEYS).agg(F.sum("units").alias("units"))
+    return sum_units(store.read(FILE_COUNTS).where("in_market"), "file_month", *_LENDER_KEYS)
 
 
 def count_weeks(

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motorledger.functions.text import compact_key
 from motorledger.jobs.landing import land_files
-from motorledger.operators.joins import lookup
+from motorledger.operators.joins import lookup, not_yet_in
+from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.sinks.store import Release, Store
 from motorledger.sources.inbox import Inbox
@@ -50,7 +51,8 @@ def _add_to_totals(landed: dict[str, DataFrame], release: Release) -> None:
     key = compact_key("vehicle_id").alias("vehicle_key")
     rows = stack(*[landed[x.table].select("file_id", key) for x in (REGISTRATIONS, DEALER_SALES)])
     sent = lookup(rows.dropna(), landed["files"], "file_id").select(*_OFFICE, "vehicle_key")
-    unseen = sent.distinct().join(release.read_like(_VEHICLES, sent), sent.columns, "left_anti")
+    sent = materialize(sent.distinct())
+    unseen = not_yet_in(sent, release.read_like(_VEHICLES, sent), sent.columns)
     vehicles = release.append(_VEHICLES, unseen).select(*_OFFICE, F.lit(1).alias("vehicles"))
 
     accepted = F.col("status") == OK

@@ -38,7 +38,7 @@ def confirm_sales(
     A sale is confirmed by its vehicle's earliest lien in the ``window_days`` from the start of its
     month. A stream-stream join would pair every sale of a vehicle with every lien, and could not
     take a match back when an earlier lien turns up. Instead each lien is filed under the few months
-    whose sales it can confirm, and each batch matches the months that it touches anew.
+    whose sales it can confirm, and a batch matches anew only the vehicles and months that it names.
     """
     sold = with_sale_keys(sales).select(
         *_MATCH, F.col("src_row").alias("sale_row"), F.upper("dealer").alias("dealer")
@@ -55,11 +55,17 @@ def confirm_sales(
     def apply_batch(batch: DataFrame, release: Release) -> None:
         batch = materialize(batch, store.spark)
         touched = months_in(batch, "sale_period")
-        seen = stack(batch, release.read_like(_SEEN, batch, touched))
+        affected = batch.select(*_MATCH).distinct()
+        earlier = lookup(release.read_like(_SEEN, batch, touched), affected, _MATCH, "left_semi")
+        seen = stack(batch, earlier)
         candidates = seen.where(F.isnull("sale_row")).select(*liens.columns)
         best = first_per_key(candidates, *_MATCH, order=["reg_date", "registration_row"])
         open_sales = seen.where(F.isnotnull("sale_row")).select(*sold.columns)
-        confirmed = with_creditor_name(lookup(open_sales, best, _MATCH, "inner"), creditors)
+        matched = with_creditor_name(lookup(open_sales, best, _MATCH, "inner"), creditors)
+        stored = release.read_like(CONFIRMED, matched, touched)
+        confirmed = stack(matched, lookup(stored, affected, _MATCH, "left_anti"))
+        # Without rebalancing, every task would leave a small file in every month.
+        batch, confirmed = (rows.hint("rebalance", "sale_period") for rows in (batch, confirmed))
         writes = [
             partial(release.append, _SEEN, batch, "sale_period"),
             partial(release.replace_months, CONFIRMED, confirmed, "sale_period", touched),

@@ -18,11 +18,11 @@ from motorledger.sources.files import ANY_FILE_AGE
 def stream_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the declared schema of ``table``."""
+    """Stream the Parquet files that arrive below a folder, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def start_updates(

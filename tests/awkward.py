@@ -1,6 +1,6 @@
 """Made-up tables in which nulls, repeats, ties, odd text and impossible dates are the rule.
 
-Values are drawn from small pools so that keys collide often, and one vehicle has a third of the rows.
+Values come from small pools so that keys collide often, and one vehicle has a third of the rows.
 """
 
 from __future__ import annotations

@@ -48,7 +48,8 @@ def test_delay_quantiles_are_within_half_a_percent(spark, on_all_inputs):
             assert found[:3] == [len(days), (days > 30).sum(), days.max()]
             for share, estimate in zip((0.5, 0.9, 0.99), found[3:]):
                 assert estimate in days
-                assert (days < estimate).mean() - 0.005 <= share <= (days <= estimate).mean() + 0.005
+                assert (days < estimate).mean() <= share + 0.005
+                assert (days <= estimate).mean() >= share - 0.005
         assert not delays
 
     on_all_inputs(check)
@@ -78,7 +79,8 @@ def test_long_run_shares_solve_their_equations(spark, on_all_inputs):
         chances = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         visits = np.linalg.solve(np.eye(len(ids)) - 0.85 * chances[:-1].T, chances[-1])
         expected = np.array(list(zip(ids, chances[-1], visits / visits.sum())))
-        assert np.array(rows_of(lender_long_run_share(spark, folder))) == pytest.approx(expected, 1e-8)
+        found = np.array(rows_of(lender_long_run_share(spark, folder)))
+        assert found == pytest.approx(expected, 1e-8)
 
     on_all_inputs(check)
 
@@ -99,8 +101,9 @@ def test_lien_chances_are_proper_and_depend_on_the_features_alone(spark, on_all_
 
 
 def test_lien_chance_is_even_without_training_rows(spark, inputs_of):
-    folder = inputs_of(registrations=records("src_file lien_1", ("15.032022", "SI"), ("year", None)))
-    assert rows_of(lien_flag.predict_missing_lien_flag(spark, folder), "probability") == [(0.5,)] * 2
+    rows = records("src_file lien_1", ("15.032022", "SI"), ("year", None))
+    found = lien_flag.predict_missing_lien_flag(spark, inputs_of(registrations=rows))
+    assert rows_of(found, "probability") == [(0.5,)] * 2
 
 
 def test_lien_chances_beat_the_brand_rates(spark, medium_dir, output_dir):
@@ -115,7 +118,8 @@ def test_lien_chances_beat_the_brand_rates(spark, medium_dir, output_dir):
 def test_imputed_lenders_are_among_the_largest(spark, on_all_inputs):
     def check(folder):
         liens = {n: row for n, row in current_rows(folder).items() if row["lien_1"] == "SI"}
-        names = {n: r["creditor_name"].upper() for n, r in liens.items() if r["creditor_name"] is not None}
+        names = {n: row["creditor_name"] for n, row in liens.items()}
+        names = {n: name.upper() for n, name in names.items() if name is not None}
         sizes = Counter(name for n, name in names.items() if not liens[n]["file_month"])
         classes = [*sorted(sizes, key=lambda name: (-sizes[name], name))[:20], "OTHER"]
         found = lender.impute_missing_lender(spark, folder).collect()
@@ -138,8 +142,8 @@ def test_imputed_lenders_keep_up_with_the_brand_favourite(spark, medium_dir, out
 
 def test_the_forecast_beats_a_flat_one(spark, medium_dir, output_dir):
     forecast = forecast_daily_registrations(spark, medium_dir, output_dir).collect()
-    rows = [row for row in current_rows(medium_dir).values() if row["in_market"] and row["reg_date"]]
-    counts = Counter((row["aliased_brand"], row["reg_date"]) for row in rows)
+    rows = [row for row in current_rows(medium_dir).values() if row["in_market"]]
+    counts = Counter((row["aliased_brand"], row["reg_date"]) for row in rows if row["reg_date"])
     brands = {brand for brand, day in counts if day <= date(2022, 4, 30)} - {None}
     assert Counter(row.brand for row in forecast) == dict.fromkeys(brands, 61)
     for brand, day, units, actual in forecast:
@@ -164,7 +168,8 @@ def test_every_showroom_is_nearest_to_its_own_segment(spark, on_all_inputs):
     def check(folder):
         found = showroom_segments(spark, folder).toArrow().sort_by("showroom")
         assert_same_rows(found.drop_columns("segment_no"), defined("showroom_profiles", folder))
-        points, numbers = np.column_stack([found[s] for s in SHARES]), found["segment_no"].to_numpy()
+        points = np.column_stack([found[share] for share in SHARES])
+        numbers = found["segment_no"].to_numpy()
         segments = min(4, len(set(map(tuple, points))))
         assert list(dict.fromkeys(numbers)) == list(range(1, segments + 1))
         means = np.array([points[numbers == n + 1].mean(axis=0) for n in range(segments)])

@@ -16,7 +16,8 @@ from tests.awkward import ODD_TEXT
 from tests.comparing import assert_same_rows, defined, in_order, rows_of
 from tests.plain_workbooks import read_tabs
 
-TEXTS = [*ODD_TEXT, "007", "a\r\nb", "c\rd", "\\", '\\"', '""', "\x01\x0b", "#x", "=1+1", "_x0041\x02"]
+TEXTS = [*ODD_TEXT, "007", "a\r\nb", "c\rd", "\\", '\\"', '""', "#x", "=1+1"]
+TEXTS += ["\x01\x0b", "_x0041\x02"]
 
 
 def test_workbook_round_trip_keeps_every_value(spark, store):
@@ -34,7 +35,7 @@ def test_workbook_round_trip_keeps_every_value(spark, store):
 
 
 def test_a_large_group_continues_in_further_workbooks(spark, store, output_dir):
-    numbers = spark.range(5).select((4 - F.col("id")).alias("n"), F.lit(date(2022, 3, 4)).alias("d"))
+    numbers = spark.range(5).select(4 - F.col("id"), F.lit(date(2022, 3, 4))).toDF("n", "d")
     sheets = [
         Sheet("few", numbers.where("n = 0").drop("d"), F.lit("../Ñu"), ["n"]),
         Sheet("all", numbers, F.lit("../Ñu"), ["n"], {"d": "FC"}),
@@ -50,7 +51,7 @@ def test_a_large_group_continues_in_further_workbooks(spark, store, output_dir):
 
 def test_a_retried_task_leaves_one_complete_workbook(tmp_path):
     row = '<row r="2"><c r="A2"><v>1</v></c></row>'
-    batch = pa.record_batch({"file_name": ["a.xlsx"], "group": ["a"], "sheet_no": [1], "xml": [row]})
+    batch = pa.record_batch([["a.xlsx"], ["a"], [1], [row]], ["file", "group", "sheet_no", "xml"])
 
     def attempt(batches):
         return list(write_partition(batches, LocalFileSystem(), str(tmp_path), {"tab": ["n"]}))
@@ -79,7 +80,8 @@ def test_daily_workbooks_hold_the_four_reports(spark, on_all_inputs):
 def test_each_dealer_gets_its_own_workbooks(spark, on_all_inputs):
     def check(folder):
         manifest = exports.export_dealer_workbooks(spark, folder, max_rows=20).toArrow()
-        assert_same_rows(manifest.drop_columns("file_names"), defined("dealer_sheet_totals", folder))
+        expected = defined("dealer_sheet_totals", folder)
+        assert_same_rows(manifest.drop_columns("file_names"), expected)
         owners = {(n, row["dealer"]) for row in manifest.to_pylist() for n in row["file_names"]}
         assert len(owners) == len({name.lower() for name, _ in owners})
 

@@ -78,8 +78,8 @@ def test_whole_numbers_are_exact(evaluate):
         "9007199254740993.0": 2**53 + 1,
         "9.223372036854775807e18": 2**63 - 1,
     }
-    failing = ["7-4", "7.5", "1e-40", "1e99999999999", "9223372036854775808", "7\n", ".", "NaN", "7d"]
-    cases |= dict.fromkeys([*failing, "7." + "0" * 40 + "1", "", None])
+    failing = ["7-4", "7.5", "1e-40", "1e99999999999", "9223372036854775808", "7\n"]
+    cases |= dict.fromkeys([*failing, ".", "NaN", "7d", "7." + "0" * 40 + "1", "", None])
     assert evaluate(whole_number(F.col("x"), "bigint"), cases) == cases
 
 

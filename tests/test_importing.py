@@ -35,7 +35,7 @@ def test_separator_quoting_and_line_ends_do_not_matter(spark):
 
 def test_first_line_wins_and_undated_lines_are_set_aside(spark, store):
     files = [
-        ("b.csv", b'DIA,MES,ANO,HABIL,NOTA\n1,1,2023,1,later file\n2,1,2023,x,5" of rain\n3,1,2023'),
+        ("b.csv", b'DIA,MES,ANO,HABIL,NOTA\n1,1,2023,1,later\n2,1,2023,x,5" of rain\n3,1,2023'),
         ("a.csv", b'DIA;MES;ANO;HABIL;NOTA\n1;1;2023;0;""\n1;1;2023;1;\n\n30;2;2023;1;\nTOTAL\n'),
         ("c.csv", b"DIA;MES;ANO\n9;1;2023\n"),
         ("d.csv", b""),

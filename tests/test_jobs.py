@@ -40,7 +40,8 @@ def test_count_tables_are_stored_in_key_order(spark, awkward_dir, output_dir, co
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     brand_daily(spark, awkward_dir, output_dir)
     files = sorted(Path(output_dir).rglob("*.parquet"))
-    keys = [tuple(row[k] for k in BRAND_KEYS) for f in files for row in pq.read_table(f).to_pylist()]
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    keys = [tuple(row[key] for key in BRAND_KEYS) for row in rows]
     assert len(files) > 1
     assert keys == in_order(keys)
 

@@ -43,15 +43,15 @@ def test_only_newer_files_change_the_stored_months(spark, store, output_dir):
 
 def test_withdrawn_rows_give_way_or_delete_their_vehicle(spark, store):
     creditors = spark.createDataFrame(arrow_table("creditors", []))
-    first = delivery(
-        spark, (1, "year", "kept"), (2, "year", "back"), (3, "15.022022", "back"), (4, "15.022022", "gone")
-    )
+    yearly = [(1, "year", "kept"), (2, "year", "back")]
+    first = delivery(spark, *yearly, (3, "15.022022", "back"), (4, "15.022022", "gone"))
     second = delivery(spark, (5, "28.022022", "n ew"), (6, "28.022022", None))
     for batch_no, rows in [(1, first), (2, second), (3, second)]:
         status = merge_vehicle_status(rows, creditors, store, batch_no)
     found = rows_of(status, "vehicle_key", "src_row", "changed_in")
     assert found == [("back", 2, 2), ("kept", 1, 1), ("new", 5, 2)]
-    assert rows_of(store.read("batches")) == [(1, 3, 0, 0), (2, 1, 1, 1), (3, 0, 0, 0)]
+    assert rows_of(store.read("batches")) == [(1, 3, 0, 0), (2, 1, 1, 1)]
+    assert store.number == 2
 
 
 def test_the_closed_ledger_resumes_and_adds_each_lien_once(spark, inputs_of, output_dir):
@@ -97,7 +97,7 @@ def test_a_late_event_splits_a_stored_spell(spark):
 
 def test_amendments_equal_a_file_by_file_merge_also_when_repeated(spark, on_all_inputs):
     def check(folder):
-        old = {row["tax_id"]: row["entity"] for row in defined("first_creditors", folder).to_pylist()}
+        old = dict(row.values() for row in defined("first_creditors", folder).to_pylist())
         merged = {tax_id: (name, None) for tax_id, name in old.items()}
         for file in sorted(plain.stored_rows(folder, "lookup_files"), key=lambda f: f["file_name"]):
             sheet = (plain.read_tabs(file["content"]) or {}).get(CREDITORS.sheet, [])

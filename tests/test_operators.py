@@ -22,12 +22,13 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_first_row_does_not_depend_on_partitioning(spark, partitions):
     rows = [(3, 1, "A"), (1, 1, None), (2, 1, "Z"), (5, None, "late"), (4, None, "early")]
-    table = spark.createDataFrame(rows, "src_row long, key int, name string").repartition(partitions)
-    assert rows_of(first_per_key(table, "key")) == [(1, 1, None), (4, None, "early")]
+    table = spark.createDataFrame(rows, "src_row long, key int, name string")
+    firsts = first_per_key(table.repartition(partitions), "key")
+    assert rows_of(firsts) == [(1, 1, None), (4, None, "early")]
 
 
 def test_lookup_nulls_repeats_and_clashing_names(spark):
-    rows = spark.createDataFrame([(0, None, "a"), (1, None, "b"), (2, 7, "c")], "n int, k int, v string")
+    rows = spark.createDataFrame([(0, None, "a"), (1, None, "b"), (2, 7, "c")], ["n", "k", "v"])
     table = spark.createDataFrame([(None, "none"), (7, "x"), (7, "y")], "k int, v string")
     plain = lookup(rows, table, "k", salt_nulls_by="n")
     assert plain.columns == ["n", "k", "v", "v_lookup"]
@@ -92,14 +93,15 @@ def test_a_common_token_gives_one_edge_per_member(spark):
 
 def test_stationary_shares_with_a_loop_and_a_dead_end(spark):
     nodes = spark.createDataFrame([(0, 0.75), (1, 0.25), (2, 0.0)], "node long, entry double")
-    moves = spark.createDataFrame([(0, 0, 3), (0, 1, 1), (1, 2, 5)], "node long, other long, weight long")
+    moves = spark.createDataFrame([(0, 0, 3), (0, 1, 1), (1, 2, 5)], ["node", "other", "weight"])
     shares = np.array(rows_of(stationary_shares(nodes, moves, 0.2), "node", "share"))[:, 1]
     passed = 0.2 * shares @ np.array([[0.75, 0.25, 0], [0, 0, 1], [0, 0, 0]])
     assert shares == pytest.approx(passed + (1 - passed.sum()) * np.array([0.75, 0.25, 0]))
 
 
 def test_neighbours_across_the_date_line_and_the_pole(spark):
-    places = [(0, 179.9, 1), (0, -179.9, 2), (0, -179.9, 4), (89.9, 0, 8), (89.9, 180, 16), (1, 0, 32)]
+    places = [(0, 179.9, 1), (0, -179.9, 2), (0, -179.9, 4)]
+    places += [(89.9, 0, 8), (89.9, 180, 16), (1, 0, 32)]
     rows = [(float(north), float(east), n) for north, east, n in places]
     points = spark.createDataFrame(rows, "latitude double, longitude double, n int")
     sums = dict(rows_of(sums_within(points, ["n"], 50), "n", "nearby_n"))

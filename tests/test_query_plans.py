@@ -52,4 +52,5 @@ def test_all_routes_come_from_one_pass_over_the_rows(spark, small_dir):
 
 
 def test_the_sample_is_cut_down_before_its_shuffle(spark, small_dir):
-    assert re.search("WindowGroupLimit.*25, Partial", plan_of(lender_audit_sample(spark, small_dir)))
+    plan = plan_of(lender_audit_sample(spark, small_dir))
+    assert re.search("WindowGroupLimit.*25, Partial", plan)

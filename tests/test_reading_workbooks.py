@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from motorledger.jobs.landing import land_inbox, market_report_from_workbooks
@@ -126,7 +125,8 @@ def test_landing_a_folder_twice_loads_each_file_once(spark, tmp_path, output_dir
     assert store.paths("registrations")[0].endswith("month=2022-03")
     assert rows_of(store.read("dealer_sales"), "site_id") == [("007",)]
     assert rows_of(store.read("failed_cells").drop("file_id")) == [(2, "creditor_id", "7-4")]
-    assert rows_of(store.read("quarantine"), "folder", "file_name", "reason", "missing_headers") == [
+    quarantine = store.read("quarantine")
+    assert rows_of(quarantine, "folder", "file_name", "reason", "missing_headers") == [
         ("norte/año 50%", "16.032022.xlsx", "bad_header", ["PRENDA"]),
         ("norte/año 50%", "~$15.032022.xlsx", "unreadable", None),
     ]

@@ -83,7 +83,8 @@ ROUTES = [
 
 
 @pytest.mark.parametrize(
-    ("settings", "file", "column"), [(CORRECTED, MONTHLY, 3), (LEGACY, MONTHLY, 4), (LEGACY, YEARLY, 5)]
+    ("settings", "file", "column"),
+    [(CORRECTED, MONTHLY, 3), (LEGACY, MONTHLY, 4), (LEGACY, YEARLY, 5)],
 )
 def test_routes_of_all_flag_combinations(inputs, settings, file, column):
     rows = [(*case[:2], 1, 2, file) for case in ROUTES]

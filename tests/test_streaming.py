@@ -110,7 +110,8 @@ def test_an_earlier_lien_that_arrives_later_takes_over(arrive, lookups):
 
     deliver([(1, "A", 2)], [(1, "A", 3, 9), (2, "day 89", 5, 1), (3, "day 90", 5, 2)])
     store = deliver([(2, "day89", 2), (3, "day90", 2)], [(4, "A", 2, 1), (5, "A", 1, 31)])
-    found = rows_of(matching.confirmed_sales(store), "sale_row", "registration_row", "creditor_name")
+    confirmed = matching.confirmed_sales(store)
+    found = rows_of(confirmed, "sale_row", "registration_row", "creditor_name")
     assert found == [(1, 4, "Banco A"), (2, 2, "Banco A")]
 
 
