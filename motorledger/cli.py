@@ -22,7 +22,7 @@ from motorledger.jobs import (
     nightly,
     period_audit,
 )
-from motorledger.maintenance import dictionary, timeline
+from motorledger.maintenance import dictionary, extracts, timeline, vehicle_status
 from motorledger.maintenance.ledger import close_ledger_months
 from motorledger.models import forecast, lender, lien_flag, segments
 from motorledger.plans import dealers, ledger, period
@@ -32,6 +32,7 @@ from motorledger.settings import Settings
 from motorledger.sinks.store import Store
 from motorledger.sources import dictionaries, inbox
 from motorledger.sources.inputs import InputError
+from motorledger.streaming.launch import STREAMS, start_stream
 
 Command = Callable[..., DataFrame]
 
@@ -54,6 +55,8 @@ COMMANDS: tuple[Command, ...] = (
     exports.export_ledger_workbooks,
     exports.export_dealer_workbooks,
     exports.publish_sorted_report,
+    extracts.store_delivery,
+    vehicle_status.update_vehicle_status,
     close_ledger_months,
     dictionary.merge_lender_amendments,
     timeline.lien_holder_timeline,
@@ -102,20 +105,27 @@ COMMANDS: tuple[Command, ...] = (
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per entry of ``COMMANDS``, described by its docstring, and ``locate``."""
+    """A subcommand for each of ``COMMANDS``, described by its docstring, and two further ones."""
     parser = argparse.ArgumentParser(prog="motorledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         summary = inspect.getdoc(command).partition("\n")[0].replace("``", "")
         options = subparsers.add_parser(command.__name__, help=summary, description=summary)
-        options.set_defaults(command=command)
-        options.add_argument("input_dir")
-        options.add_argument("output_dir")
+        options.set_defaults(action=_run, command=command)
+        _add_folders(options)
         if "settings" in inspect.signature(command).parameters:
             _add_settings(options)
+
+    stream = subparsers.add_parser("stream", help="Update stored tables from arriving files.")
+    stream.set_defaults(action=_stream)
+    stream.add_argument("name", choices=STREAMS)
+    _add_folders(stream)
+    _add_settings(stream)
+    stream.add_argument("--interval", help="like '5 minutes' (default: catch up once and end)")
+
     locate = subparsers.add_parser("locate", help="Print the current folders of published tables.")
-    locate.set_defaults(command=None)
+    locate.set_defaults(action=_locate)
     locate.add_argument("output_dir")
     locate.add_argument("--superseded", action="store_true", help="print the unused ones instead")
     return parser
@@ -126,18 +136,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("motorledger").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
-    if options.command is None:
-        _locate(Store(spark, options.output_dir), options.superseded)
-        return 0
     try:
-        _run(spark, options).show(truncate=False)
+        options.action(SparkSession.getActiveSession() or build_session(options.master), options)
     except InputError as error:
         print(f"motorledger: {error}", file=sys.stderr)
         return 1
     return 0
 
 
+def _add_folders(options: argparse.ArgumentParser) -> None:
+    options.add_argument("input_dir")
+    options.add_argument("output_dir")
+
+
 def _add_settings(options: argparse.ArgumentParser) -> None:
     def month(text: str) -> date:
         return date.fromisoformat(f"{text}-01")
@@ -149,21 +160,32 @@ def _add_settings(options: argparse.ArgumentParser) -> None:
     options.add_argument("--legacy", action="store_true", help="apply the legacy report rules")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _settings(options: argparse.Namespace) -> Settings:
+    periods = tuple(options.periods) if options.periods else None
+    return Settings(as_of=options.as_of, periods=periods, legacy=options.legacy)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the command, and store its result under its name unless it does the storing itself."""
-    command, extras = options.command, {}
+    command = options.command
     accepted = inspect.signature(command).parameters
-    if "settings" in accepted:
-        periods = tuple(options.periods) if options.periods else None
-        extras["settings"] = Settings(as_of=options.as_of, periods=periods, legacy=options.legacy)
+    extras = {"settings": _settings(options)} if "settings" in accepted else {}
     if "output_dir" in accepted:
-        return command(spark, options.input_dir, options.output_dir, **extras)
-    result = command(spark, options.input_dir, **extras)
-    with Store(spark, options.output_dir).release() as release:
-        return release.replace(command.__name__, result)
+        result = command(spark, options.input_dir, options.output_dir, **extras)
+    else:
+        with Store(spark, options.output_dir).release() as release:
+            result = release.replace(command.__name__, command(spark, options.input_dir, **extras))
+    result.show(truncate=40)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    folders = (options.input_dir, options.output_dir)
+    query = start_stream(spark, options.name, *folders, _settings(options), options.interval)
+    query.awaitTermination()
 
 
-def _locate(store: Store, superseded: bool) -> None:
+def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = Store(spark, options.output_dir)
     current = [f"{name}\t{path}" for name in store for path in store.paths(name)]
-    for line in store.superseded() if superseded else current:
+    for line in store.superseded() if options.superseded else current:
         print(line)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators.joins import lookup
@@ -12,6 +12,7 @@ from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.plans.registrations import standing_files, with_file_dates
 from motorledger.sinks.store import Release, Store, months_in
+from motorledger.sources.inputs import Inputs
 
 EXTRACTS = "registrations"
 _FILES = "stored_files"
@@ -61,3 +62,8 @@ def deliver_extracts(delivery: DataFrame, store: Store) -> DataFrame:
     with store.release() as release:
         swap_months(delivery, release)
     return store.read_like(EXTRACTS, delivery.withColumn("file_month", F.lit(None).cast("date")))
+
+
+def store_delivery(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Take the registrations of an input folder into the stored table, month by month."""
+    return deliver_extracts(Inputs(spark, input_dir).registrations, Store(spark, output_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_financed
@@ -21,6 +21,7 @@ from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
 from motorledger.session import run_together
 from motorledger.sinks.store import Store
+from motorledger.sources.inputs import Inputs
 
 STATUS, BATCHES = "vehicle_status", "batches"
 ACTIONS = ("inserted", "updated", "deleted")
@@ -64,6 +65,12 @@ def merge_vehicle_status(
     return store.read(STATUS)
 
 
+def update_vehicle_status(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Merge the registrations of an input folder into the stored status, as its next batch."""
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    return merge_vehicle_status(inputs.registrations, inputs.creditors, store, store.number + 1)
+
+
 def _changes(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The wanted rows that are not stored yet and the keys to delete, each with its ``action``."""
     stored = stored.select("vehicle_key", F.col("src_row").alias("stored_row"))

@@ -1,65 +1,79 @@
-"""The stationary distribution of a random walk with restarts (personalised PageRank)."""
+"""The stationary distribution of a random walk with restarts (personalised PageRank).
+
+This is block Jacobi iteration. The nodes are hashed into blocks of bounded size. In each step Spark
+passes shares along the moves between blocks, and each task then settles the moves inside its block.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 
+ROWS_PER_BLOCK = 200_000
+
 
 def stationary_shares(
-    nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float = 1e-11
+    nodes: DataFrame,
+    moves: DataFrame,
+    damping: float,
+    tolerance: float = 1e-11,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add the ``share`` that one more step of the walk leaves unchanged.
 
     A node passes ``damping`` of its share along its moves. The rest, or all of it if it has no
-    moves, restarts by ``entry``. The iteration follows only what *leaves* a node, and staying put
-    is added back in closed form, so nodes that mostly move to themselves do not slow it down.
+    moves, restarts by ``entry``.
 
     Args:
         nodes: Every ``node`` with its ``entry`` share; these add up to 1.
         moves: One row per ``node`` and ``other`` with a positive ``weight``.
-        damping: From 0 to below 1, which guarantees convergence.
+        damping: Between 0 and 1, which guarantees convergence.
         tolerance: The iteration ends when a step changes the shares by less than this in total.
+        rows_per_block: How many nodes and moves a task should hold at most.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    to_itself = F.col("node") == F.col("other")
-    outflows = moves.groupBy("node").agg(
-        F.sum("weight").alias("total"), F.sum(F.when(to_itself, F.col("weight"))).alias("own")
-    )
-    leave_chance = 1 - F.coalesce(damping * F.col("own") / F.col("total"), F.lit(0.0))
-    nodes = materialize(nodes.join(outflows, "node", "left").withColumn("leaves", leave_chance))
-    chance = damping * F.col("weight") / F.col("total") / F.col("leaves")
-    steps = lookup(moves.where(~to_itself), nodes, "node")
-    steps = materialize(steps.select("node", "other", chance.alias("chance")))
-    onward = steps.groupBy("node").agg(F.sum("chance").alias("onward"))
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    totals = moves.groupBy("node").agg(F.sum("weight").alias("total"))
+    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
+    steps = materialize(lookup(moves, totals, "node").select("node", "other", chance))
+    restart = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("restart")
+    nodes = materialize(lookup(nodes, totals, "node").select("node", "entry", restart))
+    blocks = (steps.count() + nodes.count()) // rows_per_block + 1
+    block, other_block = (F.pmod(F.xxhash64(end), blocks) for end in ("node", "other"))
+    inside = steps.where(block == other_block).withColumn("block", block)
 
-    start = nodes.join(onward, "node", "left").fillna({"onward": 0.0})
-    start = start.withColumns({"flow": F.col("entry"), "was": F.lit(0.0)})
-    state, restarts, change = _settle(start)
+    state, change = nodes.withColumn("share", F.col("entry")), math.inf
     while change > tolerance:
-        passed = lookup(steps, state.select("node", "flow"), "node").select(
-            F.col("other").alias("node"), (F.col("flow") * F.col("chance")).alias("flow")
-        )
-        restarted = state.withColumns({"was": F.col("flow"), "flow": F.col("entry") * restarts})
-        arrived = restarted.unionByName(passed, allowMissingColumns=True).groupBy("node")
-        sums = [F.sum(name).alias(name) for name in restarted.columns if name != "node"]
-        state, restarts, change = _settle(arrived.agg(*sums))
+        passed = lookup(steps.where(block != other_block), state, "node")
+        arrived = passed.groupBy("other").agg(F.sum(F.col("share") * F.col("chance")))
+        restarts = state.agg(F.sum(F.col("share") * F.col("restart"))).scalar()
+        inflow = F.col("entry") * restarts + F.coalesce("arrived", F.lit(0.0))
+        fed = lookup(state, arrived.toDF("node", "arrived"), "node")
+        fed = fed.select(*state.columns, block.alias("block"), inflow.alias("visits"))
+        settled = materialize(_settle_blocks(fed, inside, damping))
+        share = F.col("visits") / settled.agg(F.sum("visits")).first()[0]
+        change = settled.agg(F.sum(F.abs(share - F.col("share")))).first()[0] or 0
+        state = settled.select(*nodes.columns, share.alias("share"))
+    return state.drop("restart")
+
 
-    dwell = F.col("flow") / F.col("leaves")
-    return state.select("node", "entry", (dwell / state.agg(F.sum(dwell)).scalar()).alias("share"))
+def _settle_blocks(nodes: DataFrame, inside: DataFrame, damping: float) -> DataFrame:
+    """Add to each node's ``visits`` all those that follow from the moves inside its block."""
+    sweeps = math.ceil(math.log(np.finfo(float).eps, damping))
 
+    def settle(block: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+        source, target = (pd.Index(block["node"]).get_indexer(moves[e]) for e in ("node", "other"))
+        visits = inflow = block["visits"].to_numpy()
+        for _ in range(sweeps):
+            visits = inflow + np.bincount(target, visits[source] * moves["chance"], len(block))
+        return block.assign(visits=visits)
 
-def _settle(state: DataFrame) -> tuple[DataFrame, float, float]:
-    """Store a step, and learn from that same pass how much flow restarts and how much changed."""
-    observation = Observation()
-    observed = state.observe(
-        observation,
-        F.sum(F.col("flow") * F.col("onward")).alias("onward"),
-        F.sum(F.abs(F.col("flow") - F.col("was"))).alias("change"),
-    )
-    stored = materialize(observed.select("node", "entry", "leaves", "onward", "flow"))
-    return stored, 1 - (observation.get["onward"] or 0), observation.get["change"] or 0
+    paired = nodes.groupBy("block").cogroup(inside.groupBy("block"))
+    return paired.applyInPandas(settle, nodes.schema)

@@ -43,8 +43,12 @@ class Inputs:
         """Open tables side by side, so that a job finds a bad one before it writes anything."""
         run_together(self.spark, [partial(getattr, self, name) for name in names])
 
+    def path(self, name: str) -> str:
+        """Where a table lies: one Parquet file, or a folder of them."""
+        return f"{self.folder}/{name}.parquet"
+
     def _open(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        path = self.path(name)
         try:
             stored = self.spark.read.parquet(path).schema
         except AnalysisException as error:

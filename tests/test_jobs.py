@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from motorledger import cli
-from motorledger.jobs.daily_market import brand_daily, daily_market_job
+from motorledger.jobs.daily_market import brand_daily, daily_market_job, site_daily
 from motorledger.jobs.lien_ledger import lien_ledger_job
 from motorledger.jobs.migration import legacy_compatible_run
 from motorledger.jobs.nightly import JOBS, RunStopped, nightly_run, rehearse_restart
@@ -22,7 +22,7 @@ from tests.builders import arrow_table, files_under, records
 from tests.comparing import assert_same_rows, defined, in_order, rows_of
 
 
-@pytest.mark.parametrize("job", [daily_market_job, brand_daily, nightly_run])
+@pytest.mark.parametrize("job", [daily_market_job, site_daily, nightly_run])
 def test_a_missing_column_fails_before_anything_is_written(spark, inputs_of, output_dir, job):
     folder = inputs_of(registrations=[{}])
     pq.write_table(arrow_table("sites", []).drop_columns("city"), f"{folder}/sites.parquet")

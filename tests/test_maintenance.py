@@ -3,53 +3,54 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from motorledger.maintenance.dictionary import merge_lender_amendments
-from motorledger.maintenance.extracts import EXTRACTS, deliver_extracts
+from motorledger.maintenance.extracts import EXTRACTS, store_delivery
 from motorledger.maintenance.ledger import LEDGER, append_month, close_ledger_months, monthly_offers
 from motorledger.maintenance.timeline import merge_events, spells
-from motorledger.maintenance.vehicle_status import merge_vehicle_status
+from motorledger.maintenance.vehicle_status import update_vehicle_status
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 from motorledger.sources.layouts import CREDITORS
 from tests import plain_workbooks as plain
-from tests.builders import arrow_table, files_under, records
+from tests.builders import files_under, records
 from tests.comparing import defined, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2022, month, 1) for month in (1, 2, 3))
 
 
-def delivery(spark, *rows):
-    return spark.createDataFrame(
-        arrow_table("registrations", records("src_row src_file vehicle_id", *rows))
-    )
+@pytest.fixture
+def delivery(inputs_of):
+    return lambda *rows: inputs_of(registrations=records("src_row src_file vehicle_id", *rows))
 
 
-def test_only_newer_files_change_the_stored_months(spark, store, output_dir):
-    first = delivery(spark, (1, "year", "A"), (2, "31.012022", "B"), (3, "15.022022", "C"))
-    deliver_extracts(first, store)
-    untouched = store.paths(EXTRACTS, [None, JANUARY])
-    newer = delivery(spark, (4, "20.022022", "C"), (5, "28.022022", "D"), (6, "another year", "E"))
-    assert rows_of(deliver_extracts(newer, store), "src_row", "file_month") == [
+def test_only_newer_files_change_the_stored_months(spark, delivery, output_dir):
+    first = delivery((1, "year", "A"), (2, "31.012022", "B"), (3, "15.022022", "C"))
+    store_delivery(spark, first, output_dir)
+    untouched = Store(spark, output_dir).paths(EXTRACTS, [None, JANUARY])
+    newer = delivery((4, "20.022022", "C"), (5, "28.022022", "D"), (6, "another year", "E"))
+    assert rows_of(store_delivery(spark, newer, output_dir), "src_row", "file_month") == [
         (1, None),
         (2, JANUARY),
         (5, FEBRUARY),
         (6, None),
     ]
-    assert set(untouched) < set(store.paths(EXTRACTS))
+    assert set(untouched) < set(Store(spark, output_dir).paths(EXTRACTS))
     before = files_under(output_dir)
-    deliver_extracts(first, Store(spark, output_dir))
+    store_delivery(spark, first, output_dir)
     assert files_under(output_dir) == before
 
 
-def test_withdrawn_rows_give_way_or_delete_their_vehicle(spark, store):
-    creditors = spark.createDataFrame(arrow_table("creditors", []))
+def test_withdrawn_rows_give_way_or_delete_their_vehicle(spark, delivery, output_dir):
     yearly = [(1, "year", "kept"), (2, "year", "back")]
-    first = delivery(spark, *yearly, (3, "15.022022", "back"), (4, "15.022022", "gone"))
-    second = delivery(spark, (5, "28.022022", "n ew"), (6, "28.022022", None))
-    for batch_no, rows in [(1, first), (2, second), (3, second)]:
-        status = merge_vehicle_status(rows, creditors, store, batch_no)
+    first = delivery(*yearly, (3, "15.022022", "back"), (4, "15.022022", "gone"))
+    second = delivery((5, "28.022022", "n ew"), (6, "28.022022", None))
+    for folder in (first, second, second):
+        status = update_vehicle_status(spark, folder, output_dir)
     found = rows_of(status, "vehicle_key", "src_row", "changed_in")
     assert found == [("back", 2, 2), ("kept", 1, 1), ("new", 5, 2)]
+    store = Store(spark, output_dir)
     assert rows_of(store.read("batches")) == [(1, 3, 0, 0), (2, 1, 1, 1)]
     assert store.number == 2
 

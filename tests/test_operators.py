@@ -91,10 +91,12 @@ def test_a_common_token_gives_one_edge_per_member(spark):
     assert shared_token_edges(members).count() == 299
 
 
-def test_stationary_shares_with_a_loop_and_a_dead_end(spark):
+@pytest.mark.parametrize("rows_per_block", [1, 100])
+def test_stationary_shares_with_a_loop_and_a_dead_end(spark, rows_per_block):
     nodes = spark.createDataFrame([(0, 0.75), (1, 0.25), (2, 0.0)], "node long, entry double")
     moves = spark.createDataFrame([(0, 0, 3), (0, 1, 1), (1, 2, 5)], ["node", "other", "weight"])
-    shares = np.array(rows_of(stationary_shares(nodes, moves, 0.2), "node", "share"))[:, 1]
+    found = stationary_shares(nodes, moves, 0.2, rows_per_block=rows_per_block)
+    shares = np.array(rows_of(found, "node", "share"))[:, 1]
     passed = 0.2 * shares @ np.array([[0.75, 0.25, 0], [0, 0, 1], [0, 0, 0]])
     assert shares == pytest.approx(passed + (1 - passed.sum()) * np.array([0.75, 0.25, 0]))
 

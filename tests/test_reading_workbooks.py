@@ -116,9 +116,10 @@ def test_landing_a_folder_twice_loads_each_file_once(spark, tmp_path, output_dir
     put(office / "~$15.032022.xlsx", b"")
     shifted = [["extra", *row] for row in grid_of(REGISTRATIONS, rows)]
     put(office / "16.032022.xlsx", workbook({REGISTRATIONS.sheet: shifted}))
+    put(root / "dealer_sales" / "ventas.xlsx", b"still uploading")
     land_inbox(spark, str(root), output_dir)
     put(root / "dealer_sales" / "ventas.xlsx", workbook_of(DEALER_SALES, [{"site_id": "007"}]))
-    assert sum(row.files for row in land_inbox(spark, str(root), output_dir).collect()) == 4
+    assert sum(row.files for row in land_inbox(spark, str(root), output_dir).collect()) == 5
 
     store = Store(spark, output_dir)
     assert rows_of(store.read("registrations"), "reg_month", "creditor_id") == [(3, None)]
@@ -127,6 +128,7 @@ def test_landing_a_folder_twice_loads_each_file_once(spark, tmp_path, output_dir
     assert rows_of(store.read("failed_cells").drop("file_id")) == [(2, "creditor_id", "7-4")]
     quarantine = store.read("quarantine")
     assert rows_of(quarantine, "folder", "file_name", "reason", "missing_headers") == [
+        ("", "ventas.xlsx", "unreadable", None),
         ("norte/año 50%", "16.032022.xlsx", "bad_header", ["PRENDA"]),
         ("norte/año 50%", "~$15.032022.xlsx", "unreadable", None),
     ]

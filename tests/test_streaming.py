@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from motorledger import cli
 from motorledger.sinks.folder import Folder
 from motorledger.sinks.store import Store
-from motorledger.sources.inbox import Inbox
 from motorledger.sources.inputs import Inputs
 from motorledger.sources.layouts import DEALER_SALES
 from motorledger.streaming import counts, inbox, matching, sightings
+from motorledger.streaming.launch import STREAMS, start_stream
 from motorledger.streaming.runner import stream_table
 from tests.builders import arrow_table, put, records, workbook_of
 from tests.comparing import rows_of
@@ -122,15 +123,21 @@ def test_the_inbox_lands_old_and_empty_files_once(spark, tmp_path, output_dir):
         return workbook_of(DEALER_SALES, [{"vehicle_id": vehicle} for vehicle in vehicles])
 
     def drain():
-        store = Store(spark, output_dir)
-        inbox.watch_inbox(Inbox(spark, str(tmp_path / "inbox")), store).awaitTermination()
-        return store
+        assert cli.main(["stream", "inbox", str(tmp_path / "inbox"), output_dir]) == 0
+        return rows_of(inbox.office_totals(Store(spark, output_dir)).drop("last_modified"))
 
-    put(office / "first.xlsx", sales("A", "B"))
     put(office / "~$first.xlsx", b"")
+    assert drain() == [("dealer_sales", "oficina ñ", 0, 1, 0, 0)]
+    put(office / "first.xlsx", sales("A", "B"))
     drain()
     os.utime(put(office / "from long ago.xlsx", sales("B", "C", "C")), (10**8, 10**8))
-    store = drain()
-    totals = rows_of(inbox.office_totals(store).drop("last_modified"))
-    assert totals == [("dealer_sales", "oficina ñ", 2, 1, 5, 3)]
-    assert store.read("dealer_sales").count() == 5
+    assert drain() == [("dealer_sales", "oficina ñ", 2, 1, 5, 3)]
+    assert Store(spark, output_dir).read("dealer_sales").count() == 5
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "inbox"])
+def test_streams_start_by_name_on_an_input_folder(spark, tmp_path, output_dir, name):
+    for table in ("registrations", "dealer_sales", "creditors", "name_aliases"):
+        pq.write_to_dataset(arrow_table(table, [{}]), tmp_path / f"{table}.parquet")
+    start_stream(spark, name, str(tmp_path), output_dir).awaitTermination()
+    assert Store(spark, output_dir).notes == {"batch_id": 0}
