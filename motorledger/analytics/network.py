@@ -64,7 +64,8 @@ def finance_zone_mix(
     sales = first_sales(inputs.dealer_sales, "site_id")
     sold = lookup(market_registrations(inputs, settings), sales, "vehicle_key", "inner")
     return (
-        lookup(sold, lookup(sites, zones, "showroom"), "site_id")
+        sold.transform(lookup, sites, "site_id")
+        .transform(lookup, zones, "showroom")
         .groupBy("reg_period", "finance_zone", "market_type")
         .agg(
             F.count_if(is_lease()).alias("lease_units"),

@@ -15,7 +15,7 @@ from motorledger.operators.ordering import report_order
 from motorledger.operators.stacking import stack
 from motorledger.session import run_together
 from motorledger.settings import Settings
-from motorledger.sinks.store import Release, Store
+from motorledger.sinks.store import Release, Store, gather_months
 from motorledger.sources.inputs import Inputs
 
 Progress = Callable[[str, str], None]
@@ -36,12 +36,15 @@ class Report:
         plan: Builds the rows from inputs and settings. The table takes this function's name.
         order: The keys that the stored rows are sorted by, if any.
         split_by: The date by whose month the stored rows are split, if any.
+        scattered: Whether a join has spread every month over all tasks. The months are then
+            gathered before writing, or each task would leave a small file in each of them.
         uses_lead: Whether ``plan`` accepts the stored rows of its job's lead table.
     """
 
     plan: Callable[..., DataFrame]
     order: tuple[str, ...] = ()
     split_by: str | None = None
+    scattered: bool = False
     uses_lead: bool = False
 
     @property
@@ -51,8 +54,11 @@ class Report:
 
     def write(self, release: Release, rows: DataFrame) -> DataFrame:
         """Replace the table in its published layout, and return a scan of it."""
-        ordered = rows.orderBy(*report_order(*self.order)) if self.order else rows
-        return release.replace(self.name, ordered, self.split_by)
+        if self.order:
+            rows = rows.orderBy(*report_order(*self.order))
+        if self.scattered:
+            rows = gather_months(rows, self.split_by)
+        return release.replace(self.name, rows, self.split_by)
 
     def publish(
         self, spark: SparkSession, input_dir: str, output_dir: str | None, settings: Settings

@@ -36,7 +36,7 @@ def lookup_coverage(
     inputs = Inputs(spark, input_dir)
     found = F.lit(True)
     sites = inputs.sites.select("site_id", found.alias("has_site")).distinct()
-    sales = lookup(first_sales(inputs.dealer_sales, "site_id"), sites, "site_id")
+    sales = first_sales(inputs.dealer_sales, "site_id").withColumn("has_sale", found)
     own_brand = F.col("brand") == settings.network_brand
     rows = (
         current_registrations(inputs, settings)
@@ -54,7 +54,7 @@ def lookup_coverage(
         F.when(is_yes("lien_1"), F.isnotnull("creditor_name")).alias("creditor"),
         F.when(is_lease(), F.isnotnull("lessor_name")).alias("lessor"),
     )
-    cells = lookup(cells, sales.withColumn("has_sale", found), "vehicle_key")
+    cells = lookup(lookup(cells, sales, "vehicle_key"), sites, "site_id")
     hits = with_calendar(cells, inputs.work_calendar.withColumn("has_day", found)).select(
         "reg_period",
         "units",

@@ -164,6 +164,12 @@ class Release(_Tables):
         return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
 
+def gather_months(rows: DataFrame, dates: Column | str) -> DataFrame:
+    """Shuffle rows so that a small month fills one task, and a large one as many as it needs."""
+    dated = rows.withColumn("_month", F.trunc(dates, "month"))
+    return dated.hint("rebalance", "_month").drop("_month")
+
+
 def months_in(rows: DataFrame, dates: Column | str) -> list[date | None]:
     """The months that some rows fall in: a list bounded by the calendar, not by the data."""
     return [row[0] for row in rows.select(F.trunc(dates, "month")).distinct().collect()]

@@ -17,7 +17,7 @@ from motorledger.plans.dealers import with_sale_keys
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
 from motorledger.session import run_together
-from motorledger.sinks.store import Release, Store, months_in
+from motorledger.sinks.store import Release, Store, gather_months, months_in
 from motorledger.streaming.runner import start_updates
 
 CONFIRMED = "confirmed_sales"
@@ -64,8 +64,8 @@ def confirm_sales(
         matched = with_creditor_name(lookup(open_sales, best, _MATCH, "inner"), creditors)
         stored = release.read_like(CONFIRMED, matched, touched)
         confirmed = stack(matched, lookup(stored, affected, _MATCH, "left_anti"))
-        # Without rebalancing, every task would leave a small file in every month.
-        batch, confirmed = (rows.hint("rebalance", "sale_period") for rows in (batch, confirmed))
+        # Without this, every task would leave a small file in every month.
+        batch, confirmed = (gather_months(rows, "sale_period") for rows in (batch, confirmed))
         writes = [
             partial(release.append, _SEEN, batch, "sale_period"),
             partial(release.replace_months, CONFIRMED, confirmed, "sale_period", touched),
