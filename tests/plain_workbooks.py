@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from fractions import Fraction
+from functools import cache
 from xml.dom import minidom
 
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ def stored_rows(input_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{input_dir}/{table}.parquet").to_pylist()
 
 
+@cache
 def read_tabs(content: bytes) -> dict[str, Rows] | None:
     """The non-blank rows of every tab, or None for what is not a workbook."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
