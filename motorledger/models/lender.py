@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_yes
 from motorledger.functions.text import upper_cased
-from motorledger.models.training import TEST, TRAIN, CategoryModel, split_name
+from motorledger.models.training import TEST, TRAIN, learn_chances, split_name, with_chances
 from motorledger.operators.grouping import count_by, first_per_key, sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
@@ -44,11 +44,11 @@ def impute_missing_lender(
     classes = list(dict.fromkeys([*largest, OTHER]))
     label = F.when(F.col("label").isin(largest), F.col("label")).when(F.isnotnull("label"), OTHER)
     counts = counts.withColumn("class_no", F.array_position(F.lit(classes), label) - 1)
-    train, test = (counts.where(F.col("split_name") == name) for name in (TRAIN, TEST))
     with Store(spark, output_dir).release(lender_classes=classes) as release:
-        model = CategoryModel(train, FEATURES, len(classes), release.replace_files("lender_model"))
-        release.replace("lender_scores", _scores(model, train, test))
-        predictions = model.with_chances(liens).select(
+        folder = release.replace_files("lender_model")
+        chances = learn_chances(counts, FEATURES, len(classes), folder)
+        release.replace("lender_scores", _scores(counts, chances))
+        predictions = with_chances(liens, chances).select(
             "src_row",
             "split_name",
             label.alias("label"),
@@ -62,7 +62,9 @@ def _likeliest() -> Column:
     return (F.array_position("chances", F.array_max("chances")) - 1).cast("int")
 
 
-def _scores(model: CategoryModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def _scores(counts: DataFrame, chances: DataFrame) -> DataFrame:
+    train, test = (counts.where(F.col("split_name") == name) for name in (TRAIN, TEST))
+
     def accuracy(guess: Column) -> Column:
         right = F.when(guess == F.col("class_no"), F.col("units")).otherwise(0)
         return F.sum(right) / F.sum("units")
@@ -70,7 +72,7 @@ def _scores(model: CategoryModel, train: DataFrame, test: DataFrame) -> DataFram
     by_brand = sum_units(train, "brand", "class_no")
     favourites = first_per_key(by_brand, "brand", order=[-F.col("units"), "class_no"])
     favourites = favourites.select("brand", F.col("class_no").alias("favourite"))
-    return lookup(model.with_chances(test), favourites, "brand", nulls_match=True).agg(
+    return lookup(with_chances(test, chances), favourites, "brand", nulls_match=True).agg(
         F.sum("units").alias("test_rows"),
         accuracy(_likeliest()).alias("accuracy"),
         accuracy(F.coalesce("favourite", F.lit(0))).alias("baseline_accuracy"),

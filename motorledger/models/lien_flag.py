@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import NO, YES
-from motorledger.models.training import TEST, TRAIN, CategoryModel, split_name
+from motorledger.models.training import TEST, TRAIN, learn_chances, split_name, with_chances
 from motorledger.operators.grouping import count_by
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
@@ -44,27 +44,29 @@ def predict_missing_lien_flag(
     rows = current_registrations(Inputs(spark, input_dir), settings)
     rows = rows.withColumn("label", label).withColumn("split_name", split_name())
     counts = materialize(count_by(rows, "split_name", F.col("label").alias("class_no"), *FEATURES))
-    train, test = (counts.where(F.col("split_name") == name) for name in (TRAIN, TEST))
     with Store(spark, output_dir).release() as release:
-        model = CategoryModel(train, FEATURES, 2, release.replace_files("lien_flag_model"))
-        release.replace("lien_flag_scores", _scores(model, train, test))
-        scored = model.with_chances(rows).withColumn("probability", _lien_chance())
-        chances = scored.select("src_row", "split_name", "label", "probability")
-        return release.replace("lien_flag_chances", chances)
+        chances = learn_chances(counts, FEATURES, 2, release.replace_files("lien_flag_model"))
+        release.replace("lien_flag_scores", _scores(counts, chances))
+        predictions = with_chances(rows, chances).select(
+            "src_row", "split_name", "label", _lien_chance().alias("probability")
+        )
+        return release.replace("lien_flag_chances", predictions)
 
 
 def _lien_chance() -> Column:
     return F.greatest(F.least(F.get("chances", 1), F.lit(1 - _LEAST_CHANCE)), F.lit(_LEAST_CHANCE))
 
 
-def _scores(model: CategoryModel, train: DataFrame, test: DataFrame) -> DataFrame:
+def _scores(counts: DataFrame, chances: DataFrame) -> DataFrame:
+    train, test = (counts.where(F.col("split_name") == name) for name in (TRAIN, TEST))
+
     def log_loss(chance: Column) -> Column:
         chance_of_truth = F.when(F.col("class_no") == 1, chance).otherwise(1 - chance)
         return F.sum(-F.log(chance_of_truth) * F.col("units")) / F.sum("units")
 
     smoothed_rate = (F.sum(F.col("class_no") * F.col("units")) + 1) / (F.sum("units") + 2)
     brand_rates = train.groupBy("brand").agg(smoothed_rate.alias("brand_rate"))
-    return lookup(model.with_chances(test), brand_rates, "brand", nulls_match=True).agg(
+    return lookup(with_chances(test, chances), brand_rates, "brand", nulls_match=True).agg(
         F.sum("units").alias("test_rows"),
         log_loss(_lien_chance()).alias("log_loss"),
         log_loss(F.coalesce("brand_rate", F.lit(0.5))).alias("baseline_log_loss"),

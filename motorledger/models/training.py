@@ -10,12 +10,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorledger.operators.grouping import sum_units
+from motorledger.operators.joins import lookup
+from motorledger.operators.scratch import materialize
+
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 # Hashing fixes the model's size however many spellings occur, and accepts unseen ones.
-HASHED_FEATURES = 2**13
+HASH_SIZE = 2**13
 # The ridge penalty, as the weight of that many rows: it steadies rare values and fades with data.
-PRIOR_ROWS = 10.0
+PRIOR_ROWS = 5.0
 
 
 def split_name() -> Column:
@@ -23,50 +27,52 @@ def split_name() -> Column:
     return F.when(F.isnull("label"), UNLABELLED).when(F.isnull("file_month"), TRAIN).otherwise(TEST)
 
 
-class CategoryModel:
-    """A logistic regression on text categories, which it compares regardless of case and padding.
+def learn_chances(
+    counts: DataFrame, features: Sequence[str], classes: int, folder: str
+) -> DataFrame:
+    """Fit a logistic regression on text categories, compared regardless of case and padding.
+
+    Both fitting and scoring run over combinations of the features, so their cost does not grow
+    with the registrations. With fewer than two classes to learn from, the smoothed base rates
+    stand in for a model.
 
     Args:
-        counts: One row per combination of the features and ``class_no``, with its ``units``.
-            Iterations run over these, so their cost does not grow with the registrations.
+        counts: The ``units`` per ``split_name``, ``class_no`` and combination of the features.
+            Only the training split is learned from.
         features: The category columns.
         classes: The number of classes, which are numbered from 0.
         folder: An empty folder in which the fitted model is saved.
+
+    Returns:
+        Every combination of any split with ``chances``, the array of its class probabilities.
     """
+    train = counts.where(F.col("split_name") == TRAIN)
+    combinations = counts.select(*features).distinct()
+    totals = dict(sum_units(train, "class_no").collect())
+    units = sum(totals.values())
+    if len(totals) < 2:
+        base_rates = [(totals.get(number, 0) + 1) / (units + classes) for number in range(classes)]
+        return combinations.withColumn("chances", F.lit(base_rates))
+
+    normalized = {f"_{name}": F.coalesce(F.upper(F.trim(name)), F.lit("")) for name in features}
+    hasher = FeatureHasher(numFeatures=HASH_SIZE, inputCols=[*normalized], outputCol="features")
+    examples = hasher.transform(sum_units(train.withColumns(normalized), "class_no", *normalized))
+    regression = LogisticRegression(
+        labelCol="class_no",
+        weightCol="units",
+        regParam=PRIOR_ROWS / units,
+        standardization=False,
+        maxIter=20,
+        tol=1e-5,
+    )
+    regression.fit(examples).save(f"{folder}/model")
+    # The saved copy lacks the training summary, which holds the session and cannot go to tasks.
+    model = LogisticRegressionModel.load(f"{folder}/model")
+    scored = model.transform(hasher.transform(combinations.withColumns(normalized)))
+    chances = vector_to_array(F.col("probability")).alias("chances")
+    return materialize(scored.select(*features, chances))
+
 
-    def __init__(
-        self, counts: DataFrame, features: Sequence[str], classes: int, folder: str
-    ) -> None:
-        self._normalized = {f"_{n}": F.coalesce(F.upper(F.trim(n)), F.lit("")) for n in features}
-        self._hasher = FeatureHasher(
-            numFeatures=HASHED_FEATURES, inputCols=list(self._normalized), outputCol="features"
-        )
-        totals = dict(counts.groupBy("class_no").sum("units").collect())
-        units = sum(totals.values())
-        self._base_rates = [(totals.get(n, 0) + 1) / (units + classes) for n in range(classes)]
-        self._fitted = None
-        if len(totals) > 1:
-            cells = counts.withColumns(self._normalized).groupBy("class_no", *self._normalized)
-            regression = LogisticRegression(
-                labelCol="class_no",
-                weightCol="units",
-                regParam=PRIOR_ROWS / units,
-                standardization=False,
-                maxIter=20,
-                tol=1e-5,
-            )
-            examples = self._hasher.transform(cells.agg(F.sum("units").alias("units")))
-            # The saved copy lacks the training summary, which holds the session and so cannot be
-            # sent to the tasks that score rows.
-            regression.fit(examples).save(f"{folder}/model")
-            self._fitted = LogisticRegressionModel.load(f"{folder}/model")
-
-    def with_chances(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, the array of class probabilities.
-
-        With fewer than two classes to learn from, all rows get the smoothed base rates.
-        """
-        if self._fitted is None:
-            return rows.withColumn("chances", F.lit(self._base_rates))
-        scored = self._fitted.transform(self._hasher.transform(rows.withColumns(self._normalized)))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability")).alias("chances"))
+def with_chances(rows: DataFrame, chances: DataFrame) -> DataFrame:
+    """Give rows the ``chances`` that ``learn_chances`` found for their features."""
+    return lookup(rows, chances, chances.drop("chances").columns, nulls_match=True)

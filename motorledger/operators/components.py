@@ -86,21 +86,25 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 def _local_stars(edges: DataFrame, step: int) -> DataFrame:
     """Replace each connected piece of a task's edges by a star around its lowest-ranked node."""
 
+    def least_connected(ends: np.ndarray, size: int) -> np.ndarray:
+        """For nodes 0 to ``size`` - 1, the least one that each reaches along the two-row edges."""
+        root = np.arange(size)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return root
+
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             columns = [column.to_numpy() for column in pa.Table.from_batches(held).columns]
-            ids, seen_at, ends = np.unique(
-                np.concatenate(columns[:2]), return_index=True, return_inverse=True
-            )
-            by_rank = np.argsort(np.concatenate(columns[2:])[seen_at])
-            ids, ends = ids[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
-            centre = np.arange(len(ids))
-            while ((tops := centre[ends])[0] != tops[1]).any():
-                np.minimum.at(centre, tops.max(axis=0), tops.min(axis=0))
-                while (centre[centre] != centre).any():
-                    centre = centre[centre]
-            rays = ids != ids[centre]
-            yield pa.record_batch({"node": ids[rays], "other": ids[centre][rays]})
+            mentions, ranks = np.concatenate(columns[:2]), np.concatenate(columns[2:])
+            # Number the nodes from 0 in order of rank.
+            ids, seen_at, numbers = np.unique(mentions, return_index=True, return_inverse=True)
+            by_rank = np.argsort(ranks[seen_at])
+            ids, numbers = ids[by_rank], np.argsort(by_rank)[numbers]
+            centres = ids[least_connected(numbers.reshape(2, -1), len(ids))]
+            yield pa.record_batch({"node": ids, "other": centres}).filter(ids != centres)
 
     ranked = edges.select("node", "other", _rank("node", step), _rank("other", step))
     return ranked.mapInArrow(flatten, "node long, other long")

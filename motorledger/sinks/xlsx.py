@@ -27,7 +27,7 @@ _FIRST_SERIAL_DATE = date(1900, 3, 1)
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 _PLAIN_ZIP_BYTES = 64 * 2**20
 # Characters that XML cannot carry, and underscores that would read as the format's escape for them.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0B-\x1F￾￿_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0B-\x1F\uFFFE\uFFFF_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
 _FORMATS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_FORMATS}/spreadsheetml/2006/main"

@@ -35,7 +35,7 @@ def calendar_lines(files: DataFrame) -> DataFrame:
     The separator is the first semicolon, comma or tab of the header. ``reason`` says why a line
     is of no use, and is null for the others.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A﻿", "")
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
     separator = F.regexp_extract("text", r"\A[^;,\t\r\n]*+([;,\t])", 1)
     indexes = [F.array_position("header", header).cast("int") - 1 for header in CALENDAR_HEADERS]
     lines = (

@@ -13,7 +13,7 @@ from tests.builders import grid_of, workbook, workbook_of
 
 ODD_TEXT = [None, "", " ", "ñ ", 'a,"b"', "x\ny", "<&>", "_x0041_", "\N{AUTOMOBILE}", "ｚ"]
 VEHICLES = [f"V{n}" for n in range(90)] + ["V1"] * 50
-VEHICLES += [None, None, "", "  ", " V2", "V\t3", "V\N{NO-BREAK SPACE}4", "V5　", "v6"]
+VEHICLES += [None, None, "", "  ", " V2", "V\t3", "V\N{NO-BREAK SPACE}4", "V5\u3000", "v6"]
 TAX_IDS = [None, None, 0, -12, 112, 100, 101, 102, 103, 110, 201, 1001, 1105, 2**63 - 1]
 NAMES = [None, "", "Banco A", "BANCO A", "Banco A ", "Leasing Ñu", "OTHER", "Caja é", "Zeta", "NA"]
 BRANDS = [None, "RENAULT", "RENAULT", "RENO", "renault", "KIA", "CAN AM", "CAN-AM", "A", "B", ""]

@@ -25,7 +25,8 @@ def evaluate(spark):
 
 
 def test_keys_lose_all_unicode_white_space(evaluate):
-    cases = {" V 1\t": "V1", "V\xa01　": "V1", "V1\n": "V1", "vñ": "vñ", " \x85": None, "": None}
+    cases = {" V 1\t": "V1", "V\xa01\u3000": "V1", "V1\n": "V1", "vñ": "vñ"}
+    cases |= dict.fromkeys([" \x85", "", None])
     assert evaluate(compact_key("x"), cases) == cases
 
 

@@ -56,9 +56,9 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark,
 
 
 def test_stacking_lets_text_win_and_rejects_other_columns(spark):
-    numbers = spark.createDataFrame([(860002964, 1)], "tax_id long, n int")
+    numbers = spark.createDataFrame([(123456789, 1)], "tax_id long, n int")
     texts = spark.createDataFrame([(2, "")], "n int, tax_id string")
-    assert rows_of(stack(numbers, texts, rank_column="rank")) == [("", 2, 1), ("860002964", 1, 0)]
+    assert rows_of(stack(numbers, texts, rank_column="rank")) == [("", 2, 1), ("123456789", 1, 0)]
     with pytest.raises(ValueError, match="'n'"):
         stack(numbers, texts.drop("n"))
 
