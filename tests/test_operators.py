@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motorledger.operators.components import connected_components, shared_token_edges
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.joins import lookup
+from motorledger.operators.joins import lookup, not_yet_in
 from motorledger.operators.markov import stationary_shares
 from motorledger.operators.nearby import sums_within
 from motorledger.operators.ordering import number_rows
@@ -55,6 +55,12 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark,
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_keys_are_left_out_even_if_null(spark):
+    offered = spark.createDataFrame([(1, None), (1, 2), (3, None), (3, None)], "a int, b int")
+    stored = spark.createDataFrame([(1, None), (1, None), (9, 9)], "a int, b int")
+    assert rows_of(not_yet_in(offered, stored, ["a", "b"])) == [(1, 2), (3, None), (3, None)]
+
+
 def test_stacking_lets_text_win_and_rejects_other_columns(spark):
     numbers = spark.createDataFrame([(123456789, 1)], "tax_id long, n int")
     texts = spark.createDataFrame([(2, "")], "n int, tax_id string")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from motorledger.plans import daily, ledger, period
 from motorledger.plans.dealers import recent_sales
@@ -138,3 +139,17 @@ def test_repeated_lookup_rows_inflate_only_the_legacy_counts(inputs, settings, e
         work_calendar=records("cal_year cal_month cal_day", (2021, 3, 4), (2021, 3, 4)),
     )
     assert rows_of(daily.brand_daily(tables, settings), "brand", "units") == expected
+
+
+def test_undeclared_columns_reach_the_reports(spark, inputs):
+    stored = inputs(
+        registrations=[{}], work_calendar=records("cal_year cal_month cal_day", (2021, 3, 4))
+    )
+    tables = Inputs(
+        spark,
+        stored.folder,
+        registrations=stored.registrations.withColumn("doors", F.lit(5)),
+        work_calendar=stored.work_calendar.withColumn("days_left", F.lit(19)),
+    )
+    assert rows_of(ledger.consolidated_liens(tables, CORRECTED), "doors") == [(5,)]
+    assert rows_of(daily.model_line_daily(tables, CORRECTED), "days_left") == [(19,)]

@@ -47,6 +47,7 @@ def test_months_are_replaced_and_read_on_their_own(spark, store):
     rows = spark.createDataFrame([(date(2022, 3, 9), 1), (APRIL, 2), (None, 3)], "day date, n int")
     with store.release() as release:
         release.replace("t", rows, "day")
+    assert store.months("t") == [MARCH, APRIL]
     march = store.paths("t", [MARCH])
     with store.release() as release:
         release.replace_months("t", rows.where("n = 3").replace(3, 4), "day", [APRIL, None])
