@@ -68,3 +68,12 @@ def least_reachable(linked: np.ndarray) -> np.ndarray:
             return least
         np.minimum.at(nearby, least, nearby.copy())
         least = nearby[nearby]
+
+
+def sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts the keys, where each distinct key starts in it, and each row's group."""
+    order = np.argsort(keys)
+    fresh = run_starts(keys[order])
+    group = np.empty(len(keys), np.int64)
+    group[order] = np.cumsum(fresh) - 1
+    return order, np.flatnonzero(fresh), group

@@ -50,6 +50,12 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def shard_count(rows: DataFrame, shard_bytes: int) -> int:
+    """Enough shards for each to hold about ``shard_bytes`` of text, and one for every core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-text_bytes(rows) // shard_bytes))
+
+
 @contextmanager
 def new_file(filesystem: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete, so that a task can be run again."""
