@@ -92,12 +92,6 @@ def mix_sources(
     return planned.select(row.withField("copies", copies).alias("row")).select("row.*")
 
 
-def repeat_copies(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The mix itself: some columns of each row, as many times as its ``copies``."""
-    row = F.struct(*(f"`{name.replace('`', '``')}`" for name in columns))
-    return mixed.select(F.inline(F.array_repeat(row, F.col("copies"))))
-
-
 def _log_key(quality: Column, seed: int) -> Column:
     """The logarithm of the key. Its density is at most 1/e, so slices of one width stay small."""
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52

@@ -72,6 +72,6 @@ def unwrap(parcels: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
 
 
 def _transpose_strips(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Take strips of bytes that lie row by row, as the matrix of their lengths, column by column."""
+    """Reorder strips of bytes, given the matrix of their lengths, from rows to columns."""
     strips = cut_strings(data, offsets_of(lengths.ravel()))
     return raw_bytes(strips.take(np.arange(lengths.size).reshape(lengths.shape).T.ravel()))[0]

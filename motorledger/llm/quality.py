@@ -81,8 +81,8 @@ def train_quality_classifier(
     def term_bytes(chunk: pa.Array) -> pa.Array:
         return pa.array([vector.tobytes() for vector in term_vectors(chunk)])
 
-    counted = texts.withColumn("terms", map_texts(texts["text"], term_bytes, "binary", _CHUNK_BYTES))
-    sample = counted.drop("text").toArrow().sort_by("doc_id")
+    counted = map_texts(F.col("text"), term_bytes, "binary", _CHUNK_BYTES).alias("terms")
+    sample = texts.select("doc_id", "label", counted).toArrow().sort_by("doc_id")
     terms = raw_bytes(sample["terms"])[0].view(np.float32).reshape(-1, TERMS)
     mean, axes = _latent_axes(terms, dimensions)
     examples = (mean, axes, _latent(terms, mean, axes), sample["label"].to_numpy())

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.llm.decontamination import find_contamination
+from motorledger.llm.embedding_duplicates import embedding_duplicates
 from motorledger.llm.language_id import train_language_identifier
+from motorledger.llm.language_model import score_texts, train_language_model
 from motorledger.llm.mixing import cyclic_weights, mix_sources, size_and_variety
+from motorledger.llm.near_duplicates import near_duplicates
 from motorledger.llm.quality import QualityClassifier, train_quality_classifier
+from motorledger.llm.repeats import remove_repeats
 from motorledger.llm.storage import stored
 from motorledger.llm.token_files import read_tokens, write_tokens
 from motorledger.llm.url_filter import judge_urls, starter_examples, train_url_classifier
@@ -47,6 +51,11 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The links and the group of every embedding, at a cosine of 0.93 within its label."""
+    return embedding_duplicates(read_table(spark, input_dir, "embeddings"), threshold=0.93)
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the ``URL_RULES`` or else by the starter model."""
     classifier = train_url_classifier(starter_examples(spark))
@@ -54,6 +63,17 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    return remove_repeats(read_table(spark, input_dir, "documents"), length=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_digests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and report what reading them back gives."""
     return write_and_verify_tokens(read_table(spark, input_dir, "documents"), output_dir)
@@ -77,6 +97,12 @@ def write_and_verify_tokens(
     return read_tokens(spark, output_dir).select("doc_id", "start", "n_tokens", checksum)
 
 
+def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The group of every document, at a similarity of 0.85 between sets of three-word shingles."""
+    documents = read_table(spark, input_dir, "documents")
+    return near_duplicates(documents, shingle_words=3, threshold=0.85)
+
+
 def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of which benchmark items."""
     tables = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
@@ -91,11 +117,29 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The probability of every document under a trigram model of nine tenths of them."""
+    documents, held_out = read_table(spark, input_dir, "documents"), _fold(10) == 0
+    model_dir = model_dir or scratch_folder(spark, "model")
+    model = train_language_model(documents.where(~held_out), model_dir)
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words that a mix of the corpus's size, by the ``SOURCE_WEIGHTS``, takes per document."""
     size, variety = size_and_variety(F.col("text"))
-    documents = read_table(spark, input_dir, "documents")
-    slim = stored(documents.select("doc_id", "source", size.alias("size"), variety.alias("variety")))
+    columns = "doc_id", "source", size.alias("size"), variety.alias("variety")
+    slim = stored(read_table(spark, input_dir, "documents").select(*columns))
     mixed = mix_sources(slim, cyclic_weights(slim, SOURCE_WEIGHTS), F.col("size"), F.col("variety"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies")

@@ -1,8 +1,8 @@
 """Write a corpus as files of Simple-8b coded token ids, and read them back.
 
-A token folder holds the files ``tokens-<number>.s8b``, each for a range of ``doc_id``, and a Parquet
-table ``manifest``. The manifest is written last and names the files that count. A file is a row of
-little-endian arrays:
+A token folder holds the files ``tokens-<number>.s8b``, each for a range of ``doc_id``, and a
+Parquet table ``manifest``. The manifest is written last and names the files that count. A file is a
+row of little-endian arrays:
 
 1. the 64-bit words of all blocks;
 2. the escapes, in the narrowest unsigned type that holds them;
@@ -57,7 +57,8 @@ class TokenFile:
         footer_at = file.size() - len(MAGIC) - 8 * len(Footer._fields)
         if footer_at < 0 or file.read_at(len(MAGIC), file.size() - len(MAGIC)) != MAGIC:
             raise ValueError("not a complete token file")
-        self._footer = footer = Footer(*self._array("<i8", footer_at, 0, len(Footer._fields)).tolist())
+        fields = self._array("<i8", footer_at, 0, len(Footer._fields))
+        self._footer = footer = Footer(*fields.tolist())
         sizes = [footer.blocks + 1, footer.blocks + 1, footer.documents, footer.documents + 1]
         tables = np.split(self._array("<i8", footer_at, -sum(sizes), 0), np.cumsum(sizes[:-1]))
         self._word_offsets, self._escape_offsets, self.doc_ids, self.offsets = tables
@@ -117,8 +118,8 @@ def write_tokens(
     """Encode every whole ``text`` into a token folder by ascending ``doc_id``; return the manifest.
 
     A null or empty text is just the end id. Rows that repeat an id are all written, in the order of
-    their texts. Rows without an id have no place in the order and are left out. An empty table gives
-    an empty manifest, and other columns are ignored.
+    their texts. Rows without an id have no place in the order and are left out. An empty table
+    gives an empty manifest, and other columns are ignored.
 
     Args:
         documents: The corpus.
