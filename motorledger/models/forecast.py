@@ -3,6 +3,9 @@
 The pattern is the whole market's mean volume on each kind of day. Pooling it over all brands keeps
 it steady for those with a handful of vehicles. A brand's level is its volume relative to that
 pattern, with recent days weighing most. Both are plain aggregates, so no brand needs its own fit.
+
+Every training row is used. A month's days weigh in proportion to the month's volume, so the nearly
+empty month of a mistyped date does not pass for a slump.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 
-HISTORY_DAYS = 364
 HALF_LIFE_DAYS = 90
+# A week of the month leans on its kind's other weeks, in case it has hardly been seen.
+OTHER_WEEKS_WEIGHT = 0.02
 FLAT_FORECAST_DAYS = 28
 HORIZON_MONTHS = 2
 
@@ -73,31 +77,34 @@ def forecast_daily_registrations(
 def day_pattern(
     history: DataFrame, calendar: DataFrame, last_known: date, last_day: Column
 ) -> DataFrame:
-    """Per day of the past year and the horizon: the market's ``typical`` volume, and a ``weight``.
+    """Per day of the past months and the horizon: the ``typical`` volume, and a ``weight``.
 
     Working days are one kind. Saturdays, Sundays and holidays are three kinds of days off.
     Each kind is further split by the week of the month, because dealers rush to close it. The
-    weight is 0 before the first registration and after ``last_known``.
+    weight is 0 after ``last_known``.
     """
-    dates = F.sequence(F.lit(last_known - timedelta(days=HISTORY_DAYS - 1)), last_day)
-    days = history.sparkSession.range(1).select(F.explode(dates).alias("reg_date"))
     market = sum_units(history, "reg_date")
-    days = lookup(with_calendar(days, calendar), market, "reg_date")
+    first = F.trunc("reg_date", "month").alias("first")
+    months = sum_units(market, first).select("first", F.last_day("first"), "units")
+    horizon = F.lit(last_known + timedelta(days=1)), last_day, F.lit(0)
+    spans = months.union(history.sparkSession.range(1).select(*horizon))
+    spans = spans.toDF("first", "last", "volume")
+    days = spans.select(F.explode(F.sequence("first", "last")).alias("reg_date"), "volume")
+    days = lookup(with_calendar(days, calendar), market, "reg_date").fillna({"units": 0})
 
     weekday, age = F.weekday("reg_date"), F.datediff(F.lit(last_known), "reg_date")
     working = F.coalesce(F.col("is_working_day") == 1, weekday < 5)
     kind = F.when(~working, F.greatest(weekday, F.lit(4)))
     week = F.least(F.floor((F.dayofmonth("reg_date") - 1) / 8), F.lit(3))
-    observed = (age >= 0) & (F.col("reg_date") >= history.agg(F.min("reg_date")).scalar())
-    days = days.withColumns(
-        {"kind": kind, "week": week, "units": F.when(observed, F.coalesce("units", F.lit(0)))}
-    )
-    typical = F.coalesce(
-        F.avg("units").over(Window.partitionBy("kind", "week")),
-        F.avg("units").over(Window.partitionBy("kind")),
-        F.lit(0.0),
-    )
-    weight = F.when(F.isnull("units"), 0.0).otherwise(F.pow(0.5, age / HALF_LIFE_DAYS))
+    days = days.withColumns({"kind": kind, "week": week})
+
+    def pooled(value: Column) -> Column:
+        weighted = F.sum(F.col("volume").cast("double") * value)
+        of_kind = weighted.over(Window.partitionBy("kind"))
+        return weighted.over(Window.partitionBy("kind", "week")) + OTHER_WEEKS_WEIGHT * of_kind
+
+    typical = F.zeroifnull(F.try_divide(pooled(F.col("units")), pooled(F.lit(1))))
+    weight = F.col("volume") * F.pow(0.5, age / HALF_LIFE_DAYS)
     return days.select("reg_date", typical.alias("typical"), weight.alias("weight"))
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_yes
 from motorledger.functions.text import upper_cased
-from motorledger.models.training import TEST, TRAIN, learn_chances, split_name, with_chances
+from motorledger.models.training import (
+    TEST,
+    TRAIN,
+    learn_chances,
+    split_name,
+    validates,
+    with_chances,
+)
 from motorledger.operators.grouping import count_by, first_per_key, sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
@@ -37,7 +44,7 @@ def impute_missing_lender(
     liens = current_registrations(inputs, settings).where(is_yes("lien_1"))
     liens = with_creditor_name(liens, inputs.creditors.withColumns(upper_cased("entity")))
     liens = liens.withColumnRenamed("creditor_name", "label").withColumn("split_name", split_name())
-    counts = materialize(count_by(liens, "split_name", "label", *FEATURES))
+    counts = materialize(count_by(liens, "split_name", validates(), "label", *FEATURES))
 
     sizes = sum_units(counts.where(F.col("split_name") == TRAIN), "label")
     largest = [row.label for row in sizes.orderBy(F.desc("units"), "label").take(named_lenders)]
@@ -46,9 +53,9 @@ def impute_missing_lender(
     counts = counts.withColumn("class_no", F.array_position(F.lit(classes), label) - 1)
     with Store(spark, output_dir).release(lender_classes=classes) as release:
         folder = release.replace_files("lender_model")
-        chances = learn_chances(counts, FEATURES, len(classes), folder)
-        release.replace("lender_scores", _scores(counts, chances))
-        predictions = with_chances(liens, chances).select(
+        fit = learn_chances(counts, FEATURES, len(classes), folder)
+        release.replace("lender_scores", fit.describe(_scores(counts, fit.chances)))
+        predictions = with_chances(liens, fit.chances).select(
             "src_row",
             "split_name",
             label.alias("label"),

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import NO, YES
-from motorledger.models.training import TEST, TRAIN, learn_chances, split_name, with_chances
+from motorledger.models.training import (
+    TEST,
+    TRAIN,
+    learn_chances,
+    split_name,
+    validates,
+    with_chances,
+)
 from motorledger.operators.grouping import count_by
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
@@ -43,11 +50,12 @@ def predict_missing_lien_flag(
     label = F.when(F.col("lien_1") == YES, 1).when(F.col("lien_1") == NO, 0)
     rows = current_registrations(Inputs(spark, input_dir), settings)
     rows = rows.withColumn("label", label).withColumn("split_name", split_name())
-    counts = materialize(count_by(rows, "split_name", F.col("label").alias("class_no"), *FEATURES))
+    class_no = F.col("label").alias("class_no")
+    counts = materialize(count_by(rows, "split_name", validates(), class_no, *FEATURES))
     with Store(spark, output_dir).release() as release:
-        chances = learn_chances(counts, FEATURES, 2, release.replace_files("lien_flag_model"))
-        release.replace("lien_flag_scores", _scores(counts, chances))
-        predictions = with_chances(rows, chances).select(
+        fit = learn_chances(counts, FEATURES, 2, release.replace_files("lien_flag_model"))
+        release.replace("lien_flag_scores", fit.describe(_scores(counts, fit.chances)))
+        predictions = with_chances(rows, fit.chances).select(
             "src_row", "split_name", "label", _lien_chance().alias("probability")
         )
         return release.replace("lien_flag_chances", predictions)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -12,14 +14,30 @@ from pyspark.sql import functions as F
 
 from motorledger.operators.grouping import sum_units
 from motorledger.operators.joins import lookup
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_folder
+from motorledger.session import run_together
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
 # Hashing fixes the model's size however many spellings occur, and accepts unseen ones.
 HASH_SIZE = 2**13
-# The ridge penalty, as the weight of that many rows: it steadies rare values and fades with data.
-PRIOR_ROWS = 5.0
+# The ridge penalties to choose from, as the weight of so many rows. The first wins a tie.
+PRIOR_ROWS = (10.0, 1.0, 100.0)
+TOLERANCE = 1e-5
+_UNLIMITED = 2**31 - 1
+
+
+class Fit(NamedTuple):
+    """Every combination of features with its class ``chances``, and how they were fitted."""
+
+    chances: DataFrame
+    prior_rows: float | None = None
+    iterations: int = 0
+
+    def describe(self, scores: DataFrame) -> DataFrame:
+        """Add the chosen penalty and the iterations that it took to converge to a row of scores."""
+        prior_rows = F.lit(self.prior_rows).cast("double")
+        return scores.withColumns({"prior_rows": prior_rows, "iterations": F.lit(self.iterations)})
 
 
 def split_name() -> Column:
@@ -27,24 +45,25 @@ def split_name() -> Column:
     return F.when(F.isnull("label"), UNLABELLED).when(F.isnull("file_month"), TRAIN).otherwise(TEST)
 
 
-def learn_chances(
-    counts: DataFrame, features: Sequence[str], classes: int, folder: str
-) -> DataFrame:
+def validates() -> Column:
+    """Whether a training row belongs to the fifth on which the penalty is chosen."""
+    return (F.pmod(F.xxhash64("src_row"), F.lit(5)) == 0).alias("validates")
+
+
+def learn_chances(counts: DataFrame, features: Sequence[str], classes: int, folder: str) -> Fit:
     """Fit a logistic regression on text categories, compared regardless of case and padding.
 
     Both fitting and scoring run over combinations of the features, so their cost does not grow
     with the registrations. With fewer than two classes to learn from, the smoothed base rates
-    stand in for a model.
+    stand in for a model. The penalty is chosen among the training rows, and each fit runs until its
+    loss improves by less than ``TOLERANCE``.
 
     Args:
-        counts: The ``units`` per ``split_name``, ``class_no`` and combination of the features.
-            Only the training split is learned from.
+        counts: The ``units`` per ``split_name``, ``validates``, ``class_no`` and combination of the
+            features. Only the training split is learned from.
         features: The category columns.
         classes: The number of classes, which are numbered from 0.
         folder: An empty folder in which the fitted model is saved.
-
-    Returns:
-        Every combination of any split with ``chances``, the array of its class probabilities.
     """
     train = counts.where(F.col("split_name") == TRAIN)
     combinations = counts.select(*features).distinct()
@@ -52,25 +71,48 @@ def learn_chances(
     units = sum(totals.values())
     if len(totals) < 2:
         base_rates = [(totals.get(number, 0) + 1) / (units + classes) for number in range(classes)]
-        return combinations.withColumn("chances", F.lit(base_rates))
+        return Fit(combinations.withColumn("chances", F.lit(base_rates)))
 
     normalized = {f"_{name}": F.coalesce(F.upper(F.trim(name)), F.lit("")) for name in features}
     hasher = FeatureHasher(numFeatures=HASH_SIZE, inputCols=[*normalized], outputCol="features")
-    examples = hasher.transform(sum_units(train.withColumns(normalized), "class_no", *normalized))
-    regression = LogisticRegression(
+    train = sum_units(train.withColumns(normalized), "validates", "class_no", *normalized)
+    examples = hasher.transform(materialize(train))
+    prior_rows = _choose_prior(examples)
+    model, iterations = _fit(examples, prior_rows / units, f"{folder}/model")
+    scored = model.transform(hasher.transform(combinations.withColumns(normalized)))
+    chances = vector_to_array(F.col("probability")).alias("chances")
+    return Fit(materialize(scored.select(*features, chances)), prior_rows, iterations)
+
+
+def _choose_prior(examples: DataFrame) -> float:
+    """The penalty with the least log loss on the validating rows, when fitted on the others."""
+    spark, fitted = examples.sparkSession, examples.where(~F.col("validates"))
+    totals = [units for _, units in sum_units(fitted, "class_no").collect()]
+    if len(totals) < 2:
+        return PRIOR_ROWS[0]
+    chance = F.get(vector_to_array(F.col("probability")), F.col("class_no").cast("int"))
+
+    def loss(prior_rows: float) -> float:
+        model, _ = _fit(fitted, prior_rows / sum(totals), scratch_folder(spark, "model"))
+        scored = model.transform(examples.where("validates"))
+        return scored.agg(F.sum(-F.log(chance) * F.col("units"))).first()[0] or 0.0
+
+    losses = run_together(spark, [partial(loss, prior_rows) for prior_rows in PRIOR_ROWS])
+    return PRIOR_ROWS[losses.index(min(losses))]
+
+
+def _fit(examples: DataFrame, penalty: float, path: str) -> tuple[LogisticRegressionModel, int]:
+    fitted = LogisticRegression(
         labelCol="class_no",
         weightCol="units",
-        regParam=PRIOR_ROWS / units,
+        regParam=penalty,
         standardization=False,
-        maxIter=20,
-        tol=1e-5,
-    )
-    regression.fit(examples).save(f"{folder}/model")
+        maxIter=_UNLIMITED,
+        tol=TOLERANCE,
+    ).fit(examples)
+    fitted.save(path)
     # The saved copy lacks the training summary, which holds the session and cannot go to tasks.
-    model = LogisticRegressionModel.load(f"{folder}/model")
-    scored = model.transform(hasher.transform(combinations.withColumns(normalized)))
-    chances = vector_to_array(F.col("probability")).alias("chances")
-    return materialize(scored.select(*features, chances))
+    return LogisticRegressionModel.load(path), fitted.summary.totalIterations
 
 
 def with_chances(rows: DataFrame, chances: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from motorledger.analytics.refinancing import approx_distinct_vehicles, lender_l
 from motorledger.models import lender, lien_flag
 from motorledger.models.forecast import forecast_daily_registrations
 from motorledger.models.segments import SHARES, showroom_segments
+from motorledger.models.training import PRIOR_ROWS
 from motorledger.quality.deliveries import approx_reporting_delay
 from motorledger.quality.lookups import approx_top_unmapped
 from motorledger.sinks.store import Store
@@ -113,6 +114,7 @@ def test_lien_chances_beat_the_brand_rates(spark, medium_dir, output_dir):
     scores = Store(spark, output_dir).read("lien_flag_scores").first()
     assert scores.log_loss == pytest.approx(loss)
     assert scores.log_loss < scores.baseline_log_loss
+    assert scores.prior_rows in PRIOR_ROWS and scores.iterations > 0
 
 
 def test_imputed_lenders_are_among_the_largest(spark, on_all_inputs):
@@ -153,7 +155,7 @@ def test_the_forecast_beats_a_flat_one(spark, medium_dir, output_dir):
     assert scores.error <= 0.9 * scores.baseline_error
 
 
-def test_later_rows_do_not_change_the_forecast(spark, inputs_of):
+def test_all_earlier_and_no_later_rows_shape_the_forecast(spark, inputs_of):
     def forecast(*rows):
         folder = inputs_of(registrations=records("brand reg_year reg_month reg_day", *rows))
         return rows_of(forecast_daily_registrations(spark, folder).drop("actual_units"))
@@ -163,6 +165,13 @@ def test_later_rows_do_not_change_the_forecast(spark, inputs_of):
     assert len(before) == 2 * 61
     assert forecast(*past, ("KIA", 2022, 5, 1), ("NEW", 2022, 5, 2)) == before
 
+    def mean(rows, brand):
+        return np.mean([units for name, _, units in rows if name == brand])
+
+    steady = [("KIA", 2022, 4, day) for day in range(1, 31)] * 10
+    found = forecast(*steady, ("ANCIENT", 1000, 1, 1), ("OLD", 2021, 1, 15))
+    assert mean(found, "KIA") == pytest.approx(10, rel=0.01) and mean(found, "OLD") > 0
+
 
 def test_every_showroom_is_nearest_to_its_own_segment(spark, on_all_inputs):
     def check(folder):
