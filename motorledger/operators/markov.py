@@ -1,30 +1,20 @@
 """The stationary distribution of a random walk with restarts (personalised PageRank).
 
-This is block Jacobi iteration. The nodes are hashed into blocks of bounded size. In each step Spark
-passes shares along the moves between blocks, and each task then settles the moves inside its block.
+This is Jacobi iteration. Each round is one join and one aggregate, written once, and the sums that
+the next round needs are observed during that write.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 
-ROWS_PER_BLOCK = 200_000
-
 
 def stationary_shares(
-    nodes: DataFrame,
-    moves: DataFrame,
-    damping: float,
-    tolerance: float = 1e-11,
-    rows_per_block: int = ROWS_PER_BLOCK,
+    nodes: DataFrame, moves: DataFrame, damping: float, tolerance: float = 1e-11
 ) -> DataFrame:
     """Add the ``share`` that one more step of the walk leaves unchanged.
 
@@ -35,45 +25,37 @@ def stationary_shares(
         nodes: Every ``node`` with its ``entry`` share; these add up to 1.
         moves: One row per ``node`` and ``other`` with a positive ``weight``.
         damping: Between 0 and 1, which guarantees convergence.
-        tolerance: The iteration ends when a step changes the shares by less than this in total.
-        rows_per_block: How many nodes and moves a task should hold at most.
+        tolerance: The iteration ends when a round changes the shares by less than this in total.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    totals = moves.groupBy("node").agg(F.sum("weight").alias("total"))
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    steps = materialize(lookup(moves, totals, "node").select("node", "other", chance))
-    restart = F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("restart")
-    nodes = materialize(lookup(nodes, totals, "node").select("node", "entry", restart))
-    blocks = (steps.count() + nodes.count()) // rows_per_block + 1
-    block, other_block = (F.pmod(F.xxhash64(end), blocks) for end in ("node", "other"))
-    inside = steps.where(block == other_block).withColumn("block", block)
-
-    state, change = nodes.withColumn("share", F.col("entry")), math.inf
-    while change > tolerance:
-        passed = lookup(steps.where(block != other_block), state, "node")
-        arrived = passed.groupBy("other").agg(F.sum(F.col("share") * F.col("chance")))
-        restarts = state.agg(F.sum(F.col("share") * F.col("restart"))).scalar()
-        inflow = F.col("entry") * restarts + F.coalesce("arrived", F.lit(0.0))
-        fed = lookup(state, arrived.toDF("node", "arrived"), "node")
-        fed = fed.select(*state.columns, block.alias("block"), inflow.alias("visits"))
-        settled = materialize(_settle_blocks(fed, inside, damping))
-        share = F.col("visits") / settled.agg(F.sum("visits")).first()[0]
-        change = settled.agg(F.sum(F.abs(share - F.col("share")))).first()[0] or 0
-        state = settled.select(*nodes.columns, share.alias("share"))
-    return state.drop("restart")
-
-
-def _settle_blocks(nodes: DataFrame, inside: DataFrame, damping: float) -> DataFrame:
-    """Add to each node's ``visits`` all those that follow from the moves inside its block."""
-    sweeps = math.ceil(math.log(np.finfo(float).eps, damping))
-
-    def settle(block: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        source, target = (pd.Index(block["node"]).get_indexer(moves[e]) for e in ("node", "other"))
-        visits = inflow = block["visits"].to_numpy()
-        for _ in range(sweeps):
-            visits = inflow + np.bincount(target, visits[source] * moves["chance"], len(block))
-        return block.assign(visits=visits)
-
-    paired = nodes.groupBy("block").cogroup(inside.groupBy("block"))
-    return paired.applyInPandas(settle, nodes.schema)
+    stays, weight, visits = F.col("node") == F.col("other"), F.col("weight"), F.col("visits")
+    totals = moves.groupBy("node").agg(
+        F.sum(weight).alias("total"), F.sum(F.when(stays, weight)).alias("staying")
+    )
+    chance = (damping * weight / F.col("total")).alias("chance")
+    steps = materialize(lookup(moves.where(~stays), totals, "node").select("node", "other", chance))
+    fixed = {
+        "restart": F.when(F.isnull("total"), 1.0).otherwise(1 - damping),
+        # The steps that an arrival lasts. Settling a node's moves to itself saves most rounds.
+        "dwell": 1 / (1 - damping * F.zeroifnull(F.col("staying") / F.col("total"))),
+    }
+    state = lookup(nodes, totals, "node").withColumns(fixed).select("node", "entry", *fixed)
+    state = state.withColumns({"share": F.lit(0.0), "visits": F.col("entry")})
+
+    sums = (F.sum(visits), F.sum(visits * F.col("restart")), F.sum(F.abs(visits - F.col("share"))))
+    while True:
+        observation = Observation()
+        state = materialize(state.observe(observation, *sums))
+        total, restarting, change = observation.get.values()
+        state = state.withColumn("share", visits / (total or 1))
+        if not change or change <= tolerance:
+            return state.select("node", "entry", "share")
+        passed = steps.join(state, "node").selectExpr("other AS node", "share * chance AS inflow")
+        restarted = state.withColumn("inflow", F.col("entry") * (restarting / total))
+        state = (
+            restarted.unionByName(passed, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(*[F.sum(name).alias(name) for name in ("entry", *fixed, "share", "inflow")])
+            .withColumn("visits", F.col("inflow") * F.col("dwell"))
+        )

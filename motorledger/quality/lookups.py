@@ -9,6 +9,8 @@ from motorledger.functions.flags import is_lease, is_yes
 from motorledger.functions.text import fold_name
 from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.joins import lookup
+from motorledger.operators.scratch import materialize
+from motorledger.operators.spelling import nearest_names
 from motorledger.operators.stacking import stack
 from motorledger.plans.aliases import alias_brands, alias_showrooms
 from motorledger.plans.dealers import first_sales
@@ -141,29 +143,18 @@ def suggest_showroom_aliases(
     """Propose the nearest site name for each showroom spelling that matches none.
 
     Suggestions are for a person to check: some true aliases move a showroom to a different name.
-    Only distinct spellings are compared, and only with names whose length is within reach, which
-    loses no match because each edit changes the length by at most one.
+    Texts are compared without accents, spaces and punctuation.
     """
     inputs = Inputs(spark, input_dir)
     names = inputs.sites.select(F.upper("site_name").alias("suggestion")).dropna().distinct()
     sold = alias_showrooms(count_by(inputs.dealer_sales, "showroom").dropna(), inputs.name_aliases)
-    spellings = (
-        sum_units(sold, F.col("showroom").alias("spelling"))
-        .join(names, F.col("spelling") == F.col("suggestion"), "left_anti")
-        .withColumn("folded", fold_name("spelling"))
-        .withColumn("length", F.length("folded"))
-    )
-    length = F.length("folded_name")
-    reach = F.explode(F.sequence(length - max_distance, length + max_distance))
-    targets = names.withColumn("folded_name", fold_name("suggestion")).withColumn("length", reach)
-    near = F.when(F.col("distance") >= 0, F.struct("distance", "suggestion"))
-    return (
-        lookup(spellings, targets, "length")
-        .withColumn("distance", F.levenshtein("folded", "folded_name", max_distance))
-        .groupBy("spelling", "units")
-        .agg(F.min(near).alias("best"))
-        .select("spelling", "units", "best.suggestion", "best.distance")
-    )
+    spellings = sum_units(sold, F.col("showroom").alias("spelling"))
+    unknown = spellings.join(names, F.col("spelling") == F.col("suggestion"), "left_anti")
+    unknown = materialize(unknown.withColumn("text", fold_name("spelling")))
+    folded = materialize(names.select(fold_name("suggestion"), "suggestion").toDF("name", "label"))
+    nearest = nearest_names(unknown.select("text"), folded, max_distance)
+    suggestion = F.col("label").alias("suggestion")
+    return lookup(unknown, nearest, "text").select("spelling", "units", suggestion, "distance")
 
 
 def approx_top_unmapped(

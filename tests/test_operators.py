@@ -13,6 +13,7 @@ from motorledger.operators.markov import stationary_shares
 from motorledger.operators.nearby import sums_within
 from motorledger.operators.ordering import number_rows
 from motorledger.operators.scratch import materialize, scratch_folder
+from motorledger.operators.spelling import candidates, nearest_names
 from motorledger.operators.stacking import stack
 from tests.comparing import in_order, rows_of
 
@@ -97,16 +98,26 @@ def test_a_common_token_gives_one_edge_per_member(spark):
     assert shared_token_edges(members).count() == 299
 
 
-@pytest.mark.parametrize("rows_per_block", [1, 100])
-def test_stationary_shares_with_a_loop_and_a_dead_end(spark, rows_per_block):
+def test_stationary_shares_with_a_loop_and_a_dead_end(spark):
     nodes = spark.createDataFrame([(0, 0.75), (1, 0.25), (2, 0.0)], "node long, entry double")
     moves = spark.createDataFrame([(0, 0, 3), (0, 1, 1), (1, 2, 5)], ["node", "other", "weight"])
-    found = stationary_shares(nodes, moves, 0.2, rows_per_block=rows_per_block)
+    found = stationary_shares(nodes, moves, 0.2)
     shares = np.array(rows_of(found, "node", "share"))[:, 1]
     passed = 0.2 * shares @ np.array([[0.75, 0.25, 0], [0, 0, 1], [0, 0, 0]])
     assert shares == pytest.approx(passed + (1 - passed.sum()) * np.array([0.75, 0.25, 0]))
 
 
+def test_nearest_names_equal_a_comparison_of_all_pairs(spark):
+    rng = np.random.default_rng(0)
+    words = [("".join(rng.choice(list("ABC"), rng.integers(14))),) for _ in range(300)]
+    texts = spark.createDataFrame(words[20:], "text string").distinct()
+    names = spark.createDataFrame(words[:30], "name string").selectExpr("name", "name AS label")
+    pairs = texts.crossJoin(names).selectExpr("*", "levenshtein(text, name) AS distance")
+    best = first_per_key(pairs.where("distance <= 5"), "text", order=["distance", "label"])
+    assert rows_of(nearest_names(texts, names, 5)) == rows_of(best, "text", "distance", "label")
+    assert candidates(texts, names, 0).where("text != name").isEmpty()
+
+
 def test_neighbours_across_the_date_line_and_the_pole(spark):
     places = [(0, 179.9, 1), (0, -179.9, 2), (0, -179.9, 4)]
     places += [(89.9, 0, 8), (89.9, 180, 16), (1, 0, 32)]
