@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.dates import months_apart
 from motorledger.functions.text import upper_cased
+from motorledger.maintenance.timeline import new_events, past_events, spells
 from motorledger.operators.grouping import count_by
 from motorledger.operators.joins import lookup
 from motorledger.operators.markov import stationary_shares
 from motorledger.operators.scratch import materialize
+from motorledger.operators.stacking import stack
 from motorledger.plans.registrations import with_vehicle_period
+from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 
@@ -74,6 +77,37 @@ def lender_long_run_share(
     return shares.toDF("tax_id", "entry_share", "long_run_share")
 
 
+def lien_book_rollforward(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Roll each holder's book of vehicles forward, from its first month to that of ``as_of``.
+
+    No releases are recorded, so a vehicle stays in a book until another holder takes it. It is
+    ``lost`` to the one and ``won`` by the other in that month. Stocks are running sums of the
+    monthly movements, so no vehicle is repeated for the months that it stays.
+    """
+    inputs, last_month = Inputs(spark, input_dir), settings.as_of.replace(day=1)
+    held = spells(stack(past_events(inputs), new_events(inputs, settings)))
+    arrival = F.when(F.col("spell_no") == 1, "new_vehicles").otherwise("won")
+    ends = F.stack(F.lit(2), "valid_from", arrival, "valid_to", F.lit("lost"))
+    movements = held.select("tax_id", ends.alias("book_month", "kind"))
+    kinds, keys = ["new_vehicles", "won", "lost"], ["tax_id", "book_month"]
+    counted = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
+    past = movements.where(F.col("book_month") <= last_month)
+    counts = materialize(past.groupBy(*keys).agg(*counted))
+
+    span = F.sequence(F.min("book_month"), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
+    months = counts.groupBy("tax_id").agg(F.explode(span).alias("book_month"))
+    net = F.col("new_vehicles") + F.col("won") - F.col("lost")
+    closing = F.sum(net).over(Window.partitionBy("tax_id").orderBy("book_month"))
+    books = lookup(months, counts, keys).fillna(0, kinds).withColumn("closing", closing)
+    market = books.groupBy("book_month").agg(F.sum("closing").alias("market"))
+    opening, share = F.col("closing") - net, F.col("closing") / F.col("market")
+    return lookup(books, market, "book_month").select(
+        *keys, opening.alias("opening"), *kinds, "closing", share.alias("book_share")
+    )
+
+
 def vehicle_summaries(history: DataFrame) -> DataFrame:
     """Per lender and year, the count of liens and a HyperLogLog ``sketch`` of their vehicles."""
     liens = with_vehicle_period(history).dropna(subset=["vehicle_key", "reg_year"])

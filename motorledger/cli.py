@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from motorledger.analytics import identity, lending, network, refinancing, volumes
 from motorledger.jobs import (
     daily_market,
+    dashboards,
     exports,
     importing,
     landing,
@@ -23,6 +24,7 @@ from motorledger.jobs import (
     period_audit,
 )
 from motorledger.maintenance import dictionary, extracts, timeline, vehicle_status
+from motorledger.maintenance.keyed import compact_changes
 from motorledger.maintenance.ledger import close_ledger_months
 from motorledger.models import forecast, lender, lien_flag, segments
 from motorledger.plans import dealers, ledger, period
@@ -37,6 +39,7 @@ from motorledger.streaming.launch import STREAMS, start_stream
 Command = Callable[..., DataFrame]
 
 COMMANDS: tuple[Command, ...] = (
+    dashboards.raw_files_to_dashboards,
     nightly.nightly_run,
     nightly.rehearse_restart,
     daily_market.daily_market_job,
@@ -94,6 +97,7 @@ COMMANDS: tuple[Command, ...] = (
     network.site_neighbour_benchmark,
     refinancing.lender_switch_matrix,
     refinancing.lender_long_run_share,
+    refinancing.lien_book_rollforward,
     refinancing.approx_distinct_vehicles,
     identity.lender_groups,
     identity.vehicle_identity_clusters,
@@ -105,7 +109,7 @@ COMMANDS: tuple[Command, ...] = (
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each of ``COMMANDS``, described by its docstring, and two further ones."""
+    """A subcommand for each of ``COMMANDS``, described by its docstring, and three more."""
     parser = argparse.ArgumentParser(prog="motorledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -128,6 +132,10 @@ def build_parser() -> argparse.ArgumentParser:
     locate.set_defaults(action=_locate)
     locate.add_argument("output_dir")
     locate.add_argument("--superseded", action="store_true", help="print the unused ones instead")
+
+    compact = subparsers.add_parser("compact", help="Fold merged changes into their tables.")
+    compact.set_defaults(action=_compact)
+    compact.add_argument("output_dir")
     return parser
 
 
@@ -189,3 +197,8 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
     current = [f"{name}\t{path}" for name in store for path in store.paths(name)]
     for line in store.superseded() if options.superseded else current:
         print(line)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in compact_changes(spark, options.output_dir):
+        print(name)

@@ -1,7 +1,9 @@
-"""Whole numbers from spreadsheet text."""
+"""Numbers from spreadsheet text."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -28,3 +30,9 @@ def whole_number(text: Column, data_type: DataType | str) -> Column:
         .when(zeros.between(0, _MAX_DIGITS), F.concat(sign, digits, F.repeat(F.lit("0"), zeros)))
     )
     return plain.try_cast(data_type)
+
+
+def finite_number(text: Column) -> Column:
+    """Convert decimal or exponent notation to a finite double, else null; ``4,5`` is no number."""
+    value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(F.abs(value) < math.inf, value)

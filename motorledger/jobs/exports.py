@@ -1,25 +1,27 @@
-"""Deliveries for people and dashboards that load workbooks or flat files instead of Parquet."""
+"""Deliveries for people and dashboards that load workbooks or flat files instead of Parquet.
+
+Each delivery replaces the folder ``<output_dir>/current/<name>``. The exports of report tables also
+take the output folder of a job or of a nightly run as their ``input_dir``, and then deliver exactly
+the tables that are published there.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorledger.functions.dates import month_start
 from motorledger.functions.text import upper_cased
+from motorledger.jobs.daily_market import DAILY_MARKET
+from motorledger.jobs.dashboards import book_of, dashboard_sheets
+from motorledger.jobs.lien_ledger import LIEN_LEDGER
+from motorledger.jobs.period_audit import PERIOD_AUDIT
 from motorledger.operators.grouping import count_by
-from motorledger.operators.scratch import materialize
-from motorledger.operators.stacking import stack
-from motorledger.plans import daily, ledger, period
 from motorledger.plans.aliases import alias_brands
 from motorledger.plans.lenders import LEASE_TYPE
 from motorledger.plans.registrations import current_registrations
-from motorledger.session import run_together
 from motorledger.settings import DEFAULTS, Settings
-from motorledger.sinks import titles
 from motorledger.sinks.flat_files import read_ordered_csv, write_ordered_csv
 from motorledger.sinks.store import Store
 from motorledger.sinks.workbooks import (
@@ -47,20 +49,8 @@ def export_daily_workbooks(
     Returns:
         The rows and units of each month and sheet, counted from the workbooks themselves.
     """
-    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
-    enriched = daily.enriched_registrations(inputs, settings)
-    needed = {"src_row", "vehicle_key", *daily.BRAND_KEYS, *daily.SITE_KEYS}
-    shared = materialize(enriched.select(*[name for name in enriched.columns if name in needed]))
-    month = F.trunc("reg_date", "month")
-    sheets = [
-        Sheet(tab, plan(inputs, settings, shared), month, keys, headers)
-        for tab, plan, keys, headers in [
-            ("mysheet", daily.brand_daily, daily.BRAND_KEYS, titles.DAILY),
-            ("conces", daily.dealer_daily, daily.DEALER_KEYS, titles.DEALER_DAILY),
-            ("linea", daily.model_line_daily, daily.MODEL_LINE_KEYS, titles.DAILY),
-            ("dealer", daily.site_daily, daily.SITE_KEYS, titles.SITE_DAILY),
-        ]
-    ]
+    store = Store(spark, output_dir)
+    sheets = dashboard_sheets(DAILY_MARKET.tables(spark, input_dir, settings, DAILY_MARKET.others))
     with store.release() as release:
         write_workbooks(release, "daily_workbooks", sheets, max_rows=max_rows)
 
@@ -113,10 +103,8 @@ def export_enriched_workbooks(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Deliver the enriched registrations as monthly workbooks, and return the list of files."""
-    inputs = Inputs(spark, input_dir)
-    rows = daily.enriched_registrations(inputs, settings)
-    sheet = Sheet("data", rows, F.trunc("reg_date", "month"), ["src_row"], titles.DAILY)
-    return _deliver_monthly(Store(spark, output_dir), {"enriched_workbooks": [sheet]})
+    tables = DAILY_MARKET.tables(spark, input_dir, settings, [DAILY_MARKET.lead])
+    return _deliver_monthly(Store(spark, output_dir), "enriched_workbooks", tables)
 
 
 def export_period_workbooks(
@@ -126,34 +114,8 @@ def export_period_workbooks(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Deliver the period job's seven tables as monthly workbooks, and return the list of files."""
-    inputs = Inputs(spark, input_dir)
-    reported = F.trunc("report_date", "month")
-    sold = month_start(F.col("sale_year"), F.col("sale_month"))
-    vehicles = materialize(period.vehicle_lender(inputs, settings))
-    unmapped = period.unmapped_creditors(inputs, settings)
-    brands = period.brand_by_period(inputs, settings)
-    extract = period.lien_extract(inputs, settings)
-    sales = period.recent_dealer_sales(inputs, settings)
-    families = period.liens_by_family(inputs, settings, vehicles)
-    dealers = period.liens_by_dealer(inputs, settings, vehicles)
-    deliveries = {
-        "creditor_audit_workbooks": [
-            Sheet("val_acreedor", unmapped, reported, period.UNMAPPED_KEYS, titles.CREDITOR_AUDIT)
-        ],
-        "period_brand_workbooks": [
-            Sheet("mysheet", brands, reported, period.BRAND_KEYS, titles.PERIOD)
-        ],
-        "lien_extract_workbooks": [
-            Sheet("mysheet", extract, reported, ["src_row"], titles.LIEN_EXTRACT)
-        ],
-        "sales_check_workbooks": [
-            Sheet("mysheet", sales, sold, ["src_row"], titles.SALES),
-            Sheet("conces", vehicles, reported, ["src_row"], titles.PERIOD),
-            Sheet("by family", families, reported, period.FAMILY_KEYS, titles.PERIOD),
-            Sheet("by dealer", dealers, reported, period.DEALER_KEYS, titles.PERIOD),
-        ],
-    }
-    return _deliver_monthly(Store(spark, output_dir), deliveries)
+    tables = PERIOD_AUDIT.tables(spark, input_dir, settings, PERIOD_AUDIT.reports)
+    return _deliver_monthly(Store(spark, output_dir), "period_workbooks", tables)
 
 
 def export_ledger_workbooks(
@@ -163,19 +125,8 @@ def export_ledger_workbooks(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Deliver the ledger and its full detail as monthly workbooks, and return the list of files."""
-    inputs = Inputs(spark, input_dir)
-    entered = month_start(F.col("reg_year"), F.col("reg_month"))
-    liens = ledger.lien_ledger(inputs, settings)
-    detail = ledger.consolidated_liens(inputs, settings)
-    deliveries = {
-        "ledger_workbooks": [
-            Sheet("Prendas", liens, entered, ledger.LEDGER_COLUMNS, titles.LEDGER)
-        ],
-        "consolidated_workbooks": [
-            Sheet("Prendas", detail, F.col("report_date"), ["src_row"], titles.LEDGER)
-        ],
-    }
-    return _deliver_monthly(Store(spark, output_dir), deliveries)
+    tables = LIEN_LEDGER.tables(spark, input_dir, settings, LIEN_LEDGER.reports)
+    return _deliver_monthly(Store(spark, output_dir), "ledger_workbooks", tables)
 
 
 def publish_sorted_report(
@@ -193,23 +144,16 @@ def publish_sorted_report(
     rows = alias_brands(current_registrations(inputs, settings), inputs.name_aliases)
     counts = count_by(rows.withColumns(upper_cased("department")), *LOCAL_COUNT_KEYS)
     with store.release() as release:
-        folder = release.replace_files("municipality_daily")
-        write_ordered_csv(counts, folder, LOCAL_COUNT_KEYS)
-    return read_ordered_csv(spark, folder, counts.schema)
+        write_ordered_csv(counts, release.deliver_files("municipality_daily"), LOCAL_COUNT_KEYS)
+    return read_ordered_csv(spark, store.paths("municipality_daily")[0], counts.schema)
 
 
-def _deliver_monthly(store: Store, deliveries: Mapping[str, Sequence[Sheet]]) -> DataFrame:
-    """Release several sets of monthly workbooks together, and stack their manifests."""
+def _deliver_monthly(store: Store, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Deliver the monthly workbooks of some tables in one folder, and list the files."""
     with store.release() as release:
-        writes = [partial(write_workbooks, release, *delivery) for delivery in deliveries.items()]
-        manifests = run_together(store.spark, writes)
-    columns = [F.col("group").alias("date_month"), "file_name", "bytes"]
-    return stack(
-        *[
-            manifest.select(F.lit(name).alias("delivery"), *columns)
-            for name, manifest in zip(deliveries, manifests)
-        ]
-    )
+        manifest = write_workbooks(release, name, dashboard_sheets(tables))
+    month = F.col("group").alias("date_month")
+    return manifest.select(book_of("file_name").alias("book"), month, "file_name", "bytes")
 
 
 def _file_names() -> Column:

@@ -1,52 +1,57 @@
 """Build the input tables from the spreadsheets that a team keeps today.
 
-The raw folder has one subfolder per kind of file::
+The raw folder has one subfolder per feed, with any folders and names below it::
 
-    registrations/   yearly files (first tab) and monthly files named DD.MMYYYY...
+    registrations/   yearly files named registros..., monthly ones named DD.MMYYYY... or DD-Mon...
     dealer_sales/    named so that they sort from oldest to newest
     lien_history/
-    lenders/         workbooks with the creditor and the lessor dictionary
+    lenders/         workbooks with the creditor dictionary, the lessor dictionary or both
     sites/
     showroom_zones/
-    work_calendar/   CSV files
-    name_aliases/    optional CSV files with the headers alias_kind, spelling, canonical
+    work_calendar/   delimited text
+    name_aliases/    optional; without this folder, ``BRAND_ALIASES`` apply
+
+The output folder is a store that every job accepts as its input folder. Beside the nine tables it
+holds ``files``, with the verdict on each file, and ``quarantine``, with the rejected ones.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-from dataclasses import replace
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorledger.functions.dates import numeric_file_date
+from motorledger.functions.dates import named_file_date, numeric_file_date
 from motorledger.operators.joins import lookup
 from motorledger.operators.ordering import number_rows
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
-from motorledger.schemas import NAME_ALIASES, OPEN_ENDED, SCHEMAS, WORK_CALENDAR
+from motorledger.schemas import DOUBLE, EXTRAS, NAME_ALIASES, SCHEMAS, data_columns
 from motorledger.session import run_together
-from motorledger.sinks.flat_files import read_ordered_csv
-from motorledger.sinks.folder import Folder
+from motorledger.settings import DEFAULTS, Settings
+from motorledger.sinks.store import Store
 from motorledger.sources import layouts
-from motorledger.sources.calendars import calendar_lines
-from motorledger.sources.files import read_files
+from motorledger.sources.calendars import decode_delimited
+from motorledger.sources.inbox import FILE_COLUMNS, Inbox, registration_sheet
 from motorledger.sources.inputs import InputError
-from motorledger.sources.layouts import BAD_HEADER, OK, SheetLayout, unique_headers, with_status
-from motorledger.sources.xlsx import decode_sheets
-
-WORKBOOK_FOLDERS = (
-    ("registrations", layouts.REGISTRATIONS),
-    ("dealer_sales", layouts.DEALER_SALES),
-    ("lien_history", layouts.LIEN_HISTORY),
-    ("lenders", layouts.CREDITORS),
-    ("lenders", layouts.LESSORS),
-    ("sites", layouts.SITES),
-    ("showroom_zones", layouts.SHOWROOM_ZONES),
-)
+from motorledger.sources.layouts import OK, SheetLayout, with_status
+from motorledger.sources.xlsx import MISSING_SHEET, decode_sheets
+
+Feeds = Mapping[str, Sequence[SheetLayout]]
+
+FEEDS: Feeds = {
+    "registrations": [layouts.REGISTRATIONS],
+    "dealer_sales": [layouts.DEALER_SALES],
+    "lien_history": [layouts.LIEN_HISTORY],
+    "lenders": [layouts.CREDITORS, layouts.LESSORS],
+    "sites": [layouts.SITES],
+    "showroom_zones": [layouts.SHOWROOM_ZONES],
+    "work_calendar": [layouts.WORK_CALENDAR],
+    "name_aliases": [layouts.NAME_ALIASES],
+}
 # The registry's known brand spellings, with the names that the reports use.
 BRAND_ALIASES = {
     "CAN AM": "CAN-AM",
@@ -54,100 +59,140 @@ BRAND_ALIASES = {
     "MITSUBISHI FUSO": "MITSUBISHI",
     "SINOTRUK SITRAK": "SINOTRUK",
 }
-# Names that begin with a tilde are the lock files of open workbooks.
-WORKBOOK_NAMES = "[!~]*.xlsx"
-MAX_OTHER_COLUMNS = 1000
+FILES, QUARANTINE = "files", "quarantine"
+_WITH_EXTRAS = ("registrations", "dealer_sales", "work_calendar")
 _ROWS_PER_FILE = 10**10
 
+_log = logging.getLogger(__name__)
 
-def import_workbooks(files: DataFrame, layout: SheetLayout) -> DataFrame:
-    """One input table from workbooks, given as ``file_name`` and ``content``.
 
-    Unlike the inbox, which sets bad files aside, this raises ``InputError`` for a file that does
-    not fit the layout: a report must not go out with a month or a dictionary missing.
-    """
-    sheet = F.lit(layout.sheet)
-    if layout is layouts.REGISTRATIONS:
-        sheet = F.when(numeric_file_date("file_name").isNotNull(), sheet)
-    blocks = materialize(with_status(decode_sheets(files, sheet), layout.missing_headers()))
-    rejected = blocks.where(F.col("status") != OK).select("file_name", "status", "missing_headers")
-    if bad := rejected.head():
-        raise InputError(f"{bad.file_name}: {' '.join([bad.status, *(bad.missing_headers or [])])}")
-    if layout.table in OPEN_ENDED:
-        blocks, layout = _map_other_columns(blocks, layout)
-    rows = layout.typed_rows(_with_file_no(blocks), "file_no", "file_name")
-    rows = _with_src_row(rows, "sheet_row").withColumnRenamed("file_name", "src_file")
-    return rows.select(*dict.fromkeys([*SCHEMAS[layout.table].names, *layout.types]))
-
-
-def import_calendars(files: DataFrame) -> DataFrame:
-    """The ``work_calendar`` table from delimited text files, with every line as it stands."""
-    lines = materialize(calendar_lines(files))
-    if bad := lines.where(F.col("reason") == BAD_HEADER).head():
-        raise InputError(f"{bad.file_name}: {BAD_HEADER}")
-    return _with_src_row(_with_file_no(lines), "line_no").select(*WORK_CALENDAR.names)
-
-
-def import_aliases(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name_aliases`` table: a team's own rules if it has any, then ``BRAND_ALIASES``."""
-    rules = enumerate(BRAND_ALIASES.items(), start=_ROWS_PER_FILE)
-    known = spark.createDataFrame([(n, "brand", *rule) for n, rule in rules], NAME_ALIASES)
-    if not Folder(spark, folder).names():
-        return known
-    own = read_ordered_csv(spark, folder, NAME_ALIASES[1:]).withColumnRenamed("line_no", "src_row")
-    return stack(own, known)
-
-
-def import_raw_files(spark: SparkSession, raw_dir: str, output_dir: str) -> DataFrame:
-    """Write the nine input tables into a new ``output_dir``, and return their sizes.
-
-    All files are checked before the first table is written. An existing table is an error.
+def import_raw_files(
+    spark: SparkSession,
+    raw_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    feeds: Feeds = FEEDS,
+) -> DataFrame:
+    """Make the nine input tables of raw files, replacing any earlier import; return their sizes."""
+    store = import_drive(raw_drive(spark, raw_dir), Store(spark, output_dir), settings, feeds)
+    sizes = [store.read(name).agg(F.lit(name), F.count("*")) for name in store if name != FILES]
+    return stack(*[size.toDF("table_name", "row_count") for size in sizes])
+
+
+def raw_drive(spark: SparkSession, raw_dir: str) -> Inbox:
+    """All files of a raw folder. A mistyped folder must not replace the tables by empty ones."""
+    drive = Inbox(spark, raw_dir, skip_hidden=False)
+    if not drive.root.names():
+        raise InputError(f"{raw_dir} is absent or empty")
+    return drive
+
+
+def import_drive(
+    drive: Inbox, store: Store, settings: Settings = DEFAULTS, feeds: Feeds = FEEDS
+) -> Store:
+    """Load every data row of every accepted file, in one release. A bad file is only set aside.
+
+    The load order is by the date in a registration file's name, undated files first, and then by
+    name, folder and row. A name like ``28-Feb.xlsx`` is taken to be of the year of ``as_of``, and
+    its ``src_file`` gets that date in front, so that it replaces the earlier files of its month.
+
+    Args:
+        drive: The raw files.
+        store: Where the tables go.
+        settings: Gives ``as_of``.
+        feeds: The layouts of each feed's files, for teams whose tabs or headers differ.
     """
-    imports = {
-        layout.table: partial(
-            import_workbooks, read_files(spark, f"{raw_dir}/{folder}", WORKBOOK_NAMES), layout
+    files = materialize(_in_load_order(drive.files(), settings.as_of.year))
+    blocks = materialize(_decode(drive, files, feeds))
+    verdicts = materialize(_verdicts(files, blocks))
+    good_files = verdicts.where(F.col("status") == OK).select("file_no")
+    accepted = lookup(blocks.where(F.col("status") == OK), good_files, "file_no", "left_semi")
+
+    tables = {x.table: _table(accepted, x) for of_feed in feeds.values() for x in of_feed}
+    if "name_aliases" not in drive.root.names():
+        rules = [(n, "brand", *rule) for n, rule in enumerate(BRAND_ALIASES.items(), start=1)]
+        tables["name_aliases"] = store.spark.createDataFrame(rules, NAME_ALIASES)
+    rejected = verdicts.where(F.col("status") != OK).withColumnRenamed("status", "reason")
+    tables |= {FILES: verdicts, QUARANTINE: rejected}
+    with store.release() as release:
+        run_together(store.spark, [partial(release.replace, *table) for table in tables.items()])
+    if count := rejected.count():
+        _log.warning("%d files were rejected; see the table %s", count, store.paths(QUARANTINE)[0])
+    return store
+
+
+def imported_rows(store: Store) -> DataFrame:
+    """Every stored row as text, with its place in its table and in its file, to audit an import."""
+
+    def described(name: str) -> DataFrame:
+        table, schema = number_rows(store.read(name), ["src_row"], "load_no"), SCHEMAS[name]
+        cells = [
+            F.expr(f"format_number({column}, '0.00000')")
+            if schema[column].dataType == DOUBLE
+            else F.col(column).cast("string")
+            for column in data_columns(schema)
+        ]
+        extras = F.map_entries(EXTRAS if EXTRAS in table.columns else F.create_map())
+        extras = F.transform(extras, lambda extra: F.concat_ws("=", extra["key"], extra["value"]))
+        return table.select(
+            F.lit(name).alias("table_name"),
+            "load_no",
+            F.expr(f"src_row div {_ROWS_PER_FILE}").alias("file_no"),
+            (F.col("src_row") % _ROWS_PER_FILE).cast("int").alias("sheet_row"),
+            F.expr("src_file" if "src_file" in schema.names else "string(null)").alias("src_file"),
+            F.array(*cells).alias("cells"),
+            F.sort_array(extras).alias("extras"),
         )
-        for folder, layout in WORKBOOK_FOLDERS
-    }
-    calendars = read_files(spark, f"{raw_dir}/work_calendar", "*.csv")
-    imports["work_calendar"] = partial(import_calendars, calendars)
-    imports["name_aliases"] = partial(import_aliases, spark, f"{raw_dir}/name_aliases")
-    tables = dict(zip(imports, run_together(spark, imports.values())))
-
-    def write(name: str) -> DataFrame:
-        path = f"{output_dir}/{name}.parquet"
-        tables[name].write.parquet(path)
-        written = spark.read.schema(SCHEMAS[name]).parquet(path)
-        return written.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-
-    return stack(*run_together(spark, [partial(write, name) for name in tables]))
-
-
-def _map_other_columns(blocks: DataFrame, layout: SheetLayout) -> tuple[DataFrame, SheetLayout]:
-    """Extend a layout by the columns that it does not know, as text under a plain, unique name."""
-
-    def if_unmapped(name: Column, index: Column) -> Column:
-        return F.when(layout.mapped_name(index + 1).isNull(), name)
-
-    blocks = blocks.withColumn("others", F.transform(unique_headers(F.col("header")), if_unmapped))
-    titles = blocks.select(F.explode("others")).dropna().distinct().take(MAX_OTHER_COLUMNS + 1)
-    if len(titles) > MAX_OTHER_COLUMNS:
-        raise InputError(f"{layout.table} has more than {MAX_OTHER_COLUMNS} unknown columns")
-    by_header = dict(layout.by_header)
-    for (title,) in sorted(titles):
-        letters = unicodedata.normalize("NFKD", title).encode("ascii", "ignore").decode()
-        name = "_".join(["other", *re.findall("[a-z0-9]+", letters.lower())])
-        while name in by_header.values():
-            name += "_"
-        by_header[title] = name
-    header = F.zip_with("others", "header", lambda unique, text: F.coalesce(unique, text))
-    return blocks.withColumn("header", header), replace(layout, by_header=by_header)
-
-
-def _with_file_no(rows: DataFrame) -> DataFrame:
-    numbers = number_rows(rows.select("file_name").distinct(), ["file_name"], "file_no")
-    return lookup(rows, materialize(numbers), "file_name")
-
-
-def _with_src_row(rows: DataFrame, place: str) -> DataFrame:
-    return rows.withColumn("src_row", (F.col("file_no") - 1) * _ROWS_PER_FILE + F.col(place))
+
+    tables = [partial(described, name) for name in store if name in SCHEMAS]
+    rows = stack(*run_together(store.spark, tables))
+    traced = lookup(rows, store.read(FILES).select("file_no", "file_id"), "file_no")
+    return traced.select(*["file_id" if name == "file_no" else name for name in rows.columns])
+
+
+def _in_load_order(files: DataFrame, year: int) -> DataFrame:
+    """Add each file's ``src_file``, and its ``file_no`` from 1."""
+    is_extract = F.col("feed") == layouts.REGISTRATIONS.table
+    named = F.when(is_extract, named_file_date("file_name", year))
+    day = F.coalesce(F.when(is_extract, numeric_file_date("file_name")), named)
+    src_file = F.concat_ws(" ", F.date_format(named, "dd.MMyyyy"), "file_name")
+    dated = files.withColumns({"day": F.concat_ws("", day), "src_file": src_file})
+    order = ["day", "file_name", "folder", "file_id"]
+    return number_rows(materialize(dated), order, "file_no").drop("day")
+
+
+def _decode(drive: Inbox, files: DataFrame, feeds: Feeds) -> DataFrame:
+    """The row blocks of each file for each ``table`` that it fills, with their ``status``."""
+    pairs = [(feed, layout) for feed, of_feed in feeds.items() for layout in of_feed]
+    tables = F.array(*[F.when(F.col("feed") == feed, layout.table) for feed, layout in pairs])
+    table = F.explode(F.array_compact(tables)).alias("table")
+    work = files.select("file_no", "file_name", "src_file", "path", table)
+
+    sheets, missing = [], []
+    for _, layout in pairs:
+        is_extract = layout.table == layouts.REGISTRATIONS.table
+        sheet = registration_sheet(layout) if is_extract else layout.sheet
+        sheets.append(F.when(F.col("table") == layout.table, sheet))
+        missing.append(F.when(F.col("table") == layout.table, layout.missing_headers()))
+    is_text = F.col("table") == layouts.WORK_CALENDAR.table
+    lines = decode_delimited(drive.fetch(work.where(is_text)))
+    blocks = decode_sheets(drive.fetch(work.where(~is_text)), F.coalesce(*sheets))
+    return with_status(blocks.select(*lines.columns).union(lines), F.coalesce(*missing))
+
+
+def _verdicts(files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """A file's ``status`` is that of its worst sheet, but one of two sheets may be missing."""
+    status = F.col("status")
+    gravity = F.when(status == MISSING_SHEET, 0).when(status == OK, 1).otherwise(2)
+    worst = F.max_by(F.struct("status", "missing_headers"), gravity).alias("worst")
+    judged = blocks.groupBy("file_no").agg(worst).select("file_no", "worst.*")
+    verdicts = lookup(files.select(*FILE_COLUMNS, "file_no"), judged, "file_no")
+    return verdicts.fillna({"status": "unknown_feed"})
+
+
+def _table(blocks: DataFrame, layout: SheetLayout) -> DataFrame:
+    own, extras = blocks.where(F.col("table") == layout.table), layout.table in _WITH_EXTRAS
+    rows = layout.typed_rows(own, "file_no", "src_file", extras=extras)
+    columns = dict.fromkeys(["src_row", *SCHEMAS[layout.table].names, *[EXTRAS] * extras])
+    src_row = F.col("file_no") * _ROWS_PER_FILE + F.col("sheet_row")
+    return rows.withColumn("src_row", src_row).select(*columns)

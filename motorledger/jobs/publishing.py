@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators.ordering import report_order
+from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.session import run_together
 from motorledger.settings import Settings
@@ -52,6 +53,10 @@ class Report:
         """The table's name in the output folder."""
         return self.plan.__name__
 
+    def rows(self, inputs: Inputs, settings: Settings, lead: DataFrame | None) -> DataFrame:
+        """The table's rows, made from the stored lead table if the plan can use one."""
+        return self.plan(inputs, settings, *([lead] if self.uses_lead else []))
+
     def write(self, release: Release, rows: DataFrame) -> DataFrame:
         """Replace the table in its published layout, and return a scan of it."""
         if self.order:
@@ -105,14 +110,24 @@ class Job:
         with store.release(**notes) as release:
 
             def write(report: Report, lead: DataFrame | None = None) -> DataFrame:
-                shared = [lead] if report.uses_lead else []
-                written = report.write(release, report.plan(inputs, settings, *shared))
+                written = report.write(release, report.rows(inputs, settings, lead))
                 progress(self.name, report.name)
                 return written
 
             lead = write(self.lead)
             run_together(inputs.spark, [partial(write, report, lead) for report in self.others])
 
+    def tables(
+        self, spark: SparkSession, folder: str, settings: Settings, reports: Sequence[Report]
+    ) -> dict[str, DataFrame]:
+        """Some of the job's tables: as published in a folder, or else computed from its inputs."""
+        for store in (Store(spark, f"{folder}/{self.name}"), Store(spark, folder)):
+            if all(report.name in store for report in reports):
+                return {report.name: store.read(report.name) for report in reports}
+        inputs = Inputs(spark, folder)
+        lead = materialize(self.lead.plan(inputs, settings))
+        return {r.name: lead if r is self.lead else r.rows(inputs, settings, lead) for r in reports}
+
     def read_back(self, store: Store, project: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Stack the same projection of every published table, under a ``table_name`` column."""
         tables = {report.name: project(store.read(report.name)) for report in self.reports}

@@ -6,6 +6,7 @@ and adds a lien only once. It is split by year, so an append scans just the year
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from motorledger.functions.text import upper_cased
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import not_yet_in
 from motorledger.plans.ledger import with_holder_name, with_route
-from motorledger.plans.registrations import monthly_registrations, with_vehicle_period
+from motorledger.plans.registrations import latest_files, monthly_registrations, with_vehicle_period
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store, months_in
 from motorledger.sources.inputs import Inputs
@@ -34,13 +35,13 @@ def monthly_offers(inputs: Inputs, settings: Settings = DEFAULTS) -> DataFrame:
     return named.select("src_row", *_COLUMNS)
 
 
-def append_month(offers: DataFrame, store: Store, month: date) -> None:
-    """Add the offers of one month that the ledger lacks, and note the month as closed."""
+def append_month(offers: DataFrame, store: Store, month: date, src_file: str) -> None:
+    """Add the offers of one month that the ledger lacks, and note the file that they came from."""
     offers = offers.where(F.col("file_month") == month)
     held = store.read(LEDGER, months_in(offers, _year()))
     new = first_per_key(not_yet_in(offers, held, _LIEN), *_LIEN)
-    closed = sorted({*store.notes["closed_months"], month.isoformat()})
-    with store.release(closed_months=closed) as release:
+    applied = store.notes.get("applied_files", {}) | {month.isoformat(): src_file}
+    with store.release(applied_files=applied) as release:
         release.append(LEDGER, new.select(*_COLUMNS), _year())
 
 
@@ -51,28 +52,33 @@ def close_ledger_months(
     settings: Settings = DEFAULTS,
     through: date = date.max,
 ) -> DataFrame:
-    """Append, in order, every month up to ``through`` that is not closed yet; return the ledger.
+    """Append, in order, every month up to ``through`` that has a new file; return the ledger.
 
     A new ledger starts as the lien history. Each month is one release, so a stopped run resumes
-    after the last month that it completed.
+    after the last month that it completed. A month is appended again whenever a file with a greater
+    name has arrived for it.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     inputs.require("lien_history", "registrations", "creditors", "lessors")
     if LEDGER not in store:
         history = with_vehicle_period(inputs.lien_history).withColumns(upper_cased("entity"))
         history = history.withColumn("file_month", F.lit(None).cast("date"))
-        with store.release(closed_months=[]) as release:
+        with store.release() as release:
             release.replace(LEDGER, history.select(*_COLUMNS), _year())
 
-    file_month = F.col("file_month")
-    is_closed = file_month.cast("string").isin(store.notes["closed_months"])
-    offers = monthly_offers(inputs, settings).where(~is_closed & (file_month <= through))
+    applied = store.notes.get("applied_files", {})
+    due = {
+        month: src_file
+        for month, src_file in latest_files(inputs, settings).items()
+        if month <= through and src_file > applied.get(month.isoformat(), "")
+    }
+    offers = monthly_offers(inputs, replace(settings, periods=tuple(due)))
     # The registrations are scanned once, however many months there are to close.
     pending = Store(spark)
     with pending.release() as release:
-        release.replace("offers", offers, file_month)
-    for month in pending.months("offers"):
-        append_month(pending.read("offers", [month]), store, month)
+        release.replace("offers", offers, "file_month")
+    for month, src_file in due.items():
+        append_month(pending.read("offers", [month]), store, month, src_file)
     return store.read(LEDGER)
 
 

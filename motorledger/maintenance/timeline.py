@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_yes
+from motorledger.maintenance.keyed import KeyedTable
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.plans.registrations import monthly_registrations, with_vehicle_period
@@ -17,7 +18,7 @@ from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 
-TIMELINE = "lien_holder_timeline"
+TIMELINE = KeyedTable("lien_holder_timeline")
 _EVENT = ("vehicle_key", "reg_period", "tax_id")
 
 
@@ -41,13 +42,30 @@ def spells(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_events(timeline: DataFrame, events: DataFrame) -> DataFrame:
-    """Rebuild the spells of the vehicles that have new events, of any date; keep all others."""
-    affected = events.select("vehicle_key").distinct()
-    known = timeline.join(affected, "vehicle_key", "left_semi")
-    known = known.withColumn("reg_period", F.explode("seen_in"))
-    rebuilt = spells(stack(known.select(*_EVENT), events.select(*_EVENT)))
-    return stack(timeline.join(affected, "vehicle_key", "left_anti"), rebuilt)
+def past_events(inputs: Inputs) -> DataFrame:
+    """The liens of the history, as events."""
+    return with_vehicle_period(inputs.lien_history).select(*_EVENT)
+
+
+def new_events(inputs: Inputs, settings: Settings) -> DataFrame:
+    """The liens of the current monthly files, as events."""
+    rows = monthly_registrations(inputs, settings).withColumnRenamed("creditor_id", "tax_id")
+    return rows.where(is_yes("lien_2")).select(*_EVENT)
+
+
+def merge_events(events: DataFrame, store: Store) -> None:
+    """Write new spells for just those vehicles of which the events, of any date, tell more."""
+    events = materialize(events.select(*_EVENT).dropna().distinct())
+    known = TIMELINE.read(store, events.select("vehicle_key").distinct())
+    known = materialize(known.withColumn("reg_period", F.explode("seen_in")).select(*_EVENT))
+    months = stack(known, events, rank_column="is_new").groupBy("vehicle_key", "reg_period")
+    deciding = months.agg(F.min(F.struct("tax_id", "is_new")).alias("event"))
+    deciding = materialize(deciding.select("vehicle_key", "reg_period", "event.*"))
+    changed = deciding.where(F.col("is_new") == 1).select("vehicle_key").distinct()
+    if not changed.isEmpty():
+        with store.release() as release:
+            rebuilt = spells(deciding.join(changed, "vehicle_key", "left_semi"))
+            TIMELINE.update(release, changed, rebuilt)
 
 
 def lien_holder_timeline(
@@ -63,11 +81,8 @@ def lien_holder_timeline(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     inputs.require("lien_history", "registrations")
-    if TIMELINE not in store:
+    if not TIMELINE.exists(store):
         with store.release() as release:
-            release.replace(TIMELINE, spells(with_vehicle_period(inputs.lien_history)))
-    rows = monthly_registrations(inputs, settings).withColumnRenamed("creditor_id", "tax_id")
-    events = materialize(rows.where(is_yes("lien_2")).select(*_EVENT))
-    with store.release() as release:
-        release.replace(TIMELINE, merge_events(store.read(TIMELINE), events))
-    return store.read(TIMELINE).drop("seen_in")
+            TIMELINE.create(release, spells(past_events(inputs)))
+    merge_events(new_events(inputs, settings), store)
+    return TIMELINE.read(store).drop("seen_in")

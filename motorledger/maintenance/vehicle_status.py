@@ -6,24 +6,22 @@ older row can return when a newer one is withdrawn, and ``batches``, the counts
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_financed
 from motorledger.maintenance.extracts import EXTRACTS, swap_months
+from motorledger.maintenance.keyed import KeyedTable
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
-from motorledger.session import run_together
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 
-STATUS, BATCHES = "vehicle_status", "batches"
+STATUS, BATCHES = KeyedTable("vehicle_status"), "batches"
 ACTIONS = ("inserted", "updated", "deleted")
 _FACTS = ("vehicle_key", "src_row", "reg_date", "creditor_id")
 
@@ -35,7 +33,7 @@ def merge_vehicle_status(
 
     Only vehicles in the delivered or the displaced files are decided again. Each gets its greatest
     current ``src_row``, and ``changed_in`` becomes ``batch_no`` if that is another row than before.
-    A stale or repeated delivery writes nothing.
+    Only the changed vehicles are written, and nothing for a stale or repeated delivery.
 
     Returns:
         The stored table.
@@ -44,8 +42,8 @@ def merge_vehicle_status(
     facts = facts.select(*_FACTS, "is_financed", "src_file")
     with store.release() as release:
         swap = swap_months(facts, release)
-        if swap is None and STATUS in release:
-            return release.read(STATUS)
+        if swap is None and STATUS.exists(release):
+            return STATUS.read(release)
         affected = (stack(*swap) if swap else facts).select("vehicle_key").distinct()
         rows = lookup(release.read_like(EXTRACTS, facts), affected, "vehicle_key", "left_semi")
         latest_first = [F.bitwise_not("src_row")]
@@ -53,16 +51,17 @@ def merge_vehicle_status(
         wanted = with_creditor_name(rows, creditors).select(
             *_FACTS, "creditor_name", "is_financed", F.lit(batch_no).alias("changed_in")
         )
-        status = release.read_like(STATUS, wanted)
-        changes = materialize(_changes(wanted, status.join(affected, "vehicle_key", "left_semi")))
+        stored = STATUS.read(release, affected) if STATUS.exists(release) else wanted.limit(0)
+        changes = materialize(_changes(wanted, stored))
 
         upserts = changes.where(F.col("action") != "deleted").drop("action")
-        merged = stack(status.join(changes, "vehicle_key", "left_anti"), upserts)
+        if STATUS.exists(release):
+            STATUS.update(release, changes.select("vehicle_key"), upserts)
+        else:
+            STATUS.create(release, upserts)
         counts = [F.count_if(F.col("action") == action).alias(action) for action in ACTIONS]
-        tally = changes.agg(F.lit(batch_no).alias("batch_no"), *counts)
-        writes = [partial(release.replace, STATUS, merged), partial(release.append, BATCHES, tally)]
-        run_together(store.spark, writes)
-    return store.read(STATUS)
+        release.append(BATCHES, changes.agg(F.lit(batch_no).alias("batch_no"), *counts))
+    return STATUS.read(store)
 
 
 def update_vehicle_status(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ name replaces the others, and the rows that are not replaced are the *current* r
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,13 @@ from motorledger.sources.inputs import Inputs
 DERIVED_COLUMNS = ("file_date", "file_month", "vehicle_key", "reg_period", "reg_date")
 
 
+class FileNames(NamedTuple):
+    """Each month's ``latest`` file, and the range of yearly names that sort among monthly ones."""
+
+    latest: dict[date, str]
+    lookalikes: tuple[str, str] | None
+
+
 def with_file_dates(rows: DataFrame) -> DataFrame:
     """Add ``file_date`` and ``file_month`` from ``src_file``; both are null for yearly files."""
     dated = rows.withColumn("file_date", numeric_file_date("src_file"))
@@ -62,33 +69,56 @@ def standing_files(files: DataFrame) -> DataFrame:
     return files.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def drop_replaced(rows: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
-    """Keep the rows of yearly files and of each month's latest file, and add their file dates.
+def file_names(inputs: Inputs) -> FileNames:
+    """Scan ``src_file`` for the names that decide which rows are current: one row per month."""
+    files = delivered_files(inputs.registrations.where(may_be_monthly()))
+    # Counting keeps Catalyst from merging this with the listing, and parsing every row's name.
+    months = files.groupBy("file_month").agg(F.min("src_file"), F.max("src_file"), F.count("*"))
+    ranges = {month: (least, greatest) for month, least, greatest, _ in months.collect()}
+    lookalikes = ranges.pop(None, None)
+    return FileNames({month: names[1] for month, names in sorted(ranges.items())}, lookalikes)
 
-    Args:
-        rows: Anything with a ``src_file`` column.
-        periods: If given, only these months' monthly files are kept.
-    """
+
+def latest_files(inputs: Inputs, settings: Settings) -> dict[date, str]:
+    """The file that stands for each reported month. A run lists its files only once."""
+    latest, periods = inputs.once(file_names).latest, settings.periods
+    return {month: name for month, name in latest.items() if periods is None or month in periods}
+
+
+def drop_replaced(rows: DataFrame) -> DataFrame:
+    """Keep the rows of yearly files and of each month's latest file, and add their file dates."""
     latest = standing_files(delivered_files(rows)).where(F.isnotnull("file_date"))
-    wanted = F.isnotnull("file_month") if periods is None else F.col("file_month").isin(*periods)
-    # One row per calendar month is safe to broadcast however large the table grows. The rows that
-    # it matches take their dates from it, which spares them the parsing of their file name.
+    # One row per calendar month is safe to broadcast however large the table grows.
     return (
         rows.join(F.broadcast(latest), "src_file", "left")
-        .where(wanted | numeric_file_date("src_file").isNull())
+        .where(F.isnotnull("file_month") | numeric_file_date("src_file").isNull())
         .select(*rows.columns, "file_date", "file_month")
     )
 
 
 def current_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
-    """The current registrations of every market class, with ``DERIVED_COLUMNS`` added."""
-    return with_vehicle_date(drop_replaced(inputs.registrations, settings.periods))
+    """The current registrations of every market class, with ``DERIVED_COLUMNS`` added.
+
+    Files are chosen by comparing names, so that Parquet can skip the replaced ones unread.
+    """
+    name, latest = F.col("src_file"), latest_files(inputs, settings)
+    is_latest, lookalikes = name.isin(*latest.values()), inputs.once(file_names).lookalikes
+    surely_current = is_latest | ~may_be_monthly()
+    if lookalikes:
+        rows = inputs.registrations.where(surely_current | name.between(*lookalikes))
+        rows = rows.where(surely_current | numeric_file_date(name).isNull())
+    else:
+        rows = inputs.registrations.where(surely_current)
+    # The names of the latest files are known to hold a valid date, so it needs no checking.
+    parts = [name.substr(*place).cast("int") for place in ((6, 4), (4, 2), (1, 2))]
+    dated = rows.withColumn("file_date", F.when(is_latest, F.make_date(*parts)))
+    return with_vehicle_date(dated.withColumn("file_month", F.trunc("file_date", "month")))
 
 
 def monthly_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
     """The current registrations of the monthly files."""
-    rows = current_registrations(inputs, settings)
-    return rows.where(may_be_monthly() & F.isnotnull("file_month"))
+    is_latest = F.col("src_file").isin(*latest_files(inputs, settings).values())
+    return current_registrations(inputs, settings).where(is_latest)
 
 
 def in_market(settings: Settings) -> Column:

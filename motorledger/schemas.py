@@ -20,6 +20,8 @@ from pyspark.sql.types import (
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 LINEAGE = ("src_row", "src_file")
+# A map from header to text, for the cells of a raw file that no declared column takes.
+EXTRAS = "extras"
 
 
 def _table(**columns: DataType) -> StructType:

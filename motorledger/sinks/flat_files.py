@@ -21,6 +21,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A dashboard loads the whole folder, so it gets no success marker and no local checksum files.
+_ONLY_DATA_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def write_ordered_csv(
@@ -29,7 +35,7 @@ def write_ordered_csv(
     """Write rows in report order into an empty folder. Each task sorts and writes one key range."""
     ordered = rows.orderBy(*report_order(*order))
     writer = ordered.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file)
-    writer.csv(folder, mode="append")
+    writer.options(**_ONLY_DATA_FILES).csv(folder, mode="append")
 
 
 def read_ordered_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -24,6 +24,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(location))
 
+    def exists(self, relative: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._fs.exists(self._at(relative))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a subfolder to a path that is free."""
+        self._fs.mkdirs(self._at(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
+            raise OSError(f"cannot move {source} to {target} in {self.path}")
+
     def create_folder(self, relative: str) -> None:
         """Make a subfolder and its parents."""
         self._fs.mkdirs(self._at(relative))

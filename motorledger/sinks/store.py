@@ -8,6 +8,9 @@ subfolders are current::
     enriched_registrations/91ab.../month=2022-03/part-00000.parquet
     _releases/00000002.json
 
+Files for other programs are *delivered* instead: once released, their subfolder takes the fixed
+place ``current/<name>``, and the one that it succeeds is kept beside the other old subfolders.
+
 Nothing is ever deleted; ``Store.superseded`` lists what a retention rule may expire.
 """
 
@@ -30,7 +33,7 @@ from motorledger.sinks.folder import Folder
 Months = Collection[date | None]
 SplitBy = Column | str | None
 
-_RECORDS = "_releases"
+_RECORDS, _DELIVERED = "_releases", "current"
 _NO_MONTH = "none"
 
 
@@ -115,6 +118,16 @@ class Store(_Tables):
             record = {"number": self.number + 1, "notes": release.notes, "tables": release._tables}
             self.folder.create_text(f"{_RECORDS}/{record['number']:08d}.json", json.dumps(record))
             self._show(**record)
+        self._finish_deliveries()
+
+    def _finish_deliveries(self) -> None:
+        """Move released folders to their fixed places, also those that a stopped run has left."""
+        for name, table in self._tables.items():
+            if "staged" in table and self.folder.exists(table["staged"]):
+                (place,) = table["parts"]
+                if self.folder.exists(place):
+                    self.folder.move(place, f"{name}/{uuid.uuid4().hex}")
+                self.folder.move(table["staged"], place)
 
     def _show(self, number: int, notes: dict, tables: dict) -> None:
         self.number, self.notes, self._tables = number, notes, tables
@@ -150,6 +163,17 @@ class Release(_Tables):
         self._tables[name] = {"parts": [version]}
         return f"{self.folder.path}/{version}"
 
+    def deliver_files(self, name: str) -> str:
+        """As ``replace_files``, but the release moves the folder to ``current/<name>``."""
+        path = self.replace_files(name)
+        self._tables[name] = {"staged": self._parts(name)[0], "parts": [f"{_DELIVERED}/{name}"]}
+        return path
+
+    def clear(self, name: str) -> None:
+        """Leave a table without rows, if there is one."""
+        if name in self:
+            self._tables[name] = self._tables[name] | {"parts": []}
+
     def _write(self, name: str, rows: DataFrame, split_by: SplitBy, kept: list[str]) -> DataFrame:
         version = f"{name}/{uuid.uuid4().hex}"
         path = f"{self.folder.path}/{version}"

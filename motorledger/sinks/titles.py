@@ -36,7 +36,7 @@ PERIOD = _COMMON | {
     "validated_lender": "ENTIDAD.QUE.FINANCIA.VAL.PRENDA",
     "validated_type": "TIPO.DE.FINANCIACION.VAL.PRENDA",
 }
-CREDITOR_AUDIT = PERIOD | {"units": "n"}
+AUDIT = PERIOD | {"units": "n"}
 LIEN_EXTRACT = PERIOD | {"creditor_id": "NIT", "reg_year": "AÑO_MATRICULA"}
 SALES = _as_delivered(DEALER_SALES) | {
     "sale_year": "ANO_IMMAT",

@@ -7,30 +7,31 @@ however large the group is.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from motorledger.functions.text import fold_name, zero_pad
-from motorledger.operators.joins import lookup
 from motorledger.operators.ordering import number_rows
 from motorledger.operators.stacking import stack
 from motorledger.session import run_together
 from motorledger.sinks.folder import task_filesystem
 from motorledger.sinks.store import Release, Store
 from motorledger.sinks.xlsx import cell_value, row_xml, write_partition
-from motorledger.sources.files import read_files, spread_files
-from motorledger.sources.xlsx import decode_sheets
+from motorledger.sources.files import spread_files, with_content
+from motorledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, decode_sheets
 
-MAX_DATA_ROWS = 2**20 - 1
+MAX_DATA_ROWS = MAX_ROWS - 1
+# Smaller workbooks share a task.
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class Sheet:
-    """One tab of every workbook in a delivery.
+    """One tab of every workbook in a series.
 
     Attributes:
         name: The tab's name.
@@ -39,6 +40,7 @@ class Sheet:
         order: The columns that the rows are sorted by, nulls last.
         titles: Headers for the columns that should not be shown under their own name.
         hidden: Columns that are only there for the grouping or the order.
+        book: The series, which starts the file names, if a delivery has several.
     """
 
     name: str
@@ -47,6 +49,7 @@ class Sheet:
     order: Sequence[str]
     titles: Mapping[str, str] = field(default_factory=dict)
     hidden: Sequence[str] = ()
+    book: str | None = None
 
     @property
     def fields(self) -> list[StructField]:
@@ -64,6 +67,16 @@ class Sheet:
         typed = cell_value(text, self.rows.schema[column].dataType)
         return F.when(F.col("sheet_name") == self.name, typed).alias(column)
 
+    def spread(self, column: str) -> Sheet:
+        """This sheet with a map column replaced by one last column for each of its keys."""
+        room = MAX_COLUMNS - len(self.fields) + 1
+        keys = self.rows.select(F.explode(F.map_keys(column))).distinct().take(room + 1)
+        if len(keys) > room:
+            raise ValueError(f"{self.name} would have more columns than a sheet can hold")
+        added = {f"_{column}_{n}": key for n, (key,) in enumerate(sorted(keys))}
+        rows = self.rows.withColumns({name: F.col(column)[key] for name, key in added.items()})
+        return replace(self, rows=rows.drop(column), titles={**self.titles, **added})
+
 
 def month_stem(month: Column) -> Column:
     """Name workbooks like ``2022-03``."""
@@ -83,29 +96,51 @@ def write_workbooks(
     stem: Callable[[Column], Column] = month_stem,
     max_rows: int = MAX_DATA_ROWS,
 ) -> DataFrame:
-    """Replace the workbooks called ``name``, and store and return their manifest.
+    """Deliver workbooks to the folder ``current/<name>``, and store and return their manifest.
 
     Args:
         release: The release that the workbooks become part of.
         name: The name of the delivery. Its manifest is the table ``<name>_manifest``.
-        sheets: The tabs, in order. Every workbook has all of them, if only with a header.
+        sheets: The tabs, in order. A workbook has all those of its book, if only with a header.
         stem: Turns a group into the start of its file names; distinct groups need distinct stems.
         max_rows: The most data rows on one sheet.
     """
-    spark = sheets[0].rows.sparkSession
-    numbered = [partial(_rendered, sheet, n, stem, max_rows) for n, sheet in enumerate(sheets, 1)]
-    rows = spread_files(stack(*run_together(spark, numbered)), "file_name")
-    ordered = rows.sortWithinPartitions("file_name", "sheet_no", "row_no").drop("row_no")
-
-    filesystem, folder = task_filesystem(release.replace_files(name))
-    headers = {sheet.name: sheet.header for sheet in sheets}
-    write = partial(write_partition, filesystem=filesystem, folder=folder, headers=headers)
-    written = ordered.mapInArrow(write, "file_name string, group string, bytes long")
-    group_type = sheets[0].rows.select(sheets[0].group).schema[0].dataType
-    manifest = written.withColumn("group", F.col("group").cast(group_type))
+    filesystem, folder = task_filesystem(release.deliver_files(name))
+    drafts = task_filesystem(f"{release.folder.path}/{name}/drafts")[1]
+    write = partial(write_partition, filesystem=filesystem, folder=folder, drafts=drafts)
+
+    def written(book: str | None) -> DataFrame:
+        tabs = [sheet for sheet in sheets if sheet.book == book]
+        encode = partial(write, headers={sheet.name: sheet.header for sheet in tabs})
+        rows = rendered_rows(tabs, stem, max_rows)
+        return rows.mapInArrow(encode, "file_name string, group string, bytes long")
+
+    books = [partial(written, book) for book in dict.fromkeys(sheet.book for sheet in sheets)]
+    group = F.col("group").cast(sheets[0].rows.select(sheets[0].group).schema[0].dataType)
+    manifest = stack(*run_together(release.spark, books)).withColumn("group", group)
     return release.replace(f"{name}_manifest", manifest)
 
 
+def rendered_rows(
+    sheets: Sequence[Sheet], stem: Callable[[Column], Column], max_rows: int
+) -> DataFrame:
+    """The rows of one book, sorted within tasks by workbook, tab and place, as XML.
+
+    The XML is several times as large as the values, so it is made only after their shuffle.
+    """
+    placing = [partial(_placed, sheet, n, stem, max_rows) for n, sheet in enumerate(sheets, 1)]
+    placed = run_together(sheets[0].rows.sparkSession, placing)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
+    rows = spread_files(rows, "file_name", tasks=rows.count() // _ROWS_PER_TASK + 1)
+    ordered = rows.sortWithinPartitions("file_name", "sheet_no", "row_no")
+    xml = [
+        F.when(F.col("sheet_no") == n, row_xml(F.col(f"values_{n}"), sheet.fields, F.col("row_no")))
+        for n, sheet in enumerate(sheets, 1)
+    ]
+    numbered = ordered.withColumn("row_no", F.col("row_no").cast("string"))
+    return numbered.select("file_name", "group", "sheet_no", F.coalesce(*xml).alias("xml"))
+
+
 def read_workbooks(store: Store, name: str, sheets: Sequence[Sheet]) -> DataFrame:
     """Decode a delivery again: one row per data row, or one with null cells for an empty sheet.
 
@@ -114,24 +149,23 @@ def read_workbooks(store: Store, name: str, sheets: Sequence[Sheet]) -> DataFram
     """
     (folder,) = store.paths(name)
     tab = F.explode(F.lit([sheet.name for sheet in sheets])).alias("tab")
-    tabs = spread_files(read_files(store.spark, folder).select("*", tab), "file_name", "tab")
-    blocks = decode_sheets(tabs, F.col("tab"), verbatim=True)
-    blocks = lookup(blocks, store.read(f"{name}_manifest"), "file_name")
+    tabs = spread_files(store.read(f"{name}_manifest").select("*", tab), "file_name", "tab")
+    blocks = decode_sheets(with_content(tabs, folder, "file_name"), F.col("tab"), verbatim=True)
     return blocks.select("group", "file_name", "sheet_name", "sheet_no", F.inline_outer("rows"))
 
 
-def _rendered(
+def _placed(
     sheet: Sheet, sheet_no: int, stem: Callable[[Column], Column], max_rows: int
 ) -> DataFrame:
-    """Each row of a sheet as XML, with the workbook and the place that it goes to."""
+    """The values of each row of a sheet, with the workbook and the place that they go to."""
     grouped = sheet.rows.withColumn("_group", sheet.group)
     index = F.col("_number") - 1
     part = zero_pad(F.floor(index / max_rows) + 1, 6)
-    placed = number_rows(grouped, sheet.order, "_number", within=["_group"])
-    return placed.withColumn("_row", (index % max_rows + 2).cast("string")).select(
-        F.concat(stem(F.col("_group")), F.lit("_"), part, F.lit(".xlsx")).alias("file_name"),
+    name = F.concat_ws("_", F.lit(sheet.book), stem(F.col("_group")), part)
+    return number_rows(grouped, sheet.order, "_number", within=["_group"]).select(
+        F.concat(name, F.lit(".xlsx")).alias("file_name"),
         F.col("_group").cast("string").alias("group"),
         F.lit(sheet_no).alias("sheet_no"),
-        F.col("_number").alias("row_no"),
-        row_xml(sheet.fields, F.col("_row")).alias("xml"),
+        (index % max_rows + 2).alias("row_no"),
+        F.struct(*[column.name for column in sheet.fields]).alias(f"values_{sheet_no}"),
     )

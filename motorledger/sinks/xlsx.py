@@ -25,7 +25,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DAY_ZERO = date(1899, 12, 30)
 _FIRST_SERIAL_DATE = date(1900, 3, 1)
 _LARGEST_EXACT_NUMBER = 10**15 - 1
-_PLAIN_ZIP_BYTES = 64 * 2**20
 # Characters that XML cannot carry, and underscores that would read as the format's escape for them.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0B-\x1F\uFFFE\uFFFF_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
 
@@ -45,10 +44,10 @@ _STYLES = (
 )
 
 
-def row_xml(fields: Sequence[StructField], row_no: Column) -> Column:
-    """A sheet row as XML, given its number as text. Nulls get no cell."""
+def row_xml(row: Column, fields: Sequence[StructField], row_no: Column) -> Column:
+    """A struct as the XML of a sheet row, given the row's number as text. Nulls get no cell."""
     cells = [
-        F.concat(F.lit(f'<c r="{_letters(number)}'), row_no, _cell_rest(field))
+        F.concat(F.lit(f'<c r="{_letters(number)}'), row_no, _cell_rest(row[field.name], field))
         for number, field in enumerate(fields, start=1)
     ]
     return F.concat_ws("", F.lit('<row r="'), row_no, F.lit('">'), *cells, F.lit("</row>"))
@@ -62,9 +61,8 @@ def cell_value(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _cell_rest(field: StructField) -> Column:
+def _cell_rest(value: Column, field: StructField) -> Column:
     """A cell from the end of its address on. What a spreadsheet number cannot hold stays text."""
-    value = F.col(field.name)
     text = value.cast("string")
     if isinstance(field.dataType, BooleanType):
         return _stored_value('" t="b">', value.cast("int"))
@@ -97,12 +95,13 @@ def write_partition(
     batches: Iterator[pa.RecordBatch],
     filesystem: FileSystem,
     folder: str,
+    drafts: str,
     headers: Mapping[str, Sequence[str]],
 ) -> Iterator[pa.RecordBatch]:
     """Stream sorted rows of (file name, group, sheet number, XML) into workbooks.
 
-    A workbook gets its name only once it is complete. A repeated task writes the same names again,
-    so retries leave neither partial nor doubled workbooks.
+    A workbook is written in ``drafts``, and moves to ``folder`` once it is complete. A repeated
+    task writes the same names again, so retries leave neither partial nor doubled files there.
 
     Yields:
         The file name, group and size in bytes of each workbook.
@@ -110,7 +109,8 @@ def write_partition(
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     for (file_name, group), book in groupby(rows, itemgetter(0, 1)):
         filesystem.create_dir(folder)
-        draft = f"{folder}/.{uuid.uuid4().hex}"
+        filesystem.create_dir(drafts)
+        draft = f"{drafts}/{uuid.uuid4().hex}"
         with filesystem.open_output_stream(draft, buffer_size=2**20) as stream:
             _write_workbook(stream, headers, map(itemgetter(2, 3), book))
             size = stream.tell()
@@ -142,13 +142,9 @@ def _write_sheet(
     )
     opening = f'{_PROLOGUE}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{titles}</row>'
     pieces = _encoded(chain([opening], rows, ["</sheetData></worksheet>"]))
-    # Some readers reject ZIP64, and it must be chosen up front: look ahead to see if it is needed.
-    ahead = bytearray()
-    while len(ahead) < _PLAIN_ZIP_BYTES and (piece := next(pieces, None)):
-        ahead += piece
-    large = len(ahead) >= _PLAIN_ZIP_BYTES
-    with archive.open(f"xl/worksheets/sheet{sheet_no}.xml", "w", force_zip64=large) as entry:
-        entry.writelines(chain([ahead], pieces))
+    # A full sheet can exceed what a plain ZIP entry holds, and its size is not known in advance.
+    with archive.open(f"xl/worksheets/sheet{sheet_no}.xml", "w", force_zip64=True) as entry:
+        entry.writelines(pieces)
 
 
 def _encoded(texts: Iterator[str]) -> Iterator[bytes]:

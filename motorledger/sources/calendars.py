@@ -12,17 +12,9 @@ from pyspark.sql import functions as F
 from motorledger.functions.dates import date_from_parts
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.scratch import materialize
-from motorledger.schemas import WORK_CALENDAR
 from motorledger.sinks.store import Store
-
-# The headers of a calendar file.
-CALENDAR_HEADERS = {
-    "DIA": "cal_day",
-    "MES": "cal_month",
-    "ANO": "cal_year",
-    "HABIL": "is_working_day",
-    "NOTA": "day_note",
-}
+from motorledger.sources.layouts import WORK_CALENDAR
+from motorledger.sources.xlsx import UNREADABLE
 
 # In these patterns, SEP stands for the file's separator.
 _FIELD = r'(?:"(?:[^"]++|"")*+"(?![^SEP\r\n])|[^SEP\r\n]*+)'
@@ -32,16 +24,13 @@ _RECORD = rf"(?!\z)({_FIELD}(?:SEP{_FIELD})*+)(?:\r\n?|\n|\z)"
 def calendar_lines(files: DataFrame) -> DataFrame:
     """Parse files, given as ``file_name`` and ``content``, into one row per non-empty data line.
 
-    The separator is the first semicolon, comma or tab of the header. ``reason`` says why a line
-    is of no use, and is null for the others.
+    The first line must have all five headers. ``reason`` says why a line is of no use, and is null
+    for the others.
     """
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
-    separator = F.regexp_extract("text", r"\A[^;,\t\r\n]*+([;,\t])", 1)
-    indexes = [F.array_position("header", header).cast("int") - 1 for header in CALENDAR_HEADERS]
+    headers = WORK_CALENDAR.by_header
+    indexes = [F.array_position("header", header).cast("int") - 1 for header in headers]
     lines = (
-        files.select("file_name", text.alias("text"))
-        .withColumn("separator", F.rpad(separator, 1, ","))
-        .withColumn("records", F.regexp_extract_all("text", _pattern(_RECORD)))
+        _with_records(files.select("file_name", "content"))
         .withColumn("header", _fields(F.get("records", 0)))
         .withColumn("indexes", F.array(*indexes))
         .select("file_name", "separator", "indexes", F.posexplode("records").alias("at", "line"))
@@ -49,8 +38,8 @@ def calendar_lines(files: DataFrame) -> DataFrame:
         .withColumn("fields", _fields(F.col("line")))
     )
     values = {
-        name: F.get("fields", F.get("indexes", number)).try_cast(WORK_CALENDAR[name].dataType)
-        for number, name in enumerate(CALENDAR_HEADERS.values())
+        name: F.get("fields", F.get("indexes", number)).try_cast(WORK_CALENDAR.types[name])
+        for number, name in enumerate(headers.values())
     }
     cal_date = date_from_parts(F.col("cal_year"), F.col("cal_month"), F.col("cal_day"))
     reason = F.when(F.array_min("indexes") < 0, "bad_header").when(F.isnull("cal_date"), "bad_date")
@@ -77,6 +66,39 @@ def load_calendars(files: DataFrame, store: Store) -> DataFrame:
     return store.read("calendar")
 
 
+def decode_delimited(files: DataFrame) -> DataFrame:
+    """Decode each file's ``content`` into one block like those of ``decode_sheets``.
+
+    Records are numbered from 1, blank ones included, and the first other one is the header. A file
+    that is not UTF-8 is unreadable.
+    """
+
+    def row(record: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("sheet_row"), _fields(record).alias("cells"))
+
+    filled = F.filter(F.transform("records", row), lambda x: F.exists(x["cells"], F.isnotnull))
+    header = F.coalesce(F.get("filled", 0)["cells"], F.array())
+    width = F.array_max(F.transform(header, lambda text, at: F.when(text.isNotNull(), at + 1)))
+    blocks = _with_records(files).withColumn("filled", filled)
+    return blocks.select(
+        *files.drop("content").columns,
+        F.when(~F.is_valid_utf8(F.col("content").cast("string")), UNREADABLE).alias("problem"),
+        F.slice(header, 1, F.zeroifnull(width)).alias("header"),
+        F.slice("filled", 2, F.size("filled")).alias("rows"),
+    )
+
+
+def _with_records(files: DataFrame) -> DataFrame:
+    """Add ``records`` and the ``separator``: the header's first semicolon, comma or tab."""
+    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
+    separator = F.regexp_extract("text", r"\A[\r\n]*+[^;,\t\r\n]*+([;,\t])", 1)
+    return (
+        files.withColumn("text", text)
+        .withColumn("separator", F.rpad(separator, 1, ","))
+        .withColumn("records", F.regexp_extract_all("text", _pattern(_RECORD)))
+    )
+
+
 def _pattern(template: str) -> Column:
     return F.replace(F.lit(template), F.lit("SEP"), F.col("separator"))
 

@@ -1,13 +1,25 @@
-"""Whole files as rows: from a folder, or from a table that holds their bytes."""
+"""Whole files as rows: from a folder, or from a table that holds their bytes.
+
+Spark's own file sources pass over empty files and names that begin with an underscore, in silence.
+Here the executors list a folder themselves, and fetch only the files that are then asked for.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-# By default a file stream skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "3650000d"
+from motorledger.sinks.folder import Folder, task_filesystem
+
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")}
+)
 
 
 def file_name_of(path: Column | str) -> Column:
@@ -15,18 +27,64 @@ def file_name_of(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """``file_name`` and ``content`` of a file, or of a folder's files that match a glob."""
-    reader = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    files = reader.load(str(path), pathGlobFilter=pattern)
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and the time ``modified_at`` of every file below a folder.
+
+    The subfolders of the second level are shared out among the tasks.
+    """
+    filesystem, root = task_filesystem(Folder(spark, folder).path)
+
+    def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        def inside(entry: dict) -> list[dict]:
+            if not entry["is_folder"]:
+                return [entry]
+            below = FileSelector(f"{root}/{entry['path']}".rstrip("/"), recursive=deep)
+            return [
+                {
+                    "path": found.path.removeprefix(f"{root}/"),
+                    "is_folder": found.type == FileType.Directory,
+                    "modified_at": found.mtime,
+                }
+                for found in filesystem.get_file_info(below)
+            ]
+
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            for parent in [entry] if deep else inside(entry):
+                yield pa.RecordBatch.from_pylist(inside(parent), _ENTRY)
+
+    schema = from_arrow_schema(_ENTRY)
+    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True)).toDF("path", "is_folder")
+    second_level = spread_files(top.mapInArrow(partial(open_folders, deep=False), schema), "path")
+    entries = second_level.mapInArrow(partial(open_folders, deep=True), schema)
+    return entries.where(~F.col("is_folder")).drop("is_folder")
+
+
+def with_content(files: DataFrame, folder: str, path: str = "path") -> DataFrame:
+    """Add the ``content`` of the files that a column names relative to a folder."""
+    filesystem, root = task_filesystem(Folder(files.sparkSession, folder).path)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index, relative in enumerate(batch[path].to_pylist()):
+                with filesystem.open_input_file(f"{root}/{relative}") as file:
+                    content = pa.array([file.read()], pa.binary())
+                yield batch.take([index]).append_column("content", content)
+
+    return files.mapInArrow(fetch, f"{files.schema.toDDL()}, content binary")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``content`` of every file below a folder."""
+    files = with_content(spread_files(list_files(spark, folder), "path"), folder)
     return files.select(file_name_of("path").alias("file_name"), "content")
 
 
-def spread_files(files: DataFrame, *keys: str) -> DataFrame:
-    """Deal files out over all cores, since encoding or decoding costs far more than moving them.
+def spread_files(files: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
+    """Deal files out over all cores, or more ``tasks``: coding costs far more than moving them.
 
     The partition count is stated because adaptive execution sizes tasks by bytes, not by work.
     """
     spark = files.sparkSession
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(spark.sparkContext.defaultParallelism, shuffle_width), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    return files.repartition(max(cores, tasks or shuffle_width), *keys)

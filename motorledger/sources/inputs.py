@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from motorledger.schemas import OPEN_ENDED, SCHEMAS
 from motorledger.session import run_together
+from motorledger.sinks.store import Store
+
+Fact = TypeVar("Fact")
 
 
 class InputError(ValueError):
@@ -22,7 +28,7 @@ class Inputs:
     Each table is opened once, so all outputs of a run see the same files. It is read with its
     declared schema, which would turn an absent column into nulls and so into plausible but wrong
     reports; opening such a table raises ``InputError`` instead. A DataFrame passed by keyword
-    stands in for the table of that name.
+    stands in for the table of that name. The folder may also be a store, such as an import's.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
@@ -31,6 +37,9 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened = {name: rows.to(_schema(name, rows.schema)) for name, rows in tables.items()}
+        self._store = Store(spark, self.folder)
+        self._facts: dict[Callable, object] = {}
+        self._finding_facts = Lock()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -43,9 +52,17 @@ class Inputs:
         """Open tables side by side, so that a job finds a bad one before it writes anything."""
         run_together(self.spark, [partial(getattr, self, name) for name in names])
 
+    def once(self, find: Callable[[Inputs], Fact]) -> Fact:
+        """A small fact about the tables, found by the first plan that needs it and then shared."""
+        with self._finding_facts:
+            if find not in self._facts:
+                self._facts[find] = find(self)
+        return self._facts[find]
+
     def path(self, name: str) -> str:
         """Where a table lies: one Parquet file, or a folder of them."""
-        return f"{self.folder}/{name}.parquet"
+        (path,) = self._store.paths(name) or [f"{self.folder}/{name}.parquet"]
+        return path
 
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
-from motorledger.functions.numbers import whole_number
-from motorledger.schemas import LENDER_DICTIONARY, SCHEMAS, TEXT, data_columns
+from motorledger.functions.numbers import finite_number, whole_number
+from motorledger.schemas import EXTRAS, LENDER_DICTIONARY, SCHEMAS, TEXT, data_columns
 
 OK, BAD_HEADER = "ok", "bad_header"
 
@@ -25,6 +25,8 @@ class SheetLayout:
         by_header: Columns found by their exact header; the leftmost wins if it is repeated.
         by_position: Columns found by their place from 1, since their header is garbled or shared.
         anchors: Headers that must stand at a given place for those positions to be trusted.
+        by_prefix: Columns whose header varies between teams. It is the only one that begins so.
+        optional: Headers that may be absent, which leaves their columns null.
     """
 
     table: str
@@ -32,46 +34,58 @@ class SheetLayout:
     by_header: Mapping[str, str] = field(default_factory=dict)
     by_position: Mapping[int, str] = field(default_factory=dict)
     anchors: Mapping[int, str] = field(default_factory=dict)
+    by_prefix: Mapping[str, str] = field(default_factory=dict)
+    optional: Collection[str] = ()
 
     @property
     def types(self) -> dict[str, DataType]:
-        """The delivered columns with their types, in order. Undeclared ones follow as text."""
+        """The delivered columns with their types, in order."""
         schema = SCHEMAS[self.table]
-        declared = {name: schema[name].dataType for name in data_columns(schema)}
-        return declared | {name: TEXT for name in self.by_header.values() if name not in declared}
+        return {name: schema[name].dataType for name in data_columns(schema)}
+
+    def places(self) -> dict[str, Column]:
+        """Where each column stands in the ``header``, from 1; 0 or null if it is not there."""
+        places = {name: F.lit(place) for place, name in self.by_position.items()}
+        headers = [*self.by_header.items(), *((_only(p), n) for p, n in self.by_prefix.items())]
+        return places | {n: F.array_position("header", text).cast("int") for text, n in headers}
 
     def missing_headers(self) -> Column:
         """The needed headers that are absent or out of place, sorted."""
-        needed = F.lit(list(self.by_header)).cast("array<string>")
-        displaced = [
-            F.when(~F.get("header", place - 1).eqNullSafe(header), header)
-            for place, header in self.anchors.items()
-        ]
-        displaced = F.array_compact(F.array(*displaced).cast("array<string>"))
-        return F.sort_array(F.array_union(F.array_except(needed, "header"), displaced))
+        needed = F.lit([header for header in self.by_header if header not in self.optional])
+        unfit = [F.when(_only(prefix).isNull(), prefix) for prefix in self.by_prefix]
+        for place, header in self.anchors.items():
+            unfit.append(F.when(~F.get("header", place - 1).eqNullSafe(header), header))
+        absent = F.array_except(needed.cast("array<string>"), "header")
+        unfit = F.array_compact(F.array(*unfit).cast("array<string>"))
+        return F.sort_array(F.array_union(absent, unfit))
 
     def mapped_name(self, column_no: Column) -> Column:
         """The table column that the sheet's column at ``column_no`` fills, or null."""
-        text = F.get("header", column_no - 1)
-        leftmost = F.array_position("header", text) == column_no
-        return F.coalesce(
-            *[F.when(column_no == place, name) for place, name in self.by_position.items()],
-            *[F.when(leftmost & (text == header), name) for header, name in self.by_header.items()],
+        return F.coalesce(*[F.when(column_no == at, name) for name, at in self.places().items()])
+
+    def extra_names(self) -> Column:
+        """For each cell of the header, its unique name if no table column takes it, else null."""
+        taken, names = F.array_compact(F.array(*self.places().values())), F.col("header")
+        return F.transform(
+            unique_headers(names), lambda name, at: F.when(~F.array_contains(taken, at + 1), name)
         )
 
-    def typed_rows(self, blocks: DataFrame, *passed: str) -> DataFrame:
+    def typed_rows(self, blocks: DataFrame, *passed: str, extras: bool = False) -> DataFrame:
         """One row per data row: the ``passed`` columns, ``sheet_row`` and the table's columns.
 
-        A cell that does not convert becomes null and is listed in the array ``failed_cells``.
-        Headers are searched once per block, not once per row.
+        A cell that does not convert becomes null and is listed in the array ``failed_cells``. With
+        ``extras``, the filled cells of the other columns follow in a map. Headers are searched once
+        per block, not once per row.
         """
-        index = {name: F.lit(place - 1) for place, name in self.by_position.items()}
-        for header, name in self.by_header.items():
-            index[name] = (F.array_position("header", header) - 1).cast("int")
-        located = blocks.select(*passed, "rows", *[index[name].alias(name) for name in self.types])
-        texts = located.select("*", F.inline("rows")).select(
-            *passed, "sheet_row", *[F.get("cells", name).alias(name) for name in self.types]
-        )
+        index = {name: place - 1 for name, place in self.places().items()}
+        values = [F.get("cells", name).alias(name) for name in self.types]
+        if extras:
+            index[EXTRAS] = self.extra_names()
+            pairs = F.arrays_zip(EXTRAS, "cells")
+            filled = F.filter(pairs, lambda x: x[EXTRAS].isNotNull() & x["cells"].isNotNull())
+            values.append(F.map_from_entries(filled).alias(EXTRAS))
+        located = blocks.select(*passed, "rows", *[at.alias(name) for name, at in index.items()])
+        texts = located.select("*", F.inline("rows")).select(*passed, "sheet_row", *values)
         numbers = {name: kind for name, kind in self.types.items() if kind != TEXT}
         converted = texts.withColumns(
             {f"_{name}": F.col(name) for name in numbers}
@@ -103,7 +117,13 @@ def unique_headers(header: Column) -> Column:
 
 
 def _to_number(text: Column, kind: DataType) -> Column:
-    return whole_number(text, kind) if isinstance(kind, IntegralType) else text.try_cast(kind)
+    return whole_number(text, kind) if isinstance(kind, IntegralType) else finite_number(text)
+
+
+def _only(prefix: str) -> Column:
+    """The header that begins with a prefix, or null unless there is exactly one."""
+    fitting = F.array_distinct(F.filter("header", lambda text: text.startswith(prefix)))
+    return F.when(F.size(fitting) == 1, fitting[0])
 
 
 def _failed_cell(name: str) -> Column:
@@ -187,9 +207,23 @@ SITES = SheetLayout(
 SHOWROOM_ZONES = SheetLayout(
     table="showroom_zones",
     sheet=None,
+    by_header={"SALA REPORTES": "showroom", "TIPO DE MERCADO": "market_type"},
+    by_prefix={"ZONA": "finance_zone"},
+)
+NAME_ALIASES = SheetLayout(
+    table="name_aliases",
+    sheet=None,
+    by_prefix={"TIP": "alias_kind", "VAR": "spelling", "NOM": "canonical"},
+)
+WORK_CALENDAR = SheetLayout(
+    table="work_calendar",
+    sheet=None,
     by_header={
-        "SALA REPORTES": "showroom",
-        "ZONA RCI": "finance_zone",
-        "TIPO DE MERCADO": "market_type",
+        "DIA": "cal_day",
+        "MES": "cal_month",
+        "ANO": "cal_year",
+        "HABIL": "is_working_day",
+        "NOTA": "day_note",
     },
+    optional=("HABIL", "NOTA"),
 )

@@ -11,7 +11,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 from functools import cache, partial, reduce
 from itertools import islice
@@ -29,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNREADABLE, MISSING_SHEET = "unreadable", "missing_sheet"
 ROWS_PER_BLOCK = 1000
+# The limits of the format.
+MAX_ROWS, MAX_COLUMNS = 2**20, 2**14
 
 _CELLS = pa.list_(pa.string())
 _BLOCK = pa.schema(
@@ -43,21 +44,12 @@ _BLOCK = pa.schema(
         "rows": pa.list_(pa.struct({"sheet_row": pa.int32(), "cells": _CELLS})),
     }
 )
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
-def decode_sheets(files: DataFrame, sheet: Column, verbatim: bool = False) -> DataFrame:
+def decode_sheets(
+    files: DataFrame, sheet: Column, verbatim: bool = False, with_rows: bool = True
+) -> DataFrame:
     """Decode one sheet of each workbook into blocks of at most ``ROWS_PER_BLOCK`` data rows.
 
     Blank rows are left out, and the first other row is the header. Every block carries the header,
@@ -68,29 +60,39 @@ def decode_sheets(files: DataFrame, sheet: Column, verbatim: bool = False) -> Da
         files: Workbooks in a binary ``content`` column. Other columns are passed through.
         sheet: The tab's name, or null for the first tab.
         verbatim: Keep blank rows, empty text, and the spaces and tabs around a cell's text.
+        with_rows: Without this, the data rows are read and counted, but not returned.
     """
     passed = F.struct(*[name for name in files.columns if name != "content"]).alias("file")
     work = files.select(passed, sheet.cast("string").alias("sheet"), "content")
     schema = StructType([work.schema["file"], *from_arrow_schema(_BLOCK)])
-    blocks = work.mapInArrow(partial(_decode, verbatim=verbatim), schema)
+    blocks = work.mapInArrow(partial(_decode, verbatim=verbatim, with_rows=with_rows), schema)
     return blocks.select("file.*", *_BLOCK.names)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], verbatim: bool) -> Iterator[pa.RecordBatch]:
+def _decode(batches: Iterator[pa.RecordBatch], **options: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, (sheet, content) in enumerate(zip(batch["sheet"], batch["content"])):
             try:
-                facts, blocks = _read_sheet(content.as_py(), sheet.as_py(), verbatim)
-            except _DAMAGE:
-                facts, blocks = {"problem": UNREADABLE}, []
-            for block_no, rows in enumerate(blocks or [pa.array([[]], _BLOCK.types[-1])]):
-                head = pa.RecordBatch.from_pylist([{**facts, "block_no": block_no}], _BLOCK)
-                columns = [batch["file"].take([index]), *head.columns[:-1], rows]
-                yield pa.record_batch(columns, names=["file", *_BLOCK.names])
-
-
-def _read_sheet(content: bytes, wanted: str | None, verbatim: bool) -> tuple[dict, list[pa.Array]]:
-    """The facts and row blocks of one sheet, whose size the format limits to 2^20 rows."""
+                blocks = _blocks(*_read_sheet(content.as_py(), sheet.as_py(), **options))
+            except Exception:
+                # The bytes are in memory, so any failure, in any codec, is the file's fault.
+                blocks = _blocks({"problem": UNREADABLE}, [])
+            for block in blocks:
+                yield block.add_column(0, "file", batch["file"].take([index]))
+
+
+def _blocks(facts: dict, row_blocks: list[pa.Array]) -> list[pa.RecordBatch]:
+    head = pa.RecordBatch.from_pylist([facts], _BLOCK).columns[1:-1]
+    return [
+        pa.record_batch([[block_no], *head, rows], schema=_BLOCK)
+        for block_no, rows in enumerate(row_blocks or [[[]]])
+    ]
+
+
+def _read_sheet(
+    content: bytes, wanted: str | None, verbatim: bool, with_rows: bool
+) -> tuple[dict, list[pa.Array]]:
+    """The facts and row blocks of one sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = dict(_relationships(archive, "").values())["officeDocument"]
         links = _relationships(archive, workbook)
@@ -109,8 +111,9 @@ def _read_sheet(content: bytes, wanted: str | None, verbatim: bool) -> tuple[dic
         header_row, header = next(rows, (None, []))
         blocks, data_rows = [], 0
         while block := list(islice(rows, ROWS_PER_BLOCK)):
-            blocks.append(pa.array([block], _BLOCK.types[-1]))
             data_rows += len(block)
+            if with_rows:
+                blocks.append(pa.array([block], _BLOCK.types[-1]))
     facts = {"sheet_name": name, "sheet_no": list(tabs).index(name) + 1, "data_rows": data_rows}
     return {**facts, "header_row": header_row, "header": header}, blocks
 
@@ -157,6 +160,8 @@ def _rows(
                 text = text.strip(" \t") or None
             if text is not None:
                 cells[column] = text
+        if not 0 < number <= MAX_ROWS or max(cells, default=0) > MAX_COLUMNS:
+            raise ValueError(f"row {number} lies outside a sheet")
         if cells or verbatim:
             yield number, list(map(cells.get, range(1, max(cells, default=0) + 1)))
 

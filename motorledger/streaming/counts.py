@@ -2,16 +2,22 @@
 
 Each batch is counted and then merged with the stored counts of the months that it touches. The
 stored table is the only state, and all other months stay as they are.
+
+Counts are stored per file. A file may thus span batches, files may arrive in any order, and a newer
+one retracts its predecessor's counts even if it has no row of its own in the market.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motorledger.functions.flags import is_financed
 from motorledger.operators.grouping import count_by, sum_units
+from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.plans.aliases import alias_brands
@@ -23,12 +29,13 @@ from motorledger.plans.registrations import (
     with_vehicle_date,
 )
 from motorledger.settings import DEFAULTS, Settings
-from motorledger.sinks.store import Release, Store, among_months, months_in
+from motorledger.sinks.store import Months, Release, Store, among_months, months_in
 from motorledger.sources.inputs import Inputs
 from motorledger.streaming.runner import start_updates
 
 FILE_COUNTS = "lender_counts_by_file"
 WEEKS, LATE_ROWS = "weekly_zone_counts", "late_registrations"
+_FILE_WEEKS = "weekly_counts_by_file"
 _LENDER_KEYS = ("brand", "lender", "finance_type", "financed")
 _WEEK_KEYS = ("week_start", "sales_zone")
 
@@ -40,22 +47,13 @@ def refresh_lender_counts(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the counts behind ``lender_counts`` current, with files arriving in any order.
-
-    Counts are stored per file. A file may thus span batches, and a newer one retracts its
-    predecessor's counts even if it has no row of its own in the market.
-    """
+    """Keep the counts behind ``lender_counts`` current."""
     keys = ("src_file", "in_market", *_LENDER_KEYS)
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
         rows = classify_financing(alias_brands(batch, inputs.name_aliases), inputs.creditors)
         arrived = count_by(rows.withColumn("in_market", in_market(settings)), *keys)
-        arrived = materialize(with_file_dates(arrived).drop("file_date"), store.spark)
-        stored = release.read_like(FILE_COUNTS, arrived, months_in(arrived, "file_month"))
-        standing = drop_replaced(stack(stored, arrived, rank_column="is_new").drop("file_month"))
-        changed = months_in(standing.where(F.col("is_new") == 1), "file_month")
-        counts = sum_units(standing.where(among_months("file_month", changed)), "file_month", *keys)
-        release.replace_months(FILE_COUNTS, counts, "file_month", changed)
+        _merge_file_counts(arrived, release, FILE_COUNTS, ["units"])
 
     return start_updates(registrations, store, apply_batch, interval)
 
@@ -71,25 +69,23 @@ def count_weeks(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``weekly_zone_counts`` current from a stream of rows that are never replaced.
+    """Keep ``weekly_zone_counts`` current.
 
     A row is late if it is older than the lookback on the date of its file. It still counts in its
-    own week, and is also listed in ``late_registrations``.
+    own week, and is also listed in ``late_registrations`` until its file is replaced.
     """
     is_late = F.datediff("file_date", "reg_date") > settings.lookback_days
-    rows = (
-        with_vehicle_date(with_file_dates(registrations))
-        .where(in_market(settings) & F.isnotnull("reg_date"))
-        .select(
-            "src_row",
-            "src_file",
-            "vehicle_id",
-            "reg_date",
-            F.date_sub("reg_date", F.weekday("reg_date")).alias("week_start"),
-            F.upper("sales_zone").alias("sales_zone"),
-            is_financed().alias("is_financed"),
-            is_late.alias("is_late"),
-        )
+    monday = F.date_sub("reg_date", F.weekday("reg_date"))
+    rows = with_vehicle_date(with_file_dates(registrations)).select(
+        "src_row",
+        "src_file",
+        "file_month",
+        "vehicle_id",
+        "reg_date",
+        F.when(in_market(settings), monday).alias("week_start"),
+        F.upper("sales_zone").alias("sales_zone"),
+        is_financed().alias("is_financed"),
+        is_late.alias("is_late"),
     )
     measures = {
         "units": F.count("*"),
@@ -99,11 +95,42 @@ def count_weeks(
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
         batch = materialize(batch, store.spark)
-        release.append(LATE_ROWS, batch.where("is_late").drop("is_late"))
-        arrived = batch.groupBy(*_WEEK_KEYS).agg(*[v.alias(name) for name, v in measures.items()])
-        months = months_in(batch, "week_start")
-        merged = stack(release.read_like(WEEKS, arrived, months), arrived).groupBy(*_WEEK_KEYS)
-        weeks = merged.agg(*[F.sum(name).alias(name) for name in measures])
-        release.replace_months(WEEKS, weeks, "week_start", months)
+        per_file = batch.groupBy("src_file", *_WEEK_KEYS)
+        arrived = per_file.agg(*[value.alias(name) for name, value in measures.items()])
+        changed, before, after = _merge_file_counts(arrived, release, _FILE_WEEKS, measures)
+
+        late = batch.where(F.col("is_late") & F.isnotnull("week_start")).drop("is_late")
+        late = stack(release.read_like(LATE_ROWS, late, changed), late)
+        late = lookup(late, after.select("src_file").distinct(), "src_file", "left_semi")
+        release.replace_months(LATE_ROWS, late, "file_month", changed)
+
+        retracted = before.withColumns({name: -F.col(name) for name in measures})
+        moves = stack(after, retracted).select(*_WEEK_KEYS, *measures).dropna(subset="week_start")
+        months = months_in(moves, "week_start")
+        weeks = _add_up(stack(release.read_like(WEEKS, moves, months), moves), measures)
+        release.replace_months(WEEKS, weeks.where(F.col("units") > 0), "week_start", months)
 
     return start_updates(rows, store, apply_batch, interval)
+
+
+def _merge_file_counts(
+    arrived: DataFrame, release: Release, name: str, measures: Collection[str]
+) -> tuple[Months, DataFrame, DataFrame]:
+    """Add counts by ``src_file`` to a stored table, and drop those of replaced files.
+
+    Returns:
+        The file months that changed, and their counts before and after.
+    """
+    arrived = materialize(with_file_dates(arrived).drop("file_date"), release.spark)
+    stored = release.read_like(name, arrived, months_in(arrived, "file_month"))
+    standing = drop_replaced(stack(stored, arrived, rank_column="is_new").drop("file_month"))
+    changed = months_in(standing.where(F.col("is_new") == 1), "file_month")
+    in_changed = among_months("file_month", changed)
+    counts = _add_up(standing.where(in_changed).select(*arrived.columns), measures)
+    after = release.replace_months(name, counts, "file_month", changed)
+    return changed, stored.where(in_changed), after
+
+
+def _add_up(counts: DataFrame, measures: Collection[str]) -> DataFrame:
+    keys = counts.drop(*measures).columns
+    return counts.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motorledger.functions.text import compact_key
-from motorledger.jobs.landing import land_files
+from motorledger.jobs.landing import land_files, unseen_files
 from motorledger.operators.joins import lookup, not_yet_in
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.sinks.store import Release, Store
 from motorledger.sources.inbox import Inbox
 from motorledger.sources.layouts import DEALER_SALES, OK, REGISTRATIONS
-from motorledger.streaming.runner import start_updates
+from motorledger.streaming.runner import start_query
 
 TOTALS = "office_totals"
 _VEHICLES = "office_vehicles"
@@ -26,19 +26,25 @@ _NO_TOTALS = (
 )
 
 
-def watch_inbox(
-    inbox: Inbox, store: Store, files_per_batch: int | None = None, interval: str | None = None
-) -> StreamingQuery:
+def watch_inbox(inbox: Inbox, store: Store, interval: str | None = None) -> StreamingQuery:
     """Land every arriving workbook exactly once, and keep ``office_totals`` current.
 
     The store is a landing store (see ``motorledger.jobs.landing``). A rejected file goes to its
     quarantine and does not stop the stream.
+
+    Spark's file source would miss some files, and hold every path that it has ever seen in one
+    process. Instead, each batch is the files that the stored ``files`` table lacks. That is decided
+    on names and times, and only those files are opened.
     """
 
-    def apply_batch(files: DataFrame, release: Release) -> None:
-        _add_to_totals(land_files(files.unionByName(inbox.empty_files()), release), release)
+    def land_new_files(tick: DataFrame, batch_id: int) -> None:
+        new = materialize(unseen_files(inbox.files(), store))
+        if not new.isEmpty():
+            with store.release() as release:
+                _add_to_totals(land_files(inbox.fetch(new), release), release)
 
-    return start_updates(inbox.watch(files_per_batch), store, apply_batch, interval)
+    ticks = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return start_query(ticks, store, land_new_files, interval)
 
 
 def office_totals(store: Store) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from motorledger.schemas import SCHEMAS
 from motorledger.sinks.store import Release, Store
-from motorledger.sources.files import ANY_FILE_AGE
+
+# By default a file stream skips files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = "3650000d"
 
 
 def stream_table(
@@ -53,11 +55,18 @@ def start_updates(
         with store.release(batch_id=batch_id) as release:
             apply_batch(batch, release)
 
+    return start_query(stream, store, apply_once, interval)
+
+
+def start_query(
+    stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
+    """Start a query that hands over each batch and its number, with its progress in the store."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder.path}/_progress")
-        .foreachBatch(apply_once)
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )

@@ -1,4 +1,7 @@
-"""Feeds that announce something once, although overlapping extracts repeat it many times."""
+"""Feeds that announce something once, although overlapping extracts repeat it many times.
+
+What has been seen is never forgotten, so it is kept in stored tables and not in the stream's state.
+"""
 
 from __future__ import annotations
 
@@ -9,60 +12,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, first_per_key
+from motorledger.operators.joins import not_yet_in
 from motorledger.operators.scratch import materialize
 from motorledger.operators.stacking import stack
 from motorledger.plans.lenders import without_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
 from motorledger.session import run_together
-from motorledger.sinks.store import Release, Store
+from motorledger.sinks.store import Release, Store, gather_months, months_in
 from motorledger.streaming.runner import start_updates
 
 FEED, SET_ASIDE = "first_sightings", "unidentified_registrations"
 ALERTS, VEHICLE_COUNTS = "unmapped_alerts", "unmapped_vehicle_counts"
+SEEN_VEHICLES = "unmapped_vehicles"
 THRESHOLDS = (3, 10, 100, 1000)
 
 
-def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
-    """Emit each key once, in the batch where it first appears, with its lowest ``src_row`` there.
-
-    ``dropDuplicates`` would pick any row of that batch. This aggregate picks the first, and also
-    remembers the times of the key's first and last batch: they are equal only while it is new.
-    Batch times are saved with the progress, so a replayed batch emits the same rows.
-    """
-    row = F.struct(*[name for name in stream.columns if name not in keys])
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min_by(row, "src_row").alias("_first"),
-            (F.min("_batch") == F.max("_batch")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select(*keys, "_first.*")
-    )
-
-
 def announce_registrations(
     registrations: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Append each registration, known by vehicle and date, to ``first_sightings`` exactly once.
 
     Rows that lack either go to ``unidentified_registrations``. Later corrections change nothing.
+    The feed is split by month, and a batch is checked only against the months of its own rows.
     """
     keys = ("vehicle_key", "reg_date")
     rows = with_vehicle_date(registrations).select(
         *keys, "src_row", "src_file", "brand", "lien_1", "creditor_id"
     )
     identified = F.isnotnull("vehicle_key") & F.isnotnull("reg_date")
-    stream = first_arrivals(rows.where(identified), *keys).unionByName(rows.where(~identified))
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
         batch = materialize(batch, store.spark)
-        tables = {FEED: batch.where(identified), SET_ASIDE: batch.where(~identified)}
-        run_together(store.spark, [partial(release.append, *table) for table in tables.items()])
+        offered = batch.where(identified)
+        announced = release.read_like(FEED, offered, months_in(offered, "reg_date"))
+        new = first_per_key(not_yet_in(offered, announced, keys), *keys)
+        writes = [
+            partial(release.append, FEED, gather_months(new, "reg_date"), "reg_date"),
+            partial(release.append, SET_ASIDE, batch.where(~identified)),
+        ]
+        run_together(store.spark, writes)
 
-    return start_updates(stream, store, apply_batch, interval)
+    return start_updates(rows, store, apply_batch, interval)
 
 
 def alert_on_unmapped(
@@ -74,7 +65,7 @@ def alert_on_unmapped(
 ) -> StreamingQuery:
     """Append to ``unmapped_alerts`` whenever an unnamed creditor's vehicles reach a threshold.
 
-    The state is keyed by creditor and vehicle, so a large creditor is spread over all tasks. Only
+    Repeats are found by creditor and vehicle, so a large creditor is spread over all tasks. Only
     as many of its new vehicles as the highest threshold can raise an alert, and only those are
     brought together to be ranked. All of them are counted.
     """
@@ -82,7 +73,9 @@ def alert_on_unmapped(
     rows = with_vehicle_date(registrations).select(*keys, "src_row", "src_file").dropna(subset=keys)
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
-        vehicles = materialize(batch, store.spark)
+        offered = materialize(first_per_key(batch, *keys), store.spark)
+        unseen = not_yet_in(offered, release.read_like(SEEN_VEHICLES, offered), keys)
+        vehicles = release.append(SEEN_VEHICLES, unseen)
         arrived = count_by(vehicles, "creditor_id", name="vehicles")
         before = release.read_like(VEHICLE_COUNTS, arrived)
         place = F.row_number().over(Window.partitionBy("creditor_id").orderBy("src_row"))
@@ -102,5 +95,4 @@ def alert_on_unmapped(
         ]
         run_together(store.spark, writes)
 
-    stream = first_arrivals(without_creditor_name(rows, creditors), *keys)
-    return start_updates(stream, store, apply_batch, interval)
+    return start_updates(without_creditor_name(rows, creditors), store, apply_batch, interval)

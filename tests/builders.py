@@ -49,9 +49,9 @@ def records(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
-def zipped(parts: dict[str, str]) -> bytes:
+def zipped(parts: dict[str, str], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, text in parts.items():
             archive.writestr(name, text)
     return buffer.getvalue()
@@ -113,6 +113,15 @@ def workbook_of(layout: SheetLayout, rows: list[dict]) -> bytes:
     return workbook({layout.sheet or "Hoja1": grid_of(layout, rows)})
 
 
+def hostile_workbooks(sheet: str) -> list[bytes]:
+    """Made-up damage: a row far beyond a sheet's last, and a broken member in a rare codec."""
+    parts = workbook_parts({sheet: "<row><c><v>1</v></c></row>"})
+    rare = bytearray(zipped(parts, zipfile.ZIP_LZMA))
+    rare[70:90] = b"\xff" * 20
+    beyond = workbook_parts({sheet: '<row r="3000000000"><c><v>1</v></c></row>'})
+    return [zipped(beyond), bytes(rare)]
+
+
 def put(path: Path, content: bytes) -> Path:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content)

@@ -38,7 +38,8 @@ def read_tabs(content: bytes) -> dict[str, Rows] | None:
         kind, value = cell.getAttribute("t"), text_in(cell, "v")
         by_kind = {"e": "", "b": str(value == "1").upper(), "inlineStr": text_in(cell, "t")}
         text = text_in(shared[int(value)], "t") if kind == "s" else by_kind.get(kind, value)
-        return text.replace("_x0041_", "A").strip(" \t") or None
+        text = re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), text)
+        return text.strip(" \t") or None
 
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
     shared = elements("xl/sharedStrings.xml", "si") if has_strings else []

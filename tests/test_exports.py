@@ -1,6 +1,8 @@
 """Workbooks and flat files hold exactly the rows that went in."""
 
-from datetime import date
+import os
+from collections import defaultdict
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,16 +11,65 @@ from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from motorledger.jobs import exports
+from motorledger.jobs.lien_ledger import lien_ledger_job
 from motorledger.sinks.flat_files import read_ordered_csv, write_ordered_csv
 from motorledger.sinks.workbooks import Sheet, name_stem, read_workbooks, write_workbooks
 from motorledger.sinks.xlsx import write_partition
 from tests.awkward import ODD_TEXT
+from tests.builders import records
 from tests.comparing import assert_same_rows, defined, in_order, rows_of
 from tests.plain_workbooks import read_tabs
 
 TEXTS = [*ODD_TEXT, "007", "a\r\nb", "c\rd", "\\", '\\"', '""', "#x", "=1+1"]
 TEXTS += ["\x01\x0b", "_x0041\x02"]
 
+# Per book and tab: the table and the dashboards' headers.
+DETAIL = (
+    "src_row,src_file,ID_VEHICULO,ANO_MATRICULA,MES_MATRICULA,DIA MI,MARCA,LINEA,FAMILIA,MTM,"
+    "COMBUSTIBLE,SERVICIO,SEGMENTO,DEPARTAMENTO,ZONA,NIVEL_EMISIONES,MUNICIPIO,{},LEASING,ACREEDOR,"
+    "NIT_LEASING,MODELO,CILINDRAJE,COLOR,OBSERVACIONES,FC,"
+)
+CHECKED = (
+    "FC,MARCA,ZONA,{},ENTIDAD.QUE.FINANCIA.VAL.PRENDA,PRENDA1,TIPO.DE.FINANCIACION.VAL.PRENDA,"
+    "CANTIDAD"
+)
+TABS = {
+    ("enriched", "data"): (
+        "enriched_registrations",
+        DETAIL.format("PRENDA2") + "ENTIDAD FINAL,NOM_ENTITY,TIPO_FINC,PRENDA1,"
+        "SALA INFORME DIARIO,COD_BIR,Nombre Sitio,Pais,Ciudad,LONGITUDE,LATITUDE",
+    ),
+    ("ledger", "Prendas"): (
+        "lien_ledger",
+        "ANO_MATRICULA,MES_MATRICULA,MARCA,NIT,ID_VEHICULO,ENTIDAD.FINAL.VF",
+    ),
+    ("consolidated", "Prendas"): (
+        "consolidated_liens",
+        DETAIL.format("PRENDA...24,PRENDA...46") + "route,NIT,ENTIDAD.FINAL.VF",
+    ),
+    ("creditor_audit", "val_acreedor"): ("unmapped_creditors", "ACREEDOR,FC,n"),
+    ("period_brand", "mysheet"): (
+        "brand_by_period",
+        "FC,MARCA,ZONA,FAMILIA,NOM_ENTITY,PRENDA1,MTM,CANTIDAD",
+    ),
+    ("lien_extract", "mysheet"): (
+        "lien_extract",
+        "src_row,NIT,ID_VEHICULO,NOM_ENTITY,AÑO_MATRICULA,MES_MATRICULA,MARCA,FC,MTM",
+    ),
+    ("sales_check", "mysheet"): (
+        "recent_dealer_sales",
+        "src_row,src_file,CONSECUTIVO,VIN,ANO_IMMAT,MES MI,MARCA,FAMILIA,ZONA,SALA INFORME DIARIO,"
+        "CONCESIONARIO INFORME DIARIO,COD_BIR,CANAL,SALA.INFORME.DIARIO,"
+        "CONCESIONARIO.INFORME.DIARIO,MES_MI",
+    ),
+    ("sales_check", "conces"): (
+        "vehicle_lender",
+        "ID_VEHICULO,src_row,ENTIDAD FINAL_VF,PRENDA1,FAMILIA,FC,NOM_ENTITY",
+    ),
+    ("sales_check", "by family"): ("liens_by_family", CHECKED.format("FAMILIA")),
+    ("sales_check", "by dealer"): ("liens_by_dealer", CHECKED.format("CONCESIONARIO")),
+}
+
 
 def test_workbook_round_trip_keeps_every_value(spark, store):
     rows = [(text, None, None, None, None) for text in [*TEXTS, "long " * 9000]] + [
@@ -52,9 +103,10 @@ def test_a_large_group_continues_in_further_workbooks(spark, store, output_dir):
 def test_a_retried_task_leaves_one_complete_workbook(tmp_path):
     row = '<row r="2"><c r="A2"><v>1</v></c></row>'
     batch = pa.record_batch([["a.xlsx"], ["a"], [1], [row]], ["file", "group", "sheet_no", "xml"])
+    folders = f"{tmp_path}/delivered", f"{tmp_path}/drafts"
 
     def attempt(batches):
-        return list(write_partition(batches, LocalFileSystem(), str(tmp_path), {"tab": ["n"]}))
+        return list(write_partition(batches, LocalFileSystem(), *folders, {"tab": ["n"]}))
 
     def lost_executor():
         yield batch
@@ -62,10 +114,10 @@ def test_a_retried_task_leaves_one_complete_workbook(tmp_path):
 
     with pytest.raises(ConnectionError):
         attempt(lost_executor())
-    assert not list(tmp_path.glob("*.xlsx"))
+    assert not os.listdir(folders[0])
     attempt([batch])
     attempt([batch])
-    (file,) = tmp_path.glob("*.xlsx")
+    (file,) = Path(folders[0]).iterdir()
     assert read_tabs(file.read_bytes()) == {"tab": [(1, ["n"]), (2, ["1"])]}
 
 
@@ -88,29 +140,73 @@ def test_each_dealer_gets_its_own_workbooks(spark, on_all_inputs):
     on_all_inputs(check)
 
 
+def typed(text, kind):
+    """A cell's text as a value. The plain reader trims text, and takes empty text for null."""
+    if text is None or kind == pa.string():
+        return text
+    if kind != pa.date32():
+        return float(text) if kind == pa.float64() else int(text)
+    return date.fromisoformat(text) if "-" in text else date(1899, 12, 30) + timedelta(int(text))
+
+
+def month_of(row):
+    year, month = (row.get(f"reg_{part}", row.get(f"sale_{part}")) for part in ("year", "month"))
+    if {"report_date", "reg_date"} & row.keys():
+        return str(row.get("report_date", row.get("reg_date")) or "undated")[:7]
+    exists = year in range(1000, 10_000) and month in range(1, 13)
+    return f"{year}-{month:02d}" if exists else "undated"
+
+
 @pytest.mark.parametrize(
-    ("export", "tables"),
+    ("export", "books"),
     [
-        (exports.export_enriched_workbooks, "enriched_registrations"),
-        (exports.export_ledger_workbooks, "lien_ledger consolidated_liens"),
-        (
-            exports.export_period_workbooks,
-            "unmapped_creditors brand_by_period lien_extract recent_dealer_sales vehicle_lender "
-            "liens_by_family liens_by_dealer",
-        ),
+        (exports.export_enriched_workbooks, "enriched"),
+        (exports.export_ledger_workbooks, "ledger consolidated"),
+        (exports.export_period_workbooks, "creditor_audit period_brand lien_extract sales_check"),
     ],
 )
-def test_detail_workbooks_hold_every_filled_cell(spark, awkward_dir, output_dir, export, tables):
+def test_workbooks_hold_every_value_in_its_place(spark, awkward_dir, output_dir, export, books):
     manifest = export(spark, awkward_dir, output_dir)
-    files = list(Path(output_dir).rglob("*.xlsx"))
-    listed = sorted((file.name, file.stat().st_size) for file in files)
-    assert rows_of(manifest, "file_name", "bytes") == listed
-    sheets = [rows for file in files for rows in read_tabs(file.read_bytes()).values()]
-    assert all(len(set(rows[0][1])) == len(rows[0][1]) for rows in sheets)
-    cells = [cell for rows in sheets for _, row in rows[1:] for cell in row if cell]
-    rows = [row for name in tables.split() for row in defined(name, awkward_dir).to_pylist()]
-    values = [str(value) for row in rows for value in row.values() if value is not None]
-    assert len(cells) == sum(text.strip(" \t") != "" for text in values)
+    files = sorted(Path(output_dir, "current", export.__name__.removeprefix("export_")).iterdir())
+    assert rows_of(manifest, "file_name", "bytes") == [(f.name, f.stat().st_size) for f in files]
+    expected_files = set()
+    for (book, tab), (name, header) in TABS.items():
+        if book not in books.split():
+            continue
+        table, months = defined(name, awkward_dir), defaultdict(list)
+        order = ["src_row"] if "src_row" in table.column_names else table.column_names
+        for row in table.sort_by([(column, "ascending") for column in order]).to_pylist():
+            values = [v.strip(" \t") or None if isinstance(v, str) else v for v in row.values()]
+            months[f"{book}_{month_of(row)}_000001.xlsx"].append(values)
+        expected_files |= months.keys()
+        for file in (file for file in files if file.name.startswith(book)):
+            tabs = read_tabs(file.read_bytes())
+            assert list(tabs) == [other for of_book, other in TABS if of_book == book]
+            assert tabs[tab][0] == (1, header.split(","))
+            padded = (cells + [None] * table.num_columns for _, cells in tabs[tab][1:])
+            found = [list(map(typed, cells, table.schema.types)) for cells in padded]
+            filled = [row for row in months[file.name] if set(row) != {None}]
+            assert list(map(repr, found)) == list(map(repr, filled))
+    assert {file.name for file in files} == expected_files
+
+
+def test_an_export_delivers_the_published_tables(spark, inputs_of, tmp_path, output_dir):
+    history = records("vehicle_id reg_year reg_month", ("V", 2019, 7))
+    lien_ledger_job(spark, inputs_of(lien_history=history), str(tmp_path / "lien_ledger_job"))
+    exports.export_ledger_workbooks(spark, str(tmp_path), output_dir)
+    (file,) = Path(output_dir, "current", "ledger_workbooks").iterdir()
+    assert read_tabs(file.read_bytes())["Prendas"][1] == (2, ["2019", "7", None, None, "V"])
+
+
+def test_the_fixed_folder_holds_only_the_last_finished_run(spark, inputs_of, store, output_dir):
+    with pytest.raises(ConnectionError), store.release() as release:
+        write_ordered_csv(spark.range(1), release.deliver_files("municipality_daily"), ["id"])
+        raise ConnectionError
+    for brand in ("OLD", "NEW"):
+        folder = inputs_of(registrations=[{"brand": brand}])
+        exports.publish_sorted_report(spark, folder, output_dir)
+    (file,) = Path(output_dir, "current", "municipality_daily").iterdir()
+    assert file.read_text().splitlines()[1:] == ["2021-03-04,NEW,,,,1"]
 
 
 def test_flat_files_keep_order_and_every_value(spark, output_dir, configured):

@@ -2,18 +2,26 @@
 
 import csv
 import io
+import os
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from motorledger.jobs.importing import import_raw_files, import_workbooks
-from motorledger.plans.daily import enriched_registrations, site_daily
+from motorledger import cli
+from motorledger.jobs.importing import import_drive, import_raw_files
+from motorledger.plans.registrations import current_registrations
+from motorledger.quality.registrations import distinct_registrations
 from motorledger.settings import DEFAULTS
+from motorledger.sinks.store import Store
 from motorledger.sources import layouts
 from motorledger.sources.calendars import calendar_lines, load_calendars
+from motorledger.sources.inbox import Inbox
 from motorledger.sources.inputs import InputError, Inputs
 from tests.builders import grid_of, put, records, workbook, workbook_of
 from tests.comparing import rows_of
+from tests.plain_workbooks import read_tabs
 
 FILES = "file_name string, content binary"
 
@@ -52,55 +60,84 @@ def test_first_line_wins_and_undated_lines_are_set_aside(spark, store):
     ]
 
 
-def test_a_file_that_does_not_fit_stops_the_import(spark):
-    files = spark.createDataFrame([("z.xlsx", workbook({"Hoja": [["SALA REPORTES"]]}))], FILES)
-    with pytest.raises(InputError, match="z.xlsx: bad_header TIPO DE MERCADO"):
-        import_workbooks(files, layouts.SHOWROOM_ZONES)
-
-
-def test_raw_files_run_through_to_a_report(spark, tmp_path):
-    raw, tables = tmp_path / "raw", str(tmp_path / "tables")
+@pytest.fixture
+def raw_dir(tmp_path) -> Path:
+    """A team's drive with one vehicle, sent in several files, and some files that are no use."""
     columns = "vehicle_id reg_year reg_month reg_day brand market_class lien_1 creditor_id"
-    rows = records(columns, ("V 1", 2022, 3, 4, "RENO", "VP", "SI", "8.6E2"))
-    lenders = records("tax_id entity", (860, "Banco A"))
+    rows = records(columns, ("V 1", 2022, 2, 4, "RENAULT", "VP", "SI", "8.6E2"))
+    header, row = grid_of(layouts.REGISTRATIONS, rows)
+    history = ["NIT", "MARCA", "ENTIDAD FINAL", "MES INSCRIPCION PRENDA", "CONSECUTIVO"]
+    history = [[*history, "AÑO INSCRIPCION PRENDA"], ["8.6E2", "KIA", "Antes", "07", "H", 2019]]
+    sites = records("site_id longitude latitude", ("01", "-74,1", "4.5"), ("02", "NaN", "1e999"))
     contents = {
-        "registrations/15.032022.xlsx": workbook_of(layouts.REGISTRATIONS, rows),
-        "registrations/31.032022.xlsx": workbook_of(layouts.REGISTRATIONS, rows * 2),
-        "registrations/last year.xlsx": workbook({"Any": grid_of(layouts.REGISTRATIONS, rows)}),
-        "registrations/~$31.032022.xlsx": b"lock",
-        "lien_history/past.xlsx": workbook_of(layouts.LIEN_HISTORY, [{"tax_id": 860}]),
-        "lenders/all.xlsx": workbook(
-            {x.sheet: grid_of(x, lenders) for x in (layouts.CREDITORS, layouts.LESSORS)}
-        ),
-        "sites/sites.xlsx": workbook_of(layouts.SITES, [{"site_id": "01", "latitude": "4.5"}]),
-        "showroom_zones/zones.xlsx": workbook_of(layouts.SHOWROOM_ZONES, [{"showroom": "x"}]),
-        "work_calendar/days.csv": b"DIA;MES;ANO;HABIL;NOTA\n4;3;2022;1;\n",
-        "name_aliases/own.csv": b"alias_kind,spelling,canonical\r\nbrand,RENO,RENAULT\r\n",
+        "registrations/15-Feb.xlsx": workbook_of(layouts.REGISTRATIONS, rows),
+        "registrations/a/28-Feb.xlsx": workbook_of(layouts.REGISTRATIONS, rows),
+        "registrations/_b/28-Feb.xlsx": workbook_of(layouts.REGISTRATIONS, rows),
+        "registrations/registros.xlsx": workbook({"Any": [[*header, "MARCA"], [*row, "again"]]}),
+        "registrations/28.022022_v2.xlsx": b"cut off",
+        "lien_history/_past.xlsx": workbook({"Prenda MI": history}),
+        "lenders/all.xlsx": workbook_of(layouts.CREDITORS, [{"tax_id": 860, "entity": "Banco A"}]),
+        "sites/sites.xlsx": workbook_of(layouts.SITES, sites),
+        "showroom_zones/z.xlsx": workbook({"Hoja": [["SALA REPORTES", "ZONA A", "ZONA B"]]}),
+        "work_calendar/days.csv": b"\nDIA;MES;N.\xc2\xba CICLO;ANO\n\n4;2;007;2022\nTOTAL",
+        "notes/readme.txt": b"",
     }
     for year in (2022, 2021):
         sale = records("vehicle_id showroom site_id", ("V1", f"sala {year}", "01"))
         contents[f"dealer_sales/{year}.xlsx"] = workbook_of(layouts.DEALER_SALES, sale)
     for path, content in contents.items():
-        put(raw / path, content)
-
-    sizes = dict(rows_of(import_raw_files(spark, str(raw), tables)))
-    assert (len(sizes), sizes["registrations"], sizes["name_aliases"]) == (9, 4, 5)
-    report = site_daily(Inputs(spark, tables), DEFAULTS)
-    found = rows_of(report, "lender", "showroom", "latitude", "units", "is_working_day")
-    assert found == [("Banco A", "SALA 2021", 4.5, 3, 1)]
-    assert "other_extra_45" in enriched_registrations(Inputs(spark, tables), DEFAULTS).columns
-
-
-def test_unknown_columns_are_carried_along_under_unique_names(spark):
-    header, row = grid_of(layouts.SITES, [{"city": "first"}])
-    grid = [[*header, "Ciudad", None, "Año", "AÑO"], [*row, "second", "untitled", "a", "b"]]
-    files = spark.createDataFrame([("s.xlsx", workbook({layouts.SITES.sheet: grid}))], FILES)
-    site = import_workbooks(files, layouts.SITES).first().asDict()
-    assert {name: value for name, value in site.items() if value} == {
-        "src_row": 2,
-        "city": "first",
-        "other_ciudad_7": "second",
-        "other_8": "untitled",
-        "other_ano": "b",
-        "other_ano_": "a",
-    }
+        put(tmp_path / "raw" / path, content)
+    return tmp_path / "raw"
+
+
+def test_raw_files_run_through_to_the_dashboards_twice(spark, raw_dir, output_dir):
+    delivered = Path(output_dir, "current", "dashboards")
+    run = ["raw_files_to_dashboards", str(raw_dir), output_dir, "--as-of", "2022-06-15"]
+    listings = []
+    # The second file of March withdraws the only row of January.
+    for name, month in [("10.032022.xlsx", 1), ("20-mar.xlsx", 2)]:
+        rows = records("reg_year reg_month", (2022, month))
+        put(raw_dir / "registrations" / name, workbook_of(layouts.REGISTRATIONS, rows))
+        assert cli.main(run) == 0
+        listings.append(set(os.listdir(delivered)))
+    assert listings[1] == listings[0] - {"ledger_2022-01_000001.xlsx"} != listings[0]
+
+    tabs = read_tabs((delivered / "daily_2022-02_000001.xlsx").read_bytes())
+    shown = {name: dict(zip(header, row)) for name, ((_, header), (_, row)) in tabs.items()}
+    in_each = [(row["NOM_ENTITY"], row["N.º CICLO"]) for row in shown.values()]
+    assert in_each == [("Banco A", "007")] * 4
+    site = shown["dealer"]
+    assert (site["SALA INFORME DIARIO"], site["LATITUDE"], site["Q"]) == ("SALA 2021", "4.5", "3")
+
+    inputs = Inputs(spark, f"{output_dir}/inputs")
+    current = rows_of(current_registrations(inputs, DEFAULTS), "src_row", "src_file", "extras")
+    assert [row[1:] for row in current] == [
+        ("registros.xlsx", {"MARCA...47": "again"}),
+        *[("28.022022 28-Feb.xlsx", {})] * 2,
+        ("20.032022 20-mar.xlsx", {}),
+    ]
+    assert rows_of(distinct_registrations(spark, inputs.folder), "copies")[-1] >= (3,)
+    assert rows_of(inputs.lien_history) == [("H", 2019, 7, "KIA", 860, "Antes")]
+    assert rows_of(inputs.sites, "longitude", "latitude") == [(None, 4.5), (None, None)]
+    assert rows_of(inputs.work_calendar, "cal_day", "day_note") == [(4, None), (None, None)]
+    assert (inputs.lessors.count(), inputs.name_aliases.count()) == (0, 4)
+    quarantine = Store(spark, inputs.folder).read("quarantine")
+    assert rows_of(quarantine, "file_name", "reason", "missing_headers") == [
+        ("28.022022_v2.xlsx", "unreadable", None),
+        ("readme.txt", "unknown_feed", None),
+        ("z.xlsx", "bad_header", ["TIPO DE MERCADO", "ZONA"]),
+    ]
+
+
+def test_the_caller_may_name_the_zone_header(spark, tmp_path, store):
+    zones = layouts.SHOWROOM_ZONES
+    own = replace(zones, by_header={**zones.by_header, "REGION": "finance_zone"}, by_prefix={})
+    content = workbook_of(own, records("showroom finance_zone", ("Sala", "Norte")))
+    drive = Inbox(spark, put(tmp_path / "raw/zones/z.xlsx", content).parents[1])
+    imported = import_drive(drive, store, feeds={"zones": [own]}).read("showroom_zones")
+    assert rows_of(imported, "showroom", "finance_zone") == [("Sala", "Norte")]
+
+
+def test_a_mistyped_folder_replaces_nothing(spark, tmp_path, output_dir):
+    with pytest.raises(InputError, match="absent or empty"):
+        import_raw_files(spark, str(tmp_path / "nowhere"), output_dir)

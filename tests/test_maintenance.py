@@ -5,11 +5,12 @@ from datetime import date
 
 import pytest
 
+from motorledger import cli
 from motorledger.maintenance.dictionary import merge_lender_amendments
 from motorledger.maintenance.extracts import EXTRACTS, store_delivery
 from motorledger.maintenance.ledger import LEDGER, append_month, close_ledger_months, monthly_offers
-from motorledger.maintenance.timeline import merge_events, spells
-from motorledger.maintenance.vehicle_status import update_vehicle_status
+from motorledger.maintenance.timeline import TIMELINE, merge_events, spells
+from motorledger.maintenance.vehicle_status import STATUS, update_vehicle_status
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 from motorledger.sources.layouts import CREDITORS
@@ -54,6 +55,16 @@ def test_withdrawn_rows_give_way_or_delete_their_vehicle(spark, delivery, output
     assert rows_of(store.read("batches")) == [(1, 3, 0, 0), (2, 1, 1, 1)]
     assert store.number == 2
 
+    status = update_vehicle_status(spark, delivery((7, "01.032022", "gone")), output_dir)
+    later = Store(spark, output_dir)
+    assert later.paths("vehicle_status_base") == store.paths("vehicle_status_base")
+    assert spark.read.parquet(later.paths("vehicle_status_changes")[-1]).count() == 1
+    assert rows_of(status, "src_row") == [(1,), (2,), (5,), (7,)]
+    assert cli.main(["compact", output_dir]) == 0
+    compacted = Store(spark, output_dir)
+    assert not compacted.paths("vehicle_status_changes")
+    assert rows_of(STATUS.read(compacted)) == rows_of(status)
+
 
 def test_the_closed_ledger_resumes_and_adds_each_lien_once(spark, inputs_of, output_dir):
     folder = inputs_of(
@@ -73,7 +84,7 @@ def test_the_closed_ledger_resumes_and_adds_each_lien_once(spark, inputs_of, out
     assert close_ledger_months(spark, folder, output_dir, through=JANUARY).count() == 3
     close_ledger_months(spark, folder, output_dir)
     store = Store(spark, output_dir)
-    append_month(monthly_offers(Inputs(spark, folder)), store, FEBRUARY)
+    append_month(monthly_offers(Inputs(spark, folder)), store, FEBRUARY, "28.022022")
     assert rows_of(store.read(LEDGER), "brand", "tax_id", "entity", "file_month") == [
         ("first", 7, "RENTING", JANUARY),
         ("old", None, None, None),
@@ -82,13 +93,29 @@ def test_the_closed_ledger_resumes_and_adds_each_lien_once(spark, inputs_of, out
     ]
 
 
-def test_a_late_event_splits_a_stored_spell(spark):
+def test_a_later_file_for_a_closed_month_adds_its_liens(spark, inputs_of, output_dir):
+    rows = [("15.062022.xlsx", "A", "SI"), *[("30.062022.xlsx", v, "SI") for v in "AB"]]
+    for known in (rows[:1], rows, rows):
+        folder = inputs_of(registrations=records("src_file vehicle_id lien_2", *known))
+        assert cli.main(["close_ledger_months", folder, output_dir]) == 0
+    store = Store(spark, output_dir)
+    assert rows_of(store.read(LEDGER), "vehicle_key") == [("A",), ("B",)]
+    assert store.number == 3
+
+
+def test_a_late_event_splits_a_stored_spell_and_rewrites_no_other(spark, store):
     def events(*rows):
         return spark.createDataFrame(rows, "vehicle_key string, reg_period date, tax_id long")
 
-    stored = spells(events(("V", JANUARY, 1), ("V", MARCH, 1), ("W", MARCH, 5)))
-    merged = merge_events(stored, events(("V", FEBRUARY, 2), ("V", MARCH, 9)))
-    assert rows_of(merged.drop("seen_in")) == [
+    past = events(("V", JANUARY, 1), ("V", MARCH, 1), ("W", MARCH, 5))
+    with store.release() as release:
+        TIMELINE.create(release, spells(past))
+    base = store.paths("lien_holder_timeline_base")
+    for _ in range(2):
+        merge_events(events(("V", FEBRUARY, 2), ("V", MARCH, 9), ("W", MARCH, 5)), store)
+    assert store.number == 2 and store.paths("lien_holder_timeline_base") == base
+    assert rows_of(store.read("lien_holder_timeline_changes"), "vehicle_key") == [("V",)] * 3
+    assert rows_of(TIMELINE.read(store).drop("seen_in")) == [
         ("V", 1, 1, JANUARY, FEBRUARY),
         ("V", 2, 2, FEBRUARY, MARCH),
         ("V", 3, 1, MARCH, None),

@@ -1,14 +1,18 @@
 """The physical plans have the shape that the reports rely on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from motorledger.jobs.landing import unseen_files
 from motorledger.jobs.nightly import JOBS
-from motorledger.plans import daily, ledger, period
+from motorledger.plans import daily, ledger, period, registrations
 from motorledger.quality.audit import lender_audit_sample
 from motorledger.settings import DEFAULTS
-from motorledger.sources.inbox import inbox_file_periods
+from motorledger.sinks.workbooks import Sheet, month_stem, rendered_rows
+from motorledger.sources.inbox import Inbox, decode_inbox, inbox_file_periods
 from motorledger.sources.inputs import Inputs
 
 
@@ -32,10 +36,10 @@ def test_reports_stay_in_the_jvm_and_never_meet_in_one_task(inputs, plan):
     assert not re.search(forbidden, plan_of(plan(inputs, DEFAULTS)))
 
 
-def test_only_the_list_of_months_is_broadcast_regardless_of_size(inputs, configured):
+def test_nothing_is_broadcast_regardless_of_size(inputs, configured):
     assert "SortMergeJoin" not in plan_of(daily.brand_daily(inputs, DEFAULTS))
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert plan_of(daily.brand_daily(inputs, DEFAULTS)).count("BroadcastExchange") == 1
+    assert "BroadcastExchange" not in plan_of(daily.brand_daily(inputs, DEFAULTS))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, inputs, small_dir):
@@ -54,3 +58,29 @@ def test_all_routes_come_from_one_pass_over_the_rows(spark, small_dir):
 def test_the_sample_is_cut_down_before_its_shuffle(spark, small_dir):
     plan = plan_of(lender_audit_sample(spark, small_dir))
     assert re.search("WindowGroupLimit.*25, Partial", plan)
+
+
+def test_a_run_lists_its_files_once_and_pushes_the_list_to_the_scan(inputs, monkeypatch):
+    listing = Mock(wraps=registrations.file_names)
+    monkeypatch.setattr(registrations, "file_names", listing)
+    for report in (report for job in JOBS for report in job.reports):
+        own = [scan for scan in scans(report.plan(inputs, DEFAULTS)) if "/registrations" in scan]
+        assert len(own) <= 1
+        assert all(re.search(r"PushedFilters.*In\(src_file", scan) for scan in own)
+    assert listing.call_count == 1
+
+
+def test_rows_become_xml_only_after_their_shuffle(spark):
+    sheet = Sheet("tab", spark.range(3), F.current_date(), ["id"])
+    after, _, before = plan_of(rendered_rows([sheet], month_stem, 2)).partition("Exchange")
+    assert "<row" in after and "<row" not in before
+
+
+def test_workbook_bytes_pass_through_no_exchange(spark, tmp_path, store, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inbox = Inbox(spark, str(tmp_path))
+    with store.release() as release:
+        release.replace("files", inbox.files().limit(0).withColumn("status", F.lit("ok")))
+    blocks = decode_inbox(inbox.fetch(unseen_files(inbox.files(), store)))
+    after, _, before = plan_of(blocks).partition("Exchange")
+    assert "content" in after and "LeftAnti" in before and "content" not in before

@@ -1,7 +1,9 @@
 """Decoding, checking and landing workbooks. The damaged files here are made up for the tests."""
 
 from collections import Counter
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_LZMA, ZIP_STORED
 
+import pytest
 from pyspark.sql import functions as F
 
 from motorledger.jobs.landing import land_inbox, market_report_from_workbooks
@@ -12,7 +14,16 @@ from motorledger.sources.inputs import Inputs
 from motorledger.sources.layouts import CREDITORS, DEALER_SALES, LESSORS, REGISTRATIONS
 from motorledger.sources.xlsx import ROWS_PER_BLOCK, decode_sheets
 from tests import plain_workbooks as plain
-from tests.builders import grid_of, put, records, workbook, workbook_of, workbook_parts, zipped
+from tests.builders import (
+    grid_of,
+    hostile_workbooks,
+    put,
+    records,
+    workbook,
+    workbook_of,
+    workbook_parts,
+    zipped,
+)
 from tests.comparing import in_order, rows_of
 
 EVERY_KIND_OF_CELL = """
@@ -54,6 +65,7 @@ def test_damaged_workbooks_give_no_rows(spark):
         zipped(workbook_parts({"data": many_rows + "<row>"})),
         zipped(workbook_parts({"data": '<row><c t="s"><v>5</v></c></row>'}, "")),
         zipped(workbook_parts({"data": '<row><c r="AAAAAAAA1"><v>5</v></c></row>'})),
+        *hostile_workbooks("data"),
     ]
     blocks = decoded(spark, damaged, "data")
     assert [(block.problem, block.rows) for block in blocks] == [("unreadable", [])] * len(damaged)
@@ -61,6 +73,17 @@ def test_damaged_workbooks_give_no_rows(spark):
     assert sizes == [ROWS_PER_BLOCK, ROWS_PER_BLOCK, ROWS_PER_BLOCK - 1]
 
 
+@pytest.mark.parametrize("codec", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2, ZIP_LZMA])
+def test_no_flipped_byte_fails_the_task_or_alters_a_row(spark, codec):
+    rows = "<row><c><v>1</v></c></row><row><c><v>2</v></c></row>"
+    whole = zipped(workbook_parts({"data": rows}), codec)
+    flips = [(at, mask) for at in range(len(whole)) for mask in (0x01, 0xFF)]
+    flipped = [whole[:at] + bytes([whole[at] ^ mask]) + whole[at + 1 :] for at, mask in flips]
+    good, *others = decoded(spark, [whole, *flipped], "data")
+    assert good.rows == [(2, ["2"])] and len(others) == len(flips)
+    assert all(block.rows == ([] if block.problem else good.rows) for block in others)
+
+
 def test_rows_and_verdicts_match_a_direct_reading(spark, on_all_inputs):
     def check(folder):
         files = plain.stored_rows(folder, "inbox_workbooks")
@@ -147,8 +170,8 @@ def test_market_report_counts_the_latest_accepted_files(spark, tmp_path, inputs_
         rows = records("brand market_class leasing", *[(brand, c, "SI") for c in ("VP", "VU", "X")])
         put(feed / path, workbook_of(REGISTRATIONS, rows))
     put(feed / "a/31.032022.xlsx", b"cut off")
-    files = Inbox(spark, str(feed.parent)).read()
-    report = market_report_from_workbooks(files, Inputs(spark, inputs_of()), store)
+    inbox = Inbox(spark, str(feed.parent))
+    report = market_report_from_workbooks(inbox, Inputs(spark, inputs_of()), store)
     assert rows_of(report) == [
         (None, brand, "LEASING NA", "LEASING ", "SI", 2)
         for brand in ("latest of a", "latest of b", "yearly")

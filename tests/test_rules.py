@@ -34,6 +34,13 @@ def test_only_the_latest_file_of_each_wanted_month_counts(inputs):
     assert kept(()) == [(1,)]
 
 
+def test_yearly_files_may_be_named_like_monthly_ones(inputs):
+    names = ["1999.xlsx", "20.032022.xlsx", "21.032022.xlsx", "31.022022.xlsx"]
+    tables = inputs(registrations=[{"src_file": name} for name in names])
+    kept = rows_of(current_registrations(tables, CORRECTED), "src_row", "file_date")
+    assert kept == [(1, None), (3, date(2022, 3, 21)), (4, None)]
+
+
 def test_financing_labels(inputs):
     cases = [
         ("SI", "NO", 1, "LEASING Banco A", "LEASING ", "SI"),

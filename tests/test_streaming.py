@@ -17,8 +17,8 @@ from motorledger.sources.layouts import DEALER_SALES
 from motorledger.streaming import counts, inbox, matching, sightings
 from motorledger.streaming.launch import STREAMS, start_stream
 from motorledger.streaming.runner import stream_table
-from tests.builders import arrow_table, put, records, workbook_of
-from tests.comparing import rows_of
+from tests.builders import arrow_table, hostile_workbooks, put, records, workbook_of
+from tests.comparing import defined, rows_of
 
 
 @pytest.fixture
@@ -66,6 +66,18 @@ def test_late_rows_count_in_their_own_week(arrive):
         (date(2022, 3, 7), None, 1, 0, 0),
     ]
     assert rows_of(store.read(counts.LATE_ROWS), "src_file") == [("01.042022",)]
+    store = deliver(("02.042022", 2022, 2, 30, "SI"), ("15.032022", 2022, 1, 1, "SI"))
+    assert rows_of(store.read(counts.WEEKS)) == [(date(2022, 2, 28), None, 2, 1, 0)]
+    assert store.read(counts.LATE_ROWS).isEmpty()
+
+
+def test_the_weekly_command_counts_only_current_rows(spark, medium_dir, tmp_path, output_dir):
+    everything = pq.read_table(f"{medium_dir}/registrations.parquet")
+    pq.write_to_dataset(everything, tmp_path / "registrations.parquet")
+    assert cli.main(["stream", "weekly_counts", str(tmp_path), output_dir]) == 0
+    weeks = rows_of(Store(spark, output_dir).read(counts.WEEKS), "units")
+    current = defined("classified_registrations", medium_dir)["reg_date"].drop_null()
+    assert sum(units for (units,) in weeks) == len(current) < len(everything)
 
 
 @pytest.mark.parametrize("after_release", [False, True])
@@ -85,6 +97,7 @@ def test_a_crash_inside_a_batch_neither_loses_nor_doubles(arrive, monkeypatch, a
     store = deliver((1, "A"), (2, "B"))
     assert rows_of(store.read(sightings.FEED), "vehicle_key", "src_row") == [("A", 11), ("B", 2)]
     assert rows_of(store.read(sightings.SET_ASIDE), "src_row") == [(13,)]
+    assert "state" not in store.folder.names("_progress")
 
 
 def test_alerts_count_each_vehicle_once_across_batches(arrive, lookups):
@@ -116,8 +129,8 @@ def test_an_earlier_lien_that_arrives_later_takes_over(arrive, lookups):
     assert found == [(1, 4, "Banco A"), (2, 2, "Banco A")]
 
 
-def test_the_inbox_lands_old_and_empty_files_once(spark, tmp_path, output_dir):
-    office = tmp_path / "inbox" / "dealer_sales" / "oficina ñ"
+def test_the_inbox_takes_old_empty_damaged_and_oddly_named_files_once(spark, tmp_path, output_dir):
+    office = tmp_path / "inbox" / "dealer_sales" / "_oficina ñ"
 
     def sales(*vehicles):
         return workbook_of(DEALER_SALES, [{"vehicle_id": vehicle} for vehicle in vehicles])
@@ -127,11 +140,14 @@ def test_the_inbox_lands_old_and_empty_files_once(spark, tmp_path, output_dir):
         return rows_of(inbox.office_totals(Store(spark, output_dir)).drop("last_modified"))
 
     put(office / "~$first.xlsx", b"")
-    assert drain() == [("dealer_sales", "oficina ñ", 0, 1, 0, 0)]
-    put(office / "first.xlsx", sales("A", "B"))
-    drain()
+    assert drain() == [("dealer_sales", "_oficina ñ", 0, 1, 0, 0)]
+    put(office / "_first.xlsx", sales("A", "B"))
+    put(office / ".still uploading", b"")
+    assert drain() == [("dealer_sales", "_oficina ñ", 1, 1, 2, 2)]
+    for number, content in enumerate(hostile_workbooks(DEALER_SALES.sheet)):
+        put(office / f"{number}.xlsx", content)
     os.utime(put(office / "from long ago.xlsx", sales("B", "C", "C")), (10**8, 10**8))
-    assert drain() == [("dealer_sales", "oficina ñ", 2, 1, 5, 3)]
+    assert drain() == [("dealer_sales", "_oficina ñ", 2, 3, 5, 3)]
     assert Store(spark, output_dir).read("dealer_sales").count() == 5
 
 
