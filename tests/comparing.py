@@ -11,16 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motorledger.definitions import definition
-from motorledger.schemas import SCHEMAS
 
 
 def run_sql(sql: str, input_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(input_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(input_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
