@@ -6,12 +6,8 @@ import random
 import re
 from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 
-from motorledger.definitions import definition
-
 DOCUMENTS = "doc_id long, text string"
 # Names that the operators use for columns of their own.
 CLASHING = ("route", "block", "node", "words", "tokens", "size", "key", "row", "kept", "a.b")
@@ -52,10 +48,3 @@ def by_id(result, key: str = "doc_id") -> dict:
 
 def shared_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
-
-
-def stated(name: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for view in ("documents", "benchmark", "pages"):
-            connection.register(view, pq.read_table(Path(folder, f"{view}.parquet")))
-        return connection.sql(definition(name)).to_arrow_table()

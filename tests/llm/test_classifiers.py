@@ -8,8 +8,8 @@ from motorledger.llm import queries
 from motorledger.llm.language_id import fit_mixtures, train_language_identifier
 from motorledger.llm.quality import train_quality_classifier, vote
 from motorledger.llm.url_filter import judge_urls, starter_examples, train_url_classifier
-from tests.comparing import assert_same_rows, in_order, rows_of
-from tests.llm.corpora import CLASHING, by_id, prose, shared_rows, stated, table
+from tests.comparing import assert_same_rows, defined, in_order, rows_of
+from tests.llm.corpora import CLASHING, by_id, prose, shared_rows, table
 
 # Made-up languages.
 SYLLABLES = {"aa": "ka lo mi ne su", "bb": "sch ung ber pf öt", "cc": "да ру ми ко ст"}
@@ -116,7 +116,7 @@ def test_quality_without_labels_is_undecided(spark):
 def test_url_rules_match_their_sql(spark, medium_dir):
     judged = queries.url_verdicts(spark, medium_dir).drop("block_probability")
     by_rule = judged.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.col("verdict")))
-    assert_same_rows(by_rule, stated("url_rules", medium_dir))
+    assert_same_rows(by_rule, defined("url_rules", medium_dir))
 
 
 def test_odd_and_unseen_urls(spark):

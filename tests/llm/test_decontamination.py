@@ -7,8 +7,8 @@ import pytest
 
 from motorledger.llm.decontamination import WORD, find_contamination
 from motorledger.llm.queries import benchmark_overlap
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import ascii_lower, by_id, prose, stated, table
+from tests.comparing import assert_same_rows, defined
+from tests.llm.corpora import ascii_lower, by_id, prose, table
 
 ITEMS = "item_id long, text string"
 
@@ -36,7 +36,7 @@ def directly(rows, items):
 
 def test_report_matches_its_sql_and_runs_no_python(spark, small_dir):
     report = benchmark_overlap(spark, small_dir)
-    assert_same_rows(report, stated("benchmark_overlap", small_dir))
+    assert_same_rows(report, defined("benchmark_overlap", small_dir))
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().sparkPlan().toString())
 
 
