@@ -4,7 +4,8 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 every node merges into its neighbour with the least hash. The graph shrinks by a constant factor in
 expectation, so long chains take logarithmically many steps and the total work is linear. Before
 each step, every task also flattens what is connected within its own share of the edges, which saves
-the many short steps at the end.
+the many short steps at the end. Edges that point to one node share a task unless they are too many,
+so a star of duplicates around its first member merges in a single step.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        edges = materialize(_local_stars(edges.distinct(), step))
+        edges = materialize(_local_stars(edges.hint("rebalance", "other"), step))
         if merges and edges.isEmpty():
             break
         merge = materialize(_merge_targets(edges, step))
