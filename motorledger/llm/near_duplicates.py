@@ -19,15 +19,22 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import least_reachable, scramble
 from motorledger.llm.batches import group_offsets, long_batch, map_groups, text_chunks
-from motorledger.llm.shingles import SKETCHES, TOKENS, exact_sets, similar_sets, sketch_texts
+from motorledger.llm.shingles import (
+    SKETCHES,
+    TOKENS,
+    agreeing_tokens,
+    exact_sets,
+    similar_sets,
+    sketch_texts,
+)
 from motorledger.llm.storage import stored, stored_briefly
 from motorledger.llm.texts import raw_bytes
-from motorledger.operators.components import connected_components
+from motorledger.operators.components import with_component
 from motorledger.operators.joins import lookup
 
 # Every node is branched down to the first depth, and a large one on to the last.
@@ -49,8 +56,8 @@ def near_duplicates(
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text with too few words is
     one shingle. A text that is null or has no words has an empty set and links with nothing. Rows
-    that repeat an id give one row, with the largest set size and the links of all their texts. Rows
-    without an id are left out. The table may be empty; other columns are ignored.
+    that repeat an id give one row, with the largest set size and the least group of their texts.
+    Rows without an id are left out. The table may be empty; other columns are ignored.
 
     Args:
         documents: Rows of ``doc_id`` and ``text``.
@@ -76,26 +83,21 @@ def near_duplicates(
         return (sketch_texts(chunk, shingle_words, seed) for chunk in text_chunks(batches))
 
     def confirmed(cells: DataFrame) -> DataFrame:
+        # The cells grow with the corpus, so they are never broadcast; hashing them sorts no text.
+        filled = cells.hint("shuffle_hash").join(texts, "doc_id")
         confirm = partial(_links, shingle_words=shingle_words, threshold=ratio)
-        return stored(map_groups(cells.join(texts, "doc_id"), ["cell"], confirm, _LINKS))
+        return stored(map_groups(filled, ["cell"], confirm, _LINKS))
 
     with stored_briefly(texts.mapInArrow(sketch, SKETCHES)) as sketches:
-        members = stored(_with_first_equal(sketches))
-        firsts = members.where(F.col("doc_id") == F.col("first")).select("doc_id")
-        sets = sketches.where("n_shingles > 0").join(firsts, "doc_id", "left_semi")
-        leaves, dense = _grow_trees(sets, trees, leaf_size)
-        cells = stored(_leaf_cells(leaves, sets, least_agreement).union(_pivot_cells(dense)))
-
-    copies = members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first")
-    links = confirmed(cells).union(copies)
-    components = stored(connected_components(links))
-    unsettled = stored(_unsettled_cells(dense, components, leaf_size))
-    if not unsettled.isEmpty():
-        components = connected_components(links.union(confirmed(unsettled)))
-
-    sizes = members.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    grouped = _with_component(sizes, components)
-    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        with stored_briefly(_distinct_sets(sketches)) as sets:
+            leaves, dense = _grow_trees(sets, trees, leaf_size)
+            crowds = stored(_crowds(dense, leaf_size))
+            links = confirmed(_leaf_cells(leaves, least_agreement).union(_pivot_cells(crowds)))
+            loose = stored(_loose_members(crowds, links))
+            if not loose.isEmpty():
+                links = links.union(confirmed(_loose_cells(loose, crowds, leaf_size)))
+            groups = with_component(sets.select("digest", "doc_id"), "doc_id", links, "group")
+            return stored(_per_document(sketches, groups.drop("doc_id")))
 
 
 def search_effort(threshold: float, recall: float) -> tuple[int, int]:
@@ -112,106 +114,127 @@ def search_effort(threshold: float, recall: float) -> tuple[int, int]:
     return next(trees for trees in count(1) if chance @ parted**trees <= 1 - recall), least
 
 
-def _with_first_equal(sketches: DataFrame) -> DataFrame:
-    """Each document's ``first``: the least id with the same set, or null if the set is empty."""
-    digest = F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")
-    rows = sketches.select("doc_id", "n_shingles", digest)
-    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    return lookup(rows, firsts, "digest", salt_nulls_by="doc_id").drop("digest")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set that is not empty once, under its least id, however many copies it has."""
+    weight = 1 + F.floor(F.first("n_shingles") / _SHINGLES_PER_WEIGHT)
+    shared = [F.first(name).alias(name) for name in ("tokens", "sketch")]
+    equal = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
+    return equal.agg(F.min("doc_id").alias("doc_id"), weight.alias("weight"), *shared)
+
+
+def _per_document(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = lookup(sketches.select("doc_id", "n_shingles", "digest"), groups, "digest")
+    documents = grouped.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"),
+        F.min(F.coalesce("group", "doc_id")).alias("component_id"),
+    )
+    return documents.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def _grow_trees(sets: DataFrame, trees: int, leaf_size: int) -> tuple[DataFrame, DataFrame]:
     """The members of the small nodes, and of those that are still large at the last depth."""
     token = F.get("tokens", F.pmod("node", F.lit(TOKENS)).cast("int"))
-    child = F.xxhash64("node", token)
-    weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)).alias("weight")
     roots = F.explode(F.array(*(F.xxhash64(F.lit(tree)) for tree in range(trees))))
-    nodes = sets.select("doc_id", weight, "tokens", roots.alias("node"))
-    for _ in range(_FIRST_DEPTH - 1):
-        nodes = nodes.withColumn("node", child)
-
-    leaves = []
-    for _ in range(_FIRST_DEPTH, _LAST_DEPTH + 1):
-        nodes = nodes.select("doc_id", "weight", child.alias("node"))
-        slices = F.ceil(F.sum("weight") / leaf_size).alias("slices")
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), slices)
-        sized = stored(lookup(nodes, sizes.where("size > 1").drop("size"), "node", "inner"))
-        leaves.append(sized.where("slices = 1").select("node", "doc_id"))
-        large = sized.where("slices > 1")
+    members = sets.withColumn("node", roots)
+    for depth in range(1, _LAST_DEPTH + 1):
+        members = members.withColumn("node", F.xxhash64("node", token))
+        members = members.withColumn(f"node_{depth}", F.col("node"))
+    path = [f"node_{depth}" for depth in range(_FIRST_DEPTH, _LAST_DEPTH + 1)]
+    members, leaves = members.select("doc_id", "weight", "sketch", *path), []
+    for node in path:
+        members = members.withColumnRenamed(node, "node")
+        sizes = members.groupBy("node").agg(F.sum("weight").alias("size"))
+        large = stored(sizes.where(F.col("size") > leaf_size).select("node"))
+        leaves.append(members.join(large, "node", "left_anti").select("node", "doc_id", "sketch"))
+        dense = members.join(large, "node", "left_semi")
         if large.isEmpty():
-            break
-        nodes = large.join(sets.select("doc_id", "tokens"), "doc_id")
-    return reduce(DataFrame.union, leaves), large
+            return reduce(DataFrame.union, leaves), dense.limit(0)
+        dense = stored(dense)
+        members = dense.drop("node")
+    return reduce(DataFrame.union, leaves), dense
 
 
-def _leaf_cells(leaves: DataFrame, sets: DataFrame, least_agreement: int) -> DataFrame:
+def _leaf_cells(leaves: DataFrame, least_agreement: int) -> DataFrame:
     """Compare all sketches of each leaf. Those that chains of similar ones connect make a cell."""
 
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        doc_ids = rows["doc_id"].to_numpy()
-        sketches = raw_bytes(rows["sketch"])[0].reshape(-1, TOKENS)
-        group = np.empty(len(rows), np.int64)
-        for start, end in pairwise(group_offsets(rows, ["node"]).tolist()):
-            equal = sketches[start:end, None] == sketches[start:end]
-            agreement = np.bitwise_count(equal.view(np.uint64)).sum(axis=2)
-            group[start:end] = start + least_reachable(agreement >= least_agreement)
+        doc_ids, offsets = rows["doc_id"].to_numpy(), group_offsets(rows, ["node"])
+        sketches = raw_bytes(rows["sketch"])[0].reshape(len(rows), -1)
+        group = np.arange(len(rows))
+        for leaf in np.flatnonzero(np.diff(offsets) > 1):
+            start, end = offsets[leaf : leaf + 2]
+            similar = agreeing_tokens(sketches[start:end]) >= least_agreement
+            group[start:end] = start + least_reachable(similar)
         # A cell is named after its members, so that one which many trees find is confirmed once.
         names = np.zeros(len(rows), np.uint64)
         np.add.at(names, group, scramble(doc_ids))
         cells = pa.record_batch({"cell": names.view(np.int64)[group], "doc_id": doc_ids})
         return cells.filter(np.bincount(group)[group] > 1)
 
-    sketched = leaves.join(sets.select("doc_id", "sketch"), "doc_id")
-    return map_groups(sketched, ["node"], compare, "cell long, doc_id long").distinct()
+    cells = map_groups(leaves, ["node"], compare, "cell long, doc_id long").distinct()
+    return cells.withColumn("is_pivot", F.lit(False))
 
 
-def _pivot_cells(dense: DataFrame) -> DataFrame:
-    """Cut each large node into cells that all hold its first document.
+def _crowds(dense: DataFrame, leaf_size: int) -> DataFrame:
+    """Merge the large nodes that have the same ``pivot``: their member that is in the most of them.
 
-    A node that tokens cannot split is mostly copies of one text. This links them in linear time.
+    A node that tokens cannot split is mostly near copies of one text. Every tree has such a node,
+    and the text that stays in it most often is the one nearest to all.
     """
-    members = dense.select(F.xxhash64("node", _slice("slices")).alias("cell"), "doc_id")
-    pivots = dense.groupBy("node", "slices").agg(F.min("doc_id").alias("doc_id"))
-    pivots = pivots.withColumn("slice", _every_slice("slices"))
-    return members.union(pivots.select(F.xxhash64("node", "slice"), "doc_id"))
-
-
-def _unsettled_cells(dense: DataFrame, components: DataFrame, leaf_size: int) -> DataFrame:
-    """Cells in which each document outside a large node's main component meets the whole node."""
-    members = _with_component(dense, components)
-    loads = members.groupBy("node", "component_id").agg(F.sum("weight").alias("load"))
-    nodes = loads.groupBy("node").agg(
-        F.max(F.struct("load", "component_id"))["component_id"].alias("main"),
-        F.ceil((F.sum("load") - F.max("load")) / leaf_size).alias("loose_slices"),
+    staying = F.count("*").over(Window.partitionBy("doc_id"))
+    pivot = F.min_by("doc_id", F.struct(-F.col("staying"), "doc_id")).alias("pivot")
+    pivots = dense.withColumn("staying", staying).groupBy("node").agg(pivot)
+    crowds = lookup(dense, pivots, "node").select("pivot", "doc_id", "weight").distinct()
+    return lookup(crowds, _slice_counts(crowds, leaf_size, "slices"), "pivot")
+
+
+def _pivot_cells(crowds: DataFrame) -> DataFrame:
+    """Cut each crowd into cells that all hold its pivot, which links most of it in linear time."""
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    own = F.when(is_pivot, _all_slices("slices")).otherwise(F.array(_slice("slices")))
+    sliced = crowds.withColumn("slice", F.explode(own))
+    return sliced.select(F.xxhash64("pivot", "slice"), "doc_id", is_pivot)
+
+
+def _loose_members(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    others = crowds.where(F.col("doc_id") != F.col("pivot"))
+    return others.join(links.toDF("doc_id", "pivot"), ["doc_id", "pivot"], "left_anti")
+
+
+def _loose_cells(loose: DataFrame, crowds: DataFrame, leaf_size: int) -> DataFrame:
+    """Cells in which each document that is not connected with its pivot meets its whole crowd."""
+    counts = _slice_counts(loose, leaf_size, "loose_slices")
+    rows = lookup(loose, counts, "pivot", "inner").select(
+        "doc_id", "pivot", _slice("loose_slices"), F.explode(_all_slices("slices"))
+    )
+    columns = lookup(crowds, counts, "pivot", "inner").select(
+        "doc_id", "pivot", F.explode(_all_slices("loose_slices")), _slice("slices")
     )
-    members = lookup(members, nodes.where("loose_slices > 0"), "node", "inner")
-    loose = members.where(F.col("component_id") != F.col("main"))
-    rows = loose.select("doc_id", "node", _slice("loose_slices"), _every_slice("slices"))
-    columns = members.select("doc_id", "node", _every_slice("loose_slices"), _slice("slices"))
-    tiles = rows.union(columns).toDF("doc_id", "node", "row", "column")
-    return tiles.select(F.xxhash64("node", "row", "column").alias("cell"), "doc_id")
+    tiles = rows.union(columns).toDF("doc_id", "pivot", "row", "column")
+    cell = F.xxhash64("pivot", "row", "column").alias("cell")
+    return tiles.select(cell, "doc_id", F.lit(False).alias("is_pivot"))
 
 
 def _links(cells: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> pa.RecordBatch:
-    """Link each document of a cell with the least one that confirmed links in the cell reach."""
-    cells = cells.sort_by([("cell", "ascending"), ("doc_id", "ascending")])
+    """Link each document with the pivot, or else the least id, that links in its cell reach."""
+    order = [("cell", "ascending"), ("is_pivot", "descending"), ("doc_id", "ascending")]
+    cells = cells.sort_by(order)
     doc_ids, sets = cells["doc_id"].to_numpy(), exact_sets(cells["text"], shingle_words)
     links = []
     for start, end in pairwise(group_offsets(cells, ["cell"]).tolist()):
         ids = doc_ids[start:end]
-        least = ids[least_reachable(similar_sets(sets[start:end], threshold))]
-        links.append((ids[ids != least], least[ids != least]))
+        first = ids[least_reachable(similar_sets(sets[start:end], threshold))]
+        links.append((ids[ids != first], first[ids != first]))
     return long_batch(["node", "other"], links)
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    known = lookup(rows, components.toDF("doc_id", "component_id"), "doc_id")
-    return known.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+def _slice_counts(members: DataFrame, leaf_size: int, name: str) -> DataFrame:
+    return members.groupBy("pivot").agg(F.ceil(F.sum("weight") / leaf_size).alias(name))
 
 
 def _slice(slices: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(slices))
 
 
-def _every_slice(slices: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
+def _all_slices(slices: str) -> Column:
+    return F.sequence(F.lit(0), F.col(slices) - 1)

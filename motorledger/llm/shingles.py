@@ -31,7 +31,7 @@ def sketch_texts(documents: pa.RecordBatch, width: int, seed: int) -> pa.RecordB
     """The ``SKETCHES`` of rows of ``doc_id`` and ``text``.
 
     Equal sets have equal digests. ``tokens`` are the set's least hashes under ``TOKENS`` hash
-    functions, and ``sketch`` keeps one byte of each.
+    functions, and ``sketch`` keeps two bits of each.
     """
     words = split_words(documents["text"])
     columns, counts = _shingles(hash_strings(words.distinct)[words.ids], words.counts, width)
@@ -43,17 +43,25 @@ def sketch_texts(documents: pa.RecordBatch, width: int, seed: int) -> pa.RecordB
             hashes = multipliers * shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
             np.minimum(least, hashes.min(axis=1), out=least)
     offsets = np.arange(len(sets) + 1, dtype=np.int32) * TOKENS
+    bits = scramble(tokens).astype(np.uint8)[:, None] & np.uint8([[1], [2]])
     return pa.record_batch(
         {
             "doc_id": documents["doc_id"],
             "n_shingles": [len(shingles) for shingles in sets],
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
             "tokens": pa.ListArray.from_arrays(offsets, tokens.view(np.int32).ravel()),
-            "sketch": [row.tobytes() for row in scramble(tokens).astype(np.uint8)],
+            "sketch": [row.tobytes() for row in np.packbits(bits, axis=2)],
         }
     )
 
 
+def agreeing_tokens(sketches: np.ndarray) -> np.ndarray:
+    """For each two of a few sketches, as rows of bytes, an upper bound on their equal tokens."""
+    planes = sketches.view(np.uint64).reshape(len(sketches), 2, -1)
+    differs = planes[:, None] ^ planes
+    return TOKENS - np.bitwise_count(differs[:, :, 0] | differs[:, :, 1]).sum(axis=2)
+
+
 def exact_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles, as numbers that are equal only for equal words."""
     words = split_words(texts)
