@@ -132,8 +132,9 @@ def imported_rows(store: Store) -> DataFrame:
             else F.col(column).cast("string")
             for column in data_columns(schema)
         ]
-        extras = F.map_entries(EXTRAS if EXTRAS in table.columns else F.create_map())
-        extras = F.transform(extras, lambda extra: F.concat_ws("=", extra["key"], extra["value"]))
+        extras = F.array().cast("array<string>")
+        if EXTRAS in table.columns:
+            extras = F.transform(EXTRAS, lambda cell: F.concat_ws("=", cell["name"], cell["text"]))
         return table.select(
             F.lit(name).alias("table_name"),
             "load_no",

@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 LINEAGE = ("src_row", "src_file")
-# A map from header to text, for the cells of a raw file that no declared column takes.
+# The cells of a raw file that no declared column takes, as sorted pairs of name and text. Unlike a
+# map, these can be compared and hashed like any other column.
 EXTRAS = "extras"
 
 

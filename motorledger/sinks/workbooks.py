@@ -68,13 +68,14 @@ class Sheet:
         return F.when(F.col("sheet_name") == self.name, typed).alias(column)
 
     def spread(self, column: str) -> Sheet:
-        """This sheet with a map column replaced by one last column for each of its keys."""
+        """This sheet with a column of names and texts replaced by one last column per name."""
         room = MAX_COLUMNS - len(self.fields) + 1
-        keys = self.rows.select(F.explode(F.map_keys(column))).distinct().take(room + 1)
+        keys = self.rows.select(F.explode(f"{column}.name")).distinct().take(room + 1)
         if len(keys) > room:
             raise ValueError(f"{self.name} would have more columns than a sheet can hold")
         added = {f"_{column}_{n}": key for n, (key,) in enumerate(sorted(keys))}
-        rows = self.rows.withColumns({name: F.col(column)[key] for name, key in added.items()})
+        texts = F.map_from_entries(column)
+        rows = self.rows.withColumns({name: texts[key] for name, key in added.items()})
         return replace(self, rows=rows.drop(column), titles={**self.titles, **added})
 
 

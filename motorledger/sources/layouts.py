@@ -74,16 +74,16 @@ class SheetLayout:
         """One row per data row: the ``passed`` columns, ``sheet_row`` and the table's columns.
 
         A cell that does not convert becomes null and is listed in the array ``failed_cells``. With
-        ``extras``, the filled cells of the other columns follow in a map. Headers are searched once
+        ``extras``, the filled cells of the other columns follow in one. Headers are searched once
         per block, not once per row.
         """
         index = {name: place - 1 for name, place in self.places().items()}
         values = [F.get("cells", name).alias(name) for name in self.types]
         if extras:
             index[EXTRAS] = self.extra_names()
-            pairs = F.arrays_zip(EXTRAS, "cells")
-            filled = F.filter(pairs, lambda x: x[EXTRAS].isNotNull() & x["cells"].isNotNull())
-            values.append(F.map_from_entries(filled).alias(EXTRAS))
+            pairs = F.arrays_zip(EXTRAS, "cells").cast("array<struct<name:string,text:string>>")
+            filled = F.filter(pairs, lambda x: x["name"].isNotNull() & x["text"].isNotNull())
+            values.append(F.sort_array(filled).alias(EXTRAS))
         located = blocks.select(*passed, "rows", *[at.alias(name) for name, at in index.items()])
         texts = located.select("*", F.inline("rows")).select(*passed, "sheet_row", *values)
         numbers = {name: kind for name, kind in self.types.items() if kind != TEXT}

@@ -12,6 +12,7 @@ import pytest
 from motorledger import cli
 from motorledger.jobs.importing import import_drive, import_raw_files
 from motorledger.plans.registrations import current_registrations
+from motorledger.quality.deliveries import redelivery_changes
 from motorledger.quality.registrations import distinct_registrations
 from motorledger.settings import DEFAULTS
 from motorledger.sinks.store import Store
@@ -112,11 +113,12 @@ def test_raw_files_run_through_to_the_dashboards_twice(spark, raw_dir, output_di
     inputs = Inputs(spark, f"{output_dir}/inputs")
     current = rows_of(current_registrations(inputs, DEFAULTS), "src_row", "src_file", "extras")
     assert [row[1:] for row in current] == [
-        ("registros.xlsx", {"MARCA...47": "again"}),
-        *[("28.022022 28-Feb.xlsx", {})] * 2,
-        ("20.032022 20-mar.xlsx", {}),
+        ("registros.xlsx", [("MARCA...47", "again")]),
+        *[("28.022022 28-Feb.xlsx", [])] * 2,
+        ("20.032022 20-mar.xlsx", []),
     ]
-    assert rows_of(distinct_registrations(spark, inputs.folder), "copies")[-1] >= (3,)
+    assert rows_of(distinct_registrations(spark, inputs.folder), "copies")[-1] == (3,)
+    assert not redelivery_changes(spark, inputs.folder).collect()
     assert rows_of(inputs.lien_history) == [("H", 2019, 7, "KIA", 860, "Antes")]
     assert rows_of(inputs.sites, "longitude", "latitude") == [(None, 4.5), (None, None)]
     assert rows_of(inputs.work_calendar, "cal_day", "day_note") == [(4, None), (None, None)]
