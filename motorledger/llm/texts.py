@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from motorledger.llm.arrays import offsets_of, owners_of, ranges, scramble
+from motorledger.llm.arrays import owners_of, ranges, scramble
 
 WHITESPACE = b" \t\n\v\f\r"
 
