@@ -21,12 +21,10 @@ from motorledger.session import run_together
 from motorledger.sinks.folder import task_filesystem
 from motorledger.sinks.store import Release, Store
 from motorledger.sinks.xlsx import cell_value, row_xml, write_partition
-from motorledger.sources.files import spread_files, with_content
+from motorledger.sources.files import file_reader, spread_files
 from motorledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, decode_sheets
 
 MAX_DATA_ROWS = MAX_ROWS - 1
-# Smaller workbooks share a task.
-_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -132,7 +130,8 @@ def rendered_rows(
     placing = [partial(_placed, sheet, n, stem, max_rows) for n, sheet in enumerate(sheets, 1)]
     placed = run_together(sheets[0].rows.sparkSession, placing)
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
-    rows = spread_files(rows, "file_name", tasks=rows.count() // _ROWS_PER_TASK + 1)
+    # The numbered rows were stored in slices of even size, so their files measure the work.
+    rows = spread_files(rows, "file_name", tasks=len(rows.inputFiles()))
     ordered = rows.sortWithinPartitions("file_name", "sheet_no", "row_no")
     xml = [
         F.when(F.col("sheet_no") == n, row_xml(F.col(f"values_{n}"), sheet.fields, F.col("row_no")))
@@ -151,7 +150,8 @@ def read_workbooks(store: Store, name: str, sheets: Sequence[Sheet]) -> DataFram
     (folder,) = store.paths(name)
     tab = F.explode(F.lit([sheet.name for sheet in sheets])).alias("tab")
     tabs = spread_files(store.read(f"{name}_manifest").select("*", tab), "file_name", "tab")
-    blocks = decode_sheets(with_content(tabs, folder, "file_name"), F.col("tab"), verbatim=True)
+    named, load = tabs.withColumn("content", F.col("file_name")), file_reader(store.spark, folder)
+    blocks = decode_sheets(named, F.col("tab"), verbatim=True, load=load)
     return blocks.select("group", "file_name", "sheet_name", "sheet_no", F.inline_outer("rows"))
 
 

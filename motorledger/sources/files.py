@@ -6,7 +6,7 @@ Here the executors list a folder themselves, and fetch only the files that are t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -59,16 +59,25 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
-def with_content(files: DataFrame, folder: str, path: str = "path") -> DataFrame:
-    """Add the ``content`` of the files that a column names relative to a folder."""
-    filesystem, root = task_filesystem(Folder(files.sparkSession, folder).path)
+def file_reader(spark: SparkSession, folder: str) -> Callable[[str], bytes]:
+    """A function by which tasks read a file, given its path relative to a folder."""
+    filesystem, root = task_filesystem(Folder(spark, folder).path)
+
+    def read(path: str) -> bytes:
+        with filesystem.open_input_file(f"{root}/{path}") as file:
+            return file.read()
+
+    return read
+
+
+def with_content(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the files that ``path`` names relative to a folder."""
+    read = file_reader(files.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, relative in enumerate(batch[path].to_pylist()):
-                with filesystem.open_input_file(f"{root}/{relative}") as file:
-                    content = pa.array([file.read()], pa.binary())
-                yield batch.take([index]).append_column("content", content)
+            for index, path in enumerate(batch["path"].to_pylist()):
+                yield batch.take([index]).append_column("content", pa.array([read(path)]))
 
     return files.mapInArrow(fetch, f"{files.schema.toDDL()}, content binary")
 

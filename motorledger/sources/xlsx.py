@@ -11,7 +11,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial, reduce
 from itertools import islice
 from xml.etree import ElementTree
@@ -48,7 +48,11 @@ _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def decode_sheets(
-    files: DataFrame, sheet: Column, verbatim: bool = False, with_rows: bool = True
+    files: DataFrame,
+    sheet: Column,
+    verbatim: bool = False,
+    with_rows: bool = True,
+    load: Callable[..., bytes] = bytes,
 ) -> DataFrame:
     """Decode one sheet of each workbook into blocks of at most ``ROWS_PER_BLOCK`` data rows.
 
@@ -61,19 +65,23 @@ def decode_sheets(
         sheet: The tab's name, or null for the first tab.
         verbatim: Keep blank rows, empty text, and the spaces and tabs around a cell's text.
         with_rows: Without this, the data rows are read and counted, but not returned.
+        load: Gives the bytes for a value of ``content``, which may thus also be a path.
     """
     passed = F.struct(*[name for name in files.columns if name != "content"]).alias("file")
     work = files.select(passed, sheet.cast("string").alias("sheet"), "content")
     schema = StructType([work.schema["file"], *from_arrow_schema(_BLOCK)])
-    blocks = work.mapInArrow(partial(_decode, verbatim=verbatim, with_rows=with_rows), schema)
-    return blocks.select("file.*", *_BLOCK.names)
+    decode = partial(_decode, load=load, verbatim=verbatim, with_rows=with_rows)
+    return work.mapInArrow(decode, schema).select("file.*", *_BLOCK.names)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], **options: bool) -> Iterator[pa.RecordBatch]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], load: Callable[..., bytes], **options: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index, (sheet, content) in enumerate(zip(batch["sheet"], batch["content"])):
+            data = load(content.as_py() or b"")
             try:
-                blocks = _blocks(*_read_sheet(content.as_py(), sheet.as_py(), **options))
+                blocks = _blocks(*_read_sheet(data, sheet.as_py(), **options))
             except Exception:
                 # The bytes are in memory, so any failure, in any codec, is the file's fault.
                 blocks = _blocks({"problem": UNREADABLE}, [])
