@@ -9,10 +9,13 @@ import numpy as np
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Hash whole numbers to unsigned 64-bit ones, with the steps and constants of SplitMix64."""
-    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    mixed = values.astype(np.uint64)
+    mixed += 0x9E3779B97F4A7C15
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= factor
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -30,7 +33,8 @@ def sort_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
         base = int(column.max(initial=0)) + 1
         if (int(np.max(keys, initial=0)) + 1) * base >= 2**63:
             keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * base + column.astype(np.int64, copy=False)
+        keys *= base
+        keys += column.astype(np.int64, copy=False)
     return keys
 
 
@@ -59,6 +63,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def run_numbers(starts: np.ndarray) -> np.ndarray:
+    """For each row, the number of its run from 0, given which rows start one."""
+    return np.cumsum(starts, dtype=np.int32) - 1
+
+
 def least_reachable(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the least row that a chain of links reaches."""
     least = np.arange(len(linked), dtype=np.int32)
@@ -74,6 +83,6 @@ def sorted_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """An order that sorts the keys, where each distinct key starts in it, and each row's group."""
     order = np.argsort(keys)
     fresh = run_starts(keys[order])
-    group = np.empty(len(keys), np.int64)
-    group[order] = np.cumsum(fresh) - 1
+    group = np.empty(len(keys), np.int32)
+    group[order] = run_numbers(fresh)
     return order, np.flatnonzero(fresh), group

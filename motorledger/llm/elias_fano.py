@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 # For each byte, the positions of its set bits, followed by the others.
-_SET_BITS = np.array([sorted(range(8), key=lambda bit: ~byte >> bit & 1) for byte in range(256)])
+_SET_BITS = np.uint8([sorted(range(8), key=lambda bit: ~byte >> bit & 1) for byte in range(256)])
 
 
 def encode(values: np.ndarray) -> np.ndarray:
@@ -15,7 +15,7 @@ def encode(values: np.ndarray) -> np.ndarray:
     gaps in unary after one leading zero, and the low parts side by side.
     """
     values = values.astype("<i8")
-    width = min(max((int(values[-1]) // len(values)).bit_length() - 1, 0), 56)
+    width = max((int(values[-1]) // len(values)).bit_length() - 1, 0)
     high = np.zeros(len(values) + (int(values[-1]) >> width) + 3, bool)
     high[(values >> width) + np.arange(1, len(values) + 1)] = True
     low = np.unpackbits(values[:, None].view(np.uint8), axis=1, count=width, bitorder="little")
@@ -28,8 +28,7 @@ class EliasFano:
 
     def __init__(self, words: np.ndarray) -> None:
         self._width, high_words = map(int, words[:2])
-        self._high, low = words[2 : 2 + high_words], words[2 + high_words :]
-        self._low = np.ndarray(8 * len(low) - 7, "<i8", low, strides=(1,))
+        self._high, self._low = words[2 : 2 + high_words], words[2 + high_words :]
         self._ones = np.append(0, np.cumsum(np.bitwise_count(self._high), dtype=np.int64))
         self._zeros = 64 * np.arange(high_words + 1) - self._ones
 
@@ -55,7 +54,9 @@ class EliasFano:
 
     def _low_parts(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._width
-        return self._low[bits >> 3] >> (bits & 7) & ((1 << self._width) - 1)
+        at, skipped = bits >> 6, (bits & 63).view(np.uint64)
+        spliced = self._low.take(at) >> skipped | self._low[1:].take(at) << (64 - skipped)
+        return spliced.view(np.int64) & ((1 << self._width) - 1)
 
     def _select(self, ranks: np.ndarray, bit: bool) -> np.ndarray:
         """The position of the high bit of that value which has so many like it before it."""
@@ -68,10 +69,11 @@ class EliasFano:
             beyond = rank >= count
             rank -= count * beyond
             skipped += np.uint8(step) * beyond
-        return 64 * at + skipped + _SET_BITS[(word >> skipped).astype(np.uint8), rank]
+        byte = (word >> skipped).astype(np.uint8).astype(np.uint16)
+        return 64 * at + (skipped + _SET_BITS.take(8 * byte + rank))
 
 
 def _as_words(bits: np.ndarray) -> np.ndarray:
-    """Pack bits, with a spare word so that eight bytes can be read from any of them."""
+    """Pack bits, with spare words so that two words can be read from any place up to the end."""
     packed = np.packbits(bits, bitorder="little")
-    return np.pad(packed, (0, 8 + -len(packed) % 8)).view("<u8")
+    return np.pad(packed, (0, 16 + -len(packed) % 8)).view("<u8")

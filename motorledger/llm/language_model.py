@@ -223,13 +223,14 @@ def _scores(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
     codes = codes.take(place[block.ngram_of], axis=0)
     codes[:, 0, 1] = block.entries["backoff"][np.roll(block.tokens, 1)]
 
-    counts = block.entries["count"][block.tokens]
+    counts = block.entries["count"]
     alone = (counts + ADDED_COUNT) / (model.tokens + ADDED_COUNT * (model.words + 1))
-    in_context = alone
+    in_context = alone[block.tokens]
     # Where an earlier n-gram belongs to the text before, it ends in NO_WORD and changes nothing.
     for back in range(model.order - 1):
-        share, backoff = (PROBABILITIES[np.roll(code, back)] for code in codes[:, back].T)
-        in_context = share + backoff * in_context
+        share, backoff = (np.roll(code, back) for code in codes[:, back].T)
+        in_context *= PROBABILITIES[backoff]
+        in_context += PROBABILITIES[share]
 
     lengths = row["lengths"][0].values.to_numpy()
     starts = offsets_of(lengths)[:-1]
@@ -237,8 +238,8 @@ def _scores(row: pa.Table, answers: pa.Table, model: LanguageModel) -> pa.Table:
         {
             "doc_id": row["doc_ids"][0].values,
             "n_tokens": lengths,
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-            "unigram_score": np.add.reduceat(np.log10(alone), starts),
+            "n_known": np.add.reduceat((counts > 0)[block.tokens], starts, dtype=np.int64),
+            "unigram_score": np.add.reduceat(np.log10(alone)[block.tokens], starts),
             "score": np.add.reduceat(np.log10(in_context), starts),
         }
     )
@@ -255,11 +256,16 @@ def _open_block(row: pa.RecordBatch | pa.Table, model: LanguageModel) -> _Block:
     while len(columns) < model.order:
         columns.append(np.roll(columns[-1], -1))
         columns[-1][ends] = NO_WORD
-    order, starts, ngram_of = sorted_groups(sort_keys(columns))
-    ngrams = ids.astype(model.ngram_type.base)[np.column_stack(columns).take(order[starts], axis=0)]
+    distinct, ngram_of = _distinct_rows(columns)
+    ngrams = ids.astype(model.ngram_type.base)[distinct]
     return _Block(entries, tokens, ngrams, ngram_of, hash_rows(ngrams.T[:2]) % model.shards)
 
 
+def _distinct_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    order, starts, group = sorted_groups(sort_keys(columns))
+    return np.column_stack(columns).take(order[starts], axis=0), group
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 

@@ -8,11 +8,13 @@ where each context's words begin. Probabilities take one byte each.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from motorledger.llm.arrays import offsets_of, run_starts, sort_keys
+from motorledger.llm.arrays import offsets_of, run_numbers, run_starts, sort_keys
 from motorledger.llm.elias_fano import EliasFano, encode
 
 NO_WORD = 0
@@ -52,37 +54,43 @@ def write_trie(
     Returns:
         The distinct first words, and how many distinct words follow each of them here.
     """
-    rows = np.argsort(sort_keys(ngrams.T))
-    node, totals, levels, branching = np.zeros(len(rows), np.int64), np.ones(1), [], []
-    for depth, column in enumerate(ngrams.T):
-        words = column[rows].astype(np.int64)
-        rows, node, words = (values[words != NO_WORD] for values in (rows, node, words))
-        fresh = run_starts(node, words)
-        starts, context_totals = np.flatnonzero(fresh), totals
-        context, words, node = node[starts], words[starts], np.cumsum(fresh) - 1
-        children = np.bincount(context, minlength=len(context_totals))
-        gaps = np.where(run_starts(context), words, np.diff(words, prepend=0))
-        shares = backoffs = np.empty(0)
+    levels, context_totals = [], np.ones(1)
+    for depth, (contexts, words, totals) in enumerate(_nodes(ngrams, counts, first_counts)):
+        children = np.bincount(contexts, minlength=len(context_totals))
+        gaps = np.where(run_starts(contexts), words, words - np.roll(words, 1))
+        level = {"pointers": encode(offsets_of(children)), "words": encode(offsets_of(gaps))}
+        level["shares"] = level["backoffs"] = np.empty(0, np.uint8)
         if depth == 0:
-            totals = first_counts[rows[starts]]
+            first_words = words.astype(np.int64)
         else:
-            totals = np.add.reduceat(counts[rows], starts, dtype=np.int64)
-            shares = (totals - discount) / context_totals[context]
-        if depth > 1:
-            backoffs = np.where(children, discount * children / context_totals, 1)
-        level = {
-            "pointers": encode(offsets_of(children)),
-            "words": encode(offsets_of(gaps)),
-            "shares": quantise(shares),
-            "backoffs": quantise(backoffs),
-        }
+            level["shares"] = quantise((totals - discount) / context_totals[contexts])
+        if depth == 1:
+            followers = children
+        elif depth > 1:
+            left_over = discount * children / context_totals
+            level["backoffs"] = quantise(np.where(children, left_over, 1))
         levels.append({name: values.tobytes() for name, values in level.items()})
-        branching.append(children if depth else words)
+        context_totals = totals
 
     table = pa.Table.from_pylist(levels)
     with pa.ipc.new_file(stream, table.schema) as writer:
         writer.write_table(table)
-    return branching[0], branching[1]
+    return first_words, followers
+
+
+def _nodes(
+    ngrams: np.ndarray, counts: np.ndarray, first_counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Level by level, each node's context in the level before, its word, and its count."""
+    rows = np.argsort(sort_keys(ngrams.T)).astype(np.int32)
+    node = np.zeros(len(rows), np.int32)
+    for depth, column in enumerate(ngrams.T):
+        words = column[rows]
+        rows, node, words = (values[words != NO_WORD] for values in (rows, node, words))
+        fresh = run_starts(node, words)
+        contexts, node = node[fresh], run_numbers(fresh)
+        totals = np.bincount(node, counts[rows]) if depth else first_counts[rows[fresh]]
+        yield contexts, words[fresh], totals
 
 
 class Trie:
@@ -106,28 +114,31 @@ class Trie:
         An unseen word has no share, and an unseen context leaves everything to the shorter one.
         """
         codes = np.empty((len(ngrams), ngrams.shape[1] - 1, 2), np.uint8)
-        codes[..., 0], codes[..., 1] = IMPOSSIBLE, CERTAIN
+        # In order, n-grams share the search for a common prefix and read each level front to back.
+        order = np.argsort(sort_keys(ngrams.T))
         for start in range(0, len(ngrams), _NGRAMS_AT_ONCE):
-            block = slice(start, start + _NGRAMS_AT_ONCE)
-            self._walk(ngrams[block].astype(np.int64), codes[block])
+            rows = order[start : start + _NGRAMS_AT_ONCE]
+            codes[rows] = self._walk(ngrams.take(rows, axis=0).astype(np.int64))
         return codes
 
-    def _walk(self, ngrams: np.ndarray, codes: np.ndarray) -> None:
+    def _walk(self, ngrams: np.ndarray) -> np.ndarray:
+        codes = np.tile(np.uint8([IMPOSSIBLE, CERTAIN]), (len(ngrams), ngrams.shape[1] - 1, 1))
         rows, node = np.arange(len(ngrams)), np.zeros(len(ngrams), np.int64)
         for depth, column in enumerate(ngrams.T):
             if depth > 1:
                 codes[rows, depth - 1, 1] = self._backoffs[depth][node]
-            child, found = self._children(depth, node, column[rows])
-            rows, node = rows[found], child[found]
+            words = column[rows]
+            fresh = run_starts(node, words)
+            child = self._children(depth, node[fresh], words[fresh])[run_numbers(fresh)]
+            rows, node = rows[child >= 0], child[child >= 0]
             if depth > 0:
                 codes[rows, depth - 1, 0] = self._shares[depth][node]
+        return codes
 
-    def _children(
-        self, depth: int, contexts: np.ndarray, words: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The node of each word under its context, and whether there is one."""
+    def _children(self, depth: int, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node of each word under its context, or -1 if there is none."""
         fresh = run_starts(contexts)
-        distinct, which = contexts[fresh], np.cumsum(fresh) - 1
+        distinct, which = contexts[fresh], run_numbers(fresh)
         first, end = self._pointers[depth][distinct], self._pointers[depth][distinct + 1]
         place, equal = self._words[depth].successors(self._words[depth][first][which] + words)
-        return place - 1, equal & (place <= end[which]) & (words != NO_WORD)
+        return np.where(equal & (place <= end[which]) & (words != NO_WORD), place - 1, -1)
