@@ -27,10 +27,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorledger.llm.arrays import hash_rows, offsets_of, sort_keys, sorted_groups
-from motorledger.llm.batches import MEGABYTE
+from motorledger.llm.arrays import hash_rows, offsets_of, scramble, sort_keys, sorted_groups
+from motorledger.llm.batches import MEGABYTE, chunk_bounds
 from motorledger.llm.ngram_trie import CERTAIN, NO_WORD, PROBABILITIES, Trie, quantise, write_trie
-from motorledger.llm.parcels import DEALT, deal, pack, sort_routes, unpack
+from motorledger.llm.parcels import DEALT, deal, pack, parcel_sizes, sort_routes, unpack
 from motorledger.llm.storage import new_file, shard_count, stored, stored_briefly
 from motorledger.llm.vocabulary import ENTRY, count_words, look_up_words, split_blocks
 from motorledger.sinks.folder import Folder, task_filesystem
@@ -106,7 +106,7 @@ def train_language_model(
             encoded = tables.enter_context(_encoded(blocks, unsmoothed))
         sizes = words.agg(F.sum("count"), F.count("*"), F.max("id")).first()
         model = LanguageModel(folder.path, order, discount, shards, *(size or 0 for size in sizes))
-        vocabulary = _with_backoffs(words, _write_tries(encoded, model), discount)
+        vocabulary = _with_backoffs(words, _write_tries(encoded, model, block_bytes), discount)
         stored(vocabulary, f"{folder.path}/vocabulary")
     settings = {name: value for name, value in asdict(model).items() if name != "folder"}
     folder.create_text("model.json", json.dumps(settings))
@@ -151,9 +151,9 @@ def _encoded(blocks: DataFrame, vocabulary: DataFrame) -> Iterator[DataFrame]:
         yield encoded
 
 
-def _write_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+def _write_tries(encoded: DataFrame, model: LanguageModel, block_bytes: int) -> DataFrame:
     """Write each shard's trie, and deal its counts of distinct followers to the vocabulary."""
-    counted = np.dtype([("ngram", model.ngram_type), ("count", "<u4"), ("first_count", "<f4")])
+    counted = np.dtype([("ngram", model.ngram_type), ("count", "<i8"), ("first_count", "<f4")])
     filesystem, tries = task_filesystem(f"{model.folder}/tries")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,18 +165,31 @@ def _write_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             records["first_count"][block.ngram_of] = block.entries["count"][first_words]
             yield deal(block.routes, records)
 
-    def build(shard: pa.Table, dealt: pa.Table) -> pa.Table:
-        records = unpack(dealt["parcel"], counted)
+    def build(dealt: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = np.empty(0, counted)
+        # Every block sends the n-grams of a frequent word pair, so they are added up on arrival.
+        for batch in dealt:
+            for start, end in chunk_bounds(parcel_sizes(batch["parcel"]), 4 * block_bytes):
+                arrived = unpack(batch["parcel"][start:end], counted)
+                records = np.concatenate([_added_up(records), arrived])
         fields = [records[name] for name in counted.names]
-        with new_file(filesystem, _trie_path(tries, shard)) as stream:
+        with new_file(filesystem, _trie_path(tries, batch)) as stream:
             ids, followers = write_trie(stream, *fields, model.discount)
         ranks, routes = np.divmod(ids - 1, model.shards)
-        return pa.table(deal(routes, np.rec.fromarrays([ranks, followers], _FOLLOWERS)))
+        yield deal(routes, np.rec.fromarrays([ranks, followers], _FOLLOWERS))
 
     # Even a shard without n-grams gets a file, so that a missing one is always an error.
-    shards = encoded.sparkSession.range(model.shards).select((F.col("id") + 0).alias("route"))
-    ngrams = encoded.mapInArrow(count, DEALT)
-    return shards.groupBy("route").cogroup(ngrams.groupBy("route")).applyInArrow(build, DEALT)
+    nothing = F.struct(F.lit(0).cast("long").alias("size"), F.lit(b"").alias("data"))
+    shards = encoded.sparkSession.range(model.shards).select("id", nothing)
+    ngrams = encoded.mapInArrow(count, DEALT).union(shards)
+    return ngrams.groupBy("route").applyInArrow(build, DEALT)
+
+
+def _added_up(records: np.ndarray) -> np.ndarray:
+    order, starts, _ = sorted_groups(sort_keys(records["ngram"].T))
+    distinct = records.take(order[starts])
+    distinct["count"] = np.add.reduceat(records["count"][order], starts)
+    return distinct
 
 
 def _with_backoffs(words: DataFrame, followers: DataFrame, discount: float) -> DataFrame:
@@ -193,24 +206,26 @@ def _with_backoffs(words: DataFrame, followers: DataFrame, discount: float) -> D
 def _ask_tries(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """For each block and shard, a parcel with the codes of the block's n-grams in that shard."""
     filesystem, tries = task_filesystem(f"{model.folder}/tries")
+    blocks, schema = encoded.count(), f"{DEALT}, block long"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = _open_block(row, model)
             dealt = deal(block.routes, block.ngrams)
-            yield dealt.append_column("block", pa.repeat(row["block"][0], len(dealt)))
+            sizes, asker = parcel_sizes(dealt["parcel"]), row["block"].to_numpy().repeat(len(dealt))
+            # The more a shard is asked, the more tasks answer for it: each about a block's worth.
+            salts = scramble(asker).view(np.int64) % np.maximum(blocks * sizes // sizes.sum(), 1)
+            asked = dealt.append_column("block", pa.array(asker))
+            yield asked.append_column("salt", pa.array(salts))
 
-    schema = f"{DEALT}, block long"
-    # However much more is scored than was trained on, a task gets about a block's worth of n-grams.
-    salt = F.pmod(F.xxhash64("block"), F.lit(max(round(encoded.count() / model.shards), 1)))
-    questions = encoded.mapInArrow(ask, schema).withColumn("salt", salt).groupBy("route", "salt")
+    questions = encoded.mapInArrow(ask, f"{schema}, salt long").groupBy("route", "salt")
     return questions.applyInArrow(lambda asked: _answer(asked, filesystem, tries, model), schema)
 
 
 def _answer(asked: pa.Table, filesystem: FileSystem, tries: str, model: LanguageModel) -> pa.Table:
     trie = Trie(filesystem, _trie_path(tries, asked))
     codes = trie.codes(unpack(asked["parcel"], model.ngram_type))
-    lengths = asked["parcel"].flatten()[0].to_numpy() // model.ngram_type.itemsize
+    lengths = parcel_sizes(asked["parcel"]) // model.ngram_type.itemsize
     parcels = pack(codes, offsets_of(lengths))
     return pa.table({"route": asked["route"], "parcel": parcels, "block": asked["block"]})
 

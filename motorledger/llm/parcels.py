@@ -49,6 +49,11 @@ def unpack(parcels: pa.Array | pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     return np.frombuffer(planes.reshape(width, -1).T.flatten(), record)
 
 
+def parcel_sizes(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The bytes that each parcel holds once it is unpacked."""
+    return parcels.flatten()[0].to_numpy()
+
+
 def wrap(contents: pa.Array) -> pa.Array:
     """A parcel for each binary string. Its data is compressed if it is shorter than its size."""
     sizes = np.diff(raw_bytes(contents)[1])
