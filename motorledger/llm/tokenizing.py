@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from motorledger.llm.arrays import offsets_of
 from motorledger.llm.batches import chunk_bounds
 from motorledger.llm.texts import cut_strings, raw_bytes
 
 _IDS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 1 << 15
+_PIECES_PER_STRING = 100
 
 
 class TextEncoder:
@@ -32,6 +35,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _keeps_words_apart(self._tokenizer)
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], _IDS)
 
@@ -55,26 +59,52 @@ class TextEncoder:
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
 
-        learned = [self._ids]
-        for start, end in chunk_bounds(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL):
-            strings = new[start:end].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays(learned)
+        calls = chunk_bounds(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
+        encode = self._encode_joined if self._cuts_words else self._encode_each
+        self._ids = pa.concat_arrays([self._ids, *(encode(new[start:end]) for start, end in calls)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
         return self._ids.take(places)
 
+    def _encode_joined(self, pieces: pa.Array) -> pa.Array:
+        """Join the pieces that meet at a word end, to save the tokenizer's cost per string."""
+        data, offsets = raw_bytes(pieces)
+        apart = ~np.isin(offsets, _word_ends(data), kind="table")
+        apart[::_PIECES_PER_STRING] = True
+        ids = self._encode_each(cut_strings(data, offsets[apart])).flatten()
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        strings = pieces.cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _IDS)
+
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    """Whether the tokens spell out exactly the bytes of a text, and none spans a word end."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip for token in added)
+        and all(token.content.split() == [token.content] for token in added)
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes that each id stands for. A byte-level vocabulary writes a byte as a character."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """The spaces and line feeds whose preceding character is certainly no white space."""
     gaps = np.flatnonzero((data[3:] == ord(" ")) | (data[3:] == ord("\n"))) + 3
