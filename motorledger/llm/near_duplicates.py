@@ -19,6 +19,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,22 +83,23 @@ def near_duplicates(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sketch_texts(chunk, shingle_words, seed) for chunk in text_chunks(batches))
 
-    def confirmed(cells: DataFrame) -> DataFrame:
-        # The cells grow with the corpus, so they are never broadcast; hashing them sorts no text.
-        filled = cells.hint("shuffle_hash").join(texts, "doc_id")
-        confirm = partial(_links, shingle_words=shingle_words, threshold=ratio)
-        return stored(map_groups(filled, ["cell"], confirm, _LINKS))
-
-    with stored_briefly(texts.mapInArrow(sketch, SKETCHES)) as sketches:
-        with stored_briefly(_distinct_sets(sketches)) as sets:
-            leaves, dense = _grow_trees(sets, trees, leaf_size)
-            crowds = stored(_crowds(dense, leaf_size))
-            links = confirmed(_leaf_cells(leaves, least_agreement).union(_pivot_cells(crowds)))
+    confirm = partial(_links, shingle_words=shingle_words, threshold=ratio)
+    with (
+        stored_briefly(texts.mapInArrow(sketch, SKETCHES)) as sketches,
+        stored_briefly(_distinct_sets(sketches)) as sets,
+    ):
+        leaves, dense = _grow_trees(sets, trees, leaf_size)
+        crowds = stored(_crowds(dense, leaf_size))
+        cells = _leaf_cells(leaves, least_agreement).union(_pivot_cells(crowds))
+        with stored_briefly(_with_texts(cells, texts)) as filled:
+            links = stored(map_groups(filled, ["cell"], confirm, _LINKS))
             loose = stored(_loose_members(crowds, links))
             if not loose.isEmpty():
-                links = links.union(confirmed(_loose_cells(loose, crowds, leaf_size)))
-            groups = with_component(sets.select("digest", "doc_id"), "doc_id", links, "group")
-            return stored(_per_document(sketches, groups.drop("doc_id")))
+                crowd_texts = filled.dropna(subset="pivot").select(*texts.columns).distinct()
+                tiles = _with_texts(_loose_cells(loose, crowds, leaf_size), crowd_texts)
+                links = links.union(stored(map_groups(tiles, ["cell"], confirm, _LINKS)))
+        groups = with_component(sets.select("digest", "doc_id"), "doc_id", links, "group")
+        return stored(_per_document(sketches, groups.drop("doc_id")))
 
 
 def search_effort(threshold: float, recall: float) -> tuple[int, int]:
@@ -172,7 +174,7 @@ def _leaf_cells(leaves: DataFrame, least_agreement: int) -> DataFrame:
         return cells.filter(np.bincount(group)[group] > 1)
 
     cells = map_groups(leaves, ["node"], compare, "cell long, doc_id long").distinct()
-    return cells.withColumn("is_pivot", F.lit(False))
+    return cells.withColumn("pivot", F.lit(None).cast("long"))
 
 
 def _crowds(dense: DataFrame, leaf_size: int) -> DataFrame:
@@ -193,7 +195,7 @@ def _pivot_cells(crowds: DataFrame) -> DataFrame:
     is_pivot = F.col("doc_id") == F.col("pivot")
     own = F.when(is_pivot, _all_slices("slices")).otherwise(F.array(_slice("slices")))
     sliced = crowds.withColumn("slice", F.explode(own))
-    return sliced.select(F.xxhash64("pivot", "slice"), "doc_id", is_pivot)
+    return sliced.select(F.xxhash64("pivot", "slice"), "doc_id", "pivot")
 
 
 def _loose_members(crowds: DataFrame, links: DataFrame) -> DataFrame:
@@ -211,14 +213,18 @@ def _loose_cells(loose: DataFrame, crowds: DataFrame, leaf_size: int) -> DataFra
         "doc_id", "pivot", F.explode(_all_slices("loose_slices")), _slice("slices")
     )
     tiles = rows.union(columns).toDF("doc_id", "pivot", "row", "column")
-    cell = F.xxhash64("pivot", "row", "column").alias("cell")
-    return tiles.select(cell, "doc_id", F.lit(False).alias("is_pivot"))
+    return tiles.select(F.xxhash64("pivot", "row", "column").alias("cell"), "doc_id", "pivot")
+
+
+def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
+    # The cells grow with the corpus, so they are never broadcast; hashing them sorts no text.
+    return cells.hint("shuffle_hash").join(texts, "doc_id")
 
 
 def _links(cells: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> pa.RecordBatch:
     """Link each document with the pivot, or else the least id, that links in its cell reach."""
-    order = [("cell", "ascending"), ("is_pivot", "descending"), ("doc_id", "ascending")]
-    cells = cells.sort_by(order)
+    cells = cells.append_column("follows", pc.not_equal(cells["doc_id"], cells["pivot"]))
+    cells = cells.sort_by([(name, "ascending") for name in ("cell", "follows", "doc_id")])
     doc_ids, sets = cells["doc_id"].to_numpy(), exact_sets(cells["text"], shingle_words)
     links = []
     for start, end in pairwise(group_offsets(cells, ["cell"]).tolist()):
