@@ -16,6 +16,7 @@ share and backoff of every prefix, and those of neighbouring n-grams make up a t
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
@@ -38,6 +39,8 @@ from motorledger.sinks.folder import Folder, task_filesystem
 # Is added to the count of every word, and of the one unknown word.
 ADDED_COUNT = 0.1
 BLOCK_BYTES = 8 * MEGABYTE
+# A parcel of n-grams is salted if it is this many times as large as the mean one of its block.
+_OUTSIZE = 4
 _FOLLOWERS = np.dtype([("rank", "<u4"), ("followers", "<u4")])
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
@@ -59,6 +62,11 @@ class LanguageModel:
         """A row of word ids, as narrow as the vocabulary allows."""
         return np.dtype((np.min_scalar_type(self.largest_id), (self.order,)))
 
+    @property
+    def counted_type(self) -> np.dtype:
+        """An n-gram with its count and that of its first word."""
+        return np.dtype([("ngram", self.ngram_type), ("count", "<i8"), ("first_count", "<f4")])
+
 
 class _Block(NamedTuple):
     """A block's word entries and tokens, and the n-gram that begins just before each token."""
@@ -106,8 +114,8 @@ def train_language_model(
             encoded = tables.enter_context(_encoded(blocks, unsmoothed))
         sizes = words.agg(F.sum("count"), F.count("*"), F.max("id")).first()
         model = LanguageModel(folder.path, order, discount, shards, *(size or 0 for size in sizes))
-        vocabulary = _with_backoffs(words, _write_tries(encoded, model, block_bytes), discount)
-        stored(vocabulary, f"{folder.path}/vocabulary")
+        followers = tables.enter_context(_written_tries(encoded, model, block_bytes))
+        stored(_with_backoffs(words, followers, discount), f"{folder.path}/vocabulary")
     settings = {name: value for name, value in asdict(model).items() if name != "folder"}
     folder.create_text("model.json", json.dumps(settings))
     return model
@@ -151,38 +159,71 @@ def _encoded(blocks: DataFrame, vocabulary: DataFrame) -> Iterator[DataFrame]:
         yield encoded
 
 
-def _write_tries(encoded: DataFrame, model: LanguageModel, block_bytes: int) -> DataFrame:
-    """Write each shard's trie, and deal its counts of distinct followers to the vocabulary."""
-    counted = np.dtype([("ngram", model.ngram_type), ("count", "<i8"), ("first_count", "<f4")])
-    filesystem, tries = task_filesystem(f"{model.folder}/tries")
+def _counted_ngrams(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each block's parcels of counted n-grams, with the ``part`` of their shard that adds them up.
+
+    A frequent pair of words gives its shard an outsize parcel from every block. Those get a
+    positive ``salt`` and go to that part. All others go to part 0, and so does an empty stand-in
+    for each salted one, by which that part knows whether it holds its whole shard.
+    """
+    # With this many, a part adds up about as many parcels as the shard then gets sums.
+    parts = math.isqrt(model.shards) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = _open_block(row, model)
-            records = np.empty(len(block.ngrams), counted)
+            records = np.empty(len(block.ngrams), model.counted_type)
             records["ngram"], records["count"] = block.ngrams, np.bincount(block.ngram_of)
             first_words = np.roll(block.tokens, 1)
             records["first_count"][block.ngram_of] = block.entries["count"][first_words]
-            yield deal(block.routes, records)
+            dealt = deal(block.routes, records)
+            sizes = parcel_sizes(dealt["parcel"])
+            salt = 1 + scramble(row["block"].to_numpy()).view(np.int64) % parts
+            yield dealt.append_column("salt", pa.array(salt * (sizes > _OUTSIZE * sizes.mean())))
+
+    # Even a shard without n-grams gets a file, so that a missing one is always an error.
+    nothing = F.struct(F.lit(0).cast("long").alias("size"), F.lit(b"").alias("data"))
+    shards = encoded.sparkSession.range(model.shards).select("id", nothing, F.lit(0))
+    salted = encoded.mapInArrow(count, f"{DEALT}, salt long").union(shards)
+    sent = salted.withColumn("part", F.explode(F.array_distinct(F.array(F.lit(0), "salt"))))
+    own = F.when(F.col("part") == F.col("salt"), F.col("parcel"))
+    return sent.withColumn("parcel", own.otherwise(nothing))
+
+
+@contextmanager
+def _written_tries(
+    encoded: DataFrame, model: LanguageModel, block_bytes: int
+) -> Iterator[DataFrame]:
+    """The counts of distinct followers, dealt to the vocabulary; computing them writes the tries.
+
+    A part that holds its whole shard writes the trie at once. The parts of a split shard return
+    their sums, from which a second step writes it.
+    """
+    filesystem, tries = task_filesystem(f"{model.folder}/tries")
+    schema = f"{DEALT}, written boolean"
 
     def build(dealt: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = np.empty(0, counted)
-        # Every block sends the n-grams of a frequent word pair, so they are added up on arrival.
+        records, is_whole = np.empty(0, model.counted_type), True
         for batch in dealt:
+            is_whole = is_whole and not batch["salt"].to_numpy().any()
             for start, end in chunk_bounds(parcel_sizes(batch["parcel"]), 4 * block_bytes):
-                arrived = unpack(batch["parcel"][start:end], counted)
+                arrived = unpack(batch["parcel"][start:end], records.dtype)
                 records = np.concatenate([_added_up(records), arrived])
-        fields = [records[name] for name in counted.names]
-        with new_file(filesystem, _trie_path(tries, batch)) as stream:
-            ids, followers = write_trie(stream, *fields, model.discount)
-        ranks, routes = np.divmod(ids - 1, model.shards)
-        yield deal(routes, np.rec.fromarrays([ranks, followers], _FOLLOWERS))
-
-    # Even a shard without n-grams gets a file, so that a missing one is always an error.
-    nothing = F.struct(F.lit(0).cast("long").alias("size"), F.lit(b"").alias("data"))
-    shards = encoded.sparkSession.range(model.shards).select("id", nothing)
-    ngrams = encoded.mapInArrow(count, DEALT).union(shards)
-    return ngrams.groupBy("route").applyInArrow(build, DEALT)
+        if is_whole:
+            fields = [records[name] for name in records.dtype.names]
+            with new_file(filesystem, _trie_path(tries, batch)) as stream:
+                ids, followers = write_trie(stream, *fields, model.discount)
+            ranks, routes = np.divmod(ids - 1, model.shards)
+            result = deal(routes, np.rec.fromarrays([ranks, followers], _FOLLOWERS))
+        else:
+            sums = pack(_added_up(records))
+            result = pa.record_batch({"route": batch["route"][:1], "parcel": sums})
+        yield result.append_column("written", pa.repeat(is_whole, len(result)))
+
+    parts = _counted_ngrams(encoded, model).groupBy("route", "part")
+    with stored_briefly(parts.applyInArrow(build, schema)) as built:
+        split = built.where(~F.col("written")).withColumn("salt", F.lit(0)).groupBy("route")
+        yield built.where("written").union(split.applyInArrow(build, schema)).drop("written")
 
 
 def _added_up(records: np.ndarray) -> np.ndarray:

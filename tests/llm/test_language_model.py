@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from motorledger.llm import language_model
 from motorledger.llm.language_model import load_language_model, score_texts, train_language_model
 from motorledger.llm.ngram_trie import PROBABILITIES, quantise
 from motorledger.llm.queries import language_model_scores
@@ -80,6 +82,29 @@ def test_a_stored_model_scores_other_and_odd_texts(spark, output_dir, order):
         train_language_model(table(spark, []), output_dir)
 
 
+def test_a_frequent_word_pair_is_added_up_in_parts(spark, output_dir, monkeypatch):
+    counted_ngrams, loads = language_model._counted_ngrams, []
+
+    def measured(*arguments):
+        parcels = counted_ngrams(*arguments)
+        loads.extend(parcels.groupBy("route", "part").agg(F.sum("parcel.size")).collect())
+        return parcels
+
+    monkeypatch.setattr(language_model, "_counted_ngrams", measured)
+    texts = [" ".join(f"of the {word}" for word in prose(seed, 30).split()) for seed in range(300)]
+    documents = table(spark, list(enumerate(texts)))
+    model = train_language_model(documents, output_dir, block_bytes=3000)
+
+    per_shard = Counter()
+    for route, _, size in loads:
+        per_shard[route] += size
+    assert max(per_shard.values()) > per_shard.total() / 4
+    assert max(size for _, _, size in loads) < max(per_shard.values()) / 3
+    direct = DirectModel(texts)
+    expected = [pytest.approx((i, *direct.scores(text))) for i, text in enumerate(texts)]
+    assert rows_of(score_texts(documents, model)) == expected
+
+
 def test_empty_tables(spark, output_dir):
     model = train_language_model(table(spark, []), output_dir)
     assert score_texts(table(spark, []), model).collect() == []
