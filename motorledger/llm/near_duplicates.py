@@ -3,7 +3,8 @@
 See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (ICDE 2018). Each node
 of a tree selects one of the MinHash tokens and branches its documents by their value of it, so two
 sets stay together with the probability of their similarity. Small nodes are compared exhaustively,
-and independent trees are repeated until the wanted recall is reached.
+and independent trees are repeated until the wanted recall is reached. The module ``crowds`` settles
+the nodes that stay large.
 
 Sketches only say which documents are worth comparing. Those meet in a *cell* of bounded size, where
 links are confirmed on the full sets. A cell returns one link per document, never all its pairs.
@@ -20,11 +21,18 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import least_reachable, scramble
 from motorledger.llm.batches import group_offsets, long_batch, map_groups, text_chunks
+from motorledger.llm.crowds import (
+    loose_members,
+    merge_into_crowds,
+    pivot_cells,
+    thin_out,
+    tile_cells,
+)
 from motorledger.llm.shingles import (
     SKETCHES,
     TOKENS,
@@ -89,15 +97,18 @@ def near_duplicates(
         stored_briefly(_distinct_sets(sketches)) as sets,
     ):
         leaves, dense = _grow_trees(sets, trees, leaf_size)
-        crowds = stored(_crowds(dense, leaf_size))
-        cells = _leaf_cells(leaves, least_agreement).union(_pivot_cells(crowds))
+        crowds = stored(merge_into_crowds(dense, leaf_size))
+        cells = _leaf_cells(leaves, least_agreement).union(pivot_cells(crowds))
         with stored_briefly(_with_texts(cells, texts)) as filled:
             links = stored(map_groups(filled, ["cell"], confirm, _LINKS))
-            loose = stored(_loose_members(crowds, links))
+            loose = stored(loose_members(crowds, links))
             if not loose.isEmpty():
                 crowd_texts = filled.dropna(subset="pivot").select(*texts.columns).distinct()
-                tiles = _with_texts(_loose_cells(loose, crowds, leaf_size), crowd_texts)
-                links = links.union(stored(map_groups(tiles, ["cell"], confirm, _LINKS)))
+                leaves, rest = thin_out(crowds, loose, crowd_texts, shingle_words, ratio, leaf_size)
+                leaves = leaves.join(sets.select("doc_id", "sketch"), "doc_id")
+                cells = _leaf_cells(leaves, least_agreement).union(tile_cells(rest, leaf_size))
+                refilled = _with_texts(cells, crowd_texts)
+                links = links.union(stored(map_groups(refilled, ["cell"], confirm, _LINKS)))
         groups = with_component(sets.select("digest", "doc_id"), "doc_id", links, "group")
         return stored(_per_document(sketches, groups.drop("doc_id")))
 
@@ -177,45 +188,6 @@ def _leaf_cells(leaves: DataFrame, least_agreement: int) -> DataFrame:
     return cells.withColumn("pivot", F.lit(None).cast("long"))
 
 
-def _crowds(dense: DataFrame, leaf_size: int) -> DataFrame:
-    """Merge the large nodes that have the same ``pivot``: their member that is in the most of them.
-
-    A node that tokens cannot split is mostly near copies of one text. Every tree has such a node,
-    and the text that stays in it most often is the one nearest to all.
-    """
-    staying = F.count("*").over(Window.partitionBy("doc_id"))
-    pivot = F.min_by("doc_id", F.struct(-F.col("staying"), "doc_id")).alias("pivot")
-    pivots = dense.withColumn("staying", staying).groupBy("node").agg(pivot)
-    crowds = lookup(dense, pivots, "node").select("pivot", "doc_id", "weight").distinct()
-    return lookup(crowds, _slice_counts(crowds, leaf_size, "slices"), "pivot")
-
-
-def _pivot_cells(crowds: DataFrame) -> DataFrame:
-    """Cut each crowd into cells that all hold its pivot, which links most of it in linear time."""
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    own = F.when(is_pivot, _all_slices("slices")).otherwise(F.array(_slice("slices")))
-    sliced = crowds.withColumn("slice", F.explode(own))
-    return sliced.select(F.xxhash64("pivot", "slice"), "doc_id", "pivot")
-
-
-def _loose_members(crowds: DataFrame, links: DataFrame) -> DataFrame:
-    others = crowds.where(F.col("doc_id") != F.col("pivot"))
-    return others.join(links.toDF("doc_id", "pivot"), ["doc_id", "pivot"], "left_anti")
-
-
-def _loose_cells(loose: DataFrame, crowds: DataFrame, leaf_size: int) -> DataFrame:
-    """Cells in which each document that is not connected with its pivot meets its whole crowd."""
-    counts = _slice_counts(loose, leaf_size, "loose_slices")
-    rows = lookup(loose, counts, "pivot", "inner").select(
-        "doc_id", "pivot", _slice("loose_slices"), F.explode(_all_slices("slices"))
-    )
-    columns = lookup(crowds, counts, "pivot", "inner").select(
-        "doc_id", "pivot", F.explode(_all_slices("loose_slices")), _slice("slices")
-    )
-    tiles = rows.union(columns).toDF("doc_id", "pivot", "row", "column")
-    return tiles.select(F.xxhash64("pivot", "row", "column").alias("cell"), "doc_id", "pivot")
-
-
 def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
     # The cells grow with the corpus, so they are never broadcast; hashing them sorts no text.
     return cells.hint("shuffle_hash").join(texts, "doc_id")
@@ -232,15 +204,3 @@ def _links(cells: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> pa
         first = ids[least_reachable(similar_sets(sets[start:end], threshold))]
         links.append((ids[ids != first], first[ids != first]))
     return long_batch(["node", "other"], links)
-
-
-def _slice_counts(members: DataFrame, leaf_size: int, name: str) -> DataFrame:
-    return members.groupBy("pivot").agg(F.ceil(F.sum("weight") / leaf_size).alias(name))
-
-
-def _slice(slices: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(slices))
-
-
-def _all_slices(slices: str) -> Column:
-    return F.sequence(F.lit(0), F.col(slices) - 1)

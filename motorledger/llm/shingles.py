@@ -33,9 +33,7 @@ def sketch_texts(documents: pa.RecordBatch, width: int, seed: int) -> pa.RecordB
     Equal sets have equal digests. ``tokens`` are the set's least hashes under ``TOKENS`` hash
     functions, and ``sketch`` keeps two bits of each.
     """
-    words = split_words(documents["text"])
-    columns, counts = _shingles(hash_strings(words.distinct)[words.ids], words.counts, width)
-    sets = _distinct(hash_rows(columns), counts)
+    sets = hashed_sets(documents["text"], width)
     multipliers = scramble(np.arange(TOKENS) + seed * TOKENS).astype(np.uint32)[:, None] | 1
     tokens = np.full((len(sets), TOKENS), 2**32 - 1, np.uint32)
     for least, shingles in zip(tokens, sets):
@@ -62,6 +60,13 @@ def agreeing_tokens(sketches: np.ndarray) -> np.ndarray:
     return TOKENS - np.bitwise_count(differs[:, :, 0] | differs[:, :, 1]).sum(axis=2)
 
 
+def hashed_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """Each text's distinct shingles, as ascending 64-bit hashes on which all tasks agree."""
+    words = split_words(texts)
+    columns, counts = _shingles(hash_strings(words.distinct)[words.ids], words.counts, width)
+    return _distinct(hash_rows(columns), counts)
+
+
 def exact_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles, as numbers that are equal only for equal words."""
     words = split_words(texts)

@@ -1,12 +1,16 @@
 """Near-duplicate texts and vectors, against a comparison of all pairs."""
 
 import math
+import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from motorledger.llm import queries
+from motorledger.llm.crowds import thin_out
 from motorledger.llm.embedding_duplicates import embedding_duplicates
 from motorledger.llm.near_duplicates import near_duplicates, search_effort
 from tests.llm.corpora import by_id, edited, prose, shared_rows, table, words_of
@@ -22,7 +26,7 @@ def components(ids, links):
     return {one: min(members) for one, members in group.items()}
 
 
-def text_groups(rows, width, percent):
+def text_links(rows, width, percent):
     sets = {}
     for doc_id, text in rows:
         words = words_of(text)
@@ -33,10 +37,27 @@ def text_groups(rows, width, percent):
         for (a, one), (b, other) in combinations(sets.items(), 2)
         if one & other and 100 * len(one & other) >= percent * len(one | other)
     ]
+    return sets, links
+
+
+def text_groups(rows, width, percent):
+    sets, links = text_links(rows, width, percent)
     least = components(sets, links)
     return {one: (one, len(sets[one]), least[one], least[one] == one) for one in sets}
 
 
+def thinned(spark, rows, width):
+    """The pairs that share a leaf, and the ids that stay, of one crowd of loose members."""
+    texts = table(spark, rows).select("doc_id", "text")
+    crowd = texts.selectExpr("0L AS pivot", "doc_id", "1L AS weight")
+    leaves, staying = thin_out(crowd, crowd, texts, width, Fraction(4, 5), leaf_size=8)
+    nodes = defaultdict(set)
+    for node, doc_id in leaves.collect():
+        nodes[node].add(doc_id)
+    pairs = {pair for ids in nodes.values() for pair in combinations(sorted(ids), 2)}
+    return pairs, {row.doc_id for row in staying.collect()}
+
+
 def vector_groups(rows, threshold=0.93):
     units = {
         vec_id: (label, len(vector), np.array(vector) / math.hypot(*vector))
@@ -72,6 +93,29 @@ def test_chains_crowds_and_odd_texts(spark, leaf_size):
     assert by_id(found) == text_groups(rows, 5, 80)
 
 
+def test_a_template_brings_together_only_the_pages_that_it_links(spark):
+    template = prose(0, 200)
+    pages = [f"{template} {prose(seed, 26 + seed % 20)}" for seed in range(1, 201)]
+    variants = [edited(prose(1000, 400), seed, 14) for seed in range(200)]
+    rows = list(enumerate([*pages, *variants, edited(pages[7], 0, 1)]))
+    assert text_links(rows, 5, 80)[1] == [(7, 400)]
+    pairs, staying = thinned(spark, rows, 5)
+    assert (7, 400) in pairs and len(pairs) < len(rows) and not staying
+
+
+def test_thinning_loses_no_link(spark):
+    rng, words, rows = random.Random(0), [f"w{i}" for i in range(400)], []
+    for _ in range(60):
+        base = rng.choices(words, [1 / (1 + i) ** 1.5 for i in range(400)], k=rng.randint(4, 40))
+        for _ in range(8):
+            variant = base[rng.randint(0, 3) :] + rng.sample(words, rng.randint(0, 2))
+            rows.append((len(rows), " ".join(variant)))
+    pairs, staying = thinned(spark, rows, 1)
+    links = set(text_links(rows, 1, 80)[1])
+    assert links & pairs and links - pairs
+    assert all(staying.issuperset(link) for link in links - pairs)
+
+
 def test_more_recall_or_less_similarity_takes_more_trees():
     assert search_effort(1.0, 0.999) == (1, 128)
     assert search_effort(0.9, 0.9)[0] < search_effort(0.8, 0.9)[0] < search_effort(0.8, 0.999)[0]
