@@ -18,6 +18,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     salt_nulls_by: str | None = None,
+    colocated: bool = False,
     suffix: str = "_lookup",
 ) -> DataFrame:
     """Append the columns of ``table`` to the rows with equal keys.
@@ -36,6 +37,8 @@ def lookup(
         nulls_match: Whether a null key matches a null key.
         salt_nulls_by: A whole-number column of ``rows`` by which those with a null key are spread
             over all tasks. It has no effect if nulls match.
+        colocated: Both sides are bucketed alike by the keys. The salt is left out, so that neither
+            is shuffled.
         suffix: Added to a column of ``table`` whose name is taken.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -47,7 +50,8 @@ def lookup(
     equal = Column.eqNullSafe if nulls_match else operator.eq
     conditions = [equal(F.col(key), F.col(other)) for key, other in zip(keys, table_keys)]
     null_salt = F.col(salt_nulls_by) if salt_nulls_by and not nulls_match else F.lit(1)
-    conditions.append(_salt(keys, null_salt) == _salt(table_keys, F.lit(1)))
+    if not colocated:
+        conditions.append(_salt(keys, null_salt) == _salt(table_keys, F.lit(1)))
     return rows.join(table, conditions, how).drop(*table_keys)
 
 

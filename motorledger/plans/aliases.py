@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.joins import lookup
+from motorledger.operators.skew import balanced_lookup
 
 # The legacy rules publish both spellings of this brand under a placeholder.
 LEGACY_PLACEHOLDER_SPELLINGS = ("CAN-AM", "CAN AM")
@@ -22,7 +22,7 @@ def canonicalize(rows: DataFrame, column: str, aliases: DataFrame, kind: str) ->
     rules = first_per_key(rules, "spelling").select(
         F.col("spelling").alias(column), F.col("canonical").alias("_canonical")
     )
-    matched = lookup(rows, rules, column)
+    matched = balanced_lookup(rows, rules, column)
     return matched.withColumn(column, F.coalesce("_canonical", column)).drop("_canonical")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.flags import NO, YES, is_financed, is_lease, is_yes
 from motorledger.functions.text import label
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.joins import lookup
+from motorledger.operators.skew import balanced_lookup
 
 # Labels that the dashboards filter on. The trailing spaces are part of them.
 LEASE_TYPE = "LEASING "
@@ -29,7 +29,7 @@ def with_creditor_name(rows: DataFrame, creditors: DataFrame, legacy: bool = Fal
     Under the legacy rules, a dictionary row without a tax id names all rows without one.
     """
     names = lender_names(creditors).toDF("creditor_id", "creditor_name")
-    return lookup(rows, names, "creditor_id", nulls_match=legacy)
+    return balanced_lookup(rows, names, "creditor_id", nulls_match=legacy)
 
 
 def with_lessor_name(
@@ -37,14 +37,14 @@ def with_lessor_name(
 ) -> DataFrame:
     """Add the ``lessor_name`` of ``id_column``, in the manner of ``with_creditor_name``."""
     names = lender_names(lessors).toDF(id_column, "lessor_name")
-    return lookup(rows, names, id_column, nulls_match=legacy)
+    return balanced_lookup(rows, names, id_column, nulls_match=legacy)
 
 
 def without_creditor_name(rows: DataFrame, creditors: DataFrame, legacy: bool = False) -> DataFrame:
     """Keep the rows whose ``creditor_id`` is null, is not listed, or is listed without a name."""
     named = lender_names(creditors).where(F.col("entity").isNotNull())
     named = named.select(F.col("tax_id").alias("creditor_id"))
-    return lookup(rows, named, "creditor_id", "left_anti", nulls_match=legacy)
+    return balanced_lookup(rows, named, "creditor_id", "left_anti", nulls_match=legacy)
 
 
 def classify_financing(rows: DataFrame, creditors: DataFrame, legacy: bool = False) -> DataFrame:

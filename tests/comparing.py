@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorledger.definitions import definition
 
@@ -39,6 +40,16 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return in_order((table.select(*columns) if columns else table).collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The rows that each task of the last stage returns, in descending order."""
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return sorted(tasks.value_counts().field("counts").to_pylist(), reverse=True)
+
+
 def in_order(rows: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
