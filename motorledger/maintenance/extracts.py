@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators.joins import lookup
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.plans.registrations import standing_files, with_file_dates
 from motorledger.sinks.store import Release, Store, months_in
@@ -59,7 +59,7 @@ def deliver_extracts(delivery: DataFrame, store: Store) -> DataFrame:
 
     The outcome does not depend on the order of deliveries, or on how often each is made.
     """
-    with store.release() as release:
+    with scratch_scope(), store.release() as release:
         swap_months(delivery, release)
     return store.read_like(EXTRACTS, delivery.withColumn("file_month", F.lit(None).cast("date")))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_yes
 from motorledger.maintenance.keyed import KeyedTable
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.plans.registrations import monthly_registrations, with_vehicle_period
 from motorledger.settings import DEFAULTS, Settings
@@ -53,6 +53,7 @@ def new_events(inputs: Inputs, settings: Settings) -> DataFrame:
     return rows.where(is_yes("lien_2")).select(*_EVENT)
 
 
+@scratch_scope()
 def merge_events(events: DataFrame, store: Store) -> None:
     """Write new spells for just those vehicles of which the events, of any date, tell more."""
     events = materialize(events.select(*_EVENT).dropna().distinct())

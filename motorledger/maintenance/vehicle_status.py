@@ -14,7 +14,7 @@ from motorledger.maintenance.extracts import EXTRACTS, swap_months
 from motorledger.maintenance.keyed import KeyedTable
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import lookup
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
@@ -40,7 +40,7 @@ def merge_vehicle_status(
     """
     facts = with_vehicle_date(delivery).withColumn("is_financed", is_financed())
     facts = facts.select(*_FACTS, "is_financed", "src_file")
-    with store.release() as release:
+    with scratch_scope(), store.release() as release:
         swap = swap_months(facts, release)
         if swap is None and STATUS.exists(release):
             return STATUS.read(release)

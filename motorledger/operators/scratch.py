@@ -4,23 +4,45 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motorledger.sinks.folder import Folder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing has used yet.
 
     Only a local session may leave that setting unset; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="motorledger-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/motorledger/{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_table(spark: SparkSession) -> str:
+    """A new path for an intermediate table, which lasts as long as the present ``scratch_scope``."""
+    if (scope := _scope.get()) is None:
+        return scratch_folder(spark, "table")
+    root = Folder(spark, _scratch_root(spark))
+    name = root.new_name("table-")
+    scope.callback(root.discard, name)
+    return f"{root.path}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that a block makes when it ends, also if it fails.
+
+    The block must store whatever it hands on, since a lazy plan could no longer scan them. Scopes
+    nest, and extend into the actions of ``run_together``.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -34,6 +56,17 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
         reader: The session that scans the table, if not the one that ``rows`` belongs to.
     """
     spark = reader or rows.sparkSession
-    path = scratch_folder(spark, "table")
+    path = scratch_table(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="motorledger-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/motorledger/{context.applicationId}"

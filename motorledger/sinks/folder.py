@@ -2,20 +2,38 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterator
+from pathlib import Path
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# A session option: the comma-separated schemes that Python tasks open with Arrow's own clients.
+DIRECT_SCHEMES = "spark.motorledger.directSchemes"
+
+# The paths that this run has made itself. The library removes no others.
+_own_paths: set[str] = set()
+
 
 class Folder:
-    """A folder reached through Hadoop, with the session's own schemes and credentials."""
+    """A folder reached through Hadoop, with the session's own schemes and credentials.
+
+    Attributes:
+        path: The folder, with its scheme.
+        is_direct: Whether Python tasks may open its files themselves; see ``task_filesystem``.
+            Otherwise Spark's readers and writers move the bytes for them.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._to_path(str(path))
         self._fs = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(location).toString()
+        scheme, _, rest = self.path.partition(":")
+        self.is_direct = scheme in spark.conf.get(DIRECT_SCHEMES, "file").split(",")
+        self._mounted = Path(rest) if scheme == "file" else None
 
     def names(self, relative: str = "") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
@@ -24,20 +42,69 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(location))
 
-    def exists(self, relative: str) -> bool:
+    def walk(self, relative: str = "") -> Iterator[tuple[str, int, int]]:
+        """The relative path, size and time of change in milliseconds of every file below."""
+        entries = self._fs.listStatusIterator(self._at(relative))
+        while entries.hasNext():
+            entry = entries.next()
+            path = relative + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.walk(f"{path}/")
+            else:
+                yield path, entry.getLen(), entry.getModificationTime()
+
+    def exists(self, relative: str = "") -> bool:
         """Whether there is such a file or subfolder."""
         return self._fs.exists(self._at(relative))
 
+    def uri(self, relative: str) -> str:
+        """The address of a file, with its special characters escaped."""
+        return self._at(relative).toUri().toString()
+
     def move(self, source: str, target: str) -> None:
-        """Rename a subfolder to a path that is free."""
+        """Rename a file or subfolder to a path that is free."""
         self._fs.mkdirs(self._at(target).getParent())
         if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
+    def link(self, relative: str, target: str) -> bool:
+        """Point a symbolic link at a subfolder in one step; false where there are no such links."""
+        if self._mounted is None:
+            return False
+        link, draft = self._mounted / relative, self._mounted / f".{uuid.uuid4().hex}"
+        link.parent.mkdir(parents=True, exist_ok=True)
+        try:
+            draft.symlink_to(os.path.relpath(self._mounted / target, link.parent), True)
+        except OSError:
+            return False
+        draft.replace(link)
+        return True
+
+    def link_target(self, relative: str) -> str | None:
+        """The subfolder that a link points at, or None if the path is no link."""
+        if self._mounted is None or not (link := self._mounted / relative).is_symlink():
+            return None
+        return os.path.relpath(link.parent / link.readlink(), self._mounted)
+
     def create_folder(self, relative: str) -> None:
         """Make a subfolder and its parents."""
         self._fs.mkdirs(self._at(relative))
 
+    def new_name(self, prefix: str) -> str:
+        """A relative path that nothing has used, and that this run may therefore ``discard``."""
+        relative = prefix + uuid.uuid4().hex
+        _own_paths.add(f"{self.path}/{relative}")
+        return relative
+
+    def discard(self, relative: str) -> bool:
+        """Remove what this run made by ``new_name`` or ``create_text``; leave anything else."""
+        path = f"{self.path}/{relative}"
+        if path not in _own_paths:
+            return False
+        self._fs.delete(self._at(relative), True)
+        _own_paths.discard(path)
+        return not self.exists(relative)
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(relative))
@@ -59,6 +126,7 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
+        _own_paths.add(f"{self.path}/{relative}")
 
     def _at(self, relative: str):
         return self._to_path(f"{self.path}/{relative}")

@@ -8,17 +8,19 @@ subfolders are current::
     enriched_registrations/91ab.../month=2022-03/part-00000.parquet
     _releases/00000002.json
 
-Files for other programs are *delivered* instead: once released, their subfolder takes the fixed
-place ``current/<name>``, and the one that it succeeds is kept beside the other old subfolders.
+Files for other programs are *delivered* instead: once they are released, the fixed path
+``current/<name>`` leads to them.
 
-Nothing is ever deleted; ``Store.superseded`` lists what a retention rule may expire.
+Earlier releases stay readable, and never change, until they are *expired*. Expiry removes the
+subfolders that no kept release uses, provided that the same run wrote them. What other runs wrote
+is never removed, only listed.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Collection, Iterator
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
@@ -27,22 +29,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import scratch_folder
+from motorledger.operators.skew import balanced_lookup
+from motorledger.sinks.buckets import Buckets
 from motorledger.sinks.folder import Folder
 
 Months = Collection[date | None]
 SplitBy = Column | str | None
 
-_RECORDS, _DELIVERED = "_releases", "current"
+_RECORDS, _EXPIRED, _DELIVERED = "_releases", "_expired", "current"
 _NO_MONTH = "none"
+_VERSION = "[0-9a-f]{32}"
 
+# The releases that this run is still writing. No record names their subfolders yet.
+_unfinished: set[Release] = set()
 
-class _Tables:
-    """Named tables, each a list of subfolders, and ``notes`` such as the last batch applied."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, tables: dict, notes: dict) -> None:
+class Snapshot:
+    """The tables of one release, each a list of subfolders.
+
+    Attributes:
+        number: Counts the releases of the folder from 1.
+        notes: Small facts that were released with the tables, such as the last batch applied.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: Folder, number: int, tables: dict, notes: dict
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.number = number
         self.notes: dict[str, Any] = notes
         self._tables = tables
 
@@ -54,15 +71,12 @@ class _Tables:
 
     def paths(self, name: str, months: Months | None = None) -> list[str]:
         """The folders that hold a table, or only those of some months of a split table."""
-        return [f"{self.folder.path}/{part}" for part in self._parts(name, months)]
+        parts = [staged] if (staged := self._out_of_place(name)) else self._parts(name, months)
+        return [f"{self.folder.path}/{part}" for part in parts]
 
     def read(self, name: str, months: Months | None = None) -> DataFrame:
         """Scan a table, or only some months of a table that is split by month."""
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        if paths := self.paths(name, months):
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(*nulls)
+        return self._scan(name, self._parts(name, months))
 
     def read_like(self, name: str, rows: DataFrame, months: Months | None = None) -> DataFrame:
         """As ``read``, but a table not made yet is empty, with the columns of ``rows``."""
@@ -80,66 +94,174 @@ class _Tables:
         wanted = {month.isoformat()[:7] if month else _NO_MONTH for month in months}
         return [part for part in parts if _month_of(part) in wanted]
 
-
-class Store(_Tables):
+    def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        if not (paths := [f"{self.folder.path}/{part}" for part in parts]):
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls)
+        if "buckets" in table:
+            return Buckets(*table["buckets"]).read(self.spark, *paths, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _out_of_place(self, name: str) -> str | None:
+        """The subfolder of delivered files, unless their fixed path leads to them."""
+        staged = self._tables.get(name, {}).get("staged")
+        if staged and self.folder.link_target(f"{_DELIVERED}/{name}") != staged:
+            return staged if self.folder.exists(staged) else None
+        return None
+
+    def _versions(self) -> set[str]:
+        """The subfolders ``<table>/<version>`` of which this release uses anything."""
+        used = (t.get("staged", part) for t in self._tables.values() for part in t["parts"])
+        return {part.partition("/month=")[0] for part in used}
+
+
+class Store(Snapshot):
     """The current release of an output folder. Without a folder, a new scratch folder is used.
 
     An instance keeps showing the release that it opened or last made, so tables read through it
-    always belong together. ``number`` counts the releases. One writer at a time is assumed; a
-    writer that has been overtaken fails instead of undoing the other's release.
+    always belong together. One writer at a time is assumed; a writer that has been overtaken fails
+    instead of undoing the other's release. With ``keep``, each release that the instance completes
+    expires all but so many newest ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, Folder(spark, folder or scratch_folder(spark, "output")), {}, {})
-        self.number = 0
-        if records := [name for name in self.folder.names(_RECORDS) if name.endswith(".json")]:
-            self._show(**json.loads(self.folder.read_text(f"{_RECORDS}/{records[-1]}")))
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, keep: int | None = None
+    ) -> None:
+        super().__init__(spark, Folder(spark, folder or scratch_folder(spark, "output")), 0, {}, {})
+        self.keep = keep if keep is None else at_least_one(keep)
+        if numbers := self._numbers(_RECORDS):
+            self._show(**self._record(numbers[-1]))
 
     def child(self, name: str) -> Store:
-        """An independent store in a subfolder."""
-        return Store(self.spark, f"{self.folder.path}/{name}")
+        """An independent store in a subfolder, which keeps as many releases as this one."""
+        return Store(self.spark, f"{self.folder.path}/{name}", self.keep)
+
+    def children(self) -> list[Store]:
+        """The stores that there are in subfolders."""
+        names = self.folder.names()
+        return [self.child(name) for name in names if self.folder.exists(f"{name}/{_RECORDS}")]
+
+    def history(self) -> list[Snapshot]:
+        """The releases that the folder holds now and that have not expired, oldest first."""
+        return [Snapshot(self.spark, self.folder, **self._record(n)) for n in self._kept_numbers()]
 
     def superseded(self) -> list[str]:
         """Folders of earlier or failed runs of which the current release uses nothing."""
-        used = {part.split("/")[1] for name in self for part in self._parts(name)}
-        return [
-            f"{self.folder.path}/{name}/{version}"
-            for name in self
-            for version in self.folder.names(name)
-            if version not in used
-        ]
+        unused = set(self._versions_on_disk(self)) - self._versions()
+        return [f"{self.folder.path}/{version}" for version in sorted(unused)]
 
     @contextmanager
     def release(self, **notes: Any) -> Iterator[Release]:
         """Collect changes, and show them to readers only if the block ends without an error."""
-        release = Release(self.spark, self.folder, dict(self._tables), self.notes | notes)
-        yield release
-        if (release._tables, release.notes) != (self._tables, self.notes):
-            record = {"number": self.number + 1, "notes": release.notes, "tables": release._tables}
-            self.folder.create_text(f"{_RECORDS}/{record['number']:08d}.json", json.dumps(record))
-            self._show(**record)
+        self._finish_deliveries()
+        release = Release(self, notes)
+        _unfinished.add(release)
+        try:
+            yield release
+        except BaseException:
+            for version in release._written:
+                self.folder.discard(version)
+            raise
+        else:
+            if (release._tables, release.notes) != (self._tables, self.notes):
+                self._publish(release)
+        finally:
+            _unfinished.remove(release)
+        if self.keep and self.number == release.number:
+            self.expire(self.keep)
+
+    def expire(self, keep: int) -> list[str]:
+        """Expire all but the ``keep`` newest releases of the folder; see ``expire_before``."""
+        kept = self._kept_numbers()[-at_least_one(keep) :]
+        return self.expire_before(kept[0]) if kept else []
+
+    def expire_before(self, number: int) -> list[str]:
+        """Expire the releases before one, but never the newest, and free what this run wrote.
+
+        The releases leave the history before any file is removed, so after a stop every release
+        that is still listed is whole.
+
+        Returns:
+            The folders that no kept release uses, but that another run wrote. They are safe to
+            remove while no job is writing.
+        """
+        newest = Store(self.spark, self.folder.path)
+        newest._finish_deliveries()
+        last = min(number, newest.number) - 1
+        if last > self._last_expired():
+            self.folder.create_text(_numbered(_EXPIRED, last), "{}")
+        # Listing comes first, so that a release begun meanwhile loses nothing.
+        unused = set(self._versions_on_disk(newest))
+        for release in (*_unfinished.copy(), *self.history()):
+            unused -= release._versions()
+        left = [version for version in sorted(unused) if not self.folder.discard(version)]
+        for kind, first_kept in ((_RECORDS, last + 1), (_EXPIRED, last)):
+            for earlier in (n for n in self._numbers(kind) if n < first_kept):
+                self.folder.discard(_numbered(kind, earlier))
+        return [f"{self.folder.path}/{version}" for version in left]
+
+    def _publish(self, release: Release) -> None:
+        if self._is_overtaken():
+            raise FileExistsError(f"{self.folder.path} has a release after {self.number}")
+        record = {"number": release.number, "notes": release.notes, "tables": release._tables}
+        self.folder.create_text(_numbered(_RECORDS, release.number), json.dumps(record))
+        self._show(**record)
         self._finish_deliveries()
 
     def _finish_deliveries(self) -> None:
-        """Move released folders to their fixed places, also those that a stopped run has left."""
+        """Lead the fixed paths to the released files, also those that a stopped run has left.
+
+        Where the file system has symbolic links, that is one atomic step. Elsewhere the last
+        delivery moves back to its own subfolder, and the new one takes its place.
+        """
         for name, table in self._tables.items():
-            if "staged" in table and self.folder.exists(table["staged"]):
+            if (staged := self._out_of_place(name)) and not self._is_overtaken():
                 (place,) = table["parts"]
-                if self.folder.exists(place):
-                    self.folder.move(place, f"{name}/{uuid.uuid4().hex}")
-                self.folder.move(table["staged"], place)
+                if self.folder.exists(place) and not self.folder.link_target(place):
+                    self.folder.move(place, table.get("succeeds") or f"{staged}-earlier")
+                if not self.folder.link(place, staged):
+                    self.folder.move(staged, place)
+
+    def _versions_on_disk(self, names: Iterable[str]) -> list[str]:
+        found = (f"{name}/{version}" for name in names for version in self.folder.names(name))
+        return [version for version in found if re.search(f"/{_VERSION}", version)]
+
+    def _is_overtaken(self) -> bool:
+        following = _numbered(_RECORDS, self.number + 1)
+        return self.folder.exists(following) or self._last_expired() > self.number
+
+    def _kept_numbers(self) -> list[int]:
+        last_expired = self._last_expired()
+        return [number for number in self._numbers(_RECORDS) if number > last_expired]
+
+    def _last_expired(self) -> int:
+        return max(self._numbers(_EXPIRED), default=0)
+
+    def _numbers(self, kind: str) -> list[int]:
+        names = self.folder.names(kind)
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def _record(self, number: int) -> dict:
+        return json.loads(self.folder.read_text(_numbered(_RECORDS, number)))
 
     def _show(self, number: int, notes: dict, tables: dict) -> None:
         self.number, self.notes, self._tables = number, notes, tables
 
 
-class Release(_Tables):
+class Release(Snapshot):
     """The next state of a store. Different tables may be written from different threads.
 
     ``split_by`` is a date by whose month the table is split. That takes no shuffle, so many tasks
     write a large month. Each method that takes ``rows`` returns a scan of them as written.
     """
 
+    def __init__(self, store: Store, notes: dict) -> None:
+        tables, notes = dict(store._tables), store.notes | notes
+        super().__init__(store.spark, store.folder, store.number + 1, tables, notes)
+        self._written: list[str] = []
+
     def replace(self, name: str, rows: DataFrame, split_by: SplitBy = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         return self._write(name, rows, split_by, kept=[])
@@ -148,6 +270,21 @@ class Release(_Tables):
         """Add ``rows`` to the table."""
         return self._write(name, rows, split_by, kept=self._parts(name))
 
+    def retract(self, name: str, keys: DataFrame, split_by: SplitBy = None) -> None:
+        """Take out the rows that agree with one of ``keys`` in all its columns.
+
+        Those columns are scanned, and only the subfolders that hold such a row are rewritten.
+        """
+        if not self._parts(name):
+            return
+        held = self.read(name).select(*keys.columns, "_metadata.file_path").distinct()
+        part = F.regexp_extract("file_path", rf"/({_VERSION}(/month=[^/]+)?)/[^/]+\z", 1)
+        found = lookup(held, keys, keys.columns, "left_semi").select(part).distinct()
+        if touched := {f"{name}/{row[0]}" for row in found.collect()}:
+            rows = self._scan(name, sorted(touched))
+            rest = balanced_lookup(rows, keys, keys.columns, "left_anti")
+            self._write(name, rest, split_by, [p for p in self._parts(name) if p not in touched])
+
     def replace_months(
         self, name: str, rows: DataFrame, split_by: Column | str, months: Months
     ) -> DataFrame:
@@ -156,17 +293,28 @@ class Release(_Tables):
         kept = [part for part in self._parts(name) if part not in dropped]
         return self._write(name, rows, split_by, kept)
 
+    def replace_bucketed(
+        self, name: str, rows: DataFrame, buckets: Buckets, order: Sequence[str]
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, in sorted buckets, which a later change forgets."""
+        version = self._new_version(name)
+        buckets.write(rows, f"{self.folder.path}/{version}", order)
+        schema = rows.schema.jsonValue()
+        self._tables[name] = {"schema": schema, "parts": [version], "buckets": buckets}
+        return self.read(name)
+
     def replace_files(self, name: str) -> str:
         """An empty folder for files in another format, to succeed the last one of that name."""
-        version = f"{name}/{uuid.uuid4().hex}"
+        version = self._new_version(name)
         self.folder.create_folder(version)
         self._tables[name] = {"parts": [version]}
         return f"{self.folder.path}/{version}"
 
     def deliver_files(self, name: str) -> str:
-        """As ``replace_files``, but the release moves the folder to ``current/<name>``."""
-        path = self.replace_files(name)
-        self._tables[name] = {"staged": self._parts(name)[0], "parts": [f"{_DELIVERED}/{name}"]}
+        """As ``replace_files``, but once released, the files are also at ``current/<name>``."""
+        earlier = self._tables.get(name, {}).get("staged")
+        path, place = self.replace_files(name), f"{_DELIVERED}/{name}"
+        self._tables[name] = {"staged": self._parts(name)[0], "succeeds": earlier, "parts": [place]}
         return path
 
     def clear(self, name: str) -> None:
@@ -175,7 +323,7 @@ class Release(_Tables):
             self._tables[name] = self._tables[name] | {"parts": []}
 
     def _write(self, name: str, rows: DataFrame, split_by: SplitBy, kept: list[str]) -> DataFrame:
-        version = f"{name}/{uuid.uuid4().hex}"
+        version = self._new_version(name)
         path = f"{self.folder.path}/{version}"
         if split_by is None:
             rows.write.parquet(path)
@@ -187,6 +335,21 @@ class Release(_Tables):
         self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": kept + parts}
         return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
+    def _new_version(self, name: str) -> str:
+        version = self.folder.new_name(f"{name}/")
+        self._written.append(version)
+        return version
+
+    def _versions(self) -> set[str]:
+        return set(self._written)
+
+
+def at_least_one(keep: int) -> int:
+    """Refuse a number of releases to keep that would not include the current one."""
+    if keep < 1:
+        raise ValueError("at least one release must be kept")
+    return keep
+
 
 def gather_months(rows: DataFrame, dates: Column | str) -> DataFrame:
     """Shuffle rows so that a small month fills one task, and a large one as many as it needs."""
@@ -205,5 +368,9 @@ def among_months(dates: Column | str, months: Months) -> Column:
     return F.when(month.isNull(), None in months).otherwise(month.isin(list(filter(None, months))))
 
 
+def _numbered(kind: str, number: int) -> str:
+    return f"{kind}/{number:08d}.json"
+
+
 def _month_of(part: str) -> str:
     return part.rpartition("/month=")[2]

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from motorledger.operators.scratch import scratch_scope
 from motorledger.schemas import SCHEMAS
 from motorledger.sinks.store import Release, Store
 
@@ -62,11 +63,16 @@ def start_query(
     stream: DataFrame, store: Store, handle: Callable[[DataFrame, int], None], interval: str | None
 ) -> StreamingQuery:
     """Start a query that hands over each batch and its number, with its progress in the store."""
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.folder.path}/_progress")
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .trigger(**trigger)
         .start()
     )

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from motorledger.operators.scratch import scratch_folder
 from motorledger.session import build_session, run_together
 from motorledger.sinks.store import Store
 from tests.awkward import awkward_tables
@@ -91,9 +92,17 @@ def configured(spark):
 
     def configure(options: dict[str, str]) -> None:
         for name, value in options.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield configure
     for name, value in before.items():
-        spark.conf.set(name, value)
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def new_scratch_tables(spark):
+    """Tell the intermediate tables that have been made since the test began, and are still there."""
+    root = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(root.glob("table-*"))
+    return lambda: set(root.glob("table-*")) - before

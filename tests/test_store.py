@@ -1,9 +1,14 @@
 """Releases are all or nothing, and touch only what they change."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
+from motorledger.sinks.folder import Folder
 from motorledger.sinks.store import Store
 from tests.builders import files_under
 from tests.comparing import rows_of
@@ -55,3 +60,65 @@ def test_months_are_replaced_and_read_on_their_own(spark, store):
     assert store.paths("t", [MARCH]) == march
     assert rows_of(store.read("t", [None])) == [(None, 4)]
     assert store.read("t", [APRIL]).dtypes == rows.dtypes
+
+
+def test_retracting_rewrites_only_the_subfolders_that_hold_the_keys(spark, store):
+    days = [(MARCH, 1), (MARCH, 2), (APRIL, 3), (None, 2)]
+    rows = spark.createDataFrame(days, "day date, n int")
+    with store.release() as release:
+        release.replace("t", rows, "day")
+        release.append("t", rows.where("n = 1").replace(1, 4), "day")
+    untouched = {*store.paths("t", [APRIL]), store.paths("t", [MARCH])[1]}
+    with store.release() as release:
+        release.retract("t", rows.where("n = 2").select("n"), "day")
+        release.retract("absent", rows.select("n"))
+    assert rows_of(store.read("t"), "n") == [(1,), (3,), (4,)]
+    assert untouched < set(store.paths("t")) and len(store.paths("t")) == 3
+
+
+def deliver(store, *names):
+    with store.release() as release:
+        folder = Path(release.deliver_files("books").removeprefix("file:"))
+        for name in names:
+            (folder / name).write_text(name)
+
+
+@pytest.mark.parametrize("step", ["create_text", "symlink_to", "replace"])
+def test_a_stop_at_any_step_leaves_a_whole_delivery(spark, store, output_dir, monkeypatch, step):
+    fixed = Path(output_dir, "current", "books")
+    deliver(store, "a", "b")
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        owner = Folder if step == "create_text" else Path
+        patched.setattr(owner, step, Mock(side_effect=KeyboardInterrupt))
+        deliver(store, "b", "c")
+    Store(spark, output_dir).expire(keep=1)
+    assert sorted(os.listdir(fixed)) in (["a", "b"], ["b", "c"])
+
+    with Store(spark, output_dir).release():
+        assert sorted(os.listdir(fixed)) == (["a", "b"] if step == "create_text" else ["b", "c"])
+
+
+def test_a_reader_never_finds_the_delivery_absent_or_mixed(store, output_dir):
+    fixed, seen = Path(output_dir, "current", "books"), set()
+    deliver(store, "0a", "0b")
+    with ThreadPoolExecutor() as pool:
+        writer = pool.submit(lambda: [deliver(store, f"{n}a", f"{n}b") for n in range(1, 10)])
+        while not writer.done():
+            seen.add(tuple(sorted(os.listdir(fixed))))
+    assert writer.result() and seen <= {(f"{n}a", f"{n}b") for n in range(10)}
+
+
+def test_without_links_each_delivery_keeps_its_own_folder(store, output_dir, monkeypatch):
+    monkeypatch.setattr(Path, "symlink_to", Mock(side_effect=PermissionError))
+    for name in "abc":
+        deliver(store, name)
+    folders = [release.paths("books")[0].removeprefix("file:") for release in store.history()]
+    assert [os.listdir(folder) for folder in folders] == [["a"], ["b"], ["c"]]
+    assert folders[-1] == f"{output_dir}/current/books"
+
+
+def test_an_overtaken_store_does_not_bring_its_delivery_back(spark, store, output_dir):
+    deliver(store, "old")
+    deliver(Store(spark, output_dir), "new")
+    with store.release():
+        assert os.listdir(Path(output_dir, "current", "books")) == ["new"]
