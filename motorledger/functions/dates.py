@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,8 +40,9 @@ def numeric_file_date(name: Column | str) -> Column:
     return F.when(F.rlike(name, F.lit(r"\A\d\d\.\d\d[1-9]\d{3}")), iso.try_cast("date"))
 
 
-def named_file_date(name: Column | str, year: int) -> Column:
-    """The date in ``year`` of a file whose name begins with ``DD-Mon``, like ``28-Feb.xlsx``."""
+def named_file_date(name: Column | str, last_month: date) -> Column:
+    """The date of a file named like ``28-Feb.xlsx``, in the twelve months up to ``last_month``."""
     month = F.find_in_set(F.upper(F.substring(name, 4, 3)), F.lit(",".join(MONTH_NAMES)))
-    iso = F.concat_ws("-", F.lit(str(year)), month.cast("string"), F.substring(name, 1, 2))
+    year = F.when(month > last_month.month, last_month.year - 1).otherwise(last_month.year)
+    iso = F.concat_ws("-", year.cast("string"), month.cast("string"), F.substring(name, 1, 2))
     return F.when(F.rlike(name, F.lit(r"\A\d\d-[A-Za-z]{3}")), iso.try_cast("date"))

@@ -111,7 +111,8 @@ def raw_files_to_dashboards(
     Returns:
         What the delivered workbooks hold; see ``profile_dashboards``.
     """
-    return refresh_dashboards(raw_drive(spark, raw_dir), Store(spark, output_dir), settings)
+    drive = raw_drive(spark, raw_dir, settings)
+    return refresh_dashboards(drive, Store(spark, output_dir), settings)
 
 
 def refresh_dashboards(drive: Inbox, store: Store, settings: Settings = DEFAULTS) -> DataFrame:

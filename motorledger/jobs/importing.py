@@ -2,7 +2,7 @@
 
 The raw folder has one subfolder per feed, with any folders and names below it::
 
-    registrations/   yearly files named registros..., monthly ones named DD.MMYYYY... or DD-Mon...
+    registrations/   yearly files (``Settings.yearly_name``), and DD.MMYYYY... or DD-Mon... ones
     dealer_sales/    named so that they sort from oldest to newest
     lien_history/
     lenders/         workbooks with the creditor dictionary, the lessor dictionary or both
@@ -12,7 +12,9 @@ The raw folder has one subfolder per feed, with any folders and names below it::
     name_aliases/    optional; without this folder, ``BRAND_ALIASES`` apply
 
 The output folder is a store that every job accepts as its input folder. Beside the nine tables it
-holds ``files``, with the verdict on each file, and ``quarantine``, with the rejected ones.
+holds ``files``, with the verdict on each file, ``quarantine``, with the rejected ones, and
+``registration_files``, by which a resend replaces its month even if it has no data rows. The
+registrations and their sales are bucketed by vehicle; see ``motorledger.jobs.colocating``.
 """
 
 from __future__ import annotations
@@ -25,18 +27,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.dates import named_file_date, numeric_file_date
+from motorledger.jobs.colocating import table_sizes, write_colocated
 from motorledger.operators.joins import lookup
 from motorledger.operators.ordering import number_rows
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.schemas import DOUBLE, EXTRAS, NAME_ALIASES, SCHEMAS, data_columns
 from motorledger.session import run_together
 from motorledger.settings import DEFAULTS, Settings
-from motorledger.sinks.store import Store
+from motorledger.sinks.store import Release, Store
 from motorledger.sources import layouts
-from motorledger.sources.calendars import decode_delimited
+from motorledger.sources.delimited import decode_delimited, read_pieces
 from motorledger.sources.inbox import FILE_COLUMNS, Inbox, registration_sheet
-from motorledger.sources.inputs import InputError
+from motorledger.sources.inputs import REGISTRATION_FILES, InputError
 from motorledger.sources.layouts import OK, SheetLayout, with_status
 from motorledger.sources.xlsx import MISSING_SHEET, decode_sheets
 
@@ -61,6 +64,7 @@ BRAND_ALIASES = {
 }
 FILES, QUARANTINE = "files", "quarantine"
 _WITH_EXTRAS = ("registrations", "dealer_sales", "work_calendar")
+_VEHICLE_JOIN = ("registrations", "dealer_sales")
 _ROWS_PER_FILE = 10**10
 
 _log = logging.getLogger(__name__)
@@ -74,35 +78,35 @@ def import_raw_files(
     feeds: Feeds = FEEDS,
 ) -> DataFrame:
     """Make the nine input tables of raw files, replacing any earlier import; return their sizes."""
-    store = import_drive(raw_drive(spark, raw_dir), Store(spark, output_dir), settings, feeds)
-    sizes = [store.read(name).agg(F.lit(name), F.count("*")) for name in store if name != FILES]
-    return stack(*[size.toDF("table_name", "row_count") for size in sizes])
+    drive = raw_drive(spark, raw_dir, settings)
+    return table_sizes(import_drive(drive, Store(spark, output_dir), settings, feeds))
 
 
-def raw_drive(spark: SparkSession, raw_dir: str) -> Inbox:
+def raw_drive(spark: SparkSession, raw_dir: str, settings: Settings = DEFAULTS) -> Inbox:
     """All files of a raw folder. A mistyped folder must not replace the tables by empty ones."""
-    drive = Inbox(spark, raw_dir, skip_hidden=False)
+    drive = Inbox(spark, raw_dir, settings.yearly_name)
     if not drive.root.names():
         raise InputError(f"{raw_dir} is absent or empty")
     return drive
 
 
+@scratch_scope()
 def import_drive(
     drive: Inbox, store: Store, settings: Settings = DEFAULTS, feeds: Feeds = FEEDS
 ) -> Store:
     """Load every data row of every accepted file, in one release. A bad file is only set aside.
 
     The load order is by the date in a registration file's name, undated files first, and then by
-    name, folder and row. A name like ``28-Feb.xlsx`` is taken to be of the year of ``as_of``, and
-    its ``src_file`` gets that date in front, so that it replaces the earlier files of its month.
+    name, folder and row. The ``src_file`` of a name like ``28-Feb.xlsx`` gets its date in front, so
+    that it replaces the earlier files of its month.
 
     Args:
         drive: The raw files.
         store: Where the tables go.
-        settings: Gives ``as_of``.
+        settings: Give the year of such names.
         feeds: The layouts of each feed's files, for teams whose tabs or headers differ.
     """
-    files = materialize(_in_load_order(drive.files(), settings.as_of.year))
+    files = materialize(_in_load_order(drive.files(), settings))
     blocks = materialize(_decode(drive, files, feeds))
     verdicts = materialize(_verdicts(files, blocks))
     good_files = verdicts.where(F.col("status") == OK).select("file_no")
@@ -114,8 +118,11 @@ def import_drive(
         tables["name_aliases"] = store.spark.createDataFrame(rules, NAME_ALIASES)
     rejected = verdicts.where(F.col("status") != OK).withColumnRenamed("status", "reason")
     tables |= {FILES: verdicts, QUARANTINE: rejected}
+    if "registrations" in tables:
+        extracts = accepted.where(F.col("table") == "registrations")
+        tables[REGISTRATION_FILES] = extracts.select("src_file").distinct()
     with store.release() as release:
-        run_together(store.spark, [partial(release.replace, *table) for table in tables.items()])
+        _replace_tables(release, tables)
     if count := rejected.count():
         _log.warning("%d files were rejected; see the table %s", count, store.paths(QUARANTINE)[0])
     return store
@@ -151,10 +158,20 @@ def imported_rows(store: Store) -> DataFrame:
     return traced.select(*["file_id" if name == "file_no" else name for name in rows.columns])
 
 
-def _in_load_order(files: DataFrame, year: int) -> DataFrame:
+def _replace_tables(release: Release, tables: dict[str, DataFrame]) -> None:
+    """Write the tables side by side. If one side of the vehicle join changes, both are bucketed."""
+    writes = {name: partial(release.replace, name, rows) for name, rows in tables.items()}
+    known = [name for name in _VEHICLE_JOIN if name in tables or name in release]
+    if len(known) == 2 and tables.keys() & known:
+        sides = [tables[name] if name in tables else release.read(name) for name in known]
+        writes["registrations"] = partial(write_colocated, release, *sides)
+    run_together(release.spark, writes.values())
+
+
+def _in_load_order(files: DataFrame, settings: Settings) -> DataFrame:
     """Add each file's ``src_file``, and its ``file_no`` from 1."""
     is_extract = F.col("feed") == layouts.REGISTRATIONS.table
-    named = F.when(is_extract, named_file_date("file_name", year))
+    named = F.when(is_extract, named_file_date("file_name", settings.last_file_month))
     day = F.coalesce(F.when(is_extract, numeric_file_date("file_name")), named)
     src_file = F.concat_ws(" ", F.date_format(named, "dd.MMyyyy"), "file_name")
     dated = files.withColumns({"day": F.concat_ws("", day), "src_file": src_file})
@@ -172,11 +189,11 @@ def _decode(drive: Inbox, files: DataFrame, feeds: Feeds) -> DataFrame:
     sheets, missing = [], []
     for _, layout in pairs:
         is_extract = layout.table == layouts.REGISTRATIONS.table
-        sheet = registration_sheet(layout) if is_extract else layout.sheet
+        sheet = registration_sheet(layout, drive.yearly_name) if is_extract else layout.sheet
         sheets.append(F.when(F.col("table") == layout.table, sheet))
         missing.append(F.when(F.col("table") == layout.table, layout.missing_headers()))
     is_text = F.col("table") == layouts.WORK_CALENDAR.table
-    lines = decode_delimited(drive.fetch(work.where(is_text)))
+    lines = decode_delimited(read_pieces(work.where(is_text), drive.root.path)).drop("path")
     blocks = decode_sheets(drive.fetch(work.where(~is_text)), F.coalesce(*sheets))
     return with_status(blocks.select(*lines.columns).union(lines), F.coalesce(*missing))
 

@@ -9,10 +9,11 @@ from motorledger.functions.dates import month_start
 from motorledger.functions.text import compact_key, strip_whitespace, upper_cased, zero_pad
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import lookup
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.aliases import canonicalize
 from motorledger.plans.registrations import first_per_vehicle
 from motorledger.settings import Settings
-from motorledger.sources.inputs import Inputs
+from motorledger.sources.inputs import BUCKET_KEYS, Inputs
 
 
 def with_sale_keys(sales: DataFrame) -> DataFrame:
@@ -26,12 +27,24 @@ def first_sales(sales: DataFrame, *columns: str) -> DataFrame:
     return first_per_vehicle(with_sale_keys(sales), *columns)
 
 
+def with_first_sale(registrations: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
+    """Add the given columns of each ``vehicle_key``'s first sale.
+
+    Tables that come from ``Inputs.by_vehicle`` in buckets are deduplicated and joined in those.
+    """
+    if not all(key in table.columns for key in BUCKET_KEYS for table in (registrations, sales)):
+        return balanced_lookup(registrations, first_sales(sales, *columns), "vehicle_key")
+    firsts = first_per_key(sales.select(*BUCKET_KEYS, "src_row", *columns), *BUCKET_KEYS)
+    sold = lookup(registrations, firsts.drop("src_row"), BUCKET_KEYS, colocated=True)
+    return sold.drop(*BUCKET_KEYS)
+
+
 def sold_vehicles(registrations: DataFrame, sales: DataFrame, *columns: str) -> DataFrame:
     """Add to rows of ``first_sales`` the given columns of each vehicle's first registration.
 
     Unregistered vehicles drop out. The join comes first, as most registrations have no sale.
     """
-    sold = lookup(registrations, sales, "vehicle_key", "inner")
+    sold = balanced_lookup(registrations, sales, "vehicle_key", "inner")
     return first_per_vehicle(sold, *sales.drop("vehicle_key").columns, *columns)
 
 
@@ -61,10 +74,10 @@ def with_showroom(
         firsts = first_per_key(spellings, "vehicle_id").select(
             strip_whitespace("vehicle_id").alias("vehicle_key"), "showroom", "site_id"
         )
+        sold = balanced_lookup(registrations, firsts, "vehicle_key", nulls_match=True)
     else:
-        firsts = first_sales(sales, "showroom", "site_id")
+        sold = with_first_sale(registrations, sales, "showroom", "site_id")
     # Aliasing comes last: after a join of their own, Spark could no longer tell the sales' size.
-    sold = lookup(registrations, firsts, "vehicle_key", nulls_match=legacy, salt_nulls_by="src_row")
     return canonicalize(sold, "showroom", aliases, "showroom")
 
 
@@ -79,7 +92,7 @@ def with_site(rows: DataFrame, sites: DataFrame, legacy: bool = False) -> DataFr
     The legacy rules repeat a row for each differing entry of its site, and match null ids.
     """
     table = sites.drop("src_row").distinct() if legacy else unique_sites(sites)
-    return lookup(rows, table, "site_id", nulls_match=legacy)
+    return balanced_lookup(rows, table, "site_id", nulls_match=legacy)
 
 
 def canonical_zones(showroom_zones: DataFrame, aliases: DataFrame) -> DataFrame:

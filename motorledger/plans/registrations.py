@@ -2,7 +2,8 @@
 
 The registry sends one *yearly* file for each closed year and several month-to-date files for each
 open month. A file is *monthly* if its name begins with a date. Within a month the greatest file
-name replaces the others, and the rows that are not replaced are the *current* registrations.
+name replaces the others, even if that file has no rows: an extract states its month in full, so an
+empty one withdraws it. The rows that are not replaced are the *current* registrations.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def standing_files(files: DataFrame) -> DataFrame:
 
 
 def file_names(inputs: Inputs) -> FileNames:
-    """Scan ``src_file`` for the names that decide which rows are current: one row per month."""
-    files = delivered_files(inputs.registrations.where(may_be_monthly()))
+    """Find the names that decide which rows are current: one row per month."""
+    files = delivered_files(inputs.registration_files().where(may_be_monthly()))
     # Counting keeps Catalyst from merging this with the listing, and parsing every row's name.
     months = files.groupBy("file_month").agg(F.min("src_file"), F.max("src_file"), F.count("*"))
     ranges = {month: (least, greatest) for month, least, greatest, _ in months.collect()}

@@ -29,8 +29,10 @@ def delivery_log(spark: SparkSession, input_dir: str) -> DataFrame:
     ``replaced_by`` is null for the files that the reports use. Extracts run month to date, so a
     file with fewer rows than one it replaces was probably cut off: ``rows_lost`` shows by how many.
     """
-    files = count_by(Inputs(spark, input_dir).registrations, "src_file", name="row_count")
-    files = with_file_dates(materialize(files))
+    inputs = Inputs(spark, input_dir)
+    sizes = count_by(inputs.registrations, "src_file", name="row_count")
+    files = lookup(inputs.registration_files().distinct(), sizes, "src_file", nulls_match=True)
+    files = with_file_dates(materialize(files.fillna({"row_count": 0})))
     latest = files.groupBy("file_month").agg(
         F.max("src_file").alias("latest"), F.max_by("row_count", "src_file").alias("latest_rows")
     )
@@ -47,11 +49,12 @@ def redelivery_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     A row takes part in up to two comparisons, once as old and once as new. One aggregation both
     picks each file's first row of a vehicle and brings the two sides together.
     """
-    registrations = Inputs(spark, input_dir).registrations.where(may_be_monthly())
+    inputs = Inputs(spark, input_dir)
+    registrations = inputs.registrations.where(may_be_monthly())
     compared = sorted(set(data_columns(registrations.schema)) - {"vehicle_id"})
     previous = F.lag("src_file").over(Window.partitionBy("file_month").orderBy("src_file"))
     comparisons = (
-        _monthly_files(registrations)
+        _monthly_files(inputs.registration_files().where(may_be_monthly()))
         .select(previous.alias("old_file"), F.col("src_file").alias("new_file"))
         .dropna()
         .withColumn("src_file", F.explode(F.array("old_file", "new_file")))
@@ -93,18 +96,17 @@ def report_revisions(
     The rows are counted once, per file. A file's counts then enter on its date and leave on that of
     its successor, so every past view is a running sum and not another pass over the rows.
     """
-    rows = with_vehicle_period(Inputs(spark, input_dir).registrations)
-    # Rows outside the market keep a null period: their file still replaces its predecessor.
-    period = F.when(in_market(settings), F.col("reg_period")).alias("reg_period")
-    counts = rows.groupBy("src_file", period).agg(
+    inputs = Inputs(spark, input_dir)
+    rows = with_vehicle_period(inputs.registrations.where(in_market(settings)))
+    counts = rows.groupBy("src_file", "reg_period").agg(
         F.count("*").alias("units"), F.count_if(is_financed()).alias("financed")
     )
     counts = materialize(with_file_dates(counts))
-    dates = all_dates(counts, "file_date")
+    files = materialize(_monthly_files(inputs.registration_files().where(may_be_monthly())))
+    dates = all_dates(files, "file_date")
     successor = F.lead("file_date").over(Window.partitionBy("file_month").orderBy("file_date"))
     standing = (
-        counts.where(F.isnotnull("file_date"))
-        .groupBy("file_month", "file_date")
+        files.groupBy("file_month", "file_date")
         .agg(F.max("src_file").alias("src_file"))
         .select("src_file", F.col("file_date").alias("enters"), successor.alias("leaves"))
     )

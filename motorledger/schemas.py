@@ -121,6 +121,7 @@ SCHEMAS = {
     "inbox_workbooks": INBOX_WORKBOOKS,
     "lookup_files": LOOKUP_FILES,
 }
+REPORT_INPUTS = tuple(name for name, schema in SCHEMAS.items() if "content" not in schema.names)
 # These tables may have further columns, which the reports that show them in full carry along.
 OPEN_ENDED = ("registrations", "dealer_sales", "sites", "work_calendar")
 

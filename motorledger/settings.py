@@ -22,6 +22,10 @@ class Settings:
             ones. ``motorledger.jobs.migration`` lists the differences.
         legacy_sales_year: The year that the legacy rules take recent sales from, whatever
             ``as_of`` is.
+        yearly_name: The name of the yearly registration workbooks, or how it begins. Their rows
+            are on the first tab.
+        file_year: The year of files whose name states none, like ``28-Feb.xlsx``. By default it is
+            the last one in which that month had begun by ``as_of``.
     """
 
     as_of: date = date(2022, 6, 15)
@@ -32,6 +36,8 @@ class Settings:
     network_brand: str = "RENAULT"
     legacy: bool = False
     legacy_sales_year: int = 2022
+    yearly_name: str = "registros"
+    file_year: int | None = None
 
     def __post_init__(self) -> None:
         if any(period.day != 1 for period in self.periods or ()):
@@ -42,5 +48,10 @@ class Settings:
         """The day whose month opens the window of recent sales."""
         return self.as_of - timedelta(days=self.lookback_days)
 
+    @property
+    def last_file_month(self) -> date:
+        """The last of the twelve months that a file name without a year can mean."""
+        return date(self.file_year, 12, 1) if self.file_year else self.as_of.replace(day=1)
+
 
-DEFAULTS = Settings()
+DEFAULTS = Settings(file_year=2022)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,17 @@ from pyspark.sql.types import StructField
 
 from motorledger.functions.text import fold_name, zero_pad
 from motorledger.operators.ordering import number_rows
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.session import run_together
-from motorledger.sinks.folder import task_filesystem
+from motorledger.sinks.folder import Folder, task_filesystem
 from motorledger.sinks.store import Release, Store
-from motorledger.sinks.xlsx import cell_value, row_xml, write_partition
-from motorledger.sources.files import file_reader, spread_files
+from motorledger.sinks.xlsx import cell_value, encode_partition, row_xml, write_partition
+from motorledger.sources.files import file_reader, spread_files, with_content
 from motorledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, decode_sheets
 
 MAX_DATA_ROWS = MAX_ROWS - 1
+_MANIFEST = "file_name string, group string, bytes long"
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,7 @@ def name_stem(name: Column) -> Column:
     return F.coalesce(F.ltrim(stem, F.lit("-")), F.lit("unnamed"))
 
 
+@scratch_scope()
 def write_workbooks(
     release: Release,
     name: str,
@@ -104,20 +108,23 @@ def write_workbooks(
         stem: Turns a group into the start of its file names; distinct groups need distinct stems.
         max_rows: The most data rows on one sheet.
     """
-    filesystem, folder = task_filesystem(release.deliver_files(name))
-    drafts = task_filesystem(f"{release.folder.path}/{name}/drafts")[1]
-    write = partial(write_partition, filesystem=filesystem, folder=folder, drafts=drafts)
+    root = release.folder
+    target = release.deliver_files(name).removeprefix(f"{root.path}/")
+    drafts = root.new_name(f"{name}/")
+    save = _save_in_tasks if root.is_direct else _save_through_spark
 
     def written(book: str | None) -> DataFrame:
         tabs = [sheet for sheet in sheets if sheet.book == book]
-        encode = partial(write, headers={sheet.name: sheet.header for sheet in tabs})
-        rows = rendered_rows(tabs, stem, max_rows)
-        return rows.mapInArrow(encode, "file_name string, group string, bytes long")
+        headers = {sheet.name: sheet.header for sheet in tabs}
+        return save(rendered_rows(tabs, stem, max_rows), headers, root, target, drafts)
 
     books = [partial(written, book) for book in dict.fromkeys(sheet.book for sheet in sheets)]
     group = F.col("group").cast(sheets[0].rows.select(sheets[0].group).schema[0].dataType)
-    manifest = stack(*run_together(release.spark, books)).withColumn("group", group)
-    return release.replace(f"{name}_manifest", manifest)
+    try:
+        manifest = stack(*run_together(release.spark, books)).withColumn("group", group)
+        return release.replace(f"{name}_manifest", manifest)
+    finally:
+        root.discard(drafts)
 
 
 def rendered_rows(
@@ -150,11 +157,42 @@ def read_workbooks(store: Store, name: str, sheets: Sequence[Sheet]) -> DataFram
     (folder,) = store.paths(name)
     tab = F.explode(F.lit([sheet.name for sheet in sheets])).alias("tab")
     tabs = spread_files(store.read(f"{name}_manifest").select("*", tab), "file_name", "tab")
-    named, load = tabs.withColumn("content", F.col("file_name")), file_reader(store.spark, folder)
-    blocks = decode_sheets(named, F.col("tab"), verbatim=True, load=load)
+    if store.folder.is_direct:
+        work, load = tabs.withColumn("content", F.col("file_name")), file_reader(store.spark, folder)
+    else:
+        work, load = with_content(tabs.withColumn("path", F.col("file_name")), folder), bytes
+    blocks = decode_sheets(work, F.col("tab"), verbatim=True, load=load)
     return blocks.select("group", "file_name", "sheet_name", "sheet_no", F.inline_outer("rows"))
 
 
+def _save_in_tasks(
+    rows: DataFrame, headers: Mapping[str, Sequence[str]], root: Folder, target: str, drafts: str
+) -> DataFrame:
+    filesystem, base = task_filesystem(root.path)
+    places = {"filesystem": filesystem, "folder": f"{base}/{target}", "drafts": f"{base}/{drafts}"}
+    return rows.mapInArrow(partial(write_partition, headers=headers, **places), _MANIFEST)
+
+
+def _save_through_spark(
+    rows: DataFrame, headers: Mapping[str, Sequence[str]], root: Folder, target: str, drafts: str
+) -> DataFrame:
+    """Have Spark's text writer save each workbook as one line, and then give it its name.
+
+    That writer ends every line with a separator. A ZIP file ends in a zero byte, which serves as it.
+    """
+    encode = partial(encode_partition, headers=headers)
+    books = materialize(rows.mapInArrow(encode, f"{_MANIFEST}, content binary"))
+    line = F.substring("content", 1, F.length("content") - 1).cast("string")
+    written = root.new_name(f"{drafts}/")
+    writer = books.select("file_name", line).write.partitionBy("file_name")
+    writer.text(f"{root.path}/{written}", compression="none", lineSep="\0")
+    for part in (name for name in root.names(written) if name.startswith("file_name=")):
+        (saved,) = root.names(f"{written}/{part}")
+        root.move(f"{written}/{part}/{saved}", f"{target}/{unquote(part.partition('=')[2])}")
+    root.discard(written)
+    return books.drop("content")
+
+
 def _placed(
     sheet: Sheet, sheet_no: int, stem: Callable[[Column], Column], max_rows: int
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import re
 import sys
 import uuid
@@ -106,22 +107,41 @@ def write_partition(
     Yields:
         The file name, group and size in bytes of each workbook.
     """
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    for (file_name, group), book in groupby(rows, itemgetter(0, 1)):
+    for file_name, group, rows in _workbooks(batches):
         filesystem.create_dir(folder)
         filesystem.create_dir(drafts)
         draft = f"{drafts}/{uuid.uuid4().hex}"
         with filesystem.open_output_stream(draft, buffer_size=2**20) as stream:
-            _write_workbook(stream, headers, map(itemgetter(2, 3), book))
+            _write_workbook(stream, headers, rows)
             size = stream.tell()
         filesystem.move(draft, f"{folder}/{file_name}")
-        yield pa.record_batch(
-            [[file_name], pa.array([group], pa.string()), [size]], ["file_name", "group", "bytes"]
-        )
+        yield _manifest_row(file_name, group, size)
+
+
+def encode_partition(
+    batches: Iterator[pa.RecordBatch], headers: Mapping[str, Sequence[str]]
+) -> Iterator[pa.RecordBatch]:
+    """As ``write_partition``, but each workbook is returned as ``content`` instead of saved."""
+    for file_name, group, rows in _workbooks(batches):
+        stream = io.BytesIO()
+        _write_workbook(stream, headers, rows)
+        described = _manifest_row(file_name, group, stream.tell())
+        yield described.append_column("content", pa.array([stream.getvalue()]))
+
+
+def _workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str | None, Iterator]]:
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    for (file_name, group), book in groupby(rows, itemgetter(0, 1)):
+        yield file_name, group, map(itemgetter(2, 3), book)
+
+
+def _manifest_row(file_name: str, group: str | None, size: int) -> pa.RecordBatch:
+    columns = [[file_name], pa.array([group], pa.string()), [size]]
+    return pa.record_batch(columns, ["file_name", "group", "bytes"])
 
 
 def _write_workbook(
-    stream: pa.NativeFile, headers: Mapping[str, Sequence[str]], rows: Iterable[tuple[int, str]]
+    stream: io.IOBase, headers: Mapping[str, Sequence[str]], rows: Iterable[tuple[int, str]]
 ) -> None:
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for part, xml in _package_parts(list(headers)).items():

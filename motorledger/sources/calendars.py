@@ -1,52 +1,43 @@
-"""Working-day calendars from delimited text.
-
-Spark's CSV reader takes one separator and one column order per scan, and does not number lines.
-These files differ in both and their first line for a date wins, so they are split by expressions.
-"""
+"""Working-day calendars from delimited text files that differ in separator and column order."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.dates import date_from_parts
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_scope
+from motorledger.operators.skew import balanced_lookup
 from motorledger.sinks.store import Store
+from motorledger.sources.delimited import fields_of, read_pieces, split_records
+from motorledger.sources.files import file_name_of, list_files
 from motorledger.sources.layouts import WORK_CALENDAR
-from motorledger.sources.xlsx import UNREADABLE
-
-# In these patterns, SEP stands for the file's separator.
-_FIELD = r'(?:"(?:[^"]++|"")*+"(?![^SEP\r\n])|[^SEP\r\n]*+)'
-_RECORD = rf"(?!\z)({_FIELD}(?:SEP{_FIELD})*+)(?:\r\n?|\n|\z)"
 
 
 def calendar_lines(files: DataFrame) -> DataFrame:
-    """Parse files, given as ``file_name`` and ``content``, into one row per non-empty data line.
+    """Parse files or their pieces, with ``file_name``, into one row per non-empty data line.
 
     The first line must have all five headers. ``reason`` says why a line is of no use, and is null
     for the others.
     """
-    headers = WORK_CALENDAR.by_header
-    indexes = [F.array_position("header", header).cast("int") - 1 for header in headers]
-    lines = (
-        _with_records(files.select("file_name", "content"))
-        .withColumn("header", _fields(F.get("records", 0)))
-        .withColumn("indexes", F.array(*indexes))
-        .select("file_name", "separator", "indexes", F.posexplode("records").alias("at", "line"))
-        .where((F.col("at") > 0) & (F.col("line") != ""))
-        .withColumn("fields", _fields(F.col("line")))
-    )
+    headers, records = WORK_CALENDAR.by_header, materialize(split_records(files))
+    records = records.withColumn("fields", fields_of("record"))
+    indexes = [F.array_position("fields", header).cast("int") - 1 for header in headers]
+    layouts = records.where(F.col("record_no") == 1).select("file", F.array(*indexes).alias("indexes"))
+    data = records.where((F.col("record_no") > 1) & (F.col("record") != ""))
     values = {
         name: F.get("fields", F.get("indexes", number)).try_cast(WORK_CALENDAR.types[name])
         for number, name in enumerate(headers.values())
     }
     cal_date = date_from_parts(F.col("cal_year"), F.col("cal_month"), F.col("cal_day"))
+    line = F.col("record_no").cast("int").alias("line_no"), F.col("record").alias("line")
     reason = F.when(F.array_min("indexes") < 0, "bad_header").when(F.isnull("cal_date"), "bad_date")
     return (
-        lines.withColumns(values)
-        .withColumns({"cal_date": cal_date, "line_no": F.col("at") + 1})
-        .select("file_name", "line_no", "line", *values, "cal_date", reason.alias("reason"))
+        balanced_lookup(data, materialize(layouts), "file", spread_by="record_no")
+        .withColumns(values)
+        .withColumn("cal_date", cal_date)
+        .select("file.file_name", *line, *values, "cal_date", reason.alias("reason"))
     )
 
 
@@ -55,61 +46,18 @@ def load_calendars(files: DataFrame, store: Store) -> DataFrame:
 
     Where a date is repeated, the least file name wins, and then the earliest line.
     """
-    lines = materialize(calendar_lines(files))
-    dated = lines.where(F.isnull("reason"))
-    days = dated.select("cal_date", "is_working_day", "day_note", "file_name", "line_no")
-    rejected = lines.where(F.isnotnull("reason")).select("file_name", "line_no", "line", "reason")
-    with store.release() as release:
+    with scratch_scope(), store.release() as release:
+        lines = materialize(calendar_lines(files))
+        dated, rejected = lines.where(F.isnull("reason")), lines.where(F.isnotnull("reason"))
+        days = dated.select("cal_date", "is_working_day", "day_note", "file_name", "line_no")
         firsts = first_per_key(days, "cal_date", order=["file_name", "line_no"])
         release.replace("calendar", firsts.drop("line_no"))
-        release.replace("rejected_lines", rejected)
+        release.replace("rejected_lines", rejected.select("file_name", "line_no", "line", "reason"))
     return store.read("calendar")
 
 
-def decode_delimited(files: DataFrame) -> DataFrame:
-    """Decode each file's ``content`` into one block like those of ``decode_sheets``.
-
-    Records are numbered from 1, blank ones included, and the first other one is the header. A file
-    that is not UTF-8 is unreadable.
-    """
-
-    def row(record: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("sheet_row"), _fields(record).alias("cells"))
-
-    filled = F.filter(F.transform("records", row), lambda x: F.exists(x["cells"], F.isnotnull))
-    header = F.coalesce(F.get("filled", 0)["cells"], F.array())
-    width = F.array_max(F.transform(header, lambda text, at: F.when(text.isNotNull(), at + 1)))
-    blocks = _with_records(files).withColumn("filled", filled)
-    return blocks.select(
-        *files.drop("content").columns,
-        F.when(~F.is_valid_utf8(F.col("content").cast("string")), UNREADABLE).alias("problem"),
-        F.slice(header, 1, F.zeroifnull(width)).alias("header"),
-        F.slice("filled", 2, F.size("filled")).alias("rows"),
-    )
-
-
-def _with_records(files: DataFrame) -> DataFrame:
-    """Add ``records`` and the ``separator``: the header's first semicolon, comma or tab."""
-    text = F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\uFEFF", "")
-    separator = F.regexp_extract("text", r"\A[\r\n]*+[^;,\t\r\n]*+([;,\t])", 1)
-    return (
-        files.withColumn("text", text)
-        .withColumn("separator", F.rpad(separator, 1, ","))
-        .withColumn("records", F.regexp_extract_all("text", _pattern(_RECORD)))
-    )
-
-
-def _pattern(template: str) -> Column:
-    return F.replace(F.lit(template), F.lit("SEP"), F.col("separator"))
-
-
-def _fields(record: Column) -> Column:
-    """The fields of a record without their quotes; empty ones are null."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        text = F.when(field.rlike(r'(?s)\A".*"\z'), inner).otherwise(field)
-        return F.when(text != "", text)
-
-    raw = F.regexp_extract_all(F.concat("separator", record), _pattern(f"SEP({_FIELD})"))
-    return F.transform(raw, unquote)
+def ingest_calendars(spark: SparkSession, calendar_dir: str, output_dir: str) -> DataFrame:
+    """Load all files below a folder as working-day calendars."""
+    files = list_files(spark, calendar_dir).select("path", file_name_of("path").alias("file_name"))
+    with scratch_scope():
+        return load_calendars(read_pieces(files, calendar_dir), Store(spark, output_dir))

@@ -1,25 +1,36 @@
-"""Whole files as rows: from a folder, or from a table that holds their bytes.
+"""Files as rows, whatever their names, on any file system that the session can reach.
 
-Spark's own file sources pass over empty files and names that begin with an underscore, in silence.
-Here the executors list a folder themselves, and fetch only the files that are then asked for.
+Spark's own file sources pass over empty files and names that begin with a dot or an underscore, in
+silence. Here a folder is listed in full, and only the files that are then asked for are read.
+
+Where Python tasks can open a folder (``Folder.is_direct``), they list and read it themselves.
+Elsewhere it is listed through Hadoop and read by Spark's sources, with the session's credentials.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from motorledger.operators.scratch import scratch_table
 from motorledger.sinks.folder import Folder, task_filesystem
 
-_ENTRY = pa.schema(
-    {"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")}
-)
+_FILE = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_ENTRY = _FILE.append(pa.field("is_folder", pa.bool_()))
+_NAMES_AT_ONCE = 100_000
+# The paths that Spark's sources would skip, or take for a pattern.
+_AWKWARD_PATH = re.compile(r"(\A|/)[._][^/]*\Z|\._COPYING_\Z|[{}\[\]*?\\]")
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+_VIEW = "motorledger-view-"
 
 
 def file_name_of(path: Column | str) -> Column:
@@ -28,39 +39,13 @@ def file_name_of(path: Column | str) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and the time ``modified_at`` of every file below a folder.
-
-    The subfolders of the second level are shared out among the tasks.
-    """
-    filesystem, root = task_filesystem(Folder(spark, folder).path)
-
-    def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-        def inside(entry: dict) -> list[dict]:
-            if not entry["is_folder"]:
-                return [entry]
-            below = FileSelector(f"{root}/{entry['path']}".rstrip("/"), recursive=deep)
-            return [
-                {
-                    "path": found.path.removeprefix(f"{root}/"),
-                    "is_folder": found.type == FileType.Directory,
-                    "modified_at": found.mtime,
-                }
-                for found in filesystem.get_file_info(below)
-            ]
-
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            for parent in [entry] if deep else inside(entry):
-                yield pa.RecordBatch.from_pylist(inside(parent), _ENTRY)
-
-    schema = from_arrow_schema(_ENTRY)
-    top = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(True)).toDF("path", "is_folder")
-    second_level = spread_files(top.mapInArrow(partial(open_folders, deep=False), schema), "path")
-    entries = second_level.mapInArrow(partial(open_folders, deep=True), schema)
-    return entries.where(~F.col("is_folder")).drop("is_folder")
+    """The relative ``path``, ``size`` and time ``modified_at`` of every file below a folder."""
+    root = Folder(spark, folder)
+    return _list_in_tasks(spark, root) if root.is_direct else _list_through_hadoop(spark, root)
 
 
 def file_reader(spark: SparkSession, folder: str) -> Callable[[str], bytes]:
-    """A function by which tasks read a file, given its path relative to a folder."""
+    """A function by which tasks read a file, given its path relative to a direct folder."""
     filesystem, root = task_filesystem(Folder(spark, folder).path)
 
     def read(path: str) -> bytes:
@@ -70,22 +55,57 @@ def file_reader(spark: SparkSession, folder: str) -> Callable[[str], bytes]:
     return read
 
 
-def with_content(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` of the files that ``path`` names relative to a folder."""
+def with_content(files: DataFrame, folder: str, skip_vanished: bool = False) -> DataFrame:
+    """Add the ``content`` of the files that ``path`` names relative to a folder.
+
+    With ``skip_vanished``, a file that has gone from a direct folder since the listing is left out.
+    """
+    root = Folder(files.sparkSession, folder)
+    if not root.is_direct:
+        scan = scan_files(files, root, files.sparkSession.read.format("binaryFile"))
+        contents = scan.select(scanned_path(F.col("_metadata.file_path"), root), "content")
+        filled = files.join(contents, "path", "left")
+        return filled.select(*files.columns, F.coalesce("content", F.lit(b"")).alias("content"))
     read = file_reader(files.sparkSession, folder)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, path in enumerate(batch["path"].to_pylist()):
-                yield batch.take([index]).append_column("content", pa.array([read(path)]))
+                try:
+                    yield batch.take([index]).append_column("content", pa.array([read(path)]))
+                except FileNotFoundError:
+                    if not skip_vanished:
+                        raise
 
     return files.mapInArrow(fetch, f"{files.schema.toDDL()}, content binary")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of every file below a folder."""
-    files = with_content(spread_files(list_files(spark, folder), "path"), folder)
-    return files.select(file_name_of("path").alias("file_name"), "content")
+def scan_files(files: DataFrame, root: Folder, reader: DataFrameReader) -> DataFrame:
+    """Have one of Spark's readers scan the files that ``path`` names, also those it would skip.
+
+    Those are shown to it under plain names, in a Hadoop view file system that lasts for the scan.
+    As in any scan, the planning process holds the list of paths. Empty files give no rows.
+    """
+    view, locations = _VIEW + uuid.uuid4().hex, []
+    options = {"fs.viewfs.impl.disable.cache": True, "fs.viewfs.enable.inner.cache": False}
+    for (path,) in files.select("path").distinct().toLocalIterator():
+        if _AWKWARD_PATH.search(path):
+            name = path.encode().hex()
+            options[f"fs.viewfs.mounttable.{view}.link./{name}"] = root.uri(path)
+            locations.append(f"viewfs://{view}/{name}")
+        else:
+            locations.append(f"{root.path}/{path}")
+    return reader.options(**options).load(locations)
+
+
+def scanned_path(file_path: Column, root: Folder) -> Column:
+    """The relative ``path`` of a row of ``scan_files``, from its ``_metadata.file_path``."""
+    escaped = F.regexp_replace(file_path, _SCHEME_AND_HOST, "")
+    location = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    start = len(re.sub(_SCHEME_AND_HOST, "", root.path).rstrip("/")) + 2
+    viewed = F.when(file_path.startswith(f"viewfs://{_VIEW}"), F.unhex(file_name_of(file_path)))
+    inside = F.substring(location, start, F.length(location))
+    return F.coalesce(viewed.cast("string"), inside).alias("path")
 
 
 def spread_files(files: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
@@ -97,3 +117,43 @@ def spread_files(files: DataFrame, *keys: str, tasks: int = 0) -> DataFrame:
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     return files.repartition(max(cores, tasks or shuffle_width), *keys)
+
+
+def _list_in_tasks(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The subfolders of the first level, and then those of the second, are shared out."""
+    filesystem, root = task_filesystem(folder.path)
+
+    def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+            yield batch.filter(~is_folder).cast(_ENTRY)
+            for path in batch["path"].filter(is_folder).to_pylist():
+                below = FileSelector(f"{root}/{path}".rstrip("/"), recursive=deep)
+                entries = [
+                    {
+                        "path": found.path.removeprefix(f"{root}/"),
+                        "size": found.size,
+                        "modified_at": found.mtime,
+                        "is_folder": found.type == FileType.Directory,
+                    }
+                    for found in filesystem.get_file_info(below)
+                ]
+                yield pa.RecordBatch.from_pylist(entries, _ENTRY)
+
+    schema = from_arrow_schema(_ENTRY)
+    top = spark.createDataFrame(pa.Table.from_pylist([{"path": "", "is_folder": True}], _ENTRY))
+    entries = top.mapInArrow(partial(open_folders, deep=False), schema)
+    for deep in (False, True):
+        entries = spread_files(entries, "path").mapInArrow(partial(open_folders, deep=deep), schema)
+    return entries.where(~F.col("is_folder")).drop("is_folder")
+
+
+def _list_through_hadoop(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The entries stream into a scratch table, so that only some are in memory at a time."""
+    table, entries = scratch_table(spark), folder.walk()
+    while True:
+        some = [(path, size, 1000 * time) for path, size, time in islice(entries, _NAMES_AT_ONCE)]
+        rows = pa.Table.from_struct_array(pa.array(some, pa.struct(list(_FILE))))
+        spark.createDataFrame(rows).write.parquet(table, mode="append")
+        if len(some) < _NAMES_AT_ONCE:
+            return spark.read.schema(from_arrow_schema(_FILE)).parquet(table)

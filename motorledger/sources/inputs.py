@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 from functools import partial
 from threading import Lock
 from typing import TypeVar
@@ -11,12 +12,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from motorledger.operators.skew import PART
 from motorledger.schemas import OPEN_ENDED, SCHEMAS
 from motorledger.session import run_together
 from motorledger.sinks.store import Store
 
 Fact = TypeVar("Fact")
 
+# What an import stores beside the input tables, and the hidden columns of its buckets.
+REGISTRATION_FILES, VEHICLE_SALES = "registration_files", "vehicle_sales"
+BUCKET_KEYS = ("_vehicle_key", PART)
+
 
 class InputError(ValueError):
     """An input is absent or lacks something that a job needs."""
@@ -37,6 +43,7 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._opened = {name: rows.to(_schema(name, rows.schema)) for name, rows in tables.items()}
+        self._given = set(tables)
         self._store = Store(spark, self.folder)
         self._facts: dict[Callable, object] = {}
         self._finding_facts = Lock()
@@ -59,6 +66,27 @@ class Inputs:
                 self._facts[find] = find(self)
         return self._facts[find]
 
+    def registration_files(self) -> DataFrame:
+        """The ``src_file`` of every accepted registration file, once or more.
+
+        Only an import knows the files that have no data rows. Elsewhere the rows tell the names.
+        """
+        if REGISTRATION_FILES in self._store and "registrations" not in self._given:
+            return self._store.read(REGISTRATION_FILES)
+        return self.registrations.select("src_file")
+
+    def by_vehicle(self) -> Inputs:
+        """These inputs for a vehicle join: with both sides in their buckets, if there are any.
+
+        The two tables then have the ``BUCKET_KEYS``; see ``motorledger.jobs.colocating``.
+        """
+        sides = {"registrations": "registrations", "dealer_sales": VEHICLE_SALES}
+        if VEHICLE_SALES not in self._store or self._given & sides.keys():
+            return self
+        bucketed = copy(self)
+        bucketed._opened = self._opened | {n: self._store.read(side) for n, side in sides.items()}
+        return bucketed
+
     def path(self, name: str) -> str:
         """Where a table lies: one Parquet file, or a folder of them."""
         (path,) = self._store.paths(name) or [f"{self.folder}/{name}.parquet"]
@@ -78,5 +106,5 @@ def _schema(name: str, stored: StructType) -> StructType:
     declared = SCHEMAS[name]
     if missing := [column for column in declared.names if column not in stored.names]:
         raise InputError(f"{name} lacks {', '.join(missing)}")
-    others = [field for field in stored if field.name not in declared.names]
+    others = [field for field in stored if field.name not in (*declared.names, *BUCKET_KEYS)]
     return StructType([*declared, *others]) if name in OPEN_ENDED else declared

@@ -21,7 +21,7 @@ class SheetLayout:
 
     Attributes:
         table: The table that the sheet fills.
-        sheet: The tab's name, or None for the first tab.
+        sheet: The tab's name, the start of its name and ``*``, or None for the first tab.
         by_header: Columns found by their exact header; the leftmost wins if it is repeated.
         by_position: Columns found by their place from 1, since their header is garbled or shared.
         anchors: Headers that must stand at a given place for those positions to be trusted.
@@ -162,7 +162,7 @@ REGISTRATIONS = SheetLayout(
 )
 DEALER_SALES = SheetLayout(
     table="dealer_sales",
-    sheet="MAT. RUNT",
+    sheet="MAT.*",
     by_header={
         "CONSECUTIVO": "vehicle_id",
         "VIN": "vin",

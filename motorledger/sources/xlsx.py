@@ -62,7 +62,8 @@ def decode_sheets(
 
     Args:
         files: Workbooks in a binary ``content`` column. Other columns are passed through.
-        sheet: The tab's name, or null for the first tab.
+        sheet: The tab's name, or null for the first tab. No tab can have ``*`` in its name, so a
+            name that ends in one stands for the only tab that begins so.
         verbatim: Keep blank rows, empty text, and the spaces and tabs around a cell's text.
         with_rows: Without this, the data rows are read and counted, but not returned.
         load: Gives the bytes for a value of ``content``, which may thus also be a path.
@@ -108,8 +109,7 @@ def _read_sheet(
         for tab in ElementTree.fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
             tabs[attributes["name"]] = archive.getinfo(links[attributes["id"]][1])
-        name = next(iter(tabs), None) if wanted is None else wanted
-        if name not in tabs:
+        if (name := _tab_name(list(tabs), wanted)) not in tabs:
             return {"problem": MISSING_SHEET}, []
 
         strings = []
@@ -126,6 +126,13 @@ def _read_sheet(
     return {**facts, "header_row": header_row, "header": header}, blocks
 
 
+def _tab_name(tabs: list[str], wanted: str | None) -> str | None:
+    if wanted is not None and not wanted.endswith("*"):
+        return wanted
+    fitting = tabs[:1] if wanted is None else [tab for tab in tabs if tab.startswith(wanted[:-1])]
+    return fitting[0] if len(fitting) == 1 else None
+
+
 def _relationships(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and path of everything that a part refers to, by id."""
     folder, name = posixpath.split(part)

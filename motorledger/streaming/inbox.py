@@ -6,45 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from motorledger.functions.text import compact_key
-from motorledger.jobs.landing import land_files, unseen_files
+from motorledger.jobs.landing import FILES, LAYOUTS, Landing, land_changes, vehicle_keys
+from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.joins import lookup, not_yet_in
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.operators.stacking import stack
 from motorledger.sinks.store import Release, Store
 from motorledger.sources.inbox import Inbox
-from motorledger.sources.layouts import DEALER_SALES, OK, REGISTRATIONS
+from motorledger.sources.layouts import OK
 from motorledger.streaming.runner import start_query
 
 TOTALS = "office_totals"
 _VEHICLES = "office_vehicles"
 _OFFICE = ["feed", "folder"]
-_COUNTS = ("accepted_files", "rejected_files", "landed_rows", "vehicles")
 _NO_TOTALS = (
     "feed string, folder string, accepted_files long, rejected_files long, landed_rows long, "
     "vehicles long, last_modified timestamp"
 )
 
 
-def watch_inbox(inbox: Inbox, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Land every arriving workbook exactly once, and keep ``office_totals`` current.
+def watch_inbox(
+    inbox: Inbox, store: Store, interval: str | None = None, mirror: bool = False
+) -> StreamingQuery:
+    """Land every version of a workbook exactly once, and keep ``office_totals`` current.
 
-    The store is a landing store (see ``motorledger.jobs.landing``). A rejected file goes to its
-    quarantine and does not stop the stream.
+    The store is a landing store, and ``mirror`` is as in ``motorledger.jobs.landing.land_changes``.
+    A rejected file goes to the quarantine and does not stop the stream. A file that changes, such
+    as one first seen half uploaded, counts by its latest version only.
 
-    Spark's file source would miss some files, and hold every path that it has ever seen in one
-    process. Instead, each batch is the files that the stored ``files`` table lacks. That is decided
-    on names and times, and only those files are opened.
+    Spark's file source would miss some files and all changes, and hold every path that it has ever
+    seen in one process. Instead, each batch is the difference from the stored ``files`` table.
     """
 
-    def land_new_files(tick: DataFrame, batch_id: int) -> None:
-        new = materialize(unseen_files(inbox.files(), store))
-        if not new.isEmpty():
-            with store.release() as release:
-                _add_to_totals(land_files(inbox.fetch(new), release), release)
+    def land(tick: DataFrame, batch_id: int) -> None:
+        with store.release() as release:
+            if landing := land_changes(inbox, release, mirror=mirror):
+                _update_totals(landing, release)
 
     ticks = store.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-    return start_query(ticks, store, land_new_files, interval)
+    return start_query(ticks, store, land, interval)
 
 
 def office_totals(store: Store) -> DataFrame:
@@ -52,28 +53,34 @@ def office_totals(store: Store) -> DataFrame:
     return store.read(TOTALS) if TOTALS in store else store.spark.createDataFrame([], _NO_TOTALS)
 
 
-def _add_to_totals(landed: dict[str, DataFrame], release: Release) -> None:
-    """Count the new files, and the vehicles that their office had not sent before."""
-    key = compact_key("vehicle_id").alias("vehicle_key")
-    rows = stack(*[landed[x.table].select("file_id", key) for x in (REGISTRATIONS, DEALER_SALES)])
-    sent = lookup(rows.dropna(), landed["files"], "file_id").select(*_OFFICE, "vehicle_key")
-    sent = materialize(sent.distinct())
-    unseen = not_yet_in(sent, release.read_like(_VEHICLES, sent), sent.columns)
-    vehicles = release.append(_VEHICLES, unseen).select(*_OFFICE, F.lit(1).alias("vehicles"))
-
-    accepted = F.col("status") == OK
-    files = landed["files"].select(
-        *_OFFICE,
-        accepted.cast("long").alias("accepted_files"),
-        (~accepted).cast("long").alias("rejected_files"),
-        F.when(accepted, F.col("data_rows")).otherwise(0).alias("landed_rows"),
-        F.lit(0).alias("vehicles"),
-        F.col("modified_at").alias("last_modified"),
+def _update_totals(landing: Landing, release: Release) -> None:
+    accepted, offices = F.col("status") == OK, release.read(FILES).groupBy(*_OFFICE)
+    totals = offices.agg(
+        F.count_if(accepted).alias("accepted_files"),
+        F.count_if(~accepted).alias("rejected_files"),
+        F.sum(F.when(accepted, F.col("data_rows")).otherwise(0)).alias("landed_rows"),
+        F.max("modified_at").alias("last_modified"),
     )
-    totals = (
-        stack(files, release.read_like(TOTALS, files))
-        .unionByName(vehicles, allowMissingColumns=True)
-        .groupBy(*_OFFICE)
-        .agg(*[F.sum(n).alias(n) for n in _COUNTS], F.max("last_modified").alias("last_modified"))
-    )
-    release.replace(TOTALS, totals)
+    counted = lookup(totals, _count_vehicles(landing, release), _OFFICE).fillna({"vehicles": 0})
+    release.replace(TOTALS, counted.select(*totals.columns[:-1], "vehicles", "last_modified"))
+
+
+def _count_vehicles(landing: Landing, release: Release) -> DataFrame:
+    """Add the vehicles that an office had not sent before. One that lost rows is counted anew."""
+    files = release.read(FILES).select("file_id", *_OFFICE)
+
+    def sent(tables: list[DataFrame], by: DataFrame) -> DataFrame:
+        rows = balanced_lookup(vehicle_keys(tables).dropna(), by, "file_id", "inner")
+        return rows.select(*_OFFICE, "vehicle_key")
+
+    offered = sent([landing.added[layout.table] for layout in LAYOUTS], files)
+    shrunk = landing.changes.where(F.col("retracted_rows") > 0).select(*_OFFICE).distinct()
+    if not shrunk.isEmpty():
+        release.retract(_VEHICLES, shrunk)
+        theirs = lookup(files, shrunk, _OFFICE, "left_semi")
+        offered = stack(offered, sent([release.read(layout.table) for layout in LAYOUTS], theirs))
+    offered = materialize(offered.distinct())
+    unseen = not_yet_in(offered, release.read_like(_VEHICLES, offered), offered.columns)
+    added = count_by(release.append(_VEHICLES, unseen), *_OFFICE, name="vehicles")
+    before = lookup(release.read_like(TOTALS, added), shrunk, _OFFICE, "left_anti")
+    return sum_units(stack(added, before.select(*added.columns)), *_OFFICE, name="vehicles")

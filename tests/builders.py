@@ -53,7 +53,7 @@ def zipped(parts: dict[str, str], compression: int = zipfile.ZIP_DEFLATED) -> by
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, text in parts.items():
-            archive.writestr(name, text)
+            archive.writestr(zipfile.ZipInfo(name), text, compression)
     return buffer.getvalue()
 
 
@@ -109,8 +109,12 @@ def grid_of(layout: SheetLayout, rows: list[dict]) -> list[list]:
     return [[title for title, _ in columns], *([row.get(n) for _, n in columns] for row in rows)]
 
 
+def tab_of(layout: SheetLayout) -> str:
+    return (layout.sheet or "Hoja1").replace("*", " VENTAS")
+
+
 def workbook_of(layout: SheetLayout, rows: list[dict]) -> bytes:
-    return workbook({layout.sheet or "Hoja1": grid_of(layout, rows)})
+    return workbook({tab_of(layout): grid_of(layout, rows)})
 
 
 def hostile_workbooks(sheet: str) -> list[bytes]:

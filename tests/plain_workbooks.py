@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import io
 import re
 import zipfile
@@ -62,10 +63,15 @@ def layout_of(file: dict) -> SheetLayout:
     return DEALER_SALES if file["feed"] == "dealer_sales" else REGISTRATIONS
 
 
+def tab_named(tabs: dict[str, Rows], pattern: str | None) -> str | None:
+    fitting = fnmatch.filter(tabs, pattern) if pattern else list(tabs)[:1]
+    return fitting[0] if len(fitting) == 1 else None
+
+
 def data_sheet(file: dict) -> tuple[str, Rows] | None:
     tabs = read_tabs(file["content"]) or {}
     yearly = layout_of(file) is REGISTRATIONS and file["file_name"].startswith("registros")
-    name = next(iter(tabs), None) if yearly else layout_of(file).sheet
+    name = tab_named(tabs, None if yearly else layout_of(file).sheet)
     return (name, tabs[name]) if name in tabs else None
 
 

@@ -65,7 +65,7 @@ def test_file_names_with_a_numeric_date(evaluate):
 def test_file_names_with_an_english_month(evaluate):
     cases = {"28-fEb.xlsx": date(2022, 2, 28), "01-Marzo": date(2022, 3, 1)}
     cases |= dict.fromkeys(["29-Feb", "15-Ene", "00-Jan", "1-Jan"])
-    assert evaluate(named_file_date("x", 2022), cases) == cases
+    assert evaluate(named_file_date("x", date(2022, 12, 1)), cases) == cases
 
 
 def test_whole_numbers_are_exact(evaluate):

@@ -12,9 +12,9 @@ import pytest
 from motorledger import cli
 from motorledger.jobs.importing import import_drive, import_raw_files
 from motorledger.plans.registrations import current_registrations
-from motorledger.quality.deliveries import redelivery_changes
+from motorledger.quality.deliveries import delivery_log, redelivery_changes, report_revisions
 from motorledger.quality.registrations import distinct_registrations
-from motorledger.settings import DEFAULTS
+from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources import layouts
 from motorledger.sources.calendars import calendar_lines, load_calendars
@@ -143,3 +143,36 @@ def test_the_caller_may_name_the_zone_header(spark, tmp_path, store):
 def test_a_mistyped_folder_replaces_nothing(spark, tmp_path, output_dir):
     with pytest.raises(InputError, match="absent or empty"):
         import_raw_files(spark, str(tmp_path / "nowhere"), output_dir)
+
+
+def test_a_resend_with_only_a_header_withdraws_its_month(spark, tmp_path, output_dir):
+    rows = records("vehicle_id reg_year reg_month market_class", ("V", 2022, 3, "VP"))
+    for name, held in [("10.032022", rows), ("20.032022", []), ("10.042022", rows)]:
+        put(tmp_path / f"raw/registrations/{name}.xlsx", workbook_of(layouts.REGISTRATIONS, held))
+    put(tmp_path / "raw/registrations/20.042022.xlsx", b"cut off")
+    import_raw_files(spark, str(tmp_path / "raw"), output_dir)
+
+    current = current_registrations(Inputs(spark, output_dir), DEFAULTS)
+    assert rows_of(current, "src_file") == [("10.042022.xlsx",)]
+    assert rows_of(delivery_log(spark, output_dir), "src_file", "replaced_by", "rows_lost") == [
+        ("10.032022.xlsx", "20.032022.xlsx", 1),
+        ("10.042022.xlsx", None, 0),
+        ("20.032022.xlsx", None, 0),
+    ]
+    assert rows_of(redelivery_changes(spark, output_dir), "change_type") == [("withdrawn",)]
+    revisions = rows_of(report_revisions(spark, output_dir), "known_on", "units")
+    assert [units for _, units in revisions] == [1, 0, 1]
+
+
+def test_a_december_file_imported_in_january_replaces_its_own_month(spark, tmp_path, output_dir):
+    grid = grid_of(layouts.REGISTRATIONS, [{"vehicle_id": "V"}])
+    for name, tab in [("15.122022", "Industria"), ("31-Dec", "Industria"), ("cierre", "Any")]:
+        put(tmp_path / f"raw/registrations/{name}.xlsx", workbook({tab: grid}))
+    put(tmp_path / "raw/registrations/09-Jan.xlsx", workbook({"Industria": grid}))
+    settings = Settings(as_of=date(2023, 1, 5), yearly_name="cierre")
+    import_raw_files(spark, str(tmp_path / "raw"), output_dir, settings)
+    assert rows_of(current_registrations(Inputs(spark, output_dir), settings), "src_file") == [
+        ("09.012023 09-Jan.xlsx",),
+        ("31.122022 31-Dec.xlsx",),
+        ("cierre.xlsx",),
+    ]

@@ -53,6 +53,14 @@ def test_every_way_to_store_a_cell(spark):
     assert (first.sheet_name, first.header, first.data_rows) == ("cover", [], 0)
 
 
+def test_a_tab_is_found_by_the_start_of_its_name_if_only_one_fits(spark):
+    books = [["Portada", "MAT. 2022"], ["MAT. 2021", "MAT. 2022"], ["Portada"]]
+    contents = [workbook({tab: [["header"]] for tab in tabs}) for tabs in books]
+    found = [block.sheet_name or block.problem for block in decoded(spark, contents, "MAT.*")]
+    assert found == ["MAT. 2022", "missing_sheet", "missing_sheet"]
+    assert decoded(spark, contents, "MAT. 2022")[1].sheet_no == 2
+
+
 def test_damaged_workbooks_give_no_rows(spark):
     many_rows = "<row><c><v>1</v></c></row>" * (3 * ROWS_PER_BLOCK)
     whole = workbook_parts({"data": many_rows, "other": ""})
@@ -142,7 +150,7 @@ def test_landing_a_folder_twice_loads_each_file_once(spark, tmp_path, output_dir
     put(root / "dealer_sales" / "ventas.xlsx", b"still uploading")
     land_inbox(spark, str(root), output_dir)
     put(root / "dealer_sales" / "ventas.xlsx", workbook_of(DEALER_SALES, [{"site_id": "007"}]))
-    assert sum(row.files for row in land_inbox(spark, str(root), output_dir).collect()) == 5
+    assert sum(row.files for row in land_inbox(spark, str(root), output_dir).collect()) == 4
 
     store = Store(spark, output_dir)
     assert rows_of(store.read("registrations"), "reg_month", "creditor_id") == [(3, None)]
@@ -151,7 +159,6 @@ def test_landing_a_folder_twice_loads_each_file_once(spark, tmp_path, output_dir
     assert rows_of(store.read("failed_cells").drop("file_id")) == [(2, "creditor_id", "7-4")]
     quarantine = store.read("quarantine")
     assert rows_of(quarantine, "folder", "file_name", "reason", "missing_headers") == [
-        ("", "ventas.xlsx", "unreadable", None),
         ("norte/año 50%", "16.032022.xlsx", "bad_header", ["PRENDA"]),
         ("norte/año 50%", "~$15.032022.xlsx", "unreadable", None),
     ]

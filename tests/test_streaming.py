@@ -17,7 +17,7 @@ from motorledger.sources.layouts import DEALER_SALES
 from motorledger.streaming import counts, inbox, matching, sightings
 from motorledger.streaming.launch import STREAMS, start_stream
 from motorledger.streaming.runner import stream_table
-from tests.builders import arrow_table, hostile_workbooks, put, records, workbook_of
+from tests.builders import arrow_table, hostile_workbooks, put, records, tab_of, workbook_of
 from tests.comparing import defined, rows_of
 
 
@@ -143,11 +143,11 @@ def test_the_inbox_takes_old_empty_damaged_and_oddly_named_files_once(spark, tmp
     assert drain() == [("dealer_sales", "_oficina ñ", 0, 1, 0, 0)]
     put(office / "_first.xlsx", sales("A", "B"))
     put(office / ".still uploading", b"")
-    assert drain() == [("dealer_sales", "_oficina ñ", 1, 1, 2, 2)]
-    for number, content in enumerate(hostile_workbooks(DEALER_SALES.sheet)):
+    assert drain() == [("dealer_sales", "_oficina ñ", 1, 2, 2, 2)]
+    for number, content in enumerate(hostile_workbooks(tab_of(DEALER_SALES))):
         put(office / f"{number}.xlsx", content)
     os.utime(put(office / "from long ago.xlsx", sales("B", "C", "C")), (10**8, 10**8))
-    assert drain() == [("dealer_sales", "_oficina ñ", 2, 3, 5, 3)]
+    assert drain() == [("dealer_sales", "_oficina ñ", 2, 4, 5, 3)]
     assert Store(spark, output_dir).read("dealer_sales").count() == 5
 
 
