@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators.ordering import report_order
-from motorledger.operators.scratch import materialize
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.session import run_together
 from motorledger.settings import Settings
@@ -40,6 +40,7 @@ class Report:
         scattered: Whether a join has spread every month over all tasks. The months are then
             gathered before writing, or each task would leave a small file in each of them.
         uses_lead: Whether ``plan`` accepts the stored rows of its job's lead table.
+        uses_base: Whether it accepts its job's base rows instead.
     """
 
     plan: Callable[..., DataFrame]
@@ -47,6 +48,7 @@ class Report:
     split_by: str | None = None
     scattered: bool = False
     uses_lead: bool = False
+    uses_base: bool = False
 
     @property
     def name(self) -> str:
@@ -85,12 +87,15 @@ class Job:
         lead: The table that holds the job's costly work. It is written first, so that the others
             can scan it instead of repeating that work.
         others: The remaining tables, which are written side by side.
+        base: Builds rows that several tables start from, but that are not published. A run keeps
+            them in a scratch table.
     """
 
     name: str
     reads: tuple[str, ...]
     lead: Report
     others: tuple[Report, ...]
+    base: Callable[[Inputs, Settings], DataFrame] | None = None
 
     @property
     def reports(self) -> tuple[Report, ...]:
@@ -107,15 +112,21 @@ class Job:
     ) -> None:
         """Replace all the job's tables in one release, which also records ``notes``."""
         inputs.require(*self.reads)
-        with store.release(**notes) as release:
+        with scratch_scope(), store.release(**notes) as release:
+            base = self.base and materialize(self.base(inputs, settings))
 
-            def write(report: Report, lead: DataFrame | None = None) -> DataFrame:
-                written = report.write(release, report.rows(inputs, settings, lead))
+            def write(report: Report, *lead: DataFrame) -> DataFrame:
+                shared = [base] if report.uses_base else lead
+                written = report.write(release, report.plan(inputs, settings, *shared))
                 progress(self.name, report.name)
                 return written
 
-            lead = write(self.lead)
-            run_together(inputs.spark, [partial(write, report, lead) for report in self.others])
+            def write_lead_and_followers() -> None:
+                lead, followers = write(self.lead), (r for r in self.others if r.uses_lead)
+                run_together(inputs.spark, [partial(write, report, lead) for report in followers])
+
+            independent = [partial(write, r) for r in self.others if not r.uses_lead]
+            run_together(inputs.spark, [write_lead_and_followers, *independent])
 
     def tables(
         self, spark: SparkSession, folder: str, settings: Settings, reports: Sequence[Report]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.functions.text import label, upper_cased, zero_pad
 from motorledger.operators.grouping import count_by, first_per_key
-from motorledger.operators.joins import lookup
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.aliases import alias_brands
 from motorledger.plans.dealers import recent_sales
 from motorledger.plans.lenders import attribute_lender, with_creditor_name, without_creditor_name
@@ -27,6 +29,26 @@ _VERDICT_KEYS = ("validated_lender", "lien_1", "validated_type")
 BRAND_KEYS = (*_MARKET_KEYS, "model_family", "lender", "lien_1", "market_class")
 FAMILY_KEYS = (*_MARKET_KEYS, "model_family", *_VERDICT_KEYS)
 DEALER_KEYS = (*_MARKET_KEYS, "dealer", *_VERDICT_KEYS)
+_EXTRACT_COLUMNS = (
+    "src_row",
+    "creditor_id",
+    "vehicle_id",
+    "lender",
+    "reg_year",
+    "reg_month",
+    "brand",
+    "report_date",
+    "market_class",
+)
+_VEHICLE_COLUMNS = (
+    "vehicle_id",
+    "src_row",
+    "creditor_name",
+    "lien_1",
+    "model_family",
+    "report_date",
+    "lender",
+)
 
 
 def reported_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -36,47 +58,50 @@ def reported_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
 
 
 def attributed_registrations(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Reported registrations with a canonical brand, an upper-case zone and their lender."""
+    """Reported registrations with a canonical brand, an upper-case zone and their lender.
+
+    These few columns are all that the period tables need. Given them as ``attributed``, the plans
+    below do not scan the registrations themselves.
+    """
     return (
         reported_registrations(inputs, settings)
         .withColumns(upper_cased("sales_zone"))
         .transform(alias_brands, inputs.name_aliases, settings.legacy)
         .transform(attribute_lender, inputs.creditors, inputs.lessors, settings.legacy)
+        .select(*dict.fromkeys([*_EXTRACT_COLUMNS, *_VEHICLE_COLUMNS, *BRAND_KEYS, "file_date"]))
     )
 
 
-def unmapped_creditors(inputs: Inputs, settings: Settings) -> DataFrame:
+def unmapped_creditors(
+    inputs: Inputs, settings: Settings, attributed: DataFrame | None = None
+) -> DataFrame:
     """Registrations per reporting date and creditor id that the dictionary cannot name."""
+    if attributed:
+        return count_by(attributed.where(F.isnull("creditor_name")), *UNMAPPED_KEYS)
     rows = reported_registrations(inputs, settings)
     return count_by(without_creditor_name(rows, inputs.creditors, settings.legacy), *UNMAPPED_KEYS)
 
 
-def brand_by_period(inputs: Inputs, settings: Settings) -> DataFrame:
+def brand_by_period(
+    inputs: Inputs, settings: Settings, attributed: DataFrame | None = None
+) -> DataFrame:
     """Registrations of all market classes per reporting date, brand, zone, family and lender."""
-    return count_by(attributed_registrations(inputs, settings), *BRAND_KEYS)
+    return count_by(attributed or attributed_registrations(inputs, settings), *BRAND_KEYS)
 
 
-def lien_extract(inputs: Inputs, settings: Settings) -> DataFrame:
+def lien_extract(
+    inputs: Inputs, settings: Settings, attributed: DataFrame | None = None
+) -> DataFrame:
     """One slim row per registration, financed or not, with its creditor id and lender."""
-    return attributed_registrations(inputs, settings).select(
-        "src_row",
-        "creditor_id",
-        "vehicle_id",
-        "lender",
-        "reg_year",
-        "reg_month",
-        "brand",
-        "report_date",
-        "market_class",
-    )
+    return (attributed or attributed_registrations(inputs, settings)).select(*_EXTRACT_COLUMNS)
 
 
-def vehicle_lender(inputs: Inputs, settings: Settings) -> DataFrame:
+def vehicle_lender(
+    inputs: Inputs, settings: Settings, attributed: DataFrame | None = None
+) -> DataFrame:
     """One registration per exact vehicle id, with its lender."""
-    rows = _preferred_registrations(reported_registrations(inputs, settings))
-    return attribute_lender(rows, inputs.creditors, inputs.lessors, settings.legacy).select(
-        "vehicle_id", "src_row", "creditor_name", "lien_1", "model_family", "report_date", "lender"
-    )
+    rows = attributed or attributed_registrations(inputs, settings)
+    return _preferred_registrations(rows, *_VEHICLE_COLUMNS)
 
 
 def recent_dealer_sales(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -107,9 +132,11 @@ def checked_sales(
     # Few vehicles were sold recently, so the registry is cut down to them before anything else.
     sold = sales.select("vehicle_id").distinct()
     registry = vehicles or reported_registrations(inputs, settings)
-    registry = lookup(registry, sold, "vehicle_id", "left_semi", nulls_match=settings.legacy)
+    by_vehicle = partial(balanced_lookup, on="vehicle_id", nulls_match=settings.legacy)
+    registry = by_vehicle(registry, sold, how="left_semi")
     if vehicles is None:
-        preferred = _preferred_registrations(registry)
+        needed = "vehicle_id", "src_row", "creditor_id", "lien_1", "report_date"
+        preferred = _preferred_registrations(registry, *needed)
         registry = with_creditor_name(preferred, inputs.creditors, settings.legacy)
     registry = registry.withColumnRenamed("src_row", "registration_row").select(
         "vehicle_id", "registration_row", "creditor_name", "lien_1", "report_date"
@@ -118,10 +145,7 @@ def checked_sales(
     kind = F.when(unnamed, WITHOUT_LIEN)
     if not settings.legacy:
         kind = kind.when(lender.contains(LEASE), LEASE)
-    matched = lookup(
-        sales, registry, "vehicle_id", nulls_match=settings.legacy, salt_nulls_by="src_row"
-    )
-    return matched.withColumns(
+    return by_vehicle(sales, registry).withColumns(
         {
             "cohort": label(F.col("sale_year"), F.col("month_text")),
             "lien_status": F.when(unnamed, WITHOUT_LIEN).otherwise(WITH_LIEN),
@@ -160,16 +184,8 @@ def validate_liens(spark: SparkSession, input_dir: str, settings: Settings = DEF
     )
 
 
-def _preferred_registrations(rows: DataFrame) -> DataFrame:
+def _preferred_registrations(rows: DataFrame, *columns: str) -> DataFrame:
     """Each exact vehicle id's first row: monthly files by date, and only then the yearly ones."""
-    slim = rows.select(
-        "vehicle_id",
-        "src_row",
-        "file_date",
-        "report_date",
-        "creditor_id",
-        "lien_1",
-        "leasing",
-        "model_family",
-    )
-    return first_per_key(slim, "vehicle_id", order=[F.isnull("file_date"), "file_date", "src_row"])
+    order = [F.isnull("file_date"), "file_date", "src_row"]
+    firsts = first_per_key(rows.select(*columns, "file_date"), "vehicle_id", order=order)
+    return firsts.drop("file_date")

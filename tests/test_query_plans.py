@@ -6,18 +6,17 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from motorledger.jobs.landing import unseen_files
+from motorledger.jobs.landing import changed_blocks, stored_files
 from motorledger.jobs.nightly import JOBS
+from motorledger.jobs.period_audit import PERIOD_AUDIT
+from motorledger.operators.scratch import materialize
 from motorledger.plans import daily, ledger, period, registrations
 from motorledger.quality.audit import lender_audit_sample
 from motorledger.settings import DEFAULTS
 from motorledger.sinks.workbooks import Sheet, month_stem, rendered_rows
-from motorledger.sources.inbox import Inbox, decode_inbox, inbox_file_periods
+from motorledger.sources.inbox import Inbox, inbox_file_periods
 from motorledger.sources.inputs import Inputs
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import plan_of
 
 
 def scans(rows) -> list[str]:
@@ -50,6 +49,14 @@ def test_filters_and_column_choices_reach_the_scan(spark, inputs, small_dir):
     assert "content" not in " ".join(scans(inbox_file_periods(spark, small_dir)))
 
 
+def test_the_period_job_scans_the_registrations_once(inputs):
+    base = materialize(PERIOD_AUDIT.base(inputs, DEFAULTS))
+    lead = PERIOD_AUDIT.lead.plan(inputs, DEFAULTS, base)
+    for report in PERIOD_AUDIT.reports:
+        shared = [base] * report.uses_base + [lead] * report.uses_lead
+        assert "/registrations" not in " ".join(scans(report.plan(inputs, DEFAULTS, *shared)))
+
+
 def test_all_routes_come_from_one_pass_over_the_rows(spark, small_dir):
     routed = ledger.route_liens_overlapping(spark, small_dir)
     assert sum("lien_2" in scan for scan in scans(routed)) == 1
@@ -79,8 +86,9 @@ def test_rows_become_xml_only_after_their_shuffle(spark):
 def test_workbook_bytes_pass_through_no_exchange(spark, tmp_path, store, configured):
     configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     inbox = Inbox(spark, str(tmp_path))
+    listed = inbox.files().withColumn("is_yearly", F.lit(False))
     with store.release() as release:
-        release.replace("files", inbox.files().limit(0).withColumn("status", F.lit("ok")))
-    blocks = decode_inbox(inbox.fetch(unseen_files(inbox.files(), store)))
+        release.replace("files", stored_files(store, listed))
+    blocks = changed_blocks(inbox, listed, stored_files(store, listed))
     after, _, before = plan_of(blocks).partition("Exchange")
-    assert "content" in after and "LeftAnti" in before and "content" not in before
+    assert "content" in after and "LeftOuter" in before and "content" not in before
