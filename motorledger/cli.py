@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from motorledger.analytics import identity, lending, network, refinancing, volumes
 from motorledger.jobs import (
+    colocating,
     daily_market,
     dashboards,
     exports,
@@ -22,17 +23,19 @@ from motorledger.jobs import (
     migration,
     nightly,
     period_audit,
+    retention,
 )
 from motorledger.maintenance import dictionary, extracts, timeline, vehicle_status
 from motorledger.maintenance.keyed import compact_changes
 from motorledger.maintenance.ledger import close_ledger_months
 from motorledger.models import forecast, lender, lien_flag, segments
+from motorledger.operators.scratch import scratch_scope
 from motorledger.plans import dealers, ledger, period
-from motorledger.quality import audit, deliveries, lookups, reconciliation, registrations
+from motorledger.quality import audit, deliveries, lookups, reconciliation, registrations, skew
 from motorledger.session import build_session
 from motorledger.settings import Settings
-from motorledger.sinks.store import Store
-from motorledger.sources import dictionaries, inbox
+from motorledger.sinks.store import Store, at_least_one
+from motorledger.sources import calendars, dictionaries, inbox
 from motorledger.sources.inputs import InputError
 from motorledger.streaming.launch import STREAMS, start_stream
 
@@ -47,7 +50,11 @@ COMMANDS: tuple[Command, ...] = (
     lien_ledger.lien_ledger_job,
     migration.legacy_compatible_run,
     importing.import_raw_files,
+    colocating.colocate_inputs,
+    colocating.colocated_daily_market,
     landing.land_inbox,
+    landing.sync_inbox,
+    calendars.ingest_calendars,
     inbox.check_inbox_files,
     inbox.repair_workbook_headers,
     inbox.inbox_file_periods,
@@ -83,6 +90,7 @@ COMMANDS: tuple[Command, ...] = (
     lookups.suggest_creditor_matches,
     lookups.suggest_showroom_aliases,
     lookups.approx_top_unmapped,
+    skew.hot_join_keys,
     audit.lender_audit_sample,
     lending.lender_market_share,
     lending.lender_concentration,
@@ -109,7 +117,7 @@ COMMANDS: tuple[Command, ...] = (
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand for each of ``COMMANDS``, described by its docstring, and three more."""
+    """A subcommand for each of ``COMMANDS``, described by its docstring, and those for upkeep."""
     parser = argparse.ArgumentParser(prog="motorledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -118,14 +126,18 @@ def build_parser() -> argparse.ArgumentParser:
         options = subparsers.add_parser(command.__name__, help=summary, description=summary)
         options.set_defaults(action=_run, command=command)
         _add_folders(options)
-        if "settings" in inspect.signature(command).parameters:
+        accepted = inspect.signature(command).parameters
+        if "settings" in accepted:
             _add_settings(options)
+        if "keep" in accepted:
+            _add_keep(options)
 
     stream = subparsers.add_parser("stream", help="Update stored tables from arriving files.")
     stream.set_defaults(action=_stream)
     stream.add_argument("name", choices=STREAMS)
     _add_folders(stream)
     _add_settings(stream)
+    _add_keep(stream)
     stream.add_argument("--interval", help="like '5 minutes' (default: catch up once and end)")
 
     locate = subparsers.add_parser("locate", help="Print the current folders of published tables.")
@@ -133,6 +145,15 @@ def build_parser() -> argparse.ArgumentParser:
     locate.add_argument("output_dir")
     locate.add_argument("--superseded", action="store_true", help="print the unused ones instead")
 
+    nights = subparsers.add_parser("nights", help="Show the tables of every stored nightly run.")
+    nights.set_defaults(action=_nights)
+    nights.add_argument("output_dir")
+
+    expire = subparsers.add_parser("expire", help="Expire old releases, and print their folders.")
+    expire.set_defaults(action=_expire)
+    expire.add_argument("output_dir")
+    _add_keep(expire, required=True)
+
     compact = subparsers.add_parser("compact", help="Fold merged changes into their tables.")
     compact.set_defaults(action=_compact)
     compact.add_argument("output_dir")
@@ -144,8 +165,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("motorledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+        with scratch_scope():
+            options.action(spark, options)
     except InputError as error:
         print(f"motorledger: {error}", file=sys.stderr)
         return 1
@@ -166,11 +189,29 @@ def _add_settings(options: argparse.ArgumentParser) -> None:
     )
     options.add_argument("--periods", type=month, nargs="+", help="YYYY-MM ... (default: all)")
     options.add_argument("--legacy", action="store_true", help="apply the legacy report rules")
+    options.add_argument(
+        "--yearly-name", default=Settings.yearly_name, help="how the yearly workbooks' names begin"
+    )
+    options.add_argument(
+        "--file-year", type=int, help="the year of names like 28-Feb (default: the latest so far)"
+    )
+
+
+def _add_keep(options: argparse.ArgumentParser, required: bool = False) -> None:
+    def count(text: str) -> int:
+        return at_least_one(int(text))
+
+    options.add_argument("--keep", type=count, required=required, help="how many releases to keep")
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    periods = tuple(options.periods) if options.periods else None
-    return Settings(as_of=options.as_of, periods=periods, legacy=options.legacy)
+    return Settings(
+        as_of=options.as_of,
+        periods=tuple(options.periods) if options.periods else None,
+        legacy=options.legacy,
+        yearly_name=options.yearly_name,
+        file_year=options.file_year,
+    )
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -178,6 +219,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     command = options.command
     accepted = inspect.signature(command).parameters
     extras = {"settings": _settings(options)} if "settings" in accepted else {}
+    if "keep" in accepted:
+        extras["keep"] = options.keep
     if "output_dir" in accepted:
         result = command(spark, options.input_dir, options.output_dir, **extras)
     else:
@@ -188,8 +231,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     folders = (options.input_dir, options.output_dir)
-    query = start_stream(spark, options.name, *folders, _settings(options), options.interval)
-    query.awaitTermination()
+    pace = {"interval": options.interval, "keep": options.keep}
+    start_stream(spark, options.name, *folders, _settings(options), **pace).awaitTermination()
 
 
 def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -199,6 +242,16 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
         print(line)
 
 
+def _nights(spark: SparkSession, options: argparse.Namespace) -> None:
+    for row in retention.describe_nights(spark, options.output_dir).collect():
+        print(*row, sep="\t")
+
+
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in retention.expire_releases(spark, options.output_dir, options.keep):
+        print(path)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     for name in compact_changes(spark, options.output_dir):
         print(name)
