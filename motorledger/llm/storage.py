@@ -9,10 +9,11 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorledger.operators.scratch import scratch_folder
+from motorledger.operators.scratch import scratch_folder, scratch_table
+from motorledger.sinks.folder import Folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,7 +24,7 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     The table outlives lost executors, so the shuffle files that led to it are released at once.
     """
     spark = rows.sparkSession
-    path = path or scratch_folder(spark, "table")
+    path = path or scratch_table(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -45,6 +46,14 @@ def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
         own.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(own, True)
 
 
+def empty_folder(spark: SparkSession, path: str) -> Folder:
+    """A folder to write a result into. One that holds anything is refused, never cleared."""
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{folder.path} is not empty")
+    return folder
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The size of a table's ``text`` column, by which the work on it is divided."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
