@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorledger.llm.conversation_trie import PrefixTrie, end_digests
 from motorledger.llm.decontamination import find_contamination
 from motorledger.llm.embedding_duplicates import embedding_duplicates
+from motorledger.llm.groups import with_totals
 from motorledger.llm.language_id import train_language_identifier
 from motorledger.llm.language_model import score_texts, train_language_model
 from motorledger.llm.mixing import cyclic_weights, mix_sources, size_and_variety
@@ -19,6 +22,9 @@ from motorledger.llm.repeats import remove_repeats
 from motorledger.llm.storage import stored
 from motorledger.llm.token_files import read_tokens, write_tokens
 from motorledger.llm.url_filter import judge_urls, starter_examples, train_url_classifier
+from motorledger.llm.vector_codes import train_quantizer
+from motorledger.llm.warc import PAGE_ID, header_field, index_records
+from motorledger.llm.web_archive import archive_pages, read_archive
 from motorledger.operators.scratch import scratch_folder
 
 URL_RULES = {
@@ -159,5 +165,51 @@ def quality_classifier(spark: SparkSession, input_dir: str) -> QualityClassifier
     return train_quality_classifier(read_table(spark, input_dir, "documents"), labels)
 
 
+def vector_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, with its own error and that of its label."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    quantizer = train_quantizer(embeddings)
+    coded = stored(quantizer.encode(embeddings).select("vec_id", "label", "code", "error"))
+    components = ",".join(map(str, quantizer.codebooks.value.ravel().tolist()))
+    return with_totals(coded, ["label"], "vec_id", label_error=(F.sum, "error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """Every node, with a digest of the conversations that end there. A byte counts as a token."""
+    return trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def archived_pages(
+    spark: SparkSession, input_dir: str, archive_dir: str | None = None
+) -> DataFrame:
+    """Archive all pages, and report what the records say that are restored from the archive."""
+    archive_dir = archive_dir or scratch_folder(spark, "archive")
+    archive_pages(read_table(spark, input_dir, "pages"), archive_dir)
+    page_id = header_field(F.col("record"), PAGE_ID).cast("long").alias("page_id")
+    return index_records(read_archive(spark, archive_dir).select(page_id, "record")).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "is_intact",
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
