@@ -8,16 +8,18 @@ first partitioned such that equal windows always meet, and each partition gets a
 1. A window's *anchor* is the least hash of a shorter string in it, so equal windows have equal
    anchors. A *run* is some neighbouring windows with one anchor.
 2. Anchors are counted over the whole corpus. A run whose anchor occurs once cannot repeat anything.
-   Every other anchor gets a *home*.
+   Every other anchor gets a *home*, in as many *parts* as keep each of them small.
 3. Runs go to their homes as *pieces* of text. There the difference-cover algorithm sorts the
    suffixes, and comparing adjacent prefixes finds the first document of each window.
+4. Each part removes what it can and passes on the first of each window. Those are sorted again in
+   fewer parts, until there is one. A passage is thus never gathered, however common it is.
 
 Hashes only decide where suffixes meet. What is removed is decided on the bytes.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import (
+    hash_rows,
     offsets_of,
     owners_of,
     ranges,
+    run_numbers,
     run_starts,
     scramble,
     sorted_groups,
@@ -38,17 +42,15 @@ from motorledger.llm.parcels import DEALT, deal, unpack
 from motorledger.llm.storage import shard_count, stored, stored_briefly
 from motorledger.llm.suffix_array import suffix_array
 from motorledger.llm.texts import cut_strings, raw_bytes
-from motorledger.operators.joins import lookup
 
 _ANCHOR = np.dtype([("fingerprint", "<u4"), ("place", "<i8"), ("times", "<u4")])
-_HOME = np.dtype([("run", "<u4"), ("home", "<i8")])
-_NO_HOME, _TOO_COMMON = -1, -2
-# Anchors up to this count share a home with their neighbours in the text, so that a copied passage
-# travels in long pieces. A home then gets as many runs at most as one anchor may have.
+_HOME = np.dtype([("run", "<u4"), ("home", "<i8"), ("part_bits", "u1")])
+_NO_HOME = -1
+# So many neighbouring anchors share a home, so that a copied passage travels in long pieces.
 _NEIGHBOURS = 32
 _POSITIONS_AT_ONCE = 1 << 15
-_PIECES = "doc_id long, start long, home long, piece binary"
-_SPANS = "doc_id long, start long, end long"
+_PIECES = "doc_id long, start long, home long, parts long, piece binary"
+_FOUND = "doc_id long, starts array<long>, size long, parts long, piece binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -70,14 +72,14 @@ def remove_repeats(
 
     Texts are UTF-8 bytes, and null is empty. Strings never cross documents, may overlap, and are
     judged on the input. Of rows that repeat an id, the least text stands. Rows without an id have
-    no place in the order and are left out. The table may be empty; other columns are ignored.
+    no place in the order and are left out. A task holds a long text whole, at a linear cost. The
+    table may be empty; other columns are ignored.
 
     Args:
         documents: Rows of ``doc_id`` and ``text``.
         length: The shortest repeat that is removed.
         shard_bytes: About how much text a task holds at once.
-        home_runs: The most runs that one home gets. The windows of a more common anchor are spread
-            over all tasks one by one. Neither size changes the result.
+        home_runs: About the most runs in one part of a home. Neither size changes the result.
 
     Returns:
         ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed runs of bytes, from ``start`` to
@@ -96,63 +98,82 @@ def remove_repeats(
     with_homes = by_shard.cogroup(homes.groupBy("route"))
     cut = with_homes.applyInArrow(lambda rows, dealt: _cut_pieces(rows, dealt, length), _PIECES)
     with stored_briefly(cut) as pieces:
-        spans = stored(_repeated_spans(pieces, length))
+        spans = _repeated_spans(pieces, length, max(home_runs, _NEIGHBOURS))
     with_spans = by_shard.cogroup(spans.withColumn("route", shard).groupBy("route"))
     return with_spans.applyInArrow(_cut_out, _RESULT)
 
 
-def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, length: int, merged_parts: int) -> DataFrame:
     """The spans, possibly overlapping, of the pieces' windows that an earlier document has."""
-    copied_pieces, common = _split_copies(pieces.where(F.col("home") == _TOO_COMMON))
-    steps = F.explode(F.sequence(F.lit(0), F.length("piece") - length))
-    step = F.col("step")
-    window = {"start": F.col("start") + step, "piece": F.substring("piece", step + 1, length)}
-    windows = common.withColumn("step", steps).withColumns(window).drop("step")
-    copied_windows, windows = _split_copies(windows.withColumn("home", F.xxhash64("piece")))
+    compare, found = partial(_sort_and_compare, length=length), []
+    pieces = pieces.withColumn("starts", F.array("start")).drop("start")
+    home = F.xxhash64("piece", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    while not found or not pieces.isEmpty():
+        found.append(stored(map_groups(pieces, ["home"], compare, _FOUND, MEGABYTE // 2)))
+        firsts = found[-1].dropna(subset="piece")
+        pieces = firsts.withColumn("parts", F.ceil(F.col("parts") / merged_parts))
+        pieces = pieces.withColumn("home", home)
+    repeated = reduce(DataFrame.union, found).where(F.isnull("piece"))
+    spans = repeated.select("doc_id", F.explode("starts").alias("start"), "size")
+    return spans.select("doc_id", "start", (F.col("start") + F.col("size")).alias("end"))
 
-    placed = pieces.where(F.col("home") != _TOO_COMMON).unionByName(windows)
-    compare = partial(_sort_and_compare, length=length)
-    found = map_groups(placed, ["home"], compare, _SPANS, MEGABYTE // 2)
-    return found.unionByName(copied_pieces).unionByName(copied_windows)
 
+def _sort_and_compare(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Sort the pieces of some whole parts, each of which stands at some ``starts`` of a document.
 
-def _split_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of the pieces that an earlier document has whole, and the other pieces.
-
-    Equal pieces sort alike, so this aggregate lets one of them stand for any number.
+    Returns:
+        The repeated spans, without a ``piece``, and as pieces the windows that other parts may yet
+        have in an earlier document.
     """
-    firsts = pieces.groupBy("piece").agg(F.min("doc_id").alias("first"))
-    known, is_copy = lookup(pieces, firsts, "piece", "inner"), F.col("doc_id") > F.col("first")
-    end = (F.col("start") + F.length("piece")).alias("end")
-    return known.where(is_copy).select("doc_id", "start", end), known.where(~is_copy).drop("first")
-
-
-def _sort_and_compare(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Find the repeated windows among the pieces of some whole homes."""
-    doc_ids, encoded = pieces["doc_id"].to_numpy(), pieces["piece"].dictionary_encode()
-    which, (data, offsets) = encoded.indices.to_numpy(), raw_bytes(encoded.dictionary)
+    encoded, source = pieces["piece"].dictionary_encode(), pieces["starts"].value_parent_indices()
+    columns = pieces["doc_id"], pieces["parts"], encoded.indices
+    doc_ids, parts, which = (column.take(source).to_numpy() for column in columns)
+    data, offsets = raw_bytes(encoded.dictionary)
+    prefixes = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
     windows = np.diff(offsets) - length + 1
-    first = np.full(len(windows), doc_ids.max())
-    np.minimum.at(first, which, doc_ids)
-    first = np.repeat(first, np.diff(offsets))
+    holders = np.full(len(windows), doc_ids.max())
+    np.minimum.at(holders, which, doc_ids)
 
     is_window = np.zeros(len(data), bool)
     is_window[ranges(offsets[:-1], windows)] = True
     suffixes = suffix_array(data.astype(np.int32) + 1)
     suffixes = suffixes[is_window[suffixes]]
-    prefixes = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))[suffixes]
-    groups = np.flatnonzero(run_starts(prefixes))
-    earliest = np.minimum.reduceat(first[suffixes], groups)
-    first[suffixes] = np.repeat(earliest, np.diff(groups, append=len(suffixes)))
+    differs, name = run_starts(prefixes[suffixes]), np.zeros(len(data), np.int32)
+    name[suffixes] = run_numbers(differs)
+    holders = np.repeat(holders, np.diff(offsets))[suffixes]
+    first = np.minimum.reduceat(holders, np.flatnonzero(differs))[name]
 
     row, at = owners_of(windows[which]), ranges(offsets[which], windows[which])
+    shift = pieces["starts"].flatten().to_numpy() - offsets[which]
     repeated = first[at] < doc_ids[row]
-    row, at = row[repeated], at[repeated]
+    spans = _join_windows(doc_ids, shift, row[repeated], at[repeated], length)
+
+    undecided = np.flatnonzero(~repeated & (parts > 1)[row])
+    undecided = undecided[np.argsort(name[at[undecided]])]
+    row, at = row[undecided], at[undecided]
+    opens = np.flatnonzero(run_starts(name[at]))
+    content = cut_strings(prefixes[at[opens]].tobytes(), length * np.arange(len(opens) + 1))
+    starts = pa.ListArray.from_arrays(np.append(opens, len(at)).astype(np.int32), at + shift[row])
+    sizes = np.full(len(opens), length)
+    passed_on = [doc_ids[row[opens]], starts, sizes, parts[row[opens]], content.cast(pa.binary())]
+    return pa.concat_batches([spans, pa.record_batch(passed_on, spans.schema.names)])
+
+
+def _join_windows(
+    doc_ids: np.ndarray, shift: np.ndarray, row: np.ndarray, at: np.ndarray, length: int
+) -> pa.RecordBatch:
+    """One span for each run of neighbouring windows of a piece."""
     opens = run_starts(row, at - np.arange(len(at)))
-    row = row[opens]
-    shift = pieces["start"].to_numpy()[row] - offsets[which[row]]
-    start, end = at[opens] + shift, at[np.roll(opens, -1)] + shift + length
-    return pa.record_batch({"doc_id": doc_ids[row], "start": start, "end": end})
+    row, first, last = row[opens], at[opens], at[np.roll(opens, -1)]
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids[row],
+            "starts": pa.ListArray.from_arrays(np.arange(len(row) + 1), first + shift[row]),
+            "size": last - first + length,
+            "parts": pa.nulls(len(row), pa.int64()),
+            "piece": pa.nulls(len(row), pa.binary()),
+        }
+    )
 
 
 def _deal_anchors(texts: pa.Table, length: int, routes: int) -> pa.Table:
@@ -173,11 +194,11 @@ def _deal_homes(dealt: pa.Table, home_runs: int) -> pa.Table:
     order, starts, group = sorted_groups(anchors["fingerprint"].copy())
     times = np.add.reduceat(anchors["times"][order], starts, dtype=np.int64)
     first = np.minimum.reduceat(anchors["place"][order], starts)
-    choices = [times * _NEIGHBOURS <= home_runs, times <= home_runs]
-    homes = np.select(choices, [first // _NEIGHBOURS * 2, first * 2 + 1], _TOO_COMMON)
+    part_bits = np.ceil(np.log2(np.maximum(times * _NEIGHBOURS / home_runs, 1)))
     shared = times[group] > 1
     shard, run = np.divmod(anchors["place"][shared], 1 << 32)
-    return pa.table(deal(shard, np.rec.fromarrays([run, homes[group[shared]]], _HOME)))
+    told = [run, first[group[shared]] // _NEIGHBOURS, part_bits[group[shared]]]
+    return pa.table(deal(shard, np.rec.fromarrays(told, _HOME)))
 
 
 def _cut_pieces(texts: pa.Table, dealt: pa.Table, length: int) -> pa.Table:
@@ -185,19 +206,22 @@ def _cut_pieces(texts: pa.Table, dealt: pa.Table, length: int) -> pa.Table:
     shard, told = _shard(texts), unpack(dealt["parcel"], _HOME)
     starts, ends, anchors = _runs(shard, length)
     group = sorted_groups(anchors)[2]
-    homes = np.full(len(anchors), _NO_HOME)
-    homes[group[told["run"]]] = told["home"]
-    homes, rows = homes[group], shard.row_at(starts)
+    homes, part_bits = np.full(len(anchors), _NO_HOME), np.zeros(len(anchors), np.uint8)
+    homes[group[told["run"]]], part_bits[group[told["run"]]] = told["home"], told["part_bits"]
+    homes, part_bits, rows = homes[group], part_bits[group], shard.row_at(starts)
 
-    opens = run_starts(homes, rows) | (homes == _TOO_COMMON)
+    opens = run_starts(homes, part_bits, rows)
     first, last = (edge & (homes != _NO_HOME) for edge in (opens, np.roll(opens, -1)))
     content = memoryview(shard.data)
     bounds = zip(starts[first].tolist(), (ends[last] + length - 1).tolist())
+    doc_ids, parts = shard.doc_ids[rows[first]], 1 << part_bits[first].astype(np.int64)
+    part = scramble(doc_ids).view(np.int64) % parts
     return pa.table(
         {
-            "doc_id": shard.doc_ids[rows[first]],
+            "doc_id": doc_ids,
             "start": starts[first] - shard.offsets[rows[first]],
-            "home": homes[first],
+            "home": hash_rows([homes[first], part]).view(np.int64),
+            "parts": parts,
             "piece": pa.array([content[start:end].tobytes() for start, end in bounds], pa.binary()),
         }
     )

@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from motorledger.llm import repeats
+from motorledger.llm.batches import map_groups
 from motorledger.llm.queries import repeated_passages
 from motorledger.llm.repeats import remove_repeats
 from tests.comparing import rows_of
@@ -57,5 +59,18 @@ def test_other_lengths_on_two_letters(spark, length):
     assert by_id(remove_repeats(table(spark, rows), length, home_runs=64)) == directly(rows, length)
 
 
+def test_a_line_of_every_document_is_sorted_in_small_parts(spark, monkeypatch):
+    largest = []
+
+    def measuring(pieces, keys, *rest):
+        largest.append(pieces.groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return map_groups(pieces, keys, *rest)
+
+    monkeypatch.setattr(repeats, "map_groups", measuring)
+    rows = [(n, f"{prose(n, 3)} {prose(-1, 20)} {prose(n + 1, 3)}") for n in range(3000)]
+    assert by_id(remove_repeats(table(spark, rows), home_runs=1024)) == directly(rows, 50)
+    assert max(largest) < 300
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
