@@ -1,158 +1,158 @@
 """Settle the nodes of a similarity join that MinHash tokens cannot split, without losing a link.
 
-Such a *crowd* is mostly near copies of one text, or pages that share a template. Its members first
-meet its most central one, the *pivot*, in slices. Those that this does not connect with the pivot
-are *loose*, and may still link with any other member. A few of them simply meet the whole crowd.
-
-Many loose members are first thinned out, after Xiao, Wang, Lin and Yu, "Efficient similarity joins
-for near duplicate detection" (WWW 2008). Two sets share nothing rarer than their rarest common
-shingle, so its rank in each bounds their intersection. Members therefore only meet under shingles
-that leave room for a link, and a template alone brings none together that it does not link.
+Such a *crowd* is mostly near copies of a few texts, or pages that share a template. Every crowd
+goes through the same steps, whatever its size:
+
+1. Its members meet its most central one, the *pivot*, in slices. The links found so far divide it
+   into *groups*. A crowd that is one group is done; members outside its largest group are *loose*.
+2. It is branched by the rarest shingles of the loose members, after Xiao, Wang, Lin and Yu,
+   "Efficient similarity joins for near duplicate detection" (WWW 2008). Two sets share nothing
+   rarer than their rarest common shingle, so its rank bounds their intersection, and members meet
+   only under shingles that leave room for a link. Unlike a MinHash token, this parts no linked
+   pair.
+3. Small branches are compared exhaustively. Large ones get new pivots from their loose members.
+
+That is repeated as long as it halves the groups. Those that are left meet each other in tiles.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorledger.llm.batches import map_texts
 from motorledger.llm.shingles import hashed_sets
 from motorledger.llm.storage import stored, stored_briefly
-from motorledger.operators.joins import lookup
+from motorledger.llm.tiles import cut_into_tiles
+from motorledger.operators.components import with_component
+from motorledger.operators.skew import balanced_lookup
 
-_MEMBER = ["pivot", "doc_id", "weight", "loose"]
-# Up to this many slices of loose members, a copy of the crowd for each costs less than thinning.
-_FEW_SLICES = 4
-# Every member has the template's shingles, so each shingle is counted and joined in so many parts.
-_SALTS = 1024
+MEMBER = ["pivot", "doc_id", "weight"]
 
 
-def merge_into_crowds(dense: DataFrame, leaf_size: int) -> DataFrame:
+class Branches(NamedTuple):
+    """Both ends of each link between two groups are in one leaf, or both are staying.
+
+    Attributes:
+        leaves: The ``node`` and ``doc_id`` of the small branches.
+        dense: The ``node``, ``doc_id`` and ``weight`` of the loose members of the large ones.
+        staying: All members of the large ones, under their crowd.
+    """
+
+    leaves: DataFrame
+    dense: DataFrame
+    staying: DataFrame
+
+
+def merge_into_crowds(dense: DataFrame) -> DataFrame:
     """Merge the large nodes that have the same ``pivot``: their member that is in the most of them.
 
     Every tree has such a node, and the text that stays in it most often is the one nearest to all.
     """
     staying = F.count("*").over(Window.partitionBy("doc_id"))
     pivot = F.min_by("doc_id", F.struct(-F.col("staying"), "doc_id")).alias("pivot")
-    pivots = dense.withColumn("staying", staying).groupBy("node").agg(pivot)
-    crowds = lookup(dense, pivots, "node").select("pivot", "doc_id", "weight").distinct()
-    return lookup(crowds, _slice_counts(crowds, leaf_size, "slices"), "pivot")
+    pivots = stored(dense.withColumn("staying", staying).groupBy("node").agg(pivot))
+    return stored(_spread_join(dense, pivots, "node").select(*MEMBER).distinct())
 
 
-def pivot_cells(crowds: DataFrame) -> DataFrame:
+def pivot_cells(crowds: DataFrame, leaf_size: int) -> DataFrame:
     """Cut each crowd into cells that all hold its pivot, which links most of it in linear time."""
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    own = F.when(is_pivot, _all_slices("slices")).otherwise(F.array(_slice("slices")))
-    sliced = crowds.withColumn("slice", F.explode(own))
+    counts = crowds.groupBy("pivot").agg(F.ceil(F.sum("weight") / leaf_size).alias("slices"))
+    every = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("slices") - 1))
+    own = every.otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("slices"))))
+    sliced = _spread_join(crowds, counts, "pivot").withColumn("slice", F.explode(own))
     return sliced.select(F.xxhash64("pivot", "slice").alias("cell"), "doc_id", "pivot")
 
 
-def loose_members(crowds: DataFrame, links: DataFrame) -> DataFrame:
-    """The members that no link joins with their pivot."""
-    others = crowds.where(F.col("doc_id") != F.col("pivot"))
-    return others.join(links.toDF("doc_id", "pivot"), ["doc_id", "pivot"], "left_anti")
-
+def divided_crowds(members: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the crowds that the links leave in several groups, and the number of those.
 
-def thin_out(
-    crowds: DataFrame,
-    loose: DataFrame,
-    texts: DataFrame,
-    shingle_words: int,
-    threshold: Fraction,
-    leaf_size: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Branch the crowds that have many loose members by their rare shingles.
-
-    Returns:
-        The ``node`` and ``doc_id`` of some small leaves, and the members that stay in their crowd.
-        Both ends of each link of a loose member are in one leaf, or both stay.
+    Each gets its ``group``, the ``group_weight``, and whether it is ``loose``.
+    """
+    own_links = links.join(members.select(F.col("doc_id").alias("node")), "node", "left_semi")
+    grouped = stored(with_component(members.select(*MEMBER), "doc_id", own_links, "group"))
+    groups = grouped.groupBy("pivot", "group").agg(F.sum("weight").alias("group_weight"))
+    largest = F.max(F.struct("group_weight", "group"))["group"].alias("largest")
+    crowds = groups.groupBy("pivot").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    loose = (F.col("group") != F.col("largest")).alias("loose")
+    groups = stored(_spread_join(groups, crowds, "pivot").select(*groups.columns, loose))
+    return _spread_join(grouped, groups, "pivot", "group"), groups.count()
+
+
+def branch_by_rare_shingles(
+    members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, leaf_size: int
+) -> Branches:
+    """Put loose members in the node of every shingle that may be the rarest one of a new link.
+
+    The other members join the nodes whose shingle they have. Their shingles are reduced inside the
+    tasks, so a large group of near copies costs a scan, but hardly any shuffle.
     """
-    flags = loose.select("pivot", "doc_id", F.lit(True).alias("loose"))
-    members = lookup(crowds, flags, ["pivot", "doc_id"]).fillna({"loose": False})
-    members = lookup(members, _slice_counts(loose, leaf_size, "loose_slices"), "pivot", "inner")
-    members, has_few = stored(members), F.col("loose_slices") <= _FEW_SLICES
-    few, many = (members.where(which).select(*_MEMBER) for which in (has_few, ~has_few))
-    if many.isEmpty():
-        return many.select(F.col("pivot").alias("node"), "doc_id").limit(0), few
-
-    filled = many.hint("shuffle_hash").join(texts, "doc_id")
-    nodes = _rare_shingle_nodes(filled, shingle_words, threshold)
-    sizes = nodes.groupBy("node").agg(
-        (F.sum("weight") <= leaf_size).alias("is_leaf"), F.bool_or("loose").alias("has_loose")
-    )
-    sized = lookup(nodes, sizes.where("has_loose"), "node", "inner")
-    staying = sized.where(~F.col("is_leaf")).select(*_MEMBER).distinct()
-    return sized.where("is_leaf").select("node", "doc_id"), stored(few.union(staying))
-
-
-def tile_cells(members: DataFrame, leaf_size: int) -> DataFrame:
-    """Cells in which each ``loose`` member meets all given members of its crowd."""
-    loose = members.where("loose")
-    counts = _slice_counts(loose, leaf_size, "rows")
-    counts = counts.join(_slice_counts(members, leaf_size, "columns"), "pivot")
-    rows = lookup(loose, counts, "pivot", "inner").select(
-        "doc_id", "pivot", _slice("rows"), F.explode(_all_slices("columns"))
-    )
-    columns = lookup(members, counts, "pivot", "inner").select(
-        "doc_id", "pivot", F.explode(_all_slices("rows")), _slice("columns")
-    )
-    tiles = rows.union(columns).toDF("doc_id", "pivot", "row", "column")
-    return tiles.select(F.xxhash64("pivot", "row", "column").alias("cell"), "doc_id", "pivot")
-
-
-def _rare_shingle_nodes(members: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Put each member in the ``node`` of every shingle that may be the rarest one of its links."""
 
-    def hash_lists(texts: pa.Array) -> pa.Array:
-        hashes = [shingles.view("i8") for shingles in hashed_sets(texts, shingle_words)]
+    def hash_lists(some: pa.Array) -> pa.Array:
+        hashes = [shingles.view("i8") for shingles in hashed_sets(some, shingle_words)]
         return pa.array(hashes, pa.list_(pa.int64()))
 
     shingles = map_texts(F.col("text"), hash_lists, "array<long>").alias("shingles")
-    hashed = members.select(*_MEMBER, F.xxhash64("text").alias("version"), shingles)
-    # At a threshold a / b, two sets link if (a + b) * shared >= a * (one size + the other size).
-    a, b = threshold.as_integer_ratio()
-    needs, shared = a * F.col("size"), F.col("most_shared")
-    spare = (a + b) * shared - needs
-    with (
-        stored_briefly(hashed) as sets,
-        stored_briefly(_shared_shingles(sets).where(b * shared >= needs)) as rare,
-    ):
-        extremes = F.min(needs).alias("least_needs"), F.max(spare).alias("most_spare")
-        offered = lookup(rare, rare.groupBy("node").agg(*extremes), "node")
-        able = offered.where((spare >= F.col("least_needs")) & (needs <= F.col("most_spare")))
-        return stored(able.select("node", *_MEMBER))
-
-
-def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """One row for each shingle of a set that another set of its crowd also has.
-
-    It has the set's ``size``, and ``most_shared``: how many of the set's shingles are no rarer.
-    """
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    held = sized.withColumn("shingle", F.explode("shingles")).select(
-        *_MEMBER,
-        "version",
-        "size",
-        F.xxhash64("pivot", "shingle").alias("node"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).alias("salt"),
+    filled = members.hint("shuffle_hash").join(texts, "doc_id")
+    hashed = filled.select(*MEMBER, "group", "loose", F.xxhash64("text").alias("version"), shingles)
+    with stored_briefly(hashed) as sets:
+        sized = sets.withColumn("size", F.size("shingles").cast("long"))
+        held = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        held = held.withColumn("node", F.xxhash64("pivot", "shingle")).drop("shingle")
+        opened = _opened_nodes(held, threshold)
+        firm_weight = F.max("firm_weight")
+        nodes = opened.groupBy("node").agg(
+            (firm_weight + F.sum("weight") <= leaf_size).alias("is_leaf"),
+            ((firm_weight > 0) | (F.min("group") != F.max("group"))).alias("is_mixed"),
+        )
+        nodes = stored(nodes.where("is_mixed"))
+        firm = held.where("NOT loose").select("node", *MEMBER)
+        placed = opened.select(*firm.columns).union(firm)
+        leaf = F.when(F.col("is_leaf"), F.col("node")).alias("node")
+        placed = stored(_spread_join(placed, nodes, "node").select(leaf, *MEMBER).distinct())
+    return Branches(
+        placed.dropna(subset="node").select("node", "doc_id"),
+        _spread_join(opened, nodes.where("NOT is_leaf"), "node").select("node", "doc_id", "weight"),
+        placed.where(F.isnull("node")).select(*MEMBER),
     )
-    holders = F.sum("count").over(Window.partitionBy("node")).alias("holders")
-    counts = held.groupBy("node", "salt").count().select("node", "salt", holders)
-    shared = held.join(counts.where("holders > 1").hint("merge"), ["node", "salt"])
-    in_set = Window.partitionBy("pivot", "doc_id", "version").orderBy(F.desc("holders"), "node")
-    return shared.withColumn("most_shared", F.dense_rank().over(in_set).cast("long"))
-
 
-def _slice_counts(members: DataFrame, leaf_size: int, name: str) -> DataFrame:
-    return members.groupBy("pivot").agg(F.ceil(F.sum("weight") / leaf_size).alias(name))
 
+def tile_cells(members: DataFrame, leaf_size: int) -> DataFrame:
+    """Cells in which each two groups of a crowd meet. A large group never meets itself."""
+    is_large = F.col("group_weight") > leaf_size
+    block = F.xxhash64("pivot", F.when(is_large, F.col("group")))
+    members = members.withColumns({"block": block, "is_pool": ~is_large})
+    blocks = members.select("pivot", "block", "is_pool").distinct()
+    pairs = blocks.join(blocks.select("pivot", F.col("block").alias("other")), "pivot")
+    tiles = cut_into_tiles(members, pairs.where("is_pool OR block != other"), "doc_id", leaf_size)
+    return tiles.select("tile", "doc_id", F.lit(None).cast("long")).toDF("cell", "doc_id", "pivot")
 
-def _slice(slices: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(slices))
 
+def _opened_nodes(held: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles of loose members that, with all that are no rarer, suffice for a new link.
 
-def _all_slices(slices: str) -> Column:
-    return F.sequence(F.lit(0), F.col(slices) - 1)
+    Only shingles that several groups have count. ``firm_weight`` is that of their other holders.
+    """
+    facts = held.groupBy("node").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("least_size"),
+        F.sum(F.when(F.col("loose"), 0).otherwise(F.col("weight"))).alias("firm_weight"),
+        (F.min("group") != F.max("group")).alias("is_shared"),
+    )
+    with stored_briefly(facts.where("is_shared")) as shared:
+        in_set = Window.partitionBy("pivot", "doc_id", "version").orderBy(F.desc("holders"), "node")
+        ranked = _spread_join(held.where("loose"), shared, "node")
+        ranked = ranked.withColumn("most_shared", F.dense_rank().over(in_set).cast("long"))
+        # At a threshold a / b, two sets link if (a + b) * shared >= a * (the sum of their sizes).
+        a, b = threshold.as_integer_ratio()
+        sizes = F.col("size") + F.greatest("least_size", "most_shared")
+        able = ranked.where((a + b) * F.col("most_shared") >= a * sizes)
+        return stored(able.select("node", *MEMBER, "group", "firm_weight"))
+
+
+def _spread_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    return balanced_lookup(rows, table, keys, "inner", spread_by="doc_id")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
 from itertools import count, pairwise
@@ -27,10 +28,10 @@ from pyspark.sql import functions as F
 from motorledger.llm.arrays import least_reachable, scramble
 from motorledger.llm.batches import group_offsets, long_batch, map_groups, text_chunks
 from motorledger.llm.crowds import (
-    loose_members,
+    branch_by_rare_shingles,
+    divided_crowds,
     merge_into_crowds,
     pivot_cells,
-    thin_out,
     tile_cells,
 )
 from motorledger.llm.shingles import (
@@ -66,7 +67,8 @@ def near_duplicates(
     Words are separated by ASCII white space, with A to Z lower-cased. A text with too few words is
     one shingle. A text that is null or has no words has an empty set and links with nothing. Rows
     that repeat an id give one row, with the largest set size and the least group of their texts.
-    Rows without an id are left out. The table may be empty; other columns are ignored.
+    Rows without an id are left out. A long text is read whole, at a linear cost, and fills more of
+    its cells. The table may be empty; other columns are ignored.
 
     Args:
         documents: Rows of ``doc_id`` and ``text``.
@@ -91,24 +93,12 @@ def near_duplicates(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sketch_texts(chunk, shingle_words, seed) for chunk in text_chunks(batches))
 
-    confirm = partial(_links, shingle_words=shingle_words, threshold=ratio)
     with (
         stored_briefly(texts.mapInArrow(sketch, SKETCHES)) as sketches,
         stored_briefly(_distinct_sets(sketches)) as sets,
     ):
-        leaves, dense = _grow_trees(sets, trees, leaf_size)
-        crowds = stored(merge_into_crowds(dense, leaf_size))
-        cells = _leaf_cells(leaves, least_agreement).union(pivot_cells(crowds))
-        with stored_briefly(_with_texts(cells, texts)) as filled:
-            links = stored(map_groups(filled, ["cell"], confirm, _LINKS))
-            loose = stored(loose_members(crowds, links))
-            if not loose.isEmpty():
-                crowd_texts = filled.dropna(subset="pivot").select(*texts.columns).distinct()
-                leaves, rest = thin_out(crowds, loose, crowd_texts, shingle_words, ratio, leaf_size)
-                leaves = leaves.join(sets.select("doc_id", "sketch"), "doc_id")
-                cells = _leaf_cells(leaves, least_agreement).union(tile_cells(rest, leaf_size))
-                refilled = _with_texts(cells, crowd_texts)
-                links = links.union(stored(map_groups(refilled, ["cell"], confirm, _LINKS)))
+        search = _Search(sets, shingle_words, ratio, least_agreement, leaf_size)
+        links = search.links(*_grow_trees(sets, trees, leaf_size), texts)
         groups = with_component(sets.select("digest", "doc_id"), "doc_id", links, "group")
         return stored(_per_document(sketches, groups.drop("doc_id")))
 
@@ -127,6 +117,51 @@ def search_effort(threshold: float, recall: float) -> tuple[int, int]:
     return next(trees for trees in count(1) if chance @ parted**trees <= 1 - recall), least
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Finds the links within the nodes of the trees."""
+
+    sets: DataFrame
+    shingle_words: int
+    threshold: Fraction
+    least_agreement: int
+    leaf_size: int
+
+    def links(self, leaves: DataFrame, dense: DataFrame, texts: DataFrame) -> DataFrame:
+        """Enough links to connect all that the small and the large nodes do."""
+        crowds = merge_into_crowds(dense)
+        with stored_briefly(_with_texts(self._cells(leaves, crowds), texts)) as filled:
+            links = self._confirm(filled)
+            if crowds.isEmpty():
+                return links
+            own_texts = filled.dropna(subset="pivot").select(*texts.columns).distinct()
+            with stored_briefly(own_texts) as crowd_texts:
+                return self._settle(crowds, links, crowd_texts)
+
+    def _settle(self, members: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+        before = math.inf
+        while not members.isEmpty():
+            members, groups = divided_crowds(members, links)
+            if not groups:
+                break
+            if 2 * groups > before:
+                tiles = _with_texts(tile_cells(members, self.leaf_size), texts)
+                return links.union(self._confirm(tiles))
+            settings = self.shingle_words, self.threshold, self.leaf_size
+            leaves, dense, members = branch_by_rare_shingles(members, texts, *settings)
+            leaves = leaves.join(self.sets.select("doc_id", "sketch"), "doc_id")
+            cells = self._cells(leaves, merge_into_crowds(dense))
+            links, before = links.union(self._confirm(_with_texts(cells, texts))), groups
+        return links
+
+    def _cells(self, leaves: DataFrame, crowds: DataFrame) -> DataFrame:
+        return _leaf_cells(leaves, self.least_agreement).union(pivot_cells(crowds, self.leaf_size))
+
+    def _confirm(self, filled: DataFrame) -> DataFrame:
+        compare = partial(_links, shingle_words=self.shingle_words, threshold=self.threshold)
+        return stored(map_groups(filled, ["cell"], compare, _LINKS))
+
+
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """Each set that is not empty once, under its least id, however many copies it has."""
     weight = 1 + F.floor(F.first("n_shingles") / _SHINGLES_PER_WEIGHT)
