@@ -3,49 +3,36 @@
 Such a *crowd* is mostly near copies of a few texts, or pages that share a template. Every crowd
 goes through the same steps, whatever its size:
 
-1. Its members meet its most central one, the *pivot*, in slices. The links found so far divide it
-   into *groups*. A crowd that is one group is done; members outside its largest group are *loose*.
-2. It is branched by the rarest shingles of the loose members, after Xiao, Wang, Lin and Yu,
+1. Its members meet its most central one, the *pivot*, in slices. Every member has a *group*, named
+   by a document that it is known to be connected with. It is *loose* unless that is the pivot.
+2. One slice of the loose members, the *scouts*, meets every slice of the crowd. That settles the
+   scouts, and gathers the other large sets of near copies into groups around theirs.
+3. The rest is branched by the rarest shingles of the loose members, after Xiao, Wang, Lin and Yu,
    "Efficient similarity joins for near duplicate detection" (WWW 2008). Two sets share nothing
-   rarer than their rarest common shingle, so its rank bounds their intersection, and members meet
-   only under shingles that leave room for a link. Unlike a MinHash token, this parts no linked
-   pair.
-3. Small branches are compared exhaustively. Large ones get new pivots from their loose members.
+   rarer than their rarest common shingle, so its rank bounds their intersection, and groups meet
+   only under shingles that leave room for a link. Unlike a MinHash token, this parts no link.
+4. Small branches are compared exhaustively. Large ones are crowds again.
 
-That is repeated as long as it halves the groups. Those that are left meet each other in tiles.
+The last three steps are repeated as long as they halve the pairs that are left. Then those of
+different groups are compared in tiles.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorledger.llm.batches import map_texts
 from motorledger.llm.shingles import hashed_sets
 from motorledger.llm.storage import stored, stored_briefly
 from motorledger.llm.tiles import cut_into_tiles
-from motorledger.operators.components import with_component
 from motorledger.operators.skew import balanced_lookup
 
-MEMBER = ["pivot", "doc_id", "weight"]
-
-
-class Branches(NamedTuple):
-    """Both ends of each link between two groups are in one leaf, or both are staying.
-
-    Attributes:
-        leaves: The ``node`` and ``doc_id`` of the small branches.
-        dense: The ``node``, ``doc_id`` and ``weight`` of the loose members of the large ones.
-        staying: All members of the large ones, under their crowd.
-    """
-
-    leaves: DataFrame
-    dense: DataFrame
-    staying: DataFrame
+MEMBER = ["pivot", "doc_id", "weight", "group"]
+LOOSE = "`group` != pivot"
 
 
 def merge_into_crowds(dense: DataFrame) -> DataFrame:
@@ -56,40 +43,54 @@ def merge_into_crowds(dense: DataFrame) -> DataFrame:
     staying = F.count("*").over(Window.partitionBy("doc_id"))
     pivot = F.min_by("doc_id", F.struct(-F.col("staying"), "doc_id")).alias("pivot")
     pivots = stored(dense.withColumn("staying", staying).groupBy("node").agg(pivot))
-    return stored(_spread_join(dense, pivots, "node").select(*MEMBER).distinct())
+    members = _spread_join(dense, pivots, "node").select("pivot", "doc_id", "weight")
+    return stored(members.distinct())
 
 
 def pivot_cells(crowds: DataFrame, leaf_size: int) -> DataFrame:
     """Cut each crowd into cells that all hold its pivot, which links most of it in linear time."""
     counts = crowds.groupBy("pivot").agg(F.ceil(F.sum("weight") / leaf_size).alias("slices"))
-    every = F.when(F.col("doc_id") == F.col("pivot"), F.sequence(F.lit(0), F.col("slices") - 1))
-    own = every.otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("slices"))))
-    sliced = _spread_join(crowds, counts, "pivot").withColumn("slice", F.explode(own))
-    return sliced.select(F.xxhash64("pivot", "slice").alias("cell"), "doc_id", "pivot")
+    cells = _in_slices(_spread_join(crowds, counts, "pivot"), F.col("doc_id") == F.col("pivot"))
+    return cells.select("cell", "doc_id", "pivot")
 
 
-def divided_crowds(members: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
-    """The members of the crowds that the links leave in several groups, and the number of those.
+def with_groups(crowds: DataFrame, links: DataFrame) -> DataFrame:
+    """Put the members that link with their pivot in its ``group``, and the others in their own."""
+    direct = links.toDF("doc_id", "pivot")
+    firm, loose = (crowds.join(direct, direct.columns, how) for how in ("left_semi", "left_anti"))
+    grouped = firm.withColumn("group", F.col("pivot"))
+    return stored(grouped.union(loose.withColumn("group", F.col("doc_id"))))
 
-    Each gets its ``group``, the ``group_weight``, and whether it is ``loose``.
-    """
-    own_links = links.join(members.select(F.col("doc_id").alias("node")), "node", "left_semi")
-    grouped = stored(with_component(members.select(*MEMBER), "doc_id", own_links, "group"))
-    groups = grouped.groupBy("pivot", "group").agg(F.sum("weight").alias("group_weight"))
-    largest = F.max(F.struct("group_weight", "group"))["group"].alias("largest")
-    crowds = groups.groupBy("pivot").agg(largest, F.count("*").alias("groups")).where("groups > 1")
-    loose = (F.col("group") != F.col("largest")).alias("loose")
-    groups = stored(_spread_join(groups, crowds, "pivot").select(*groups.columns, loose))
-    return _spread_join(grouped, groups, "pivot", "group"), groups.count()
+
+def open_crowds(members: DataFrame, leaf_size: int) -> tuple[DataFrame, int]:
+    """The ``slices`` and ``loose_slices`` of the crowds with loose members, and their pairs."""
+    counts = members.groupBy("pivot").agg(
+        F.ceil(F.sum("weight") / leaf_size).alias("slices"),
+        F.ceil(F.sum(F.when(F.expr(LOOSE), F.col("weight"))) / leaf_size).alias("loose_slices"),
+    )
+    counts = stored(counts.dropna())
+    return counts, counts.agg(F.sum(F.col("slices") * F.col("loose_slices"))).first()[0] or 0
+
+
+def scout_cells(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """Cut the open crowds into cells, all of which hold every ``scout``."""
+    is_chosen = F.pmod(F.xxhash64("loose_slices", "doc_id"), F.col("loose_slices")) == 0
+    marked = _spread_join(members, counts, "pivot").withColumn("scout", F.expr(LOOSE) & is_chosen)
+    return _in_slices(marked, F.col("scout")).select("cell", *MEMBER, "scout")
 
 
 def branch_by_rare_shingles(
     members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, leaf_size: int
-) -> Branches:
+) -> tuple[DataFrame, DataFrame]:
     """Put loose members in the node of every shingle that may be the rarest one of a new link.
 
     The other members join the nodes whose shingle they have. Their shingles are reduced inside the
-    tasks, so a large group of near copies costs a scan, but hardly any shuffle.
+    tasks, so a large group of near copies costs a scan, but hardly any shuffle. A large node that
+    has such members stays in its crowd; any other goes to that of its least group.
+
+    Returns:
+        The ``node`` and ``doc_id`` of the small nodes, and the members of the crowds. Both ends of
+        each link between two groups are together in one of them.
     """
 
     def hash_lists(some: pa.Array) -> pa.Array:
@@ -97,41 +98,51 @@ def branch_by_rare_shingles(
         return pa.array(hashes, pa.list_(pa.int64()))
 
     shingles = map_texts(F.col("text"), hash_lists, "array<long>").alias("shingles")
-    filled = members.hint("shuffle_hash").join(texts, "doc_id")
-    hashed = filled.select(*MEMBER, "group", "loose", F.xxhash64("text").alias("version"), shingles)
+    hashed = members.join(texts, "doc_id").select(
+        *MEMBER, F.expr(LOOSE).alias("loose"), F.xxhash64("text").alias("version"), shingles
+    )
     with stored_briefly(hashed) as sets:
         sized = sets.withColumn("size", F.size("shingles").cast("long"))
         held = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
         held = held.withColumn("node", F.xxhash64("pivot", "shingle")).drop("shingle")
-        opened = _opened_nodes(held, threshold)
-        firm_weight = F.max("firm_weight")
+        opened, firm_weight = _opened_nodes(held, threshold), F.max("firm_weight")
         nodes = opened.groupBy("node").agg(
             (firm_weight + F.sum("weight") <= leaf_size).alias("is_leaf"),
             ((firm_weight > 0) | (F.min("group") != F.max("group"))).alias("is_mixed"),
+            F.when(firm_weight > 0, F.min("pivot")).otherwise(F.min("group")).alias("crowd"),
         )
-        nodes = stored(nodes.where("is_mixed"))
         firm = held.where("NOT loose").select("node", *MEMBER)
-        placed = opened.select(*firm.columns).union(firm)
-        leaf = F.when(F.col("is_leaf"), F.col("node")).alias("node")
-        placed = stored(_spread_join(placed, nodes, "node").select(leaf, *MEMBER).distinct())
-    return Branches(
-        placed.dropna(subset="node").select("node", "doc_id"),
-        _spread_join(opened, nodes.where("NOT is_leaf"), "node").select("node", "doc_id", "weight"),
-        placed.where(F.isnull("node")).select(*MEMBER),
-    )
+        offered = opened.select(*firm.columns).union(firm)
+        placed = _spread_join(offered, stored(nodes.where("is_mixed")), "node").withColumns(
+            {"node": F.when(F.col("is_leaf"), F.col("node")), "pivot": F.col("crowd")}
+        )
+        placed = stored(placed.select("node", *MEMBER).distinct())
+    leaves = placed.dropna(subset="node").select("node", "doc_id")
+    return leaves, placed.where(F.isnull("node")).select(*MEMBER)
 
 
 def tile_cells(members: DataFrame, leaf_size: int) -> DataFrame:
     """Cells in which each two groups of a crowd meet. A large group never meets itself."""
-    is_large = F.col("group_weight") > leaf_size
-    block = F.xxhash64("pivot", F.when(is_large, F.col("group")))
-    members = members.withColumns({"block": block, "is_pool": ~is_large})
-    blocks = members.select("pivot", "block", "is_pool").distinct()
+    is_large = F.sum("weight") > leaf_size
+    block = F.xxhash64("pivot", F.when(is_large, F.col("group"))).alias("block")
+    sizes = F.sum("weight").alias("size"), (~is_large).alias("is_pool")
+    groups = stored(members.groupBy("pivot", "group").agg(block, *sizes))
+    slices = F.ceil(F.sum("size") / leaf_size).alias("slices")
+    blocks = stored(groups.groupBy("pivot", "block", "is_pool").agg(slices))
     pairs = blocks.join(blocks.select("pivot", F.col("block").alias("other")), "pivot")
-    tiles = cut_into_tiles(members, pairs.where("is_pool OR block != other"), "doc_id", leaf_size)
+    pairs = pairs.where("is_pool OR block != other").select("block", "other")
+    tiles = cut_into_tiles(_spread_join(members, groups, "pivot", "group"), blocks, pairs, "doc_id")
     return tiles.select("tile", "doc_id", F.lit(None).cast("long")).toDF("cell", "doc_id", "pivot")
 
 
+def _in_slices(members: DataFrame, visits_all: Column) -> DataFrame:
+    """Give each member the ``cell`` of one of its crowd's ``slices``, and visitors all of them."""
+    every = F.when(visits_all, F.sequence(F.lit(0), F.col("slices") - 1))
+    own = every.otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("slices"))))
+    sliced = members.withColumn("slice", F.explode(own))
+    return sliced.withColumn("cell", F.xxhash64("pivot", "slice"))
+
+
 def _opened_nodes(held: DataFrame, threshold: Fraction) -> DataFrame:
     """The shingles of loose members that, with all that are no rarer, suffice for a new link.
 
@@ -151,7 +162,7 @@ def _opened_nodes(held: DataFrame, threshold: Fraction) -> DataFrame:
         a, b = threshold.as_integer_ratio()
         sizes = F.col("size") + F.greatest("least_size", "most_shared")
         able = ranked.where((a + b) * F.col("most_shared") >= a * sizes)
-        return stored(able.select("node", *MEMBER, "group", "firm_weight"))
+        return stored(able.select("node", *MEMBER, "firm_weight"))
 
 
 def _spread_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

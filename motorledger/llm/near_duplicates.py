@@ -13,7 +13,7 @@ links are confirmed on the full sets. A cell returns one link per document, neve
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -26,13 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import least_reachable, scramble
-from motorledger.llm.batches import group_offsets, long_batch, map_groups, text_chunks
+from motorledger.llm.batches import group_offsets, map_groups, text_chunks
 from motorledger.llm.crowds import (
+    LOOSE,
+    MEMBER,
     branch_by_rare_shingles,
-    divided_crowds,
     merge_into_crowds,
+    open_crowds,
     pivot_cells,
+    scout_cells,
     tile_cells,
+    with_groups,
 )
 from motorledger.llm.shingles import (
     SKETCHES,
@@ -52,6 +56,7 @@ _FIRST_DEPTH, _LAST_DEPTH = 4, 6
 # A document counts once in a node's size, and once more for each so many shingles.
 _SHINGLES_PER_WEIGHT = 2048
 _LINKS = "node long, other long"
+_REGROUPED = "pivot long, doc_id long, weight long, scout boolean, group long"
 
 
 def near_duplicates(
@@ -130,36 +135,41 @@ class _Search:
     def links(self, leaves: DataFrame, dense: DataFrame, texts: DataFrame) -> DataFrame:
         """Enough links to connect all that the small and the large nodes do."""
         crowds = merge_into_crowds(dense)
-        with stored_briefly(_with_texts(self._cells(leaves, crowds), texts)) as filled:
-            links = self._confirm(filled)
+        cells = _leaf_cells(leaves, self.least_agreement).union(pivot_cells(crowds, self.leaf_size))
+        # The cells grow with the corpus, so they are never broadcast; hashing them sorts no text.
+        with stored_briefly(cells.hint("shuffle_hash").join(texts, "doc_id")) as filled:
+            links = self._compare(filled, _links, _LINKS)
             if crowds.isEmpty():
                 return links
             own_texts = filled.dropna(subset="pivot").select(*texts.columns).distinct()
             with stored_briefly(own_texts) as crowd_texts:
-                return self._settle(crowds, links, crowd_texts)
-
-    def _settle(self, members: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-        before = math.inf
-        while not members.isEmpty():
-            members, groups = divided_crowds(members, links)
-            if not groups:
+                return reduce(DataFrame.union, self._settle(crowds, links, crowd_texts), links)
+
+    def _settle(self, crowds: DataFrame, links: DataFrame, texts: DataFrame) -> Iterator[DataFrame]:
+        """The further links of the members that ``links`` do not connect with their pivot."""
+        members, branches, before = with_groups(crowds, links), [], math.inf
+        while True:
+            counts, pairs = open_crowds(members, self.leaf_size)
+            if not 0 < 2 * pairs <= before:
+                break
+            cells, before = scout_cells(members, counts), pairs
+            met = self._compare(cells.join(texts, "doc_id"), _regroup, _REGROUPED)
+            yield met.select("doc_id", "group").where("doc_id != group")
+            members = met.where("NOT scout").select(*MEMBER)
+            if members.where(LOOSE).isEmpty():
+                pairs = 0
                 break
-            if 2 * groups > before:
-                tiles = _with_texts(tile_cells(members, self.leaf_size), texts)
-                return links.union(self._confirm(tiles))
             settings = self.shingle_words, self.threshold, self.leaf_size
-            leaves, dense, members = branch_by_rare_shingles(members, texts, *settings)
-            leaves = leaves.join(self.sets.select("doc_id", "sketch"), "doc_id")
-            cells = self._cells(leaves, merge_into_crowds(dense))
-            links, before = links.union(self._confirm(_with_texts(cells, texts))), groups
-        return links
-
-    def _cells(self, leaves: DataFrame, crowds: DataFrame) -> DataFrame:
-        return _leaf_cells(leaves, self.least_agreement).union(pivot_cells(crowds, self.leaf_size))
+            leaves, members = branch_by_rare_shingles(members, texts, *settings)
+            branches.append(leaves.join(self.sets.select("doc_id", "sketch"), "doc_id"))
+        if branches:
+            cells = _leaf_cells(reduce(DataFrame.union, branches), self.least_agreement)
+            cells = cells.union(tile_cells(members, self.leaf_size)) if pairs else cells
+            yield self._compare(cells.join(texts, "doc_id"), _links, _LINKS)
 
-    def _confirm(self, filled: DataFrame) -> DataFrame:
-        compare = partial(_links, shingle_words=self.shingle_words, threshold=self.threshold)
-        return stored(map_groups(filled, ["cell"], compare, _LINKS))
+    def _compare(self, filled: DataFrame, function: Callable, schema: str) -> DataFrame:
+        compare = partial(function, shingle_words=self.shingle_words, threshold=self.threshold)
+        return stored(map_groups(filled, ["cell"], compare, schema))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -223,19 +233,27 @@ def _leaf_cells(leaves: DataFrame, least_agreement: int) -> DataFrame:
     return cells.withColumn("pivot", F.lit(None).cast("long"))
 
 
-def _with_texts(cells: DataFrame, texts: DataFrame) -> DataFrame:
-    # The cells grow with the corpus, so they are never broadcast; hashing them sorts no text.
-    return cells.hint("shuffle_hash").join(texts, "doc_id")
-
-
 def _links(cells: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> pa.RecordBatch:
     """Link each document with the pivot, or else the least id, that links in its cell reach."""
     cells = cells.append_column("follows", pc.not_equal(cells["doc_id"], cells["pivot"]))
     cells = cells.sort_by([(name, "ascending") for name in ("cell", "follows", "doc_id")])
-    doc_ids, sets = cells["doc_id"].to_numpy(), exact_sets(cells["text"], shingle_words)
-    links = []
-    for start, end in pairwise(group_offsets(cells, ["cell"]).tolist()):
-        ids = doc_ids[start:end]
-        first = ids[least_reachable(similar_sets(sets[start:end], threshold))]
-        links.append((ids[ids != first], first[ids != first]))
-    return long_batch(["node", "other"], links)
+    ids = cells["doc_id"].to_numpy()
+    first = ids[_first_reached(cells, shingle_words, threshold)]
+    return pa.record_batch({"node": ids, "other": first}).filter(ids != first)
+
+
+def _regroup(cells: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> pa.RecordBatch:
+    """Give each member the best group that it reaches in its cell: the pivot's, or a scout's."""
+    cells = cells.append_column("loose", pc.not_equal(cells["group"], cells["pivot"]))
+    cells = cells.append_column("stays", pc.invert(cells["scout"]))
+    cells = cells.sort_by([(name, "ascending") for name in ("cell", "loose", "stays", "group")])
+    groups = cells["group"].take(_first_reached(cells, shingle_words, threshold))
+    return cells.select(["pivot", "doc_id", "weight", "scout"]).append_column("group", groups)
+
+
+def _first_reached(cells: pa.RecordBatch, shingle_words: int, threshold: Fraction) -> np.ndarray:
+    """For each row, the first one of its cell that links between the full sets connect it with."""
+    sets = exact_sets(cells["text"], shingle_words)
+    bounds = pairwise(group_offsets(cells, ["cell"]).tolist())
+    firsts = [at + least_reachable(similar_sets(sets[at:end], threshold)) for at, end in bounds]
+    return np.concatenate(firsts)

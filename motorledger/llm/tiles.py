@@ -9,28 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorledger.llm.groups import with_totals
 from motorledger.llm.storage import stored
+from motorledger.operators.skew import balanced_lookup
 
 
-def cut_into_tiles(members: DataFrame, pairs: DataFrame, key: str, slice_weight: int) -> DataFrame:
+def cut_into_tiles(members: DataFrame, blocks: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
     """Cut blocks into slices, and let each two slices of a pair of blocks meet in one ``tile``.
 
     Args:
-        members: Stored rows of ``key``, ``block`` and ``weight``.
-        pairs: Rows of ``block`` and ``other``, in either order. A block may be paired with itself,
-            and each of its slices then also makes a tile alone.
+        members: Rows of ``key`` and ``block``.
+        blocks: Stored rows of ``block`` and the number of its ``slices``.
+        pairs: Rows of ``block`` and ``other``, in both orders. A block may be paired with itself.
         key: The column that names a member.
-        slice_weight: The expected weight of a slice, at most.
 
     Returns:
-        Rows of ``tile``, ``slice`` and ``key``.
+        Rows of ``tile``, ``key`` and ``side``: 1 and 2 for the two slices of a tile, or 0 where a
+        slice meets itself.
     """
-    sized = with_totals(members, ["block"], key, total=(F.sum, "weight"))
-    number = F.pmod(F.xxhash64(key), F.ceil(F.col("total") / slice_weight))
-    sliced = stored(sized.select(key, "block", F.xxhash64("block", number).alias("slice")))
-    slices = sliced.select("block", "slice").distinct()
-    met = pairs.join(slices, "block").join(slices.toDF("other", "partner"), "other")
-    both = F.sort_array(F.array("slice", "partner"))
-    tiles = met.select(F.xxhash64(both).alias("tile"), F.explode(both).alias("slice")).distinct()
-    return sliced.join(tiles, "slice").select("tile", "slice", key)
+    counts = blocks.select("block", "slices")
+    sized = balanced_lookup(members.select(key, "block"), counts, "block", "inner", spread_by=key)
+    own = F.xxhash64("block", F.pmod(F.xxhash64(key), F.col("slices")))
+
+    met = pairs.where("block <= other").join(counts, "block")
+    met = met.join(counts.toDF("other", "others"), "other")
+    for number, count in (("row", "slices"), ("column", "others")):
+        met = met.withColumn(number, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+    both = F.array_distinct(F.array(F.xxhash64("block", "row"), F.xxhash64("other", "column")))
+    tiles = met.where("block < other OR row <= column").select(
+        F.xxhash64(both).alias("tile"),
+        F.size(both).alias("sides"),
+        F.posexplode(both).alias("at", "slice"),
+    )
+    side = (F.col("sides") - 1 + F.col("at")).alias("side")
+    return sized.withColumn("slice", own).join(stored(tiles), "slice").select("tile", key, side)
