@@ -7,6 +7,9 @@ projections; the vectors themselves only travel to the leaves, where cosines are
 
 A pair is counted only in the first leaf that holds both its vectors. Leaves can therefore return a
 count and one link per vector, and no list of pairs is ever made.
+
+Where the median lies in a crowd of near copies, the node is split on both sides of the crowd
+instead. The crowd thus sheds the other vectors level by level, and ``vector_crowds`` settles it.
 """
 
 from __future__ import annotations
@@ -23,12 +26,14 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import least_reachable
 from motorledger.llm.batches import group_offsets, long_batch, map_groups
+from motorledger.llm.groups import one_row_per_id
 from motorledger.llm.storage import stored
+from motorledger.llm.vector_crowds import settle_crowds, unit_vectors
 from motorledger.operators.components import with_component
 from motorledger.operators.joins import lookup
+from motorledger.operators.scratch import scratch_scope, scratch_table
+from motorledger.operators.skew import balanced_lookup
 
-_NODE = ["family", "node"]
-_TILE = [*_NODE, "row_slice", "column_slice"]
 _FOUND = ["vec_id", "links", "other"]
 
 
@@ -60,49 +65,70 @@ def embedding_duplicates(
     """
     if not 0 < threshold < 1 or trees < 1 or leaf_size < 1:
         raise ValueError("threshold must be between 0 and 1, and trees and leaf_size positive")
-    point = F.struct("label", F.col("embedding").cast("array<double>").alias("embedding"))
-    rows = embeddings.select(F.col("vec_id").cast("long"), point.alias("point"))
-    rows = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.min("point").alias("point"))
-    rows = rows.withColumn("point", F.when(_can_link(F.col("point")), F.col("point")))
-
-    # Equal vectors go through the trees once, however many there are.
-    equal = rows.dropna().groupBy("point")
-    points = stored(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    family = F.xxhash64("point.label", F.size("point.embedding")).alias("family")
-    vectors = points.select("vec_id", "copies", family, "point.embedding")
-    tiles = _tiles(vectors, _grow_forest(vectors, threshold, trees, leaf_size, seed))
-    schema = ", ".join(f"{name} long" for name in _FOUND)
-    found = stored(map_groups(tiles, _TILE, lambda batch: _compare(batch, threshold), schema))
-
-    edges = found.where("vec_id != other").select(F.col("vec_id").alias("node"), "other")
-    totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    linked = with_component(lookup(points, totals, "vec_id"), "vec_id", edges, "component")
-    component = F.coalesce("component", "vec_id")
-    return lookup(rows, linked.drop("vec_id"), "point", salt_nulls_by="vec_id").select(
-        "vec_id",
-        (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+    result = scratch_table(embeddings.sparkSession)
+    with scratch_scope():
+        rows = _with_digests(embeddings)
+        # Equal vectors go through the trees once, however many there are.
+        shared = [F.first(name).alias(name) for name in ("family", "embedding")]
+        counted = F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
+        vectors = stored(rows.dropna(subset="digest").groupBy("digest").agg(*counted, *shared))
+        found = stored(_find_links(vectors.drop("digest"), threshold, trees, leaf_size, seed))
+
+        edges = found.where("vec_id != other").select(F.col("vec_id").alias("node"), "other")
+        totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
+        linked = lookup(vectors.select("digest", "vec_id", "copies"), totals, "vec_id")
+        linked = stored(with_component(linked, "vec_id", edges, "component").drop("vec_id"))
+        component = F.coalesce("component", "vec_id")
+        described = balanced_lookup(rows, linked, "digest", spread_by="vec_id").select(
+            "vec_id",
+            (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+            component.alias("component_id"),
+            (component == F.col("vec_id")).alias("kept"),
+        )
+        return stored(described, result)
+
+
+def _with_digests(embeddings: DataFrame) -> DataFrame:
+    """One row per id, with the ``family`` that it may link in, and a ``digest`` if it can."""
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    narrow = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", narrow)
+    finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
+    can_link = F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
+    digest = F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)))
+    return one_row_per_id(rows, "vec_id", F.struct("label", "embedding")).withColumns(
+        {"family": F.xxhash64("label", F.size("embedding")), "digest": F.when(can_link, digest)}
     )
 
 
-def _can_link(point: Column) -> Column:
-    finite = F.forall(point["embedding"], lambda x: F.abs(x) < math.inf)
-    return point["label"].isNotNull() & finite & F.exists(point["embedding"], lambda x: x != 0)
+def _find_links(
+    vectors: DataFrame, threshold: float, trees: int, leaf_size: int, seed: int
+) -> DataFrame:
+    """Rows of ``vec_id``, some of its ``links``, and an ``other`` vector that those reach."""
+    leaves, dense = _grow_forest(vectors, threshold, trees, leaf_size, seed)
+    paths = leaves.groupBy("vec_id").agg(F.sort_array(F.collect_list("node")).alias("leaves"))
+    if dense is None:
+        return _compare_tiles(_leaf_tiles(paths, vectors, F.lit(None).cast("long")), threshold)
+    crowds = settle_crowds(dense, vectors, threshold, leaf_size)
+    in_leaves = _leaf_tiles(lookup(paths, crowds.members, "vec_id"), vectors, F.col("crowd"))
+    in_crowds = crowds.tiles.join(vectors, "vec_id").withColumn("earlier", F.array())
+    tiles = in_leaves.union(in_crowds.select(*in_leaves.columns))
+    return _compare_tiles(tiles, threshold).union(crowds.proven)
 
 
 def _grow_forest(
     vectors: DataFrame, threshold: float, trees: int, leaf_size: int, seed: int
-) -> DataFrame:
-    """The members of all leaves, each with the number of ``slices`` that its leaf is compared in.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``node`` and ``vec_id`` of all leaves, and of the crowds if there are any.
 
-    A node is not split along a direction that would leave a child more than two thirds of it. That
-    keeps a cluster of linked vectors in one leaf, however large it is.
+    A split at the median leaves a child two thirds of its node at most. The trees are as deep as
+    that needs, so a node that is large at the last level has been cut around a crowd.
     """
     largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0] or 0
     levels = math.ceil(math.log(max(largest / leaf_size, 1), 1.5))
     # The projections of a pair at the threshold differ by about the distance between the two.
-    margin = math.sqrt(2 - 2 * threshold) / 3
+    distance = math.sqrt(2 - 2 * threshold)
+    margin = distance / 3
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,62 +136,60 @@ def _grow_forest(
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 directions = np.random.default_rng(seed).normal(size=(length, trees * (levels + 1)))
-                heights = (_unit_vectors(alike["embedding"]) @ directions).astype(np.float32)
+                heights = (unit_vectors(alike["embedding"]) @ directions).astype(np.float32)
                 offsets = np.arange(0, heights.size + 1, levels + 1, dtype=np.int32)
                 row, tree = np.divmod(np.arange(len(alike) * trees), trees)
-                roots = alike.select(["vec_id", "family"]).take(row)
+                ids, roots = alike["vec_id"].take(row), alike["family"].to_numpy()[row] ^ tree
                 by_level = pa.ListArray.from_arrays(offsets, heights.ravel())
-                yield roots.append_column("node", pa.array(tree)).append_column("heights", by_level)
+                yield pa.record_batch({"vec_id": ids, "node": roots, "heights": by_level})
 
-    nodes = vectors.mapInArrow(project, "vec_id long, family long, node long, heights array<float>")
-    height, size = F.col("heights")[0], F.col("size")
+    height, is_large = F.col("heights")[0], F.col("size") > leaf_size
     low, median, high = (F.col("thirds")[place] for place in range(3))
-    tight = F.least(median - low, high - median) <= margin
-    sides = enumerate([tight | (height <= median + margin), ~tight & (height >= median - margin)])
+    is_crowded = F.least(median - low, high - median) <= margin
+    offset, gap = height - median, F.when(is_crowded, 2 * distance).otherwise(0)
+    stays = is_crowded & (F.abs(offset) <= gap + margin)
+    sides = enumerate([offset <= margin - gap, offset >= gap - margin, stays])
     children = F.array(*(F.when(goes, F.xxhash64("node", F.lit(side))) for side, goes in sides))
-    slices = F.ceil(size / leaf_size).alias("slices")
 
-    leaves = []
+    nodes, leaves = vectors.mapInArrow(project, "vec_id long, node long, heights array<float>"), []
     for remaining in range(levels, -1, -1):
         thirds = F.percentile_approx(height, [1 / 3, 1 / 2, 2 / 3], 1000).alias("thirds")
-        splits = stored(nodes.groupBy(*_NODE).agg(F.count("*").alias("size"), thirds))
-        sized, is_leaf = nodes.join(splits, _NODE), (size <= leaf_size) | F.lit(remaining == 0)
-        leaves.append(sized.where(is_leaf).select("vec_id", "node", slices))
-        if splits.where(~is_leaf).isEmpty():
-            break
-        nodes = stored(
-            sized.where(~is_leaf).select(
-                "vec_id",
-                "family",
-                F.explode(F.array_compact(children)).alias("node"),
-                F.slice("heights", 2, remaining).alias("heights"),
-            )
-        )
-    return reduce(DataFrame.union, leaves)
+        splits = stored(nodes.groupBy("node").agg(F.count("*").alias("size"), thirds))
+        sized = balanced_lookup(nodes, splits, "node", "inner", spread_by="vec_id")
+        leaves.append(sized.where(~is_large).select("node", "vec_id"))
+        if splits.where(is_large).isEmpty():
+            return reduce(DataFrame.union, leaves), None
+        if remaining:
+            child = F.explode(F.array_compact(children)).alias("node")
+            below = F.slice("heights", 2, remaining).alias("heights")
+            nodes = stored(sized.where(is_large).select("vec_id", child, below))
+    return reduce(DataFrame.union, leaves), stored(sized.where(is_large).select("node", "vec_id"))
 
 
-def _tiles(vectors: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Send each vector, with a list of its leaves, to its tiles: pairs of slices of a leaf."""
-    places = F.collect_list(F.struct("node", "slices")).alias("places")
-    placed = vectors.join(leaves.groupBy("vec_id").agg(places), "vec_id").select(
-        *vectors.columns, F.col("places.node").alias("leaves"), F.inline("places")
-    )
-    sliced = placed.withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")))
-    paired = sliced.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    both = ("slice", "partner")
-    tile = {"row_slice": F.least(*both), "column_slice": F.greatest(*both)}
-    return paired.withColumns(tile).drop("slices", "partner")
+def _leaf_tiles(paths: DataFrame, vectors: DataFrame, crowd: Column) -> DataFrame:
+    """Send each vector to its leaves, with its crowd and its ``earlier`` leaves."""
+    leaf = F.posexplode("leaves").alias("place", "tile")
+    placed = paths.join(vectors, "vec_id").select("*", leaf)
+    earlier = F.array_compact(F.array_append(F.slice("leaves", 1, F.col("place")), crowd))
+    placed = placed.withColumns({"side": F.lit(0), "earlier": earlier})
+    return placed.select("tile", "side", "vec_id", "copies", "embedding", "earlier")
+
+
+def _compare_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bounds = pairwise(group_offsets(batch, ["tile"]).tolist())
+        return long_batch(_FOUND, (_compare(batch[start:end], threshold) for start, end in bounds))
 
+    return map_groups(tiles, ["tile"], compare, ", ".join(f"{name} long" for name in _FOUND))
 
-def _compare(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    bounds = pairwise(group_offsets(tiles, _TILE).tolist())
-    return long_batch(_FOUND, (_compare_tile(tiles[start:end], threshold) for start, end in bounds))
 
+def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, ...]:
+    """The vectors with links not counted earlier, how many, and a vector that those reach.
 
-def _compare_tile(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, ...]:
-    """The vectors with links that no earlier leaf has, how many, and a vector that those reach."""
-    units, slices = _unit_vectors(tile["embedding"]), tile["slice"].to_numpy()
-    rows, columns = (np.flatnonzero(slices == tile[side][0].as_py()) for side in _TILE[2:])
+    In a tile of two slices, only the pairs between the two count.
+    """
+    units, sides = unit_vectors(tile["embedding"]), tile["side"].to_numpy()
+    rows, columns = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
     row, column = np.nonzero(units[rows] @ units[columns].T >= threshold)
     ends = np.stack([rows[row], columns[column]])
     involved, ends = np.unique(ends[:, ends[0] != ends[1]], return_inverse=True)
@@ -176,19 +200,10 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, .
     linked[ends, ends[::-1]] = True
 
     tile = tile.take(involved)
-    leaves, holder = tile["leaves"].flatten().to_numpy(), tile["leaves"].value_parent_indices()
-    earlier = leaves < tile["node"][0].as_py()
-    names, leaf = np.unique(leaves[earlier], return_inverse=True)
+    names, place = np.unique(tile["earlier"].flatten().to_numpy(), return_inverse=True)
     is_in = np.zeros((len(tile), len(names)), np.float32)
-    is_in[holder.to_numpy()[earlier], leaf] = 1
+    is_in[tile["earlier"].value_parent_indices().to_numpy(), place] = 1
     linked &= is_in @ is_in.T == 0
 
     vec_ids, links = tile["vec_id"].to_numpy(), linked @ tile["copies"].to_numpy()
     return vec_ids[links > 0], links[links > 0], vec_ids[least_reachable(linked)][links > 0]
-
-
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    vectors = embeddings.flatten().to_numpy().reshape(len(embeddings), -1)
-    # Scaling first keeps the squares of very large and very small components in range.
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

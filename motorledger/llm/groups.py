@@ -1,4 +1,4 @@
-"""Tell every row a total of its group, without bringing a large group together."""
+"""Work on groups of rows without bringing a large group, or the whole table, together."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorledger.llm.storage import stored
 from motorledger.operators.joins import lookup
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -32,3 +33,17 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals:
     whole = {name: combine(name).over(group) for name, (combine, _) in totals.items()}
     per_salt = salted.groupBy(*keys, "_salt").agg(*partial).withColumns(whole)
     return lookup(salted, per_salt, [*keys, "_salt"], nulls_match=True).drop("_salt")
+
+
+def one_row_per_id(rows: DataFrame, key: str, by: Column) -> DataFrame:
+    """Leave out rows without an id, and keep the one with the least ``by`` of those that share one.
+
+    Repeats are found on the ids alone, and only their rows are regrouped.
+    """
+    rows = rows.where(F.isnotnull(key))
+    repeated = stored(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return rows
+    least = F.min_by(F.struct("*"), by).alias("row")
+    settled = lookup(rows, repeated, key, "left_semi").groupBy(key).agg(least).select("row.*")
+    return lookup(rows, repeated, key, "left_anti").union(settled)

@@ -9,8 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from motorledger.llm import embedding_duplicates as forest
+from motorledger.llm import near_duplicates as chosen_path
 from motorledger.llm import queries
-from motorledger.llm.crowds import thin_out
+from motorledger.llm.batches import map_groups
+from motorledger.llm.crowds import branch_by_rare_shingles
 from motorledger.llm.embedding_duplicates import embedding_duplicates
 from motorledger.llm.near_duplicates import near_duplicates, search_effort
 from tests.llm.corpora import by_id, edited, prose, shared_rows, table, words_of
@@ -49,8 +52,8 @@ def text_groups(rows, width, percent):
 def thinned(spark, rows, width):
     """The pairs that share a leaf, and the ids that stay, of one crowd of loose members."""
     texts = table(spark, rows).select("doc_id", "text")
-    crowd = texts.selectExpr("0L AS pivot", "doc_id", "1L AS weight")
-    leaves, staying = thin_out(crowd, crowd, texts, width, Fraction(4, 5), leaf_size=8)
+    crowd = texts.selectExpr("-1L pivot", "doc_id", "1L weight", "doc_id AS group")
+    leaves, staying = branch_by_rare_shingles(crowd, texts, width, Fraction(4, 5), leaf_size=8)
     nodes = defaultdict(set)
     for node, doc_id in leaves.collect():
         nodes[node].add(doc_id)
@@ -74,6 +77,18 @@ def vector_groups(rows, threshold=0.93):
     return {one: (one, (ends == one).sum(), first, first == one) for one, first in least.items()}
 
 
+def compared_rows(monkeypatch, module, key):
+    """A list that gets the number of rows of every shuffle by ``key`` in a module."""
+    counts = []
+
+    def counting(rows, keys, *rest):
+        counts.extend([rows.count()] if keys == [key] else [])
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
 def test_shared_documents_match_all_pairs(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in shared_rows(medium_dir, "documents")]
     assert by_id(queries.near_duplicate_groups(spark, medium_dir)) == text_groups(rows, 3, 85)
@@ -116,6 +131,31 @@ def test_thinning_loses_no_link(spark):
     assert all(staying.issuperset(link) for link in links - pairs)
 
 
+def test_two_crowds_that_just_fail_to_link_cost_linear_work(spark, monkeypatch, record_property):
+    shared, work = [f"w{i}" for i in range(88)], []
+    texts = [" ".join(shared + [f"{side}{i}" for i in range(12)]) for side in "ab"]
+    for copies in (1500, 6000):
+        rows = [(number, f"{texts[number % 2]} own{number}") for number in range(2 * copies)]
+        counts = compared_rows(monkeypatch, chosen_path, "cell")
+        found = by_id(near_duplicates(table(spark, rows)))
+        assert {n: found[n] for n in range(300)} == text_groups(rows[:300], 5, 80)
+        assert all(row.component_id == row.doc_id % 2 for row in found.values())
+        work.append(sum(counts))
+    record_property("cell_rows", work)
+    assert work[1] <= 5 * work[0]
+
+
+def test_one_link_between_two_crowds_is_found(spark):
+    words = [f"w{i}" for i in range(130)]
+    ends = words[:100], words[:88] + words[100:112]
+    rows = [(n, " ".join([*ends[n % 2], f"own{n}"])) for n in range(200)]
+    # One text of each crowd has a further passage, and that makes the two similar enough.
+    rows += [(200 + n, " ".join(words[112:] + end)) for n, end in enumerate(ends)]
+    expected = text_groups(rows, 5, 80)
+    assert {row[2] for row in expected.values()} == {0}
+    assert by_id(near_duplicates(table(spark, rows), leaf_size=16)) == expected
+
+
 def test_more_recall_or_less_similarity_takes_more_trees():
     assert search_effort(1.0, 0.999) == (1, 128)
     assert search_effort(0.9, 0.9)[0] < search_effort(0.8, 0.9)[0] < search_effort(0.8, 0.999)[0]
@@ -142,6 +182,31 @@ def test_deep_trees_find_pairs_crowds_and_no_odd_vectors(spark):
     assert by_id(embedding_duplicates(embeddings, leaf_size=64), "vec_id") == vector_groups(rows)
 
 
+@pytest.mark.parametrize("copies", [4000, 20_000])
+def test_a_crowd_of_near_copies_is_counted_without_comparing_it(
+    spark, monkeypatch, record_property, copies
+):
+    rng, counts = np.random.default_rng(0), compared_rows(monkeypatch, forest, "tile")
+    crowd = rng.normal(size=64) + 0.1 * rng.normal(size=(copies, 64))
+    rows = [(n, vector, 0) for n, vector in enumerate([*crowd.tolist(), *(-crowd[:3]).tolist()])]
+    found = embedding_duplicates(table(spark, rows, EMBEDDINGS)).groupBy("n_links", "component_id")
+    assert sorted(found.count().collect()) == [(2, copies, 3), (copies - 1, 0, copies)]
+    record_property("tile_rows", sum(counts))
+    assert sum(counts) < copies
+
+
+def test_crowds_that_are_wide_or_partly_linked_match_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    one, across, far = np.linalg.qr(rng.normal(size=(16, 3)))[0].T
+    centres = [one, 0.93 * one + 0.37 * across, 0.98 * one - 0.2 * across, far]
+    spreads = zip(centres, [0.01, 0.02, 0.002, 0.065])
+    crowds = [centre + spread * rng.normal(size=(200, 16)) for centre, spread in spreads]
+    vectors = rng.permutation(np.concatenate([*crowds, rng.normal(size=(300, 16))]))
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist() + vectors[:50].tolist())]
+    found = embedding_duplicates(table(spark, rows, EMBEDDINGS), leaf_size=64)
+    assert by_id(found, "vec_id") == vector_groups(rows)
+
+
 def test_empty_tables(spark):
     assert near_duplicates(table(spark, [])).collect() == []
     assert embedding_duplicates(table(spark, [], EMBEDDINGS)).collect() == []
