@@ -5,6 +5,9 @@ See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fi
 share a whole window share a fingerprint. Fingerprints are joined, and each hit is extended to both
 sides by comparing the words themselves. The result is exact: no window is missed, and no collision
 of hashes makes a hit.
+
+The corpus is scanned once. Its fingerprints first pass a Bloom filter of the benchmark's, whose
+size is bounded, and only those that get through take their surrounding words into the join.
 """
 
 from __future__ import annotations
@@ -12,11 +15,13 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.llm.storage import stored
+from motorledger.operators.skew import balanced_lookup
 
 # Digits, lower-case letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -24,6 +29,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _POSITION_MASK = (1 << 31) - 1
 # The share of a window that a k-gram covers: 8 of 13 words, which keeps two fingerprints in seven.
 _GRAM_SHARE = 0.6
+# The filter has up to so many rows of 64 bits. Six million fingerprints let 2% of others pass.
+_SIEVE_ROWS, _SIEVE_PROBES = 1 << 20, 3
+_TEXT = ["doc_id", "version", "n_words"]
 
 
 def find_contamination(
@@ -40,15 +48,16 @@ def find_contamination(
 
     Null and empty texts have no words and match nothing. Rows that repeat both id and text give one
     row; null is an id like any other. Items that share an id count once, and an item without an id
-    hits words but is not listed. Either table may be empty, and other columns are ignored.
+    hits words but is not listed. A long text is one array of words in one task, at a linear cost.
+    Either table may be empty, and other columns are ignored.
 
     Args:
         documents: Rows of ``doc_id`` and ``text``.
         benchmark: Rows of ``item_id`` and ``text``.
         window: The words in a window.
         contaminated_percent: A text with hits is contaminated from this share of its words.
-        broadcast_bytes: The benchmark's fingerprints are measured, and broadcast up to this size,
-            so that no text is shuffled. Beyond it, both sides are shuffled by fingerprint.
+        broadcast_bytes: The benchmark's fingerprints are measured, and broadcast up to this size.
+            Beyond it, they and the hits are shuffled, with the common fingerprints split.
 
     Returns:
         ``doc_id``, ``n_words``, ``n_hit``, ``spans`` (the maximal runs of hit words, from ``start``
@@ -56,26 +65,14 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    items = stored(benchmark.select("item_id", _words("text").alias("words")))
-    items = items.where(F.size("words") > 0)
-    items = items.withColumn("needed", F.least(F.size("words"), F.lit(window)))
-    lengths = [row.needed for row in items.select("needed").distinct().collect()]
-    # Short items need shorter sliding windows. Powers of two keep those passes few.
-    spans = sorted({n if n == window else 1 << (n.bit_length() - 1) for n in lengths} or {window})
-
-    index = _fingerprints(items, spans, window).drop("slot", "position").distinct()
-    index = stored(index.withColumnsRenamed({"before": "item_before", "after": "item_after"}))
+    index, spans = _index_items(benchmark, window)
+    marked = _sift_texts(documents, index, spans, window)
+    candidates = marked.dropna(subset="fingerprint")
     if _estimated_bytes(index, window) <= broadcast_bytes:
-        index = F.broadcast(index)
-
-    version = F.xxhash64("text").alias("version")
-    texts = documents.select("doc_id", version, _words("text").alias("words"))
-    marked = _fingerprints(texts.withColumn("n_words", F.size("words").cast("long")), spans, window)
-    # A text's first row always stays, so that one scan also reports the texts without hits.
-    hits = marked.join(index, "fingerprint", "left").where(
-        F.col("needed").isNotNull() | (F.coalesce("slot", F.lit(0)) == 0)
-    )
-    found = _hit_words(_extend(hits))
+        hits = candidates.join(F.broadcast(index), "fingerprint")
+    else:
+        hits = balanced_lookup(candidates, index, "fingerprint", "inner", spread_by="doc_id")
+    found = _hit_words(_extend(hits).unionByName(marked.select(*_TEXT), allowMissingColumns=True))
     n_hit = F.size("hit").cast("long")
     contaminated = (n_hit > 0) & (100 * n_hit >= contaminated_percent * F.col("n_words"))
     return found.select(
@@ -94,18 +91,68 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _fingerprints(texts: DataFrame, spans: Sequence[int], window: int) -> DataFrame:
-    """Replace ``words`` by one row per fingerprint, or by one row of nulls if there is none.
+def _index_items(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """The fingerprints of the items, and the sizes of the sliding windows that they were taken at.
 
-    Every run of as many words as one of ``spans`` holds a fingerprint. Each comes with its
-    ``position`` and with the words ``before`` and ``after`` it that a window through it can reach.
+    A short item needs a shorter sliding window, which keeps more and commoner fingerprints. Each
+    item is therefore indexed at its own size only. Powers of two keep those sizes few.
+    """
+    items = stored(benchmark.select("item_id", _words("text").alias("words")))
+    items = items.withColumn("needed", F.least(F.size("words"), F.lit(window))).where("needed > 0")
+    lengths = [row.needed for row in items.select("needed").distinct().collect()] or [window]
+    span_of = {n: n if n == window else 1 << (n.bit_length() - 1) for n in lengths}
+    spans = sorted(set(span_of.values()))
+
+    def marks_at(span: int) -> DataFrame:
+        own = items.where(F.col("needed").isin([n for n in lengths if span_of[n] == span]))
+        return _marks(own, [span])
+
+    index = _with_surroundings(reduce(DataFrame.union, map(marks_at, spans)), window)
+    index = index.withColumnsRenamed({"before": "item_before", "after": "item_after"})
+    return stored(index.drop("slot", "position").distinct()), spans
+
+
+def _sift_texts(
+    documents: DataFrame, index: DataFrame, spans: Sequence[int], window: int
+) -> DataFrame:
+    """The texts' fingerprints that may be in the index. Every text has a row, if only a null."""
+    row, bits = _sieve_place(F.col("fingerprint"))
+    sieve = index.groupBy(row.alias("sieve_row")).agg(F.bit_or(bits).alias("sieve_bits"))
+    version = F.xxhash64("text").alias("version")
+    texts = documents.select("doc_id", version, _words("text").alias("words"))
+    marks = _marks(texts.withColumn("n_words", F.size("words").cast("long")), spans)
+
+    row, bits = _sieve_place(F.col("mark").bitwiseAND(~_POSITION_MASK))
+    passes = F.col("sieve_bits").bitwiseAND(bits) == bits
+    sifted = marks.join(F.broadcast(sieve), row == F.col("sieve_row"), "left")
+    sifted = sifted.where(passes | (F.zeroifnull("slot") == 0))
+    sifted = sifted.select(*_TEXT, "words", F.when(passes, F.col("mark")).alias("mark"))
+    return stored(_with_surroundings(sifted, window))
+
+
+def _sieve_place(fingerprint: Column) -> tuple[Column, Column]:
+    """The row of the filter that a fingerprint falls in, and the bits that it sets there."""
+    hashed, one = F.xxhash64(fingerprint), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(_SIEVE_PROBES))
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    return hashed.bitwiseAND(_SIEVE_ROWS - 1), reduce(Column.bitwiseOR, bits)
+
+
+def _marks(texts: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """One row per winnowed ``mark`` of the ``words``, with its ``slot``, or one row of nulls.
+
+    Every run of as many words as one of ``spans`` holds a mark.
     """
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
     grams = {span: math.ceil(_GRAM_SHARE * span) for span in spans}
     marked = hashed.withColumns({f"marks_{span}": _gram_marks(k) for span, k in grams.items()})
     least = [_window_minima(F.col(f"marks_{span}"), span - k + 1) for span, k in grams.items()]
     winnowed = marked.select(*texts.columns, F.array_distinct(F.concat(*least)).alias("kept"))
-    exploded = winnowed.select(*texts.columns, F.posexplode_outer("kept").alias("slot", "mark"))
+    return winnowed.select(*texts.columns, F.posexplode_outer("kept").alias("slot", "mark"))
+
+
+def _with_surroundings(marks: DataFrame, window: int) -> DataFrame:
+    """Give each mark its ``position``, and the words ``before`` and ``after`` within a window."""
     position = F.col("mark").bitwiseAND(_POSITION_MASK).cast("int")
     reach = F.least(position, F.lit(window - 1))
     surroundings = {
@@ -114,7 +161,7 @@ def _fingerprints(texts: DataFrame, spans: Sequence[int], window: int) -> DataFr
         "before": F.slice("words", position - reach + 1, reach),
         "after": F.slice("words", position + 1, window),
     }
-    return exploded.withColumns(surroundings).drop("words", "mark")
+    return marks.withColumns(surroundings).drop("words", "mark")
 
 
 def _gram_marks(k: int) -> Column:
@@ -157,7 +204,7 @@ def _extend(hits: DataFrame) -> DataFrame:
 def _hit_words(hits: DataFrame) -> DataFrame:
     """One row per text, with the ascending positions that are ``hit`` and the ``item_ids``."""
     matched_item = F.when(F.col("span").isNotNull(), F.col("item_id"))
-    texts = hits.groupBy("doc_id", "version", "n_words").agg(
+    texts = hits.groupBy(*_TEXT).agg(
         F.collect_set("span").alias("spans"),
         F.sort_array(F.collect_set(matched_item)).alias("item_ids"),
     )

@@ -2,9 +2,11 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from motorledger.llm import decontamination
 from motorledger.llm.decontamination import WORD, find_contamination
 from motorledger.llm.queries import benchmark_overlap
 from tests.comparing import assert_same_rows, defined
@@ -63,6 +65,18 @@ def test_short_repetitive_and_odd_items(spark, configured, broadcast_bytes):
     assert ("BroadcastHashJoin" in plan) == bool(broadcast_bytes)
 
 
+def test_only_hits_carry_words_and_a_short_item_adds_none(spark, monkeypatch):
+    join = Mock(wraps=decontamination.balanced_lookup)
+    monkeypatch.setattr(decontamination, "balanced_lookup", join)
+    items = [(seed, prose(seed, 40)) for seed in range(30)]
+    documents = table(spark, [(0, items[0][1]), *((n, prose(n, 300)) for n in range(100, 200))])
+    for added in ([], [(30, "absent")]):
+        find_contamination(documents, table(spark, items + added, ITEMS), broadcast_bytes=0)
+        candidates, index = join.call_args.args[:2]
+        assert {row.doc_id for row in candidates.collect()} == {0}
+        assert candidates.join(index, "fingerprint").count() == candidates.count() < 20
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [], ITEMS)
     assert by_id(find_contamination(table(spark, [(1, "a b")]), nothing))[1] == (1, 2, 0, [], [], 0)
