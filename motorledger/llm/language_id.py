@@ -5,13 +5,18 @@ documents" (TACL 2014). Each language is a distribution over hashed byte n-grams
 word a likelihood in every language. A text is a mixture: expectation-maximisation estimates what
 share of its words each language wrote, and a language joins the text's set only if it raises the
 log likelihood by more than a penalty.
+
+There may be any number of languages. They are stored and scored in blocks: the languages of a block
+compete with the set that the earlier blocks have left, so memory does not grow with their number.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import offsets_of
 from motorledger.llm.batches import MEGABYTE, map_texts, text_chunks
+from motorledger.llm.storage import stored_briefly
 from motorledger.llm.texts import hashed_ngrams, split_words, surround
 
 UNDETERMINED = "und"
@@ -37,12 +43,25 @@ _TOLERANCE = 1e-4
 _RESULT = "struct<lang: string, score: double, mixture: map<string, double>>"
 
 
+class _Profile(NamedTuple):
+    """The buckets that a language has filled, and the log probability of each."""
+
+    buckets: np.ndarray
+    logs: np.ndarray
+
+    def table(self, hash_bits: int) -> np.ndarray:
+        table = np.full(1 << hash_bits, np.log(_UNSEEN_SHARE / (1 << hash_bits)), np.float32)
+        table[self.buckets] = self.logs
+        return table
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The learned languages in ascending order, and the log probability of each bucket in each."""
+    """The learned languages in ascending order, and a broadcast of each block's profiles."""
 
     languages: tuple[str, ...]
-    log_probabilities: Broadcast
+    blocks: tuple[Broadcast, ...]
+    hash_bits: int
 
     def identify(self, text: Column, penalty: float = 10.0, word_penalty: float = 0.02) -> Column:
         """A struct of each whole text's main ``lang``, its ``score`` and its ``mixture``.
@@ -50,29 +69,59 @@ class LanguageIdentifier:
         The mixture maps the selected languages to their shares of the words, and the score is the
         share of the main language. Ties go to the language that sorts first. A text that is null or
         has no letter is ``und`` with score 0 and an empty mixture, and so is every text if no
-        language was learned. Nothing is shuffled, and no other column is read.
+        language was learned. A long text takes a few numbers per word and language of a block. The
+        table may be empty. Nothing is shuffled, and no other column is read.
 
         Args:
             text: The texts.
             penalty: The log likelihood that a further language must gain to be selected.
             word_penalty: What it must gain beyond that for each word of the text.
         """
-        names, table = pa.array([*self.languages, UNDETERMINED]), self.log_probabilities
+        names = pa.array([*self.languages, UNDETERMINED])
 
         def identify_chunk(texts: pa.Array) -> pa.Array:
-            shares = np.zeros((len(texts), len(names)))
             lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-            if len(table.value) and lettered.true_count:
-                likelihoods, counts = _word_likelihoods(texts.filter(lettered), table.value)
-                selected = select_mixtures(likelihoods, counts, penalty + word_penalty * counts)
-                shares[lettered.to_numpy(zero_copy_only=False), :-1] = selected.T
-            return _describe(shares, names)
-
-        return map_texts(text, identify_chunk, _RESULT, 8 * MEGABYTE // len(names))
+            numbers, shares = np.zeros((1, 0), int), np.zeros((1, 0))
+            if self.languages and lettered.true_count:
+                numbers, shares = self._select(texts.filter(lettered), penalty, word_penalty)
+            judged = lettered.to_numpy(zero_copy_only=False) & bool(self.languages)
+            results = _describe(*(np.pad(x, ((0, 0), (1, 0))) for x in (numbers, shares)), names)
+            return results.take(np.cumsum(judged) * judged)
+
+        block_size = len(self.blocks[0].value) if self.blocks else 0
+        return map_texts(text, identify_chunk, _RESULT, 8 * MEGABYTE // (block_size + 1))
+
+    def _select(
+        self, texts: pa.Array, penalty: float, word_penalty: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each text (column), the ascending numbers of its languages, and their shares."""
+        words = split_words(texts, _SEPARATORS)
+        word, bucket = _word_ngrams(words.distinct, self.hash_bits)
+        penalties = penalty + word_penalty * words.counts
+        numbers, shares = np.zeros((0, len(texts)), int), np.zeros((0, len(texts)))
+        held, best, first = np.zeros((0, len(words.ids)), np.float32), -np.inf, 0
+        for block in self.blocks:
+            tables = (_Profile(*profile).table(self.hash_bits) for profile in block.value)
+            # Each order reads the same bytes, so their evidence is averaged.
+            logs = np.stack([np.bincount(word, t[bucket]) for t in tables]) / len(NGRAM_ORDERS)
+            # A word's likelihoods are relative to that of its best language so far.
+            before, best = best, np.maximum(best, logs.max(axis=0))
+            fresh, fading = (np.exp(x - best).astype(np.float32) for x in (logs, before))
+            held = np.concatenate([held * fading[words.ids], fresh.take(words.ids, axis=1)])
+            np.maximum(held, _LEAST_LIKELIHOOD, out=held)
+
+            offered = np.tile(np.arange(first, first + len(logs))[:, None], len(texts))
+            allowed = np.concatenate([shares > 0, np.ones(offered.shape, bool)])
+            shares = select_mixtures(held, words.counts, penalties, allowed)
+            kept = np.argsort(shares == 0, axis=0, kind="stable")[: (shares > 0).sum(axis=0).max()]
+            numbers = np.take_along_axis(np.concatenate([numbers, offered]), kept, axis=0)
+            shares, first = np.take_along_axis(shares, kept, axis=0), first + len(logs)
+            held = np.take_along_axis(held, np.repeat(kept, words.counts, axis=1), axis=0)
+        return numbers, shares
 
 
 def train_language_identifier(
-    documents: DataFrame, hash_bits: int = 16, max_languages: int = 256
+    documents: DataFrame, hash_bits: int = 16, block_size: int = 32
 ) -> LanguageIdentifier:
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
@@ -81,66 +130,72 @@ def train_language_identifier(
 
     Args:
         documents: The labelled texts; there may be none.
-        hash_bits: N-grams are hashed into 2**hash_bits buckets.
-        max_languages: More languages are refused. With ``hash_bits`` it bounds the broadcast model,
-            at 64 MB by default.
+        hash_bits: N-grams are hashed into 2**hash_bits buckets, of which the filled ones are kept.
+        block_size: The languages of a block. With ``hash_bits`` it bounds what is collected and
+            broadcast at once, at 16 MB by default.
     """
     labelled = documents.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
-    found = labelled.select("lang").distinct().limit(max_languages + 1).collect()
-    if len(found) > max_languages:
-        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
-    languages = tuple(sorted(row.lang for row in found))
-    shape = (len(languages), 1 << hash_bits)
+    languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().collect()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+        counts = defaultdict(float)
         for chunk in text_chunks(batches, 2 * MEGABYTE):
             for lang in chunk["lang"].unique():
                 texts = chunk["text"].filter(pc.equal(chunk["lang"], lang))
                 words = split_words(texts, _SEPARATORS)
                 word, bucket = _word_ngrams(words.distinct, hash_bits)
                 times = np.bincount(words.ids)[word]
-                counts[languages.index(lang.as_py())] += np.bincount(bucket, times, shape[1])
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+                counts[lang.as_py()] += np.bincount(bucket, times, 1 << hash_bits)
+                if len(counts) > block_size:
+                    yield _filled_cells(*counts.popitem())
+        yield from map(_filled_cells, counts, counts.values())
 
-    cells = labelled.mapInArrow(count, "cell long, count double").groupBy("cell")
-    totals = cells.agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(shape)
-    counts.flat[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    seen = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    table = np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE / shape[1]).astype(np.float32)
-    return LanguageIdentifier(languages, documents.sparkSession.sparkContext.broadcast(table))
+    cells = labelled.mapInArrow(count, "lang string, bucket int, count double")
+    broadcast = documents.sparkSession.sparkContext.broadcast
+    summed = cells.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
+    with stored_briefly(summed) as totals:
+        blocks = (languages[at : at + block_size] for at in range(0, len(languages), block_size))
+        profiles = tuple(broadcast(_profiles(totals, block, hash_bits)) for block in blocks)
+    return LanguageIdentifier(languages, profiles, hash_bits)
 
 
 def select_mixtures(
-    likelihoods: np.ndarray, counts: np.ndarray, penalties: np.ndarray
+    likelihoods: np.ndarray, counts: np.ndarray, penalties: np.ndarray, allowed: np.ndarray
 ) -> np.ndarray:
     """The share of each language (row) in each text (column); 0 outside the text's selected set.
 
-    Languages are tried in the order of their shares in the mixture of all. That mixture also bounds
-    what any set can gain, which ends the search at once for most texts.
+    Languages are tried in the order of their shares in the mixture of all, each beside the set so
+    far and in place of its weakest member. That mixture also bounds what any set can gain, which
+    ends the search at once for most texts.
 
     Args:
         likelihoods: Languages by words, with the words of one text after those of another.
         counts: The words of each text, at least one.
         penalties: What a further language must gain in each text.
+        allowed: Languages by texts: those that each text may select.
     """
     chosen = np.zeros((len(likelihoods), len(counts)), bool)
-    all_shares, ceiling = fit_mixtures(likelihoods, counts, ~chosen)
+    all_shares, ceiling = fit_mixtures(likelihoods, counts, allowed)
     leader, *contenders = np.argsort(-all_shares, axis=0, kind="stable")
     chosen[leader, np.arange(len(counts))] = True
     shares, fit = fit_mixtures(likelihoods, counts, chosen)
     for contender in contenders:
-        hopeful = ceiling - fit > penalties
+        hopeful = (ceiling - fit > penalties) | ((shares > 0).sum(axis=0) > 1)
+        hopeful &= allowed[contender, np.arange(len(counts))]
         if not hopeful.any():
-            break
-        texts = np.flatnonzero(hopeful)
-        tried = shares[:, texts] > 0
-        tried[contender[texts], np.arange(len(texts))] = True
+            continue
+        texts, places = np.flatnonzero(hopeful), np.arange(hopeful.sum())
         words = likelihoods.compress(np.repeat(hopeful, counts), axis=1)
-        new_shares, new_fit = fit_mixtures(words, counts[texts], tried)
-        better = new_fit - fit[texts] > penalties[texts]
-        shares[:, texts[better]], fit[texts[better]] = new_shares[:, better], new_fit[better]
+        added = shares[:, texts] > 0
+        weakest = np.where(added, shares[:, texts], np.inf).argmin(axis=0)
+        added[contender[texts], places] = True
+        swapped = added.copy()
+        swapped[weakest, places] = False
+        for tried in (added, swapped):
+            new_shares, new_fit = fit_mixtures(words, counts[texts], tried)
+            growth = tried.sum(axis=0) - (shares[:, texts] > 0).sum(axis=0)
+            better = new_fit - fit[texts] > growth * penalties[texts]
+            shares[:, texts[better]], fit[texts[better]] = new_shares[:, better], new_fit[better]
     return shares
 
 
@@ -170,21 +225,28 @@ def _word_ngrams(words: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarra
     return hashed_ngrams(surround(words, b" ", b" "), NGRAM_ORDERS, hash_bits)
 
 
-def _word_likelihoods(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's likelihood in each language, relative to its best, and the words per text."""
-    words = split_words(texts, _SEPARATORS)
-    word, bucket = _word_ngrams(words.distinct, table.shape[1].bit_length() - 1)
-    # Each order reads the same bytes, so their evidence is averaged.
-    logs = np.stack([np.bincount(word, row[bucket]) for row in table]) / len(NGRAM_ORDERS)
-    relative = np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_LIKELIHOOD).astype(np.float32)
-    return relative.take(words.ids, axis=1), words.counts
+def _filled_cells(lang: str, counts: np.ndarray) -> pa.RecordBatch:
+    buckets = np.flatnonzero(counts).astype(np.int32)
+    names = pa.repeat(lang, len(buckets))
+    return pa.record_batch({"lang": names, "bucket": buckets, "count": counts[buckets]})
+
+
+def _profiles(totals: DataFrame, languages: Sequence[str], hash_bits: int) -> list[tuple]:
+    cells, profiles = totals.where(F.col("lang").isin(*languages)).toArrow(), []
+    for lang in languages:
+        own = cells.filter(pc.equal(cells["lang"], lang))
+        seen = own["count"].to_numpy() / max(own["count"].to_numpy().sum(), 1)
+        logs = np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE / (1 << hash_bits))
+        profiles.append((own["bucket"].to_numpy(), logs.astype(np.float32)))
+    return profiles
 
 
-def _describe(shares: np.ndarray, names: pa.Array) -> pa.Array:
+def _describe(numbers: np.ndarray, shares: np.ndarray, names: pa.Array) -> pa.Array:
+    numbers, shares = numbers.T, shares.T
     score = shares.max(axis=1)
-    main = np.where(score > 0, shares.argmax(axis=1), len(names) - 1)
-    text, language = np.nonzero(shares)
+    leader = numbers[np.arange(len(score)), shares.argmax(axis=1)]
+    main = np.where(score > 0, leader, len(names) - 1)
     offsets = offsets_of(np.count_nonzero(shares, axis=1)).astype(np.int32)
-    mixture = pa.MapArray.from_arrays(offsets, names.take(language), shares[text, language])
+    mixture = pa.MapArray.from_arrays(offsets, names.take(numbers[shares > 0]), shares[shares > 0])
     fields = [names.take(main), score, mixture]
     return pa.StructArray.from_arrays(fields, ["lang", "score", "mixture"])
