@@ -19,9 +19,10 @@ from motorledger.llm.mixing import cyclic_weights, mix_sources, size_and_variety
 from motorledger.llm.near_duplicates import near_duplicates
 from motorledger.llm.quality import QualityClassifier, train_quality_classifier
 from motorledger.llm.repeats import remove_repeats
+from motorledger.llm.starter_urls import starter_examples
 from motorledger.llm.storage import stored
 from motorledger.llm.token_files import read_tokens, write_tokens
-from motorledger.llm.url_filter import judge_urls, starter_examples, train_url_classifier
+from motorledger.llm.url_filter import judge_urls, train_url_classifier
 from motorledger.llm.vector_codes import train_quantizer
 from motorledger.llm.warc import PAGE_ID, header_field, index_records
 from motorledger.llm.web_archive import archive_pages, read_archive

@@ -6,17 +6,15 @@ that no list names yet.
 
 from __future__ import annotations
 
-import csv
 import string
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.llm.arrays import run_starts
@@ -30,13 +28,25 @@ _HASH_BITS = 17
 _INTERCEPT = 2 << _HASH_BITS
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _GRADIENT_TOLERANCE = 1e-6
+_FOLDS = 5
+_THRESHOLDS = np.arange(1, 20) / 20
 
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """The broadcast weights of the host's n-grams, of the path's, and the intercept."""
+    """A fitted regression, and how it fared on the hosts that each fold held out.
+
+    Attributes:
+        weights: Of the host's n-grams, of the path's, and the intercept.
+        threshold: The probability above which a URL is blocked.
+        wrongly_blocked: The share of the held-out harmless examples that were above it.
+        missed: The share of the others that were not.
+    """
 
     weights: Broadcast
+    threshold: float = 0.5
+    wrongly_blocked: float = 0.0
+    missed: float = 0.0
 
     def block_probability(self, url: Column) -> Column:
         """How likely each URL should be blocked. One without host and path gets the intercept's."""
@@ -58,61 +68,65 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def starter_examples(spark: SparkSession) -> DataFrame:
-    """A small table of made-up labelled URLs, for use until a team has labelled its own.
-
-    It blocks the usual kinds of sites: adult, gambling, drug spam, tracking, link farms and fraud.
-    """
-    with Path(__file__).with_name("labelled_urls.csv").open(encoding="utf-8") as file:
-        rows = [(row["url"], row["verdict"]) for row in csv.DictReader(file)]
-    return spark.createDataFrame(pa.table(list(zip(*rows)), names=["url", "verdict"]))
-
-
 def train_url_classifier(
-    examples: DataFrame, ridge: float = 1e-3, max_examples: int = 20_000
+    examples: DataFrame,
+    ridges: Sequence[float] = (1e-2, 1e-3, 1e-4),
+    wrong_block_cost: float = 2.0,
+    max_examples: int = 20_000,
 ) -> UrlClassifier:
-    """Fit the regression until its gradient vanishes.
+    """Choose the penalty and the threshold by cross-validation over hosts, and fit on all examples.
 
     Rows with another verdict than ``allow`` or ``block`` are ignored, and repeated rows count once.
-    Without examples every URL gets the probability 0.5.
+    Without examples every URL gets the probability 0.5, and is allowed.
 
     Args:
         examples: Rows of ``url`` and ``verdict``.
-        ridge: The penalty on squared weights, beside the mean log loss. It must be positive.
+        ridges: Positive penalties on squared weights; that of the least held-out log loss is taken.
+        wrong_block_cost: How many missed URLs weigh as much as one that is blocked in error. The
+            threshold of the least held-out cost is taken, and of several the nearest to 0.5.
         max_examples: The bound on the examples that are collected; they are drawn by a hash.
     """
-    if ridge <= 0:
-        raise ValueError("ridge must be positive")
-    address = F.concat(*host_and_path(F.col("url"))).alias("address")
-    labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select(address, "verdict")
+    if min(ridges) <= 0:
+        raise ValueError("ridges must be positive")
+    host, path = host_and_path(F.col("url"))
+    labelled = examples.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
+        F.concat(host, path).alias("address"), "verdict", (F.crc32(host) % _FOLDS).alias("fold")
+    )
     drawn = labelled.distinct().orderBy(F.xxhash64("address", "verdict")).limit(max_examples)
-    sample = drawn.toArrow()
-    weights = np.zeros(_INTERCEPT + 1)
-    if sample.num_rows:
-        row, feature, value = _features(sample["address"].combine_chunks())
-        used, column = np.unique(feature, return_inverse=True)
-        blocked = sample["verdict"].to_numpy() == BLOCK
-        weights[used] = fit_logistic(row, column, value, blocked, ridge)
-    return UrlClassifier(examples.sparkSession.sparkContext.broadcast(weights))
+    sample, broadcast = drawn.toArrow(), examples.sparkSession.sparkContext.broadcast
+    if not sample.num_rows:
+        return UrlClassifier(broadcast(np.zeros(_INTERCEPT + 1)))
+
+    matrix = _features(sample["address"].combine_chunks())
+    blocked = sample["verdict"].to_numpy() == BLOCK
+    margins = {r: _held_out_margins(matrix, blocked, sample["fold"].to_numpy(), r) for r in ridges}
+    ridge = min(ridges, key=lambda r: np.logaddexp(0, np.where(blocked, -1, 1) * margins[r]).sum())
+    above = _logistic(margins[ridge]) > _THRESHOLDS[:, None]
+    wrong, missed = (above & ~blocked).sum(axis=1), (~above & blocked).sum(axis=1)
+    best = np.lexsort([np.abs(_THRESHOLDS - 0.5), wrong_block_cost * wrong + missed])[0]
+    weights = _fit(matrix, blocked, np.ones(len(blocked), bool), ridge)
+    errors = wrong[best] / max((~blocked).sum(), 1), missed[best] / max(blocked.sum(), 1)
+    return UrlClassifier(broadcast(weights), *map(float, (_THRESHOLDS[best], *errors)))
 
 
 def judge_urls(
     pages: DataFrame,
     classifier: UrlClassifier,
     rules: Mapping[str, str] | None = None,
-    block_above: float = 0.5,
+    block_above: float | None = None,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` for each ``url``.
 
     Every row is kept, repeated or not, and columns with those names are replaced. A null, empty or
-    malformed URL fits no rule and is left to the classifier. Nothing is shuffled.
+    malformed URL fits no rule and is left to the classifier. A long URL is read whole, at a linear
+    cost. The table may be empty, and nothing is shuffled.
 
     Args:
         pages: Rows with a ``url``.
         classifier: Decides where no rule fits.
         rules: Verdicts by host and start of path, such as ``{"example.net/en/": "allow"}``. A rule
             also fits the host's subdomains. The longest fitting rule wins, then the longer host.
-        block_above: The probability above which the classifier blocks.
+        block_above: The probability above which the classifier blocks, if not its own threshold.
     """
     rules = dict(rules or {})
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
@@ -121,7 +135,8 @@ def judge_urls(
     ranked = sorted(rules, key=lambda rule: (len(rule), rule.index("/")), reverse=True)
     fitting = [F.when(_fits(rule), rule) for rule in ranked]
     by_rule = [F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()]
-    by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
+    threshold = classifier.threshold if block_above is None else block_above
+    by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
         pages.withColumns({"host": host, "path": path})
         .withColumn("rule", F.coalesce(*fitting, F.lit(None).cast("string")))
@@ -146,6 +161,29 @@ def fit_logistic(
         weights, ahead = stepped, stepped + momentum * (stepped - weights)
 
 
+def _fit(
+    matrix: Sequence[np.ndarray], labels: np.ndarray, used: np.ndarray, ridge: float
+) -> np.ndarray:
+    """All weights, as fitted on the examples that are ``used``."""
+    weights = np.zeros(_INTERCEPT + 1)
+    if used.any():
+        row, feature, value = (entries[used[matrix[0]]] for entries in matrix)
+        seen, column = np.unique(feature, return_inverse=True)
+        weights[seen] = fit_logistic(np.cumsum(used)[row] - 1, column, value, labels[used], ridge)
+    return weights
+
+
+def _held_out_margins(
+    matrix: Sequence[np.ndarray], labels: np.ndarray, folds: np.ndarray, ridge: float
+) -> np.ndarray:
+    """Each example's log odds under a fit on the other folds."""
+    (row, feature, value), margins = matrix, np.zeros(len(labels))
+    for fold in np.unique(folds):
+        weights = _fit(matrix, labels, folds != fold, ridge)
+        margins[folds == fold] = np.bincount(row, value * weights[feature])[folds == fold]
+    return margins
+
+
 def _fits(rule: str) -> Column:
     domain, _, path = rule.partition("/")
     in_domain = (F.col("host") == domain) | F.col("host").endswith(f".{domain}")

@@ -1,13 +1,20 @@
 """Language, quality and URL models, on held-out and on odd rows."""
 
+import re
+from collections import Counter
+from functools import cache, reduce
+from itertools import combinations, product
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from motorledger.llm import queries
-from motorledger.llm.language_id import fit_mixtures, train_language_identifier
+from motorledger.llm.language_id import fit_mixtures, select_mixtures, train_language_identifier
 from motorledger.llm.quality import train_quality_classifier, vote
-from motorledger.llm.url_filter import judge_urls, starter_examples, train_url_classifier
+from motorledger.llm.starter_urls import starter_examples
+from motorledger.llm.url_filter import fit_logistic, judge_urls, train_url_classifier
 from tests.comparing import assert_same_rows, defined, in_order, rows_of
 from tests.llm.corpora import CLASHING, by_id, prose, shared_rows, table
 
@@ -27,10 +34,12 @@ def test_held_out_languages_are_recognised(spark, medium_dir):
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
-def test_mixtures_and_odd_texts(spark):
+@pytest.mark.parametrize("block_size", [1, 32])
+def test_mixtures_and_odd_texts(spark, block_size):
     known = [(prose(0, 500, parts), lang) for lang, parts in SYLLABLES.items()]
     odd = [(None, "aa"), ("", "bb"), ("zzz", None), known[0]]
-    identifier = train_language_identifier(table(spark, known + odd, LABELLED))
+    labelled = table(spark, known + odd, LABELLED)
+    identifier = train_language_identifier(labelled, block_size=block_size)
     texts = {
         1: prose(1, 300, SYLLABLES["aa"]) + " " + prose(1, 700, SYLLABLES["cc"]),
         2: prose(2, 300, SYLLABLES["bb"]) + " kalomi",
@@ -50,13 +59,48 @@ def test_mixtures_and_odd_texts(spark):
     assert found[4] == found[5] == found[6] == ("und", 0.0, {})
 
 
-def test_no_or_too_many_languages(spark):
+def test_no_languages(spark):
     nothing = table(spark, [], LABELLED)
     lang = train_language_identifier(nothing).identify(F.col("text"))["lang"]
     assert nothing.select(lang).collect() == []
     assert rows_of(table(spark, [(1, "kalo")]).select(lang)) == [("und",)]
-    with pytest.raises(ValueError, match="max_languages"):
-        train_language_identifier(table(spark, [("a", "x"), ("b", "y")], LABELLED), max_languages=1)
+
+
+def test_hundreds_of_languages_are_told_apart_and_twins_tie_to_the_first(spark):
+    rng = np.random.default_rng(0)
+    syllables = list(map("".join, product("bdgklmnprstz", "aeiou", "lnrs")))
+    spoken = {f"l{number:03d}": " ".join(rng.choice(syllables, 6)) for number in range(300)}
+    known = [(prose(0, 300, parts), lang) for lang, parts in spoken.items()]
+    known += [(known[0][0], "l000 twin"), (known[1][0], "twin of l001")]
+    identifier = train_language_identifier(table(spark, known, LABELLED))
+    texts = [(prose(1, 60, parts), lang) for lang, parts in spoken.items()]
+    texts.append((f"{texts[5][0]} {texts[290][0]}", None))
+    identified = table(spark, texts, LABELLED).select("lang", identifier.identify(F.col("text")))
+    found = dict(identified.collect())
+    assert found.pop(None).mixture == pytest.approx({"l005": 0.5, "l290": 0.5}, abs=0.02)
+    assert {lang: result.lang for lang, result in found.items()} == {lang: lang for lang in spoken}
+
+
+def test_the_selected_set_is_the_best_of_all_subsets():
+    def penalised_fit(likelihoods):
+        shares = np.full(len(likelihoods), 1 / len(likelihoods))
+        for _ in range(300):
+            shares = shares * (likelihoods / (shares @ likelihoods)).mean(axis=1)
+        return np.log(shares @ likelihoods).sum() - 10 * len(likelihoods)
+
+    rng, sizes = np.random.default_rng(0), set()
+    languages = rng.dirichlet(np.full(200, 0.2), 5).astype(np.float32) + 1e-5
+    subsets = [list(subset) for size in range(1, 6) for subset in combinations(range(5), size)]
+    for _ in range(25):
+        mixed = rng.dirichlet(np.full(5, 0.3)) @ languages
+        likelihoods = languages[:, rng.choice(200, 150, p=mixed / mixed.sum())]
+        best = max(subsets, key=lambda subset: penalised_fit(likelihoods[subset]))
+        shares = select_mixtures(
+            likelihoods, np.array([150]), np.array([10]), np.ones((5, 1), bool)
+        )
+        assert np.flatnonzero(shares).tolist() == best
+        sizes.add(len(best))
+    assert sizes >= {1, 2, 3}
 
 
 def test_fitted_shares_match_a_grid_search():
@@ -91,6 +135,43 @@ def test_votes_match_a_direct_search():
     assert vote(asked[:1], tied, np.array([1.0, 1, 1, 0]), 1) == pytest.approx([0.75])
 
 
+def test_scores_match_a_plain_computation_from_the_texts(spark, small_dir):
+    def mix(value):
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value ^ value >> 31
+
+    @cache
+    def terms_of(word):
+        own = mix(sum(mix(place << 8 | byte) for place, byte in enumerate(word)))
+        for members, kind in ((rb"[a-z\x80-\xff]", b"a"), (rb"[A-Z]", b"A"), (rb"\d", b"0")):
+            word = re.sub(members, kind, word)
+        shape = (word[0], word[:2][-1], word[-2:][0], word[-1], len(word).bit_length())
+        return own % 512, 512 + reduce(lambda a, b: mix(a ^ b), shape, 0) % 256
+
+    def vector(text):
+        words = text.encode().split()
+        counts = Counter(term for word in words for term in terms_of(word))
+        phrases = list(zip(words, words[1:], words[2:]))
+        counts.update({768: len(phrases) - len(set(phrases)), 769: not words})
+        return [(counts[term] / max(len(words), 1)) ** 0.5 for term in range(770)]
+
+    rows = [(row["doc_id"], row["text"] or "") for row in shared_rows(small_dir, "documents")]
+    marks = [(doc_id, len(text) % 2) for doc_id, text in rows[:120]]
+    terms = np.array([vector(text) for _, text in rows])
+    centred = terms - terms[:120].mean(axis=0)
+    latent = centred @ np.linalg.svd(centred[:120])[2][:32].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    expected = {}
+    for (doc_id, _), cosines in zip(rows, latent @ latent[:120].T):
+        weights = np.where(cosines >= max(np.sort(cosines)[-15] - 1e-9, 0), cosines, 0)
+        expected[doc_id] = np.average([mark for _, mark in marks], weights=weights)
+    classifier = train_quality_classifier(table(spark, rows), table(spark, marks, LABELS))
+    found = table(spark, rows).select("doc_id", classifier.score(F.col("text")))
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-4)
+
+
 def test_quality_of_odd_rows(spark):
     # Made-up junk: one word again and again.
     rows = [(i, prose(i, 80) if i % 2 else f"{prose(i, 1)} " * 80) for i in range(60)]
@@ -141,6 +222,35 @@ def test_odd_and_unseen_urls(spark):
     assert set(CLASHING) < set(judged.columns)
 
 
+def test_the_regression_matches_a_dense_newton_fit():
+    rng, ridge = np.random.default_rng(0), 1e-3
+    dense = rng.normal(size=(200, 30)) * (rng.random((200, 30)) < 0.3)
+    labels, weights = dense[:, :3].sum(axis=1) + rng.normal(size=200) > 0, np.zeros(30)
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-dense @ weights))
+        curvature = dense.T * (chances * (1 - chances)) @ dense / 200 + ridge * np.eye(30)
+        weights -= np.linalg.solve(curvature, dense.T @ (chances - labels) / 200 + ridge * weights)
+    found = fit_logistic(*np.nonzero(dense), dense[dense != 0], labels, ridge)
+    assert found == pytest.approx(weights, abs=1e-3)
+
+
+def test_the_starter_model_blocks_few_harmless_held_out_hosts(spark):
+    classifier = train_url_classifier(starter_examples(spark))
+    assert classifier.wrongly_blocked < 0.1 and classifier.missed < 0.4
+    # These are made up too, but by hand, and a third of the harmless ones resemble blocked names.
+    by_hand = spark.read.csv(str(Path(__file__).with_name("labelled_urls.csv")), header=True)
+    judged = judge_urls(by_hand.withColumnRenamed("verdict", "label"), classifier)
+    errors = dict(judged.groupBy("label").agg(F.expr("avg(int(label != verdict))")).collect())
+    assert errors["allow"] < 0.1 and errors["block"] < 0.4
+
+
+def test_of_two_equally_long_rules_the_longer_host_wins(spark):
+    rules = {"b.test/en/": "block", "ab.b.test/": "allow"}
+    pages = table(spark, [("http://ab.b.test/en/",)], "url string")
+    judged = judge_urls(pages, train_url_classifier(table(spark, [], EXAMPLES)), rules)
+    assert rows_of(judged, "rule", "verdict") == [("ab.b.test/", "allow")]
+
+
 def test_url_model_learns_from_host_and_path(spark):
     def example(i):
         host, path = ("junk", "page") if i % 4 == 0 else ("site", "junk" if i % 4 == 1 else "page")
