@@ -1,8 +1,9 @@
 """The trie of the openings that conversations share, and what storing each only once would save.
 
 A node is a distinct sequence of first turns, and its *members* are the conversations that begin so.
-Texts are reduced to digests at the scan. A node is then recognised by a digest of its turns' digests,
-with 128 bits of SHA-256 at every step, so that nobody can make two different openings meet.
+Texts are reduced to digests at the scan. A node is then recognised by a digest of its turns'
+digests, with 128 bits of SHA-256 at every step, so that nobody can make two different openings
+meet.
 
 Nothing is gathered by conversation or by node: neither a conversation of a million turns nor an
 opening that a third of the corpus shares goes to one task.
@@ -59,8 +60,9 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
         ``conv_id``, ``depth`` (the turn's place from 1), ``digest`` (of role and text) and
         ``n_bytes`` (of the text in UTF-8).
     """
-    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    turns = conversations.select(F.col("conv_id").cast("long"), "turn", *said).dropna(subset="conv_id")
+    said = [F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text")]
+    turns = conversations.select(F.col("conv_id").cast("long"), "turn", *said)
+    turns = turns.dropna(subset="conv_id")
     ties = stored(turns.groupBy("conv_id", "turn").count().where("count > 1"))
     marked = balanced_lookup(turns, ties, ["conv_id", "turn"], nulls_match=True, spread_by="text")
     order = {
@@ -72,7 +74,8 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
         "digest": _digest(F.concat_ws(":", F.octet_length("role"), "role", "text")),
         "n_bytes": F.octet_length("text").cast("long"),
     }
-    with stored_briefly(marked.withColumns(order | facts).select("conv_id", *order, *facts)) as slim:
+    digested = marked.withColumns(order | facts).select("conv_id", *order, *facts)
+    with stored_briefly(digested) as slim:
         return number_rows(slim, list(order), "depth", within=["conv_id"]).select(*NODE, *facts)
 
 
@@ -141,17 +144,17 @@ def _name_openings(steps: DataFrame, deepest: int, height: int) -> DataFrame:
     That is the digest of the steps in its own band, and of all bands before. The latter is found in
     the same way, as the full bands of a conversation are the steps of a shorter one.
     """
-    in_band = Window.partitionBy("conv_id", "band").orderBy("depth")
-    so_far = F.aggregate(F.collect_list("digest").over(in_band), F.lit(b""), lambda a, b: F.concat(a, b))
+    in_band = F.collect_list("digest").over(Window.partitionBy("conv_id", "band").orderBy("depth"))
+    so_far = F.aggregate(in_band, F.lit(b""), lambda joined, digest: F.concat(joined, digest))
     named = steps.withColumn("band", band_of(height)).withColumn("opening", _digest(so_far))
     if deepest < height:
         return named.drop("band", "digest")
     named = stored(named.drop("digest"))
     full = named.where(F.col("depth") % height == height - 1).select("conv_id", "band", "opening")
     earlier = _name_openings(full.toDF(*NODE, "digest"), deepest // height - 1, height)
-    earlier = earlier.select("conv_id", F.col("depth") + 1, "opening").toDF("conv_id", "band", "before")
+    following = earlier.select("conv_id", F.col("depth") + 1, "opening")
     whole = F.coalesce(_digest(F.concat("before", F.lit(b"/"), "opening")), "opening")
-    joined = lookup(named, earlier, ["conv_id", "band"])
+    joined = lookup(named, following.toDF("conv_id", "band", "before"), ["conv_id", "band"])
     return joined.withColumn("opening", whole).drop("band", "before")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# The lists are walked in strides, for many points at once, so that each step is one array operation.
+# The lists are walked in strides, for many points at once, so each step is one array operation.
 _STRIDE = 16
 _CELLS_AT_ONCE = 1 << 15
 _NEVER = np.iinfo(np.int64).max
@@ -26,7 +26,8 @@ class Orchard:
         order = np.argsort(gaps, axis=1, kind="stable")
         # A neighbour is in reach while the squared distance of the point is a quarter of its own.
         thresholds = -(-np.take_along_axis(gaps, order, axis=1) // 4)
-        padding, shape = ((0, 0), (0, _STRIDE - len(entries) % _STRIDE)), (len(entries), -1, _STRIDE)
+        padding = (0, 0), (0, _STRIDE - len(entries) % _STRIDE)
+        shape = len(entries), -1, _STRIDE
         self._neighbours = np.pad(order, padding).reshape(shape)
         self._thresholds = np.pad(thresholds, padding, constant_values=_NEVER).reshape(shape)
         self._by_sum = np.argsort(entries.sum(axis=1))

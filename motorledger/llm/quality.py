@@ -44,7 +44,8 @@ class QualityClassifier:
         """From 0 to 1, how likely each whole text is good, by the vote of its nearest examples.
 
         A null text scores like an empty one. Where no example is similar, or there are none, the
-        score is 0.5. Nothing is shuffled, and no other column is read.
+        score is 0.5. A long text is read whole, at a linear cost. The table may be empty. Nothing
+        is shuffled, and no other column is read.
         """
         examples = self.examples
 

@@ -1,14 +1,15 @@
 """Sum values over every subtree of a trie, by bands of depth.
 
-Sending each value to all its ancestors multiplies the rows by the depth, and passing totals up level
-by level takes one shuffle per level. Here the depths are cut into bands of a fixed height, and a
-value goes only to its ancestors inside its band. The *band roots*, the nodes at the top of each
-band, form a tree that is shallower by that height. Their totals are completed across the bands in
-the same way, and each then enters the band above as a single value. A row is thus multiplied by the
-height at most, and the passes grow with the logarithm of the depth.
-
-A node is named by its ``depth`` and by ``conv_id``, its least member. A row of *trails* says that at
-some ``depth`` the conversation ``conv_id`` passes through the node whose least member is ``owner``.
+Sending each value to all its ancestors multiplies the rows by the depth, and passing totals up
+level by level takes one shuffle per level. Here the depths are cut into bands of a fixed height,
+and a value goes only to its ancestors inside its band. The *band roots*, the nodes at the top of
+each band, form a tree that is shallower by that height. Their totals are completed across the bands
+in the same way, and each then enters the band above as a single value. A row is thus multiplied by
+the height at most, and the passes grow with the logarithm of the depth.
+
+A node is named by its ``depth`` and by ``conv_id``, its least member. A row of *trails* says that
+at some ``depth`` the conversation ``conv_id`` passes through the node whose least member is
+``owner``.
 """
 
 from __future__ import annotations

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from motorledger.llm.arrays import offsets_of
 from motorledger.llm.batches import MEGABYTE, chunk_bounds, text_chunks
 from motorledger.llm.simple8b import BLOCK_IDS, decode, encode
-from motorledger.llm.storage import new_file, stored, text_bytes
+from motorledger.llm.storage import empty_folder, new_file, stored, text_bytes
 from motorledger.llm.texts import cut_strings
 from motorledger.llm.tokenizing import TextEncoder
 from motorledger.sinks.folder import Folder, task_filesystem
@@ -119,7 +119,7 @@ def write_tokens(
 
     A null or empty text is just the end id. Rows that repeat an id are all written, in the order of
     their texts. Rows without an id have no place in the order and are left out. An empty table
-    gives an empty manifest, and other columns are ignored.
+    gives an empty manifest, and other columns are ignored. A task holds a long text whole.
 
     Args:
         documents: The corpus.
@@ -133,9 +133,7 @@ def write_tokens(
     if not 1 <= escape_bits <= 32:
         raise ValueError("escape_bits must be from 1 to 32")
     spark = documents.sparkSession
-    folder = Folder(spark, output_dir)
-    if folder.names():
-        raise FileExistsError(f"{folder.path} is not empty")
+    folder = empty_folder(spark, output_dir)
     filesystem, root = task_filesystem(folder.path)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 

@@ -34,9 +34,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        if isinstance(self._tokenizer.model, BPE):
-            # Its own cache would outlive it, and so grow a worker by megabytes with every task.
-            self._tokenizer.model._resize_cache(0)
+        # A model's own cache would outlive it, and so grow a worker by megabytes with every task.
+        # Turning it off is no public call, so a version without it only costs that memory.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._cuts_words = _keeps_words_apart(self._tokenizer)
         self._token_bytes = _token_bytes(self._tokenizer)
         self._pieces = pa.array([], pa.large_binary())

@@ -1,12 +1,12 @@
 """Compress vectors to a few bytes each by product quantisation.
 
 See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (TPAMI 2011). A
-vector is cut into parts, and each part is replaced by the number of its nearest entry in a codebook.
-The codebooks are trained by Lloyd's iteration over all vectors, and entries are found by Orchard's
-search. Everything is computed in whole numbers, so no result depends on the partitioning.
+vector is cut into parts, and each part is replaced by the number of its nearest entry in a
+codebook. The codebooks are trained by Lloyd's iteration over all vectors, and entries are found by
+Orchard's search. Everything is computed in whole numbers, so no result depends on the partitioning.
 
-An iteration is one scan. Each task adds up its own parts per entry and only those sums are shuffled,
-so neither a popular entry nor a crowd of equal vectors makes a large group.
+An iteration is one scan. Each task adds up its own parts per entry and only those sums are
+shuffled, so neither a popular entry nor a crowd of equal vectors makes a large group.
 """
 
 from __future__ import annotations
@@ -155,4 +155,4 @@ def _cut(vectors: pa.Array, shape: tuple[int, int, int], scale: int) -> Iterator
 
 def _check_range(largest: float, dimensions: int) -> None:
     if 2 * (largest + 1) >= math.sqrt(2**63 / dimensions):
-        raise ValueError("squared distances would overflow; lower the scale or normalise the vectors")
+        raise ValueError("squared distances would overflow; normalise the vectors")

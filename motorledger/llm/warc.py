@@ -1,7 +1,7 @@
 """WARC 1.1 records (ISO 28500): their headers and parts as expressions, and files of them.
 
-A ``record`` is a binary value: its *header*, its *payload*, and a blank line. The header is all that
-precedes the payload, so it includes the HTTP header where there is one.
+A ``record`` is a binary value: its *header*, its *payload*, and a blank line. The header is all
+that precedes the payload, so it includes the HTTP header where there is one.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def page_headers(pages: DataFrame, captured_at: datetime, revisit_bytes: int) ->
     copy = F.explode(F.sequence(F.lit(1), "count")).alias("copy")
     numbered = stored(slim.groupBy(*slim.columns).count().select(*slim.columns, copy))
     capture = F.struct(F.isnull("page_id").alias("is_nameless"), "page_id", "uri", "copy")
-    ranked = with_totals(numbered.withColumn("own", capture), ["digest"], "own", first=(F.min, "own"))
+    captures = numbered.withColumn("own", capture)
+    ranked = with_totals(captures, ["digest"], "own", first=(F.min, "own"))
 
     revisits = (F.col("size") >= revisit_bytes) & (F.col("own") != F.col("first"))
     date = F.lit(f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
@@ -209,11 +210,12 @@ def _in_batches(path: str, records: Iterator[bytes]) -> Iterator[pa.RecordBatch]
 def _header(first_line: str, fields: dict[str, Column]) -> Column:
     """A first line, the fields that are not null, and a blank line."""
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
-    return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines), F.lit(BLANK_LINE)).cast("binary")
+    text = F.concat_ws("\r\n", F.lit(first_line), *lines)
+    return F.concat(text, F.lit(BLANK_LINE)).cast("binary")
 
 
 def _target_uri() -> Column:
-    """A page's ``url`` with spaces and control characters escaped, so that it cannot end its line."""
+    """A page's ``url`` with spaces and control characters escaped, so it cannot end its line."""
 
     def escape(text: Column, code: int) -> Column:
         return F.replace(text, F.lit(chr(code)), F.lit(f"%{code:02X}"))

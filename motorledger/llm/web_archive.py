@@ -3,12 +3,12 @@
 An archive folder holds two Parquet tables:
 
 * ``payloads``: each distinct ``payload`` under its SHA-256 ``digest``;
-* ``headers``: each record's exact ``header``, the ``digest`` of the payload that follows it, and the
-  columns that say where the record came from.
+* ``headers``: each record's exact ``header``, the ``digest`` of the payload that follows it, and
+  the columns that say where the record came from.
 
-The headers are written last, so a folder that has them is complete. Reading joins the two tables and
-hashes every payload again: one that is missing or altered fails the job instead of giving a wrong
-record. All of this runs in Spark's own functions.
+The headers are written last, so a folder that has them is complete. Reading joins the two tables
+and hashes every payload again: one that is missing or altered fails the job instead of giving a
+wrong record. All of this runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def archive_pages(
 
     Of the pages with equal payloads, the least id is the response and the others revisit it. Null
     ids come last, and equal ids are ordered by URL. Repeated rows each get a record with an id of
-    its own. Null HTML is an empty payload, and a null or empty URL is ``about:blank``. A page is one
-    value, however long. The table may be empty, and other columns are ignored.
+    its own. Null HTML is an empty payload, and a null or empty URL is ``about:blank``. A page is
+    one value, however long. The table may be empty, and other columns are ignored.
 
     Args:
         pages: The pages.
@@ -55,7 +55,8 @@ def archive_records(records: DataFrame, archive_dir: str) -> None:
     may be called ``header``, ``payload`` or ``digest``.
     """
     folder = empty_folder(records.sparkSession, archive_dir).path
-    with stored_briefly(records.select("*", *split_record(F.col("record"))).drop("record")) as parts:
+    split = records.select("*", *split_record(F.col("record"))).drop("record")
+    with stored_briefly(split) as parts:
         digest = F.when(F.length("payload") > 0, F.sha2("payload", 256))
         _write(parts.withColumn("digest", digest).drop("payload"), parts.select("payload"), folder)
 

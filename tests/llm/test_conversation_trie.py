@@ -66,14 +66,13 @@ def test_nulls_ties_repeats_copies_and_a_long_text(spark):
 
 
 def test_a_very_long_conversation_takes_few_passes(spark):
-    turns = spark.range(40_000).selectExpr("id % 2 AS conv_id", "id AS turn", "'u' role", "'x' text")
+    turns = spark.range(40_000).selectExpr("id % 2 conv_id", "id turn", "'u' role", "'x' text")
     nodes = prefix_trie(ordered_turns(turns)).nodes
     found = rows_of(nodes, "depth", "n_convs", "n_leaves", "saved_bytes")
     assert found == [(depth, 2, 1, 20_001 - max(depth, 1)) for depth in range(20_001)]
 
 
-def test_a_group_of_half_the_rows_learns_its_total_in_many_tasks(spark, configured):
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+def test_a_group_of_half_the_rows_learns_its_total_in_many_tasks(spark, configured, unaided):
     configured({"spark.sql.shuffle.partitions": "32"})
     rows = spark.range(8000).withColumn("key", F.when(F.col("id") % 2 == 1, F.col("id")))
     counted = with_totals(rows, ["key"], "id", size=(F.sum, F.lit(1)))

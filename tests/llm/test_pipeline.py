@@ -12,6 +12,7 @@ from tests.llm.corpora import edited, prose, table
 
 SCHEMA = "doc_id long, text string, source string"
 CLEAN, JUNK, COPIES, LEAKED = range(60), range(60, 80), range(80, 84), range(84, 86)
+EMPTY = range(86, 110)
 
 
 @pytest.fixture(scope="module")
@@ -19,10 +20,11 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     question = prose(1000, 30)
     texts = {i: prose(i, 200) for i in CLEAN} | {i: f"{prose(i, 1)} " * 200 for i in JUNK}
     texts |= {i: edited(texts[i % 2], i, i % 4 // 2) for i in COPIES}
-    texts |= {i: f"{prose(i, 170)} {question}" for i in LEAKED}
+    texts |= {i: f"{prose(i, 170)} {question}" for i in LEAKED} | dict.fromkeys(EMPTY, "")
+    labels = [(i, int(i in CLEAN)) for i in (*CLEAN, *JUNK, *EMPTY)]
     tables = {
         "documents": ([(i, text, "rare" if i < 10 else None) for i, text in texts.items()], SCHEMA),
-        "labels": ([(i, int(i in CLEAN)) for i in (*CLEAN, *JUNK)], "doc_id long, quality int"),
+        "labels": (labels, "doc_id long, quality int"),
         "benchmark": ([(0, question)], "item_id long, text string"),
     }
     folder = tmp_path_factory.mktemp("corpus")
@@ -31,8 +33,12 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_every_decision_reaches_the_token_files(spark, corpus_dir, output_dir):
+def test_every_decision_reaches_the_token_files(spark, corpus_dir, output_dir, new_scratch_tables):
     written = corpus_pipeline.run(spark, corpus_dir, output_dir)
+    (report,) = new_scratch_tables()
+    assert "text" not in spark.read.parquet(str(report)).columns
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, "not even opened", output_dir)
     copies = Counter(doc_id for (doc_id,) in rows_of(written, "doc_id"))
     assert set(copies) <= set(CLEAN)
     # The rare source has a third of the weight and a sixth of the words.
@@ -59,7 +65,6 @@ def test_stage_takes_odd_and_empty_tables(spark, corpus_dir, name, expected):
     docs = table(spark, [(*row, None) for row in rows], SCHEMA)
     result = stored(stage(spark, docs, corpus_dir))
     kept = [doc_id for (doc_id,) in rows_of(result, "doc_id")]
-    # No example is empty, so the classifier may judge empty texts either way, but both alike.
-    assert kept == expected or (name == "quality" and kept == [1, 2, *expected])
+    assert kept == expected
     assert name == "token_files" or result.columns == docs.columns
     assert stage(spark, table(spark, [], SCHEMA), corpus_dir).collect() == []

@@ -50,7 +50,9 @@ def directly(rows):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 70), st.integers(1, 5), st.sampled_from([1, 3, 50, 10**8]), st.integers(0, 99))
+@given(
+    st.integers(1, 70), st.integers(1, 5), st.sampled_from([1, 3, 50, 10**8]), st.integers(0, 99)
+)
 def test_search_finds_the_lowest_nearest_entry(size, width, spread, seed):
     values = np.random.default_rng(seed).integers(-spread, spread + 1, (size + 200, width))
     entries, points = values[:size], values[size:]
@@ -84,7 +86,9 @@ def test_ties_copies_and_odd_vectors(spark, tmp_path, count):
 
 def test_a_code_decodes_to_the_vector_that_its_error_was_measured_from(spark):
     steps = np.random.default_rng(1).integers(-99, 99, (200, 6))
-    vectors = table(spark, [(n, row, None) for n, row in enumerate((steps / 8).tolist())], EMBEDDINGS)
+    vectors = table(
+        spark, [(n, row, None) for n, row in enumerate((steps / 8).tolist())], EMBEDDINGS
+    )
     quantizer = train_quantizer(vectors, parts=3, entries=10, scale=8)
     coded = quantizer.encode(vectors.withColumn("code", F.lit("taken")))
     assert set(CLASHING) < set(coded.columns)

@@ -58,13 +58,15 @@ def test_odd_pages_are_archived_once_and_exported_as_standard_records(spark, tmp
     headers, found = [], []
     while data:
         header, _, data = data.partition(b"\r\n\r\n")
-        headers.append(fields := BytesHeaderParser().parsebytes(header.removeprefix(b"WARC/1.1\r\n")))
+        fields = BytesHeaderParser().parsebytes(header.removeprefix(b"WARC/1.1\r\n"))
+        headers.append(fields)
         size = int(fields["Content-Length"])
         payload, data = data[:size].partition(b"\r\n\r\n")[2], data[size + 4 :]
         found.append((*fields.get_all("WARC-Type"), fields["WARC-Payload-Digest"], payload))
     assert sorted(found) == sorted(blocks)
     ids = {fields["WARC-Record-ID"] for fields in headers}
-    assert len(ids) == len(CASES) and {fields["WARC-Refers-To"] for fields in headers} - ids == {None}
+    assert len(ids) == len(CASES)
+    assert {fields["WARC-Refers-To"] for fields in headers} - ids == {None}
     read_back = read_warc_files(spark, str(tmp_path / "warc"))
     assert rows_of(read_back, "record") == rows_of(read_archive(spark, archive), "record")
 
@@ -83,7 +85,9 @@ def test_records_of_other_writers_come_back_byte_for_byte(spark, tmp_path):
     archive_records(read_warc_files(spark, str(tmp_path / "warc")), str(tmp_path / "archive"))
     restored = read_archive(spark, str(tmp_path / "archive"))
     numbered = list(enumerate(records, start=1))
-    assert rows_of(restored) == [(path, *x) for path in ("_b/b.warc.gz", "a.warc") for x in numbered]
+    assert rows_of(restored) == [
+        (path, *x) for path in ("_b/b.warc.gz", "a.warc") for x in numbered
+    ]
     assert pq.read_table(tmp_path / "archive/payloads")["payload"].to_pylist().count(image) == 1
     index = rows_of(index_records(restored.where("path = 'a.warc'")), "record_no", "payload_bytes")
     assert index == [(1, 16), (2, len(image)), (3, len(image)), (4, 0), (5, None)]
@@ -108,8 +112,7 @@ def test_a_file_that_is_cut_anywhere_is_refused():
             list(frame_records(io.BytesIO(record + record[:size])))
 
 
-def test_a_payload_of_half_the_records_is_joined_in_many_tasks(spark, tmp_path, configured):
-    configured({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+def test_a_payload_of_half_the_records_is_joined_in_many_tasks(spark, tmp_path, unaided):
     pages = spark.range(4000).selectExpr("id page_id", "'' url", "string(id % 2 * id) html")
     archive_pages(pages, str(tmp_path))
     assert task_sizes(read_archive(spark, str(tmp_path)))[0] < 1000
