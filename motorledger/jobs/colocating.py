@@ -62,7 +62,7 @@ def write_colocated(
 def colocate_inputs(
     spark: SparkSession, input_dir: str, output_dir: str, bucket_count: int | None = None
 ) -> DataFrame:
-    """Copy Parquet inputs into the bucketed layout that an import makes; return the tables' sizes."""
+    """Copy Parquet inputs into the bucketed layout of an import; return the tables' sizes."""
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     inputs.require(*REPORT_INPUTS)
     plain = {name: getattr(inputs, name) for name in REPORT_INPUTS if name != "registrations"}

@@ -17,7 +17,6 @@ def lookup(
     how: str = "left",
     *,
     nulls_match: bool = False,
-    salt_nulls_by: str | None = None,
     colocated: bool = False,
     suffix: str = "_lookup",
 ) -> DataFrame:
@@ -26,8 +25,9 @@ def lookup(
     There is no broadcast hint. Spark broadcasts the table while its size is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond that, where adaptive
     execution splits the partitions of hot keys. It only does so when both sides come straight from
-    a shuffle, which a table that was just deduplicated on the key does not. The salt is therefore
-    part of every join key, even where it is constant: it earns the table a shuffle of its own.
+    a shuffle, which a table that was just deduplicated on the key does not. A mark for null keys is
+    therefore part of every join key: it earns the table a shuffle of its own. To split hot keys
+    without adaptive execution, use ``motorledger.operators.skew.balanced_lookup``.
 
     Args:
         rows: The rows to enrich. Their columns stay first and in order.
@@ -35,9 +35,7 @@ def lookup(
         on: The key columns, which have the same names on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         nulls_match: Whether a null key matches a null key.
-        salt_nulls_by: A whole-number column of ``rows`` by which those with a null key are spread
-            over all tasks. It has no effect if nulls match.
-        colocated: Both sides are bucketed alike by the keys. The salt is left out, so that neither
+        colocated: Both sides are bucketed alike by the keys. The mark is left out, so that neither
             is shuffled.
         suffix: Added to a column of ``table`` whose name is taken.
     """
@@ -49,9 +47,8 @@ def lookup(
 
     equal = Column.eqNullSafe if nulls_match else operator.eq
     conditions = [equal(F.col(key), F.col(other)) for key, other in zip(keys, table_keys)]
-    null_salt = F.col(salt_nulls_by) if salt_nulls_by and not nulls_match else F.lit(1)
     if not colocated:
-        conditions.append(_salt(keys, null_salt) == _salt(table_keys, F.lit(1)))
+        conditions.append(_null_mark(keys) == _null_mark(table_keys))
     return rows.join(table, conditions, how).drop(*table_keys)
 
 
@@ -66,5 +63,5 @@ def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, held, keys, "left_anti", nulls_match=True)
 
 
-def _salt(keys: Sequence[str], null_salt: Column) -> Column:
-    return F.when(reduce(operator.or_, map(F.isnull, keys)), null_salt).otherwise(0)
+def _null_mark(keys: Sequence[str]) -> Column:
+    return F.when(reduce(operator.or_, map(F.isnull, keys)), 1).otherwise(0)

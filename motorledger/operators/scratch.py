@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_table(spark: SparkSession) -> str:
-    """A new path for an intermediate table, which lasts as long as the present ``scratch_scope``."""
+    """A new path for an intermediate table, which lasts as long as its ``scratch_scope``."""
     if (scope := _scope.get()) is None:
         return scratch_folder(spark, "table")
     root = Folder(spark, _scratch_root(spark))

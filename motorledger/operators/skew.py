@@ -66,7 +66,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None
     hashes = defaultdict(list)
     for hashed, count in frequent or ():
         if _HOT_KEYS_PER_TASK * tasks * count >= total:
-            hashes[2 ** math.ceil(math.log2(_PARTS_PER_TASK * tasks * count / total))].append(hashed)
+            parts = 2 ** math.ceil(math.log2(_PARTS_PER_TASK * tasks * count / total))
+            hashes[parts].append(hashed)
     return HotKeys(rows.select(*keys).schema, dict(hashes))
 
 

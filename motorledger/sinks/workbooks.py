@@ -158,7 +158,8 @@ def read_workbooks(store: Store, name: str, sheets: Sequence[Sheet]) -> DataFram
     tab = F.explode(F.lit([sheet.name for sheet in sheets])).alias("tab")
     tabs = spread_files(store.read(f"{name}_manifest").select("*", tab), "file_name", "tab")
     if store.folder.is_direct:
-        work, load = tabs.withColumn("content", F.col("file_name")), file_reader(store.spark, folder)
+        work = tabs.withColumn("content", F.col("file_name"))
+        load = file_reader(store.spark, folder)
     else:
         work, load = with_content(tabs.withColumn("path", F.col("file_name")), folder), bytes
     blocks = decode_sheets(work, F.col("tab"), verbatim=True, load=load)
@@ -178,7 +179,7 @@ def _save_through_spark(
 ) -> DataFrame:
     """Have Spark's text writer save each workbook as one line, and then give it its name.
 
-    That writer ends every line with a separator. A ZIP file ends in a zero byte, which serves as it.
+    That writer ends every line with a separator. The zero byte that ends a ZIP file serves as it.
     """
     encode = partial(encode_partition, headers=headers)
     books = materialize(rows.mapInArrow(encode, f"{_MANIFEST}, content binary"))

@@ -24,7 +24,7 @@ def calendar_lines(files: DataFrame) -> DataFrame:
     headers, records = WORK_CALENDAR.by_header, materialize(split_records(files))
     records = records.withColumn("fields", fields_of("record"))
     indexes = [F.array_position("fields", header).cast("int") - 1 for header in headers]
-    layouts = records.where(F.col("record_no") == 1).select("file", F.array(*indexes).alias("indexes"))
+    layouts = records.where("record_no = 1").select("file", F.array(*indexes).alias("indexes"))
     data = records.where((F.col("record_no") > 1) & (F.col("record") != ""))
     values = {
         name: F.get("fields", F.get("indexes", number)).try_cast(WORK_CALENDAR.types[name])

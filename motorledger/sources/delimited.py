@@ -80,7 +80,7 @@ def split_records(pieces: DataFrame) -> DataFrame:
 
 
 def fields_of(record: Column | str) -> Column:
-    """The fields of a record without their quotes, by the row's ``separator``; empty ones are null."""
+    """The unquoted fields of a record, by the row's ``separator``; empty ones are null."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -119,7 +119,8 @@ def _texts(pieces: DataFrame) -> DataFrame:
     text = F.make_valid_utf8(raw)
     if "piece" not in pieces.columns:
         # Spark's text reader takes the byte order mark off by itself.
-        pieces, text = pieces.withColumn("piece", F.lit([0])), F.regexp_replace(text, r"\A﻿", "")
+        text = F.regexp_replace(text, r"\A\x{FEFF}", "")
+        pieces = pieces.withColumn("piece", F.lit([0]))
     file = F.struct(*pieces.drop("piece", "content").columns)
     columns = file, F.coalesce("piece", F.array()), F.is_valid_utf8(raw), text
     return materialize(pieces.select(*columns).toDF(*_PIECE, "is_utf8", "text"))
@@ -138,17 +139,18 @@ def _with_separators(texts: DataFrame) -> DataFrame:
 
 
 def _chain(texts: DataFrame) -> DataFrame:
-    """Whether each piece ``starts_open`` and ``ends_open``, its record ``count`` and ``first_no``."""
+    """Whether each piece ``starts_open`` and ``ends_open``, its ``count`` and ``first_no``."""
     either = F.lit(False), F.lit(True)
     from_inside = F.concat(F.lit('"'), "text")
     closes_well = F.rlike(from_inside, _pattern(rf"\A{_QUOTED}(?![^SEP\r\n])"))
     # The added last quote is a record of its own, unless it closes a field.
     left_open = [F.element_at(_records(start, F.lit(True)), -1) != '"' for start in either]
+    counts = [F.size(_records(start, end)) for start in either for end in either]
     reports = texts.select(
         *_PIECE,
         F.when(from_inside.rlike(rf"\A{_QUOTED}"), closes_well).alias("closes"),
         F.array(*left_open).alias("left_open"),
-        F.array(*[F.size(_records(start, end)) for start in either for end in either]).alias("counts"),
+        F.array(*counts).alias("counts"),
     )
 
     along = Window.partitionBy("file").orderBy("piece")
@@ -167,7 +169,8 @@ def _chain(texts: DataFrame) -> DataFrame:
         .withColumn("settings", settings)
         .withColumn("ends_open", flips % 2 == 1)
         .withColumn("starts_open", F.lag("ends_open", 1, False).over(along))
-        .select(*_PIECE, "starts_open", "ends_open", count.alias("count"), first_no.alias("first_no"))
+        .withColumns({"count": count, "first_no": first_no})
+        .select(*_PIECE, "starts_open", "ends_open", "count", "first_no")
     )
 
 

@@ -24,7 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from motorledger.operators.scratch import scratch_table
 from motorledger.sinks.folder import Folder, task_filesystem
 
-_FILE = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+_TIME = pa.timestamp("us", "UTC")
+_FILE = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": _TIME})
 _ENTRY = _FILE.append(pa.field("is_folder", pa.bool_()))
 _NAMES_AT_ONCE = 100_000
 # The paths that Spark's sources would skip, or take for a pattern.

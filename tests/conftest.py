@@ -100,9 +100,16 @@ def configured(spark):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def unaided(configured):
+    """Turn off the broadcasts and the adaptive execution that would hide a hot key."""
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configured({"spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.fixture
 def new_scratch_tables(spark):
-    """Tell the intermediate tables that have been made since the test began, and are still there."""
+    """Tell the intermediate tables that the test has made, and that are still there."""
     root = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
     before = set(root.glob("table-*"))
     return lambda: set(root.glob("table-*")) - before

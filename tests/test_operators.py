@@ -31,10 +31,10 @@ def test_first_row_does_not_depend_on_partitioning(spark, partitions):
 def test_lookup_nulls_repeats_and_clashing_names(spark):
     rows = spark.createDataFrame([(0, None, "a"), (1, None, "b"), (2, 7, "c")], ["n", "k", "v"])
     table = spark.createDataFrame([(None, "none"), (7, "x"), (7, "y")], "k int, v string")
-    plain = lookup(rows, table, "k", salt_nulls_by="n")
+    plain = lookup(rows, table, "k")
     assert plain.columns == ["n", "k", "v", "v_lookup"]
     assert rows_of(plain, "n", "v_lookup") == [(0, None), (1, None), (2, "x"), (2, "y")]
-    matching = lookup(rows, table, "k", nulls_match=True, salt_nulls_by="n")
+    matching = lookup(rows, table, "k", nulls_match=True)
     assert rows_of(matching, "n", "v_lookup") == [(0, "none"), (1, "none"), (2, "x"), (2, "y")]
     assert rows_of(lookup(rows, table, "k", "left_anti"), "n") == [(0,), (1,)]
 

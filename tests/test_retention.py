@@ -85,7 +85,9 @@ def test_a_failed_release_and_its_scratch_tables_leave_nothing(spark, store, new
     assert not new_scratch_tables() and not store.folder.names("latest")
 
 
-def test_nights_expire_whole_and_only_after_a_finished_one(spark, inputs_of, output_dir, monkeypatch):
+def test_nights_expire_whole_and_only_after_a_finished_one(
+    spark, inputs_of, output_dir, monkeypatch
+):
     jobs = [replace(LIEN_LEDGER, name=r.name, lead=r, others=()) for r in LIEN_LEDGER.reports]
     monkeypatch.setattr(nightly, "JOBS", jobs)
 

@@ -80,7 +80,9 @@ def test_a_key_with_half_the_rows_is_spread_in_both_joins(spark, skewed_dir, con
     configured(UNAIDED)
     inputs = Inputs(spark, skewed_dir)
     rows = market_registrations(inputs, DEFAULTS)
-    unsplit = lookup(rows, inputs.creditors.withColumnRenamed("tax_id", "creditor_id"), "creditor_id")
+    unsplit = lookup(
+        rows, inputs.creditors.withColumnRenamed("tax_id", "creditor_id"), "creditor_id"
+    )
     assert task_sizes(unsplit)[0] >= ROWS / 2
     named = with_creditor_name(rows, inputs.creditors)
     for joined in (named, with_first_sale(rows, inputs.dealer_sales, "dealer")):
@@ -100,7 +102,9 @@ def test_reports_are_the_same_when_every_join_is_split(spark, awkward_dir, confi
         run_together(spark, [lambda plan=plan: check(plan, legacy) for plan in plans])
 
 
-def test_bucketed_vehicles_meet_without_an_exchange_or_a_full_bucket(spark, bucketed_dir, configured):
+def test_bucketed_vehicles_meet_without_an_exchange_or_a_full_bucket(
+    spark, bucketed_dir, configured
+):
     configured(UNAIDED | {"spark.sql.shuffle.partitions": "4"})
     inputs = Inputs(spark, bucketed_dir).by_vehicle()
     sold = with_first_sale(market_registrations(inputs, DEFAULTS), inputs.dealer_sales, "dealer")
@@ -123,5 +127,7 @@ def test_buckets_change_no_report(spark, skewed_dir, bucketed_dir, plan):
 
 def test_sales_given_by_the_caller_outrank_the_bucketed_ones(spark, bucketed_dir):
     no_sales = Inputs(spark, bucketed_dir).dealer_sales.limit(0)
-    rows = daily.showroom_registrations(Inputs(spark, bucketed_dir, dealer_sales=no_sales), DEFAULTS)
+    rows = daily.showroom_registrations(
+        Inputs(spark, bucketed_dir, dealer_sales=no_sales), DEFAULTS
+    )
     assert rows.dropna(subset="showroom").isEmpty()
