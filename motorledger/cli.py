@@ -138,6 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_folders(stream)
     _add_settings(stream)
     _add_keep(stream)
+    stream.add_argument("--mirror", action="store_true", help="follow an inbox as sync_inbox does")
     stream.add_argument("--interval", help="like '5 minutes' (default: catch up once and end)")
 
     locate = subparsers.add_parser("locate", help="Print the current folders of published tables.")
@@ -231,8 +232,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     folders = (options.input_dir, options.output_dir)
-    pace = {"interval": options.interval, "keep": options.keep}
-    start_stream(spark, options.name, *folders, _settings(options), **pace).awaitTermination()
+    manner = {"interval": options.interval, "keep": options.keep, "mirror": options.mirror}
+    start_stream(spark, options.name, *folders, _settings(options), **manner).awaitTermination()
 
 
 def _locate(spark: SparkSession, options: argparse.Namespace) -> None:

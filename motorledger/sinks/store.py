@@ -74,6 +74,10 @@ class Snapshot:
         parts = [staged] if (staged := self._out_of_place(name)) else self._parts(name, months)
         return [f"{self.folder.path}/{part}" for part in parts]
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a table, which are known even if it has no files."""
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def read(self, name: str, months: Months | None = None) -> DataFrame:
         """Scan a table, or only some months of a table that is split by month."""
         return self._scan(name, self._parts(name, months))
@@ -95,8 +99,7 @@ class Snapshot:
         return [part for part in parts if _month_of(part) in wanted]
 
     def _scan(self, name: str, parts: Iterable[str]) -> DataFrame:
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
+        table, schema = self._tables[name], self.schema(name)
         if not (paths := [f"{self.folder.path}/{part}" for part in parts]):
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls)

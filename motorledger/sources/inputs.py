@@ -93,9 +93,9 @@ class Inputs:
         return path
 
     def _open(self, name: str) -> DataFrame:
-        path = self.path(name)
+        path, recorded = self.path(name), bool(self._store.paths(name))
         try:
-            stored = self.spark.read.parquet(path).schema
+            stored = self._store.schema(name) if recorded else self.spark.read.parquet(path).schema
         except AnalysisException as error:
             raise InputError(f"{name} cannot be read ({error.getCondition()})") from error
         return self.spark.read.schema(_schema(name, stored)).parquet(path)

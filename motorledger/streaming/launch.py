@@ -26,15 +26,16 @@ def start_stream(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
     keep: int | None = None,
+    mirror: bool = False,
 ) -> StreamingQuery:
     """Follow the files that are added to the registration and sales tables of an input folder.
 
-    For the stream ``inbox``, the input folder is instead the root of an inbox of workbooks. With
-    ``keep``, each batch expires all but so many newest releases.
+    For the stream ``inbox``, the input folder is instead the root of an inbox of workbooks, which
+    it may ``mirror``. With ``keep``, each batch expires all but so many newest releases.
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir, keep)
     if name == "inbox":
-        return watch_inbox(Inbox(spark, input_dir, settings.yearly_name), store, interval=interval)
+        return watch_inbox(Inbox(spark, input_dir, settings.yearly_name), store, interval, mirror)
 
     def arrivals(table: str) -> DataFrame:
         inputs.require(table)
