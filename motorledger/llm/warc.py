@@ -58,7 +58,7 @@ def page_headers(pages: DataFrame, captured_at: datetime, revisit_bytes: int) ->
     date = F.lit(f"{captured_at.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}")
     described = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
     http = _header("HTTP/1.1 200 OK", described)
-    reference = {
+    revisit_fields = {
         "WARC-Profile": F.lit(_IDENTICAL_PAYLOAD),
         "WARC-Refers-To": _record_id("first"),
         "WARC-Refers-To-Target-URI": F.col("first.uri"),
@@ -71,7 +71,7 @@ def page_headers(pages: DataFrame, captured_at: datetime, revisit_bytes: int) ->
         "WARC-Date": date,
         "WARC-Target-URI": F.col("uri"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
-        **{name: F.when(revisits, value) for name, value in reference.items()},
+        **{name: F.when(revisits, value) for name, value in revisit_fields.items()},
         PAGE_ID: F.col("page_id"),
         "Content-Type": F.lit("application/http;msgtype=response"),
         "Content-Length": F.length(http) + F.when(revisits, 0).otherwise(F.col("size")),

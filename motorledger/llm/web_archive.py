@@ -42,7 +42,7 @@ def archive_pages(
         pages: The pages.
         archive_dir: A new or empty folder.
         captured_at: The date of the records.
-        revisit_bytes: Smaller payloads are always responses, as a reference would save nothing.
+        revisit_bytes: Smaller payloads are always responses, as a revisit would save nothing.
     """
     folder = empty_folder(pages.sparkSession, archive_dir).path
     _write(page_headers(pages, captured_at, revisit_bytes), pages.select(page_payload()), folder)
