@@ -4,18 +4,20 @@
 
 The input folder holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on
 all that the stage before it kept, and all but the last return the columns that they were given,
-whatever those are called. Any stage may be given an empty table. This file is part of
-``motorledger.llm``.
+whatever those are called. Any stage may be given an empty table, and reads a long text whole, at a
+linear cost. This file is part of ``motorledger.llm``.
 """
 
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.llm.decontamination import find_contamination
+from motorledger.llm.groups import one_row_per_id
 from motorledger.llm.mixing import cyclic_weights, mix_sources, size_and_variety
 from motorledger.llm.near_duplicates import near_duplicates
 from motorledger.llm.queries import (
@@ -25,7 +27,9 @@ from motorledger.llm.queries import (
     read_table,
     write_and_verify_tokens,
 )
-from motorledger.llm.storage import stored
+from motorledger.llm.storage import empty_folder, stored, stored_briefly
+from motorledger.operators.joins import lookup
+from motorledger.operators.scratch import scratch_scope, scratch_table
 from motorledger.session import build_session
 
 
@@ -44,9 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words all stay. Of rows that repeat an id, one with the least text stays. Rows
     without an id go, because no later stage could refer to them.
     """
-    row = F.min_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.groupBy("doc_id").agg(row).join(kept, "doc_id", "left_semi").select("row.*")
+    dropped = stored(near_duplicates(docs).where("NOT kept").select("doc_id"))
+    rows = one_row_per_id(docs, "doc_id", by=F.coalesce("text", F.lit("")))
+    return lookup(rows, dropped, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,18 +66,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each row up to three times, or leave it out, so that the sources meet their weights.
 
-    Null is a source like any other. Texts without words add nothing and go.
+    Null is a source like any other. Texts without words add nothing and go. Rows that repeat an id,
+    or have none, each count; those that also have the same text are taken or left together.
     """
-    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    weights = cyclic_weights(docs, SOURCE_WEIGHTS)
-    mixed = mix_sources(rows, weights, *size_and_variety(F.col("row.text")))
+    measured = docs.select("doc_id", "source", F.struct("*"), *size_and_variety(F.col("text")))
+    rows = stored(measured.toDF("doc_id", "source", "row", "size", "variety"))
+    mixed = mix_sources(rows, cyclic_weights(rows, SOURCE_WEIGHTS), F.col("size"), F.col("variety"))
     return mixed.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def write_token_files(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the tokens of every row that has an id, repeats too, and report them as read back."""
+    """Write the tokens of every row that has an id, repeats too, and report them as read back.
+
+    A null or empty text is just the end id.
+    """
     return write_and_verify_tokens(docs, output_dir)
 
 
@@ -89,13 +97,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written and read by the next stage.
 
-    The token files go under ``spark.checkpoint.dir`` unless ``output_dir`` names a new folder.
+    The token files go under ``spark.checkpoint.dir`` unless ``output_dir`` names a new folder. Each
+    table is removed once the next is written, so only the token files and their report remain.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    if output_dir:
+        empty_folder(spark, output_dir)
+    docs, report = read_table(spark, sf_dir, "documents"), scratch_table(spark)
     *filters, (_, write) = STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
-    return stored(write(spark, docs, sf_dir, output_dir))
+    with ExitStack() as latest:
+        for _, stage in filters:
+            with latest.pop_all(), scratch_scope():
+                docs = latest.enter_context(stored_briefly(stage(spark, docs, sf_dir)))
+        with scratch_scope():
+            return stored(write(spark, docs, sf_dir, output_dir), report)
 
 
 def main() -> None:
