@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from motorledger.operators.scratch import scratch_folder, scratch_table
 from motorledger.sinks.folder import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the heap, and tasks cut it up anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+}
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -25,12 +29,14 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_table(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WHILE_WRITING}
+    for name, value in _WHILE_WRITING.items():
+        spark.conf.set(name, value)
     try:
         rows.write.options(**{"parquet.page.size.row.check.min": "1"}).parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 

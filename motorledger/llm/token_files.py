@@ -137,18 +137,22 @@ def write_tokens(
     filesystem, root = task_filesystem(folder.path)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
+    def encode_chunks(chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        encoder = TextEncoder(definition.value)
+        for chunk in chunks:
+            yield chunk["doc_id"].to_numpy(), *encoder.encode(chunk["text"], end_id)
+            pa.default_memory_pool().release_unused()
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = text_chunks(batches, 4 * MEGABYTE)
+        chunks = text_chunks(batches, 2 * MEGABYTE)
         if (first := next(chunks, None)) is None:
             return
-        encoder = TextEncoder(definition.value)
-        encoded = (
-            (chunk["doc_id"].to_numpy(), *encoder.encode(chunk["text"], end_id))
-            for chunk in chain([first], chunks)
-        )
+        encoded = encode_chunks(chain([first], chunks))
         name = f"tokens-{TaskContext.get().partitionId():08d}.s8b"
         with new_file(filesystem, f"{root}/{name}") as stream:
             row = (name, *write_token_file(stream, encoded, escape_bits), stream.tell())
+        # Arrow keeps freed memory for later, and the worker outlives this task.
+        pa.default_memory_pool().release_unused()
         columns = ["file", "n_documents", "n_tokens", "n_bytes"]
         yield pa.RecordBatch.from_pylist([dict(zip(columns, row))])
 

@@ -18,14 +18,16 @@ from motorledger.llm.texts import cut_strings, raw_bytes
 _IDS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 1 << 15
 _PIECES_PER_STRING = 100
+# Frequent words turn up early, so remembering more would cost memory and save little.
+_REMEMBERED_PIECES = 1 << 18
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives whole texts, without added special tokens.
 
     A byte-level tokenizer never joins a visible character with white space that follows it. Texts
-    are cut at such places, and each distinct piece is encoded once for the life of the encoder,
-    which is some ten times faster. For other tokenizers a piece is a whole text.
+    are cut at such places, and each distinct piece is encoded once per call, or only once if it is
+    remembered, which is some ten times faster. For other tokenizers a piece is a whole text.
     """
 
     def __init__(self, definition: str) -> None:
@@ -65,9 +67,10 @@ class TextEncoder:
 
         calls = chunk_bounds(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
         encode = self._encode_joined if self._cuts_words else self._encode_each
-        self._ids = pa.concat_arrays([self._ids, *(encode(new[start:end]) for start, end in calls)])
-        self._pieces = pa.concat_arrays([self._pieces, new])
-        return self._ids.take(places)
+        ids = pa.concat_arrays([self._ids, *(encode(new[start:end]) for start, end in calls)])
+        if len(self._pieces) < _REMEMBERED_PIECES:
+            self._ids, self._pieces = ids, pa.concat_arrays([self._pieces, new])
+        return ids.take(places)
 
     def _encode_joined(self, pieces: pa.Array) -> pa.Array:
         """Join the pieces that meet at a word end, to save the tokenizer's cost per string."""
