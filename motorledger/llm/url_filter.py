@@ -155,7 +155,7 @@ def fit_logistic(
     while True:
         errors = _logistic(np.bincount(row, value * ahead[column])) - labels
         gradient = np.bincount(column, value * errors[row]) / len(labels) + ridge * ahead
-        if np.linalg.norm(gradient) < _GRADIENT_TOLERANCE:
+        if np.square(gradient).sum() < _GRADIENT_TOLERANCE**2:
             return ahead
         stepped = ahead - gradient / steepness
         weights, ahead = stepped, stepped + momentum * (stepped - weights)
