@@ -9,6 +9,7 @@ from motorledger.functions.text import compact_key
 from motorledger.operators.components import shared_token_edges, with_component
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.operators.stacking import stack
 from motorledger.sources.inputs import Inputs
 
@@ -58,4 +59,4 @@ def vehicle_identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
         F.count_distinct("vehicle_key").alias("id_count"),
         F.count_distinct("chassis").alias("vin_count"),
     )
-    return lookup(sales.select("src_row", "cluster_row"), clusters, "cluster_row")
+    return balanced_lookup(sales.select("src_row", "cluster_row"), clusters, "cluster_row")

@@ -12,6 +12,7 @@ from motorledger.operators.grouping import count_by, first_per_key
 from motorledger.operators.joins import lookup
 from motorledger.operators.nearby import sums_within
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.dealers import canonical_zones, first_sales, sold_vehicles, unique_sites
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import current_registrations, market_registrations
@@ -62,16 +63,21 @@ def finance_zone_mix(
     zones = first_per_key(zones, "showroom", order=nulls_last)
     sites = unique_sites(inputs.sites).select("site_id", F.upper("site_name").alias("showroom"))
     sales = first_sales(inputs.dealer_sales, "site_id")
-    sold = lookup(market_registrations(inputs, settings), sales, "vehicle_key", "inner")
+    sold = balanced_lookup(market_registrations(inputs, settings), sales, "vehicle_key", "inner")
+    kinds = {
+        "lease_units": is_lease(),
+        "credit_units": is_credit(),
+        "unfinanced_units": ~is_financed(),
+    }
+    # Counting comes first, so that a large site brings one row a month to the joins that follow.
+    per_site = sold.groupBy("reg_period", "site_id").agg(
+        *[F.count_if(kind).alias(name) for name, kind in kinds.items()]
+    )
     return (
-        sold.transform(lookup, sites, "site_id")
+        per_site.transform(lookup, sites, "site_id")
         .transform(lookup, zones, "showroom")
         .groupBy("reg_period", "finance_zone", "market_type")
-        .agg(
-            F.count_if(is_lease()).alias("lease_units"),
-            F.count_if(is_credit()).alias("credit_units"),
-            F.count_if(~is_financed()).alias("unfinanced_units"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in kinds])
     )
 
 

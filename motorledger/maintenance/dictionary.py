@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.operators.grouping import count_by
-from motorledger.operators.joins import lookup
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.lenders import lender_names
 from motorledger.plans.registrations import current_registrations
 from motorledger.settings import DEFAULTS, Settings
@@ -72,6 +72,6 @@ def merge_lender_amendments(
         merged = release.replace(DICTIONARY, amend(before, amendments))
         renamed = merged.where(F.col("outcome") != "kept").select("tax_id", "old_name", "new_name")
         rows = rows.select("src_row", "src_file", "vehicle_id", "reg_date", "tax_id")
-        restated = release.replace(RESTATED, lookup(rows, renamed, "tax_id", "inner"))
+        restated = release.replace(RESTATED, balanced_lookup(rows, renamed, "tax_id", "inner"))
     units = count_by(restated, "tax_id", name="restated_units")
     return merged.join(units, "tax_id", "left").fillna({"restated_units": 0})

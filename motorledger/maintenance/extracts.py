@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize, scratch_scope
+from motorledger.operators.skew import balanced_lookup
 from motorledger.operators.stacking import stack
 from motorledger.plans.registrations import standing_files, with_file_dates
 from motorledger.sinks.store import Release, Store, months_in
@@ -47,7 +47,7 @@ def swap_months(delivery: DataFrame, release: Release) -> Swap | None:
     if not months:
         return None
 
-    rows = lookup(delivery, winners, "src_file", "inner")
+    rows = balanced_lookup(delivery, winners, "src_file", "inner")
     replaced = [month for month in months if month is not None]
     displaced = release.read_like(EXTRACTS, rows, replaced)
     release.replace(_FILES, standing.select("src_file"))

@@ -13,8 +13,8 @@ from motorledger.functions.flags import is_financed
 from motorledger.maintenance.extracts import EXTRACTS, swap_months
 from motorledger.maintenance.keyed import KeyedTable
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize, scratch_scope
+from motorledger.operators.skew import balanced_lookup
 from motorledger.operators.stacking import stack
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
@@ -45,7 +45,8 @@ def merge_vehicle_status(
         if swap is None and STATUS.exists(release):
             return STATUS.read(release)
         affected = (stack(*swap) if swap else facts).select("vehicle_key").distinct()
-        rows = lookup(release.read_like(EXTRACTS, facts), affected, "vehicle_key", "left_semi")
+        extracts = release.read_like(EXTRACTS, facts)
+        rows = balanced_lookup(extracts, affected, "vehicle_key", "left_semi")
         latest_first = [F.bitwise_not("src_row")]
         rows = first_per_key(rows.select(*_FACTS, "is_financed"), "vehicle_key", order=latest_first)
         wanted = with_creditor_name(rows, creditors).select(

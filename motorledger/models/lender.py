@@ -16,8 +16,8 @@ from motorledger.models.training import (
     with_chances,
 )
 from motorledger.operators.grouping import count_by, first_per_key, sum_units
-from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import current_registrations
 from motorledger.settings import DEFAULTS, Settings
@@ -79,7 +79,8 @@ def _scores(counts: DataFrame, chances: DataFrame) -> DataFrame:
     by_brand = sum_units(train, "brand", "class_no")
     favourites = first_per_key(by_brand, "brand", order=[-F.col("units"), "class_no"])
     favourites = favourites.select("brand", F.col("class_no").alias("favourite"))
-    return lookup(with_chances(test, chances), favourites, "brand", nulls_match=True).agg(
+    scored = with_chances(test, chances)
+    return balanced_lookup(scored, favourites, "brand", nulls_match=True).agg(
         F.sum("units").alias("test_rows"),
         accuracy(_likeliest()).alias("accuracy"),
         accuracy(F.coalesce("favourite", F.lit(0))).alias("baseline_accuracy"),

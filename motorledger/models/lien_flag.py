@@ -15,8 +15,8 @@ from motorledger.models.training import (
     with_chances,
 )
 from motorledger.operators.grouping import count_by
-from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.registrations import current_registrations
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
@@ -74,7 +74,8 @@ def _scores(counts: DataFrame, chances: DataFrame) -> DataFrame:
 
     smoothed_rate = (F.sum(F.col("class_no") * F.col("units")) + 1) / (F.sum("units") + 2)
     brand_rates = train.groupBy("brand").agg(smoothed_rate.alias("brand_rate"))
-    return lookup(with_chances(test, chances), brand_rates, "brand", nulls_match=True).agg(
+    scored = with_chances(test, chances)
+    return balanced_lookup(scored, brand_rates, "brand", nulls_match=True).agg(
         F.sum("units").alias("test_rows"),
         log_loss(_lien_chance()).alias("log_loss"),
         log_loss(F.coalesce("brand_rate", F.lit(0.5))).alias("baseline_log_loss"),

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorledger.operators.grouping import sum_units
-from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize, scratch_folder
+from motorledger.operators.skew import balanced_lookup
 from motorledger.session import run_together
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -117,4 +117,4 @@ def _fit(examples: DataFrame, penalty: float, path: str) -> tuple[LogisticRegres
 
 def with_chances(rows: DataFrame, chances: DataFrame) -> DataFrame:
     """Give rows the ``chances`` that ``learn_chances`` found for their features."""
-    return lookup(rows, chances, chances.drop("chances").columns, nulls_match=True)
+    return balanced_lookup(rows, chances, chances.drop("chances").columns, nulls_match=True)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 
 # With Spark's default of 10,000 rows per Arrow batch, a task holds two million edges at a time.
 _BATCHES_AT_ONCE = 200
@@ -33,7 +34,7 @@ def shared_token_edges(members: DataFrame) -> DataFrame:
     """
     hubs = members.groupBy("token").agg(F.min("node").alias("other"), F.max("node").alias("last"))
     shared = hubs.where(F.col("other") != F.col("last"))
-    linked = lookup(members, shared, "token", "inner")
+    linked = balanced_lookup(members, shared, "token", "inner", spread_by="node")
     return linked.where(F.col("node") != F.col("other")).select("node", "other")
 
 

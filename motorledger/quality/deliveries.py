@@ -10,6 +10,7 @@ from motorledger.operators.grouping import count_by, first_per_key
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.series import all_dates
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.registrations import (
     delivered_files,
     in_market,
@@ -59,7 +60,7 @@ def redelivery_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         .dropna()
         .withColumn("src_file", F.explode(F.array("old_file", "new_file")))
     )
-    rows = lookup(registrations, materialize(comparisons), "src_file", "inner")
+    rows = balanced_lookup(registrations, materialize(comparisons), "src_file", "inner")
     rows = with_vehicle_period(rows).where(F.isnotnull("vehicle_key"))
 
     def first_in(file: str) -> Column:
@@ -150,7 +151,8 @@ def approx_reporting_delay(spark: SparkSession, input_dir: str) -> DataFrame:
     with a rank error of 1/10,000; the other measures are exact.
     """
     registrations = Inputs(spark, input_dir).registrations.where(may_be_monthly())
-    monthly = lookup(registrations, materialize(_monthly_files(registrations)), "src_file", "inner")
+    files = materialize(_monthly_files(registrations))
+    monthly = balanced_lookup(registrations, files, "src_file", "inner")
     key = ["vehicle_key", "reg_date"]
     rows = with_vehicle_date(monthly).select(*key, "file_date", "src_row", "department")
     firsts = first_per_key(rows, *key, order=["file_date", "src_row"]).dropna(subset=key)

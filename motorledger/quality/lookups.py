@@ -10,6 +10,7 @@ from motorledger.functions.text import fold_name
 from motorledger.operators.grouping import count_by, sum_units
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.operators.spelling import nearest_names
 from motorledger.operators.stacking import stack
 from motorledger.plans.aliases import alias_brands, alias_showrooms
@@ -56,7 +57,8 @@ def lookup_coverage(
         F.when(is_yes("lien_1"), F.isnotnull("creditor_name")).alias("creditor"),
         F.when(is_lease(), F.isnotnull("lessor_name")).alias("lessor"),
     )
-    cells = lookup(lookup(cells, sales, "vehicle_key"), sites, "site_id")
+    # Sites are joined to the sales alone, or all unsold vehicles would meet under a null site.
+    cells = lookup(cells, balanced_lookup(sales, sites, "site_id"), "vehicle_key")
     hits = with_calendar(cells, inputs.work_calendar.withColumn("has_day", found)).select(
         "reg_period",
         "units",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.dates import months_apart
 from motorledger.functions.flags import is_yes
 from motorledger.operators.grouping import count_by
-from motorledger.operators.joins import lookup
+from motorledger.operators.skew import balanced_lookup
 from motorledger.operators.stacking import stack
 from motorledger.plans.aliases import alias_brands
 from motorledger.plans.dealers import first_sales, recent_sales
@@ -100,7 +100,7 @@ def legacy_join_inflation(
     rows = alias_brands(market_registrations(inputs, settings), inputs.name_aliases)
     weight, no_id = F.coalesce("matches", F.lit(1)), F.isnull("vehicle_id")
     return (
-        lookup(rows, matches, "vehicle_id", nulls_match=True)
+        balanced_lookup(rows, matches, "vehicle_id", nulls_match=True)
         .groupBy("brand", "reg_period")
         .agg(
             F.count("*").alias("units"),

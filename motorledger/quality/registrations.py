@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from motorledger.functions.flags import FLAGS, NO, YES, is_lease, is_yes
 from motorledger.functions.text import is_blank
 from motorledger.operators.grouping import count_by
-from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
+from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.registrations import DERIVED_COLUMNS, current_registrations
 from motorledger.schemas import data_columns
 from motorledger.session import run_together
@@ -111,7 +111,7 @@ def repeated_vehicles(
         .otherwise("repeat")
     )
     return (
-        lookup(rows, repeated, "vehicle_key", "left_semi")
+        balanced_lookup(rows, repeated, "vehicle_key", "left_semi")
         .groupBy("vehicle_key")
         .agg(
             F.count("*").alias("row_count"),
