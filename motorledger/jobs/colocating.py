@@ -1,11 +1,12 @@
-"""Store registrations and sales so that the daily reports join them without a shuffle.
+"""Store registrations and sales so that the reports match vehicles without shuffling them.
 
-The vehicle join is the only one in those reports whose two sides both grow. Its shuffle is paid
+The vehicle join is the only one in the reports whose two sides both grow. Its shuffle is paid
 once, when the inputs are written: both sides go into the same buckets, by vehicle key.
 
 A key that holds many registrations, such as null or a placeholder, would fill one bucket. Its rows
-are therefore dealt out over parts, which are bucketed separately. The sales side is the slim table
-``vehicle_sales``: each vehicle's first sale of every month, repeated for each part of its key.
+are therefore dealt out over parts, which are bucketed separately and numbered from 1. Part 0 thus
+says that a bucket has all rows of the key. The sales side is the slim table ``vehicle_sales``: each
+vehicle's first sale of every month, repeated for each part of its key.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from motorledger.functions.text import compact_key
 from motorledger.jobs.daily_market import daily_market_job
 from motorledger.operators.grouping import first_per_key
-from motorledger.operators.skew import find_hot_keys
+from motorledger.operators.skew import PART, find_hot_keys
 from motorledger.operators.stacking import stack
 from motorledger.schemas import REPORT_INPUTS
 from motorledger.session import run_together
@@ -50,11 +51,14 @@ def write_colocated(
     hot = find_hot_keys(keyed, [key], bucket_count)
     sold = sales.select(compact_key("vehicle_id").alias(key), *_SALE_COLUMNS).dropna(subset=key)
     firsts = first_per_key(sold, key, "sale_year", "sale_month")
+    part = F.col(PART) + (hot.parts() > 1).cast("int")
+    dealt = hot.deal(keyed, "src_row").withColumn(PART, part)
+    repeated = hot.repeat(firsts).withColumn(PART, part)
 
     write = partial(release.replace_bucketed, buckets=Buckets(BUCKET_KEYS, bucket_count))
     writes = [
-        partial(write, "registrations", hot.deal(keyed, "src_row"), order=["src_file", "src_row"]),
-        partial(write, VEHICLE_SALES, hot.repeat(firsts), order=["sale_year", "sale_month"]),
+        partial(write, "registrations", dealt, order=["src_file", "src_row"]),
+        partial(write, VEHICLE_SALES, repeated, order=["sale_year", "sale_month"]),
     ]
     run_together(spark, writes)
 

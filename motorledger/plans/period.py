@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.text import label, upper_cased, zero_pad
 from motorledger.operators.grouping import count_by, first_per_key
-from motorledger.operators.skew import balanced_lookup
+from motorledger.operators.joins import lookup
+from motorledger.operators.skew import PART, balanced_lookup
 from motorledger.plans.aliases import alias_brands
 from motorledger.plans.dealers import recent_sales
 from motorledger.plans.lenders import attribute_lender, with_creditor_name, without_creditor_name
 from motorledger.plans.registrations import current_registrations
 from motorledger.settings import DEFAULTS, Settings
-from motorledger.sources.inputs import Inputs
+from motorledger.sources.inputs import BUCKET_KEYS, Inputs
 
 # The verdicts of the lien check, as the dashboards show them.
 WITH_LIEN = "CON PRENDA"
@@ -99,9 +101,20 @@ def lien_extract(
 def vehicle_lender(
     inputs: Inputs, settings: Settings, attributed: DataFrame | None = None
 ) -> DataFrame:
-    """One registration per exact vehicle id, with its lender."""
-    rows = attributed or attributed_registrations(inputs, settings)
-    return _preferred_registrations(rows, *_VEHICLE_COLUMNS)
+    """One registration per exact vehicle id, with its lender.
+
+    Bucketed inputs are scanned even if ``attributed`` is given, as those rows would be shuffled.
+    """
+    if not inputs.has_buckets():
+        rows = attributed or attributed_registrations(inputs, settings)
+        return _preferred_registrations(rows, *_VEHICLE_COLUMNS)
+    rows = reported_registrations(inputs.by_vehicle(), settings)
+    carried = [name for name in _VEHICLE_COLUMNS if name not in ("creditor_name", "lender")]
+    return (
+        _preferred_in_buckets(rows, *carried, "creditor_id", "leasing")
+        .transform(attribute_lender, inputs.creditors, inputs.lessors, settings.legacy)
+        .select(*_VEHICLE_COLUMNS)
+    )
 
 
 def recent_dealer_sales(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -126,15 +139,20 @@ def checked_sales(
     Args:
         inputs: The input tables.
         settings: The run's parameters.
-        vehicles: The stored rows of ``vehicle_lender``, if the caller has them.
+        vehicles: The stored rows of ``vehicle_lender``, if the caller has them. Bucketed inputs
+            take precedence, as the sold vehicles are found in those without a shuffle.
     """
     sales = recent_dealer_sales(inputs, settings)
     # Few vehicles were sold recently, so the registry is cut down to them before anything else.
     sold = sales.select("vehicle_id").distinct()
-    registry = vehicles or reported_registrations(inputs, settings)
+    if inputs.has_buckets():
+        registry = _recently_sold(inputs.by_vehicle(), settings)
+    else:
+        registry = vehicles or reported_registrations(inputs, settings)
+    is_settled = registry is vehicles
     by_vehicle = partial(balanced_lookup, on="vehicle_id", nulls_match=settings.legacy)
     registry = by_vehicle(registry, sold, how="left_semi")
-    if vehicles is None:
+    if not is_settled:
         needed = "vehicle_id", "src_row", "creditor_id", "lien_1", "report_date"
         preferred = _preferred_registrations(registry, *needed)
         registry = with_creditor_name(preferred, inputs.creditors, settings.legacy)
@@ -184,8 +202,29 @@ def validate_liens(spark: SparkSession, input_dir: str, settings: Settings = DEF
     )
 
 
-def _preferred_registrations(rows: DataFrame, *columns: str) -> DataFrame:
+def _recently_sold(bucketed: Inputs, settings: Settings) -> DataFrame:
+    """The reported registrations that may have the exact id of a recent sale.
+
+    Equal ids have equal keys, so they share a bucket. A blank id has no key, and is always kept.
+    """
+    rows = reported_registrations(bucketed, settings)
+    sales = recent_sales(bucketed.dealer_sales, settings).select(*BUCKET_KEYS)
+    may_match = F.lit(settings.legacy) | F.isnotnull("vehicle_id")
+    keyless = rows.where(F.isnull(BUCKET_KEYS[0]) & may_match)
+    return lookup(rows, sales, BUCKET_KEYS, "left_semi", colocated=True).unionByName(keyless)
+
+
+def _preferred_registrations(
+    rows: DataFrame, *columns: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Each exact vehicle id's first row: monthly files by date, and only then the yearly ones."""
     order = [F.isnull("file_date"), "file_date", "src_row"]
-    firsts = first_per_key(rows.select(*columns, "file_date"), "vehicle_id", order=order)
-    return firsts.drop("file_date")
+    slim = rows.select(*within, *columns, "file_date")
+    return first_per_key(slim, *within, "vehicle_id", order=order).select(*columns)
+
+
+def _preferred_in_buckets(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same choice, made inside each bucket. Only split keys send on one row per task and id."""
+    is_split = F.col(PART) > 0
+    whole = _preferred_registrations(rows.where(~is_split), *columns, within=BUCKET_KEYS)
+    return whole.unionByName(_preferred_registrations(rows.where(is_split), *columns))

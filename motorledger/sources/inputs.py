@@ -22,6 +22,7 @@ Fact = TypeVar("Fact")
 # What an import stores beside the input tables, and the hidden columns of its buckets.
 REGISTRATION_FILES, VEHICLE_SALES = "registration_files", "vehicle_sales"
 BUCKET_KEYS = ("_vehicle_key", PART)
+_BUCKETED = {"registrations": "registrations", "dealer_sales": VEHICLE_SALES}
 
 
 class InputError(ValueError):
@@ -75,16 +76,20 @@ class Inputs:
             return self._store.read(REGISTRATION_FILES)
         return self.registrations.select("src_file")
 
+    def has_buckets(self) -> bool:
+        """Whether registrations and sales are bucketed by vehicle, and neither has a stand-in."""
+        return VEHICLE_SALES in self._store and not self._given & _BUCKETED.keys()
+
     def by_vehicle(self) -> Inputs:
         """These inputs for a vehicle join: with both sides in their buckets, if there are any.
 
         The two tables then have the ``BUCKET_KEYS``; see ``motorledger.jobs.colocating``.
         """
-        sides = {"registrations": "registrations", "dealer_sales": VEHICLE_SALES}
-        if VEHICLE_SALES not in self._store or self._given & sides.keys():
+        if not self.has_buckets():
             return self
+        sides = {name: self._store.read(stored) for name, stored in _BUCKETED.items()}
         bucketed = copy(self)
-        bucketed._opened = self._opened | {n: self._store.read(side) for n, side in sides.items()}
+        bucketed._opened = self._opened | sides
         return bucketed
 
     def path(self, name: str) -> str:

@@ -1,11 +1,15 @@
 """Hot keys are spread without Spark's help, and bucketed inputs are joined without a shuffle."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from motorledger.analytics.network import finance_zone_mix
 from motorledger.jobs.colocating import colocate_inputs
+from motorledger.jobs.period_audit import PERIOD_AUDIT
+from motorledger.operators.components import shared_token_edges
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.skew import balanced_lookup, find_hot_keys
@@ -13,6 +17,9 @@ from motorledger.plans import daily, ledger, period
 from motorledger.plans.dealers import with_first_sale
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import market_registrations
+from motorledger.quality.lookups import lookup_coverage
+from motorledger.quality.reconciliation import legacy_join_inflation
+from motorledger.quality.registrations import repeated_vehicles
 from motorledger.session import run_together
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sources.inputs import Inputs
@@ -102,6 +109,35 @@ def test_reports_are_the_same_when_every_join_is_split(spark, awkward_dir, confi
         run_together(spark, [lambda plan=plan: check(plan, legacy) for plan in plans])
 
 
+@pytest.mark.parametrize("analysis", [finance_zone_mix, legacy_join_inflation, repeated_vehicles])
+def test_no_join_of_an_analysis_fills_one_task(
+    spark, skewed_dir, configured, monkeypatch, analysis
+):
+    configured(UNAIDED)
+    frame, joins = type(spark.range(0)), []
+    join = frame.join
+
+    def recorded(*arguments):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(frame, "join", recorded)
+    assert_same_rows(analysis(spark, skewed_dir), defined(analysis.__name__, skewed_dir))
+    sizes = run_together(spark, [partial(task_sizes, joined.select()) for joined in joins])
+    assert max(size for own in sizes for size in own) < 2 * ROWS / TASKS
+
+
+def test_coverage_is_the_same_when_its_joins_are_split(spark, awkward_dir, unaided):
+    assert_same_rows(lookup_coverage(spark, awkward_dir), defined("lookup_coverage", awkward_dir))
+
+
+def test_a_token_of_half_the_nodes_is_linked_in_many_tasks(spark, configured):
+    configured(UNAIDED)
+    edges = shared_token_edges(spark.range(ROWS).selectExpr("id node", "id % 2 * id token"))
+    sizes = task_sizes(edges)
+    assert sum(sizes) == ROWS / 2 - 1 and sizes[0] < 2 * ROWS / TASKS
+
+
 def test_bucketed_vehicles_meet_without_an_exchange_or_a_full_bucket(
     spark, bucketed_dir, configured
 ):
@@ -125,6 +161,42 @@ def test_buckets_change_no_report(spark, skewed_dir, bucketed_dir, plan):
     assert not spark.catalog.listTables()
 
 
+def test_the_period_tables_leave_the_registry_in_its_buckets(
+    spark, skewed_dir, bucketed_dir, configured
+):
+    inputs = Inputs(spark, bucketed_dir)
+    vehicles = period.vehicle_lender(inputs, DEFAULTS)
+    choice = re.search(r"(?s)Aggregate\([^\n]*_vehicle_key.*?FileScan", plan_of(vehicles))[0]
+    assert "Exchange" not in choice and "partial_min_by" in choice
+    assert_same_rows(vehicles, defined("vehicle_lender", skewed_dir))
+
+    configured(UNAIDED | {"spark.sql.shuffle.partitions": "4"})
+    text = plan_of(period.checked_sales(inputs, DEFAULTS))
+    (join,) = re.findall(r"(?s)SortMergeJoin \[_vehicle_key.*?FileScan.*?FileScan", text)
+    assert "LeftSemi" in join and "Exchange" not in join
+
+
+def test_the_period_job_publishes_the_same_from_buckets(spark, inputs_of, store, tmp_path):
+    ids = [None, "", " ", "A1", "A 1", "\xa0A1", *["HOT", "H OT"] * 4]
+    registrations = [
+        {"vehicle_id": ids[n % len(ids)] if n % 3 else f"V{n % 90}", "creditor_id": n % 5}
+        for n in range(400)
+    ]
+    sales = [
+        {"vehicle_id": vehicle_id, "dealer": f"d{n}", "sale_year": 2022, "sale_month": month}
+        for n, vehicle_id in enumerate([*ids, "V3", "V 6", "V9", "unregistered"])
+        for month in (1, 5 + n % 2)
+    ]
+    creditors = [{"tax_id": key, "entity": f"Banco {key}"} for key in range(4)]
+    plain = inputs_of(registrations=registrations, dealer_sales=sales, creditors=creditors)
+    colocate_inputs(spark, plain, str(tmp_path / "buckets"), bucket_count=4)
+    bucketed, legacy = Inputs(spark, str(tmp_path / "buckets")), Settings(legacy=True)
+    PERIOD_AUDIT.run(bucketed, store, DEFAULTS)
+    for plan in (period.vehicle_lender, period.liens_by_dealer):
+        assert_same_rows(store.read(plan.__name__), defined(plan.__name__, plain))
+        assert_same_rows(plan(bucketed, legacy), defined(f"legacy_{plan.__name__}", plain))
+
+
 def test_sales_given_by_the_caller_outrank_the_bucketed_ones(spark, bucketed_dir):
     no_sales = Inputs(spark, bucketed_dir).dealer_sales.limit(0)
     rows = daily.showroom_registrations(
