@@ -3,26 +3,38 @@
 An archive folder holds two Parquet tables:
 
 * ``payloads``: each distinct ``payload`` under its SHA-256 ``digest``;
-* ``headers``: each record's exact ``header``, the ``digest`` of the payload that follows it, and
-  the columns that say where the record came from.
+* ``headers``: each record's exact ``header``, the ``digest`` and ``generation`` of the payload that
+  follows it, and the columns that say where the record came from.
 
-The headers are written last, so a folder that has them is complete. Reading joins the two tables
-and hashes every payload again: one that is missing or altered fails the job instead of giving a
-wrong record. All of this runs in Spark's own functions.
+Most of a new crawl repeats the last one. An archive may therefore name a *parent*, and then stores
+only the payloads that none of its ancestors holds intact. Its *generation* is the number of those
+ancestors. No archive is changed once it is written.
+
+The headers are written last, so a folder that has them is complete. Reading joins the tables and
+hashes every payload again: one that is missing or altered fails the job instead of giving a wrong
+record. All of this runs in Spark's own functions.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.llm.storage import empty_folder, stored, stored_briefly
 from motorledger.llm.warc import BLANK_LINE, page_headers, page_payload, split_record
 from motorledger.operators.skew import balanced_lookup
+from motorledger.sinks.folder import Folder
 
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_ANCESTORS = "ancestors.json"
+_ADDRESS = ["digest", "generation"]
+# The caller's columns are stored under this prefix, so that they may have any name.
+_ORIGIN = "origin_"
 
 
 def archive_pages(
@@ -30,6 +42,7 @@ def archive_pages(
     archive_dir: str,
     captured_at: datetime = UNKNOWN_TIME,
     revisit_bytes: int = 100,
+    parent_dir: str | None = None,
 ) -> None:
     """Archive one WARC record for each row of ``page_id``, ``url`` and ``html``.
 
@@ -43,40 +56,98 @@ def archive_pages(
         archive_dir: A new or empty folder.
         captured_at: The date of the records.
         revisit_bytes: Smaller payloads are always responses, as a revisit would save nothing.
+        parent_dir: An earlier archive to share payloads with, which changes no record. It and its
+            own ancestors must then stay where they are.
     """
-    folder = empty_folder(pages.sparkSession, archive_dir).path
-    _write(page_headers(pages, captured_at, revisit_bytes), pages.select(page_payload()), folder)
+    folder = empty_folder(pages.sparkSession, archive_dir)
+    ancestors = _lineage(pages.sparkSession, parent_dir)
+    headers = page_headers(pages, captured_at, revisit_bytes)
+    headers = headers.withColumnRenamed("page_id", f"{_ORIGIN}page_id")
+    _write(headers, pages.select(page_payload()), folder, ancestors)
 
 
-def archive_records(records: DataFrame, archive_dir: str) -> None:
+def archive_records(records: DataFrame, archive_dir: str, parent_dir: str | None = None) -> None:
     """Archive any WARC records, such as those of ``read_warc_files``, in a new or empty folder.
 
-    ``read_archive`` gives back each ``record`` byte for byte, with the other columns, of which none
-    may be called ``header``, ``payload`` or ``digest``.
+    ``read_archive`` gives back each ``record`` byte for byte, with the other columns, whatever
+    their names. Null records stay null, repeated rows stay repeated, and the table may be empty.
+    ``parent_dir`` is as for ``archive_pages``.
     """
-    folder = empty_folder(records.sparkSession, archive_dir).path
-    split = records.select("*", *split_record(F.col("record"))).drop("record")
+    folder = empty_folder(records.sparkSession, archive_dir)
+    ancestors = _lineage(records.sparkSession, parent_dir)
+    marked = records.toDF(*[n if n == "record" else _ORIGIN + n for n in records.columns])
+    split = marked.select("*", *split_record(F.col("record"))).drop("record")
     with stored_briefly(split) as parts:
         digest = F.when(F.length("payload") > 0, F.sha2("payload", 256))
-        _write(parts.withColumn("digest", digest).drop("payload"), parts.select("payload"), folder)
+        headers = parts.withColumn("digest", digest).drop("payload")
+        _write(headers, parts.select("payload").dropna(), folder, ancestors)
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Restore every ``record``. A payload that many records share is joined in several tasks."""
-    headers, payloads = (spark.read.parquet(f"{archive_dir}/{n}") for n in ("headers", "payloads"))
+    payloads = _payloads(spark, _lineage(spark, archive_dir))
     damage = F.raise_error(F.format_string("the payload %s is missing or altered", "digest"))
-    verified = (
-        F.when(F.isnull("digest"), F.lit(b""))
-        .when(F.sha2("payload", 256) == F.col("digest"), F.col("payload"))
-        .otherwise(damage)
-    )
-    joined = balanced_lookup(headers, payloads, "digest", spread_by="header")
-    record = F.concat("header", verified, F.lit(BLANK_LINE.encode()))
-    return joined.withColumn("record", record).drop("header", "digest", "payload")
+    verified = F.when(F.isnull("digest"), F.lit(b"")).when(_is_intact(), F.col("payload"))
+    record = F.concat("header", verified.otherwise(damage), F.lit(BLANK_LINE.encode()))
+    headers = spark.read.parquet(f"{archive_dir}/headers")
+    joined = balanced_lookup(headers, payloads, _ADDRESS, spread_by="header")
+    restored = joined.withColumn("record", record).drop("header", "payload", *_ADDRESS)
+    return restored.toDF(*[name.removeprefix(_ORIGIN) for name in restored.columns])
 
 
-def _write(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
-    # Every task drops its own repeats first, so a common payload is shuffled once per task.
+def audit_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List every payload at which ``read_archive`` would fail; a sound archive gives no rows.
+
+    Payloads are hashed where they are scanned, and only their addresses are shuffled.
+
+    Returns:
+        The ``digest``, the ``archive`` that should hold it, the ``problem`` (``missing`` or
+        ``altered``) and ``n_records``, the records that need it.
+    """
+    lineage = _lineage(spark, archive_dir)
+    held = _payloads(spark, lineage).select(*_ADDRESS, _is_intact().alias("is_intact"))
+    headers = spark.read.parquet(f"{archive_dir}/headers").dropna(subset="digest")
+    needed = headers.groupBy(*_ADDRESS).agg(F.count("*").alias("n_records"))
+    problem = F.when(F.isnull("is_intact"), "missing").when(~F.col("is_intact"), "altered")
+    archive = F.get(F.lit(lineage), "generation").alias("archive")
+    checked = needed.join(held, _ADDRESS, "left")
+    return checked.select("digest", archive, problem.alias("problem"), "n_records").dropna()
+
+
+def _is_intact() -> Column:
+    return F.sha2("payload", 256) == F.col("digest")
+
+
+def _lineage(spark: SparkSession, archive_dir: str | None) -> list[str]:
+    """An archive's ancestors by generation, and then itself."""
+    if archive_dir is None:
+        return []
+    folder = Folder(spark, archive_dir)
+    if not any(name.endswith(".parquet") for name in folder.names("headers")):
+        raise FileNotFoundError(f"{folder.path} is no complete archive")
+    ancestors = json.loads(folder.read_text(_ANCESTORS)) if folder.exists(_ANCESTORS) else []
+    return [*ancestors, folder.path]
+
+
+def _payloads(spark: SparkSession, lineage: Sequence[str]) -> DataFrame:
+    tables = [
+        spark.read.parquet(f"{folder}/payloads").withColumn("generation", F.lit(generation))
+        for generation, folder in enumerate(lineage)
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _write(headers: DataFrame, payloads: DataFrame, folder: Folder, ancestors: list[str]) -> None:
     addressed = payloads.select(F.sha2("payload", 256).alias("digest"), "payload")
-    stored(addressed.dropDuplicates(["digest"]), f"{folder}/payloads")
-    stored(headers, f"{folder}/headers")
+    # Every task drops its own repeats first, so a common payload is shuffled once per task.
+    addressed, generation = addressed.dropDuplicates(["digest"]), F.lit(len(ancestors))
+    if ancestors:
+        folder.create_text(_ANCESTORS, json.dumps(ancestors))
+        # The earlier copies are hashed again, so that a good one never gives way to a damaged one.
+        intact = _payloads(headers.sparkSession, ancestors).where(_is_intact())
+        inherited = stored(intact.groupBy("digest").agg(F.min("generation").alias("generation")))
+        addressed = addressed.join(inherited, "digest", "left_anti")
+        headers = balanced_lookup(headers, inherited, "digest", spread_by="header")
+        generation = F.coalesce("generation", generation)
+    stored(addressed, f"{folder.path}/payloads")
+    stored(headers.withColumn("generation", generation), f"{folder.path}/headers")

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from motorledger.llm.queries import archived_pages
 from motorledger.llm.warc import frame_records, index_records, read_warc_files, write_warc_files
-from motorledger.llm.web_archive import archive_pages, archive_records, read_archive
+from motorledger.llm.web_archive import archive_pages, archive_records, audit_archive, read_archive
 from tests.builders import put
 from tests.comparing import assert_same_rows, defined, in_order, rows_of, task_sizes
 from tests.llm.corpora import table
@@ -38,6 +38,16 @@ def foreign_record(kind: str, media: str, block: bytes) -> bytes:
     return f"{header}content-length: {len(block)}\r\n\r\n".encode("latin-1") + block + b"\r\n\r\n"
 
 
+def resources(spark, letters: str):
+    """One record for each letter, which is its payload."""
+    records = [foreign_record("resource", "text/plain", letter.encode()) for letter in letters]
+    return spark.createDataFrame(pa.table({"record": pa.array(records, pa.binary())}))
+
+
+def stored_payloads(archive) -> str:
+    return b"".join(sorted(pq.read_table(archive / "payloads")["payload"].to_pylist())).decode()
+
+
 def test_shared_pages_match_their_sql(spark, medium_dir):
     assert_same_rows(archived_pages(spark, medium_dir), defined("archived_pages", medium_dir))
 
@@ -105,6 +115,51 @@ def test_an_altered_payload_is_refused(spark, tmp_path):
         archive_pages(table(spark, [], PAGES), str(tmp_path / "good"))
 
 
+def test_later_crawls_store_only_new_payloads(spark, tmp_path, unaided):
+    crawls, parent = [("aab", "ab"), ("bcc", "c"), ("acd", "d"), ("", "")], None
+    for number, (payloads, new) in enumerate(crawls):
+        folder, records = tmp_path / str(number), resources(spark, payloads)
+        archive_records(records, str(folder), parent)
+        assert stored_payloads(folder) == new
+        assert rows_of(read_archive(spark, str(folder))) == rows_of(records)
+        parent = str(folder)
+    with pytest.raises(FileNotFoundError, match="no complete archive"):
+        archive_records(records, str(tmp_path / "orphan"), str(tmp_path / "absent"))
+
+
+def test_a_parent_changes_no_record_of_a_page(spark, tmp_path):
+    pages = table(spark, [page for page, _ in CASES[:-1]], PAGES)
+    first, again = str(tmp_path / "first"), str(tmp_path / "again")
+    archive_pages(pages, first)
+    archive_pages(pages, again, parent_dir=first)
+    assert pq.read_table(f"{again}/payloads").num_rows == 0
+    assert_same_rows(read_archive(spark, again), read_archive(spark, first))
+
+
+def test_damage_is_listed_and_not_inherited(spark, tmp_path):
+    good, damaged, heir = (tmp_path / name for name in ("good", "damaged", "heir"))
+    records = resources(spark, "aabc")
+    a, b, c = (hashlib.sha256(letter.encode()).hexdigest() for letter in "abc")
+    archive_records(records, str(good))
+    pq.write_to_dataset(pq.read_table(good / "headers"), damaged / "headers")
+    # Made-up damage: one payload is altered, and another is lost.
+    pq.write_to_dataset(pa.table({"digest": [a, c], "payload": [b"?", b"c"]}), damaged / "payloads")
+    found = [(a, f"file:{damaged}", "altered", 2), (b, f"file:{damaged}", "missing", 1)]
+    assert rows_of(audit_archive(spark, str(damaged))) == sorted(found)
+
+    archive_records(records, str(heir), str(damaged))
+    assert stored_payloads(heir) == "ab"
+    assert audit_archive(spark, str(heir)).isEmpty()
+
+
+def test_other_columns_may_have_any_name_and_a_record_may_be_null(spark, tmp_path):
+    names = ["header", "Payload", "digest", "generation", "origin_x", "a.b", "record"]
+    rows = [(*"uvwxyz", foreign_record("resource", "text/plain", b"a")), (*"uvwxyz", None)]
+    archive_records(spark.createDataFrame(rows, names), str(tmp_path))
+    restored = read_archive(spark, str(tmp_path))
+    assert restored.columns == names and rows_of(restored) == rows
+
+
 def test_a_file_that_is_cut_anywhere_is_refused():
     record = foreign_record("resource", "text/plain", b"\r\n\r\ntext")
     for size in range(1, len(record)):
