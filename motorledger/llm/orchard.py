@@ -14,58 +14,77 @@ import numpy as np
 _STRIDE = 16
 _CELLS_AT_ONCE = 1 << 15
 _NEVER = np.iinfo(np.int64).max
+# Up to this squared norm, squared distances are at most 2**24, and so exact in single precision.
+_SHORT_NORM = 1 << 22
 
 
 class Orchard:
     """The sorted neighbour lists of a codebook of longs, whose squared distances fit in longs."""
 
     def __init__(self, entries: np.ndarray) -> None:
-        self._entries = entries
-        norms = np.einsum("ij,ij->i", entries, entries)
+        self._entries = _narrowed(entries)
+        norms = _squared_norms(entries)
         gaps = norms[:, None] + norms - 2 * entries @ entries.T
         order = np.argsort(gaps, axis=1, kind="stable")
         # A neighbour is in reach while the squared distance of the point is a quarter of its own.
         thresholds = -(-np.take_along_axis(gaps, order, axis=1) // 4)
         padding = (0, 0), (0, _STRIDE - len(entries) % _STRIDE)
-        shape = len(entries), -1, _STRIDE
-        self._neighbours = np.pad(order, padding).reshape(shape)
-        self._thresholds = np.pad(thresholds, padding, constant_values=_NEVER).reshape(shape)
+        # Each row is one stride. The lists follow each other, and each ends out of all reach.
+        self._strides_per_list = len(entries) // _STRIDE + 1
+        self._neighbours = np.pad(order, padding).reshape(-1, _STRIDE)
+        self._thresholds = np.pad(thresholds, padding, constant_values=_NEVER).reshape(-1, _STRIDE)
         self._by_sum = np.argsort(entries.sum(axis=1))
         self._sums = entries.sum(axis=1)[self._by_sum]
 
     def nearest(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's nearest entry, the lowest if several tie, and its squared distance."""
-        blocks = np.array_split(points, 1 + points.size // _CELLS_AT_ONCE)
+        blocks = map(_narrowed, np.array_split(points, 1 + points.size // _CELLS_AT_ONCE))
         return tuple(map(np.concatenate, zip(*map(self._search, blocks))))
 
     def distances(self, points: np.ndarray, entries: np.ndarray) -> np.ndarray:
         """The squared distance of each point from the entry at its place in ``entries``."""
-        differences = self._entries.take(entries, axis=0)
-        differences -= points
-        return np.einsum("ij,ij->i", differences, differences)
+        differences = self._entries.take(entries, axis=0) - points
+        if differences.dtype != np.int16:
+            return _squared_norms(differences)
+        squares = differences.astype(np.float32)
+        squares *= squares
+        return (squares @ np.ones(squares.shape[1], np.float32)).astype(np.int64)
 
     def _search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size, active = len(self._entries), np.arange(len(points))
         # Near points have similar sums, which gives a first guess for free.
         best = self._by_sum[np.searchsorted(self._sums[:-1], points.sum(axis=1))]
-        distance, stride = self.distances(points, best), np.zeros(len(points), int)
-        visited = np.zeros(len(points) * size, bool)
-        visited[active * size + best] = True
+        distance, stride = self.distances(points, best), best * self._strides_per_list
+        unvisited = np.ones(len(points) * size, bool)
+        unvisited[active * size + best] = False
         while len(active):
-            current, radius = best[active], distance[active]
-            listed = self._neighbours[current, stride[active]]
-            in_reach = self._thresholds[current, stride[active]] <= radius[:, None]
+            current, walked = best[active], stride[active]
+            listed = self._neighbours.take(walked, axis=0)
+            in_reach = self._thresholds.take(walked, axis=0) <= distance[active, None]
             marks = active[:, None] * size + listed
-            fresh = np.flatnonzero(in_reach & ~visited.take(marks))
-            visited[marks.take(fresh)] = True
-            measured = np.full(listed.shape, _NEVER)
-            asking = points.take(active.take(fresh // _STRIDE), axis=0)
-            measured.put(fresh, self.distances(asking, listed.take(fresh)))
-
-            least = measured.min(axis=1)
-            winner = np.where(measured == least[:, None], listed, size).min(axis=1)
-            jumps = (least < radius) | ((least == radius) & (winner < current))
-            best[active[jumps]], distance[active[jumps]] = winner[jumps], least[jumps]
-            stride[active] = np.where(jumps, 0, stride[active] + 1)
+            fresh = np.flatnonzero(in_reach & unvisited.take(marks))
+            unvisited[marks.take(fresh)] = False
+            asking, entries = active.take(fresh // _STRIDE), listed.take(fresh)
+            measured = self.distances(points.take(asking, axis=0), entries)
+
+            # Few entries are as near as the best so far, and only those are looked at again.
+            near = np.flatnonzero(measured <= distance.take(asking))
+            asking, entries, measured = asking[near], entries[near], measured[near]
+            best[asking[measured < distance[asking]]] = size
+            np.minimum.at(distance, asking, measured)
+            np.minimum.at(best, asking, np.where(measured == distance[asking], entries, size))
+
+            jumps = best[active] != current
+            stride[active] = np.where(jumps, best[active] * self._strides_per_list, walked + 1)
             active = active[jumps | in_reach[:, -1]]
         return best, distance
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """Short vectors in 16 bits, as the search spends most of its time on fetching them."""
+    is_short = _squared_norms(vectors).max(initial=0) <= _SHORT_NORM
+    return vectors.astype(np.int16) if is_short else vectors

@@ -59,6 +59,15 @@ def test_search_finds_the_lowest_nearest_entry(size, width, spread, seed):
     assert np.array_equal(Orchard(entries).nearest(points), by_all_entries(points, entries))
 
 
+@pytest.mark.parametrize("entry_reach", [2046, 2049, 40_000])
+@pytest.mark.parametrize("point_reach", [2046, 2049, 40_000])
+def test_distances_are_exact_on_both_sides_of_single_precision(entry_reach, point_reach):
+    near_axis = np.random.default_rng(0).integers(-1, 2, (300, 4))
+    entries = near_axis[:40] + [entry_reach, 0, 0, 0]
+    points = near_axis[40:] - [point_reach, 0, 0, 0]
+    assert np.array_equal(Orchard(entries).nearest(points), by_all_entries(points, entries))
+
+
 @pytest.mark.parametrize(("width", "most"), [(2, 40), (32, 256)])
 def test_search_stops_early_and_measures_no_entry_twice(width, most):
     values = np.random.default_rng(0).integers(-1000, 1000, (1256, width))
