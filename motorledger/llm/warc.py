@@ -1,7 +1,7 @@
 """WARC 1.1 records (ISO 28500): their headers and parts as expressions, and files of them.
 
-A ``record`` is a binary value: its *header*, its *payload*, and a blank line. The header is all
-that precedes the payload, so it includes the HTTP header where there is one.
+A ``record`` is a binary value: its *header*, its *payload*, and its *trailer*, a blank line. The
+header is all that precedes the payload, so it includes the HTTP header where there is one.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.batches import MEGABYTE
 from motorledger.llm.groups import with_totals
+from motorledger.llm.payload_digests import algorithm_of, digest_like, normal_digest
 from motorledger.llm.storage import empty_folder, new_file, stored
 from motorledger.operators.skew import balanced_lookup
 from motorledger.sinks.folder import Folder, task_filesystem
@@ -87,50 +88,51 @@ def header_field(record: Column, name: str) -> Column:
     return F.get(values, 0)
 
 
-def split_record(record: Column) -> tuple[Column, Column]:
-    """The ``header`` and the ``payload`` of a record."""
+def split_record(record: Column) -> tuple[Column, Column, Column]:
+    """The ``header``, ``payload`` and ``trailer``, which add up even to a broken record."""
     is_http = F.lower(header_field(record, "Content-Type")).startswith("application/http")
     ends = [F.octet_length(F.substring_index(record.cast("string"), BLANK_LINE, n)) for n in (1, 2)]
-    block_end = F.length(record) - len(BLANK_LINE)
+    blank_line = F.lit(BLANK_LINE.encode())
+    trailer = F.when(F.endswith(record, blank_line), blank_line).otherwise(F.lit(b""))
+    block_end = F.length(record) - F.length(trailer)
     cut = F.least(F.when(is_http, ends[1]).otherwise(ends[0]) + len(BLANK_LINE), block_end)
     header, payload = F.substring(record, 1, cut), F.substring(record, cut + 1, block_end - cut)
-    return header.alias("header"), payload.alias("payload")
+    return header.alias("header"), payload.alias("payload"), trailer.alias("trailer")
 
 
 def index_records(records: DataFrame) -> DataFrame:
-    """Describe each ``record`` from its bytes, and a revisit's payload from the record it names.
+    """Describe each ``record`` from its bytes, and a revisit's payload from its original.
+
+    The original is the record that the revisit names. Many crawlers name none, and it is then the
+    earliest record whose payload has the revisit's digest, and which states one of that algorithm;
+    ties go to the least record id. Null and repeated records each keep a row; there may be none.
 
     Returns:
-        The other columns, ``record_type``, ``target_uri``, the ``payload_bytes`` and SHA-256
-        ``payload_digest`` of the full payload, ``is_intact`` (whether the header states that
-        digest; null if it states none of this kind), and ``original``: for a revisit, the other
-        columns of the record that it names. If that record is absent, so are the payload's facts.
+        The other columns, but for those that these replace: ``record_type``, ``target_uri``, the
+        ``payload_bytes`` and SHA-256 ``payload_digest`` of the full payload, ``is_intact`` (whether
+        it has the digest that the header states; null if that cannot be told), and ``original``:
+        for a revisit, the other columns and ``target_uri`` of its original. If that record is
+        absent, so are the payload's facts.
     """
-    record, others = F.col("record"), [F.col(f"`{n}`") for n in records.columns if n != "record"]
-    payload = F.struct(F.length("payload").cast("long"), F.sha2("payload", 256))
-    stated = F.regexp_extract_all("stated", F.lit("^sha256:([0-9a-f]{64})$"))
-    slim = records.select(F.struct(*others).alias("row"), record, split_record(record)[1]).select(
-        "row",
-        header_field(record, "WARC-Type").alias("record_type"),
-        header_field(record, "WARC-Target-URI").alias("target_uri"),
-        header_field(record, "WARC-Record-ID").alias("record_id"),
-        header_field(record, "WARC-Refers-To").alias("refers_to"),
-        header_field(record, "WARC-Payload-Digest").alias("stated"),
-        payload.cast("struct<payload_bytes: long, payload_digest: string>").alias("own"),
-    )
-    slim, revisits = stored(slim), F.col("record_type").eqNullSafe(REVISIT)
-    originals = slim.where(~revisits).groupBy(F.col("record_id").alias("refers_to"))
-    originals = originals.agg(F.min_by(F.struct("row", "own"), "own").alias("named"))
+    slim, revisits = stored(_describe(records)), F.col("record_type").eqNullSafe(REVISIT)
+    names = F.explode(F.array_compact(F.array("record_id", "own.measured"))).alias("refers_to")
+    earliest = F.struct(F.isnull("date"), "date", "record_id", "own.payload_digest")
+    originals = slim.where(~revisits).drop("refers_to").select("*", names).groupBy("refers_to")
+    originals = originals.agg(F.min_by(F.struct("row", "own"), earliest).alias("named"))
     resolved = balanced_lookup(slim.where(revisits), originals, "refers_to", spread_by="record_id")
-    full = F.when(revisits, F.col("named.own")).otherwise(F.col("own"))
-    return resolved.unionByName(slim.where(~revisits), allowMissingColumns=True).select(
-        "row.*",
-        "record_type",
-        "target_uri",
-        *[full[name].alias(name) for name in ("payload_bytes", "payload_digest")],
-        (F.get(stated, 0) == full["payload_digest"]).alias("is_intact"),
-        F.col("named.row").alias("original"),
-    )
+    full, stated = F.when(revisits, F.col("named.own")).otherwise(F.col("own")), F.col("stated")
+    known = F.concat(F.lit("sha256:"), full["payload_digest"]), full["measured"]
+    verdicts = [F.when(algorithm_of(one) == algorithm_of(stated), one == stated) for one in known]
+    facts = {
+        "record_type": F.col("record_type"),
+        "payload_bytes": full["payload_bytes"],
+        "payload_digest": full["payload_digest"],
+        "is_intact": F.coalesce(*verdicts),
+        "original": F.col("named.row"),
+    }
+    row = reduce(lambda row, fact: row.withField(*fact), facts.items(), F.col("row"))
+    indexed = resolved.unionByName(slim.where(~revisits), allowMissingColumns=True)
+    return indexed.select(row.alias("row")).select("row.*")
 
 
 def write_warc_files(records: DataFrame, warc_dir: str) -> DataFrame:
@@ -196,6 +198,30 @@ def frame_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
         yield header + block + end
 
 
+def _describe(records: DataFrame) -> DataFrame:
+    """What each header says, and the record's ``own`` payload as measured, without its bytes."""
+    record, uri = F.col("record"), "target_uri"
+    others = [n.replace("`", "``") for n in records.columns if n.lower() not in ("record", uri)]
+    fields = [F.col(f"`{name}`") for name in others]
+    row = F.struct(*fields, header_field(record, "WARC-Target-URI").alias(uri)).alias("row")
+    written = header_field(record, "WARC-Payload-Digest").alias("stated")
+    parts = records.select(row, record, written, split_record(record)[1])
+    own = F.struct(
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        digest_like(F.col("payload"), F.col("stated")).alias("measured"),
+    )
+    return parts.withColumn("stated", normal_digest(F.col("stated"))).select(
+        "row",
+        "stated",
+        header_field(record, "WARC-Type").alias("record_type"),
+        header_field(record, "WARC-Record-ID").alias("record_id"),
+        header_field(record, "WARC-Date").try_cast("timestamp").alias("date"),
+        F.coalesce(header_field(record, "WARC-Refers-To"), "stated").alias("refers_to"),
+        own.alias("own"),
+    )
+
+
 def _in_batches(path: str, records: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for record_no, record in enumerate(records, start=1):

@@ -3,8 +3,8 @@
 An archive folder holds two Parquet tables:
 
 * ``payloads``: each distinct ``payload`` under its SHA-256 ``digest``;
-* ``headers``: each record's exact ``header``, the ``digest`` and ``generation`` of the payload that
-  follows it, and the columns that say where the record came from.
+* ``headers``: each record's exact ``header`` and ``trailer``, the ``digest`` and ``generation`` of
+  the payload between them, and the columns that say where the record came from.
 
 Most of a new crawl repeats the last one. An archive may therefore name a *parent*, and then stores
 only the payloads that none of its ancestors holds intact. Its *generation* is the number of those
@@ -63,6 +63,7 @@ def archive_pages(
     ancestors = _lineage(pages.sparkSession, parent_dir)
     headers = page_headers(pages, captured_at, revisit_bytes)
     headers = headers.withColumnRenamed("page_id", f"{_ORIGIN}page_id")
+    headers = headers.withColumn("trailer", F.lit(BLANK_LINE.encode()))
     _write(headers, pages.select(page_payload()), folder, ancestors)
 
 
@@ -70,8 +71,8 @@ def archive_records(records: DataFrame, archive_dir: str, parent_dir: str | None
     """Archive any WARC records, such as those of ``read_warc_files``, in a new or empty folder.
 
     ``read_archive`` gives back each ``record`` byte for byte, with the other columns, whatever
-    their names. Null records stay null, repeated rows stay repeated, and the table may be empty.
-    ``parent_dir`` is as for ``archive_pages``.
+    their names, and also if it is cut off or malformed. Null records stay null, repeated rows stay
+    repeated, and the table may be empty. ``parent_dir`` is as for ``archive_pages``.
     """
     folder = empty_folder(records.sparkSession, archive_dir)
     ancestors = _lineage(records.sparkSession, parent_dir)
@@ -88,10 +89,10 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     payloads = _payloads(spark, _lineage(spark, archive_dir))
     damage = F.raise_error(F.format_string("the payload %s is missing or altered", "digest"))
     verified = F.when(F.isnull("digest"), F.lit(b"")).when(_is_intact(), F.col("payload"))
-    record = F.concat("header", verified.otherwise(damage), F.lit(BLANK_LINE.encode()))
+    record = F.concat("header", verified.otherwise(damage), "trailer")
     headers = spark.read.parquet(f"{archive_dir}/headers")
     joined = balanced_lookup(headers, payloads, _ADDRESS, spread_by="header")
-    restored = joined.withColumn("record", record).drop("header", "payload", *_ADDRESS)
+    restored = joined.withColumn("record", record).drop("header", "payload", "trailer", *_ADDRESS)
     return restored.toDF(*[name.removeprefix(_ORIGIN) for name in restored.columns])
 
 

@@ -1,5 +1,6 @@
 """The content-addressed archive gives back exact WARC records. All pages here are made up."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -9,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from motorledger.llm.payload_digests import digest_like, normal_digest
 from motorledger.llm.queries import archived_pages
 from motorledger.llm.warc import frame_records, index_records, read_warc_files, write_warc_files
 from motorledger.llm.web_archive import archive_pages, archive_records, audit_archive, read_archive
@@ -44,6 +47,13 @@ def resources(spark, letters: str):
     return spark.createDataFrame(pa.table({"record": pa.array(records, pa.binary())}))
 
 
+def capture(kind: str, day: int, claimed: bytes, payload: bytes = b"") -> bytes:
+    """A record as most crawlers write it: with a SHA-1 in base 32, and naming no other record."""
+    digest = base64.b32encode(hashlib.sha1(claimed).digest()).decode()
+    fields = f"WARC-Date: 2020-01-{day:02d}T00:00:00Z\r\nWARC-Payload-Digest: sha1:{digest}"
+    return foreign_record(kind, f"text/plain\r\n{fields}", payload)
+
+
 def stored_payloads(archive) -> str:
     return b"".join(sorted(pq.read_table(archive / "payloads")["payload"].to_pylist())).decode()
 
@@ -103,6 +113,56 @@ def test_records_of_other_writers_come_back_byte_for_byte(spark, tmp_path):
     assert index == [(1, 16), (2, len(image)), (3, len(image)), (4, 0), (5, None)]
 
 
+def test_a_record_that_is_cut_anywhere_comes_back_as_it_was(spark, tmp_path):
+    whole = foreign_record("response", "application/http", b"HTTP/1.0 200 OK\r\n\r\n\xfftext")
+    cuts = [(size, whole[:size]) for size in range(len(whole) + 1)]
+    archive_records(spark.createDataFrame(cuts, "trailer long, record binary"), str(tmp_path))
+    assert rows_of(read_archive(spark, str(tmp_path))) == cuts
+
+
+def test_digests_are_read_in_every_algorithm_and_spelling(spark):
+    cases = [(b"", written, None) for written in (None, "", "sha1:", "sha1:ABC", "crc32:00000000")]
+    for label in ("md5", "sha1", "SHA-256", "sha512"):
+        for payload in (bytes([number]) * number for number in range(40)):
+            digest = hashlib.new(label.lower().replace("-", ""), payload)
+            padded, normal = base64.b32encode(digest.digest()).decode(), digest.hexdigest()
+            spellings = normal, normal.upper(), padded, padded.rstrip("=").lower()
+            cases += [(payload, f"{label}:{one}", f"{digest.name}:{normal}") for one in spellings]
+    rows = spark.createDataFrame(cases, "payload binary, written string, expected string")
+    rows = rows.withColumn("stated", normal_digest(F.col("written")))
+    rows = rows.withColumn("measured", digest_like(F.col("payload"), F.col("stated")))
+    assert [row for row in rows.collect() if not row.stated == row.measured == row.expected] == []
+
+
+def test_a_revisit_that_names_no_record_finds_the_earliest_true_copy(spark):
+    records = [
+        capture("response", 1, b"page", b"forged"),
+        capture("response", 3, b"page", b"page"),
+        capture("response", 2, b"page", b"page"),
+        capture("revisit", 4, b"page"),
+        capture("revisit", 5, b"never seen"),
+        None,
+    ]
+    index = index_records(spark.createDataFrame(enumerate(records), "n long, record binary"))
+    assert rows_of(index, "n", "payload_bytes", "is_intact", "original.n") == [
+        (0, 6, False, None),
+        (1, 4, True, None),
+        (2, 4, True, None),
+        (3, 4, True, 2),
+        (4, None, None, None),
+        (5, None, None, None),
+    ]
+
+
+def test_an_index_needs_no_other_columns_and_replaces_those_with_its_names(spark):
+    plain = index_records(resources(spark, "aa"))
+    taken = resources(spark, "aa").withColumns({name: F.lit(0) for name in [*plain.columns, "row"]})
+    clashing = index_records(taken)
+    assert sorted(clashing.columns) == sorted([*plain.columns, "row"])
+    for index in (plain, clashing):
+        assert rows_of(index, "record_type", "payload_bytes") == [("resource", 1)] * 2
+
+
 def test_an_altered_payload_is_refused(spark, tmp_path):
     archive_pages(table(spark, [(1, "http://a.example/", "true")], PAGES), str(tmp_path / "good"))
     for name in ("headers", "payloads"):
