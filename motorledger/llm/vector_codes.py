@@ -18,10 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorledger.llm.orchard import Orchard
+from motorledger.llm.storage import empty_folder
 from motorledger.llm.texts import cut_strings, raw_bytes
 
 # With 256 entries of 8 bytes, this bounds the broadcast codebooks at 32 MB.
@@ -61,17 +62,48 @@ class ProductQuantizer:
         return _usable(vectors).withColumns({name: coded[name] for name in ("code", "error")})
 
     def decode(self, code: Column) -> Column:
-        """The vector of doubles that a code stands for, with any padding; null for null."""
+        """The vector of doubles that a code stands for, with any padding; null for null.
+
+        A code of the wrong length, or with an entry that the codebooks lack, fails the job.
+        """
         codebooks, scale = self.codebooks, self.scale
 
         def decode_batch(codes: pa.Array) -> pa.Array:
-            parts, _, width = codebooks.value.shape
-            entries = codebooks.value[np.arange(parts), raw_bytes(codes)[0].reshape(-1, parts)]
-            offsets = (raw_bytes(codes)[1] * width).astype(np.int32)
+            (parts, size, width), (numbers, bounds) = codebooks.value.shape, raw_bytes(codes)
+            lengths = parts * codes.is_valid().to_numpy(zero_copy_only=False)
+            if (np.diff(bounds) != lengths).any() or (numbers >= size).any():
+                raise ValueError("a code was not made with these codebooks")
+            entries = codebooks.value[np.arange(parts), numbers.reshape(-1, parts)]
+            offsets = (bounds * width).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, entries.ravel() / scale, mask=codes.is_null())
 
         return F.arrow_udf(decode_batch, "array<double>")(code)
 
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Write the codebooks to a new or empty folder, as one Parquet row for each part.
+
+        Codes mean nothing without them; ``load_quantizer`` reads them in any later session.
+        """
+        folder, codebooks = empty_folder(spark, model_dir), self.codebooks.value
+        components = pa.array([entries.ravel() for entries in codebooks], pa.list_(pa.int64()))
+        rows = pa.table({"part": np.arange(len(codebooks)), "components": components})
+        shape = {"width": F.lit(codebooks.shape[2]), "scale": F.lit(self.scale)}
+        # One file appears whole or not at all.
+        table = spark.createDataFrame(rows).withColumns(shape).coalesce(1)
+        table.write.parquet(f"{folder.path}/codebooks")
+
+
+def load_quantizer(spark: SparkSession, model_dir: str) -> ProductQuantizer:
+    """The quantizer that was saved in a folder. Its size is checked before it is broadcast."""
+    table = spark.read.parquet(f"{model_dir}/codebooks")
+    shape = F.count("*"), F.max("width"), F.max("scale"), F.sum(F.size("components"))
+    parts, width, scale, components = table.agg(*shape).first()
+    if not parts or components > 256 * MOST_DIMENSIONS:
+        raise ValueError(f"{model_dir} holds no codebooks of a possible size")
+    values = table.toArrow().sort_by("part")["components"].combine_chunks().flatten().to_numpy()
+    codebooks = values.reshape(parts, components // (parts * width), width)
+    return ProductQuantizer(spark.sparkContext.broadcast(codebooks), scale)
+
 
 def train_quantizer(
     vectors: DataFrame, parts: int = 4, entries: int = 256, iterations: int = 4, scale: int = 1024

@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from motorledger.llm.orchard import Orchard
 from motorledger.llm.queries import vector_codes
-from motorledger.llm.vector_codes import train_quantizer
+from motorledger.llm.vector_codes import load_quantizer, train_quantizer
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import CLASHING, shared_rows, table
 
@@ -106,6 +107,31 @@ def test_a_code_decodes_to_the_vector_that_its_error_was_measured_from(spark):
     assert spark.range(1).select(quantizer.decode(F.lit(None).cast("binary"))).first() == (None,)
 
 
+@pytest.mark.parametrize("count", [0, 300])
+def test_saved_codebooks_give_the_same_codes_and_vectors(spark, tmp_path, count):
+    values = np.random.default_rng(2).normal(size=(count, 7)).tolist()
+    vectors = table(spark, [(n, row, None) for n, row in enumerate(values)], EMBEDDINGS)
+    trained = train_quantizer(vectors, parts=3, iterations=1, scale=16)
+    trained.save(spark, str(tmp_path))
+    loaded = load_quantizer(spark, str(tmp_path))
+    assert np.array_equal(loaded.codebooks.value, trained.codebooks.value)
+    before, after = (
+        rows_of(one.encode(vectors).select("vec_id", "code", "error", one.decode("code")))
+        for one in (trained, loaded)
+    )
+    assert before == after and len(after) == count
+    with pytest.raises(FileExistsError):
+        loaded.save(spark, str(tmp_path))
+
+
+def test_codes_of_other_codebooks_are_refused(spark):
+    vectors = table(spark, [(1, [1.0, 2.0], None)], EMBEDDINGS)
+    quantizer = train_quantizer(vectors, parts=2, iterations=0)
+    for code in (bytes(4), b"\0\1"):
+        with pytest.raises(PySparkException, match="not made with these codebooks"):
+            spark.range(1).select(quantizer.decode(F.lit(code))).collect()
+
+
 def test_no_vectors_and_too_large_ones(spark, tmp_path):
     table(spark, [], EMBEDDINGS).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert vector_codes(spark, str(tmp_path)).collect() == []
