@@ -6,7 +6,8 @@ the order of their keys until their sizes add up to what its whole epochs leave
 
 No task sorts a whole source. The keys are cut into slices, the slices' totals are summed in order,
 and only the slice in which the budget ends is sorted by key. That gives one cut-off key per source,
-which each document compares with its own.
+which each document compares with its own. No task holds all sources either, so they may be as many
+as the domains of a crawl.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.storage import stored
 from motorledger.operators.joins import lookup
+from motorledger.operators.ordering import number_rows
+from motorledger.operators.skew import balanced_lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 _LEAST_QUALITY = 1e-12
@@ -36,9 +39,10 @@ def size_and_variety(text: Column) -> tuple[Column, Column]:
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each ``source`` a ``weight`` from the cycle, in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), place % len(cycle))
-    return documents.select("source").distinct().withColumn("weight", weight)
+    sources = number_rows(stored(documents.select("source").distinct()), ["source"], "place")
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in cycle]), turn)
+    return sources.select("source", weight.alias("weight"))
 
 
 def mix_sources(
@@ -55,7 +59,8 @@ def mix_sources(
 
     Every row is returned with ``size``, ``source_size``, ``target`` and ``copies``, which replace
     columns of those names. Documents stay whole, so a source misses its target by at most half a
-    document. The result depends on neither the order nor the partitioning of the rows.
+    document. But for rounding in the sum of fractional weights, the result depends on neither the
+    order nor the partitioning of the rows.
 
     Null is a source and an id like any other. A null or negative size is 0, and such a document is
     not taken. A quality that is null, not a number or not positive puts a document last. Rows with
@@ -88,7 +93,7 @@ def mix_sources(
     row = F.col("row")
     for name in ("size", "source_size", "target"):
         row = row.withField(name, F.col(name))
-    planned = lookup(keyed, plan, "source", nulls_match=True)
+    planned = balanced_lookup(keyed, plan, "source", nulls_match=True, spread_by="key")
     return planned.select(row.withField("copies", copies).alias("row")).select("row.*")
 
 
@@ -109,21 +114,12 @@ def _budgets(
     weight = F.col("weight").cast("double")
     positive = weights.where((weight > 0) & (weight < float("inf")))
     positive = positive.groupBy("source").agg(F.sum(weight).alias("weight"))
-    sources = lookup(sizes, positive, "source", nulls_match=True).fillna({"weight": 0.0})
-
-    # Sources fill up in the order of cap per weight. Supposing that those before one are full gives
-    # the others a size per weight, and the greatest of these levels is the true one.
-    cap = (max_epochs * F.col("source_size")).cast("double")
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(cap).over(earlier))
-    sharing = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(left, sharing)))
-    target = F.least(cap, weight * F.zeroifnull(F.max("level").over(everything)))
+    sources = stored(lookup(sizes, positive, "source", nulls_match=True).fillna({"weight": 0.0}))
 
+    cap = max_epochs * F.col("source_size")
+    target = F.least(cap.cast("double"), weight * _size_per_weight(sources, cap, share))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size"))).cast("int")
-    return levels.withColumn("target", target).select(
+    return sources.withColumn("target", target).select(
         "source",
         "source_size",
         "target",
@@ -134,10 +130,28 @@ def _budgets(
     )
 
 
+def _size_per_weight(sources: DataFrame, cap: Column, share: float) -> float:
+    """What a unit of weight gets, once the excess of every source above its cap has been reshared.
+
+    Each pass is one aggregate. It is a step of Newton's method on the size of the mix, a concave
+    and piecewise linear function of this level, so a few passes reach it exactly.
+    """
+    weight, level = F.col("weight"), 0.0
+    while True:
+        is_open = weight * level < cap
+        filled = F.zeroifnull(F.sum(F.when(~is_open, cap)))
+        left = share * F.sum("source_size") - filled
+        (raised,) = sources.agg(F.try_divide(left, F.sum(F.when(is_open, weight)))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _cut_offs(measured: DataFrame, sources: DataFrame) -> DataFrame:
     """For each source with a rest, the ``cut_off``: documents with a lower key are sampled."""
     sampling = sources.where(F.col("rest") > 0).select("source", "rest", "resolution")
-    sliced = lookup(measured.where("size > 0"), sampling, "source", "inner", nulls_match=True)
+    sized = measured.where("size > 0")
+    sliced = balanced_lookup(sized, sampling, "source", "inner", nulls_match=True, spread_by="key")
     sliced = sliced.withColumn("slice", F.floor(F.col("key") * F.col("resolution")))
 
     def size_before(order: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motorledger.llm.mixing import cyclic_weights, mix_sources, size_and_variety
 from motorledger.llm.queries import source_mix
-from tests.comparing import rows_of
+from tests.comparing import rows_of, task_sizes
 from tests.llm.corpora import by_id, shared_rows, table, words_of
 
 SIZED = "doc_id long, source string, n long, quality double"
@@ -64,6 +64,22 @@ def test_selection_is_a_prefix_in_the_order_of_the_keys(spark, slice_rows):
             room -= row.n
 
 
+def test_thousands_of_sources_and_a_hot_one_are_spread_over_the_tasks(spark, unaided):
+    source = "if(id % 2 = 0, null, concat('host', id)) source"
+    columns = "id doc_id", source, "1 + id * id % 97 n", "1d quality"
+    mixed, sizes = mix(spark.range(6000).selectExpr(*columns)), Counter()
+    rows = mixed.collect()
+    for row in rows:
+        sizes[row.source] += row.n
+    assert {row.source: row.target for row in rows} == pytest.approx(targets_of(sizes))
+    assert len(rows) == 6000 and task_sizes(mixed)[0] < 1500
+
+
+def test_a_mix_beyond_all_caps_takes_every_epoch(spark):
+    documents = table(spark, [(1, "a", 10, 1.0), (2, "b", 70, 1.0)], SIZED)
+    assert rows_of(mix(documents, share=9.0), "target", "copies") == [(30.0, 3), (210.0, 3)]
+
+
 def test_odd_rows_and_weights(spark):
     qualities = [(1, None), (2, float("nan")), (3, -1.0), (4, 1.0), (4, 1.0), (None, 1.0)]
     rows = [(doc_id, "a", 10, quality) for doc_id, quality in qualities]
