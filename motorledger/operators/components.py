@@ -5,7 +5,8 @@ every node merges into its neighbour with the least hash. The graph shrinks by a
 expectation, so long chains take logarithmically many steps and the total work is linear. Before
 each step, every task also flattens what is connected within its own share of the edges, which saves
 the many short steps at the end. Edges that point to one node share a task unless they are too many,
-so a star of duplicates around its first member merges in a single step.
+so a star of duplicates around its first member merges in a single step. The centre of a large star
+is a hot key in the joins that rename it, and is split there.
 """
 
 from __future__ import annotations
@@ -51,19 +52,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         merge = materialize(_merge_targets(edges, step))
         merges.append(merge)
-        ends = lookup(lookup(edges, merge, "node"), merge.toDF("other", "other_target"), "other")
+        # Only centres can be frequent: a task names any other node once.
+        centres = merge.toDF("other", "other_target")
+        ends = lookup(balanced_lookup(edges, centres, "other", spread_by="node"), merge, "node")
         ends = ends.select(F.col("target").alias("node"), F.col("other_target").alias("other"))
         edges = ends.where(F.col("node") != F.col("other"))
 
     # Composing from the last step back touches each step's nodes once, not all nodes at each step.
     roots = merges.pop()
     for depth, merge in enumerate(reversed(merges), start=1):
-        followed = lookup(merge, roots.toDF("target", "root"), "target")
+        followed = balanced_lookup(merge, roots.toDF("target", "root"), "target", spread_by="node")
         roots = followed.select("node", F.coalesce("root", "target").alias("target"))
         if depth % 8 == 0 or depth == len(merges):
             roots = materialize(roots)
     least = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return lookup(roots, least, "target").select("node", "component")
+    return balanced_lookup(roots, least, "target", spread_by="node").select("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from motorledger.analytics.network import finance_zone_mix
 from motorledger.jobs.colocating import colocate_inputs
 from motorledger.jobs.period_audit import PERIOD_AUDIT
-from motorledger.operators.components import shared_token_edges
+from motorledger.operators.components import connected_components, shared_token_edges
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.skew import balanced_lookup, find_hot_keys
@@ -24,7 +24,7 @@ from motorledger.session import run_together
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sources.inputs import Inputs
 from tests.builders import write_inputs
-from tests.comparing import assert_same_rows, defined, plan_of, task_sizes
+from tests.comparing import assert_same_rows, defined, plan_of, rows_of, task_sizes
 
 ROWS, TASKS = 8000, 16
 UNAIDED = {
@@ -55,6 +55,24 @@ def bucketed_dir(spark, skewed_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture
+def fullest_join_task(spark, monkeypatch):
+    """Tell the most rows that one task got from any join that the test has made."""
+    frame, joins = type(spark.range(0)), []
+    join = frame.join
+
+    def recorded(*arguments):
+        joins.append(join(*arguments))
+        return joins[-1]
+
+    def fullest():
+        sizes = run_together(spark, [partial(task_sizes, joined.select()) for joined in joins])
+        return max(size for own in sizes for size in own)
+
+    monkeypatch.setattr(frame, "join", recorded)
+    return fullest
+
+
 def test_only_frequent_keys_are_split_and_in_proportion(spark):
     key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 20 != 1, F.col("id")).alias("key")
     rows = spark.range(0, 200_000, 1, 7).select(key)
@@ -111,20 +129,11 @@ def test_reports_are_the_same_when_every_join_is_split(spark, awkward_dir, confi
 
 @pytest.mark.parametrize("analysis", [finance_zone_mix, legacy_join_inflation, repeated_vehicles])
 def test_no_join_of_an_analysis_fills_one_task(
-    spark, skewed_dir, configured, monkeypatch, analysis
+    spark, skewed_dir, configured, fullest_join_task, analysis
 ):
     configured(UNAIDED)
-    frame, joins = type(spark.range(0)), []
-    join = frame.join
-
-    def recorded(*arguments):
-        joins.append(join(*arguments))
-        return joins[-1]
-
-    monkeypatch.setattr(frame, "join", recorded)
     assert_same_rows(analysis(spark, skewed_dir), defined(analysis.__name__, skewed_dir))
-    sizes = run_together(spark, [partial(task_sizes, joined.select()) for joined in joins])
-    assert max(size for own in sizes for size in own) < 2 * ROWS / TASKS
+    assert fullest_join_task() < 2 * ROWS / TASKS
 
 
 def test_coverage_is_the_same_when_its_joins_are_split(spark, awkward_dir, unaided):
@@ -138,6 +147,17 @@ def test_a_token_of_half_the_nodes_is_linked_in_many_tasks(spark, configured):
     assert sum(sizes) == ROWS / 2 - 1 and sizes[0] < 2 * ROWS / TASKS
 
 
+def test_a_component_of_half_the_nodes_is_contracted_in_many_tasks(
+    spark, configured, fullest_join_task
+):
+    configured(UNAIDED)
+    # The even nodes form one star, and the odd ones form pairs.
+    edges = spark.range(2, ROWS).selectExpr("id node", "id % 2 * (id - 2) other")
+    found = connected_components(edges.where("node % 4 != 1"))
+    assert rows_of(found) == [(n, n % 2 * (n - n % 4 + 1)) for n in range(ROWS)]
+    assert fullest_join_task() < 2 * ROWS / TASKS
+
+
 def test_bucketed_vehicles_meet_without_an_exchange_or_a_full_bucket(
     spark, bucketed_dir, configured
 ):
