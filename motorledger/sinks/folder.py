@@ -113,6 +113,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, relative: str, length: int) -> bytes:
+        """The first ``length`` bytes of a file, or all if it has fewer."""
+        stream = self._fs.open(self._at(relative))
+        try:
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def create_text(self, relative: str, text: str) -> None:
         """Make a new file appear whole or not at all; raise ``FileExistsError`` if it exists."""
         target = self._at(relative)

@@ -1,7 +1,7 @@
 """Numbered records of delimited text, read by many tasks even if fields hold line breaks.
 
 Spark's CSV reader takes one separator per scan, numbers no lines, and gives a file with quoted line
-breaks to a single task. Here a file is cut at line feeds into *pieces*. A piece cannot know whether
+breaks to a single task. Here a file is cut at line ends into *pieces*. A piece cannot know whether
 it begins inside a quoted field, so it first reports how it would end in either case. These reports,
 one small row per piece, are chained along the file, which tells each piece its case and the number
 of its first record. Only the records that straddle a cut are put together by a shuffle.
@@ -12,13 +12,15 @@ other quote is text, so a stray one does not swallow the lines that follow.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorledger.operators.scratch import materialize
 from motorledger.operators.skew import balanced_lookup
 from motorledger.sinks.folder import Folder
-from motorledger.sources.files import scan_files, scanned_path
+from motorledger.sources.files import scan_files, scanned_path, sniff_files
 from motorledger.sources.xlsx import ROWS_PER_BLOCK, UNREADABLE
 
 # In these patterns, SEP stands for the file's separator.
@@ -26,27 +28,30 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED}(?![^SEP\r\n])|[^SEP\r\n]*+)"
 _RECORD = rf"(?!\z)({_FIELD}(?:SEP{_FIELD})*+)(?:\r\n?|\n|\z)"
 _PIECE = ["file", "piece"]
+_SNIFFED_BYTES = 1 << 16
 
 
 def read_pieces(files: DataFrame, folder: str, lines_per_piece: int = 2000) -> DataFrame:
     """Scan the files that ``path`` names, in splits of ``spark.sql.files.maxPartitionBytes``.
 
-    Lines that end in a carriage return alone cannot be split.
+    A file is cut at its line feeds, or at its carriage returns if it begins with more of those.
+    That choice changes no record.
 
     Returns:
         The columns of ``files``, the ``content`` of each piece, and ``piece``, by which the pieces
         of a file are in order. Every file has at least one.
     """
-    root = Folder(files.sparkSession, folder)
-    scan = scan_files(files, root, files.sparkSession.read.format("text").option("lineSep", "\n"))
-    place = F.monotonically_increasing_id().alias("place")
-    lines = scan.select("_metadata.file_path", "_metadata.file_block_start", place, "value")
-    piece = F.array("file_block_start", F.expr(f"place div {lines_per_piece}")).alias("piece")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content")
-    pieces = lines.groupBy("file_path", piece).agg(content)
-    pieces = pieces.select(scanned_path(F.col("file_path"), root), "piece", "content")
-    described = balanced_lookup(pieces, materialize(files), "path", "inner", spread_by="piece")
+
+    def has_more_returns(start: bytes) -> bool:
+        return start.count(b"\r") > start.count(b"\n") + start.endswith(b"\r")
+
+    root, files = Folder(files.sparkSession, folder), materialize(files)
+    paths = sniff_files(files, root, _SNIFFED_BYTES, has_more_returns)
+    by_returns = F.col("path").isin(paths)
+    pieces = _cut(files.where(~by_returns), root, "\n", lines_per_piece).drop("file_size")
+    if paths:
+        pieces = pieces.union(_trimmed(_cut(files.where(by_returns), root, "\r", lines_per_piece)))
+    described = balanced_lookup(pieces, files, "path", "inner", spread_by="piece")
     return described.unionByName(files.withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
@@ -114,6 +119,29 @@ def decode_delimited(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _cut(files: DataFrame, root: Folder, end: str, lines_per_piece: int) -> DataFrame:
+    """The ``path``, ``piece``, ``content`` and ``file_size`` of pieces that finish with ``end``."""
+    scan = scan_files(files, root, files.sparkSession.read.format("text").option("lineSep", end))
+    place = F.monotonically_increasing_id().alias("place")
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start")]
+    lines = scan.select(*origin, place, "value")
+    piece = F.array("file_block_start", F.expr(f"place div {lines_per_piece}")).alias("piece")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    content = F.concat(F.array_join(in_order, end), F.lit(end)).cast("binary").alias("content")
+    pieces = lines.groupBy("file_path", "file_size", piece).agg(content)
+    return pieces.select(scanned_path(F.col("file_path"), root), "piece", "content", "file_size")
+
+
+def _trimmed(pieces: DataFrame) -> DataFrame:
+    """Take off a last line end that the file lacks. After a line feed, it would add a line."""
+    pieces = materialize(pieces)
+    surplus = F.sum(F.length("content")) - F.max("file_size")
+    added = surplus.isin(1, 1 - len(BOM_UTF8)).cast("int").alias("added")
+    lasts = pieces.groupBy("path").agg(F.max("piece").alias("piece"), added)
+    own = F.substring("content", 1, F.length("content") - F.zeroifnull("added")).alias("content")
+    return pieces.join(lasts, ["path", "piece"], "left").select("path", "piece", own)
+
+
 def _texts(pieces: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("content").cast("string"), F.lit(""))
     text = F.make_valid_utf8(raw)
@@ -127,15 +155,28 @@ def _texts(pieces: DataFrame) -> DataFrame:
 
 
 def _with_separators(texts: DataFrame) -> DataFrame:
-    """Give each piece the ``separator`` of its file, and whether all of the file ``is_utf8``."""
+    """Give each piece the ``separator`` of its file, and whether all of the file ``is_utf8``.
+
+    Where a cut has parted a carriage return from its line feed, the line feed moves back to it.
+    """
     found = F.regexp_extract("text", r"\A[\r\n]*+[^;,\t\r\n]*+([;,\t])", 1)
     filled = F.when(F.col("text").rlike(r"[^\r\n]"), F.col("piece"))
-    slim = texts.select(*_PIECE, "is_utf8", found.alias("found"), filled.alias("filled"))
+    edges = {"head": F.substring("text", 1, 1), "tail": F.substring("text", -1, 1)}
+    slim = texts.withColumns({"found": found, "filled": filled} | edges).drop("text")
     of_file = Window.partitionBy("file")
+    along = of_file.orderBy("piece")
     separator = F.rpad(F.concat_ws("", F.min_by("found", "filled").over(of_file)), 1, ",")
-    facts = {"separator": separator, "is_utf8": F.bool_and("is_utf8").over(of_file)}
+    facts = {
+        "separator": separator,
+        "is_utf8": F.bool_and("is_utf8").over(of_file),
+        "gives": F.concat(F.lag("tail", 1, "").over(along), "head") == "\r\n",
+        "takes": F.concat("tail", F.lead("head", 1, "").over(along)) == "\r\n",
+    }
     described = materialize(slim.withColumns(facts).select(*_PIECE, *facts))
-    return texts.drop("is_utf8").join(described, _PIECE)
+    own = F.when(F.col("gives"), F.substr("text", F.lit(2))).otherwise(F.col("text"))
+    mended = F.concat_ws("", own, F.when(F.col("takes"), "\n"))
+    joined = texts.drop("is_utf8").join(described, _PIECE)
+    return joined.withColumn("text", mended).drop("gives", "takes")
 
 
 def _chain(texts: DataFrame) -> DataFrame:

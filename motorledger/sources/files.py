@@ -81,6 +81,26 @@ def with_content(files: DataFrame, folder: str, skip_vanished: bool = False) ->
     return files.mapInArrow(fetch, f"{files.schema.toDDL()}, content binary")
 
 
+def sniff_files(
+    files: DataFrame, root: Folder, length: int, test: Callable[[bytes], bool]
+) -> list[str]:
+    """Each ``path`` whose file's first ``length`` bytes pass a test, by which to plan a scan."""
+    paths = files.select("path")
+    if not root.is_direct:
+        return [path for (path,) in paths.toLocalIterator() if test(root.read_start(path, length))]
+    filesystem, inside = task_filesystem(root.path)
+
+    def passes(path: str) -> bool:
+        with filesystem.open_input_file(f"{inside}/{path}") as file:
+            return test(file.read(length))
+
+    def sniff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(passes, batch["path"].to_pylist()), pa.bool_()))
+
+    return [path for (path,) in paths.mapInArrow(sniff, "path string").toLocalIterator()]
+
+
 def scan_files(files: DataFrame, root: Folder, reader: DataFrameReader) -> DataFrame:
     """Have one of Spark's readers scan the files that ``path`` names, also those it would skip.
 

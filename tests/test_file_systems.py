@@ -99,6 +99,35 @@ def test_stray_quotes_read_the_same_wherever_a_file_is_cut(spark, tmp_path, line
     assert rows_of(found, "file.path", "record_no", "record") == sorted(expected)
 
 
+def test_many_tasks_read_lines_that_end_in_a_bare_return(spark, tmp_path, remote, configured):
+    configured({"spark.sql.files.maxPartitionBytes": "5000"})
+    rng, text = random.Random(2), io.StringIO()
+    notes = ["plain", "ñ;", "two\rlines", "two\r\nlines", '"\r"']
+    rows = [[str(number), rng.choice(notes)] for number in range(1, 5001)]
+    csv.writer(text, delimiter=";", lineterminator="\r").writerows(rows)
+    put(tmp_path / "days.csv", text.getvalue().encode("utf-8-sig"))
+
+    pieces = read_pieces(list_files(spark, remote).select("path"), remote, 50)
+    assert pieces.select(F.col("piece")[0]).distinct().count() > 10
+    records = split_records(pieces).dropna(subset="record")
+    assert rows_of(records.select("record_no", fields_of("record"))) == list(enumerate(rows, 1))
+
+
+def test_mixed_line_ends_read_the_same_at_whichever_a_file_is_cut(spark, tmp_path):
+    rng, expected = random.Random(4), []
+    field = r'(?:"(?:[^"]|"")*+"(?=[;\r\n]|\Z)|[^;\r\n]*+)'
+    for number in range(60):
+        # Made-up noise, in which either line end may be the more frequent.
+        text = "h;" + "".join(rng.choices([*'"";\n\ra', "\r\n"], k=60))
+        put(tmp_path / str(number), text.encode(rng.choice(["utf-8", "utf-8-sig"])))
+        records = re.findall(rf"(?!\Z)({field}(?:;{field})*+)(?:\r\n?|\n|\Z)", text)
+        expected += [(str(number), *record) for record in enumerate(records, start=1)]
+    pieces = read_pieces(list_files(spark, str(tmp_path)), str(tmp_path), lines_per_piece=1)
+    assert {content[-1:] for (content,) in rows_of(pieces, "content")} >= {b"\n", b"\r"}
+    found = split_records(pieces).dropna(subset="record")
+    assert rows_of(found, "file.path", "record_no", "record") == sorted(expected)
+
+
 def test_every_text_file_gets_a_block_and_one_bad_byte_rejects_it(spark, tmp_path, remote):
     contents = {"empty": b"", "late": b"\n\n,\nA,B,\n\n1,2\n", "latin": b"A\n1\n2\n\xf1\n"}
     for name, content in contents.items():
