@@ -60,9 +60,7 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
         ``conv_id``, ``depth`` (the turn's place from 1), ``digest`` (of role and text) and
         ``n_bytes`` (of the text in UTF-8).
     """
-    said = [F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text")]
-    turns = conversations.select(F.col("conv_id").cast("long"), "turn", *said)
-    turns = turns.dropna(subset="conv_id")
+    turns = _plain_turns(conversations)
     ties = stored(turns.groupBy("conv_id", "turn").count().where("count > 1"))
     marked = balanced_lookup(turns, ties, ["conv_id", "turn"], nulls_match=True, spread_by="text")
     order = {
@@ -70,10 +68,7 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
         "turn": F.col("turn"),
         "tie_break": F.when(F.isnotnull("count"), F.struct("role", "text")),
     }
-    facts = {
-        "digest": _digest(F.concat_ws(":", F.octet_length("role"), "role", "text")),
-        "n_bytes": F.octet_length("text").cast("long"),
-    }
+    facts = {"digest": _turn_digest(), "n_bytes": F.octet_length("text").cast("long")}
     digested = marked.withColumns(order | facts).select("conv_id", *order, *facts)
     with stored_briefly(digested) as slim:
         return number_rows(slim, list(order), "depth", within=["conv_id"]).select(*NODE, *facts)
@@ -107,6 +102,24 @@ def prefix_trie(
     return PrefixTrie(_nodes(trails, deepest, band_height), ends)
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Add the ``role`` and ``text`` of each node's last turn; both are null for the root.
+
+    With all nodes, that stores every shared opening once: a conversation is the turns on the way
+    from the root to the node at which it ends. Columns with those two names are replaced. Every
+    task drops its repeated texts before the join, and a text of many nodes is joined in parts.
+
+    Args:
+        nodes: All or some nodes of a trie.
+        turns: The turns that the trie was built from.
+        conversations: The rows that those turns are digests of.
+    """
+    texts = _plain_turns(conversations).select(_turn_digest().alias("_turn"), "role", "text")
+    digests = turns.select(*NODE, F.col("digest").alias("_turn"))
+    named = stored(lookup(nodes.drop("role", "text"), digests, NODE))
+    return balanced_lookup(named, texts.dropDuplicates(["_turn"]), "_turn").drop("_turn")
+
+
 def end_digests(ends: DataFrame) -> DataFrame:
     """For each node where conversations end, ``ends_sha256``: of their ascending, comma-joined ids.
 
@@ -134,6 +147,16 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return ordered.mapInArrow(hash_batches, "conv_id long, depth long, ends_sha256 string")
 
 
+def _plain_turns(conversations: DataFrame) -> DataFrame:
+    said = [F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text")]
+    turns = conversations.select(F.col("conv_id").cast("long"), "turn", *said)
+    return turns.dropna(subset="conv_id")
+
+
+def _turn_digest() -> Column:
+    return _digest(F.concat_ws(":", F.octet_length("role"), "role", "text"))
+
+
 def _digest(content: Column) -> Column:
     return F.unhex(F.left(F.sha2(content, 256), F.lit(32)))
 

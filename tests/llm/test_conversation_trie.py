@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from motorledger.llm.conversation_trie import ordered_turns, prefix_trie
+from motorledger.llm.conversation_trie import ordered_turns, prefix_trie, with_last_turns
 from motorledger.llm.groups import with_totals
 from motorledger.llm.queries import describe_trie
 from tests.comparing import in_order, rows_of, task_sizes
@@ -65,6 +65,28 @@ def test_nulls_ties_repeats_copies_and_a_long_text(spark):
     assert rows_of(describe_trie(trie)) == directly(rows)
 
 
+def test_every_conversation_is_read_back_from_the_nodes(spark, unaided):
+    rng, lines = random.Random(1), [("user", "hi"), ("bot", "hi"), ("bot", "año"), (None, None)]
+    talks = {conv_id: rng.choices(lines, k=rng.randrange(1, 7)) for conv_id in range(300)}
+    rows = [(i, n, *line) for i, talk in talks.items() for n, line in enumerate(talk)]
+    conversations = table(spark, rows, TURNS)
+    turns = ordered_turns(conversations)
+    trie = prefix_trie(turns)
+    spoken = with_last_turns(trie.nodes.withColumn("text", F.lit(0)), turns, conversations)
+    nodes = {(node.conv_id, node.depth): node for node in spoken.collect()}
+
+    def way_to(conv_id, depth):
+        node = nodes[conv_id, depth]
+        earlier = way_to(node.parent_conv_id, depth - 1) if depth else []
+        return [*earlier, (node.role, node.text)]
+
+    assert len(nodes) < len(rows) / 2
+    assert {member: way_to(*end) for member, *end in trie.ends.collect()} == {
+        conv_id: [(None, None), *((role or "", text or "") for role, text in talk)]
+        for conv_id, talk in talks.items()
+    }
+
+
 def test_a_very_long_conversation_takes_few_passes(spark):
     turns = spark.range(40_000).selectExpr("id % 2 conv_id", "id turn", "'u' role", "'x' text")
     nodes = prefix_trie(ordered_turns(turns)).nodes
