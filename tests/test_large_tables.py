@@ -70,3 +70,16 @@ def test_large_versions_are_compared_some_months_at_a_time(spark, store, monkeyp
     first, second, whole = (rows_of(migration.table_differences(*both)) for _, *both in passes)
     assert sorted(first + second) == whole
     assert [row[1:] for row in whole] == [(1, 0)] + [(25, 0)] * 4
+
+
+@pytest.mark.parametrize("legacy", [False, True])
+def test_the_lien_check_sifts_the_registry_first(spark, awkward_dir, large_lookups, legacy):
+    rows = period.liens_by_dealer(Inputs(spark, awkward_dir), Settings(legacy=legacy))
+    assert "_page" in plan_of(rows)
+    assert_same_rows(rows, defined("legacy_" * legacy + "liens_by_dealer", awkward_dir))
+
+
+def test_preferred_registrations_are_chosen_in_parts(spark, awkward_dir, small_tasks):
+    rows = period.vehicle_lender(Inputs(spark, awkward_dir), DEFAULTS)
+    assert "REPARTITION_BY_NUM" in plan_of(rows)
+    assert_same_rows(rows, defined("vehicle_lender", awkward_dir))
