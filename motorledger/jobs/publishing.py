@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Event
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,23 +111,34 @@ class Job:
         progress: Progress = log_progress,
         **notes: Any,
     ) -> None:
-        """Replace all the job's tables in one release, which also records ``notes``."""
+        """Replace all the job's tables in one release, which also records ``notes``.
+
+        Once a table has failed, no further one is begun, since the release will be discarded.
+        """
         inputs.require(*self.reads)
+        failed = Event()
         with scratch_scope(), releasing_shuffles(inputs.spark), store.release(**notes) as release:
-            base = self.base and materialize(self.base(inputs, settings))
-
-            def write(report: Report, *lead: DataFrame) -> DataFrame:
-                shared = [base] if report.uses_base else lead
-                written = report.write(release, report.plan(inputs, settings, *shared))
-                progress(self.name, report.name)
-                return written
-
-            def write_lead_and_followers() -> None:
-                lead, followers = write(self.lead), (r for r in self.others if r.uses_lead)
-                run_together(inputs.spark, [partial(write, report, lead) for report in followers])
 
-            independent = [partial(write, r) for r in self.others if not r.uses_lead]
-            run_together(inputs.spark, [write_lead_and_followers, *independent])
+            def write(report: Report, *shared: DataFrame) -> None:
+                if failed.is_set():
+                    return
+                try:
+                    written = report.write(release, report.plan(inputs, settings, *shared))
+                    progress(self.name, report.name)
+                except BaseException:
+                    failed.set()
+                    raise
+                if report is self.lead:
+                    followers = [partial(write, r, written) for r in self.others if r.uses_lead]
+                    run_together(inputs.spark, followers)
+
+            def write_from_base() -> None:
+                base = materialize(self.base(inputs, settings))
+                based = [partial(write, r, base) for r in self.reports if r.uses_base]
+                run_together(inputs.spark, based)
+
+            first = [partial(write, r) for r in self.reports if not (r.uses_lead or r.uses_base)]
+            run_together(inputs.spark, [*first, write_from_base] if self.base else first)
 
     def tables(
         self, spark: SparkSession, folder: str, settings: Settings, reports: Sequence[Report]

@@ -83,3 +83,27 @@ def test_preferred_registrations_are_chosen_in_parts(spark, awkward_dir, small_t
     rows = period.vehicle_lender(Inputs(spark, awkward_dir), DEFAULTS)
     assert "REPARTITION_BY_NUM" in plan_of(rows)
     assert_same_rows(rows, defined("vehicle_lender", awkward_dir))
+
+
+def test_a_stopped_job_begins_no_further_table(spark, empty_dir, store):
+    stopped, written = Event(), []
+
+    def plain(inputs, settings):
+        return spark.range(1)
+
+    def base(inputs, settings):
+        stopped.wait(20)
+        return spark.range(1)
+
+    def based(inputs, settings, rows):
+        return rows
+
+    def stop(job_name, table_name):
+        written.append(table_name)
+        stopped.set()
+        raise RunStopped
+
+    job = Job("job", (), Report(based, uses_base=True), (Report(plain),), base)
+    with pytest.raises(RunStopped):
+        job.run(Inputs(spark, empty_dir), store, DEFAULTS, stop)
+    assert written == ["plain"] and not list(store)
