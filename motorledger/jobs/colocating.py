@@ -29,7 +29,8 @@ from motorledger.sinks.buckets import Buckets
 from motorledger.sinks.store import Release, Store
 from motorledger.sources.inputs import BUCKET_KEYS, REGISTRATION_FILES, VEHICLE_SALES, Inputs
 
-ROWS_PER_BUCKET = 2_000_000
+# One task sorts a bucket, both to write and to join it. So many rows take about 400 MB there.
+ROWS_PER_BUCKET = 750_000
 # The most that Spark allows by default.
 _MOST_BUCKETS = 100_000
 _SALE_COLUMNS = ("src_row", "sale_year", "sale_month", "showroom", "dealer", "site_id")

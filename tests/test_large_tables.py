@@ -107,3 +107,13 @@ def test_a_stopped_job_begins_no_further_table(spark, empty_dir, store):
     with pytest.raises(RunStopped):
         job.run(Inputs(spark, empty_dir), store, DEFAULTS, stop)
     assert written == ["plain"] and not list(store)
+
+
+def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, empty_dir, store, monkeypatch):
+    inputs, counts = Inputs(spark, empty_dir), set()
+    monkeypatch.setattr(type(inputs.registrations), "count", lambda rows: 200_000_000)
+    monkeypatch.setattr(Release, "replace_bucketed", lambda *_, **how: counts.add(how["buckets"]))
+    with store.release() as release:
+        colocating.write_colocated(release, inputs.registrations, inputs.dealer_sales)
+    (buckets,) = counts
+    assert 200_000_000 / buckets.count < 1_000_000
