@@ -64,6 +64,15 @@ def test_bulk_decoding_agrees_with_the_xml_parser(monkeypatch, verbatim):
     assert {block["problem"] for (block,) in in_bulk} == {None, "unreadable"}
 
 
+def test_shared_strings_in_formatted_rows_are_decoded_in_bulk(monkeypatch):
+    monkeypatch.setattr(reading, "_cell_text", Mock(side_effect=AssertionError))
+    row = '<row r="{0}" spans="1:2" ht="15.5"><c r="B{0}" s="2" t="s"><v>{1}</v></c></row>'
+    xml = "".join(row.format(n + 1, n) for n in range(3))
+    (block,) = blocks_of(zipped(workbook_parts({"data": xml}, STRINGS)))
+    assert block["header"].to_pylist() == [[None, "año"]]
+    assert block["rows"].to_pylist() == [[{"sheet_row": 3, "cells": [None, "_x0041_&lt;"]}]]
+
+
 def encoded(texts: list[str], names: list[str], sheets: list[int]) -> list[bytes]:
     row = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>{1}</t></is></c></row>'
     xml = [row.format(*numbered) for numbered in enumerate(texts, 2)]
