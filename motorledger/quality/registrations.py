@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from motorledger.functions.flags import FLAGS, NO, YES, is_lease, is_yes
 from motorledger.functions.text import is_blank
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, reduce_in_parts
 from motorledger.operators.scratch import materialize
 from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.registrations import DERIVED_COLUMNS, current_registrations
@@ -129,17 +129,20 @@ def distinct_registrations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Collapse identical rows across all delivered files, keeping where each was first seen."""
     rows = Inputs(spark, input_dir).registrations
     values = data_columns(rows.schema)
-    per_file = rows.groupBy("src_file", *values).agg(
-        F.min("src_row").alias("src_row"), F.count("*").alias("copies")
-    )
-    # The second aggregate sorts; the leading hash settles nearly all its comparisons.
-    collapsed = per_file.groupBy(F.xxhash64(*values), *values).agg(
-        F.min("src_row").alias("src_row"),
-        F.min_by("src_file", "src_row").alias("src_file"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("file_count"),
-    )
-    return collapsed.select(*rows.columns, "copies", "file_count")
+
+    def collapse(part: DataFrame) -> DataFrame:
+        per_file = part.groupBy("src_file", *values).agg(
+            F.min("src_row").alias("src_row"), F.count("*").alias("copies")
+        )
+        # The second aggregate sorts; the leading hash settles nearly all its comparisons.
+        return per_file.groupBy(F.xxhash64(*values), *values).agg(
+            F.min("src_row").alias("src_row"),
+            F.min_by("src_file", "src_row").alias("src_file"),
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("file_count"),
+        )
+
+    return reduce_in_parts(rows, values, collapse).select(*rows.columns, "copies", "file_count")
 
 
 def profile_files(rows: DataFrame) -> DataFrame:

@@ -117,3 +117,12 @@ def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, empty_dir, store,
         colocating.write_colocated(release, inputs.registrations, inputs.dealer_sales)
     (buckets,) = counts
     assert 200_000_000 / buckets.count < 1_000_000
+
+
+def test_distinct_rows_are_shuffled_once(spark, inputs_of, small_tasks):
+    rare = [{"vehicle_id": f"V{n // 2}", "src_file": f"{n % 2}.xlsx"} for n in range(200)]
+    plan = plan_of(distinct_registrations(spark, inputs_of(registrations=rare)))
+    assert plan.count("Exchange") == 1
+    folder = inputs_of(registrations=rare + [{"src_file": f"{n % 3}.xlsx"} for n in range(100)])
+    rows = distinct_registrations(spark, folder)
+    assert_same_rows(rows, defined("distinct_registrations", folder))
