@@ -19,7 +19,7 @@ from motorledger.functions.text import fold_name, zero_pad
 from motorledger.operators.ordering import number_rows
 from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
-from motorledger.session import run_together
+from motorledger.session import run_together, session_option
 from motorledger.sinks.folder import Folder, task_filesystem
 from motorledger.sinks.store import Release, Store
 from motorledger.sinks.xlsx import cell_value, encode_partition, row_xml, write_partition
@@ -27,6 +27,9 @@ from motorledger.sources.files import file_reader, spread_files, with_content
 from motorledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, decode_sheets
 
 MAX_DATA_ROWS = MAX_ROWS - 1
+_ROWS_PER_TASK = MAX_ROWS // 4
+# The JVM only interprets methods of more bytes. Under this limit, Spark cuts the XML's code up.
+_SMALL_METHODS = "spark.sql.codegen.hugeMethodLimit", "8000"
 _MANIFEST = "file_name string, group string, bytes long"
 
 
@@ -122,7 +125,8 @@ def write_workbooks(
     group = F.col("group").cast(sheets[0].rows.select(sheets[0].group).schema[0].dataType)
     try:
         manifest = stack(*run_together(release.spark, books)).withColumn("group", group)
-        return release.replace(f"{name}_manifest", manifest)
+        with session_option(manifest.sparkSession, *_SMALL_METHODS):
+            return release.replace(f"{name}_manifest", manifest)
     finally:
         root.discard(drafts)
 
@@ -137,8 +141,9 @@ def rendered_rows(
     placing = [partial(_placed, sheet, n, stem, max_rows) for n, sheet in enumerate(sheets, 1)]
     placed = run_together(sheets[0].rows.sparkSession, placing)
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
-    # The numbered rows were stored in slices of even size, so their files measure the work.
-    rows = spread_files(rows, "file_name", tasks=len(rows.inputFiles()))
+    # Ranges are weighed by their rows. A hash would give some tasks several full workbooks.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartitionByRange(2 * cores + rows.count() // _ROWS_PER_TASK, "file_name")
     ordered = rows.sortWithinPartitions("file_name", "sheet_no", "row_no")
     xml = [
         F.when(F.col("sheet_no") == n, row_xml(F.col(f"values_{n}"), sheet.fields, F.col("row_no")))

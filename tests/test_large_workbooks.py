@@ -73,6 +73,12 @@ def test_shared_strings_in_formatted_rows_are_decoded_in_bulk(monkeypatch):
     assert block["rows"].to_pylist() == [[{"sheet_row": 3, "cells": [None, "_x0041_&lt;"]}]]
 
 
+def test_no_task_sorts_several_full_workbooks(spark):
+    books = spark.sparkContext.defaultParallelism
+    sheet = Sheet("tab", spark.range(100 * books), F.current_date(), ["id"])
+    assert task_sizes(rendered_rows([sheet], month_stem, 100)) == [100] * books
+
+
 def encoded(texts: list[str], names: list[str], sheets: list[int]) -> list[bytes]:
     row = '<row r="{0}"><c r="A{0}" t="inlineStr"><is><t>{1}</t></is></c></row>'
     xml = [row.format(*numbered) for numbered in enumerate(texts, 2)]
