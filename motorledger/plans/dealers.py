@@ -9,6 +9,7 @@ from motorledger.functions.dates import month_start
 from motorledger.functions.text import compact_key, strip_whitespace, upper_cased, zero_pad
 from motorledger.operators.grouping import first_per_key
 from motorledger.operators.joins import lookup
+from motorledger.operators.sieve import sparse_lookup
 from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.aliases import canonicalize
 from motorledger.plans.registrations import first_per_vehicle
@@ -31,9 +32,11 @@ def with_first_sale(registrations: DataFrame, sales: DataFrame, *columns: str) -
     """Add the given columns of each ``vehicle_key``'s first sale.
 
     Tables that come from ``Inputs.by_vehicle`` in buckets are deduplicated and joined in those.
+    Of other tables, only the registrations that the network may have sold are shuffled.
     """
     if not all(key in table.columns for key in BUCKET_KEYS for table in (registrations, sales)):
-        return balanced_lookup(registrations, first_sales(sales, *columns), "vehicle_key")
+        firsts = first_sales(sales, *columns)
+        return sparse_lookup(registrations, firsts, "vehicle_key", keys=with_sale_keys(sales))
     firsts = first_per_key(sales.select(*BUCKET_KEYS, "src_row", *columns), *BUCKET_KEYS)
     sold = lookup(registrations, firsts.drop("src_row"), BUCKET_KEYS, colocated=True)
     return sold.drop(*BUCKET_KEYS)
@@ -74,7 +77,7 @@ def with_showroom(
         firsts = first_per_key(spellings, "vehicle_id").select(
             strip_whitespace("vehicle_id").alias("vehicle_key"), "showroom", "site_id"
         )
-        sold = balanced_lookup(registrations, firsts, "vehicle_key", nulls_match=True)
+        sold = sparse_lookup(registrations, firsts, "vehicle_key", nulls_match=True)
     else:
         sold = with_first_sale(registrations, sales, "showroom", "site_id")
     # Aliasing comes last: after a join of their own, Spark could no longer tell the sales' size.

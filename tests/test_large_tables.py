@@ -119,6 +119,24 @@ def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, empty_dir, store,
     assert 200_000_000 / buckets.count < 1_000_000
 
 
+@pytest.mark.parametrize("legacy", [False, True])
+def test_unsold_registrations_are_enriched_alike(spark, awkward_dir, large_lookups, legacy):
+    rows = daily.enriched_registrations(Inputs(spark, awkward_dir), Settings(legacy=legacy))
+    assert "_page" in plan_of(rows)
+    assert_same_rows(rows, defined("legacy_" * legacy + "enriched_registrations", awkward_dir))
+
+
+def test_few_unsold_vehicles_leave_their_task(spark, inputs_of, large_lookups):
+    sales = [{"vehicle_id": f"V {n}", "dealer": f"d{n}"} for n in range(0, 20_000, 10)]
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id src_row", "concat('V', id) vehicle_key")
+    inputs = Inputs(spark, inputs_of(dealer_sales=sales))
+    sold = with_first_sale(rows, inputs.dealer_sales, "dealer")
+    found = rows_of(sold.withColumn("task", F.spark_partition_id()), "src_row", "dealer", "task")
+    assert [row[:2] for row in found] == [(n, None if n % 10 else f"d{n}") for n in range(20_000)]
+    joining = {task for _, dealer, task in found if dealer}
+    assert sum(task in joining for *_, task in found) < 2500
+
+
 def test_distinct_rows_are_shuffled_once(spark, inputs_of, small_tasks):
     rare = [{"vehicle_id": f"V{n // 2}", "src_file": f"{n % 2}.xlsx"} for n in range(200)]
     plan = plan_of(distinct_registrations(spark, inputs_of(registrations=rare)))
