@@ -9,11 +9,13 @@ import uuid
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from xml.sax.saxutils import escape, quoteattr
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -27,7 +29,8 @@ _DAY_ZERO = date(1899, 12, 30)
 _FIRST_SERIAL_DATE = date(1900, 3, 1)
 _LARGEST_EXACT_NUMBER = 10**15 - 1
 # Characters that XML cannot carry, and underscores that would read as the format's escape for them.
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0B-\x1F\uFFFE\uFFFF_](?:(?<!_)|(?=x[0-9A-Fa-f]{4}))")
+_NEEDS_ESCAPE = re.compile(rb"[\x00-\x08\x0B-\x1F]|\xEF\xBF[\xBE\xBF]|_(?=x[0-9A-Fa-f]{4})")
+_ROWS_AT_ONCE = 500
 
 _FORMATS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_FORMATS}/spreadsheetml/2006/main"
@@ -130,18 +133,30 @@ def encode_partition(
 
 
 def _workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str | None, Iterator]]:
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    rows = chain.from_iterable(map(_stretches, batches))
     for (file_name, group), book in groupby(rows, itemgetter(0, 1)):
         yield file_name, group, map(itemgetter(2, 3), book)
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, str | None, int, bytes]]:
+    """Join neighbouring rows of one sheet, whose XML already lies side by side in the batch."""
+    *keys, texts = batch.columns
+    texts.validate(full=True)
+    xml = texts.cast(pa.large_binary())
+    changes = (pc.run_end_encode(key).run_ends.to_pylist() for key in keys)
+    _, offsets, content = xml.buffers()
+    for start, end in pairwise(sorted(set(chain(range(0, len(xml), _ROWS_AT_ONCE), *changes)))):
+        bounds = np.frombuffer(offsets, np.int64, xml.offset + end + 1)[xml.offset + start :]
+        yield *(key[start].as_py() for key in keys), content[bounds[0] : bounds[-1]].to_pybytes()
+
+
 def _manifest_row(file_name: str, group: str | None, size: int) -> pa.RecordBatch:
     columns = [[file_name], pa.array([group], pa.string()), [size]]
     return pa.record_batch(columns, ["file_name", "group", "bytes"])
 
 
 def _write_workbook(
-    stream: io.IOBase, headers: Mapping[str, Sequence[str]], rows: Iterable[tuple[int, str]]
+    stream: io.IOBase, headers: Mapping[str, Sequence[str]], rows: Iterable[tuple[int, bytes]]
 ) -> None:
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for part, xml in _package_parts(list(headers)).items():
@@ -154,22 +169,29 @@ def _write_workbook(
 
 
 def _write_sheet(
-    archive: zipfile.ZipFile, sheet_no: int, header: Sequence[str], rows: Iterable[str]
+    archive: zipfile.ZipFile, sheet_no: int, header: Sequence[str], rows: Iterable[bytes]
 ) -> None:
     titles = "".join(
         f'<c r="{_letters(number)}1" t="inlineStr"><is><t>{escape(title)}</t></is></c>'
         for number, title in enumerate(header, start=1)
     )
     opening = f'{_PROLOGUE}<worksheet xmlns="{_MAIN}"><sheetData><row r="1">{titles}</row>'
-    pieces = _encoded(chain([opening], rows, ["</sheetData></worksheet>"]))
+    pieces = map(_escaped, chain([opening.encode()], rows, [b"</sheetData></worksheet>"]))
     # A full sheet can exceed what a plain ZIP entry holds, and its size is not known in advance.
     with archive.open(f"xl/worksheets/sheet{sheet_no}.xml", "w", force_zip64=True) as entry:
         entry.writelines(pieces)
 
 
-def _encoded(texts: Iterator[str]) -> Iterator[bytes]:
-    while piece := "".join(islice(texts, 200)):
-        yield _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", piece).encode()
+def _escaped(xml: bytes) -> bytes:
+    """Apply the format's escapes. The pattern is only tried at the few bytes that may need one."""
+    codes, pieces, done = np.frombuffer(xml, np.uint8), [], 0
+    suspects = (codes < ord(" ")) | (codes == 0xEF)
+    suspects[:-1] |= (codes[:-1] == ord("_")) & (codes[1:] == ord("x"))
+    for at in np.flatnonzero(suspects).tolist():
+        if match := _NEEDS_ESCAPE.match(xml, at):
+            pieces += xml[done:at], b"_x%04X_" % ord(match[0].decode())
+            done = match.end()
+    return b"".join([*pieces, xml[done:]])
 
 
 def _package_parts(tabs: Sequence[str]) -> dict[str, str]:

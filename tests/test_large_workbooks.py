@@ -85,3 +85,13 @@ def encoded(texts: list[str], names: list[str], sheets: list[int]) -> list[bytes
     batch = pa.record_batch({"file": names, "group": names, "sheet_no": sheets, "xml": xml})
     books = writing.encode_partition([batch[:3], batch[3:3], batch[3:]], {"data": "n", "b": "n"})
     return [book["content"][0].as_py() for book in books]
+
+
+def test_only_suspect_bytes_are_searched_for_escapes(monkeypatch):
+    pattern = Mock(wraps=writing._NEEDS_ESCAPE)
+    monkeypatch.setattr(writing, "_NEEDS_ESCAPE", pattern)
+    texts = ["NO_INFO"] * 600 + ["a\rb", "_x0041_", chr(0xFFFF), "_xyz"]
+    (content,) = encoded(texts, ["a.xlsx"] * len(texts), [1] * len(texts))
+    assert [cells[0] for _, cells in read_tabs(content)["data"][1:]] == texts
+    # The last four texts are suspect, and so is the line break in the prologue of both sheets.
+    assert [name for name, *_ in pattern.method_calls] == ["match"] * 6
