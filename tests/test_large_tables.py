@@ -119,6 +119,16 @@ def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, empty_dir, store,
     assert 200_000_000 / buckets.count < 1_000_000
 
 
+def test_a_delivery_of_many_months_is_not_sorted_up_front(spark, inputs_of, store, plans_run):
+    names = [f"15.{month:02d}{year}.xlsx" for year in range(2017, 2022) for month in range(1, 13)]
+    folder = inputs_of(registrations=[{"src_file": name} for name in names * 2])
+    stored = deliver_extracts(Inputs(spark, folder).registrations, store)
+    (plan,) = plans_run("__partition_columns")
+    assert "Sort" not in plan
+    assert rows_of(stored, "src_row", "src_file") == list(enumerate(names * 2, 1))
+    assert len(store.months("registrations")) == len(names)
+
+
 @pytest.mark.parametrize("legacy", [False, True])
 def test_unsold_registrations_are_enriched_alike(spark, awkward_dir, large_lookups, legacy):
     rows = daily.enriched_registrations(Inputs(spark, awkward_dir), Settings(legacy=legacy))
