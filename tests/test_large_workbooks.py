@@ -95,3 +95,12 @@ def test_only_suspect_bytes_are_searched_for_escapes(monkeypatch):
     assert [cells[0] for _, cells in read_tabs(content)["data"][1:]] == texts
     # The last four texts are suspect, and so is the line break in the prologue of both sheets.
     assert [name for name, *_ in pattern.method_calls] == ["match"] * 6
+
+
+def test_rows_are_zipped_in_stretches_that_end_with_their_sheet(monkeypatch):
+    escaping = Mock(wraps=writing._escaped)
+    monkeypatch.setattr(writing, "_escaped", escaping)
+    names, sheets = ["a.xlsx"] * 700 + ["b.xlsx"] * 100, [1] * 600 + [2] * 200
+    books = map(read_tabs, encoded(["x"] * 800, names, sheets))
+    assert [[len(rows) - 1 for rows in book.values()] for book in books] == [[600, 100], [0, 100]]
+    assert escaping.call_count < 20
