@@ -147,6 +147,14 @@ def test_few_unsold_vehicles_leave_their_task(spark, inputs_of, large_lookups):
     assert sum(task in joining for *_, task in found) < 2500
 
 
+def test_enriched_rows_are_published_without_another_shuffle(spark, small_dir, store, plans_run):
+    rows = materialize(ENRICHED.plan(Inputs(spark, small_dir), DEFAULTS))
+    with store.release() as release:
+        assert_same_rows(ENRICHED.write(release, rows), rows)
+    (plan,) = plans_run("__partition_columns")
+    assert "Exchange" not in plan
+
+
 def test_distinct_rows_are_shuffled_once(spark, inputs_of, small_tasks):
     rare = [{"vehicle_id": f"V{n // 2}", "src_file": f"{n % 2}.xlsx"} for n in range(200)]
     plan = plan_of(distinct_registrations(spark, inputs_of(registrations=rare)))
