@@ -104,3 +104,10 @@ def test_rows_are_zipped_in_stretches_that_end_with_their_sheet(monkeypatch):
     books = map(read_tabs, encoded(["x"] * 800, names, sheets))
     assert [[len(rows) - 1 for rows in book.values()] for book in books] == [[600, 100], [0, 100]]
     assert escaping.call_count < 20
+
+
+def test_written_workbooks_are_read_back_in_bulk(monkeypatch):
+    monkeypatch.setattr(reading, "_cell_text", Mock(side_effect=AssertionError))
+    texts = ["CAJA", "a\r\nb", "_x0041_", "\x01", "Ñ"]
+    (block,) = blocks_of(*encoded(texts, ["a.xlsx"] * len(texts), [1] * len(texts)))
+    assert [row["cells"][0] for row in block["rows"][0].as_py()] == texts
