@@ -111,3 +111,12 @@ def test_written_workbooks_are_read_back_in_bulk(monkeypatch):
     texts = ["CAJA", "a\r\nb", "_x0041_", "\x01", "Ñ"]
     (block,) = blocks_of(*encoded(texts, ["a.xlsx"] * len(texts), [1] * len(texts)))
     assert [row["cells"][0] for row in block["rows"][0].as_py()] == texts
+
+
+def test_a_large_sheet_is_not_held_in_memory():
+    content = workbook({"data": [[f"{n:01000d}"] for n in range(30_001)]})
+    before, rows, most = pa.total_allocated_bytes(), 0, 0
+    for block in blocks_of(content):
+        rows += len(block["rows"][0])
+        most = max(most, pa.total_allocated_bytes() - before)
+    assert rows == 30_000 and most < 8 << 20
