@@ -5,12 +5,12 @@ All windows run over counts, whose rows per partition are limited by the diction
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_credit, is_financed, is_lease, is_yes
 from motorledger.functions.text import upper_cased
-from motorledger.operators.grouping import count_by
+from motorledger.operators.grouping import count_by, reduce_in_parts
 from motorledger.operators.series import months_before
 from motorledger.plans.aliases import alias_brands
 from motorledger.plans.lenders import classify_financing, with_creditor_name
@@ -83,26 +83,47 @@ def lender_concentration(
 def financing_penetration_rollup(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each year's financed share of the market from municipality up to the nation."""
+    """Give each year's financed share of the market from municipality up to the nation.
+
+    A vehicle counts for an area in the first of its municipalities there. Distinct vehicles thus
+    add up like the other measures, and only the municipalities' totals are rolled up.
+    """
     places = ("sales_zone", "department", "municipality")
+    levels = ("nation", "zone", "department", "municipality")
+    vehicle, counts = ("reg_year", "vehicle_key"), ("units", "lease_units", "credit_units")
+    areas = {level: ["reg_year", *places[:depth]] for depth, level in enumerate(levels)}
     rows = market_registrations(Inputs(spark, input_dir), settings).where(F.isnotnull("reg_year"))
-    levels = [["reg_year", *places[:depth]] for depth in range(len(places) + 1)]
-    level = (
-        F.when(F.grouping("sales_zone") == 1, "nation")
-        .when(F.grouping("department") == 1, "zone")
-        .when(F.grouping("municipality") == 1, "department")
-        .otherwise("municipality")
+    rows = rows.withColumns(upper_cased(*places)).select(
+        *vehicle, *places, is_lease().alias("lease"), is_credit().alias("credit")
     )
-    measures = {
-        "units": F.count("*"),
-        "lease_units": F.count_if(is_lease()),
-        "credit_units": F.count_if(is_credit()),
-        "penetration": (F.count_if(is_lease()) + F.count_if(is_credit())) / F.count("*"),
-        "vehicles": F.count_distinct("vehicle_key"),
+
+    def opens(area: list[str]) -> Column:
+        before = F.lag(F.struct(*area)).over(Window.partitionBy(*vehicle).orderBy(*places))
+        return (F.isnotnull("vehicle_key") & ~before.eqNullSafe(F.struct(*area))).cast("int")
+
+    def mark_firsts(part: DataFrame) -> DataFrame:
+        visits = part.groupBy(*vehicle, *places).agg(
+            F.count("*").alias("units"),
+            F.count_if("lease").alias("lease_units"),
+            F.count_if("credit").alias("credit_units"),
+        )
+        return visits.withColumns({f"first_in_{n}": opens(area) for n, area in areas.items()})
+
+    def by_level(values: list[Column]) -> Column:
+        coarser = [F.when(F.grouping(place) == 1, value) for place, value in zip(places, values)]
+        return F.coalesce(*coarser, values[-1])
+
+    firsts = [f"first_in_{level}" for level in levels]
+    measures = {name: F.sum(name) for name in counts} | {
+        "penetration": (F.sum("lease_units") + F.sum("credit_units")) / F.sum("units"),
+        "vehicles": by_level([F.sum(name) for name in firsts]),
     }
+    level = by_level([F.lit(name) for name in levels])
     return (
-        rows.withColumns(upper_cased(*places))
-        .groupingSets(levels, "reg_year", *places)
+        reduce_in_parts(rows, vehicle, mark_firsts)
+        .groupBy("reg_year", *places)
+        .agg(*[F.sum(name).alias(name) for name in (*counts, *firsts)])
+        .groupingSets(list(areas.values()), "reg_year", *places)
         .agg(level.alias("geo_level"), *[value.alias(name) for name, value in measures.items()])
         .select("reg_year", "geo_level", *places, *measures)
     )

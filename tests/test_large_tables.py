@@ -162,3 +162,9 @@ def test_distinct_rows_are_shuffled_once(spark, inputs_of, small_tasks):
     folder = inputs_of(registrations=rare + [{"src_file": f"{n % 3}.xlsx"} for n in range(100)])
     rows = distinct_registrations(spark, folder)
     assert_same_rows(rows, defined("distinct_registrations", folder))
+
+
+def test_only_municipality_totals_are_rolled_up(spark, awkward_dir, small_tasks):
+    rows = financing_penetration_rollup(spark, awkward_dir)
+    assert "vehicle_key" not in re.search("Expand.*", plan_of(rows))[0]
+    assert_same_rows(rows, defined("financing_penetration_rollup", awkward_dir))
