@@ -14,11 +14,14 @@ from motorledger.operators.scratch import materialize
 from motorledger.operators.skew import balanced_lookup
 from motorledger.plans.registrations import DERIVED_COLUMNS, current_registrations
 from motorledger.schemas import data_columns
-from motorledger.session import run_together
+from motorledger.session import run_together, session_option
 from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks.store import Store
 from motorledger.sources.inputs import Inputs
 
+# About how much one task profiles.
+_PROFILED_BYTES, _PROFILED_ROWS = "8m", 500_000
+
 
 def rejection_reasons() -> list[Column]:
     """Each reason to reject a current registration, in sorted order; null unless it applies."""
@@ -170,5 +173,16 @@ def profile_files(rows: DataFrame) -> DataFrame:
 
 
 def profile_registration_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile all registration files, replaced ones too, so that a broken delivery stands out."""
-    return profile_files(Inputs(spark, input_dir).registrations)
+    """Profile all registration files, replaced ones too, so that a broken delivery stands out.
+
+    A task holds every distinct value that it meets, in some twenty times its stored size. The small
+    result is therefore computed at once, in tasks of few bytes on both sides of the shuffle.
+    """
+    rows = Inputs(spark, input_dir).registrations
+    tasks = spark.sparkContext.defaultParallelism + rows.count() // _PROFILED_ROWS
+    with (
+        session_option(spark, "spark.sql.files.maxPartitionBytes", _PROFILED_BYTES),
+        session_option(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _PROFILED_BYTES),
+        session_option(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", tasks),
+    ):
+        return materialize(profile_files(rows))

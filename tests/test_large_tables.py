@@ -168,3 +168,17 @@ def test_only_municipality_totals_are_rolled_up(spark, awkward_dir, small_tasks)
     rows = financing_penetration_rollup(spark, awkward_dir)
     assert "vehicle_key" not in re.search("Expand.*", plan_of(rows))[0]
     assert_same_rows(rows, defined("financing_penetration_rollup", awkward_dir))
+
+
+def test_files_are_profiled_in_small_splits(spark, awkward_dir, monkeypatch):
+    splits = []
+
+    def recording(rows):
+        splits.append(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+        return materialize(rows)
+
+    monkeypatch.setattr("motorledger.quality.registrations.materialize", recording)
+    rows = profile_registration_files(spark, awkward_dir)
+    assert splits == [8 << 20]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+    assert_same_rows(rows, defined("profile_registration_files", awkward_dir))
