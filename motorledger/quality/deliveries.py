@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorledger.functions.flags import is_financed
-from motorledger.operators.grouping import count_by, first_per_key
+from motorledger.operators.grouping import count_by, first_per_key, reduce_in_parts
 from motorledger.operators.joins import lookup
 from motorledger.operators.scratch import materialize
 from motorledger.operators.series import all_dates
@@ -67,9 +67,14 @@ def redelivery_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         place = F.when(F.col("src_file") == F.col(file), F.col("src_row"))
         return F.min_by(F.struct("src_row", *compared), place)
 
-    pairs = rows.groupBy(F.xxhash64("vehicle_key"), "vehicle_key", "old_file", "new_file").agg(
-        first_in("old_file").alias("old"), first_in("new_file").alias("new")
-    )
+    keys = ["vehicle_key", "old_file", "new_file"]
+
+    def pair(part: DataFrame) -> DataFrame:
+        return part.groupBy(F.xxhash64("vehicle_key"), *keys).agg(
+            first_in("old_file").alias("old"), first_in("new_file").alias("new")
+        )
+
+    pairs = reduce_in_parts(rows.select(*keys, "src_file", "src_row", *compared), keys, pair)
     old, new = F.col("old"), F.col("new")
     in_both = old.isNotNull() & new.isNotNull()
     changed = [F.when(in_both & ~old[name].eqNullSafe(new[name]), name) for name in compared]

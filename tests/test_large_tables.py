@@ -182,3 +182,9 @@ def test_files_are_profiled_in_small_splits(spark, awkward_dir, monkeypatch):
     assert splits == [8 << 20]
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
     assert_same_rows(rows, defined("profile_registration_files", awkward_dir))
+
+
+def test_redeliveries_are_compared_in_parts(spark, awkward_dir, small_tasks):
+    rows = redelivery_changes(spark, awkward_dir)
+    assert "REPARTITION_BY_NUM" in plan_of(rows)
+    assert_same_rows(rows, defined("redelivery_changes", awkward_dir))
