@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from motorledger.functions.flags import is_financed
 from motorledger.maintenance.extracts import EXTRACTS, swap_months
 from motorledger.maintenance.keyed import KeyedTable
-from motorledger.operators.grouping import first_per_key
+from motorledger.operators.grouping import first_per_key, reduce_in_parts
 from motorledger.operators.scratch import materialize, scratch_scope
-from motorledger.operators.skew import balanced_lookup
+from motorledger.operators.sieve import sparse_lookup
 from motorledger.operators.stacking import stack
 from motorledger.plans.lenders import with_creditor_name
 from motorledger.plans.registrations import with_vehicle_date
@@ -41,14 +41,18 @@ def merge_vehicle_status(
     facts = with_vehicle_date(delivery).withColumn("is_financed", is_financed())
     facts = facts.select(*_FACTS, "is_financed", "src_file")
     with scratch_scope(), store.release() as release:
+        is_first = EXTRACTS not in release
         swap = swap_months(facts, release)
         if swap is None and STATUS.exists(release):
             return STATUS.read(release)
         affected = (stack(*swap) if swap else facts).select("vehicle_key").distinct()
-        extracts = release.read_like(EXTRACTS, facts)
-        rows = balanced_lookup(extracts, affected, "vehicle_key", "left_semi")
-        latest_first = [F.bitwise_not("src_row")]
-        rows = first_per_key(rows.select(*_FACTS, "is_financed"), "vehicle_key", order=latest_first)
+        rows = release.read_like(EXTRACTS, facts).select(*_FACTS, "is_financed")
+        if is_first:
+            rows = rows.dropna(subset="vehicle_key")
+        else:
+            affected = materialize(affected)
+            rows = materialize(sparse_lookup(rows, affected, "vehicle_key", "left_semi"))
+        rows = reduce_in_parts(rows, ["vehicle_key"], _latest)
         wanted = with_creditor_name(rows, creditors).select(
             *_FACTS, "creditor_name", "is_financed", F.lit(batch_no).alias("changed_in")
         )
@@ -71,6 +75,10 @@ def update_vehicle_status(spark: SparkSession, input_dir: str, output_dir: str)
     return merge_vehicle_status(inputs.registrations, inputs.creditors, store, store.number + 1)
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, "vehicle_key", order=[F.bitwise_not("src_row")])
+
+
 def _changes(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The wanted rows that are not stored yet and the keys to delete, each with its ``action``."""
     stored = stored.select("vehicle_key", F.col("src_row").alias("stored_row"))

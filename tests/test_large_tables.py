@@ -188,3 +188,17 @@ def test_redeliveries_are_compared_in_parts(spark, awkward_dir, small_tasks):
     rows = redelivery_changes(spark, awkward_dir)
     assert "REPARTITION_BY_NUM" in plan_of(rows)
     assert_same_rows(rows, defined("redelivery_changes", awkward_dir))
+
+
+def test_a_merge_shuffles_only_affected_vehicles(spark, inputs_of, large_lookups, plans_run):
+    store, columns = Store(spark), "src_row src_file vehicle_id"
+
+    def merge(batch_no: int, *rows: tuple) -> list[tuple]:
+        inputs = Inputs(spark, inputs_of(registrations=records(columns, *rows)))
+        status = merge_vehicle_status(inputs.registrations, inputs.creditors, store, batch_no)
+        return rows_of(status, "vehicle_key", "src_row", "changed_in")
+
+    first = merge(1, (1, "year", "A"), (2, "year", " "), (3, "year", "B"), (4, "01.032022", "B"))
+    assert first == [("A", 1, 1), ("B", 4, 1)] and not plans_run("LeftSemi")
+    assert merge(2, (5, "02.032022", "C")) == [("A", 1, 1), ("B", 3, 2), ("C", 5, 2)]
+    assert plans_run("_page")
