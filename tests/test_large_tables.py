@@ -119,6 +119,15 @@ def test_a_bucket_stays_small_enough_to_sort_in_memory(spark, empty_dir, store,
     assert 200_000_000 / buckets.count < 1_000_000
 
 
+def test_the_ledger_detail_is_split_by_month_without_a_sort(spark, small_dir, store, plans_run):
+    rows = materialize(CONSOLIDATED.plan(Inputs(spark, small_dir), DEFAULTS))
+    with store.release() as release:
+        assert_same_rows(CONSOLIDATED.write(release, rows), rows)
+    (plan,) = plans_run("__partition_columns")
+    assert "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_a_delivery_of_many_months_is_not_sorted_up_front(spark, inputs_of, store, plans_run):
     names = [f"15.{month:02d}{year}.xlsx" for year in range(2017, 2022) for month in range(1, 13)]
     folder = inputs_of(registrations=[{"src_file": name} for name in names * 2])
