@@ -128,12 +128,12 @@ class Job:
                     run_together(inputs.spark, followers)
 
             def write_from_base() -> None:
-                base = materialize(self.base(inputs, settings))
-                based = [partial(write, r, base) for r in self.reports if r.uses_base]
-                run_together(inputs.spark, based)
+                base = self.base and materialize(self.base(inputs, settings))
+                run_together(inputs.spark, [partial(write, r, base) for r in first if r.uses_base])
 
-            first = [partial(write, r) for r in self.reports if not (r.uses_lead or r.uses_base)]
-            run_together(inputs.spark, [*first, write_from_base] if self.base else first)
+            first = [self.lead, *(r for r in self.others if not r.uses_lead)]
+            independent = [partial(write, r) for r in first if not r.uses_base]
+            run_together(inputs.spark, [*independent, write_from_base])
 
     def tables(
         self, spark: SparkSession, folder: str, settings: Settings, reports: Sequence[Report]
