@@ -162,16 +162,23 @@ def _sort_and_compare(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
 def _join_windows(
     doc_ids: np.ndarray, shift: np.ndarray, row: np.ndarray, at: np.ndarray, length: int
 ) -> pa.RecordBatch:
-    """One span for each run of neighbouring windows of a piece."""
+    """One span for each run of neighbouring windows of a piece.
+
+    A document's spans of one size share a row, so that a window which arrived as one row with many
+    ``starts`` does not leave as many rows.
+    """
     opens = run_starts(row, at - np.arange(len(at)))
     row, first, last = row[opens], at[opens], at[np.roll(opens, -1)]
+    order = np.lexsort([last - first, doc_ids[row]])
+    row, first, sizes = row[order], first[order], (last - first)[order] + length
+    leads = np.flatnonzero(run_starts(doc_ids[row], sizes))
     return pa.record_batch(
         {
-            "doc_id": doc_ids[row],
-            "starts": pa.ListArray.from_arrays(np.arange(len(row) + 1), first + shift[row]),
-            "size": last - first + length,
-            "parts": pa.nulls(len(row), pa.int64()),
-            "piece": pa.nulls(len(row), pa.binary()),
+            "doc_id": doc_ids[row[leads]],
+            "starts": pa.ListArray.from_arrays(np.append(leads, len(row)), first + shift[row]),
+            "size": sizes[leads],
+            "parts": pa.nulls(len(leads), pa.int64()),
+            "piece": pa.nulls(len(leads), pa.binary()),
         }
     )
 

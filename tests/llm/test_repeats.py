@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from motorledger.llm import repeats
@@ -72,5 +73,12 @@ def test_a_line_of_every_document_is_sorted_in_small_parts(spark, monkeypatch):
     assert max(largest) < 300
 
 
+def test_a_window_with_many_starts_is_found_repeated_in_one_row():
+    starts = list(range(0, 2000, 2))
+    pieces = {"doc_id": [1, 2], "starts": [starts] * 2, "parts": [1, 1], "piece": [b"ab" * 25] * 2}
+    (found,) = repeats._sort_and_compare(pa.record_batch(pieces), 50).to_pylist()
+    assert (found["doc_id"], found["starts"], found["size"]) == (2, starts, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
