@@ -18,6 +18,7 @@ from motorledger.jobs.dashboards import book_of, dashboard_sheets
 from motorledger.jobs.lien_ledger import LIEN_LEDGER
 from motorledger.jobs.period_audit import PERIOD_AUDIT
 from motorledger.operators.grouping import count_by
+from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.plans.aliases import alias_brands
 from motorledger.plans.lenders import LEASE_TYPE
 from motorledger.plans.registrations import current_registrations
@@ -79,10 +80,10 @@ def export_dealer_workbooks(
     """
     inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     named = inputs.dealer_sales.withColumns(upper_cased("dealer", "showroom"))
-    counted = count_by(named, "dealer", *SHOWROOM_COUNT_KEYS)
     detail = Sheet("detail", inputs.dealer_sales, F.upper("dealer"), ["src_row"])
-    counts = Sheet("counts", counted, F.col("dealer"), SHOWROOM_COUNT_KEYS, hidden=["dealer"])
-    with store.release() as release:
+    with scratch_scope(), store.release() as release:
+        counted = materialize(count_by(named, "dealer", *SHOWROOM_COUNT_KEYS))
+        counts = Sheet("counts", counted, F.col("dealer"), SHOWROOM_COUNT_KEYS, hidden=["dealer"])
         write_workbooks(release, "dealer_workbooks", [detail, counts], name_stem, max_rows)
 
     place = F.when(F.isnotnull("sheet_row"), F.struct("file_name", "sheet_row"))

@@ -9,14 +9,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from motorledger.functions.text import fold_name, zero_pad
-from motorledger.operators.ordering import number_rows
+from motorledger.operators.grouping import count_by
+from motorledger.operators.joins import lookup
+from motorledger.operators.ordering import cut_pages, report_order
 from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
 from motorledger.session import run_together, session_option
@@ -28,6 +31,8 @@ from motorledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, decode_sheets
 
 MAX_DATA_ROWS = MAX_ROWS - 1
 _ROWS_PER_TASK = MAX_ROWS // 4
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_IDS_PER_TASK = 2**33
 # The JVM only interprets methods of more bytes. Under this limit, Spark cuts the XML's code up.
 _SMALL_METHODS = "spark.sql.codegen.hugeMethodLimit", "8000"
 _MANIFEST = "file_name string, group string, bytes long"
@@ -39,7 +44,7 @@ class Sheet:
 
     Attributes:
         name: The tab's name.
-        rows: The rows for all groups.
+        rows: The rows for all groups. They are scanned more than once, so store costly ones first.
         group: What assigns a row to a workbook; null is a group too.
         order: The columns that the rows are sorted by, nulls last.
         titles: Headers for the columns that should not be shown under their own name.
@@ -136,20 +141,27 @@ def rendered_rows(
 ) -> DataFrame:
     """The rows of one book, sorted within tasks by workbook, tab and place, as XML.
 
+    The groups are counted first, so that each row can go straight to the task of its workbook.
     The XML is several times as large as the values, so it is made only after their shuffle.
     """
-    placing = [partial(_placed, sheet, n, stem, max_rows) for n, sheet in enumerate(sheets, 1)]
-    placed = run_together(sheets[0].rows.sparkSession, placing)
+    spark = sheets[0].rows.sparkSession
+    layout = materialize(_layout(sheets, stem, max_rows))
+    extents = layout.groupBy("sheet_no").agg(F.max("_page"), F.max("task")).collect()
+    pages = {sheet_no: page + 1 for sheet_no, page, _ in extents}
+    placing = [
+        partial(_placed, sheet, n, layout, pages.get(n, 1), max_rows)
+        for n, sheet in enumerate(sheets, 1)
+    ]
+    placed, orders = zip(*run_together(spark, placing))
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), placed)
-    # Ranges are weighed by their rows. A hash would give some tasks several full workbooks.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartitionByRange(2 * cores + rows.count() // _ROWS_PER_TASK, "file_name")
-    ordered = rows.sortWithinPartitions("file_name", "sheet_no", "row_no")
+    rows = rows.repartitionById(max((task for *_, task in extents), default=0) + 1, "task")
+    ordered = rows.sortWithinPartitions("place", *report_order(*chain(*orders)))
     xml = [
         F.when(F.col("sheet_no") == n, row_xml(F.col(f"values_{n}"), sheet.fields, F.col("row_no")))
         for n, sheet in enumerate(sheets, 1)
     ]
-    numbered = ordered.withColumn("row_no", F.col("row_no").cast("string"))
+    row_no = F.monotonically_increasing_id() % _IDS_PER_TASK - F.col("start") + 2
+    numbered = ordered.withColumn("row_no", row_no.cast("string"))
     return numbered.select("file_name", "group", "sheet_no", F.coalesce(*xml).alias("xml"))
 
 
@@ -199,18 +211,51 @@ def _save_through_spark(
     return books.drop("content")
 
 
+def _layout(sheets: Sequence[Sheet], stem: Callable[[Column], Column], max_rows: int) -> DataFrame:
+    """One row per filled tab of a workbook: its ``task``, and its ``start`` in that task's rows.
+
+    The largest workbooks come first and have a task each. Small ones share a task.
+    """
+    sizes = [
+        count_by(sheet.rows, sheet.group.alias("_group"), F.lit(n).alias("sheet_no"), name="rows")
+        for n, sheet in enumerate(sheets, 1)
+    ]
+    page = F.explode(F.sequence(F.lit(0), F.expr(f"int((rows - 1) div {max_rows})")))
+    name = F.concat_ws(
+        "_", F.lit(sheets[0].book), stem(F.col("_group")), zero_pad(F.col("_page") + 1, 6)
+    )
+    cores = sheets[0].rows.sparkSession.sparkContext.defaultParallelism
+    queue = Window.orderBy(F.desc("weight"), "file_name")
+    share = F.least(F.sum("rows").over(Window.partitionBy()) / (2 * cores), F.lit(_ROWS_PER_TASK))
+    in_task = Window.partitionBy("task").orderBy("file_name", "sheet_no")
+    return (
+        stack(*sizes)
+        .withColumn("_page", page)
+        .withColumn("rows", F.least(F.expr(f"rows - _page * {max_rows}L"), F.lit(max_rows)))
+        .withColumn("file_name", F.concat(name, F.lit(".xlsx")))
+        .withColumn("group", F.col("_group").cast("string"))
+        .withColumn("weight", F.sum("rows").over(Window.partitionBy("file_name")))
+        .withColumn("task", F.floor((F.sum("rows").over(queue) - F.col("weight")) / share))
+        .withColumn("task", F.dense_rank().over(Window.orderBy("task")) - 1)
+        .withColumn("start", F.sum("rows").over(in_task) - F.col("rows"))
+        .drop("rows", "weight")
+    )
+
+
 def _placed(
-    sheet: Sheet, sheet_no: int, stem: Callable[[Column], Column], max_rows: int
-) -> DataFrame:
-    """The values of each row of a sheet, with the workbook and the place that they go to."""
-    grouped = sheet.rows.withColumn("_group", sheet.group)
-    index = F.col("_number") - 1
-    part = zero_pad(F.floor(index / max_rows) + 1, 6)
-    name = F.concat_ws("_", F.lit(sheet.book), stem(F.col("_group")), part)
-    return number_rows(grouped, sheet.order, "_number", within=["_group"]).select(
-        F.concat(name, F.lit(".xlsx")).alias("file_name"),
-        F.col("_group").cast("string").alias("group"),
-        F.lit(sheet_no).alias("sheet_no"),
-        (index % max_rows + 2).alias("row_no"),
-        F.struct(*[column.name for column in sheet.fields]).alias(f"values_{sheet_no}"),
+    sheet: Sheet, sheet_no: int, layout: DataFrame, pages: int, max_rows: int
+) -> tuple[DataFrame, list[str]]:
+    """Each row's values with their tab, and the columns that order the rows of equal ``place``."""
+    rows, values = sheet.rows.withColumn("_group", sheet.group), f"values_{sheet_no}"
+    rows = cut_pages(rows, sheet.order, "_group", max_rows, pages)
+    place, order = F.col("_tab.start"), [f"{values}.{name}" for name in sheet.order]
+    if "_line" in rows.columns:
+        place, order = place + F.col("_line"), []
+    tab = F.struct("file_name", "group", "sheet_no", "task", "start").alias("_tab")
+    tabs = layout.where(F.col("sheet_no") == sheet_no).select("_group", "_page", tab)
+    uncounted = F.raise_error(F.lit(f"the rows of {sheet.name} changed while they were written"))
+    carried = dict.fromkeys([*(column.name for column in sheet.fields), *sheet.order])
+    placed = lookup(rows, tabs, ["_group", "_page"], nulls_match=True).select(
+        "_tab.*", F.coalesce(place, uncounted).alias("place"), F.struct(*carried).alias(values)
     )
+    return placed, order

@@ -51,7 +51,7 @@ _STYLES = (
 def row_xml(row: Column, fields: Sequence[StructField], row_no: Column) -> Column:
     """A struct as the XML of a sheet row, given the row's number as text. Nulls get no cell."""
     cells = [
-        F.concat(F.lit(f'<c r="{_letters(number)}'), row_no, _cell_rest(row[field.name], field))
+        _cell(F.concat(F.lit(f'<c r="{_letters(number)}'), row_no), row[field.name], field)
         for number, field in enumerate(fields, start=1)
     ]
     return F.concat_ws("", F.lit('<row r="'), row_no, F.lit('">'), *cells, F.lit("</row>"))
@@ -65,29 +65,32 @@ def cell_value(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _cell_rest(value: Column, field: StructField) -> Column:
-    """A cell from the end of its address on. What a spreadsheet number cannot hold stays text."""
+def _cell(start: Column, value: Column, field: StructField) -> Column:
+    """A cell, given its XML up to the address. What a spreadsheet number cannot hold stays text."""
     text = value.cast("string")
     if isinstance(field.dataType, BooleanType):
-        return _stored_value('" t="b">', value.cast("int"))
+        return _stored_value(start, '" t="b">', value.cast("int"))
     if isinstance(field.dataType, DateType):
-        day_number = _stored_value('" s="1">', F.datediff(value, F.lit(_DAY_ZERO)))
-        return F.when(value >= _FIRST_SERIAL_DATE, day_number).otherwise(_inline_text(text))
+        day_number = _stored_value(start, '" s="1">', F.datediff(value, F.lit(_DAY_ZERO)))
+        return F.when(value >= _FIRST_SERIAL_DATE, day_number).otherwise(_inline_text(start, text))
     if isinstance(field.dataType, NumericType):
         exact = value.between(-_LARGEST_EXACT_NUMBER, _LARGEST_EXACT_NUMBER)
-        return F.when(exact, _stored_value('">', value)).otherwise(_inline_text(text))
+        return F.when(exact, _stored_value(start, '">', value)).otherwise(_inline_text(start, text))
+    # Few texts need an escape, and looking for a character is cheaper than replacing it.
+    escaped, has_markup = text, F.lit(False)
     for character in "&<>":
-        text = F.replace(text, F.lit(character), F.lit(escape(character)))
-    return _inline_text(text)
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape(character)))
+        has_markup |= text.contains(character)
+    return _inline_text(start, F.when(has_markup, escaped).otherwise(text))
 
 
-def _stored_value(opening: str, value: Column) -> Column:
-    return F.concat(F.lit(f"{opening}<v>"), value.cast("string"), F.lit("</v></c>"))
+def _stored_value(start: Column, opening: str, value: Column) -> Column:
+    return F.concat(start, F.lit(f"{opening}<v>"), value.cast("string"), F.lit("</v></c>"))
 
 
-def _inline_text(text: Column) -> Column:
+def _inline_text(start: Column, text: Column) -> Column:
     opening = '" t="inlineStr"><is><t xml:space="preserve">'
-    return F.concat(F.lit(opening), text, F.lit("</t></is></c>"))
+    return F.concat(start, F.lit(opening), text, F.lit("</t></is></c>"))
 
 
 def _letters(number: int) -> str:
