@@ -26,7 +26,7 @@ from motorledger.session import run_together, session_option
 from motorledger.sinks.folder import Folder, task_filesystem
 from motorledger.sinks.store import Release, Store
 from motorledger.sinks.xlsx import cell_value, encode_partition, row_xml, write_partition
-from motorledger.sources.files import file_reader, spread_files, with_content
+from motorledger.sources.files import spread_files, with_loader
 from motorledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, decode_sheets
 
 MAX_DATA_ROWS = MAX_ROWS - 1
@@ -174,11 +174,7 @@ def read_workbooks(store: Store, name: str, sheets: Sequence[Sheet]) -> DataFram
     (folder,) = store.paths(name)
     tab = F.explode(F.lit([sheet.name for sheet in sheets])).alias("tab")
     tabs = spread_files(store.read(f"{name}_manifest").select("*", tab), "file_name", "tab")
-    if store.folder.is_direct:
-        work = tabs.withColumn("content", F.col("file_name"))
-        load = file_reader(store.spark, folder)
-    else:
-        work, load = with_content(tabs.withColumn("path", F.col("file_name")), folder), bytes
+    work, load = with_loader(tabs.withColumn("path", F.col("file_name")), folder)
     blocks = decode_sheets(work, F.col("tab"), verbatim=True, load=load)
     return blocks.select("group", "file_name", "sheet_name", "sheet_no", F.inline_outer("rows"))
 
