@@ -23,10 +23,10 @@ from motorledger.settings import DEFAULTS, Settings
 from motorledger.sinks import titles
 from motorledger.sinks.store import Store
 from motorledger.sinks.workbooks import Sheet, write_workbooks
-from motorledger.sources.files import list_files, spread_files, with_content
+from motorledger.sources.files import list_files, spread_files, with_loader
 from motorledger.sources.inbox import Inbox
 from motorledger.sources.inputs import Inputs
-from motorledger.sources.xlsx import decode_sheets
+from motorledger.sources.tallies import tally_sheets
 
 DASHBOARDS = "dashboards"
 _LOAD_ORDER = ("src_row",)
@@ -149,16 +149,14 @@ def profile_dashboards(
     ]
     described = F.inline(F.array_compact(F.array(*tabs))).alias("tab", "table_name", "own")
     work = spread_files(list_files(spark, folder).select("path", described), "path", "tab")
-    blocks = decode_sheets(with_content(work, folder), F.col("tab"), verbatim=True)
-
-    names = F.concat("own", F.slice("header", F.size("own") + 1, F.size("header")))
-    rows = blocks.withColumn("names", names).select("table_name", "own", "names", F.inline("rows"))
-    units = F.get("cells", F.array_position("own", "units").cast("int") - 1).cast("long")
-    rows = rows.withColumn("units", F.coalesce(units, F.lit(1)))
-    cells = rows.select("*", F.posexplode("cells").alias("place", "text")).where("text != ''")
-    name, is_extra = F.get("names", "place"), F.col("place") >= F.size("own")
-    return cells.groupBy("table_name", name.alias("column_name"), is_extra.alias("is_extra")).agg(
-        F.count("*").alias("filled_cells"),
+    work, load = with_loader(work, folder)
+    tallies = tally_sheets(work, F.col("tab"), F.array_position("own", "units") - 1, load)
+
+    name = F.coalesce(F.get("own", "place"), "title").alias("column_name")
+    is_extra = (F.col("place") >= F.size("own")).alias("is_extra")
+    texts = tallies.select("table_name", name, is_extra, "texts").select("*", F.inline("texts"))
+    return texts.groupBy("table_name", "column_name", "is_extra").agg(
+        F.sum("cells").alias("filled_cells"),
         F.count_distinct("text").alias("distinct_values"),
-        F.sum("units").alias("units"),
+        F.sum("weight").alias("units"),
     )
