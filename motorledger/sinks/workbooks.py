@@ -22,7 +22,7 @@ from motorledger.operators.joins import lookup
 from motorledger.operators.ordering import cut_pages, report_order
 from motorledger.operators.scratch import materialize, scratch_scope
 from motorledger.operators.stacking import stack
-from motorledger.session import run_together, session_option
+from motorledger.session import run_together, small_methods
 from motorledger.sinks.folder import Folder, task_filesystem
 from motorledger.sinks.store import Release, Store
 from motorledger.sinks.xlsx import cell_value, encode_partition, row_xml, write_partition
@@ -33,8 +33,6 @@ MAX_DATA_ROWS = MAX_ROWS - 1
 _ROWS_PER_TASK = MAX_ROWS // 4
 # The low bits of ``monotonically_increasing_id`` count the rows of a task.
 _IDS_PER_TASK = 2**33
-# The JVM only interprets methods of more bytes. Under this limit, Spark cuts the XML's code up.
-_SMALL_METHODS = "spark.sql.codegen.hugeMethodLimit", "8000"
 _MANIFEST = "file_name string, group string, bytes long"
 
 
@@ -130,7 +128,7 @@ def write_workbooks(
     group = F.col("group").cast(sheets[0].rows.select(sheets[0].group).schema[0].dataType)
     try:
         manifest = stack(*run_together(release.spark, books)).withColumn("group", group)
-        with session_option(manifest.sparkSession, *_SMALL_METHODS):
+        with small_methods(manifest.sparkSession):
             return release.replace(f"{name}_manifest", manifest)
     finally:
         root.discard(drafts)
